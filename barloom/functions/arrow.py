@@ -1,0 +1,27 @@
+"""Attach numpy results to the Arrow tables that Spark hands to tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+_BATCH_ROWS = 16_384
+
+
+def with_doubles(fields: Iterable[StructField], names: Iterable[str]) -> StructType:
+    """The schema of a task's result: the given fields and then one double per name."""
+    kept = [StructField(field.name, field.dataType) for field in fields]
+    return StructType(kept + [StructField(name, DoubleType()) for name in names])
+
+
+def with_values(rows: pa.Table, names: Iterable[str], values: Mapping[str, np.ndarray]) -> pa.Table:
+    """Append one double column per name. Names without values, and values that are not finite, are null."""
+    columns = dict(zip(rows.column_names, rows.columns))
+    absent = pa.nulls(rows.num_rows, pa.float64())
+    for name in names:
+        columns[name] = pa.array(values[name], mask=~np.isfinite(values[name])) if name in values else absent
+    table = pa.table(columns)
+    return pa.Table.from_batches(table.to_batches(_BATCH_ROWS), table.schema)

@@ -1,0 +1,64 @@
+"""The circular Hilbert transform of a signal that is held in blocks, in numpy.
+
+The transform is a convolution whose kernel is a smooth part plus an alternating smooth part. A block and its
+two neighbours are convolved directly. Seen from any further away, a block acts like a few weights placed at
+its Chebyshev nodes (Fong and Darve, 2009), so blocks exchange those in place of their samples.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from numpy.polynomial import chebyshev
+
+# The error shrinks by a factor of 5.8 per node.
+NODES = 20
+
+
+def _kernel_parts(distance: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    angle = np.where(distance % length == 0, np.nan, np.pi * distance / length)
+    smooth = np.nan_to_num(1 / (length * np.tan(angle)))
+    return smooth, np.nan_to_num(1 / (length * np.sin(angle))) if length % 2 else smooth
+
+
+def _signs(places: np.ndarray) -> np.ndarray:
+    return 1.0 - 2.0 * (places % 2)
+
+
+def node_places(start: np.ndarray | int, stop: np.ndarray | int) -> np.ndarray:
+    """Where the nodes of the blocks from ``start`` to ``stop`` lie, one row per block."""
+    middle, radius = (np.atleast_1d(start) + stop - 1) / 2, (np.atleast_1d(stop) - start + 1) / 2
+    return middle[:, None] + radius[:, None] * chebyshev.chebpts1(NODES)
+
+
+def _interpolation(places: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The matrix that takes values at a block's nodes to ``places``, which may overhang it by one."""
+    scaled = (2 * places - (start + stop - 1)) / (stop - start + 1)
+    at_nodes = chebyshev.chebvander(chebyshev.chebpts1(NODES), NODES - 1)
+    return chebyshev.chebvander(scaled, NODES - 1) @ np.linalg.inv(at_nodes)
+
+
+def node_weights(samples: np.ndarray, start: int) -> np.ndarray:
+    """What stands in for a block far away: one row of weights for each part of the kernel."""
+    places = np.arange(start, start + len(samples))
+    return np.stack([samples, samples * _signs(places)]) @ _interpolation(places, start, start + len(samples))
+
+
+def field_at_nodes(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
+    """Both parts of the transform at one block's nodes, from the nodes and weights of distant blocks."""
+    parts = _kernel_parts(targets[:, None] - sources.ravel(), length)
+    return np.stack([part @ weights[:, index].ravel() for index, part in enumerate(parts)])
+
+
+def far_share(field: np.ndarray, places: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """What distant blocks add to the transform at ``places``, given their field at this block's nodes."""
+    smooth, alternating = field @ _interpolation(places, start, stop).T
+    return smooth - _signs(places) * alternating
+
+
+def near_share(samples: np.ndarray, start: int, places: np.ndarray, length: int) -> np.ndarray:
+    """What the block of ``samples`` at ``start`` adds to the transform at consecutive ``places``."""
+    distance = np.arange(places[0] - (start + len(samples) - 1), places[-1] - start + 1)
+    smooth, alternating = _kernel_parts(distance, length)
+    size = 1 << len(distance).bit_length()
+    spectrum = np.fft.rfft(smooth - _signs(distance) * alternating, size) * np.fft.rfft(samples, size)
+    return np.fft.irfft(spectrum, size)[len(samples) - 1 : len(distance)]

@@ -1,0 +1,48 @@
+"""Strict readers for CSV fields. Each gives null for text that is not exactly of its kind.
+
+A plain cast would be too lenient: it trims white space and takes ``Infinity``, ``1d`` or half a date.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})?"
+
+
+def _matching(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(rf"\A{pattern}\z"), text)
+
+
+def integer_field(text: Column) -> Column:
+    """Digits with an optional sign that fit 64 bits."""
+    return _matching(text, _INTEGER).try_cast("bigint")
+
+
+def decimal_field(text: Column) -> Column:
+    """A finite decimal number, with or without an exponent."""
+    return F.when(F.abs(text.try_cast("double")) < float("inf"), _matching(text, _DECIMAL).try_cast("double"))
+
+
+def count_field(text: Column) -> Column:
+    """A decimal number cut toward zero that fits 64 bits. Large counts keep all their digits."""
+    size = F.abs(decimal_field(text))
+    whole = F.when(text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(
+        F.regexp_replace(F.substring_index(text, ".", 1), r"\A[+-]?\z", "0").try_cast("bigint")
+    )
+    return F.when(size < 1, F.lit(0).cast("bigint")).when(size < 1e19, whole)
+
+
+def time_field(text: Column) -> Column:
+    """A real time written as ``yyyy-MM-dd HH:mm:ss``."""
+    return _matching(text, f"{_DATE} {_CLOCK}").try_cast("timestamp_ntz")
+
+
+def wall_clock_field(text: Column) -> Column:
+    """A real time with a space or ``T``. A trailing ``Z`` or offset is dropped, not applied."""
+    return F.substring(_matching(text, f"{_DATE}[ T]{_CLOCK}{_ZONE}"), 1, 19).try_cast("timestamp_ntz")

@@ -1,0 +1,53 @@
+"""Expressions over numbers. Throughout the library a missing number is null, never NaN or infinite."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def column(value: Column | str) -> Column:
+    """A column, given as such or by name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def finite(name: str) -> Column:
+    """The named double, or null where it is NaN or infinite. Spark sorts NaN above infinity."""
+    return F.expr(f"CASE WHEN abs(`{name}`) < double('Infinity') THEN `{name}` END")
+
+
+def null_non_finite(rows: DataFrame) -> DataFrame:
+    """Turn NaN and infinities into null in every double column."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """True where none of the named columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def all_positive(names: Iterable[str]) -> Column:
+    """True where each of the named columns is above zero."""
+    return F.expr(" AND ".join(f"`{name}` > 0" for name in names))
+
+
+def quotient(dividend: Column | str, divisor: Column | int) -> Column:
+    """Exact division of integers or decimals, cut toward zero."""
+    return F.call_function("div", column(dividend), F.lit(divisor))
+
+
+def percent_change(new: Column | str, old: Column | str) -> Column:
+    """How far ``new`` lies above ``old``, in percent of ``old``; null where that is zero."""
+    return F.try_divide(column(new) - column(old), column(old)) * 100
+
+
+def total(value: Column | str) -> Column:
+    """An aggregate: the sum, or zero where there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def varies(value: Column | str) -> Column:
+    """An aggregate: whether the values differ at all. Unlike a variance, this is free of float noise."""
+    return F.min(value) < F.max(value)

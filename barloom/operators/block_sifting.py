@@ -1,0 +1,112 @@
+"""Sift signals that are too long for one task, one Spark job per sifting pass.
+
+Each pass reads the blocks that the previous one wrote. Their energies and outlines, grouped by signal, decide
+whether the current mode has settled; that decision and the surrounding turning points are joined back, and
+every block subtracts its part of the mean envelope. Each pass is written to the shared folder, so a lost
+executor costs a task and no more.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import reduce
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.envelopes import spline_slopes
+from barloom.functions.sifting import MAX_PASSES, SETTLED_SHARE, energy
+from barloom.operators.blocks import (
+    BLOCK_COLUMNS,
+    BLOCK_SCHEMA,
+    MAXIMUM,
+    MINIMUM,
+    Block,
+    block_envelope,
+    outline,
+    own_samples,
+    per_block,
+    per_signal,
+    surroundings,
+)
+from barloom.session import materialize
+
+# A finished row holds a mode in ``samples``. Any other holds the mode in the making, the ``remainder`` it is
+# drawn from, and two outlines: its own, and that of what is left should the mode turn out to have settled.
+_PROGRESS = {
+    "finished": "boolean",
+    "samples": "array<double>",
+    "remainder": "array<double>",
+    "max_modes": "int",
+    "passes": "int",
+    "mean_energy": "double",
+    "old_energy": "double",
+    "outline": "array<double>",
+    "next_outline": "array<double>",
+}
+SIFTING_SCHEMA = ", ".join([BLOCK_SCHEMA, *(f"{name} {kind}" for name, kind in _PROGRESS.items())])
+
+
+def unsifted(block: Block) -> Block:
+    """The row from which a block with ``samples`` and ``max_modes`` starts."""
+    samples = block["samples"]
+    return _row(
+        block, samples=samples, remainder=samples, max_modes=block["max_modes"], outline=outline(block, samples)
+    )
+
+
+def sift_blocks(blocks: DataFrame) -> DataFrame:
+    """Sift ``unsifted`` rows to the end. Returns one row per block and mode (``slot``), with its ``samples``."""
+    pending, passes = materialize(blocks), []
+    while not pending.isEmpty():
+        verdicts = per_signal(
+            pending.drop("samples", "remainder"), _judge, "settled boolean, oscillates boolean, around array<double>"
+        )
+        passes.append(materialize(per_block(pending, verdicts, _sift_once, SIFTING_SCHEMA)))
+        pending = passes[-1].where(~F.col("finished"))
+    return reduce(DataFrame.union, passes).where("finished").select(*BLOCK_COLUMNS, "samples")
+
+
+def _judge(blocks: pd.DataFrame) -> dict[str, Any]:
+    """Whether a signal's mode has settled, and the turning points of whatever is sifted next."""
+    passes = blocks["passes"].iloc[0]
+    around, *turns = surroundings(blocks, "outline")
+    quiet = blocks["mean_energy"].sum() < SETTLED_SHARE * blocks["old_energy"].sum()
+    settled = bool(passes > 0 and (quiet or passes >= MAX_PASSES or min(turns) < 2))
+    if settled:
+        around, *turns = surroundings(blocks, "next_outline")
+    return {"settled": settled, "oscillates": min(turns) >= 2, "around": around}
+
+
+def _sift_once(rows: list[Block]) -> Iterator[Block]:
+    (block,) = rows
+    samples, remainder = block["samples"], block["remainder"]
+    if block["settled"]:
+        yield _row(block, finished=True, samples=samples)
+        block = {**block, "slot": block["slot"] + 1, "passes": 0}
+        samples = remainder = remainder - samples
+    if block["slot"] == block["max_modes"]:
+        return
+    if not block["oscillates"]:
+        yield _row(block, finished=True, samples=samples)
+        return
+    mean = sum(block_envelope(block, samples, kind, spline_slopes) for kind in (MAXIMUM, MINIMUM)) / 2
+    sifted = samples - mean
+    yield _row(
+        block,
+        samples=sifted,
+        remainder=remainder,
+        max_modes=block["max_modes"],
+        passes=block["passes"] + 1,
+        mean_energy=energy(own_samples(block, mean)),
+        old_energy=energy(own_samples(block, samples)),
+        outline=outline(block, sifted),
+        next_outline=outline(block, remainder - sifted),
+    )
+
+
+def _row(block: Block, **progress: Any) -> Block:
+    position = {name: block[name] for name in BLOCK_COLUMNS}
+    return {**position, **dict.fromkeys(_PROGRESS), "finished": False, "passes": 0, **progress}

@@ -1,0 +1,115 @@
+"""Amplitude, phase and frequency of modes that are held in blocks. All modes advance in the same jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import Any
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.envelopes import monotone_slopes
+from barloom.functions.far_field import NODES, far_share, field_at_nodes, near_share, node_places, node_weights
+from barloom.functions.sifting import NORMALISING_PASSES, cycles_per_sample, phase_of
+from barloom.operators.blocks import (
+    BLOCK_COLUMNS,
+    BLOCK_KEY,
+    BLOCK_SCHEMA,
+    KEY_SCHEMA,
+    MAXIMUM,
+    Block,
+    block_envelope,
+    outline,
+    own_samples,
+    per_block,
+    per_signal,
+    sample_places,
+    surroundings,
+)
+from barloom.session import materialize
+
+_CARRIER_SCHEMA = (
+    f"{BLOCK_SCHEMA}, samples array<double>, envelope array<double>, outline array<double>, weights array<double>"
+)
+_MEASURE_SCHEMA = f"{KEY_SCHEMA}, measure string, samples array<double>"
+
+
+def block_spectra(modes: DataFrame) -> DataFrame:
+    """One row per block, mode and ``measure``: ``ia``, ``ip``, and ``if`` in cycles per sample.
+
+    A mode with fewer than two peaks gives no rows.
+    """
+
+    def as_carrier(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([_carrier_row(row, row["samples"], None) for row in block.to_dict("records")])
+
+    carriers = materialize(modes.groupBy(*BLOCK_KEY).applyInPandas(as_carrier, _CARRIER_SCHEMA))
+    carriers = _normalise(carriers).where(F.col("envelope").isNotNull())
+    amplitudes = carriers.select(*BLOCK_KEY, F.lit("ia").alias("measure"), F.col("envelope").alias("samples"))
+    for _ in range(NORMALISING_PASSES - 1):
+        carriers = _normalise(carriers)
+    return amplitudes.unionByName(_phases(carriers))
+
+
+def _normalise(carriers: DataFrame) -> DataFrame:
+    """Divide every carrier by the envelope of its magnitude, where it has one."""
+
+    def peaks_around(blocks: pd.DataFrame) -> dict[str, Any]:
+        around, maxima, _ = surroundings(blocks, "outline")
+        return {"enclosed": maxima >= 2, "around": around}
+
+    def divide(rows: list[Block]) -> Iterator[Block]:
+        (block,) = rows
+        if block["enclosed"]:
+            envelope = block_envelope(block, np.abs(block["samples"]), MAXIMUM, monotone_slopes)
+            yield _carrier_row(block, block["samples"] / envelope, envelope)
+        else:
+            yield _carrier_row(block, block["samples"], None)
+
+    outlines = carriers.select(*BLOCK_COLUMNS, "outline")
+    peaks = per_signal(outlines, peaks_around, "enclosed boolean, around array<double>")
+    return materialize(per_block(carriers.select(*BLOCK_COLUMNS, "samples"), peaks, divide, _CARRIER_SCHEMA))
+
+
+def _phases(carriers: DataFrame) -> DataFrame:
+    """Hilbert-transform each block from its neighbours' samples and the field of all other blocks."""
+    fields = per_signal(carriers.select(*BLOCK_COLUMNS, "weights"), _distant_fields, "field array<double>")
+    neighbours = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, F.col("blocks")) for step in (-1, 0, 1))))
+    sent = carriers.select(*BLOCK_COLUMNS, "samples", F.col("block").alias("sender"))
+    return per_block(sent.withColumn("block", F.explode(neighbours)), fields, _block_phase, _MEASURE_SCHEMA)
+
+
+def _distant_fields(blocks: pd.DataFrame) -> dict[str, Any]:
+    count, length = len(blocks), blocks["length"].iloc[0]
+    nodes = node_places(blocks["start"].to_numpy(), blocks["stop"].to_numpy())
+    weights = np.stack(blocks["weights"].to_list()).reshape(count, 2, NODES)
+    fields = []
+    for block in range(count):
+        apart = (np.arange(count) - block) % count
+        distant = (apart > 1) & (apart < count - 1)
+        fields.append(field_at_nodes(nodes[block], nodes[distant], weights[distant], length).ravel())
+    return {"field": fields}
+
+
+def _block_phase(near: list[Block]) -> Iterator[Block]:
+    (block,) = (row for row in near if row["sender"] == row["block"])
+    places = sample_places(block)
+    quadrature = far_share(block["field"].reshape(2, NODES), places, block["start"], block["stop"])
+    for row in sorted(near, key=lambda row: row["sender"]):
+        quadrature += near_share(own_samples(row, row["samples"]), row["start"], places, block["length"])
+    phase = phase_of(block["samples"], quadrature)
+    key = {name: block[name] for name in BLOCK_KEY}
+    yield {**key, "measure": "ip", "samples": phase}
+    yield {**key, "measure": "if", "samples": cycles_per_sample(phase)}
+
+
+def _carrier_row(block: Block, samples: np.ndarray, envelope: np.ndarray | None) -> Block:
+    return {
+        **{name: block[name] for name in BLOCK_COLUMNS},
+        "samples": samples,
+        "envelope": envelope,
+        "outline": outline(block, np.abs(samples)),
+        "weights": node_weights(own_samples(block, samples), block["start"]).ravel(),
+    }

@@ -1,0 +1,119 @@
+"""Long signals held as one row per block, and how blocks learn of the turning points around them.
+
+A block row has ``series``, ``slot`` (the mode it works on) and ``block`` as its key, its range ``start`` to
+``stop`` within the series' ``length``, and arrays of samples. Arrays include one sample of each neighbour.
+
+An envelope inside a block depends on the block's own peaks and on ``KNOT_REACH`` peaks to either side,
+however far away those are. So every block publishes an outline of its first and last turning points, and
+each step merges the outlines of a series: a few hundred numbers per block, never the samples.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from typing import Any
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from barloom.functions.envelopes import KNOT_REACH, Slopes, curve_through, moving_steps
+from barloom.session import shuffle_partitions
+
+Block = dict[str, Any]
+
+SIGNAL_KEY = ["series", "slot"]
+BLOCK_KEY = [*SIGNAL_KEY, "block"]
+KEY_SCHEMA = "series string, slot int, block int"
+BLOCK_SCHEMA = f"{KEY_SCHEMA}, blocks int, start bigint, stop bigint, length bigint"
+BLOCK_COLUMNS = [*BLOCK_KEY, "blocks", "start", "stop", "length"]
+
+# Points are rows of place, height and kind, stored as one flat array.
+MAXIMUM, END, MINIMUM = 1.0, 0.0, -1.0
+_TURNS_KEPT = 2 * KNOT_REACH + 2
+
+
+def sample_places(block: Block) -> np.ndarray:
+    """The places in the series of the samples that a block holds."""
+    return np.arange(max(block["start"] - 1, 0), min(block["stop"] + 1, block["length"]))
+
+
+def own_samples(block: Block, samples: np.ndarray) -> np.ndarray:
+    """A block's samples without those of its neighbours."""
+    skipped = int(block["start"] > 0)
+    return samples[skipped : skipped + block["stop"] - block["start"]]
+
+
+def outline(block: Block, samples: np.ndarray) -> np.ndarray:
+    """What other blocks need to know of this one: its outermost turns, and the series' ends if it has them."""
+    turns = _stretch_starts(block, samples)
+    if len(turns) > 2 * _TURNS_KEPT:
+        # An even number is cut out, so that maxima and minima still alternate across the cut.
+        turns = np.concatenate([turns[:_TURNS_KEPT], turns[-_TURNS_KEPT - len(turns) % 2 :]])
+    first = [0, samples[0], END] if block["start"] == 0 else []
+    last = [block["length"] - 1, samples[-1], END] if block["stop"] == block["length"] else []
+    return np.concatenate([first, turns.ravel(), last])
+
+
+def surroundings(blocks: pd.DataFrame, outlines: str) -> tuple[list[np.ndarray], int, int]:
+    """Merge the outlines of one signal's blocks, given in order.
+
+    Returns the points around each block, and lower bounds for the signal's numbers of maxima and minima
+    that are exact while small.
+    """
+    points = np.concatenate(blocks[outlines].to_list()).reshape(-1, 3)
+    ends, starts = points[points[:, 2] == END], _alternating(points[points[:, 2] != END])
+    around = []
+    for start, stop in zip(blocks["start"], blocks["stop"]):
+        before, after = np.searchsorted(starts[:, 0], [start, stop])
+        nearby = [ends, starts[max(before - _TURNS_KEPT, 0) : before], starts[after : after + _TURNS_KEPT]]
+        around.append(np.concatenate(nearby).ravel())
+    return around, int((starts[1:, 2] == MAXIMUM).sum()), int((starts[1:, 2] == MINIMUM).sum())
+
+
+def block_envelope(block: Block, samples: np.ndarray, kind: float, slopes_of: Slopes) -> np.ndarray:
+    """This block's part of the whole signal's envelope through its maxima or minima."""
+    points = np.concatenate([block["around"].reshape(-1, 3), _stretch_starts(block, samples)])
+    points = points[np.argsort(points[:, 0], kind="stable")]
+    first, last = points[points[:, 2] == END]
+    turns = _alternating(points[points[:, 2] != END])[1:]
+    knots = np.vstack([first, turns[turns[:, 2] == kind], last])
+    places = sample_places(block)
+    return kind * curve_through(
+        knots[:, 0].astype(np.int64), kind * knots[:, 1], block["length"], places[0], places[-1] + 1, slopes_of
+    )
+
+
+def per_signal(blocks: DataFrame, summarise: Callable[[pd.DataFrame], dict[str, Any]], schema: str) -> DataFrame:
+    """Turn the small summaries of a signal's blocks, in order, into one message per block."""
+
+    def messages(summaries: pd.DataFrame) -> pd.DataFrame:
+        summaries = summaries.sort_values("block")
+        return summaries[BLOCK_KEY].assign(**summarise(summaries))
+
+    return blocks.groupBy(*SIGNAL_KEY).applyInPandas(messages, f"{KEY_SCHEMA}, {schema}")
+
+
+def per_block(
+    blocks: DataFrame, messages: DataFrame, step: Callable[[list[Block]], Iterable[Block]], schema: str
+) -> DataFrame:
+    """Run ``step`` on the rows of each block key, every one extended by that key's message."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(list(step(rows.to_dict("records"))))
+
+    width = shuffle_partitions(blocks.sparkSession)
+    addressed = blocks.repartition(width, *BLOCK_KEY).join(messages.hint("shuffle_hash"), BLOCK_KEY)
+    return addressed.groupBy(*BLOCK_KEY).applyInPandas(run, schema)
+
+
+def _stretch_starts(block: Block, samples: np.ndarray) -> np.ndarray:
+    """Where the block's rising and falling stretches start. All but the first are turning points for sure."""
+    moving, rising = moving_steps(samples)
+    places = moving + max(block["start"] - 1, 0)
+    steps = np.column_stack([places, samples[moving], np.where(rising, MINIMUM, MAXIMUM)])
+    return _alternating(steps[places >= block["start"]])
+
+
+def _alternating(points: np.ndarray) -> np.ndarray:
+    return points[np.diff(points[:, 2], prepend=END) != 0]

@@ -1,0 +1,113 @@
+"""Volume buckets: bars that close after a set volume rather than a set time.
+
+Sides follow the tick rule and toxicity is the VPIN measure of Easley, Lopez de Prado and O'Hara (2012).
+Volumes are summed as decimals, so that bucket edges do not depend on the order in which Spark adds.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import seconds_between
+from barloom.functions.numbers import all_present, quotient, total
+from barloom.operators.chunks import chunk_window, explode_range, in_chunks, own_rows
+from barloom.operators.resample import bar_aggregates
+from barloom.operators.running import Last, Order, Sum, by_time, with_row_number, with_running
+from barloom.operators.ticks import price_aggregates, tape_order
+from barloom.schemas import PRICES
+
+SERIES = ["instrument", "vpin"]
+BUCKET = [*SERIES, "bucket_no"]
+EXACT_VOLUME = "decimal(38,6)"
+SMALLEST_VOLUME = 1e-6
+MAX_SIZES = 1_000
+
+# The volume per bucket, by the id of the bucket size.
+Sizes = Mapping[int, float]
+
+
+def read_sizes(bucket_sizes: DataFrame) -> dict[int, float]:
+    """The usable rows of the size table, as job parameters. Each one multiplies the work, so few are allowed."""
+    rows = bucket_sizes.where(F.col("threshold") > 0).select("vpin", "threshold").take(MAX_SIZES + 1)
+    if len(rows) > MAX_SIZES:
+        raise ValueError(f"more than {MAX_SIZES} bucket sizes; pass them to the job in several groups")
+    return dict(sorted(rows))
+
+
+def with_sizes(rows: DataFrame, sizes: Sizes) -> DataFrame:
+    """Repeat each row once per bucket size, with its ``vpin`` and exact ``threshold``."""
+    if not all(SMALLEST_VOLUME <= threshold < math.inf for threshold in sizes.values()):
+        raise ValueError(f"bucket sizes must be finite and at least {SMALLEST_VOLUME}: {dict(sizes)}")
+    pairs = ", ".join(f"{vpin}L, {float(threshold)!r}D" for vpin, threshold in sizes.items())
+    return rows.selectExpr("*", f"explode(CAST(map({pairs}) AS map<bigint, {EXACT_VOLUME}>)) AS (vpin, threshold)")
+
+
+def buckets_from_bars(bars: DataFrame, sizes: Sizes) -> DataFrame:
+    """Group whole bars by the volume traded before them. The unfinished last bucket is included."""
+    traded = bars.where(all_present(PRICES) & (F.col("volume") > 0))
+    laid = with_sizes(_lay_end_to_end(traded, by_time(), "close", "volume"), sizes)
+    return (
+        laid.groupBy(*SERIES, quotient("start", F.col("threshold")).alias("bucket_no"))
+        .agg(
+            F.max("epoch").alias("closed_at"),
+            *bar_aggregates(PRICES),
+            F.sum("size").cast("double").alias("volume"),
+            *_side_volumes(F.col("size")),
+            total("trades").cast("double").alias("trades"),
+        )
+        .withColumnRenamed("closed_at", "epoch")
+    )
+
+
+def buckets_from_trades(trades: DataFrame, sizes: Sizes) -> DataFrame:
+    """Full buckets of exactly equal volume. A trade is split among the buckets that it overlaps."""
+    laid = with_sizes(_lay_end_to_end(trades, tape_order(), "price", "qty").where(F.col("size") > 0), sizes)
+    start, end, threshold = F.col("start"), F.col("start") + F.col("size"), F.col("threshold")
+    last = quotient(end - F.lit(SMALLEST_VOLUME).cast(EXACT_VOLUME), threshold)
+    floor = F.col("bucket_no") * threshold
+    pieces = explode_range(laid, "bucket_no", quotient(start, threshold), last).withColumn(
+        "overlap", F.least(end, floor + threshold) - F.greatest(start, floor)
+    )
+    buckets = pieces.groupBy(*BUCKET).agg(
+        F.max("ts").alias("epoch"),
+        *price_aggregates("start"),
+        *_side_volumes(F.col("overlap")),
+        F.sum(F.col("overlap").cast("double") / F.col("size").cast("double")).alias("trades"),
+        F.bool_or(end >= floor + threshold).alias("is_full"),
+    )
+    return buckets.where("is_full").drop("is_full")
+
+
+def with_fill_times(buckets: DataFrame) -> DataFrame:
+    """Number each series' buckets as ``seq`` and add the whole seconds since the previous one closed."""
+    numbered = with_running(buckets, SERIES, by_time(), seq=Sum(F.lit(1)), _opened=Last("epoch", before=True))
+    return numbered.withColumn("fill_seconds", seconds_between("_opened", "epoch").cast("bigint")).drop("_opened")
+
+
+def toxicity(buckets: DataFrame, span: int = 50) -> DataFrame:
+    """The one-sided share of the volume in each series' last ``span`` buckets with usable sides."""
+    buy, sell = F.col("buy_volume"), F.col("sell_volume")
+    sided = buckets.where((buy >= 0) & (sell >= 0)).select(
+        *SERIES, "epoch", (buy - sell).alias("imbalance"), (buy + sell).alias("both")
+    )
+    frame = chunk_window(SERIES, "seq").rowsBetween(1 - span, 0)
+    share = F.try_divide(F.sum(F.abs("imbalance")).over(frame), F.sum("both").over(frame))
+    chunked = in_chunks(with_row_number(sided, SERIES, by_time()), "seq", span - 1)
+    return own_rows(chunked.withColumn("toxicity", F.when(F.col("seq") >= span, share))).drop("both", "seq")
+
+
+def _lay_end_to_end(rows: DataFrame, order: Order, price: str, volume: str) -> DataFrame:
+    """Add each row's exact ``size``, the volume before it (``start``) and whether it ``buys``."""
+    sized = rows.withColumn("size", F.col(volume).cast(EXACT_VOLUME))
+    laid = with_running(sized, ["instrument"], order, start=Sum("size", before=True), _was=Last(price, before=True))
+    uptick = F.when(F.col(price) != F.col("_was"), F.col(price) > F.col("_was"))
+    return with_running(laid, ["instrument"], order, buys=Last(uptick)).fillna(True, "buys").drop("_was")
+
+
+def _side_volumes(volume: Column) -> list[Column]:
+    sides = {"buy_volume": F.col("buys"), "sell_volume": ~F.col("buys")}
+    return [total(F.when(side, volume)).cast("double").alias(name) for name, side in sides.items()]

@@ -1,0 +1,57 @@
+"""Work that looks a bounded way back along a series, spread over chunks that overlap by that much."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from barloom.functions.numbers import quotient
+
+CHUNK, OWN = "_chunk", "_own"
+CHUNK_SIZE = 8_192
+
+
+def in_chunks(rows: DataFrame, position: str, reach: Column | int, size: int = CHUNK_SIZE) -> DataFrame:
+    """Put each row into the ``CHUNK`` of its position, and a copy into the next chunk if that reaches it.
+
+    ``position`` is a non-negative integer that is unique within a series, so a chunk's size is bounded.
+    ``OWN`` is false on the copies. Chunks grow with the reach, to keep the copies below a quarter.
+    """
+    length = F.greatest(F.lit(size), F.lit(reach) * 4)
+    own, furthest = quotient(position, length), quotient(F.col(position) + reach, length)
+    return rows.withColumn(CHUNK, F.explode(F.sequence(own, furthest))).withColumn(OWN, F.col(CHUNK) == own)
+
+
+def is_copied_on(position: str, reach: Column | int, size: int = CHUNK_SIZE) -> Column:
+    """On the rows of ``in_chunks``: whether the next chunk holds this row as well."""
+    return quotient(F.col(position) + reach, F.greatest(F.lit(size), F.lit(reach) * 4)) > F.col(CHUNK)
+
+
+def chunk_window(keys: Sequence[str], position: str) -> WindowSpec:
+    """The rows of one chunk, in order."""
+    return Window.partitionBy(*keys, CHUNK).orderBy(position)
+
+
+def own_rows(chunked: DataFrame) -> DataFrame:
+    """Undo ``in_chunks``."""
+    return chunked.where(OWN).drop(CHUNK, OWN)
+
+
+def with_lags(rows: DataFrame, keys: Sequence[str], position: str, names: Sequence[str], lags: int) -> DataFrame:
+    """Rows whose ``lags`` preceding positions all exist, with their values as ``<name>_1``, ``<name>_2``..."""
+    window = chunk_window(keys, position)
+    lagged = {f"{name}_{lag}": F.lag(name, lag).over(window) for name in names for lag in range(1, lags + 1)}
+    unbroken = F.lag(position, lags).over(window) == F.col(position) - lags
+    return own_rows(in_chunks(rows, position, lags).withColumns({**lagged, OWN: F.col(OWN) & unbroken}))
+
+
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """One row per integer from ``first`` to ``last``. Two steps keep a huge range out of a single array."""
+    piece = F.col("_piece")
+    return (
+        rows.withColumn("_piece", F.explode(F.sequence(first, last, F.lit(CHUNK_SIZE))))
+        .withColumn(name, F.explode(F.sequence(piece, F.least(piece + (CHUNK_SIZE - 1), last))))
+        .drop("_piece")
+    )

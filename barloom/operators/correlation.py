@@ -1,0 +1,113 @@
+"""Correlation matrices of the instruments within each group, as tiled matrix products.
+
+Joining a group's rows with each other would make one row per two instruments and bin. Here the instruments
+are dealt into tiles and time is cut into chunks. A task multiplies two tiles over one chunk and returns only
+moments, which Spark then merges across the chunks.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import bin_number
+from barloom.functions.numbers import quotient, varies
+from barloom.operators.joins import join_lookup
+
+TILE_INSTRUMENTS = 256
+CHUNK_BINS = 2_048
+
+_MOMENTS = (
+    "instrument_a bigint, instrument_b bigint, n bigint, co_moment double, "
+    "mean_a double, squares_a double, level_a double, mean_b double, squares_b double, level_b double"
+)
+
+
+def correlations(
+    series: DataFrame,
+    group: str,
+    value: str,
+    seconds: int,
+    tile_instruments: int = TILE_INSTRUMENTS,
+    chunk_bins: int = CHUNK_BINS,
+) -> DataFrame:
+    """The Pearson ``correlation`` of every two instruments of a group over their ``common_bins``.
+
+    It is null if either side is constant there. ``series`` is read twice, so pass materialized rows.
+    """
+    tiles = series.groupBy(group).agg(F.ceil(F.count_distinct("instrument") / tile_instruments).alias("tiles"))
+    cells = join_lookup(series, tiles, [group]).select(
+        group,
+        "instrument",
+        F.col(value).alias("value"),
+        bin_number("epoch", seconds).alias("bin"),
+        F.pmod(F.xxhash64("instrument"), F.col("tiles")).alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"),
+    )
+    task = {
+        "low_tile": F.least("tile", "partner"),
+        "high_tile": F.greatest("tile", "partner"),
+        "chunk": quotient("bin", chunk_bins),
+    }
+
+    def multiply(rows: pd.DataFrame) -> pd.DataFrame:
+        return _tile_moments(rows).assign(**{group: rows[group].iloc[0]})
+
+    schema = f"{_MOMENTS}, {group} {series.schema[group].dataType.simpleString()}"
+    return _merge_chunks(cells.withColumns(task).groupBy(group, *task).applyInPandas(multiply, schema), group)
+
+
+def _tile_moments(rows: pd.DataFrame) -> pd.DataFrame:
+    """Moments over the common bins of each instrument of one tile with each of the other."""
+    wide = rows.pivot(index="bin", columns=["tile", "instrument"], values="value")
+    low, high = rows["low_tile"].iloc[0], rows["high_tile"].iloc[0]
+    left, right = wide[low], wide[high]
+    counts = left.notna().to_numpy(float).T @ right.notna().to_numpy(float)
+    divisor = np.maximum(counts, 1)
+
+    def describe(own: pd.DataFrame, other: pd.DataFrame, n: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        shared, centre = other.notna().to_numpy(float), own.median()
+        shifted, ranks = (own - centre).fillna(0).to_numpy(), own.rank(method="min").fillna(0).to_numpy()
+        offset, rank_sum = shifted.T @ shared / n, ranks.T @ shared
+        # Ranks are small integers, so this test for a constant side is exact. Its value is then its level.
+        constant = n * (np.square(ranks).T @ shared) == np.square(rank_sum)
+        level = np.take_along_axis(np.sort(own.to_numpy().T), (rank_sum // n).astype(int) - 1, axis=1)
+        return shifted, {
+            "instrument": np.broadcast_to(own.columns.to_numpy()[:, None], n.shape),
+            "offset": offset,
+            "mean": offset + centre.to_numpy()[:, None],
+            "squares": np.square(shifted).T @ shared - n * np.square(offset),
+            "level": np.where(constant, level, np.nan),
+        }
+
+    (left_values, first), (right_values, second) = describe(left, right, divisor), describe(right, left, divisor.T)
+    co_moment = left_values.T @ right_values - counts * first.pop("offset") * second.pop("offset").T
+    in_order = first["instrument"] < second["instrument"].T
+    kept = (counts > 0) & (in_order | (low != high))
+    moments = {"n": counts[kept].astype(np.int64), "co_moment": co_moment[kept]}
+    for name in first:
+        moments[f"{name}_a"] = np.where(in_order, first[name], second[name].T)[kept]
+        moments[f"{name}_b"] = np.where(in_order, second[name].T, first[name])[kept]
+    return pd.DataFrame(moments)
+
+
+def _merge_chunks(moments: DataFrame, group: str) -> DataFrame:
+    key, n = ["instrument_a", "instrument_b", group], F.col("n")
+    chunks = Window.partitionBy(*key)
+    shifts = {
+        f"shift_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(chunks) / F.sum(n).over(chunks)
+        for side in "ab"
+    }
+
+    def spread(side: str) -> Column:
+        moves = (F.count(f"level_{side}") < F.count("*")) | varies(f"level_{side}")
+        return F.when(moves, F.sqrt(F.abs(F.sum(F.col(f"squares_{side}") + n * F.col(f"shift_{side}") ** 2))))
+
+    co_moment = F.sum(F.col("co_moment") + n * F.col("shift_a") * F.col("shift_b"))
+    return (
+        moments.withColumns(shifts)
+        .groupBy(*key)
+        .agg(F.sum(n).alias("common_bins"), F.try_divide(co_moment, spread("a") * spread("b")).alias("correlation"))
+    )

@@ -1,0 +1,90 @@
+"""Work out what keyed inserts, updates and deletes do to the stored bars."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.numbers import all_present
+from barloom.operators.joins import with_listed
+from barloom.operators.running import Last, by_id, with_running
+from barloom.schemas import BAR_KEY, VALUES
+from barloom.session import materialize
+
+KEY = list(BAR_KEY)
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
+APPLIED = "applied"
+
+_EDIT_COLUMNS = ["edit_id", "op", *KEY, *VALUES]
+# A key's edits are looked up in slices of this many ids, which bounds what a join sends to one task.
+_SLICE_BITS = 16
+
+
+def distinct_edits(edits: DataFrame, op: str | None = None) -> DataFrame:
+    """Each edit once; only those of one ``op`` if that is given."""
+    return (edits if op is None else edits.where(F.col("op") == op)).select(*_EDIT_COLUMNS).distinct()
+
+
+def malformation() -> Column:
+    """Why an edit cannot be applied to any table; null for a well-formed one."""
+    return (
+        F.when(~F.coalesce(F.col("op").isin(INSERT, UPDATE, DELETE), F.lit(False)), "unknown_op")
+        .when(~all_present(KEY), "missing_key")
+        .when((F.col("op") != DELETE) & ~all_present(VALUES), "missing_value")
+    )
+
+
+def judge_inserts(inserts: DataFrame, stored: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Give each distinct insert its ``outcome``. Of several for a new key, the lowest ``edit_id`` goes in."""
+    fault = F.when(~all_present([*KEY, *VALUES]), "missing_value").when(~F.col("listed"), "unknown_instrument")
+    checked = with_listed(inserts, instruments, "edit_id").withColumn("fault", fault)
+    first = checked.where(F.col("fault").isNull()).groupBy(*KEY).agg(F.min("edit_id").alias("edit_id"))
+    winners = first.join(stored.select(*KEY), KEY, "left_anti").select("edit_id", F.lit("inserted").alias("won"))
+    outcome = F.coalesce("fault", "won", F.lit("key_clash"))
+    return checked.join(winners, "edit_id", "left").select("edit_id", *KEY, *VALUES, outcome.alias("outcome"))
+
+
+def last_edit_per_key(edits: DataFrame, *extra: Column) -> DataFrame:
+    """Per key, the values and ``edit_id`` of its latest edit."""
+    values = [F.expr(f"max_by({name}, edit_id) AS {name}") for name in VALUES]
+    return edits.groupBy(*KEY).agg(*values, F.max("edit_id").alias("edit_id"), *extra)
+
+
+def with_stored_close(edits: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether each edit's key ``is_stored``, and its ``stored_close``. Keys must not be null."""
+    sliced = edits.withColumn("_slice", F.shiftright("edit_id", _SLICE_BITS))
+    bars = stored.select(*KEY, F.lit(True).alias("is_stored"), F.col("close").alias("stored_close"))
+    found = sliced.select(*KEY, "_slice").distinct().join(bars, KEY)
+    return sliced.join(found, [*KEY, "_slice"], "left").fillna(False, "is_stored").drop("_slice")
+
+
+def judge_in_order(edits: DataFrame, stored: DataFrame, instruments: DataFrame) -> DataFrame:
+    """What each distinct edit does when all act one after another: its ``outcome`` and the ``old_close``.
+
+    No loop is needed. After a sound insert a key is present and after a delete it is absent, whether or not
+    that edit took effect. So the latest such edit says what the next one finds, and the latest edit that
+    took effect says which close it finds.
+    """
+    op = F.col("op")
+    checked = edits.withColumn("outcome", malformation())
+    sound = with_stored_close(with_listed(checked.where("outcome IS NULL"), instruments, "edit_id"), stored)
+
+    leaves_present = F.when(op == DELETE, False).when((op == INSERT) & F.col("listed"), True)
+    found = with_running(materialize(sound), KEY, by_id("edit_id"), was_present=Last(leaves_present, before=True))
+    present = F.coalesce("was_present", "is_stored")
+    outcome = (
+        F.when((op == INSERT) & ~F.col("listed"), "unknown_instrument")
+        .when((op == INSERT) & present, "key_clash")
+        .when((op != INSERT) & ~present, "absent_key")
+        .otherwise(APPLIED)
+    )
+    judged = materialize(found.withColumn("outcome", outcome))
+
+    applied = F.col("outcome") == APPLIED
+    written_close = Last(F.when(applied & (op != DELETE), F.col("close")), before=True)
+    old_close = F.when(applied & (op != INSERT), F.coalesce("written_close", "stored_close"))
+    return (
+        with_running(judged, KEY, by_id("edit_id"), written_close=written_close)
+        .select(*_EDIT_COLUMNS, "outcome", old_close.alias("old_close"))
+        .unionByName(checked.where("outcome IS NOT NULL"), allowMissingColumns=True)
+    )

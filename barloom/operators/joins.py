@@ -1,0 +1,54 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import DAY
+from barloom.operators.running import Last, by_time, with_running
+
+SALTS = 64
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread: str = "epoch"
+) -> DataFrame:
+    """Join many facts to a lookup that has few rows per key, as an inner, left, semi or anti join.
+
+    A lookup that passes the size check is broadcast. Any other is repeated once per salt, and the facts of a
+    key are dealt over the salts by their ``spread`` column, so that no task receives a whole key.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def with_listed(rows: DataFrame, instruments: DataFrame, spread: str) -> DataFrame:
+    """Add ``listed``: whether the row's instrument is in the catalog."""
+    catalog = instruments.select(F.col("id").alias("instrument"), F.lit(True).alias("listed"))
+    return join_lookup(rows, catalog, ["instrument"], "left", spread).fillna(False, "listed")
+
+
+def join_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: int = DAY) -> DataFrame:
+    """Give each probe the latest non-null value of every other event column, at or before its ``time``.
+
+    Events must be unique by keys and time. Both sides are merged into one series, so the work is linear
+    however old the match is. ``span`` is the length in seconds of the blocks that series is sorted in.
+    """
+    values = [name for name in events.columns if name not in (*keys, time)]
+    merged = probes.withColumn("_probe", F.lit(True)).unionByName(
+        events.withColumn("_probe", F.lit(False)), allowMissingColumns=True
+    )
+    order = by_time(time, "_probe", spans=(span,))
+    return with_running(merged, keys, order, **{name: Last(name) for name in values}).where("_probe").drop("_probe")

@@ -1,0 +1,58 @@
+"""Summaries of decomposed series: which time scales carry an instrument's movement."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import day_of
+from barloom.functions.numbers import total
+from barloom.operators.running import Last, by_time, with_running
+from barloom.parameters import MAX_MODES
+
+# Frequency bands by period in seconds, from the lower bound to below the upper.
+BANDS = {"energy_fast": (0, 900), "energy_medium": (900, 14_400), "energy_slow": (14_400, math.inf)}
+
+
+def energy_profile(modes: DataFrame) -> DataFrame:
+    """Per instrument, each mode's variance, share of the variance and mean period in rows, fastest first.
+
+    ``modes`` holds an array of that name and is read twice, so pass materialized rows.
+    """
+    signs = modes.withColumn("signs", F.transform("modes", lambda value: F.signum(value).cast("tinyint")))
+    per_mode = (
+        with_running(signs, ["instrument"], by_time(), signs_before=Last("signs", before=True))
+        .select("instrument", "signs_before", F.posexplode("modes").alias("slot", "value"))
+        .groupBy("instrument", "slot")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.var_pop("value").alias("variance"),
+            F.count_if(F.col("value") * F.get("signs_before", F.col("slot")) < 0).alias("crossings"),
+        )
+    )
+    period = F.try_divide(2 * F.col("row_count"), "crossings").alias("period")
+    listed = per_mode.groupBy("instrument", "row_count").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "variance", period))).alias("modes"),
+        F.sum("variance").alias("all_variance"),
+    )
+    return listed.select(
+        "instrument",
+        "row_count",
+        F.col("modes.variance").alias("variances"),
+        F.transform("modes.variance", lambda variance: F.try_divide(variance, "all_variance")).alias("shares"),
+        F.col("modes.period").alias("periods"),
+    )
+
+
+def band_energy(mode_table: DataFrame) -> DataFrame:
+    """Per instrument and day, the squared amplitudes of all modes, summed by frequency band."""
+    slots = ", ".join(f"named_struct('frequency', if_{slot}, 'amplitude', ia_{slot})" for slot in range(MAX_MODES))
+    per_mode = mode_table.select("instrument", "epoch", F.posexplode(F.expr(f"array({slots})")).alias("slot", "mode"))
+    period = F.when(F.col("mode.frequency") > 0, 1 / F.col("mode.frequency"))
+    energy = F.col("mode.amplitude") * F.col("mode.amplitude")
+    return per_mode.groupBy("instrument", day_of("epoch").alias("bar_date")).agg(
+        F.count_if(F.col("slot") == 0).alias("row_count"),
+        *(total(F.when((period >= low) & (period < high), energy)).alias(band) for band, (low, high) in BANDS.items()),
+    )

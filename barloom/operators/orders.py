@@ -1,0 +1,68 @@
+"""Compare differencing orders: how much memory each keeps, and which make a series stationary."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.numbers import varies
+from barloom.operators.chunks import with_lags
+from barloom.operators.fracdiff import apply_filters, order_key, weights
+from barloom.operators.regression import float_noise, least_squares
+from barloom.operators.running import by_time, with_row_number
+
+# The 5% critical value of the Dickey-Fuller test with a constant, for large samples.
+ADF_CRITICAL_VALUE = -2.86
+
+
+def _difference_at(closes: DataFrame, seconds: int, orders: Sequence[float], thresh: float) -> DataFrame:
+    """Add ``y``, the array of the differenced close at each order. One shuffle serves all of them."""
+    filters = {f"y{index}": ("close", weights(fdim, thresh)) for index, fdim in enumerate(orders)}
+    return apply_filters(closes, ["instrument"], seconds, filters).withColumn("y", F.array(*filters)).drop(*filters)
+
+
+def _with_fdim(rows: DataFrame, orders: Sequence[float]) -> DataFrame:
+    return rows.withColumn("fdim", F.array(*map(order_key, orders))[F.col("pos")])
+
+
+def memory_by_order(closes: DataFrame, seconds: int, orders: Sequence[float], thresh: float) -> DataFrame:
+    """Per instrument and order: the differenced close's moments and its correlation with the close."""
+    values = _difference_at(closes, seconds, orders, thresh).select("instrument", "close", F.posexplode("y"))
+    correlation = F.try_divide(F.covar_samp("col", "close"), F.stddev_samp("col") * F.stddev_samp("close"))
+    measures = {
+        "row_count": F.count("*"),
+        "mean_value": F.avg("col"),
+        "std_value": F.stddev_samp("col"),
+        "memory": F.when(varies("col") & varies("close"), correlation),
+    }
+    summary = (
+        values.where(F.col("col").isNotNull())
+        .groupBy("instrument", "pos")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    return _with_fdim(summary.where(F.col("row_count") >= 3), orders).select("instrument", "fdim", *measures)
+
+
+def stationarity_by_order(closes: DataFrame, seconds: int, orders: Sequence[float], thresh: float) -> DataFrame:
+    """Per instrument and order: the augmented Dickey-Fuller statistic with one lag, null if undefined."""
+    numbered = with_row_number(closes, ["instrument"], by_time())
+    lagged = with_lags(_difference_at(numbered, seconds, orders, thresh), ["instrument"], "seq", ["y"], 2)
+    # Once an order yields a value it does so on all later rows, so these lags skip nothing.
+    examples = (
+        lagged.select("instrument", "close", "y", "y_1", F.posexplode("y_2"))
+        .where(F.col("col").isNotNull())
+        .selectExpr(
+            "instrument", "pos", "close", "y[pos] - y_1[pos] AS step", "y_1[pos] AS level", "y_1[pos] - col AS last_step"
+        )
+    )
+    fits = least_squares(examples, ["instrument", "pos"], "step", ["level", "last_step"], float_noise("close"))
+    return _with_fdim(fits, orders).selectExpr("instrument", "fdim", "level_t AS adf_stat", "examples + 2 AS row_count")
+
+
+def smallest_stationary_order(statistics: DataFrame, min_rows: int = 20) -> DataFrame:
+    """Each instrument's row of ``stationarity_by_order`` with the lowest order that passes the test."""
+    passes = (F.col("row_count") >= min_rows) & (F.col("adf_stat") < ADF_CRITICAL_VALUE)
+    chosen = (F.min_by(name, F.when(passes, F.col("fdim"))).alias(name) for name in ("fdim", "adf_stat", "row_count"))
+    return statistics.groupBy("instrument").agg(*chosen)

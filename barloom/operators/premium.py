@@ -1,0 +1,127 @@
+"""The premium of a perpetual future over its spot market, in percent, and statistics of it."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import MINUTE, bin_number, day_of, floor_time, seconds_of
+from barloom.functions.numbers import all_positive, percent_change, quotient, varies
+from barloom.operators.chunks import with_lags
+from barloom.operators.joins import join_lookup
+from barloom.operators.pairs import PAIR, legs
+from barloom.operators.resample import latest, with_resolutions
+
+LEG_CLOSES = ["spot_close", "futures_close"]
+
+
+def leg_bars(bars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each bar once for every pair that its instrument is a leg of."""
+    return join_lookup(bars, legs(pairs), ["instrument"])
+
+
+def align_legs(bars: DataFrame) -> DataFrame:
+    """Both legs' latest close and their premium per pair and bin, from ``leg_bars`` with a ``resolution``.
+
+    The legs meet in one aggregation, so no join of two bar tables is needed. The premium is null unless both
+    have a close and the spot's is not zero.
+    """
+    sides = {name: F.when(F.col("instrument") == F.col(leg), F.col("close")) for name, leg in zip(LEG_CLOSES, PAIR)}
+    return (
+        bars.withColumns(sides)
+        .groupBy(*PAIR, "resolution", floor_time("epoch", seconds_of()).alias("_start"))
+        .agg(*(latest(name).alias(name) for name in LEG_CLOSES))
+        .withColumnRenamed("_start", "epoch")
+        .withColumn("premium_index", percent_change("futures_close", "spot_close"))
+    )
+
+
+def premiums(bars: DataFrame, pairs: DataFrame, resolutions: Iterable[str]) -> DataFrame:
+    """The rows of the premium table at the given resolutions, from one-minute bars."""
+    return _priced(align_legs(with_resolutions(leg_bars(bars, pairs), resolutions)))
+
+
+def premiums_of_resampled(bars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of the premium table, from bars that already carry their ``resolution``."""
+    return _priced(align_legs(leg_bars(bars, pairs)))
+
+
+def _priced(aligned: DataFrame) -> DataFrame:
+    return aligned.where(F.col("premium_index").isNotNull()).drop(*LEG_CLOSES)
+
+
+def minute_premiums(bars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Premiums and closes of the minutes where both closes are positive; ``minute`` numbers the clock."""
+    aligned = align_legs(with_resolutions(leg_bars(bars, pairs), ["1Min"]))
+    return aligned.where(all_positive(LEG_CLOSES)).drop("resolution").withColumn("minute", bin_number("epoch", MINUTE))
+
+
+def daily_summary(minutes: DataFrame) -> DataFrame:
+    """Each pair's day: the premium's range and mean, and for how long the future traded at a discount."""
+    day = Window.partitionBy(*PAIR, "bar_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    discount = F.col("premium_index") < 0
+    # Along a run of consecutive discounts, the clock and the count of discounts advance together.
+    run = F.when(discount, F.col("minute") - F.count_if(discount).over(day))
+    runs = minutes.withColumn("bar_date", day_of("epoch")).withColumn("run", run)
+    measured = runs.withColumn("run_length", F.count("run").over(Window.partitionBy(*PAIR, "bar_date", "run")))
+    return measured.groupBy(*PAIR, "bar_date").agg(
+        F.count("*").alias("minute_count"),
+        F.min_by("premium_index", "minute").alias("first_premium"),
+        F.max_by("premium_index", "minute").alias("last_premium"),
+        F.min("premium_index").alias("min_premium"),
+        F.max("premium_index").alias("max_premium"),
+        F.avg("premium_index").alias("mean_premium"),
+        F.count("run").alias("discount_minutes"),
+        F.max("run_length").alias("longest_discount"),
+    )
+
+
+def rolling_zscore(minutes: DataFrame, span: int = 1_440, min_count: int = 30) -> DataFrame:
+    """Score each premium against the pair's premiums of the ``span`` minutes before it.
+
+    Spark recomputes a sliding frame for every row. In blocks of one span, though, a window is the end of the
+    previous block plus the start of the row's own. Both are growing frames, at constant cost per row, and
+    their moments merge without subtracting sums (Chan, Golub and LeVeque, 1979).
+    """
+    own_block = quotient("minute", span)
+    rows = minutes.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+    is_own = F.col("block") == own_block
+    block, offset = Window.partitionBy(*PAIR, "block"), F.col("minute") % span
+
+    def moments(side: Column, frame: WindowSpec) -> Column:
+        value = F.when(side, F.col("premium_index"))
+        parts = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+        return F.struct(*(aggregate(value).over(frame).alias(name) for name, aggregate in parts.items()))
+
+    rows = rows.withColumn("offset", offset).withColumns(
+        {
+            "new": moments(is_own, block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)),
+            "old": moments(~is_own, block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    new, old = F.col("new"), F.col("old")
+    count = new.n + old.n
+    mean = sum(F.coalesce(part.n * part.mean, F.lit(0)) for part in (new, old)) / count
+    squares = sum(F.coalesce(part.n * (part.variance + (part.mean - mean) ** 2), F.lit(0)) for part in (new, old))
+    scored = (count >= min_count) & (F.least(new.low, old.low) < F.greatest(new.high, old.high))
+    zscore = F.when(scored, F.try_divide(F.col("premium_index") - mean, F.sqrt(squares / (count - 1))))
+    return rows.where(is_own).select(*PAIR, "epoch", "premium_index", count.alias("window_count"), zscore.alias("zscore"))
+
+
+def reversion_fit(minutes: DataFrame, min_examples: int = 20) -> DataFrame:
+    """Per pair, the line that predicts a premium from the one a minute earlier, and its half-life."""
+    later, earlier = "premium_index", "premium_index_1"
+    fits = (
+        with_lags(minutes.select(*PAIR, "minute", later), PAIR, "minute", [later], 1)
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("example_count"),
+            F.when(varies(earlier), F.regr_slope(later, earlier)).alias("slope"),
+            F.when(varies(earlier), F.regr_intercept(later, earlier)).alias("intercept"),
+        )
+    )
+    half_life = F.when((F.col("slope") > 0) & (F.col("slope") < 1), math.log(0.5) / F.log("slope"))
+    return fits.where(F.col("example_count") >= min_examples).withColumn("half_life_minutes", half_life)

@@ -1,0 +1,152 @@
+"""Checks of the rules that a database would enforce, and comparisons of the feed with stored history."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import MINUTE, bin_number, bin_start, day_of
+from barloom.functions.numbers import all_present, finite, total
+from barloom.operators.joins import join_lookup
+from barloom.operators.running import Highest, by_time, with_running
+from barloom.parameters import RESOLUTIONS
+from barloom.schemas import VALUES, TableSpec
+
+BAR_FAULTS = ("unlisted", "off_minute", "incomplete", "bad_range", "negative_size")
+
+
+def stacked(findings: Iterable[DataFrame]) -> DataFrame:
+    """The findings of several checks as one table."""
+    return reduce(DataFrame.unionByName, findings)
+
+
+def key_counts(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+    """One row telling how far ``key`` is from being unique."""
+    return (
+        rows.groupBy(*key)
+        .count()
+        .select(
+            F.lit(table).alias("table_name"),
+            F.lit(",".join(key)).alias("key_columns"),
+            total("count").alias("row_count"),
+            F.count("*").alias("key_count"),
+            F.count_if(F.col("count") > 1).alias("repeated_keys"),
+            F.coalesce(F.max("count"), F.lit(0)).alias("most_rows"),
+        )
+    )
+
+
+def orphans(rows: DataFrame, table: str, name: str, known: DataFrame) -> DataFrame:
+    """The non-null values of a column that the one-column table ``known`` lacks, with their row counts."""
+    counted = rows.where(F.col(name).isNotNull()).groupBy(name).count()
+    return counted.join(known.toDF(name), name, "left_anti").select(
+        F.lit(table).alias("table_name"),
+        F.lit(name).alias("column_name"),
+        F.col(name).cast("string").alias("missing_value"),
+        F.col("count").alias("row_count"),
+    )
+
+
+def missing_counts(raw: DataFrame, table: str, names: Sequence[str] = VALUES) -> DataFrame:
+    """Per numeric column, its nulls, its NaN and infinite values, and its zeros, all from one scan."""
+
+    def counts(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(name)).alias("null_count"),
+            (F.count(name) - F.count(finite(name) if kinds[name] == "double" else name)).alias("non_finite_count"),
+            F.count_if(F.col(name) == 0).alias("zero_count"),
+        )
+
+    kinds = dict(raw.dtypes)
+    columns = raw.agg(F.array(*map(counts, names)).alias("columns"))
+    return columns.select(F.lit(table).alias("table_name"), F.inline("columns"))
+
+
+def constraint_violations(rows: DataFrame, spec: TableSpec, instruments: DataFrame) -> DataFrame:
+    """One row counting a result table's repeated keys, unfilled keys, unlisted instruments and odd resolutions."""
+    named = [name for name in spec.key if name.endswith("instrument")]
+    per_series = (
+        rows.groupBy(*spec.key)
+        .count()
+        .groupBy(*named, "resolution")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count_if(F.col("count") > 1).alias("repeated"),
+            total(F.when(~all_present(spec.key), F.col("count"))).alias("unfilled"),
+        )
+    )
+    for name in named:
+        per_series = per_series.join(instruments.selectExpr(f"id AS {name}", f"id AS listed_{name}"), name, "left")
+    known_resolution = F.coalesce(F.col("resolution").isin(*RESOLUTIONS), F.lit(False))
+    return per_series.select(
+        F.lit(spec.name).alias("table_name"),
+        total("rows").alias("row_count"),
+        total("repeated").alias("repeated_keys"),
+        total("unfilled").alias("unfilled_keys"),
+        total(F.when(~all_present(f"listed_{name}" for name in named), F.col("rows"))).alias("unlisted_instruments"),
+        total(F.when(~known_resolution, F.col("rows"))).alias("unknown_resolutions"),
+    )
+
+
+def with_bar_faults(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add one never-null flag per name in ``BAR_FAULTS`` to feed bars. Prices may be zero or negative."""
+    names = instruments.select(F.col("name").alias("symbol"), F.lit(False).alias("unlisted")).distinct()
+    flags = {
+        "unlisted": F.col("unlisted").isNull(),
+        "off_minute": F.expr("extract(SECOND FROM epoch) != 0"),
+        "incomplete": ~all_present(VALUES),
+        "bad_range": F.expr("(high < greatest(low, open, close) OR low > least(open, close)) IS TRUE"),
+        "negative_size": F.expr("(volume < 0 OR trades < 0) IS TRUE"),
+    }
+    return join_lookup(bars, names, ["symbol"], "left").withColumns(flags)
+
+
+def gaps(stored: DataFrame, fed: DataFrame) -> DataFrame:
+    """Each run of minutes without a stored close between two with one, and how many of them the feed has."""
+
+    def priced(bars: DataFrame, covered: bool) -> DataFrame:
+        return bars.where(F.col("close").isNotNull()).select(
+            "instrument", bin_number("epoch", MINUTE).alias("minute"), F.lit(covered).alias("covered")
+        )
+
+    both = priced(stored, True).union(priced(fed, False))
+    minutes = both.groupBy("instrument", "minute").agg(F.bool_or("covered").alias("covered"))
+    covered_minute = F.when(F.col("covered"), F.col("minute"))
+    timed = minutes.withColumn("epoch", bin_start("minute", MINUTE))
+    linked = with_running(timed, ["instrument"], by_time(), after=Highest(covered_minute, before=True))
+    # The minutes that follow one covered minute are those the feed could fill, and then the next covered one.
+    holes = (
+        linked.where(F.col("minute") - F.col("covered").cast("int") > F.col("after"))
+        .groupBy("instrument", "after")
+        .agg(F.max(covered_minute).alias("until"), F.count_if(~F.col("covered")).alias("fillable_minutes"))
+    )
+    return holes.where(F.col("until").isNotNull()).select(
+        "instrument",
+        bin_start(F.col("after") + 1, MINUTE).alias("gap_start"),
+        bin_start(F.col("until") - 1, MINUTE).alias("gap_end"),
+        (F.col("until") - F.col("after") - 1).alias("missing_minutes"),
+        "fillable_minutes",
+    )
+
+
+def reconcile(stored: DataFrame, fed: DataFrame) -> DataFrame:
+    """Per instrument and day, how many bars only one side has and how many of the rest agree."""
+    key = ["instrument", "epoch"]
+    old, new = F.col("old"), F.col("new")
+    sides = stored.select(*key, F.struct(*VALUES).alias("old")), fed.select(*key, F.struct(*VALUES).alias("new"))
+    return (
+        sides[0]
+        .join(sides[1], key, "full")
+        .groupBy("instrument", day_of("epoch").alias("bar_date"))
+        .agg(
+            F.count_if(new.isNull()).alias("stored_only"),
+            F.count_if(old.isNull()).alias("feed_only"),
+            F.count_if(old == new).alias("equal_bars"),
+            F.count_if(old != new).alias("differing_bars"),
+        )
+    )

@@ -1,0 +1,83 @@
+"""Least squares per group from aggregated moments, so that no group's rows meet in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.numbers import quotient
+from barloom.operators.joins import join_lookup
+from barloom.operators.running import by_time, with_row_number
+
+# A variable counts as fully explained by others when less than this share of its variance is left.
+EXPLAINED_SHARE = 1e-12
+TRAIN_PERCENT = 80
+
+
+def float_noise(magnitude: str) -> Column:
+    """An aggregate: the variance that float error alone can leave in sums of numbers this large."""
+    return (F.max(F.abs(magnitude)) * 1e-13) ** 2
+
+
+def least_squares(
+    rows: DataFrame, keys: Sequence[str], target: str, inputs: Sequence[str], noise: Column | float = 0.0
+) -> DataFrame:
+    """Fit ``target`` on a few ``inputs`` and an intercept, once per group.
+
+    Returns ``examples``, ``intercept`` and, per input, ``<input>_weight`` and ``<input>_t``. They are null if
+    the fit is not unique, the t-statistics also if it is perfect. A variance up to the aggregate ``noise``
+    counts as none. The covariance matrix is solved with the sweep operator (Goodnight, 1979).
+    """
+    names = [*inputs, target]
+    last = len(inputs)
+    cells = list(combinations_with_replacement(range(len(names)), 2))
+
+    def cell(row: int, col: int) -> str:
+        return f"_cell_{min(row, col)}_{max(row, col)}"
+
+    def unexplained(index: int) -> str:
+        return f"{cell(index, index)} > greatest({EXPLAINED_SHARE} * _variance_{index}, _noise)"
+
+    def swept(row: int, col: int, pivot: int) -> str:
+        if row == col == pivot:
+            return f"try_divide(-1, {cell(pivot, pivot)})"
+        if pivot in (row, col):
+            return f"try_divide({cell(row, col)}, {cell(pivot, pivot)})"
+        return f"{cell(row, col)} - {cell(row, pivot)} * try_divide({cell(pivot, col)}, {cell(pivot, pivot)})"
+
+    matrix = rows.groupBy(*keys).agg(
+        F.count("*").alias("examples"),
+        F.lit(noise).alias("_noise"),
+        F.lit(True).alias("_unique"),
+        *(F.expr(f"avg({name}) AS _mean_{index}") for index, name in enumerate(names)),
+        *(F.expr(f"covar_pop({name}, {name}) AS _variance_{index}") for index, name in enumerate(names)),
+        *(F.expr(f"covar_pop({names[row]}, {names[col]}) AS {cell(row, col)}") for row, col in cells),
+    )
+    for pivot in range(last):
+        step = {cell(row, col): F.expr(swept(row, col, pivot)) for row, col in cells}
+        matrix = matrix.withColumns({**step, "_unique": F.expr(f"_unique AND {unexplained(pivot)}")})
+
+    centre = " + ".join(f"{cell(index, last)} * _mean_{index}" for index in range(last))
+    results = [f"if(_unique, _mean_{last} - ({centre}), NULL) AS intercept"]
+    for index, name in enumerate(inputs):
+        error = f"sqrt(-{cell(index, index)} * {cell(last, last)} / (examples - {last + 1}))"
+        testable = f"_unique AND {unexplained(last)} AND examples > {last + 1}"
+        results.append(f"if(_unique, {cell(index, last)}, NULL) AS {name}_weight")
+        results.append(f"if({testable}, try_divide({cell(index, last)}, {error}), NULL) AS {name}_t")
+    return matrix.selectExpr(*keys, "examples", *results)
+
+
+def prediction(inputs: Sequence[str]) -> Column:
+    """The fitted value on rows that were joined with their group's fit."""
+    return sum((F.col(name) * F.col(f"{name}_weight") for name in inputs), F.col("intercept"))
+
+
+def with_holdout(examples: DataFrame, keys: Sequence[str], min_examples: int = 1) -> DataFrame:
+    """The series with enough examples, with ``is_test`` false on each one's earliest share and true after it."""
+    counts = examples.groupBy(*keys).agg(F.count("*").alias("_examples")).where(F.col("_examples") >= min_examples)
+    numbered = join_lookup(with_row_number(examples, keys, by_time(), "_seq"), counts, keys)
+    is_test = F.col("_seq") > quotient(F.col("_examples") * TRAIN_PERCENT, 100)
+    return numbered.withColumn("is_test", is_test).drop("_seq", "_examples")

@@ -1,0 +1,104 @@
+"""Market reports over bars of all instruments."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import day_of, seconds_of, shift_time
+from barloom.functions.numbers import all_positive, percent_change, total
+from barloom.operators.joins import join_as_of, join_lookup
+from barloom.operators.resample import bar_aggregates, closes
+from barloom.parameters import resolution_seconds
+from barloom.schemas import PRICES, VALUES
+
+
+def with_catalog(rows: DataFrame, instruments: DataFrame, exchanges: DataFrame, spread: str = "epoch") -> DataFrame:
+    """Add ``instrument_name``, ``exchange_id`` and ``exchange_name``; each is null where not listed."""
+    listing = instruments.selectExpr("id AS instrument", "name AS instrument_name", "exchange_id")
+    venues = exchanges.selectExpr("id AS exchange_id", "name AS exchange_name")
+    named = join_lookup(rows, listing, ["instrument"], "left", spread)
+    return join_lookup(named, venues, ["exchange_id"], "left", spread)
+
+
+def exchange_totals(exchanges: DataFrame, instruments: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every exchange with how many instruments it lists and what is stored of them."""
+    stored = bars.groupBy(F.col("instrument").alias("id")).agg(
+        F.count("*").alias("bar_count"),
+        F.sum("trades").alias("trades"),
+        F.min("epoch").alias("first_epoch"),
+        F.max("epoch").alias("last_epoch"),
+    )
+    totals = (
+        instruments.join(stored, "id", "left")
+        .groupBy("exchange_id")
+        .agg(
+            F.count("*").alias("listed"),
+            F.count("bar_count").alias("with_bars"),
+            F.sum("bar_count").alias("bar_count"),
+            F.sum("trades").alias("trades"),
+            F.min("first_epoch").alias("first_epoch"),
+            F.max("last_epoch").alias("last_epoch"),
+        )
+    )
+    return exchanges.withColumnRenamed("id", "exchange_id").join(totals, "exchange_id", "left").fillna(0)
+
+
+def daily_report(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Each listed instrument's day: its bar, return, realised volatility and rank by trades on its exchange."""
+    within_day = Window.partitionBy("instrument", "bar_date").orderBy("epoch")
+    days = (
+        bars.where(all_positive(PRICES))
+        .withColumn("bar_date", day_of("epoch"))
+        .withColumn("move", F.log(F.col("close") / F.lag("close").over(within_day)))
+        .groupBy("instrument", "bar_date")
+        .agg(*bar_aggregates(), F.sqrt(total(F.col("move") * F.col("move"))).alias("volatility"))
+    )
+    across_days = Window.partitionBy("instrument").orderBy("bar_date")
+    by_activity = Window.partitionBy("exchange_id", "bar_date").orderBy(F.desc("trades"))
+    listed = with_catalog(days, instruments, exchanges, "bar_date").where(F.col("exchange_id").isNotNull())
+    return listed.select(
+        "instrument",
+        "bar_date",
+        "exchange_name",
+        *VALUES,
+        (F.col("close") / F.lag("close").over(across_days) - 1).alias("day_return"),
+        "volatility",
+        F.rank().over(by_activity).alias("activity_rank"),
+    )
+
+
+def spread_across_exchanges(bars: DataFrame, instruments: DataFrame, seconds: int) -> DataFrame:
+    """Per market and bin, the gap between the cheapest and the dearest listing on two or more exchanges.
+
+    An instrument's market is its name after the first underscore.
+    """
+    markets = instruments.where(F.col("name").contains("_")).selectExpr(
+        "id AS instrument", "exchange_id", "substring(name, instr(name, '_') + 1) AS market"
+    )
+    quoted = join_lookup(closes(bars.where(F.col("close") > 0), ["instrument"], seconds), markets, ["instrument"])
+    spreads = quoted.groupBy("market", "epoch").agg(
+        F.count_distinct("exchange_id").alias("exchange_count"),
+        F.min_by("instrument", F.struct("close", "instrument")).alias("low_instrument"),
+        F.min_by("instrument", F.struct(-F.col("close"), "instrument")).alias("high_instrument"),
+        percent_change(F.max("close"), F.min("close")).alias("spread_pct"),
+    )
+    return spreads.where(F.col("exchange_count") >= 2)
+
+
+def align_resolutions(series: DataFrame, value: str, resolutions: Sequence[str]) -> DataFrame:
+    """Put the values of longer bins beside those of the shortest resolution, without looking ahead.
+
+    Each row gets one column per resolution, holding the latest value whose bin had ended when its own did.
+    """
+    shortest, *longer = sorted(resolutions, key=resolution_seconds)
+    ended = series.withColumn("_end", shift_time("epoch", seconds_of()))
+    own = ended.where(F.col("resolution") == shortest).select("instrument", "epoch", "_end", F.col(value).alias(shortest))
+    known = (
+        ended.where(F.col("resolution").isin(longer))
+        .groupBy("instrument", "_end")
+        .agg(*(F.max(F.when(F.col("resolution") == name, F.col(value))).alias(name) for name in longer))
+    )
+    return join_as_of(own, known, ["instrument"], "_end").select("instrument", "epoch", shortest, *longer)

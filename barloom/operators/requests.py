@@ -1,0 +1,91 @@
+"""Validate requests for runs and fill in what they leave out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom import parameters
+from barloom.functions.clock import MINUTE, seconds_of
+from barloom.functions.numbers import quotient
+from barloom.operators.pairs import pair_verdict
+
+OK = "ok"
+
+_DEFAULTS = {
+    "source": parameters.FEED_SOURCE,
+    "thresh": parameters.DEFAULT_THRESH,
+    "fdim": parameters.DEFAULT_FDIM,
+    "max_imfs": parameters.MAX_MODES,
+    "backoff_ticks": parameters.DEFAULT_LOOKBACK,
+}
+
+
+def with_defaults(requests: DataFrame) -> DataFrame:
+    """Replace null parameters by their defaults. NaN is left in place, to be refused."""
+    return requests.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in _DEFAULTS.items()})
+
+
+def differencing_settings(requests: DataFrame) -> DataFrame:
+    """The effective ``fdim`` and ``thresh`` of every request in which both are acceptable."""
+    acceptable = F.col("fdim").between(*parameters.FDIM_RANGE) & F.col("thresh").between(*parameters.THRESH_RANGE)
+    return with_defaults(requests).where(acceptable).select("fdim", "thresh")
+
+
+def with_status(requests: DataFrame) -> DataFrame:
+    """The requests with their defaults and a ``status``: the first rule they break, or ``ok``."""
+    in_range = (
+        F.col("thresh").between(*parameters.THRESH_RANGE)
+        & F.col("fdim").between(*parameters.FDIM_RANGE)
+        & F.col("backoff_ticks").between(*parameters.LOOKBACK_RANGE)
+        & (F.col("max_imfs") >= 1)
+    )
+    status = (
+        F.when(seconds_of().isNull(), "bad_resolution")
+        .when(F.col("inst").isNull() | (F.size("inst") == 0), "no_instruments")
+        .when(F.size("inst") > 2, "too_many")
+        .when(F.exists("inst", lambda entry: entry["id"].isNull() | entry["name"].isNull()), "bad_instrument")
+        .when(~F.col("source").isin(parameters.FEED_SOURCE, parameters.HISTORY_SOURCE), "bad_source")
+        .when(~in_range, "bad_parameter")
+        .otherwise(OK)
+    )
+    return with_defaults(requests).withColumn("status", status)
+
+
+def rejected(requests: DataFrame) -> DataFrame:
+    """The requests that cannot run, each with its status."""
+    return with_status(requests).where(F.col("status") != OK)
+
+
+def intake(requests: DataFrame) -> DataFrame:
+    """Every request with its status and, if that is ``ok``, the parameters that it will run with."""
+    effective = {
+        "resolution": F.col("resolution"),
+        "inst": F.col("inst"),
+        "primary_id": F.get("inst", 0)["id"],
+        "secondary_id": F.get("inst", 1)["id"],
+        "bin_seconds": seconds_of(),
+        "source": F.col("source"),
+        "thresh": F.col("thresh"),
+        "fdim": F.col("fdim"),
+        "max_imfs": F.least("max_imfs", F.lit(parameters.MAX_MODES)).cast("int"),
+        "backoff_ticks": F.col("backoff_ticks"),
+        "lookback_bars": quotient(F.col("backoff_ticks") * seconds_of(), MINUTE),
+    }
+    is_ok = F.col("status") == OK
+    return with_status(requests).select(
+        "request_id", "status", *(F.when(is_ok, value).alias(name) for name, value in effective.items())
+    )
+
+
+def requested_pairs(requests: DataFrame) -> DataFrame:
+    """Each distinct pair of names that was requested, with the verdict on it and how often it was asked for."""
+    names = requests.where(F.size("inst") == 2).select(
+        F.get("inst.name", 0).alias("spot_name"), F.get("inst.name", 1).alias("futures_name")
+    )
+    verdict = pair_verdict(F.col("spot_name"), F.col("futures_name"))
+    return (
+        names.dropna()
+        .groupBy("spot_name", "futures_name")
+        .agg(verdict.alias("verdict"), F.count("*").alias("request_count"))
+    )

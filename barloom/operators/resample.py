@@ -1,0 +1,106 @@
+"""Turn bars into longer bars, and give series an unbroken calendar."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import bin_number, bin_start, floor_time, seconds_of
+from barloom.functions.numbers import total
+from barloom.operators.chunks import explode_range
+from barloom.operators.running import Last, by_time, with_running
+from barloom.parameters import RESOLUTIONS, resolution_seconds
+from barloom.schemas import PRICES, SIZES, VALUES
+
+
+def earliest(name: str, order: str = "epoch") -> Column:
+    """An aggregate: the first non-null value of a column."""
+    return F.expr(f"min_by(`{name}`, CASE WHEN `{name}` IS NOT NULL THEN `{order}` END)")
+
+
+def latest(name: str, order: str = "epoch") -> Column:
+    """An aggregate: the last non-null value of a column."""
+    return F.expr(f"max_by(`{name}`, CASE WHEN `{name}` IS NOT NULL THEN `{order}` END)")
+
+
+_BAR_RULES = {"open": earliest, "high": F.max, "low": F.min, "close": latest, "volume": total, "trades": total}
+
+
+def bar_aggregates(names: Iterable[str] = VALUES) -> list[Column]:
+    """The aggregates that merge bars, for those of ``names`` that are bar values. All combine map-side."""
+    return [_BAR_RULES[name](name).alias(name) for name in names if name in _BAR_RULES]
+
+
+def resample(bars: DataFrame, keys: Sequence[str], seconds: Column | int, *extra: Column) -> DataFrame:
+    """One bar per series and midnight-aligned bin that holds a row; ``epoch`` becomes the bin's start.
+
+    Whichever of the six bar values the input has are merged, skipping nulls. ``extra`` adds aggregates.
+    """
+    return (
+        bars.groupBy(*keys, floor_time("epoch", seconds).alias("_start"))
+        .agg(*bar_aggregates(bars.columns), *extra)
+        .withColumnRenamed("_start", "epoch")
+    )
+
+
+def closes(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """The latest close of each series in every bin that has one."""
+    return resample(bars.select(*keys, "epoch", "close").where(F.col("close").isNotNull()), keys, seconds)
+
+
+def with_resolutions(rows: DataFrame, resolutions: Iterable[str]) -> DataFrame:
+    """Repeat each row once per resolution, named in ``resolution``. An unknown name is an error."""
+    names = sorted(set(resolutions), key=resolution_seconds)
+    return rows.withColumn("resolution", F.lit(names[0]) if len(names) == 1 else F.explode(F.lit(names)))
+
+
+def resample_all(bars: DataFrame, keys: Sequence[str], resolutions: Iterable[str] = RESOLUTIONS) -> DataFrame:
+    """Bars at several resolutions, told apart by ``resolution``.
+
+    Only the two shortest read the input. The others roll up from the second shortest, so the fan-out
+    applies to a fraction of the rows.
+    """
+
+    def at(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return resample(with_resolutions(rows, names), [*keys, "resolution"], seconds_of())
+
+    shortest, *longer = sorted(set(resolutions), key=resolution_seconds)
+    if len(longer) < 2:
+        return at(bars, [shortest, *longer])
+    return at(bars, [shortest]).unionByName(at(resample(bars, keys, resolution_seconds(longer[0])), longer))
+
+
+def fill_gaps(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Add the empty bins inside each resampled series: no prices, zero sizes and ``is_gap`` true."""
+    prices = [F.when(~F.col("is_gap"), F.col(name)).alias(name) for name in PRICES]
+    return _calendar(bars, keys, seconds).select(*keys, "epoch", *prices, *SIZES, "is_gap")
+
+
+def forward_fill(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Add the empty bins inside each resampled series and carry every price column forward.
+
+    ``close_age`` counts the bins since the one that supplied the close.
+    """
+    held = {f"_held_{name}": Last(name, before=True) for name in PRICES}
+    close_bin = Last(F.when(F.col("close").isNotNull(), F.col("_bin")), before=True)
+    own = {name: F.when(~F.col("is_gap"), F.col(name)) for name in PRICES}
+    age = F.when(own["close"].isNotNull(), 0).otherwise(F.col("_slot") - F.col("_close_bin"))
+    return _calendar(bars, keys, seconds, _close_bin=close_bin, **held).select(
+        *keys,
+        "epoch",
+        *(F.coalesce(own[name], f"_held_{name}").alias(name) for name in PRICES),
+        *SIZES,
+        age.alias("close_age"),
+    )
+
+
+def _calendar(bars: DataFrame, keys: Sequence[str], seconds: int, **held: Last) -> DataFrame:
+    """Let each bar emit the gap before it and then itself, so that the added rows are never shuffled."""
+    binned = bars.withColumn("_bin", bin_number("epoch", seconds))
+    linked = with_running(binned, keys, by_time(), _previous=Last("_bin", before=True), **held)
+    slots = explode_range(linked, "_slot", F.coalesce(F.col("_previous") + 1, "_bin"), F.col("_bin"))
+    is_gap = F.col("_slot") < F.col("_bin")
+    sizes = {name: F.when(is_gap, 0).otherwise(F.col(name)) for name in SIZES}
+    return slots.withColumns({"epoch": bin_start("_slot", seconds), "is_gap": is_gap, **sizes})

@@ -1,0 +1,47 @@
+"""Where tables end, and what a job that resumes there still has to read."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.operators.joins import join_lookup
+
+
+def resume_points(done: DataFrame, keys: Sequence[str], name: str = "resume_epoch") -> DataFrame:
+    """The newest epoch of every series."""
+    return done.groupBy(*keys).agg(F.max("epoch").alias(name))
+
+
+def rows_after(rows: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each series of ``done``, the ``rows`` of its instrument that are later than its newest epoch.
+
+    A series that has not begun gives no rows rather than the whole history.
+    """
+    return join_lookup(rows, resume_points(done, keys), ["instrument"]).where(F.col("epoch") > F.col("resume_epoch"))
+
+
+def store_ends(instruments: DataFrame, stored: DataFrame, fed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Per listed instrument, where its stored bars, feed messages and buckets end, and what is pending."""
+    stored_ends = resume_points(stored, ["instrument"], "stored_epoch")
+    pending = F.coalesce(F.col("epoch") > F.col("stored_epoch"), F.lit(True))
+    feed_ends = (
+        join_lookup(fed.select("instrument", "epoch").distinct(), stored_ends, ["instrument"], "left")
+        .groupBy("instrument")
+        .agg(F.max("epoch").alias("feed_epoch"), F.count_if(pending).alias("pending_bars"))
+    )
+    return (
+        stored_ends.join(feed_ends, "instrument", "full")
+        .join(resume_points(buckets, ["instrument"], "bucket_epoch"), "instrument", "full")
+        .join(instruments.select(F.col("id").alias("instrument")), "instrument", "left_semi")
+        .select(
+            "instrument",
+            "stored_epoch",
+            "feed_epoch",
+            "bucket_epoch",
+            F.coalesce("pending_bars", F.lit(0)).alias("pending_bars"),
+            resume_points(stored, []).scalar().alias("table_epoch"),
+        )
+    )

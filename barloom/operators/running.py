@@ -1,0 +1,149 @@
+"""Running values along ordered series, without ever sorting a whole series in one task.
+
+``Window.partitionBy(instrument)`` sends all rows of a busy instrument to a single task. Here a series is cut
+into blocks (days, or ranges of ids). Windows run inside a block; what earlier blocks contribute comes from a
+second window over one pre-aggregated row per block. Blocks follow from the rows' own values, so a retried
+task sees the same ones. Keys and order columns must not be null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import DAY, bin_number
+from barloom.functions.numbers import column
+
+
+@dataclass(frozen=True)
+class Order:
+    """The columns that order a series without ties, and ever finer blocks that rise with them."""
+
+    columns: tuple[str, ...]
+    blocks: tuple[Column, ...] = ()
+    descending: bool = False
+
+    def window(self, keys: Sequence[str]) -> WindowSpec:
+        """Rows with equal ``keys``, in this order."""
+        return Window.partitionBy(*keys).orderBy(*map(F.desc if self.descending else F.asc, self.columns))
+
+    def last(self, value: Column) -> Column:
+        """An aggregate: the last non-null value in this order."""
+        place = F.struct(*self.columns) if len(self.columns) > 1 else F.col(self.columns[0])
+        return (F.min_by if self.descending else F.max_by)(value, F.when(value.isNotNull(), place))
+
+
+def by_time(time: str = "epoch", *ties: str, spans: Sequence[int] = (DAY,), descending: bool = False) -> Order:
+    """Time order in blocks of ``spans`` seconds. A day suits bars; denser rows need shorter blocks."""
+    return Order((time, *ties), tuple(bin_number(time, span) for span in spans), descending)
+
+
+def by_id(name: str) -> Order:
+    """The order of a unique 64-bit id. However ids are spread, a block holds 65,536 rows at most."""
+    return Order((name,), (F.shiftright(name, 40), F.shiftright(name, 16)))
+
+
+@dataclass(frozen=True)
+class Running:
+    """A value gathered from the start of a series up to each row, or with ``before`` up to the row before."""
+
+    value: Column | str
+    before: bool = False
+
+    def in_window(self) -> Column:
+        """The window function that gathers it inside a block."""
+        raise NotImplementedError
+
+    def of_block(self, order: Order) -> Column:
+        """The aggregate that gathers a whole block."""
+        return self.in_window()
+
+    def combine(self, earlier: Column, own: Column) -> Column:
+        """What the earlier blocks gave, combined with what the row's own block gave."""
+        raise NotImplementedError
+
+
+class Sum(Running):
+    """The running sum, zero before the first value."""
+
+    def in_window(self) -> Column:
+        return F.sum(self.value)
+
+    def combine(self, earlier: Column, own: Column) -> Column:
+        return F.coalesce(earlier, F.lit(0)) + F.coalesce(own, F.lit(0))
+
+
+class Highest(Running):
+    """The running maximum."""
+
+    def in_window(self) -> Column:
+        return F.max(self.value)
+
+    def combine(self, earlier: Column, own: Column) -> Column:
+        return F.greatest(earlier, own)
+
+
+class Last(Running):
+    """The latest non-null value, however old."""
+
+    def in_window(self) -> Column:
+        return F.last(self.value, ignorenulls=True)
+
+    def of_block(self, order: Order) -> Column:
+        return order.last(column(self.value))
+
+    def combine(self, earlier: Column, own: Column) -> Column:
+        return F.coalesce(own, earlier)
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **wanted: Running) -> DataFrame:
+    """Add one column per keyword: that value, run along each series of equal ``keys``."""
+    blocked, cell = _in_blocks(rows, keys, order)
+    window = order.window(cell)
+    frames = {before: window.rowsBetween(Window.unboundedPreceding, -before) for before in (0, 1)}
+    own = blocked.withColumns({name: run.in_window().over(frames[run.before]) for name, run in wanted.items()})
+    if not order.blocks:
+        return own.withColumns({name: run.combine(F.lit(None), F.col(name)) for name, run in wanted.items()})
+    earlier = {f"_earlier_{name}": run for name, run in wanted.items()}
+    return (
+        own.join(before_blocks(blocked, keys, cell[len(keys) :], order, earlier), cell, "left")
+        .withColumns({name: run.combine(F.col(f"_earlier_{name}"), F.col(name)) for name, run in wanted.items()})
+        .drop(*cell[len(keys) :], *earlier)
+    )
+
+
+def before_blocks(
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order: Order, wanted: Mapping[str, Running]
+) -> DataFrame:
+    """One row per series and block, holding the running values as they stand where the block begins."""
+    totals = rows.groupBy(*keys, *blocks).agg(*(run.of_block(order).alias(name) for name, run in wanted.items()))
+    coarser = Order((blocks[-1],), tuple(map(F.col, blocks[:-1])), order.descending)
+    carried = {name: replace(run, value=name, before=True) for name, run in wanted.items()}
+    return with_running(totals, keys, coarser, **carried)
+
+
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "seq") -> DataFrame:
+    """Number the rows of each series from 1, as a bigint."""
+    return with_running(rows, keys, order, **{name: Sum(F.lit(1))})
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str = "seq") -> DataFrame:
+    """The first ``limit`` rows of each series, numbered. Blocks beyond the limit are counted, never sorted."""
+    blocked, cell = _in_blocks(rows, keys, order)
+    offsets = before_blocks(blocked, keys, cell[len(keys) :], order, {name: Sum(F.lit(1))})
+    return (
+        blocked.join(offsets.where(F.col(name) < limit), cell)
+        .withColumn(name, F.col(name) + F.row_number().over(order.window(cell)))
+        .where(F.col(name) <= limit)
+        .drop(*cell[len(keys) :])
+    )
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
+    """The rows with their block columns, and all the columns that together name a block."""
+    depth = len(order.blocks)
+    blocks = {f"_block_{level}_of_{depth}": block for level, block in enumerate(order.blocks, start=1)}
+    return (rows.withColumns(blocks) if blocks else rows), [*keys, *blocks]

@@ -1,0 +1,34 @@
+"""Pick instruments, and the newest or oldest bars."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import DAY, MINUTE
+from barloom.operators.joins import join_lookup
+from barloom.operators.running import Order, by_time, first_rows
+
+# Instrument ids, a DataFrame of them in an ``instrument`` column, or None for all instruments.
+Instruments = Collection[int] | DataFrame | None
+
+
+def only_instruments(rows: DataFrame, instruments: Instruments) -> DataFrame:
+    """The rows of the chosen instruments. A list of ids is pushed down to the scan."""
+    if instruments is None:
+        return rows
+    if isinstance(instruments, DataFrame):
+        return join_lookup(rows, instruments.select("instrument"), ["instrument"], "left_semi")
+    return rows.where(F.col("instrument").isin(list(instruments)))
+
+
+def newest(bars: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The ``limit`` newest bars of each series, numbered from the newest as ``recency``."""
+    return first_rows(bars, keys, by_time(descending=True), limit, "recency")
+
+
+def market_order() -> Order:
+    """The order of all instruments' bars together. A block is one minute of the whole market."""
+    return by_time("epoch", "instrument", spans=(DAY, MINUTE))

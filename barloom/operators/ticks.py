@@ -1,0 +1,57 @@
+"""Bars and quotes from the trade tape. Ticks are ordered by ``ts``, ties by ``tick_id``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import MINUTE, floor_time
+from barloom.functions.numbers import all_present
+from barloom.operators.joins import join_as_of
+from barloom.operators.running import Order, by_time
+
+# Ticks are far denser than bars, so they are sorted in blocks of a quarter of an hour.
+TAPE_BLOCK_SECONDS = 15 * MINUTE
+
+
+def tape_order() -> Order:
+    """The order in which an instrument's trades happened."""
+    return by_time("ts", "tick_id", spans=(TAPE_BLOCK_SECONDS,))
+
+
+def usable_trades(ticks: DataFrame) -> DataFrame:
+    """Each tick with a price and a positive quantity, once."""
+    usable = ticks.where(F.col("price").isNotNull() & (F.col("qty") > 0))
+    return usable.select("instrument", "tick_id", "ts", "price", "qty").dropDuplicates(["instrument", "tick_id", "ts"])
+
+
+def price_aggregates(place: Column | str) -> list[Column]:
+    """The open, high, low and close of trades that are ordered by ``place``."""
+    return [
+        F.min_by("price", place).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", place).alias("close"),
+    ]
+
+
+def time_bars(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """One bar per instrument and bin with a trade."""
+    return trades.groupBy("instrument", floor_time("ts", seconds).alias("epoch")).agg(
+        *price_aggregates(F.struct("ts", "tick_id")), F.sum("qty").alias("volume"), F.count("*").alias("trades")
+    )
+
+
+def with_quotes(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add the last price and the last two-sided quote that the row's instrument had at its ``epoch``."""
+
+    def newest(*names: str) -> Column:
+        place = F.when(all_present(names), F.col("tick_id"))
+        values = [F.max_by(name, place).alias(name) for name in names]
+        return F.when(F.count(place) > 0, F.struct(*values, F.col("ts")))
+
+    instants = ticks.groupBy("instrument", "ts").agg(newest("price").alias("trade"), newest("bid", "ask").alias("quote"))
+    matched = join_as_of(rows, instants.withColumnRenamed("ts", "epoch"), ["instrument"], "epoch", TAPE_BLOCK_SECONDS)
+    return matched.selectExpr(
+        *rows.columns, "trade.price AS last_price", "trade.ts AS last_ts", "quote.bid", "quote.ask", "quote.ts AS quote_ts"
+    )

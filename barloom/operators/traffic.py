@@ -1,0 +1,67 @@
+"""Statistics of large logs, from aggregates and sketches that merge across tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import HOUR, MINUTE, day_of, seconds_between
+from barloom.operators.running import Highest, by_id, with_running
+
+# 2^16 registers give distinct counts a standard error of 0.4%.
+_SKETCH_BITS = 16
+# A quantile's rank is off by at most the row count divided by this.
+_QUANTILE_ACCURACY = 10_000
+
+
+def lateness(feed: DataFrame) -> DataFrame:
+    """Per symbol, how often bars are repeated, revised or out of order, and how late after their end they come."""
+    messages = feed.groupBy("symbol", "msg_id", "epoch", "received_at").agg(F.count("*").alias("copies"))
+    ordered = with_running(messages, ["symbol"], by_id("msg_id"), newest_before=Highest("epoch", before=True))
+    delay = seconds_between("epoch", "received_at") - MINUTE
+    bars = ordered.groupBy("symbol", "epoch").agg(
+        F.count("*").alias("versions"),
+        F.sum("copies").alias("copies"),
+        F.count_if(F.col("epoch") < F.col("newest_before")).alias("out_of_order"),
+        F.count_if(delay > HOUR).alias("over_hour"),
+        F.max(delay).alias("delay"),
+    )
+    return bars.groupBy("symbol").agg(
+        F.sum("versions").alias("messages"),
+        F.sum(F.col("copies") - F.col("versions")).alias("redelivered"),
+        F.count_if(F.col("versions") > 1).alias("revised_bars"),
+        F.sum("out_of_order").alias("out_of_order"),
+        F.sum("over_hour").alias("over_hour"),
+        F.max("delay").cast("double").alias("max_delay_seconds"),
+    )
+
+
+def coverage(feed: DataFrame) -> DataFrame:
+    """Per day of arrival, its rows and estimates of the distinct bars delivered that day and up to it."""
+    days = feed.groupBy(day_of("received_at").alias("received_date")).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("symbol", "epoch"), _SKETCH_BITS).alias("sketch")
+    )
+    so_far = F.hll_union_agg("sketch").over(Window.orderBy("received_date"))
+    return days.select(
+        "received_date",
+        "row_count",
+        F.hll_sketch_estimate("sketch").alias("day_bars"),
+        F.hll_sketch_estimate(so_far).alias("total_bars"),
+    )
+
+
+def heavy_hitters(rows: DataFrame, key: str, min_percent: int = 2) -> DataFrame:
+    """The keys that hold at least that share of all rows. Counts combine map-side, so they can be exact."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    totalled = counts.withColumn("total_rows", rows.agg(F.count("*")).scalar())
+    return totalled.where(F.col("row_count") * 100 >= F.col("total_rows") * min_percent)
+
+
+def quantiles(rows: DataFrame, keys: Sequence[str], value: str, count: str, levels: Mapping[str, float]) -> DataFrame:
+    """Per group, its exact ``count`` and one approximate quantile of ``value`` per named level."""
+    sketched = rows.groupBy(*keys).agg(
+        F.count("*").alias(count), F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY).alias("found")
+    )
+    return sketched.select(*keys, count, *(F.col("found")[index].alias(name) for index, name in enumerate(levels)))

@@ -1,0 +1,70 @@
+"""Modes that use no later data: every row gets the newest values of its own trailing window's modes."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.arrow import with_doubles, with_values
+from barloom.functions.envelopes import unit_scale
+from barloom.functions.sifting import hilbert, phase_of, sift, split_amplitude
+from barloom.operators.chunks import CHUNK, OWN, in_chunks
+from barloom.operators.running import Order, with_row_number
+from barloom.schemas import BUCKET_MODE_MEASURES, mode_columns
+from barloom.session import shuffle_partitions
+
+# A decomposition per row is costly, so chunks are short: they spread evenly and stay in the processor's cache.
+WINDOWS_PER_CHUNK = 512
+
+
+def trailing_modes(
+    series: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: str,
+    width: Column | int,
+    max_modes: int,
+    wanted: Column | bool = True,
+) -> DataFrame:
+    """Add ``imf_*``, ``ia_*`` and ``ip_*`` from a decomposition of the ``width`` values ending at each row.
+
+    ``width`` is the same throughout a series. Rows with too few predecessors, and rows that are not
+    ``wanted``, only serve as the past of others.
+    """
+    kept, names = series.columns, mode_columns(BUCKET_MODE_MEASURES, max_modes)
+
+    def decompose_windows(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("_seq")
+        ends = np.flatnonzero(chunk[OWN].to_numpy())
+        if not len(ends):
+            return with_values(chunk.select(kept).slice(0, 0), names, {})
+        length = chunk["_width"][0].as_py()
+        windows = sliding_window_view(chunk[value].to_numpy(), length)[ends - (length - 1)]
+        return with_values(chunk.select(kept).take(ends), names, _newest_measures(windows, max_modes))
+
+    numbered = with_row_number(series, keys, order, "_seq").withColumn("_width", F.lit(width))
+    chunked = in_chunks(numbered, "_seq", F.col("_width") - 1, WINDOWS_PER_CHUNK)
+    return (
+        chunked.withColumn(OWN, F.col(OWN) & (F.col("_seq") >= F.col("_width")) & wanted)
+        .repartition(shuffle_partitions(series.sparkSession), *keys, CHUNK)
+        .groupBy(*keys, CHUNK)
+        .applyInArrow(decompose_windows, with_doubles(series.schema, names))
+    )
+
+
+def _newest_measures(windows: np.ndarray, max_modes: int) -> dict[str, np.ndarray]:
+    scales = unit_scale(np.abs(windows).max(axis=1))
+    found = defaultdict(lambda: np.full(len(windows), np.nan))
+    for slot, (rows, modes) in enumerate(sift(windows / scales[:, None], max_modes)):
+        amplitude, carrier = split_amplitude(modes)
+        phase = phase_of(carrier[:, -1], hilbert(carrier)[:, -1])
+        found[f"imf_{slot}"][rows] = modes[:, -1] * scales[rows]
+        found[f"ia_{slot}"][rows] = amplitude[:, -1] * scales[rows]
+        found[f"ip_{slot}"][rows] = np.where(np.isnan(amplitude[:, -1]), np.nan, phase)
+    return found

@@ -1,0 +1,79 @@
+"""Fill the differenced, mode and premium tables from all stored history, at several resolutions at once."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import seconds_between
+from barloom.functions.numbers import all_present
+from barloom.operators.fracdiff import order_key
+from barloom.operators.pairs import FUTURES, exact_pairs
+from barloom.operators.premium import premiums_of_resampled
+from barloom.operators.quality import constraint_violations, stacked
+from barloom.operators.resample import resample_all
+from barloom.parameters import RESOLUTIONS, Parameters
+from barloom.plans.instrument_flow import BAR_SERIES, store_features
+from barloom.schemas import DIFFERENCED, MODES, PREMIUM, PRICES
+from barloom.session import together
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+
+def backfill(
+    market: Market,
+    warehouse: Warehouse,
+    run_name: str,
+    resolutions: Collection[str] = tuple(RESOLUTIONS),
+    parameters: Parameters = Parameters(),
+) -> DataFrame:
+    """Write the three tables, check them, and count what they hold per instrument and resolution.
+
+    Of ``parameters``, the order, threshold and mode limit apply. Called again under the same ``run_name``,
+    the job skips the writes that had finished and does the rest from the same bars.
+    """
+    staging = warehouse.journal("staging/backfill")
+    bars = staging.append(resample_all(market.history(), ["instrument"], resolutions), run_name)
+    premiums = premiums_of_resampled(bars, exact_pairs(market.instruments()))
+    together(
+        market.spark,
+        lambda: store_features(warehouse, bars, parameters, run_name),
+        lambda: warehouse.table(PREMIUM).upsert(premiums, run_name),
+    )
+    check_tables(market, warehouse)
+    return _written_counts(warehouse, bars, parameters.fdim)
+
+
+def check_tables(market: Market, warehouse: Warehouse) -> DataFrame:
+    """Report the result tables' ``constraint_violations``.
+
+    Broken keys and resolutions are errors. Unlisted instruments are only reported, as history may hold them.
+    """
+    checks = (
+        constraint_violations(warehouse.table(spec).read(), spec, market.instruments())
+        for spec in (DIFFERENCED, MODES, PREMIUM)
+    )
+    findings = warehouse.report("constraint_violations", stacked(checks))
+    broken = findings.where("repeated_keys + unfilled_keys + unknown_resolutions > 0").first()
+    if broken:
+        raise ValueError(f"a table in {warehouse.root} breaks its constraints: {broken}")
+    return findings
+
+
+def _written_counts(warehouse: Warehouse, bars: DataFrame, fdim: float) -> DataFrame:
+    differenced, modes = (
+        warehouse.table(spec).read().where(F.col("fdim") == order_key(fdim)).groupBy(*BAR_SERIES)
+        for spec in (DIFFERENCED, MODES)
+    )
+    premium = warehouse.table(PREMIUM).read().withColumnRenamed(FUTURES, "instrument").groupBy(*BAR_SERIES)
+    sample_rate = F.try_divide(F.count("*"), seconds_between(F.min("epoch"), F.max("epoch")).cast("double"))
+    return (
+        bars.groupBy(*BAR_SERIES)
+        .agg(F.count_if(all_present(PRICES)).alias("bar_rows"))
+        .join(differenced.agg(F.count("*").alias("ffd_rows")), BAR_SERIES, "left")
+        .join(modes.agg(F.count("*").alias("emd_rows"), sample_rate.alias("sample_rate")), BAR_SERIES, "left")
+        .join(premium.agg(F.count("*").alias("premium_rows")), BAR_SERIES, "left")
+        .fillna(0, ["ffd_rows", "emd_rows", "premium_rows"])
+    )

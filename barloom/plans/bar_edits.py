@@ -1,0 +1,90 @@
+"""Apply keyed edits to the warehouse's bar table, which starts as a copy of the market's history.
+
+Every job changes the table in a single write, so readers see all of its edits or none.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.operators.edits import (
+    APPLIED,
+    DELETE,
+    INSERT,
+    KEY,
+    UPDATE,
+    distinct_edits,
+    judge_in_order,
+    judge_inserts,
+    last_edit_per_key,
+    malformation,
+    with_stored_close,
+)
+from barloom.schemas import HISTORY, ID, VALUES
+from barloom.session import materialize, together
+from barloom.sinks.keyed_table import DELETED, KeyedTable
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+EDITED_BARS = HISTORY.plus(last_edit_id=ID)
+EDIT_OUTCOMES = "edit_outcomes"
+
+
+def edited_bars(market: Market, warehouse: Warehouse) -> KeyedTable:
+    """The table that edits act on."""
+    return warehouse.table(EDITED_BARS).seeded(market.history().withColumn("last_edit_id", F.lit(None)))
+
+
+def insert_bars(market: Market, warehouse: Warehouse, edits: DataFrame) -> DataFrame:
+    """Apply the inserts that break no constraint and report the ``refused_inserts``. Returns all, judged."""
+    table = edited_bars(market, warehouse)
+    judged = materialize(judge_inserts(distinct_edits(edits, INSERT), table.read(), market.instruments()))
+    inserted = F.col("outcome") == "inserted"
+    together(
+        market.spark,
+        lambda: table.upsert(judged.where(inserted).withColumnRenamed("edit_id", "last_edit_id")),
+        lambda: warehouse.report("refused_inserts", judged.where(~inserted)),
+    )
+    return judged
+
+
+def update_bars(market: Market, warehouse: Warehouse, edits: DataFrame) -> DataFrame:
+    """Apply each stored bar's latest sound update and report the ``refused_updates``. Returns the changed bars."""
+    table = edited_bars(market, warehouse)
+    updates = distinct_edits(edits, UPDATE).withColumn("reason", malformation())
+    sound = materialize(with_stored_close(updates.where("reason IS NULL"), table.read()))
+    unmatched = sound.where("NOT is_stored").withColumn("reason", F.lit("absent_key")).select(*updates.columns)
+    changed = last_edit_per_key(sound.where("is_stored"), F.max("stored_close").alias("old_close"))
+    together(
+        market.spark,
+        lambda: table.upsert(changed.withColumnRenamed("edit_id", "last_edit_id")),
+        lambda: warehouse.report("refused_updates", updates.where("reason IS NOT NULL").union(unmatched)),
+    )
+    return changed
+
+
+def delete_bars(market: Market, warehouse: Warehouse, edits: DataFrame) -> DataFrame:
+    """Delete the stored bars that the edits name. Returns them, each with the first edit that named it."""
+    table = edited_bars(market, warehouse)
+    named = edits.where(F.col("op") == DELETE).groupBy(*KEY).agg(F.min("edit_id").alias("last_edit_id"))
+    removed = table.change(table.read().drop("last_edit_id").join(named, KEY).withColumn(DELETED, F.lit(True)))
+    return removed.select(*KEY, *VALUES, F.col("last_edit_id").alias("edit_id"))
+
+
+def replay_edits(market: Market, warehouse: Warehouse, edits: DataFrame, tag: str) -> DataFrame:
+    """Apply the edits that no earlier call has seen, in ``edit_id`` order. Returns them with their outcomes.
+
+    Outcomes are kept in the ``edit_outcomes`` journal before the table changes, and both writes carry the
+    ``tag``. A call that was stopped in between is finished by repeating it, and applies nothing twice.
+    """
+    table, outcomes = edited_bars(market, warehouse), warehouse.journal(EDIT_OUTCOMES)
+    if outcomes.holds(tag):
+        judged = outcomes.read_tagged(tag)
+    else:
+        unseen = distinct_edits(edits).join(outcomes.read("edit_id bigint"), "edit_id", "left_anti")
+        judged = outcomes.append(judge_in_order(unseen, table.read(), market.instruments()), tag)
+    ends_deleted = (F.max_by("op", "edit_id") == DELETE).alias(DELETED)
+    final = last_edit_per_key(judged.where(F.col("outcome") == APPLIED), ends_deleted)
+    table.change(final.withColumnRenamed("edit_id", "last_edit_id"), tag)
+    return judged

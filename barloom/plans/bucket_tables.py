@@ -1,0 +1,52 @@
+"""Fill the table of volume buckets and the table of their trailing modes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.operators.buckets import SERIES, Sizes, buckets_from_bars, read_sizes
+from barloom.operators.joins import join_lookup
+from barloom.operators.resume import resume_points
+from barloom.operators.running import by_time
+from barloom.operators.selection import Instruments, only_instruments
+from barloom.operators.trailing_modes import trailing_modes
+from barloom.schemas import BUCKET_MODE_MEASURES, BUCKET_MODE_SLOTS, BUCKET_MODES, BUCKETS, SIZES, mode_columns
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+LOADED_BUCKETS = BUCKETS.plus(inserted="boolean")
+
+# How many closes are decomposed per row: 32 for buckets of volume 1000, and 128 for any other size.
+LARGE_BUCKET_VOLUME, LARGE_BUCKET_LAG, DEFAULT_LAG = 1000, 32, 128
+
+
+def load_buckets(
+    market: Market, warehouse: Warehouse, instruments: Instruments = None, sizes: Sizes | None = None
+) -> DataFrame:
+    """Cut stored bars into buckets of the given sizes, or of all listed ones, and add those not stored yet.
+
+    The table starts as a copy of the market's buckets, and stored rows never change. Returns all of it.
+    """
+    table = warehouse.table(LOADED_BUCKETS).seeded(market.buckets().withColumn("inserted", F.lit(False)))
+    sizes = read_sizes(market.bucket_sizes()) if sizes is None else sizes
+    buckets = buckets_from_bars(only_instruments(market.history(), instruments), sizes)
+    table.insert_absent(buckets.withColumn("inserted", F.lit(True)))
+    return table.read()
+
+
+def extend_bucket_modes(warehouse: Warehouse, buckets: DataFrame, bucket_sizes: DataFrame) -> DataFrame:
+    """Add the trailing modes of every bucket after its series' newest written one. Returns the whole table.
+
+    Buckets carry no quotes, so ``ask``, ``bid`` and ``last`` stay null.
+    """
+    table = warehouse.table(BUCKET_MODES)
+    lag = F.when(F.col("threshold") == LARGE_BUCKET_VOLUME, LARGE_BUCKET_LAG).otherwise(DEFAULT_LAG)
+    series = join_lookup(buckets.where("close IS NOT NULL"), bucket_sizes.select("vpin", lag.alias("lag")), ["vpin"])
+    series = join_lookup(series, resume_points(table.read(), SERIES), SERIES, "left")
+    is_new = F.coalesce(F.col("epoch") > F.col("resume_epoch"), F.lit(True))
+    rows = trailing_modes(series, SERIES, by_time(), "close", F.col("lag"), BUCKET_MODE_SLOTS, is_new)
+    stored_names = {name: f"imf_{name}" for name in mode_columns(BUCKET_MODE_MEASURES, BUCKET_MODE_SLOTS)}
+    no_quotes = dict.fromkeys(("ask", "bid", "last"), F.lit(None))
+    table.upsert(rows.fillna(0, SIZES).withColumnsRenamed(stored_names).withColumns(no_quotes))
+    return table.read()

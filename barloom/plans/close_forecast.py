@@ -1,0 +1,52 @@
+"""A linear forecast of each instrument's next differenced close, tested on later data."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import MINUTE, bin_number
+from barloom.operators.chunks import with_lags
+from barloom.operators.fracdiff import difference_close
+from barloom.operators.joins import join_lookup
+from barloom.operators.regression import float_noise, least_squares, prediction, with_holdout
+from barloom.operators.resample import closes
+from barloom.schemas import BAR_KEY, ID, keyed, reals
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+
+INPUTS = ("y_1", "y_2", "y_3")
+COEFFICIENTS = keyed(
+    "close_forecast_models", {"instrument": ID}, reals("intercept", *(f"{name}_weight" for name in INPUTS))
+)
+
+_SERIES = ["instrument"]
+
+
+def fit_close_forecast(bars: DataFrame, warehouse: Warehouse, min_examples: int = 30) -> DataFrame:
+    """Predict a minute's differenced close ``y`` from the three before it, and store the coefficients.
+
+    The earliest 80% of an instrument's examples train and the rest test. Returns the errors on both, and the
+    test error of simply repeating the newest value.
+    """
+    differenced = difference_close(closes(bars, _SERIES, MINUTE), _SERIES, MINUTE)
+    series = differenced.select(*BAR_KEY, bin_number("epoch", MINUTE).alias("minute"), F.col("ffd_close").alias("y"))
+    lagged = materialize(with_lags(series, _SERIES, "minute", ["y"], len(INPUTS)).drop("minute"))
+    examples = materialize(with_holdout(lagged, _SERIES, min_examples))
+    is_test = F.col("is_test")
+    fits = least_squares(examples.where(~is_test), _SERIES, "y", INPUTS, float_noise("y"))
+
+    def error(rows: Column, forecast: Column) -> Column:
+        return F.sqrt(F.avg(F.when(rows, (F.col("y") - forecast) ** 2)))
+
+    return (
+        join_lookup(examples, warehouse.table(COEFFICIENTS).upsert(fits), _SERIES)
+        .groupBy(*_SERIES)
+        .agg(
+            F.count_if(~is_test).alias("train_rows"),
+            F.count_if(is_test).alias("test_rows"),
+            error(~is_test, prediction(INPUTS)).alias("train_rmse"),
+            error(is_test, prediction(INPUTS)).alias("test_rmse"),
+            error(is_test, F.col(INPUTS[0])).alias("naive_rmse"),
+        )
+    )

@@ -1,0 +1,99 @@
+"""Convert, export and bulk-load CSV files of bars.
+
+Jobs that read CSV take a folder, or a DataFrame of its lines with ``file_name``, ``line_no`` and ``line``.
+Exports go to a folder that does not exist yet, and return what was read back from it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.numbers import total
+from barloom.operators.buckets import SERIES
+from barloom.operators.joins import join_lookup, with_listed
+from barloom.schemas import BAR_KEY, BUCKET_VALUES, BUCKETS, HISTORY, TEXT, VALUES
+from barloom.session import materialize, together
+from barloom.sinks.csv_export import export_csv, folder_label
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.csv_bars import BAR_COLUMNS, LINE, parse_dump, parse_headerless
+from barloom.sources.market import Market
+from barloom.sources.text_lines import read_lines
+
+KEY = list(BAR_KEY)
+LOADED_BARS = HISTORY.plus(file_name=TEXT)
+
+
+def convert_dumps(warehouse: Warehouse, source: str | DataFrame, path: str) -> DataFrame:
+    """Rewrite each dump as headerless CSV in the bar table's layout, by epoch; report the ``rejected_lines``."""
+    parsed = materialize(parse_dump(_lines(warehouse, source)))
+    accepted = parsed.where("fault IS NULL").withColumn("dump", folder_label("file_name"))
+    written, _ = together(
+        warehouse.spark,
+        lambda: export_csv(accepted, path, ["dump"], ["epoch", "line_no"], BAR_COLUMNS),
+        lambda: warehouse.report("rejected_lines", parsed.where("fault IS NOT NULL").select(*LINE, "fault")),
+    )
+    names = parsed.select("file_name").distinct().withColumn("dump", folder_label("file_name"))
+    return join_lookup(written, names, ["dump"], spread="seq").select("file_name", "seq", *BAR_COLUMNS)
+
+
+def export_bars(bars: DataFrame, path: str, drop_earliest: bool = False) -> DataFrame:
+    """Export each instrument's bars with zeros for missing values, optionally without its earliest bar."""
+    if drop_earliest:
+        starts = bars.groupBy("instrument").agg(F.min("epoch").alias("earliest"))
+        bars = join_lookup(bars, starts, ["instrument"]).where(F.col("epoch") > F.col("earliest"))
+    return export_csv(bars.fillna(0, VALUES), path, ["instrument"], ["epoch"], BAR_COLUMNS)
+
+
+def export_buckets(buckets: DataFrame, path: str) -> DataFrame:
+    """Export each series of volume buckets with zeros for missing values."""
+    return export_csv(buckets.fillna(0, BUCKET_VALUES), path, SERIES, ["epoch"], list(BUCKETS.columns))
+
+
+def bulk_load(market: Market, warehouse: Warehouse, source: str | DataFrame, load_name: str) -> DataFrame:
+    """Append every faultless headerless file to the bar table, and report the ``faulty_lines`` of the others.
+
+    All files go in with one write under ``load_name``, so repeating a load adds nothing and returns the same
+    summary: one row per file, with its faults and what it added.
+    """
+    table, parsed = together(
+        market.spark,
+        lambda: warehouse.table(LOADED_BARS).seeded(market.history().withColumn("file_name", F.lit(None))),
+        lambda: materialize(parse_headerless(_lines(warehouse, source))),
+    )
+    staging = warehouse.journal("staging/bulk_load")
+    lines = staging.append(_with_violations(parsed, table.read(), market.instruments()), load_name)
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count("fault").alias("malformed"),
+        F.count_if("unknown_instrument").alias("unknown_instruments"),
+        F.count_if("key_clash").alias("key_clashes"),
+        (F.count("reason") == 0).alias("loaded"),
+    )
+    loadable = join_lookup(lines, files.where("loaded"), ["file_name"], "left_semi", spread="line_no")
+    faulty = lines.where("reason IS NOT NULL").select(*LINE, "reason")
+    written, _ = together(
+        market.spark,
+        lambda: table.upsert(loadable, load_name),
+        lambda: warehouse.report("faulty_lines", faulty, load_name),
+    )
+    added = written.groupBy("file_name").agg(F.count("*").alias("rows_added"), total("volume").alias("volume_added"))
+    return files.join(added, "file_name", "left").fillna(0)
+
+
+def _with_violations(parsed: DataFrame, stored: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Flag the well-formed lines that break a constraint, and give every faulty line a ``reason``."""
+    line = ["file_name", "line_no"]
+    well_formed = F.col("fault").isNull()
+    # Only keys that stand on a single line are joined back, and by line: a much repeated key makes no hot spot.
+    its_line = (F.max(name).alias(name) for name in line)
+    uses = parsed.where(well_formed).groupBy(*KEY).agg(F.count("*").alias("uses"), *its_line)
+    free = uses.where("uses = 1").join(stored.select(*KEY), KEY, "left_anti").select(*line, F.lit(True).alias("free"))
+    flags = {"unknown_instrument": well_formed & ~F.col("listed"), "key_clash": well_formed & F.col("free").isNull()}
+    reasons = F.concat_ws(",", "fault", *(F.when(flag, name) for name, flag in flags.items()))
+    flagged = with_listed(parsed, instruments, "line_no").join(free, line, "left")
+    return flagged.withColumns({**flags, "reason": F.nullif(reasons, F.lit(""))}).drop("listed", "free")
+
+
+def _lines(warehouse: Warehouse, source: str | DataFrame) -> DataFrame:
+    return read_lines(warehouse.spark, source) if isinstance(source, str) else source

@@ -1,0 +1,68 @@
+"""One logistic model over all pairs: will the future's close be higher in the next minute?"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import MINUTE, shift_time
+from barloom.functions.numbers import percent_change
+from barloom.operators.chunks import with_lags
+from barloom.operators.pairs import PAIR
+from barloom.operators.premium import LEG_CLOSES
+from barloom.operators.regression import with_holdout
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+
+_SMALLEST_PROBABILITY = 1e-15
+
+
+def direction_examples(minutes: DataFrame) -> DataFrame:
+    """Minutes with a premium on both sides: the premium and both legs' returns, and whether the future ``rises``."""
+    following = with_lags(minutes, PAIR, "minute", ["premium_index", *LEG_CLOSES], 2)
+    returns = (percent_change(f"{close}_1", f"{close}_2") for close in LEG_CLOSES)
+    return following.select(
+        *PAIR,
+        shift_time("epoch", -MINUTE).alias("epoch"),
+        (F.col("futures_close") > F.col("futures_close_1")).alias("rises"),
+        F.array("premium_index_1", *returns).alias("inputs"),
+    )
+
+
+def train_direction_model(minutes: DataFrame, warehouse: Warehouse, model_path: str) -> DataFrame:
+    """Fit on each pair's earliest 80% of examples, save the model, and score all examples with the saved copy.
+
+    Log loss and accuracy on the test rows go to the ``direction_model`` report. With nothing to train on, no
+    model is saved and every probability is one half.
+    """
+    examples = materialize(with_holdout(materialize(direction_examples(minutes)), PAIR))
+    training = _with_features(examples.where("NOT is_test")).withColumn("label", F.col("rises").cast("double"))
+    if training.isEmpty():
+        scored = examples.withColumn("probability", F.lit(0.5))
+    else:
+        LogisticRegression(family="binomial", maxIter=200, tol=1e-7).fit(training).save(model_path)
+        scored = score_direction(examples, model_path)
+    scored = scored.select(*PAIR, "epoch", "rises", "is_test", "probability")
+    warehouse.report("direction_model", _test_scores(scored).withColumn("model_path", F.lit(model_path)))
+    return scored
+
+
+def score_direction(examples: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``probability`` of rising that a saved model gives each of the ``direction_examples``."""
+    scored = LogisticRegressionModel.load(model_path).transform(_with_features(examples))
+    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector("inputs"))
+
+
+def _test_scores(scored: DataFrame) -> DataFrame:
+    of_outcome = F.when(F.col("rises"), F.col("probability")).otherwise(1 - F.col("probability"))
+    return scored.where("is_test").agg(
+        F.count("*").alias("test_rows"),
+        F.avg(-F.log(F.greatest(of_outcome, F.lit(_SMALLEST_PROBABILITY)))).alias("log_loss"),
+        F.avg(((F.col("probability") > 0.5) == F.col("rises")).cast("double")).alias("accuracy"),
+    )

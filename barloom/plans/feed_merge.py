@@ -1,0 +1,98 @@
+"""Merge the feed's current bars into stored bar tables. A table starts as a copy of the market's history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import DAY, floor_time, shift_time
+from barloom.functions.numbers import all_present
+from barloom.operators.resample import resample
+from barloom.parameters import resolution_seconds
+from barloom.schemas import BAR_KEY, BARS, HISTORY, LEGACY_BARS, PRICES, TEXT, VALUES
+from barloom.session import materialize, together
+from barloom.sinks.messages import publish_bars
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import current_bars, instrument_bars, with_instruments
+from barloom.sources.market import Market
+
+KEY = list(BAR_KEY)
+MERGED_BARS = HISTORY.plus(outcome=TEXT)
+
+
+def merge_feed(market: Market, warehouse: Warehouse) -> DataFrame:
+    """Upsert every complete current bar of a listed symbol, and report the others as ``rejected_bars``.
+
+    Returns the whole table. Its ``outcome`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
+    """
+    table, bars = together(
+        market.spark,
+        lambda: warehouse.table(MERGED_BARS).seeded(market.history().withColumn("outcome", F.lit(None))),
+        lambda: materialize(_judged_bars(market.feed(), market.instruments())),
+    )
+    accepted = _with_replaced(bars.where("reason IS NULL"), table.read())
+    outcome = F.when(F.col("replaced"), "updated").otherwise("inserted")
+    together(
+        market.spark,
+        lambda: table.upsert(accepted.withColumn("outcome", outcome)),
+        lambda: warehouse.report("rejected_bars", bars.where("reason IS NOT NULL")),
+    )
+    return table.read().fillna("kept", "outcome")
+
+
+def collect_recent_bars(market: Market, warehouse: Warehouse, days: int = 1) -> DataFrame:
+    """Upsert the feed's last ``days`` into the legacy bar table and announce each bar on its channel.
+
+    Bars that cannot be stored are reported as ``skipped_bars``. Returns the written bars, with ``replaced``
+    true where the table already had the key.
+    """
+    feed = market.feed()
+    recent = feed.where(F.col("epoch") > feed.agg(shift_time(F.max("epoch"), -days * DAY)).scalar())
+    table, bars = together(
+        market.spark,
+        lambda: warehouse.table(LEGACY_BARS).seeded(market.history().withColumnRenamed("trades", "number")),
+        lambda: materialize(_judged_bars(recent, market.instruments())),
+    )
+    before = table.read()
+    written = table.upsert(bars.where("reason IS NULL").withColumnRenamed("trades", "number"))
+    together(
+        market.spark,
+        lambda: publish_bars(written, warehouse.channel(LEGACY_BARS.name), (*PRICES, "volume", "number")),
+        lambda: warehouse.report("skipped_bars", bars.where("reason IS NOT NULL")),
+    )
+    return _with_replaced(written, before)
+
+
+def merge_and_repair_rollup(market: Market, warehouse: Warehouse, resolution: str = "1H") -> DataFrame:
+    """Merge the feed into the minute bars, then rebuild only those stored longer bars that it touched.
+
+    Returns the rebuilt bars, each with the ``old_close`` that it had before.
+    """
+    seconds = resolution_seconds(resolution)
+
+    def rolled_up(rows: DataFrame) -> DataFrame:
+        return resample(rows, ["instrument"], seconds).withColumn("resolution", F.lit(resolution))
+
+    minutes, rollup = warehouse.table(HISTORY).seeded(market.history()), warehouse.table(BARS)
+    unmerged = minutes.read()
+    merged, _ = together(
+        market.spark,
+        lambda: minutes.upsert(instrument_bars(market.feed(), market.instruments()).where(all_present(VALUES))),
+        lambda: rollup.upsert(rolled_up(unmerged), f"first-rollup-{resolution}"),
+    )
+
+    bin_start = floor_time("epoch", seconds).alias("bin_start")
+    touched = merged.select("instrument", bin_start).distinct()
+    affected = minutes.read(lambda rows: rows.select("*", bin_start).join(touched, touched.columns, "left_semi"))
+    old_closes = rollup.read().where(F.col("resolution") == resolution).select(*KEY, F.col("close").alias("old_close"))
+    return rollup.upsert(rolled_up(affected)).drop("resolution").join(old_closes, KEY, "left")
+
+
+def _judged_bars(messages: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Current bars by instrument, with the ``reason`` why one cannot be stored."""
+    reason = F.when(F.col("instrument").isNull(), "unlisted_symbol").when(~all_present(VALUES), "missing_value")
+    return with_instruments(current_bars(messages), instruments, "left").withColumn("reason", reason)
+
+
+def _with_replaced(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    return bars.join(stored.select(*KEY, F.lit(True).alias("replaced")), KEY, "left").fillna(False, "replaced")

@@ -1,0 +1,35 @@
+"""Separate the feed's current bars into sound and faulty ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.operators.quality import BAR_FAULTS, with_bar_faults
+from barloom.schemas import BAR_VALUES, ID, SYMBOL_KEY, keyed
+from barloom.session import materialize, together
+from barloom.sinks.keyed_table import DELETED, KeyedTable
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import current_bars
+from barloom.sources.market import Market
+
+_VERSION = {"msg_id": ID, **BAR_VALUES}
+CLEAN_BARS = keyed("clean_bars", SYMBOL_KEY, _VERSION)
+QUARANTINED_BARS = keyed("quarantined_bars", SYMBOL_KEY, {**_VERSION, **dict.fromkeys(BAR_FAULTS, "boolean")})
+
+
+def screen_feed(market: Market, warehouse: Warehouse) -> DataFrame:
+    """Put every current bar into either the clean or the quarantine table. Returns the latter.
+
+    A bar whose correction changes its verdict moves from one table to the other.
+    """
+    bars = materialize(with_bar_faults(current_bars(market.feed()), market.instruments()))
+    is_faulty = F.expr(" OR ".join(BAR_FAULTS))
+
+    def store(table: KeyedTable, belongs: Column) -> None:
+        leaving = bars.where(~belongs).join(table.read().select(*table.key), table.key, "left_semi")
+        table.change(bars.where(belongs).unionByName(leaving).withColumn(DELETED, ~belongs))
+
+    clean, quarantine = warehouse.table(CLEAN_BARS), warehouse.table(QUARANTINED_BARS)
+    together(market.spark, lambda: store(clean, ~is_faulty), lambda: store(quarantine, is_faulty))
+    return quarantine.read()

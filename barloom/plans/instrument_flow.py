@@ -1,0 +1,106 @@
+"""The main job: one-minute bars are resampled, differenced and decomposed, for all instruments in one run."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import seconds_of
+from barloom.functions.numbers import all_present
+from barloom.operators.fracdiff import difference_bars
+from barloom.operators.modes import decompose
+from barloom.operators.resample import resample
+from barloom.operators.selection import Instruments, newest, only_instruments
+from barloom.parameters import FEED_SOURCE, MAX_MODES, Parameters
+from barloom.schemas import BARS, DIFFERENCED, MODES, PRICES
+from barloom.session import materialize, together
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import current_bars, unlisted_symbols, with_instruments
+from barloom.sources.market import Market
+
+BAR_SERIES = ["instrument", "resolution"]
+FEATURE_SERIES = [*BAR_SERIES, "fdim"]
+
+
+def run_instruments(
+    market: Market, warehouse: Warehouse, parameters: Parameters = Parameters(), instruments: Instruments = None
+) -> None:
+    """Upsert the differenced and mode tables, and the bar table if the source is the feed.
+
+    Reports ``short_series``, ``unlisted_symbols`` of the feed, and chosen ``instruments_without_bars``.
+    """
+    bars = materialize(load_bars(market, parameters, instruments))
+    store_run(market, warehouse, bars, parameters)
+    if instruments is not None:
+        warehouse.report("instruments_without_bars", _without_bars(instruments, bars))
+
+
+def load_bars(market: Market, parameters: Parameters, instruments: Instruments = None) -> DataFrame:
+    """Each chosen instrument's lookback from the run's source, at the run's resolution."""
+    if parameters.source == FEED_SOURCE:
+        return feed_bars(market.feed(), market.instruments(), parameters, instruments)
+    return recent_bars(only_instruments(market.history(), instruments), parameters)
+
+
+def feed_bars(
+    feed: DataFrame, catalog: DataFrame, parameters: Parameters, instruments: Instruments = None
+) -> DataFrame:
+    """Each chosen instrument's lookback as the given feed messages leave it, at the run's resolution."""
+    messages = only_instruments(with_instruments(feed, catalog), instruments)
+    return recent_bars(current_bars(messages, ["instrument"]), parameters)
+
+
+def recent_bars(minutes: DataFrame, parameters: Parameters) -> DataFrame:
+    """Cut one-minute bars to the run's lookback and resample them."""
+    if parameters.lookback_minutes is not None:
+        minutes = newest(minutes, ["instrument"], parameters.lookback_minutes)
+    return resample(minutes, ["instrument"], parameters.seconds).withColumn("resolution", F.lit(parameters.resolution))
+
+
+def store_run(market: Market, warehouse: Warehouse, bars: DataFrame, parameters: Parameters) -> None:
+    """Write everything that a run derives from its materialized bars, instrument by instrument."""
+
+    def report_unlisted() -> None:
+        warehouse.report("unlisted_symbols", unlisted_symbols(market.feed(), market.instruments()))
+
+    feed_steps = [lambda: store_bars(warehouse, bars), report_unlisted] if parameters.source == FEED_SOURCE else []
+    together(market.spark, lambda: store_features(warehouse, bars, parameters), *feed_steps)
+
+
+def store_bars(warehouse: Warehouse, bars: DataFrame, tag: str | None = None) -> DataFrame:
+    """Upsert the bars that have all four prices."""
+    return warehouse.table(BARS).upsert(bars.where(all_present(PRICES)), tag)
+
+
+def store_features(warehouse: Warehouse, bars: DataFrame, parameters: Parameters, tag: str | None = None) -> None:
+    """Upsert the differenced values of materialized bars of any resolutions, and then their modes."""
+    differenced = warehouse.table(DIFFERENCED).upsert(differenced_rows(bars, parameters), tag)
+    modes = warehouse.table(MODES)
+
+    def store_modes() -> None:
+        if not (tag and modes.journal.holds(tag)):
+            modes.upsert(mode_rows(differenced, parameters.max_modes), tag)
+
+    def report_short_series() -> None:
+        counted = bars.groupBy(*BAR_SERIES).agg(F.count("*").alias("bar_count"))
+        long_enough = differenced.select(*BAR_SERIES).distinct()
+        warehouse.report("short_series", counted.join(long_enough, BAR_SERIES, "left_anti"), tag)
+
+    together(warehouse.spark, store_modes, report_short_series)
+
+
+def differenced_rows(bars: DataFrame, parameters: Parameters) -> DataFrame:
+    """The rows of the differenced table for bars that carry their resolution."""
+    return difference_bars(bars, BAR_SERIES, seconds_of(), parameters.fdim, parameters.thresh)
+
+
+def mode_rows(differenced: DataFrame, max_modes: int = MAX_MODES) -> DataFrame:
+    """The rows of the mode table for written or materialized rows of the differenced table."""
+    return decompose(differenced.select(*MODES.key, "close"), FEATURE_SERIES, "close", max_modes).drop("close")
+
+
+def _without_bars(instruments: Instruments, bars: DataFrame) -> DataFrame:
+    if not isinstance(instruments, DataFrame):
+        instruments = bars.sparkSession.createDataFrame([(chosen,) for chosen in instruments], "instrument bigint")
+    traded = bars.select("instrument").distinct()
+    return instruments.select("instrument").distinct().join(traded, "instrument", "left_anti")

@@ -1,0 +1,94 @@
+"""Walk-forward forecasts of the next minute's return from modes that were found in past bars only.
+
+Time is cut into folds. A fold's model is a ridge regression on all earlier folds of the instrument. Sums of
+products add up across folds, so every model comes from one aggregation and one running sum over its result.
+"""
+
+from __future__ import annotations
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import HOUR, MINUTE, bin_number, floor_time
+from barloom.operators.chunks import with_lags
+from barloom.operators.resample import closes
+from barloom.operators.running import by_time
+from barloom.operators.trailing_modes import trailing_modes
+from barloom.schemas import BAR_KEY, ID, TIME, keyed, reals
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+
+MODES_USED = 3
+# Per mode: its value, its amplitude, and the cosine of its phase, which tells where it is heading.
+FEATURES = [f"{name}_{slot}" for slot in range(MODES_USED) for name in ("value", "amplitude", "heading")]
+# The penalty on standardised weights is worth this many examples with no return at all.
+RIDGE_EXAMPLES = 200.0
+
+_FOLD = {"instrument": ID, "fold": TIME}
+MODELS = keyed("mode_forecast_models", _FOLD, {"train_rows": "bigint", "weights": "array<double>"})
+FORECASTS = keyed("mode_forecasts", BAR_KEY, {"fold": TIME, "train_rows": "bigint", **reals("forecast", "actual")})
+
+
+def walk_forward(
+    bars: DataFrame, warehouse: Warehouse, window: int = 32, fold_seconds: int = HOUR, min_train_rows: int = 30
+) -> DataFrame:
+    """Store each fold's model and forecasts, and return how well it did beside forecasting no change."""
+    examples = materialize(_examples(bars, window).withColumn("fold", floor_time("epoch", fold_seconds)))
+    models = warehouse.table(MODELS).upsert(_fit_folds(examples, min_train_rows))
+    fitted = F.expr(" + ".join(f"weights[{index}] * {name}" for index, name in enumerate(["1", *FEATURES])))
+    forecasts = warehouse.table(FORECASTS).upsert(examples.join(models, list(_FOLD)).withColumn("forecast", fitted))
+    actual, forecast = F.col("actual"), F.col("forecast")
+    return forecasts.groupBy(*_FOLD, "train_rows").agg(
+        F.count("*").alias("test_rows"),
+        F.sqrt(F.avg((actual - forecast) ** 2)).alias("test_rmse"),
+        F.sqrt(F.avg(actual**2)).alias("naive_rmse"),
+        F.avg(F.when(actual != 0, (actual * forecast > 0).cast("double"))).alias("hit_rate"),
+    )
+
+
+def _examples(bars: DataFrame, window: int) -> DataFrame:
+    """Each minute's log return as ``actual``, beside the features known at the end of the minute before."""
+    series = closes(bars.where(F.col("close") > 0), ["instrument"], MINUTE).withColumn("level", F.log("close"))
+    modes = trailing_modes(series, ["instrument"], by_time(), "level", window, MODES_USED + 1)
+    features = {"minute": bin_number("epoch", MINUTE)}
+    for slot in range(MODES_USED):
+        # A window's last mode is its trend, whose level says nothing about returns.
+        swings = F.col(f"ia_{slot}").isNotNull() & F.col(f"imf_{slot + 1}").isNotNull()
+        found = {"value": F.col(f"imf_{slot}"), "amplitude": F.col(f"ia_{slot}"), "heading": F.cos(f"ip_{slot}")}
+        features |= {f"{name}_{slot}": F.when(swings, value).otherwise(0) for name, value in found.items()}
+    rows = modes.withColumns(features).select(*BAR_KEY, "level", *features)
+    lagged = with_lags(rows, ["instrument"], "minute", ["level", *FEATURES], 1)
+    return lagged.selectExpr(*BAR_KEY, "level - level_1 AS actual", *(f"{name}_1 AS {name}" for name in FEATURES))
+
+
+def _fit_folds(examples: DataFrame, min_train_rows: int) -> DataFrame:
+    pairs = combinations_with_replacement(["1D", *FEATURES, "actual"], 2)
+    sums = {f"sum_{index}": F.expr(f"sum({left} * {right})") for index, (left, right) in enumerate(pairs)}
+
+    @F.pandas_udf("array<double>")
+    def solve(totals: pd.Series) -> pd.Series:
+        return totals.map(_ridge_weights)
+
+    own = examples.groupBy(*_FOLD).agg(*(value.alias(name) for name, value in sums.items()))
+    earlier = Window.partitionBy("instrument").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
+    past = own.select(*_FOLD, F.array(*(F.sum(name).over(earlier) for name in sums)).alias("sums"))
+    trained = past.withColumn("train_rows", F.col("sums")[0]).where(F.col("train_rows") >= min_train_rows)
+    return trained.withColumn("weights", solve("sums"))
+
+
+def _ridge_weights(sums: np.ndarray) -> np.ndarray:
+    """The intercept and weights, from the upper triangle of the sums of products of 1, features and target."""
+    size = len(FEATURES) + 2
+    moments = np.zeros((size, size))
+    moments[np.triu_indices(size)] = sums / sums[0]
+    moments += np.triu(moments, 1).T
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
+    spread = np.diag(covariance)[:-1]
+    penalty = np.where(spread > 1e-12 * np.diag(moments)[1:-1], spread, 1.0) * RIDGE_EXAMPLES / sums[0]
+    weights = np.linalg.solve(covariance[:-1, :-1] + np.diag(penalty), covariance[:-1, -1])
+    return np.concatenate([[means[-1] - weights @ means[:-1]], weights])

@@ -1,0 +1,50 @@
+"""The pair job: the main job for both legs of spot and futures pairs, and the premium between them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.operators.pairs import FUTURES, PAIR, SPOT, check_pairs, exact_pairs, legs
+from barloom.operators.premium import premiums_of_resampled
+from barloom.parameters import Parameters
+from barloom.plans.instrument_flow import load_bars, store_run
+from barloom.schemas import PREMIUM
+from barloom.session import materialize, together
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+
+def run_pairs(
+    market: Market, warehouse: Warehouse, parameters: Parameters = Parameters(), pairs: DataFrame | None = None
+) -> None:
+    """Run the given pairs of ids, or all exactly named pairs of the catalog.
+
+    Both legs are processed in any case. The premium needs neither leg's features, only names that pass the
+    pair rule; pairs that fail it or lack a leg's bars go to the ``skipped_pairs`` report.
+    """
+    catalog = market.instruments()
+    chosen = exact_pairs(catalog) if pairs is None else pairs
+    checked = materialize(check_pairs(chosen, catalog).select(*PAIR, "verdict"))
+    valid = checked.where(F.col("verdict") == "valid").select(*PAIR)
+    bars = materialize(load_bars(market, parameters, legs(checked)))
+    together(
+        market.spark,
+        lambda: store_run(market, warehouse, bars, parameters),
+        lambda: warehouse.table(PREMIUM).upsert(premiums_of_resampled(bars, valid)),
+        lambda: warehouse.report("skipped_pairs", _skipped(checked, bars, include_idle=pairs is not None)),
+    )
+
+
+def _skipped(checked: DataFrame, bars: DataFrame, include_idle: bool) -> DataFrame:
+    traded = bars.select("instrument").distinct()
+    for leg in PAIR:
+        checked = checked.join(traded.selectExpr(f"instrument AS {leg}", f"true AS has_{leg}"), leg, "left")
+    no_spot, no_futures = F.col(f"has_{SPOT}").isNull(), F.col(f"has_{FUTURES}").isNull()
+    reason = (
+        F.when(F.col("verdict") != "valid", F.col("verdict"))
+        .when(no_spot & no_futures, "no_bars" if include_idle else None)
+        .when(no_spot, "no_spot_bars")
+        .when(no_futures, "no_futures_bars")
+    )
+    return checked.select(*PAIR, reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -1,0 +1,52 @@
+"""Scheduled refreshes from the feed. Lookbacks overlap, so late and corrected bars overwrite earlier results."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.parameters import Parameters
+from barloom.plans.instrument_flow import differenced_rows, feed_bars, store_bars
+from barloom.schemas import DIFFERENCED, keyed
+from barloom.sinks.warehouse import Warehouse
+
+REFRESHED = DIFFERENCED.plus(run_no="int")
+FINISHED_RUNS = keyed("finished_runs", {"run_no": "int"}, {"ffd_rows": "bigint", "finished_at": "timestamp"})
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """One numbered run over the ``feed`` messages that have arrived by its time.
+
+    The run first fixes its bars in the warehouse, and writes each table once under its own tag. So it can
+    be stopped anywhere and started again, even after more messages have arrived, with the same outcome.
+    """
+
+    warehouse: Warehouse
+    run_no: int
+    feed: DataFrame
+    instruments: DataFrame
+    parameters: Parameters = Parameters()
+
+    @property
+    def tag(self) -> str:
+        """What this run's writes are filed under."""
+        return f"refresh-{self.run_no}"
+
+    def write_bars(self) -> DataFrame:
+        """The first step: fix the run's bars and upsert them. Returns them."""
+        staging = self.warehouse.journal("staging/refresh")
+        bars = staging.append(feed_bars(self.feed, self.instruments, self.parameters), self.tag)
+        store_bars(self.warehouse, bars, self.tag)
+        return bars
+
+    def run(self) -> None:
+        """Do all steps that are still missing, and record the run as finished."""
+        rows = differenced_rows(self.write_bars(), self.parameters).withColumn("run_no", F.lit(self.run_no))
+        written = self.warehouse.table(REFRESHED).upsert(rows, self.tag)
+        record = written.select(
+            F.lit(self.run_no).alias("run_no"), F.count("*").alias("ffd_rows"), F.now().alias("finished_at")
+        )
+        self.warehouse.table(FINISHED_RUNS).upsert(record, self.tag)

@@ -1,0 +1,66 @@
+"""Group instrument-hours into market regimes by k-means on their return and range."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import HOUR
+from barloom.functions.numbers import all_positive, varies
+from barloom.operators.joins import join_lookup
+from barloom.operators.resample import resample
+from barloom.schemas import BAR_KEY, PRICES
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+
+MEASURES = ("log_return", "log_range")
+# k-means can settle badly. It is started again, from up to this many seeds, while it leaves more than this
+# share of the variance within clusters.
+MAX_STARTS = 8
+ACCEPTED_WITHIN_SHARE = 0.55
+
+
+def find_regimes(bars: DataFrame, warehouse: Warehouse, regimes: int = 4) -> DataFrame:
+    """Label every traded instrument-hour with its ``regime``, numbered from the calmest to the widest.
+
+    The scaling and the regimes' centres are kept in the ``regime_model`` report.
+    """
+    hours = resample(bars.where(all_positive((*PRICES, "volume"))), ["instrument"], HOUR)
+    points = materialize(hours.selectExpr(*BAR_KEY, "ln(close / open) AS log_return", "ln(high / low) AS log_range"))
+    scaling = _scaling(points)
+    varying = [name for name in MEASURES if scaling[f"{name}_std"] > 0]
+    if varying:
+        standardised = ((F.col(name) - scaling[f"{name}_mean"]) / scaling[f"{name}_std"] for name in varying)
+        features = points.withColumn("features", array_to_vector(F.array(*standardised)))
+        clustered = _best_clustering(features, regimes, len(varying)).transform(features)
+    else:
+        clustered = points.withColumn("prediction", F.lit(0))
+
+    centres = clustered.groupBy("prediction").agg(
+        F.count("*").alias("hours"), *(F.avg(name).alias(f"{name}_centre") for name in MEASURES)
+    )
+    regime = F.row_number().over(Window.orderBy("log_range_centre", "log_return_centre")) - 1
+    model = centres.withColumns({"regime": regime, **{name: F.lit(value) for name, value in scaling.items()}})
+    numbering = warehouse.report("regime_model", model).select("prediction", "regime")
+    return join_lookup(clustered, numbering, ["prediction"]).select(*points.columns, "regime")
+
+
+def _scaling(points: DataFrame) -> dict[str, float]:
+    means = (F.coalesce(F.avg(name), F.lit(0.0)).alias(f"{name}_mean") for name in MEASURES)
+    deviations = (F.when(varies(name), F.stddev_pop(name)).otherwise(0.0).alias(f"{name}_std") for name in MEASURES)
+    return points.agg(*means, *deviations).first().asDict()
+
+
+def _best_clustering(features: DataFrame, clusters: int, dimensions: int) -> KMeansModel:
+    attempts = []
+    for seed in range(MAX_STARTS):
+        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-3).fit(features)
+        sizes = model.summary.clusterSizes
+        missing = clusters - sum(size > 0 for size in sizes)
+        within_share = model.summary.trainingCost / (sum(sizes) * dimensions)
+        attempts.append((missing, within_share, seed, model))
+        if within_share < 1e-12 or (not missing and within_share <= ACCEPTED_WITHIN_SHARE):
+            break
+    return min(attempts)[-1]

@@ -1,0 +1,163 @@
+"""Run a whole table of requests, each with its own source, resolution and parameters, as one job.
+
+Most requests repeat one another, so work is done per distinct piece and not per request. A *view* is one
+instrument's bars from one source, at one resolution and lookback. A *job* is a view with a differencing order
+and threshold. Each carries the ``claim`` of its latest request, which decides between rows with the same key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import seconds_of
+from barloom.functions.numbers import all_present
+from barloom.operators.fracdiff import difference_bars_per_series, with_weight_count
+from barloom.operators.joins import join_lookup, with_listed
+from barloom.operators.modes import decompose
+from barloom.operators.pairs import FUTURES, PAIR, SPOT, pair_verdict
+from barloom.operators.premium import premiums_of_resampled
+from barloom.operators.requests import OK, intake, rejected
+from barloom.operators.resample import resample
+from barloom.operators.running import by_time, with_row_number
+from barloom.parameters import FEED_SOURCE
+from barloom.schemas import BARS, DIFFERENCED, MODES, PREMIUM, PRICES, VALUES, TableSpec
+from barloom.session import materialize, together
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import current_bars
+from barloom.sources.market import Market
+
+_VIEW = ["instrument", "from_feed", "symbol", "resolution", "lookback"]
+_JOB = [*_VIEW, "fdim", "thresh"]
+
+
+def run_requests(market: Market, warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Upsert the bar, differenced, mode and premium tables for all valid requests.
+
+    The others go to the ``rejected_requests`` report. Returns one row per valid request and leg, with its
+    status and the numbers of rows it gave.
+    """
+    legs, minutes, _ = together(
+        market.spark,
+        lambda: materialize(_legs(market, requests)),
+        lambda: materialize(_feed_minutes(market, requests)),
+        lambda: warehouse.report("rejected_requests", rejected(requests)),
+    )
+    jobs = materialize(_jobs(legs))
+    legs = join_lookup(legs, jobs.select(*_JOB, "job", "view"), _JOB, "left", spread="request_id")
+    views = jobs.groupBy("view", *_VIEW).agg(F.max("claim").alias("claim"))
+    bars = materialize(_view_bars(market, minutes, views))
+    feature_counts, premium_counts, _ = together(
+        market.spark,
+        lambda: _store_features(warehouse, bars, jobs),
+        lambda: _store_premiums(warehouse, bars, legs),
+        lambda: _store_bars(warehouse, bars, views),
+    )
+    return _outcomes(legs, bars, feature_counts, premium_counts)
+
+
+def _legs(market: Market, requests: DataFrame) -> DataFrame:
+    """One row per valid request and leg. Lookbacks beyond a symbol's depth are cut to it, and so coincide."""
+    from_feed = F.col("source") == FEED_SOURCE
+    entries = intake(requests).where(F.col("status") == OK).select("*", F.posexplode("inst").alias("place", "entry"))
+    legs = entries.withColumns(
+        {
+            "leg": F.col("place") + 1,
+            "instrument": F.col("entry.id"),
+            "name": F.col("entry.name"),
+            "from_feed": from_feed,
+            "symbol": F.when(from_feed, F.col("entry.name")).otherwise(""),
+        }
+    )
+    depths = market.feed().groupBy("symbol").agg(F.count("*").alias("depth"))
+    legs = join_lookup(with_listed(legs, market.instruments(), "request_id"), depths, ["symbol"], "left", "request_id")
+    lookback = F.when(F.col("from_feed"), F.least("lookback_bars", F.coalesce("depth", F.lit(0)))).otherwise(0)
+    return legs.withColumn("lookback", lookback).select("request_id", "leg", "name", "listed", "max_imfs", *_JOB)
+
+
+def _feed_minutes(market: Market, requests: DataFrame) -> DataFrame:
+    wanted = intake(requests).where(F.col("source") == FEED_SOURCE).select(F.explode("inst.name").alias("symbol"))
+    current = current_bars(join_lookup(market.feed(), wanted.distinct(), ["symbol"], "left_semi", spread="msg_id"))
+    return with_row_number(current, ["symbol"], by_time(descending=True), "recency")
+
+
+def _jobs(legs: DataFrame) -> DataFrame:
+    """The distinct jobs, numbered. A job's latest request overwrites the others' modes, so its limit counts."""
+    claim = F.struct("request_id", "leg")
+    latest = F.max(claim).alias("claim"), F.max_by("max_imfs", claim).alias("max_modes")
+    jobs = with_weight_count(legs.where("listed").groupBy(*_JOB).agg(*latest))
+    # Numbering follows the last shuffle, so a retried task can only renumber views that it holds whole.
+    numbered = jobs.repartition(*_VIEW).withColumn("job", F.monotonically_increasing_id())
+    return numbered.withColumn("view", F.min("job").over(Window.partitionBy(*_VIEW)))
+
+
+def _view_bars(market: Market, minutes: DataFrame, views: DataFrame) -> DataFrame:
+    columns = ["view", "resolution", "epoch", *VALUES]
+    fed = join_lookup(minutes, views.where("from_feed"), ["symbol"]).where(F.col("recency") <= F.col("lookback"))
+    stored = join_lookup(market.history(), views.where("NOT from_feed"), ["instrument"])
+    return resample(fed.select(*columns).union(stored.select(*columns)), ["view", "resolution"], seconds_of())
+
+
+def _wins(key: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("claim"))) == 1
+
+
+def _upsert_winners(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    warehouse.table(spec).upsert(rows.withColumn("wins", _wins(spec.key)).where("wins"))
+
+
+def _store_bars(warehouse: Warehouse, bars: DataFrame, views: DataFrame) -> None:
+    claims = views.where("from_feed").select("view", "instrument", "claim")
+    _upsert_winners(warehouse, BARS, join_lookup(bars.where(all_present(PRICES)), claims, ["view"]))
+
+
+def _store_features(warehouse: Warehouse, bars: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Write the differenced and mode tables, and return each job's ``ffd_rows``."""
+    settings = jobs.select("view", "job", "instrument", "fdim", "thresh", "weight_count", "max_modes", "claim")
+    differenced = materialize(difference_bars_per_series(join_lookup(bars, settings, ["view"]), ["job"], seconds_of()))
+    counts = differenced.groupBy("job").agg(F.count("*").alias("ffd_rows"))
+
+    def store_modes() -> None:
+        closes = join_lookup(differenced, counts.where("ffd_rows >= 2"), ["job"], "left_semi")
+        closes = materialize(closes.select("job", "max_modes", *MODES.key, "close", _wins(MODES.key).alias("wins")))
+        needed = join_lookup(closes, closes.where("wins").select("job").distinct(), ["job"], "left_semi")
+        warehouse.table(MODES).upsert(decompose(needed, ["job"], "close", F.col("max_modes")).where("wins"))
+
+    together(warehouse.spark, store_modes, lambda: _upsert_winners(warehouse, DIFFERENCED, differenced))
+    return counts
+
+
+def _store_premiums(warehouse: Warehouse, bars: DataFrame, legs: DataFrame) -> DataFrame:
+    """Write the premium table, and return the ``premium_rows`` of each request's second leg.
+
+    Views stand in for instruments here, so that each pair of views is priced once.
+    """
+    spot, futures = legs.where("listed AND leg = 1").alias("spot"), legs.where("listed AND leg = 2").alias("futures")
+    target = f"struct(spot.instrument AS {SPOT}, futures.instrument AS {FUTURES}, futures.resolution) AS target"
+    asked = materialize(
+        spot.join(futures, "request_id")
+        .where(pair_verdict(F.col("spot.name"), F.col("futures.name")) == "valid")
+        .selectExpr("request_id", "futures.leg", f"spot.view AS {SPOT}", f"futures.view AS {FUTURES}", target)
+    )
+    pairs = asked.groupBy(*PAIR, "target").agg(F.max("request_id").alias("claim"))
+    priced = materialize(premiums_of_resampled(bars.withColumnRenamed("view", "instrument"), pairs.select(*PAIR)))
+    rows = join_lookup(priced, pairs, PAIR).select("target.*", "epoch", "premium_index", "claim")
+    _upsert_winners(warehouse, PREMIUM, rows)
+    counts = priced.groupBy(*PAIR).agg(F.count("*").alias("premium_rows"))
+    return join_lookup(asked, counts, PAIR, spread="request_id").select("request_id", "leg", "premium_rows")
+
+
+def _outcomes(legs: DataFrame, bars: DataFrame, feature_counts: DataFrame, premium_counts: DataFrame) -> DataFrame:
+    bar_counts = bars.groupBy("view").agg(F.count_if(all_present(PRICES)).alias("bar_rows"))
+    counted = join_lookup(legs, bar_counts, ["view"], "left", spread="request_id")
+    counted = join_lookup(counted, feature_counts, ["job"], "left", spread="request_id")
+    failure = F.when(~F.col("listed"), "unknown_instrument").when(F.col("bar_rows").isNull(), "no_data")
+    emd_rows = F.when(F.col("ffd_rows") >= 2, F.col("ffd_rows"))
+    return (
+        counted.join(premium_counts, ["request_id", "leg"], "left")
+        .withColumns({"status": failure.otherwise("done"), "emd_rows": emd_rows})
+        .select("request_id", "leg", "status", "bar_rows", "ffd_rows", "emd_rows", "premium_rows")
+        .fillna(0)
+    )

@@ -1,0 +1,5 @@
+"""Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
+
+Those that write do so in a new warehouse below ``spark.checkpoint.dir``. Beside each module, a ``*_sql``
+module states the same results in DuckDB's SQL wherever SQL can, for the tests to compare with.
+"""

@@ -1,0 +1,71 @@
+"""Time bars and volume buckets."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.operators.buckets import SERIES, buckets_from_trades, read_sizes, toxicity
+from barloom.operators.resample import fill_gaps, forward_fill, resample, resample_all
+from barloom.operators.ticks import time_bars, usable_trades, with_quotes
+from barloom.parameters import RESOLUTIONS, resolution_seconds
+from barloom.plans.bucket_tables import load_buckets
+from barloom.schemas import BARS
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import current_bars
+from barloom.sources.market import Market
+
+
+def resample_feed(spark: SparkSession, data_dir: str, resolution: str = "1H") -> DataFrame:
+    """Every symbol's current feed bars, resampled, with the ``bar_count`` of each bin."""
+    minutes = current_bars(Market(spark, data_dir).feed())
+    return resample(minutes, ["symbol"], resolution_seconds(resolution), F.count("*").alias("bar_count"))
+
+
+def resample_with_gaps(spark: SparkSession, data_dir: str, resolution: str = "15Min") -> DataFrame:
+    """Stored bars, resampled onto a calendar without holes."""
+    seconds = resolution_seconds(resolution)
+    return fill_gaps(resample(Market(spark, data_dir).history(), ["instrument"], seconds), ["instrument"], seconds)
+
+
+def forward_fill_bars(spark: SparkSession, data_dir: str, resolution: str = "1Min") -> DataFrame:
+    """An unbroken series for every instrument, with prices carried across gaps."""
+    seconds = resolution_seconds(resolution)
+    return forward_fill(resample(Market(spark, data_dir).history(), ["instrument"], seconds), ["instrument"], seconds)
+
+
+def bars_all_resolutions(
+    spark: SparkSession, data_dir: str, resolutions: Collection[str] = tuple(RESOLUTIONS)
+) -> DataFrame:
+    """Build and store bars at all resolutions in one job. Returns the table."""
+    bars = resample_all(Market(spark, data_dir).history(), ["instrument"], resolutions)
+    return Warehouse.fresh(spark, "all-resolutions").table(BARS).upsert(bars)
+
+
+def tick_bars(spark: SparkSession, data_dir: str, resolution: str = "1Min") -> DataFrame:
+    """Bars from the trade tape."""
+    return time_bars(usable_trades(Market(spark, data_dir).ticks()), resolution_seconds(resolution))
+
+
+def tick_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade tape in buckets of exactly equal volume, with buy and sell volume."""
+    market = Market(spark, data_dir)
+    return buckets_from_trades(usable_trades(market.ticks()), read_sizes(market.bucket_sizes()))
+
+
+def volume_bar_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut stored bars into volume buckets and add them to a copy of the bucket table. Returns that table."""
+    return load_buckets(Market(spark, data_dir), Warehouse.fresh(spark, "bucket-load"))
+
+
+def order_flow_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling share of one-sided volume over the last 50 stored buckets of each series."""
+    return toxicity(Market(spark, data_dir).buckets())
+
+
+def bucket_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last price, bid and ask in force when each stored bucket closed."""
+    market = Market(spark, data_dir)
+    return with_quotes(market.buckets().select(*SERIES, "epoch"), market.ticks())

@@ -1,0 +1,83 @@
+"""Fractional differencing and analyses of differenced closes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import HOUR, MINUTE, seconds_of
+from barloom.operators import orders
+from barloom.operators.correlation import correlations
+from barloom.operators.fracdiff import apply_filters, difference_close, weight_table, weights
+from barloom.operators.joins import join_lookup
+from barloom.operators.reports import align_resolutions
+from barloom.operators.requests import differencing_settings
+from barloom.operators.resample import closes, resample_all
+from barloom.parameters import HISTORY_SOURCE, Parameters
+from barloom.plans.close_forecast import fit_close_forecast
+from barloom.plans.instrument_flow import differenced_rows, load_bars
+from barloom.schemas import DIFFERENCED, REQUESTS
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import instrument_bars
+from barloom.sources.market import Market
+
+# At order 0.3 these thresholds give 12 and 2,275 weights.
+SHORT_THRESH, LONG_THRESH = 1e-2, 1e-5
+
+_SERIES = ["instrument"]
+
+
+def ffd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differencing weights of every requested order and threshold."""
+    return weight_table(differencing_settings(Market(spark, data_dir).raw(REQUESTS)))
+
+
+def ffd_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six values of the stored one-minute bars, differenced with the default parameters."""
+    parameters = Parameters(source=HISTORY_SOURCE)
+    return differenced_rows(load_bars(Market(spark, data_dir), parameters), parameters).select(*DIFFERENCED.columns)
+
+
+def ffd_long_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-minute close differenced with a very long filter, beside the default one."""
+    filters = {"ffd_long": ("close", weights(thresh=LONG_THRESH)), "ffd_default": ("close", weights())}
+    minutes = closes(Market(spark, data_dir).history(), _SERIES, MINUTE)
+    return apply_filters(minutes, _SERIES, MINUTE, filters).where(F.col("ffd_long").isNotNull())
+
+
+def ffd_order_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much memory of the five-minute close each order from 0 to 1 keeps, in steps of 0.1."""
+    series = closes(Market(spark, data_dir).history(), _SERIES, 5 * MINUTE)
+    return orders.memory_by_order(series, 5 * MINUTE, [step / 10 for step in range(11)], SHORT_THRESH)
+
+
+def min_stationary_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, the smallest order, in steps of 0.05, that makes the five-minute close stationary."""
+    history = Market(spark, data_dir).history()
+    series = materialize(closes(history, _SERIES, 5 * MINUTE))
+    statistics = orders.stationarity_by_order(series, 5 * MINUTE, [step / 20 for step in range(21)], SHORT_THRESH)
+    return history.select(*_SERIES).distinct().join(orders.smallest_stationary_order(statistics), _SERIES, "left")
+
+
+def multi_resolution_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differenced closes of three resolutions on the five-minute calendar, without looking ahead."""
+    names = {"5Min": "ffd_5min", "1H": "ffd_1h", "4H": "ffd_4h"}
+    series = resample_all(Market(spark, data_dir).history().select("instrument", "epoch", "close"), _SERIES, names)
+    differenced = difference_close(series, [*_SERIES, "resolution"], seconds_of(), thresh=SHORT_THRESH)
+    return align_resolutions(materialize(differenced), "ffd_close", list(names)).withColumnsRenamed(names)
+
+
+def ffd_correlations(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
+    """The correlation matrix of hourly differenced feed closes within each exchange."""
+    market = Market(spark, data_dir)
+    hours = closes(instrument_bars(market.feed(), market.instruments()), _SERIES, HOUR)
+    exchanges = market.instruments().selectExpr("id AS instrument", "exchange_id")
+    series = materialize(join_lookup(difference_close(hours, _SERIES, HOUR, thresh=SHORT_THRESH), exchanges, _SERIES))
+    matrix = correlations(series, "exchange_id", "ffd_close", HOUR).withColumnRenamed("common_bins", "hour_count")
+    return matrix.where(F.col("hour_count") >= min_hours)
+
+
+def ffd_forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a linear forecast of each instrument's next differenced close. Returns its errors."""
+    return fit_close_forecast(Market(spark, data_dir).history(), Warehouse.fresh(spark, "close-forecast"))

@@ -1,0 +1,63 @@
+"""CSV conversion and loading, JSON documents and messages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom.plans.csv_files import bulk_load, convert_dumps, export_bars, export_buckets
+from barloom.schemas import BAR_KEY, BUCKETS, DUMP_LINES, LOAD_LINES, VALUES
+from barloom.sinks.messages import DOCUMENTS, append_documents, publish_bars, publish_days
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.csv_bars import lines_without_count
+from barloom.sources.feed import arrival_batches, instrument_bars, with_instruments
+from barloom.sources.market import Market
+
+
+def csv_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn raw dumps with varying headers into sorted, headerless files. Returns what those hold."""
+    warehouse = Warehouse.fresh(spark, "csv-convert")
+    return convert_dumps(warehouse, Market(spark, data_dir).raw(DUMP_LINES), warehouse.new_path("converted"))
+
+
+def csv_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump lines whose trade count is missing, which conversion would fill with zero."""
+    return lines_without_count(Market(spark, data_dir).raw(DUMP_LINES))
+
+
+def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load headerless files into a copy of the bar table, each wholly or not at all. Returns a row per file."""
+    market = Market(spark, data_dir)
+    return bulk_load(market, Warehouse.fresh(spark, "bulk-load"), market.raw(LOAD_LINES), "pending-files")
+
+
+def bar_dump_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each instrument's current feed bars but the earliest, ready for loading. Returns the files' rows."""
+    market, path = Market(spark, data_dir), Warehouse.fresh(spark, "bar-export").new_path("bars")
+    written = export_bars(instrument_bars(market.feed(), market.instruments()), path, drop_earliest=True)
+    return written.select("instrument", "seq", "epoch", *VALUES)
+
+
+def bucket_dump_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every series of volume buckets, ready for loading. Returns the files' rows."""
+    path = Warehouse.fresh(spark, "bucket-export").new_path("buckets")
+    return export_buckets(Market(spark, data_dir).buckets(), path).select(*BUCKETS.columns, "seq")
+
+
+def append_bar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all versions of all listed feed bars to a document folder, in two batches. Returns its content."""
+    market = Market(spark, data_dir)
+    folder = Warehouse.fresh(spark, "documents").journal(DOCUMENTS.name, "json")
+    for batch in arrival_batches(market.feed(), "msg_id", 2):
+        append_documents(with_instruments(batch, market.instruments()), folder)
+    return folder.read(DOCUMENTS.ddl)
+
+
+def publish_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every stored bar as a JSON message of its own. Returns the messages."""
+    channel = Warehouse.fresh(spark, "bar-messages").channel("bars")
+    return publish_bars(Market(spark, data_dir).history(), channel).select(*BAR_KEY, "epoch_text", "payload")
+
+
+def publish_bulk_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each instrument's day of stored bars as one JSON array. Returns the messages."""
+    return publish_days(Market(spark, data_dir).history(), Warehouse.fresh(spark, "bulk-messages").channel("bar_days"))

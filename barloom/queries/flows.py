@@ -1,0 +1,80 @@
+"""The end-to-end jobs, each run over a whole market."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import HOUR, shift_time
+from barloom.operators.modes import mode_totals
+from barloom.operators.pairs import PAIR
+from barloom.operators.requests import intake, rejected
+from barloom.parameters import HISTORY_SOURCE, Parameters
+from barloom.plans.backfill import backfill
+from barloom.plans.instrument_flow import run_instruments
+from barloom.plans.pair_flow import run_pairs
+from barloom.plans.refresh import REFRESHED, Refresh
+from barloom.plans.request_batch import run_requests
+from barloom.schemas import BAR_KEY, BARS, DIFFERENCED, MODES, PREMIUM, PRICES, REQUESTS
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+
+def feed_instrument_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on the feed's last week. Returns each stored bar with its differenced close and modes."""
+    warehouse, key = Warehouse.fresh(spark, "feed-flow"), list(BAR_KEY)
+    run_instruments(Market(spark, data_dir), warehouse)
+    differenced = warehouse.table(DIFFERENCED).read().select(*key, F.col("close").alias("ffd_close"))
+    modes = mode_totals(warehouse.table(MODES).read(), key)
+    return warehouse.table(BARS).read().select(*key, *PRICES).join(differenced, key, "left").join(modes, key, "left")
+
+
+def history_instrument_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on all history at five minutes. Returns the differenced rows with their modes' totals."""
+    warehouse, key = Warehouse.fresh(spark, "history-flow"), list(MODES.key)
+    run_instruments(Market(spark, data_dir), warehouse, Parameters("5Min", HISTORY_SOURCE))
+    return warehouse.table(DIFFERENCED).read().join(mode_totals(warehouse.table(MODES).read(), key), key, "left")
+
+
+def pair_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the pair job on the feed at five minutes. Returns the premiums with both legs' differenced closes."""
+    warehouse = Warehouse.fresh(spark, "pair-flow")
+    run_pairs(Market(spark, data_dir), warehouse, Parameters("5Min"))
+    rows, differenced = warehouse.table(PREMIUM).read(), warehouse.table(DIFFERENCED).read()
+    names = ("spot_ffd_close", "futures_ffd_close")
+    for leg, name in zip(PAIR, names):
+        closes = differenced.selectExpr(f"instrument AS {leg}", "epoch", f"close AS {name}")
+        rows = rows.join(closes, [leg, "epoch"], "left")
+    return rows.select(*PREMIUM.columns, *names)
+
+
+def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate all requests, set the rejected ones aside and return each one's effective parameters."""
+    requests = Market(spark, data_dir).raw(REQUESTS)
+    Warehouse.fresh(spark, "request-intake").report("rejected_requests", rejected(requests))
+    return intake(requests).drop("resolution", "inst")
+
+
+def request_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all valid requests as one job. Returns each leg's status and row counts."""
+    market = Market(spark, data_dir)
+    return run_requests(market, Warehouse.fresh(spark, "request-batch"), market.raw(REQUESTS))
+
+
+def universe_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the result tables for every instrument at all seven resolutions. Returns what was written."""
+    return backfill(Market(spark, data_dir), Warehouse.fresh(spark, "backfill"), "universe")
+
+
+def scheduled_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh twice, twelve hours apart, with a day's lookback; the second run is stopped and started again.
+
+    Returns the differenced closes with the run that last wrote each.
+    """
+    market, warehouse = Market(spark, data_dir), Warehouse.fresh(spark, "refresh")
+    feed, catalog, one_day = market.feed(), market.instruments(), Parameters(lookback=1_440)
+    first_run_at = feed.agg(shift_time(F.max("received_at"), -12 * HOUR)).scalar()
+    Refresh(warehouse, 1, feed.where(F.col("received_at") <= first_run_at), catalog, one_day).run()
+    Refresh(warehouse, 2, feed, catalog, one_day).write_bars()
+    Refresh(warehouse, 2, feed, catalog, one_day).run()
+    return warehouse.table(REFRESHED).read().select(*BAR_KEY, F.col("close").alias("ffd_close"), "run_no")

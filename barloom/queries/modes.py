@@ -1,0 +1,50 @@
+"""Empirical modes of differenced closes and of volume buckets."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.operators.mode_summaries import band_energy, energy_profile
+from barloom.operators.modes import decompose, mode_values
+from barloom.plans.bucket_tables import extend_bucket_modes
+from barloom.plans.instrument_flow import mode_rows
+from barloom.plans.mode_forecast import walk_forward
+from barloom.queries.differencing import ffd_bars
+from barloom.schemas import BAR_KEY, MODES
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+
+def emd_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's differenced one-minute close with its modes as an array, fastest first."""
+    series = materialize(ffd_bars(spark, data_dir).select(*BAR_KEY, F.col("close").alias("ffd_close")))
+    modes = decompose(series, ["instrument"], "ffd_close", spectra=False)
+    return modes.select(*series.columns, mode_values().alias("modes"))
+
+
+def emd_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same modes in 64 columns: value, frequency, amplitude and phase for each of 16 slots."""
+    return mode_rows(materialize(ffd_bars(spark, data_dir).select(*MODES.key, "close")))
+
+
+def mode_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which time scales carry each instrument's movement."""
+    return energy_profile(materialize(emd_modes(spark, data_dir).drop("ffd_close")))
+
+
+def hilbert_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each instrument's oscillation energy spreads over fast, medium and slow bands, day by day."""
+    return band_energy(emd_wide_table(spark, data_dir))
+
+
+def bucket_mode_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decompose the trailing closes of every stored volume bucket. Returns the written 39-column table."""
+    market = Market(spark, data_dir)
+    return extend_bucket_modes(Warehouse.fresh(spark, "bucket-modes"), market.buckets(), market.bucket_sizes())
+
+
+def mode_forecast_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast one-minute returns from trailing modes, refitting every hour. Returns each hour's test scores."""
+    return walk_forward(Market(spark, data_dir).history(), Warehouse.fresh(spark, "mode-forecast"))

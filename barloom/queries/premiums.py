@@ -1,0 +1,65 @@
+"""Spot and futures pairs and the premium between them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom.operators import premium
+from barloom.operators.pairs import PAIR, accepted_pairs, exact_pairs, with_shared_epochs
+from barloom.operators.requests import requested_pairs
+from barloom.operators.traffic import quantiles
+from barloom.parameters import RESOLUTIONS
+from barloom.plans.direction_model import train_direction_model
+from barloom.schemas import REQUESTS
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+
+def premium_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each perpetual future's percentage premium over its spot market, at all seven resolutions."""
+    market = Market(spark, data_dir)
+    return premium.premiums(market.history(), exact_pairs(market.instruments()), RESOLUTIONS)
+
+
+def pair_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of the pair rule on every requested pair of names."""
+    return requested_pairs(Market(spark, data_dir).raw(REQUESTS))
+
+
+def pair_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination in the catalog that the pair rule accepts, loose matches included."""
+    market = Market(spark, data_dir)
+    return with_shared_epochs(materialize(accepted_pairs(market.instruments())), market.history())
+
+
+def premium_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's one-minute premiums, summarised per day."""
+    return premium.daily_summary(_minute_premiums(spark, data_dir))
+
+
+def premium_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each minute's premium is against the pair's previous 24 hours."""
+    return premium.rolling_zscore(_minute_premiums(spark, data_dir))
+
+
+def premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of each pair's usual premium and its tails."""
+    levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    return quantiles(_minute_premiums(spark, data_dir), PAIR, "premium_index", "minute_count", levels)
+
+
+def premium_reversion_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each pair's premium returns to its usual level."""
+    return premium.reversion_fit(_minute_premiums(spark, data_dir))
+
+
+def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one model of whether a future rises in the next minute. Returns every example with its probability."""
+    warehouse = Warehouse.fresh(spark, "direction-model")
+    return train_direction_model(_minute_premiums(spark, data_dir), warehouse, warehouse.new_path("models/direction"))
+
+
+def _minute_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    market = Market(spark, data_dir)
+    return premium.minute_premiums(market.history(), exact_pairs(market.instruments()))

@@ -1,0 +1,79 @@
+"""Data quality of the input tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom import schemas
+from barloom.operators import quality, traffic
+from barloom.plans.feed_screening import screen_feed
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import instrument_bars
+from barloom.sources.market import Market
+
+# The declared and the intended keys.
+KEYS = (
+    (schemas.EXCHANGES, ("id",)),
+    (schemas.INSTRUMENTS, ("id",)),
+    (schemas.INSTRUMENTS, ("exchange_id", "name")),
+    (schemas.HISTORY, ("instrument", "epoch")),
+    (schemas.BUCKETS, ("instrument", "vpin", "epoch")),
+    (schemas.FEED, ("symbol", "epoch")),
+    (schemas.TICKS, ("tick_id",)),
+)
+
+# Each table and column that points into another, and the table and column that it points to.
+FOREIGN_KEYS = (
+    (schemas.INSTRUMENTS, "exchange_id", schemas.EXCHANGES, "id"),
+    (schemas.BUCKETS, "vpin", schemas.BUCKET_SIZES, "id"),
+    (schemas.HISTORY, "instrument", schemas.INSTRUMENTS, "id"),
+    (schemas.BUCKETS, "instrument", schemas.INSTRUMENTS, "id"),
+    (schemas.TICKS, "instrument", schemas.INSTRUMENTS, "id"),
+    (schemas.EDITS, "instrument", schemas.INSTRUMENTS, "id"),
+    (schemas.FEED, "symbol", schemas.INSTRUMENTS, "name"),
+)
+
+
+def key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the ``KEYS``, how many of its values repeat."""
+    market = Market(spark, data_dir)
+    return quality.stacked(quality.key_counts(market.raw(table), table.name, key) for table, key in KEYS)
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of the ``FOREIGN_KEYS`` that point to nothing."""
+    market = Market(spark, data_dir)
+    return quality.stacked(
+        quality.orphans(market.raw(table), table.name, name, market.raw(target).select(target_name))
+        for table, name, target, target_name in FOREIGN_KEYS
+    )
+
+
+def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar table and value column, the values that would break or slip past a not-null rule."""
+    market = Market(spark, data_dir)
+    tables = (schemas.FEED, schemas.HISTORY, schemas.BUCKETS)
+    return quality.stacked(quality.missing_counts(market.raw(table), table.name) for table in tables)
+
+
+def bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current feed bars as sound or faulty. Returns the faulty ones with their flags."""
+    faulty = screen_feed(Market(spark, data_dir), Warehouse.fresh(spark, "bar-quarantine"))
+    return faulty.select("symbol", "epoch", "msg_id", *quality.BAR_FAULTS)
+
+
+def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in stored history, and how much of each the feed could fill."""
+    market = Market(spark, data_dir)
+    return quality.gaps(market.history(), instrument_bars(market.feed(), market.instruments()))
+
+
+def feed_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's current bars compared with stored history, day by day."""
+    market = Market(spark, data_dir)
+    return quality.reconcile(market.history(), instrument_bars(market.feed(), market.instruments()))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often each symbol's bars are re-sent, to size the lookback by."""
+    return traffic.lateness(Market(spark, data_dir).feed())

@@ -1,0 +1,87 @@
+"""Ordered, limited and incremental reads of the stored tables and the feed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.operators.buckets import SERIES, with_fill_times
+from barloom.operators.joins import join_lookup
+from barloom.operators.reports import exchange_totals, with_catalog
+from barloom.operators.resume import rows_after, store_ends
+from barloom.operators.running import by_time, first_rows, with_row_number
+from barloom.operators.selection import Instruments, market_order, newest, only_instruments
+from barloom.parameters import DEFAULT_LOOKBACK, Parameters
+from barloom.schemas import BUCKETS, HISTORY, VALUES
+from barloom.sources.feed import current_bars, with_instruments
+from barloom.sources.market import Market
+
+
+def feed_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every bar in the feed, with its number of ``versions``."""
+    messages = Market(spark, data_dir).feed().drop("received_at").distinct()
+    return current_bars(messages, ["symbol"], F.count("*").alias("versions"))
+
+
+def lookback_bars(
+    spark: SparkSession, data_dir: str, lookback: int = DEFAULT_LOOKBACK, resolution: str = "1Min"
+) -> DataFrame:
+    """Each symbol's newest one-minute bars: as many as make ``lookback`` bars of the resolution."""
+    limit = Parameters(resolution, lookback=lookback).lookback_minutes
+    bars = newest(current_bars(Market(spark, data_dir).feed()), ["symbol"], limit)
+    return bars.select("symbol", "epoch", "recency", *VALUES)
+
+
+def instrument_history(spark: SparkSession, data_dir: str, instruments: Instruments = None) -> DataFrame:
+    """The stored bars of all or the chosen instruments, numbered in time order and with their names."""
+    market = Market(spark, data_dir)
+    numbered = with_row_number(only_instruments(market.history(), instruments), ["instrument"], by_time())
+    named = with_catalog(numbered, market.instruments(), market.exchanges())
+    return named.select("instrument", "instrument_name", "exchange_name", "seq", "epoch", *VALUES)
+
+
+def history_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored bars, numbered in one time order across instruments."""
+    return with_row_number(Market(spark, data_dir).history(), [], market_order()).select("seq", *HISTORY.columns)
+
+
+def oldest_bars(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
+    """The oldest stored bars across all instruments, numbered."""
+    return first_rows(Market(spark, data_dir).history(), [], market_order(), limit).select("seq", *HISTORY.columns)
+
+
+def newest_bars(spark: SparkSession, data_dir: str, limit: int = 100, instruments: Instruments = None) -> DataFrame:
+    """The newest stored bars of every instrument, or of the chosen ones."""
+    bars = newest(only_instruments(Market(spark, data_dir).history(), instruments), ["instrument"], limit)
+    return bars.select("instrument", F.col("recency").cast("int"), "epoch", *VALUES)
+
+
+def bucket_series(
+    spark: SparkSession, data_dir: str, instruments: Instruments = None, vpin: int | None = None
+) -> DataFrame:
+    """All or the chosen series of volume buckets in time order, with the time each bucket took to fill."""
+    market = Market(spark, data_dir)
+    buckets = only_instruments(market.buckets(), instruments)
+    if vpin is not None:
+        buckets = buckets.where(F.col("vpin") == vpin)
+    sized = join_lookup(with_fill_times(buckets), market.bucket_sizes(), ["vpin"], "left")
+    return sized.select(*BUCKETS.columns, "threshold", "seq", "fill_seconds")
+
+
+def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars that each series of volume buckets has not yet taken in."""
+    market = Market(spark, data_dir)
+    return rows_after(market.history(), market.buckets(), SERIES).select(*SERIES, "resume_epoch", "epoch", *VALUES)
+
+
+def latest_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each store ends per instrument, and so where a restart must resume."""
+    market = Market(spark, data_dir)
+    catalog = market.instruments()
+    return store_ends(catalog, market.history(), with_instruments(market.feed(), catalog), market.buckets())
+
+
+def exchange_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All exchanges with how many instruments and stored bars each has."""
+    market = Market(spark, data_dir)
+    return exchange_totals(market.exchanges(), market.instruments(), market.history())

@@ -1,0 +1,49 @@
+"""Reports on the market and on the traffic of its logs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import MINUTE
+from barloom.operators import traffic
+from barloom.operators.reports import daily_report, spread_across_exchanges
+from barloom.plans.regimes import find_regimes
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import instrument_bars
+from barloom.sources.market import Market
+
+
+def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's day: its bar, return, realised volatility and activity rank on its exchange."""
+    market = Market(spark, data_dir)
+    return daily_report(market.history(), market.instruments(), market.exchanges())
+
+
+def cross_exchange_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute price gap of each market across the exchanges that list it."""
+    market = Market(spark, data_dir)
+    catalog = market.instruments()
+    return spread_across_exchanges(instrument_bars(market.feed(), catalog), catalog, 5 * MINUTE)
+
+
+def regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traded instrument-hour with one of four market regimes."""
+    return find_regimes(Market(spark, data_dir).history(), Warehouse.fresh(spark, "regimes"))
+
+
+def trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of each instrument's trade sizes, to choose bucket sizes by."""
+    sizes = Market(spark, data_dir).ticks().where(F.col("qty") > 0).select("tick_id", "instrument", "qty").distinct()
+    return traffic.quantiles(sizes, ["instrument"], "qty", "tick_count", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def feed_coverage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of how many different bars the feed delivered each day and so far."""
+    return traffic.coverage(Market(spark, data_dir).feed())
+
+
+def busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols with at least 2% of the feed's rows."""
+    busiest = traffic.heavy_hitters(Market(spark, data_dir).feed(), "symbol")
+    return busiest.withColumnRenamed("row_count", "estimated_rows")

@@ -1,0 +1,73 @@
+"""The streaming jobs, each run over a whole stored log that arrives in several batches, with restarts between."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom.operators.buckets import read_sizes
+from barloom.schemas import EDITS, FEED, TICKS
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+from barloom.streaming.bars import CurrentBars, LatenessLimitedBars, ResampledBars, TickBars
+from barloom.streaming.buckets import LiveBuckets
+from barloom.streaming.features import DifferencedCloses, LivePremiums, ModeRefresh
+from barloom.streaming.relay import EditSubscription, FeedRelay
+
+
+def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table of current bars that a subscription to the feed ends with."""
+    market = Market(spark, data_dir)
+    return CurrentBars(Warehouse.fresh(spark, "stream-bars"), market.instruments()).replay(market.raw(FEED))
+
+
+def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars at all seven resolutions, kept current while minute bars arrive and are corrected."""
+    return ResampledBars(Warehouse.fresh(spark, "stream-resample")).replay(Market(spark, data_dir).raw(FEED))
+
+
+def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars built live from the trade tape."""
+    return TickBars(Warehouse.fresh(spark, "stream-tick-bars")).replay(Market(spark, data_dir).raw(TICKS))
+
+
+def stream_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute bars as served live under a lateness limit, and as repaired afterwards."""
+    job = LatenessLimitedBars(Warehouse.fresh(spark, "stream-late-repair"))
+    job.replay(Market(spark, data_dir).raw(FEED))
+    return job.repair()
+
+
+def stream_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume buckets that close as trades arrive."""
+    market = Market(spark, data_dir)
+    job = LiveBuckets(Warehouse.fresh(spark, "stream-buckets"), read_sizes(market.bucket_sizes()))
+    return job.replay(market.raw(TICKS))
+
+
+def stream_ffd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's differenced close, kept current on the live feed."""
+    return DifferencedCloses(Warehouse.fresh(spark, "stream-ffd")).replay(Market(spark, data_dir).raw(FEED))
+
+
+def stream_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair's one-minute premium, kept current on the live feed."""
+    market = Market(spark, data_dir)
+    return LivePremiums(Warehouse.fresh(spark, "stream-premium"), market.instruments()).replay(market.raw(FEED))
+
+
+def stream_mode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide mode table, with the touched instruments decomposed anew after each batch of the feed."""
+    market = Market(spark, data_dir)
+    return ModeRefresh(Warehouse.fresh(spark, "stream-modes"), market.instruments()).replay(market.raw(FEED))
+
+
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON messages that relay each new feed message exactly once."""
+    market = Market(spark, data_dir)
+    return FeedRelay(Warehouse.fresh(spark, "stream-relay"), market.instruments()).replay(market.raw(FEED))
+
+
+def stream_edit_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notifications of every change that the stream of edits makes to the stored bars."""
+    market = Market(spark, data_dir)
+    return EditSubscription(Warehouse.fresh(spark, "stream-edits"), market).replay(market.raw(EDITS))

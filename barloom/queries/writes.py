@@ -1,0 +1,99 @@
+"""Keyed writes: upserts into the result tables, and edits of a copy of the stored bars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.operators.modes import mode_values, present_values
+from barloom.operators.pairs import exact_pairs
+from barloom.operators.premium import premiums
+from barloom.operators.resample import resample_all
+from barloom.operators.selection import newest
+from barloom.parameters import HISTORY_SOURCE, Parameters
+from barloom.plans import bar_edits, feed_merge
+from barloom.plans.instrument_flow import FEATURE_SERIES, differenced_rows, load_bars, mode_rows
+from barloom.schemas import DIFFERENCED, MODES, PREMIUM, TableSpec, mode_columns
+from barloom.session import materialize
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import instrument_bars
+from barloom.sources.market import Market
+
+
+def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole feed into the stored bars. Returns the resulting table with each row's outcome."""
+    return feed_merge.merge_feed(Market(spark, data_dir), Warehouse.fresh(spark, "feed-merge"))
+
+
+def daily_bar_collect(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
+    """Upsert the feed's last day into the legacy bar table and announce each bar. Returns those bars."""
+    return feed_merge.collect_recent_bars(Market(spark, data_dir), Warehouse.fresh(spark, "daily-collect"), days)
+
+
+def rollup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed and rebuild the stored hourly bars that it touched. Returns those hours."""
+    return feed_merge.merge_and_repair_rollup(Market(spark, data_dir), Warehouse.fresh(spark, "rollup-repair"))
+
+
+def upsert_ffd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference history at orders 0.3 and 0.5, then refresh 0.3 from the feed. Returns the table's closes."""
+    market = Market(spark, data_dir)
+    stored = resample_all(market.history(), ["instrument"], ["5Min"])
+    fed = resample_all(instrument_bars(market.feed(), market.instruments()), ["instrument"], ["5Min"])
+    both_orders = differenced_rows(stored, Parameters()).unionByName(differenced_rows(stored, Parameters(fdim=0.5)))
+    table = _after_loads(spark, DIFFERENCED, both_orders, differenced_rows(fed, Parameters()))
+    return table.select(*DIFFERENCED.key, "close", "load_no")
+
+
+def upsert_emd(spark: SparkSession, data_dir: str, recent_rows: int = 100, recent_modes: int = 4) -> DataFrame:
+    """Fill the mode table, then overwrite its newest rows with fewer modes. Returns how full each row is."""
+    parameters = Parameters(source=HISTORY_SOURCE)
+    differenced = differenced_rows(load_bars(Market(spark, data_dir), parameters), parameters)
+    closes = materialize(differenced.select(*MODES.key, "close"))
+    recent = materialize(newest(closes, FEATURE_SERIES, recent_rows))
+    return _after_loads(spark, MODES, mode_rows(closes), mode_rows(recent, recent_modes)).select(
+        *MODES.key,
+        "load_no",
+        F.size(mode_values()).alias("mode_count"),
+        F.size(present_values(mode_columns())).alias("filled_columns"),
+    )
+
+
+def upsert_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one-minute premiums from history, then correct and extend them from the feed. Returns the table."""
+    market = Market(spark, data_dir)
+    pairs, fed = exact_pairs(market.instruments()), instrument_bars(market.feed(), market.instruments())
+    return _after_loads(spark, PREMIUM, *(premiums(bars, pairs, ["1Min"]) for bars in (market.history(), fed)))
+
+
+def insert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert new bars under the table's constraints. Returns every insert with whether it went in."""
+    market = Market(spark, data_dir)
+    return bar_edits.insert_bars(market, Warehouse.fresh(spark, "insert-bars"), market.edits())
+
+
+def update_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply keyed corrections to stored bars. Returns the changed rows."""
+    market = Market(spark, data_dir)
+    return bar_edits.update_bars(market, Warehouse.fresh(spark, "update-bars"), market.edits())
+
+
+def delete_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete stored bars by key. Returns the deleted rows."""
+    market = Market(spark, data_dir)
+    return bar_edits.delete_bars(market, Warehouse.fresh(spark, "delete-bars"), market.edits())
+
+
+def replay_bar_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the whole log of edits onto the stored bars, in order. Returns the resulting table."""
+    market, warehouse = Market(spark, data_dir), Warehouse.fresh(spark, "replay-edits")
+    bar_edits.replay_edits(market, warehouse, market.edits(), "whole-log")
+    return warehouse.table(bar_edits.EDITED_BARS).read()
+
+
+def _after_loads(spark: SparkSession, spec: TableSpec, *loads: DataFrame) -> DataFrame:
+    """A new table after one upsert per load, with the ``load_no`` that last wrote each row."""
+    table = Warehouse.fresh(spark, f"{spec.name}-loads").table(spec.plus(load_no="int"))
+    for number, rows in enumerate(loads, start=1):
+        table.upsert(rows.withColumn("load_no", F.lit(number)))
+    return table.read()

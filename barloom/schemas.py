@@ -1,0 +1,121 @@
+"""Columns and keys of the tables that the library reads and writes."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+
+from barloom.parameters import MAX_MODES
+
+ID, TIME, REAL, TEXT = "bigint", "timestamp_ntz", "double", "string"
+# The differencing order is part of keys, so it is never stored as a double.
+FDIM = "decimal(6,4)"
+
+PRICES = ("open", "high", "low", "close")
+SIZES = ("volume", "trades")
+VALUES = PRICES + SIZES
+BUCKET_VALUES = (*PRICES, "volume", "buy_volume", "sell_volume", "trades")
+
+# What is stored per mode: its value, instantaneous frequency (Hz), amplitude and phase (radians).
+MODE_MEASURES = ("imf", "if", "ia", "ip")
+BUCKET_MODE_MEASURES = ("imf", "ia", "ip")
+BUCKET_MODE_SLOTS = 9
+
+
+def mode_columns(measures: tuple[str, ...] = MODE_MEASURES, slots: int = MAX_MODES) -> list[str]:
+    """Names of the wide mode columns: ``imf_0 .. imf_15``, then ``if_0`` and so on."""
+    return [f"{measure}_{slot}" for measure in measures for slot in range(slots)]
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's name, typed columns and key.
+
+    Of two rows with one key the later write wins, unless ``version`` names a column: then its highest
+    value wins, whenever it was written.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    key: tuple[str, ...] = ()
+    version: str | None = None
+
+    @property
+    def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+
+    def plus(self, **columns: str) -> TableSpec:
+        """The same table with further columns, such as the number of the load that wrote a row."""
+        return replace(self, columns={**self.columns, **columns})
+
+
+def keyed(name: str, key: Mapping[str, str], values: Mapping[str, str]) -> TableSpec:
+    """A table whose key columns come first."""
+    return TableSpec(name, {**key, **values}, tuple(key))
+
+
+def versioned(name: str, key: Mapping[str, str], values: Mapping[str, str]) -> TableSpec:
+    """A table of feed bars, in which the highest ``msg_id`` of a key wins."""
+    return replace(keyed(name, key, {"msg_id": ID, **values}), version="msg_id")
+
+
+def reals(*names: str) -> dict[str, str]:
+    """Columns of type double."""
+    return dict.fromkeys(names, REAL)
+
+
+BAR_KEY = {"instrument": ID, "epoch": TIME}
+SYMBOL_KEY = {"symbol": TEXT, "epoch": TIME}
+BAR_VALUES = {**reals(*PRICES, "volume"), "trades": "bigint"}
+PAIR_KEY = {"spot_instrument": ID, "futures_instrument": ID}
+_BUCKET_KEY = {"instrument": ID, "vpin": ID, "epoch": TIME}
+_LINE_KEY = {"file_name": TEXT, "line_no": "bigint"}
+_FEATURE_KEY = {"instrument": ID, "resolution": TEXT, "fdim": FDIM, "epoch": TIME}
+
+# Inputs. The three logs (feed, ticks, edits) may hold a row more than once.
+EXCHANGES = keyed("exchanges", {"id": ID}, {"name": TEXT})
+INSTRUMENTS = keyed("instruments", {"id": ID}, {"name": TEXT, "exchange_id": ID})
+BUCKET_SIZES = keyed("vpin_sizes", {"id": ID}, reals("threshold"))
+HISTORY = keyed("ohlcvt", BAR_KEY, BAR_VALUES)
+BUCKETS = keyed("vpin_ohlcv", _BUCKET_KEY, reals(*BUCKET_VALUES))
+FEED = keyed("feed_bars", {"msg_id": ID}, {"symbol": TEXT, "epoch": TIME, **BAR_VALUES, "received_at": TIME})
+TICKS = keyed("ticks", {"tick_id": ID}, {"instrument": ID, "ts": TIME, **reals("price", "qty", "bid", "ask")})
+EDITS = keyed("bar_edits", {"edit_id": ID}, {"op": TEXT, **BAR_KEY, **BAR_VALUES, "made_at": TIME})
+DUMP_LINES = keyed("dump_lines", _LINE_KEY, {"line": TEXT})
+LOAD_LINES = keyed("load_lines", _LINE_KEY, {"line": TEXT})
+REQUESTS = keyed(
+    "run_requests",
+    {"request_id": ID},
+    {
+        "received_at": TIME,
+        "resolution": TEXT,
+        "inst": "array<struct<id: bigint, name: string>>",
+        "source": TEXT,
+        "thresh": REAL,
+        "fdim": REAL,
+        "max_imfs": "bigint",
+        "backoff_ticks": "bigint",
+    },
+)
+
+# Outputs.
+BARS = keyed("bars", {"instrument": ID, "resolution": TEXT, "epoch": TIME}, BAR_VALUES)
+DIFFERENCED = keyed("ffd", _FEATURE_KEY, reals(*VALUES))
+MODES = keyed("emd", _FEATURE_KEY, reals(*mode_columns()))
+PREMIUM = keyed("premium_index", {**PAIR_KEY, "resolution": TEXT, "epoch": TIME}, reals("premium_index"))
+
+# Outputs in the layout that older consumers read.
+LEGACY_BARS = keyed("legacy_bars", BAR_KEY, {**reals(*PRICES, "volume"), "number": "bigint"})
+BUCKET_MODES = keyed(
+    "bucket_modes",
+    _BUCKET_KEY,
+    reals(
+        *SIZES,
+        *(f"imf_{name}" for name in mode_columns(BUCKET_MODE_MEASURES, BUCKET_MODE_SLOTS)),
+        *PRICES,
+        "ask",
+        "bid",
+        "last",
+    ),
+)

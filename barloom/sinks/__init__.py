@@ -1,0 +1 @@
+"""Where results go: keyed tables, journals, CSV exports and JSON channels."""

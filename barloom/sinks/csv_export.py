@@ -1,0 +1,38 @@
+"""Sorted, headerless CSV with one folder per series."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.sources.text_lines import number_in_file_order
+
+
+def export_csv(
+    rows: DataFrame, path: str, series: Sequence[str], order: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """Write ``fields`` to a new folder, in one subfolder per series, and return what the files hold.
+
+    Rows are range-partitioned, so a large series is written by many tasks and its parts, taken by number,
+    are in ``order``. Times carry no zone, and a fraction only if they have one. In the result, ``seq`` is a
+    row's place in its series' files.
+    """
+    folders = {f"of_{name}": F.col(name) for name in series}
+    labelled = rows.withColumns(folders)
+    as_text = [F.col(name).cast("string") if dict(rows.dtypes)[name] == "timestamp_ntz" else name for name in fields]
+    labelled.orderBy(*folders, *order).select(*as_text, *folders).write.partitionBy(*folders).csv(path)
+
+    scan = rows.sparkSession.read.schema(labelled.select(*fields, *folders).schema).csv(path)
+    file_name = F.col("_metadata.file_name")
+    part = F.struct(F.split_part(file_name, F.lit("-"), F.lit(2)).cast("int").alias("part"), file_name)
+    numbered = number_in_file_order(scan, list(folders), part, "seq")
+    return numbered.withColumns({name: F.col(f"of_{name}") for name in series}).drop(*folders)
+
+
+def folder_label(name: str) -> Column:
+    """Free text as a folder name that any file system takes. Text that needs changing gets its hash added."""
+    plain = F.substring(F.regexp_replace(name, r"[^A-Za-z0-9._-]", "_"), 1, 100)
+    is_plain = F.col(name).rlike(r"\A[a-z0-9][a-z0-9._-]{0,99}\z")
+    return F.when(is_plain, F.col(name)).otherwise(F.concat(plain, F.lit("~"), F.sha2(name, 256)))

@@ -1,0 +1,86 @@
+"""A folder that grows by whole batches."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom.session import hadoop_path
+
+BATCH = "batch"
+_TAG = r"[A-Za-z0-9_-]*"
+_FOLDER = re.compile(rf"{BATCH}=(?P<last>\d+)\.(?P<first>\d+)\.(?P<tag>{_TAG})\.\w+(?=/_SUCCESS$)")
+
+
+class Batch(NamedTuple):
+    """One finished write. It stands for the batch numbers ``first`` to ``last``, usually a single one."""
+
+    first: int
+    last: int
+    tag: str
+    folder: str
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Batches of rows, each in a subfolder of its own that counts once Spark has marked it ``_SUCCESS``.
+
+    Readers never see half a batch, a failed write leaves only an ignored folder, and nothing is overwritten
+    or removed. A ``tag`` names a unit of work, such as a run or a micro-batch: a second write under the same
+    tag is skipped, which makes restarts safe. There is one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    file_format: str = "parquet"
+
+    def batches(self) -> list[Batch]:
+        """All finished batches, oldest first. A merged batch follows those it stands for."""
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
+        names = [_FOLDER.search(marker.getPath().toString()) for marker in file_system.globStatus(markers) or []]
+        found = [Batch(int(name["first"]), int(name["last"]), name["tag"], name[0]) for name in names if name]
+        return sorted(found, key=lambda batch: (batch.last, -batch.first, batch.folder))
+
+    def holds(self, tag: str) -> bool:
+        """Whether a batch was finished under this tag."""
+        return any(batch.tag == tag for batch in self.batches())
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add ``rows`` as the next batch, unless the tag is taken. Returns that batch, read from its files."""
+        batches = self.batches()
+        batch = next((batch for batch in batches if tag and batch.tag == tag), None)
+        if batch is None:
+            number = batches[-1].last + 1 if batches else 1
+            batch = self.write(rows, number, number, tag or "")
+        return self.spark.read.format(self.file_format).schema(rows.schema).load(f"{self.path}/{batch.folder}")
+
+    def write(self, rows: DataFrame, first: int, last: int, tag: str = "") -> Batch:
+        """Write a batch that stands for the given numbers."""
+        if not re.fullmatch(_TAG, tag):
+            raise ValueError(f"a tag may hold only letters, digits, '-' and '_', not {tag!r}")
+        folder = f"{BATCH}={last:010d}.{first:010d}.{tag}.{uuid.uuid4().hex[:8]}"
+        writer = rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(f"{self.path}/{folder}")
+        return Batch(first, last, tag, folder)
+
+    def read(self, schema: str) -> DataFrame:
+        """The rows of all finished batches, with a declared schema."""
+        return self.read_batches(schema, self.batches()).drop(BATCH)
+
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows of the batch that was finished under this tag."""
+        (folder,) = (batch.folder for batch in self.batches() if batch.tag == tag)
+        return self.spark.read.format(self.file_format).load(f"{self.path}/{folder}")
+
+    def read_batches(self, schema: str, batches: Sequence[Batch]) -> DataFrame:
+        """The rows of some batches in one scan, with a ``batch`` column that sorts by age."""
+        schema = f"{schema}, {BATCH} string"
+        if not batches:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
+        return reader.load([f"{self.path}/{batch.folder}" for batch in batches])

@@ -1,0 +1,104 @@
+"""Upserts and deletes by key on plain Parquet."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from barloom.schemas import TableSpec
+from barloom.sinks.journal import BATCH, Batch, Journal
+
+DELETED = "_deleted"
+MERGE_FAN_IN = 16
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+class KeyedTable:
+    """A table kept as a journal of changes: a write appends its own rows, a read takes the newest per key.
+
+    A write therefore costs what it changes, whatever the table's size, and is seen wholly or not at all.
+    The rows of one write must be unique by key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+        self.spec = spec
+        self.key = list(spec.key)
+        self.journal = Journal(spark, path)
+
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The table as it is now; later writes do not change the returned DataFrame.
+
+        ``narrow`` may drop rows by their key columns. It acts on the scan, before anything is shuffled.
+        """
+        live = self._live()
+        if self.spec.version or len(live) < 2:
+            rows = self._newest(live, narrow)
+        else:
+            # The first batch is usually most of the table. Where changes are few, it is not shuffled.
+            changes = self._newest(live[1:], narrow)
+            changed_keys = self._scan(live[1:], narrow).select(*self.key)
+            rows = self._scan(live[:1], narrow).join(changed_keys, self.key, "left_anti").unionByName(changes)
+        return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*(f"`{name}`" for name in self.spec.columns))
+
+    def seeded(self, rows: DataFrame) -> KeyedTable:
+        """This table, filled with a copy of ``rows`` if it has never been written."""
+        if not self.journal.batches():
+            self.upsert(rows)
+        return self
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add the rows, replacing all values of stored rows with the same key. Returns them as written."""
+        return self._append(rows, self.spec, tag)
+
+    def insert_absent(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add only the rows whose key is not stored yet, and return those."""
+        return self.upsert(rows.join(self.read().select(*self.key), self.key, "left_anti"), tag)
+
+    def change(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """In one step, delete the keys of rows whose ``DELETED`` column is true and upsert the other rows."""
+        return self._append(rows, self.spec.plus(**{DELETED: "boolean"}), tag)
+
+    def compact(self) -> None:
+        """Rewrite the table as one batch in key order, so that reads are plain scans that can skip by key."""
+        live = self._live()
+        if len(live) > 1:
+            self.journal.write(self.read().orderBy(*self.key), live[0].first, live[-1].last)
+
+    def superseded(self) -> list[str]:
+        """Folders that new reads no longer need. They are left for the owner's retention policy."""
+        live = self._live()
+        return [f"{self.journal.path}/{batch.folder}" for batch in self.journal.batches() if batch not in live]
+
+    def _append(self, rows: DataFrame, spec: TableSpec, tag: str | None) -> DataFrame:
+        self._merge_recent()
+        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
+        return self.journal.append(typed, tag)
+
+    def _merge_recent(self) -> None:
+        """Merge the newest batches once they are many and alike, so reads open logarithmically few."""
+        recent = self._live()[1:][-MERGE_FAN_IN:]
+        if len(recent) == MERGE_FAN_IN and len({batch.last - batch.first for batch in recent}) == 1:
+            merged = self._newest(recent, lambda rows: rows).drop(BATCH)
+            self.journal.write(merged, recent[0].first, recent[-1].last)
+            self._merge_recent()
+
+    def _live(self) -> list[Batch]:
+        live: list[Batch] = []
+        for batch in self.journal.batches():
+            if batch.first < batch.last:
+                live = [older for older in live if older.last < batch.first]
+            live.append(batch)
+        return live
+
+    def _scan(self, batches: Sequence[Batch], narrow: Narrowing) -> DataFrame:
+        return narrow(self.journal.read_batches(f"{self.spec.ddl}, {DELETED} boolean", batches))
+
+    def _newest(self, batches: Sequence[Batch], narrow: Narrowing) -> DataFrame:
+        rows = self._scan(batches, narrow)
+        if len(batches) < 2:
+            return rows
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(self.spec.version or BATCH))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -1,0 +1,63 @@
+"""Bars as JSON messages and documents. A channel is a journal of text files with one message per line."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import day_of, iso_text
+from barloom.schemas import BAR_VALUES, ID, TEXT, VALUES, TableSpec
+from barloom.sinks.journal import Journal
+
+DOCUMENTS = TableSpec("bar_documents", {"instrument": ID, "epoch_text": TEXT, **BAR_VALUES})
+
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
+def bar_message(values: tuple[str, ...] = VALUES) -> Column:
+    """A bar as a JSON object with the members ``Instrument``, ``Epoch`` and its capitalised values."""
+    members = _members(F.col("instrument"), F.col("epoch"), {name: F.col(name) for name in values})
+    return F.to_json(members, _KEEP_NULLS)
+
+
+def with_message(bars: DataFrame, values: tuple[str, ...] = VALUES) -> DataFrame:
+    """Add each bar's ``epoch_text`` and its message as ``payload``."""
+    return bars.withColumns({"epoch_text": iso_text("epoch"), "payload": bar_message(values)})
+
+
+def publish_bars(
+    bars: DataFrame, channel: Journal, values: tuple[str, ...] = VALUES, tag: str | None = None
+) -> DataFrame:
+    """Publish one message per bar, each instrument's in epoch order. Returns the bars with their messages."""
+    channel.append(bars.orderBy("instrument", "epoch").select(bar_message(values).alias("payload")), tag)
+    return with_message(bars, values)
+
+
+def publish_days(bars: DataFrame, channel: Journal, tag: str | None = None) -> DataFrame:
+    """Publish one JSON array per instrument and day, in epoch order. Returns the messages and what they span."""
+    in_order = F.sort_array(F.collect_list(F.struct("epoch", *VALUES))).alias("bars")
+    days = bars.groupBy("instrument", day_of("epoch").alias("bar_date")).agg(in_order)
+
+    def as_object(bar: Column) -> Column:
+        return _members(F.col("instrument"), bar["epoch"], {name: bar[name] for name in VALUES})
+
+    messages = days.select(
+        "instrument",
+        "bar_date",
+        F.size("bars").cast("bigint").alias("bar_count"),
+        iso_text(F.element_at("bars", 1)["epoch"]).alias("first_epoch"),
+        iso_text(F.element_at("bars", -1)["epoch"]).alias("last_epoch"),
+        F.to_json(F.transform("bars", as_object), _KEEP_NULLS).alias("payload"),
+    )
+    channel.append(messages.select("payload"), tag)
+    return messages
+
+
+def append_documents(bars: DataFrame, folder: Journal, tag: str | None = None) -> None:
+    """Append bars to a journal of JSON documents laid out as ``DOCUMENTS``."""
+    folder.append(bars.withColumn("epoch_text", iso_text("epoch")).select(*DOCUMENTS.columns), tag)
+
+
+def _members(instrument: Column, epoch: Column, values: dict[str, Column]) -> Column:
+    named = (value.alias(name.capitalize()) for name, value in values.items())
+    return F.struct(instrument.alias("Instrument"), iso_text(epoch).alias("Epoch"), *named)

@@ -1,0 +1,60 @@
+"""The folder that jobs write their tables, reports, channels and models to."""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from dataclasses import dataclass
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom.schemas import TableSpec
+from barloom.session import new_folder
+from barloom.sinks.journal import Journal
+from barloom.sinks.keyed_table import KeyedTable
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A root folder on any file system that all executors can reach."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str) -> Warehouse:
+        """An empty warehouse in the session's shared folder."""
+        warehouse = cls(spark, new_folder(spark, label))
+        _log.info("writing to %s", warehouse.root)
+        return warehouse
+
+    def table(self, spec: TableSpec) -> KeyedTable:
+        """A keyed table, empty until first written."""
+        return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
+
+    def journal(self, name: str, file_format: str = "parquet") -> Journal:
+        """An append-only folder."""
+        return Journal(self.spark, f"{self.root}/{name}", file_format)
+
+    def channel(self, name: str) -> Journal:
+        """A folder of text files with one message per line."""
+        return self.journal(f"channels/{name}", "text")
+
+    def report(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Keep what a run found, such as the rows it set aside. Every run adds a report of its own."""
+        return self.journal(f"reports/{name}").append(rows, tag)
+
+    def latest_report(self, name: str) -> DataFrame:
+        """What the newest run reported under this name."""
+        journal = self.journal(f"reports/{name}")
+        batches = journal.batches()
+        if not batches:
+            raise LookupError(f"no report named {name!r} in {self.root}")
+        return self.spark.read.parquet(f"{journal.path}/{batches[-1].folder}")
+
+    def new_path(self, name: str) -> str:
+        """An unused path for the next version of an export or a model. Versions sort by time."""
+        return f"{self.root}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

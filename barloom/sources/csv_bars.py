@@ -1,0 +1,86 @@
+"""Read bars out of numbered CSV lines. Fields are never quoted or trimmed, and a bad line never fails a job."""
+
+from __future__ import annotations
+
+import string
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.fields import count_field, decimal_field, integer_field, time_field, wall_clock_field
+from barloom.functions.numbers import all_present
+from barloom.operators.joins import join_lookup
+from barloom.schemas import HISTORY, PRICES
+
+BAR_COLUMNS = list(HISTORY.columns)
+LINE = ["file_name", "line_no", "line"]
+
+# What older dumps call the trade count, and how dumps spell a missing number.
+_OLD_COUNT_NAME = "number"
+_MISSING = ("", "NaN")
+
+
+def headers(lines: DataFrame) -> DataFrame:
+    """Per file with a first line: its ``field_count`` and the place ``<column>_at`` of each bar column, from 1."""
+    lowered = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    names = F.transform(F.split(lowered, ","), lambda name: F.when(name == _OLD_COUNT_NAME, "trades").otherwise(name))
+    named = lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
+    places = (f"nullif(int(array_position(names, '{name}')), 0) AS {name}_at" for name in BAR_COLUMNS)
+    return named.selectExpr("file_name", "size(names) AS field_count", *places)
+
+
+def parse_dump(lines: DataFrame) -> DataFrame:
+    """Read files that have a header. Every line but an accepted header gets the bar columns or a ``fault``.
+
+    Missing numbers become zero, counts are cut to whole numbers and time zones are dropped.
+    """
+
+    def number(name: str) -> Column:
+        return F.when(_field(name).isin(*_MISSING), "0").otherwise(_field(name))
+
+    values = {
+        "instrument": integer_field(F.col("instrument")),
+        "epoch": wall_clock_field(F.col("epoch")),
+        **{name: decimal_field(F.col(name)) for name in (*PRICES, "volume")},
+        "trades": count_field(F.col("trades")),
+    }
+    texts = {name: _field(name) if name == "epoch" else number(name) for name in BAR_COLUMNS}
+    has_columns = all_present(f"{name}_at" for name in BAR_COLUMNS)
+    fault = (
+        F.when(F.col("field_count").isNull(), "file_without_header")
+        .when(~has_columns, "file_lacks_column")
+        .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
+        .otherwise(_first_unreadable())
+    )
+    body = _with_header(lines).where((F.col("line_no") != 1) | ~has_columns)
+    return body.withColumns(texts).withColumns(values).select(*LINE, *BAR_COLUMNS, fault.alias("fault"))
+
+
+def lines_without_count(lines: DataFrame) -> DataFrame:
+    """The full-length lines whose trade count is missing, each with the number of such lines in its file."""
+    is_row = (F.col("line_no") != 1) & (F.size("fields") == F.col("field_count"))
+    missing = _with_header(lines).where(is_row & _field("trades").isin(*_MISSING)).select(*LINE)
+    per_file = missing.groupBy("file_name").agg(F.count("*").alias("missing_in_file"))
+    return join_lookup(missing, per_file, ["file_name"], spread="line_no")
+
+
+def parse_headerless(lines: DataFrame) -> DataFrame:
+    """Read files in the bar table's own layout. Every line gets the bar columns or a ``fault``."""
+    readers = {"instrument": integer_field, "epoch": time_field, "trades": integer_field}
+    values = {name: readers.get(name, decimal_field)(F.get("fields", place)) for place, name in enumerate(BAR_COLUMNS)}
+    fault = F.when(F.size("fields") != len(BAR_COLUMNS), "wrong_field_count").otherwise(_first_unreadable())
+    split = lines.withColumn("fields", F.split("line", ","))
+    return split.withColumns(values).select(*LINE, *BAR_COLUMNS, fault.alias("fault"))
+
+
+def _with_header(lines: DataFrame) -> DataFrame:
+    described = join_lookup(lines, headers(lines), ["file_name"], "left", spread="line_no")
+    return described.withColumn("fields", F.split("line", ","))
+
+
+def _field(name: str) -> Column:
+    return F.try_element_at("fields", F.col(f"{name}_at"))
+
+
+def _first_unreadable() -> Column:
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"bad_{name}") for name in BAR_COLUMNS))

@@ -1,0 +1,59 @@
+"""The input tables of one market data folder."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom import schemas
+from barloom.functions.numbers import null_non_finite
+from barloom.schemas import TableSpec
+
+
+@dataclass(frozen=True)
+class Market:
+    """A folder holding one Parquet file or directory ``<table>.parquet`` per input table.
+
+    Tables are read with their declared schemas. The named accessors turn NaN and infinities into null, as
+    the operators expect; ``raw`` leaves them as stored.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def raw(self, table: TableSpec) -> DataFrame:
+        """A table exactly as stored."""
+        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+
+    def exchanges(self) -> DataFrame:
+        """All exchanges."""
+        return self.raw(schemas.EXCHANGES)
+
+    def instruments(self) -> DataFrame:
+        """The catalog of instruments."""
+        return self.raw(schemas.INSTRUMENTS)
+
+    def history(self) -> DataFrame:
+        """Stored one-minute bars, unique by instrument and epoch."""
+        return null_non_finite(self.raw(schemas.HISTORY))
+
+    def feed(self) -> DataFrame:
+        """The log of one-minute bars as they were sent, with all versions and repeats."""
+        return null_non_finite(self.raw(schemas.FEED))
+
+    def ticks(self) -> DataFrame:
+        """The trade tape, with repeats."""
+        return null_non_finite(self.raw(schemas.TICKS))
+
+    def buckets(self) -> DataFrame:
+        """Stored volume-bucket bars."""
+        return null_non_finite(self.raw(schemas.BUCKETS))
+
+    def bucket_sizes(self) -> DataFrame:
+        """The volume per bucket (``threshold``) of every bucket size (``vpin``)."""
+        return null_non_finite(self.raw(schemas.BUCKET_SIZES)).withColumnRenamed("id", "vpin")
+
+    def edits(self) -> DataFrame:
+        """The log of inserts, updates and deletes asked of the stored bars, with repeats."""
+        return null_non_finite(self.raw(schemas.EDITS))

@@ -1,0 +1,36 @@
+"""Read text files as numbered lines, with large files split over many tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.operators.running import Order, with_row_number
+from barloom.session import hadoop_path
+
+
+def number_in_file_order(scan: DataFrame, keys: Sequence[str], file_rank: Column, name: str) -> DataFrame:
+    """Number the rows of a file scan per ``keys``: by ``file_rank``, then by their place in the file.
+
+    A split is always read in the same order, and only that order within a split is used.
+    """
+    placed = scan.withColumns(
+        {
+            "_split": F.struct(file_rank.alias("file"), F.col("_metadata.file_block_start").alias("start")),
+            "_row": F.monotonically_increasing_id(),
+        }
+    )
+    return with_row_number(placed, keys, Order(("_row",), (F.col("_split"),)), name).drop("_split", "_row")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file below ``folder``: its relative ``file_name``, ``line_no`` from 1 and ``line``."""
+    file_system, location = hadoop_path(spark, folder)
+    root = file_system.makeQualified(location).toUri().getPath().rstrip("/")
+    path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
+    name = F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
+    scan = spark.read.text(folder, recursiveFileLookup=True).withColumn("file_name", name)
+    numbered = number_in_file_order(scan, ["file_name"], F.lit(0), "line_no")
+    return numbered.select("file_name", "line_no", F.col("value").alias("line"))

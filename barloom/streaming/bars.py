@@ -1,0 +1,136 @@
+"""Streams that keep bar tables current."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import MINUTE, floor_time, seconds_of, shift_time
+from barloom.operators.resample import resample, with_resolutions
+from barloom.operators.ticks import time_bars, usable_trades
+from barloom.parameters import RESOLUTIONS, resolution_seconds
+from barloom.schemas import BAR_KEY, BAR_VALUES, FEED, ID, SYMBOL_KEY, TEXT, TICKS, TIME, keyed, reals, versioned
+from barloom.session import together
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import current_bars, instrument_bars, with_instruments
+from barloom.streaming.subscription import StreamJob, touched_bins
+
+
+class CurrentBars(StreamJob):
+    """The current version of every listed instrument's bars. Other messages go to ``unlisted``."""
+
+    name, source = "current_bars", FEED
+
+    def __init__(self, warehouse: Warehouse, instruments: DataFrame) -> None:
+        super().__init__(warehouse)
+        self.instruments = instruments
+        self.bars = warehouse.table(versioned(self.name, BAR_KEY, BAR_VALUES))
+        self.unlisted = warehouse.journal("reports/unlisted_messages")
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        together(
+            self.warehouse.spark,
+            lambda: self.bars.upsert(instrument_bars(batch, self.instruments), tag),
+            lambda: self.unlisted.append(with_instruments(batch, self.instruments, "left_anti"), tag),
+        )
+
+    def result(self) -> DataFrame:
+        return self.bars.read()
+
+
+class ResampledBars(StreamJob):
+    """Bars of every symbol at several resolutions.
+
+    A correction must replace the older version's share, so touched bins are rebuilt from current minutes.
+    """
+
+    name, source = "resampled_bars", FEED
+
+    def __init__(self, warehouse: Warehouse, resolutions: Collection[str] = tuple(RESOLUTIONS)) -> None:
+        super().__init__(warehouse)
+        self.resolutions = resolutions
+        self.longest = max(map(resolution_seconds, resolutions))
+        self.minutes = warehouse.table(versioned(f"state/{self.name}", SYMBOL_KEY, BAR_VALUES))
+        self.bars = warehouse.table(keyed(self.name, {"symbol": TEXT, "resolution": TEXT, "epoch": TIME}, BAR_VALUES))
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        arrived = self.minutes.upsert(current_bars(batch), tag)
+        minutes = self.minutes.read(touched_bins(arrived, ["symbol"], self.longest))
+        marked = minutes.join(arrived.select(*SYMBOL_KEY, F.lit(True).alias("arrived")), list(SYMBOL_KEY), "left")
+        changed = F.bool_or("arrived").alias("changed")
+        bars = resample(with_resolutions(marked, self.resolutions), ["symbol", "resolution"], seconds_of(), changed)
+        self.bars.upsert(bars.where("changed"), tag)
+
+    def result(self) -> DataFrame:
+        return self.bars.read()
+
+
+class TickBars(StreamJob):
+    """Bars from the trade tape. Trades are kept by id, so a late one reaches its bar and a repeat adds nothing."""
+
+    name, source = "tick_bars", TICKS
+
+    def __init__(self, warehouse: Warehouse, seconds: int = MINUTE) -> None:
+        super().__init__(warehouse)
+        self.seconds = seconds
+        trade_key = {"instrument": ID, "ts": TIME, "tick_id": ID}
+        self.trades = warehouse.table(keyed(f"state/{self.name}", trade_key, reals("price", "qty")))
+        self.bars = warehouse.table(keyed(self.name, BAR_KEY, BAR_VALUES))
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        arrived = self.trades.upsert(usable_trades(batch), tag)
+        trades = self.trades.read(touched_bins(arrived, ["instrument"], self.seconds, "ts"))
+        self.bars.upsert(time_bars(trades, self.seconds), tag)
+
+    def result(self) -> DataFrame:
+        return self.bars.read()
+
+
+class LatenessLimitedBars(StreamJob):
+    """Bars served live from punctual messages only; ``repair`` later brings in those that came too late.
+
+    A message is late if it was received more than ``limit`` seconds after its bin ended. That depends on the
+    message alone, not on which batch it came in.
+    """
+
+    name, source = "lateness_limited_bars", FEED
+
+    def __init__(self, warehouse: Warehouse, seconds: int = 5 * MINUTE, limit: int = 10 * MINUTE) -> None:
+        super().__init__(warehouse)
+        self.seconds, self.limit = seconds, limit
+        values = reals("close", "volume")
+        self.punctual = warehouse.table(versioned(f"state/{self.name}", SYMBOL_KEY, values))
+        self.late = warehouse.table(keyed("late_messages", {"msg_id": ID}, {**SYMBOL_KEY, **values}))
+        served = {**reals("live_close", "live_volume"), **values, "late_messages": "bigint"}
+        self.bars = warehouse.table(keyed(self.name, SYMBOL_KEY, served))
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        is_late = F.col("received_at") > shift_time(floor_time("epoch", self.seconds), self.seconds + self.limit)
+
+        def serve() -> None:
+            arrived = self.punctual.upsert(current_bars(batch.where(~is_late)), tag)
+            live = self._live_bars(self.punctual.read(touched_bins(arrived, ["symbol"], self.seconds)))
+            unrepaired = "live_close AS close", "live_volume AS volume", "0 AS late_messages"
+            self.bars.upsert(live.selectExpr("*", *unrepaired), tag)
+
+        late = batch.where(is_late).select(*self.late.spec.columns).distinct()
+        together(self.warehouse.spark, serve, lambda: self.late.upsert(late, tag))
+
+    def repair(self) -> DataFrame:
+        """A batch run, while the stream is stopped: rebuild every bin with a late message. Returns the result."""
+        late = self.late.read()
+        punctual = self.punctual.read(touched_bins(late, ["symbol"], self.seconds))
+        messages = punctual.withColumn("late", F.lit(0)).unionByName(late.withColumn("late", F.lit(1)))
+        minutes = current_bars(messages, ["symbol"], F.sum("late").alias("late"))
+        repaired = resample(minutes, ["symbol"], self.seconds, F.sum("late").alias("late_messages"))
+        self.bars.upsert(repaired.join(self._live_bars(punctual), list(SYMBOL_KEY), "left").fillna(0, "live_volume"))
+        return self.result()
+
+    def result(self) -> DataFrame:
+        return self.bars.read()
+
+    def _live_bars(self, punctual: DataFrame) -> DataFrame:
+        bars = resample(punctual, ["symbol"], self.seconds)
+        return bars.withColumnsRenamed({"close": "live_close", "volume": "live_volume"})

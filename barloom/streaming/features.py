@@ -1,0 +1,131 @@
+"""Streams that keep differenced closes, modes and premiums current while bars arrive late or are corrected."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import DAY, MINUTE, floor_time, shift_time
+from barloom.functions.numbers import all_present
+from barloom.operators.fracdiff import apply_filters, order_key, weights
+from barloom.operators.joins import join_lookup
+from barloom.operators.pairs import PAIR, exact_pairs, legs
+from barloom.operators.premium import align_legs
+from barloom.operators.resample import latest, resample, with_resolutions
+from barloom.operators.selection import only_instruments
+from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, Parameters
+from barloom.plans.instrument_flow import differenced_rows, mode_rows, recent_bars
+from barloom.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
+    FEED,
+    MODES,
+    PAIR_KEY,
+    PRICES,
+    SYMBOL_KEY,
+    TIME,
+    keyed,
+    reals,
+    versioned,
+)
+from barloom.session import materialize, together
+from barloom.sinks.keyed_table import DELETED
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import current_bars, instrument_bars
+from barloom.streaming.subscription import StreamJob, touched_bins, within_range
+
+
+class DifferencedCloses(StreamJob):
+    """Every symbol's differenced one-minute close.
+
+    A batch redoes each symbol from its earliest touched minute on. That takes the minutes of the days which
+    the filter reaches into, and from before them only the last close, which a table of daily closes supplies.
+    """
+
+    name, source = "differenced_closes", FEED
+
+    def __init__(self, warehouse: Warehouse, fdim: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH) -> None:
+        super().__init__(warehouse)
+        self.taps = weights(fdim, thresh)
+        self.closes = warehouse.table(versioned(f"state/{self.name}", SYMBOL_KEY, reals("close")))
+        self.daily = warehouse.table(keyed(f"state/{self.name}_daily", SYMBOL_KEY, reals("close")))
+        self.differenced = warehouse.table(keyed(self.name, SYMBOL_KEY, reals("ffd_close")))
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        arrived = self.closes.upsert(current_bars(batch), tag)
+        changed_from = floor_time(F.min("epoch"), MINUTE)
+        spans = arrived.groupBy("symbol").agg(
+            changed_from.alias("changed_from"),
+            floor_time(shift_time(changed_from, -len(self.taps) * MINUTE), DAY).alias("read_from"),
+        )
+        is_read = F.col("epoch") >= F.col("read_from")
+        recent = within_range("epoch", spans, F.col("read_from"))
+        bars = self.closes.read(lambda rows: join_lookup(rows.where(recent), spans, ["symbol"]).where(is_read))
+        minutes = materialize(resample(bars, ["symbol"], MINUTE))
+        openings = (
+            join_lookup(self.daily.read(), spans, ["symbol"])
+            .where(~is_read)
+            .groupBy("symbol", "read_from")
+            .agg(latest("close").alias("close"))
+            .select("symbol", shift_time("read_from", -MINUTE).alias("epoch"), "close")
+        )
+        filtered = apply_filters(minutes.unionByName(openings), ["symbol"], MINUTE, {"ffd_close": ("close", self.taps)})
+        redone = join_lookup(filtered, spans, ["symbol"]).where(F.col("epoch") >= F.col("changed_from"))
+        together(
+            self.warehouse.spark,
+            lambda: self.differenced.change(redone.withColumn(DELETED, F.col("ffd_close").isNull()), tag),
+            lambda: self.daily.upsert(resample(minutes, ["symbol"], DAY), tag),
+        )
+
+    def result(self) -> DataFrame:
+        return self.differenced.read()
+
+
+class LivePremiums(StreamJob):
+    """Every exactly named pair's one-minute premium. Either leg may come first, by any delay."""
+
+    name, source = "live_premiums", FEED
+
+    def __init__(self, warehouse: Warehouse, instruments: DataFrame) -> None:
+        super().__init__(warehouse)
+        symbols = instruments.selectExpr("id AS instrument", "name AS symbol")
+        self.legs = materialize(legs(exact_pairs(instruments)).join(symbols, "instrument"))
+        self.closes = warehouse.table(versioned(f"state/{self.name}", {**PAIR_KEY, **BAR_KEY}, reals("close")))
+        self.premiums = warehouse.table(keyed(self.name, {**PAIR_KEY, "epoch": TIME}, reals("premium_index")))
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        messages = join_lookup(batch, self.legs, ["symbol"], spread="msg_id")
+        arrived = self.closes.upsert(current_bars(messages, [*PAIR, "instrument"]), tag)
+        aligned = align_legs(with_resolutions(self.closes.read(touched_bins(arrived, PAIR, MINUTE)), ["1Min"]))
+        self.premiums.change(aligned.withColumn(DELETED, F.col("premium_index").isNull()), tag)
+
+    def result(self) -> DataFrame:
+        return self.premiums.read()
+
+
+class ModeRefresh(StreamJob):
+    """The wide mode table, for which each batch decomposes the lookback of the instruments it touches anew.
+
+    Rows that have left the lookback keep their last values. A row whose bar loses a price is deleted.
+    """
+
+    name, source = "mode_refresh", FEED
+
+    def __init__(self, warehouse: Warehouse, instruments: DataFrame, parameters: Parameters = Parameters()) -> None:
+        super().__init__(warehouse)
+        self.instruments, self.parameters = instruments, parameters
+        self.minutes = warehouse.table(versioned(f"state/{self.name}", BAR_KEY, BAR_VALUES))
+        self.modes = warehouse.table(MODES)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        touched = self.minutes.upsert(instrument_bars(batch, self.instruments), tag).select("instrument").distinct()
+        minutes = self.minutes.read(lambda rows: only_instruments(rows, touched))
+        bars = materialize(recent_bars(minutes, self.parameters))
+        differenced = materialize(differenced_rows(bars, self.parameters).select(*MODES.key, "close"))
+        withdrawn = bars.where(~all_present(PRICES)).withColumn("fdim", order_key(self.parameters.fdim))
+        deletions = withdrawn.select(*MODES.key, F.lit(True).alias(DELETED))
+        fresh = mode_rows(differenced, self.parameters.max_modes)
+        self.modes.change(fresh.unionByName(deletions, allowMissingColumns=True), tag)
+
+    def result(self) -> DataFrame:
+        return self.modes.read()

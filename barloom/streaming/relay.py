@@ -1,0 +1,72 @@
+"""Streams that pass each message or change on to subscribers exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.operators.edits import APPLIED, DELETE
+from barloom.plans.bar_edits import replay_edits
+from barloom.schemas import BAR_KEY, EDITS, FEED, ID, TEXT, keyed, reals
+from barloom.sinks.messages import with_message
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import with_instruments
+from barloom.sources.market import Market
+from barloom.streaming.subscription import StreamJob, within_range
+
+RELAYED = keyed(
+    "channels/feed", {"msg_id": ID, "instrument": ID}, {"channel": TEXT, "epoch_text": TEXT, "payload": TEXT}
+)
+NOTIFICATIONS = keyed("notifications", {"edit_id": ID}, {"op": TEXT, **BAR_KEY, **reals("old_close", "new_close")})
+
+# Called with a batch's notifications and its tag, which is the same if the batch is handed over again.
+Subscriber = Callable[[DataFrame, str], object]
+
+
+class FeedRelay(StreamJob):
+    """Every version of every listed bar as a JSON message, on the channel of its symbol.
+
+    The folder of relayed messages is also the record of what was sent, so one write both publishes a batch
+    and keeps its repeats from being sent again.
+    """
+
+    name, source = "feed_relay", FEED
+
+    def __init__(self, warehouse: Warehouse, instruments: DataFrame) -> None:
+        super().__init__(warehouse)
+        self.instruments = instruments
+        self.relayed = warehouse.journal(RELAYED.name)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        sent = self.result().where(within_range("msg_id", batch, F.col("msg_id"), F.col("msg_id")))
+        new = with_instruments(batch.distinct().join(sent.select("msg_id"), "msg_id", "left_anti"), self.instruments)
+        self.relayed.append(with_message(new).withColumnRenamed("symbol", "channel").select(*RELAYED.columns), tag)
+
+    def result(self) -> DataFrame:
+        return self.relayed.read(RELAYED.ddl)
+
+
+class EditSubscription(StreamJob):
+    """Applies edits that arrive in ``edit_id`` order, and tells subscribers of each one that takes effect.
+
+    The first subscriber is always the ``notifications`` journal, which stores them.
+    """
+
+    name, source = "edit_subscription", EDITS
+
+    def __init__(self, warehouse: Warehouse, market: Market, *subscribers: Subscriber) -> None:
+        super().__init__(warehouse)
+        self.market = market
+        self.notifications = warehouse.journal(NOTIFICATIONS.name)
+        self.subscribers = (self.notifications.append, *subscribers)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        applied = replay_edits(self.market, self.warehouse, batch, tag).where(F.col("outcome") == APPLIED)
+        changes = applied.withColumn("new_close", F.when(F.col("op") != DELETE, F.col("close")))
+        for notify in self.subscribers:
+            notify(changes.select(*NOTIFICATIONS.columns), tag)
+
+    def result(self) -> DataFrame:
+        return self.notifications.read(NOTIFICATIONS.ddl)
