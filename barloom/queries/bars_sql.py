@@ -1,0 +1,96 @@
+"""The results of ``bars`` in SQL."""
+
+from barloom.queries.shared_sql import (
+    BUCKETS,
+    CURRENT,
+    HAS_PRICES,
+    HISTORY,
+    PRICE_NAMES,
+    SIZES,
+    TRADES,
+    VALUES,
+    at_all_resolutions,
+    micros,
+    on_calendar,
+    resampled,
+)
+
+RESAMPLE_FEED = f"SELECT * FROM {resampled(CURRENT, 3600, 'symbol')}"
+
+RESAMPLE_WITH_GAPS = f"""
+SELECT instrument, epoch, open, high, low, close, coalesce(volume, 0) AS volume, coalesce(trades, 0) AS trades,
+       bar_count IS NULL AS is_gap
+FROM {on_calendar(resampled(HISTORY, 900), 900)}"""
+
+FORWARD_FILL_BARS = f"""
+SELECT instrument, epoch, {", ".join(f"last_value({name} IGNORE NULLS) OVER series AS {name}" for name in PRICE_NAMES)},
+       coalesce(volume, 0) AS volume, coalesce(trades, 0) AS trades,
+       date_diff('minute', max(epoch) FILTER (c.close IS NOT NULL) OVER series, epoch) AS close_age
+FROM {on_calendar(resampled(HISTORY, 60), 60)} c WINDOW series AS (PARTITION BY instrument ORDER BY epoch)"""
+
+BARS_ALL_RESOLUTIONS = f"SELECT instrument, resolution, epoch, {VALUES} FROM {at_all_resolutions(HISTORY)}"
+
+_TRADE_PRICES = """first(price ORDER BY ts, tick_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, tick_id) AS close"""
+
+TICK_BARS = f"""
+SELECT instrument, date_trunc('minute', ts) AS epoch, {_TRADE_PRICES}, sum(qty) AS volume, count(*) AS trades
+FROM {TRADES} GROUP BY ALL"""
+
+
+def _end_to_end(rows: str, order: str, price: str, volume: str) -> str:
+    series = f"WINDOW series AS (PARTITION BY instrument ORDER BY {order})"
+    return f"""(
+        SELECT *, sum(amount) OVER series - amount AS earlier,
+               coalesce(last_value(nullif(move, 0) IGNORE NULLS) OVER series, 1) > 0 AS buys
+        FROM (SELECT *, {micros(volume)} AS amount, {price} - lag({price}) OVER series AS move FROM {rows} {series})
+        {series})"""
+
+
+TICK_VOLUME_BARS = f"""
+WITH spread AS (
+    SELECT *, unnest(generate_series(CAST(earlier // micros AS BIGINT), CAST((earlier + amount) // micros AS BIGINT)))
+        AS bucket_no
+    FROM {_end_to_end(TRADES, "ts, tick_id", "price", "qty")}, {SIZES}),
+pieces AS (
+    SELECT *, least(earlier + amount, (bucket_no + 1) * micros) - greatest(earlier, bucket_no * micros) AS piece
+    FROM spread)
+SELECT instrument, vpin, bucket_no, max(ts) AS epoch, {_TRADE_PRICES},
+       sum(if(buys, piece, 0)) / 1e6 AS buy_volume, sum(if(buys, 0, piece)) / 1e6 AS sell_volume,
+       sum(piece / amount) AS trades
+FROM pieces WHERE piece > 0 GROUP BY instrument, vpin, bucket_no, micros HAVING sum(piece) = micros"""
+
+_TRADED_BARS = f"(SELECT * FROM {HISTORY} WHERE {HAS_PRICES} AND volume > 0)"
+
+VOLUME_BAR_LOAD = f"""
+WITH built AS (
+    SELECT instrument, vpin, max(epoch) AS epoch, first(open ORDER BY epoch) AS open, max(high) AS high,
+           min(low) AS low, last(close ORDER BY epoch) AS close, sum(amount) / 1e6 AS volume,
+           sum(if(buys, amount, 0)) / 1e6 AS buy_volume, sum(if(buys, 0, amount)) / 1e6 AS sell_volume,
+           CAST(sum(trades) AS DOUBLE) AS trades
+    FROM {_end_to_end(_TRADED_BARS, "epoch", "close", "volume")}, {SIZES}
+    GROUP BY instrument, vpin, earlier // micros)
+SELECT *, false AS inserted FROM {BUCKETS}
+UNION ALL
+SELECT *, true FROM built ANTI JOIN vpin_ohlcv USING (instrument, vpin, epoch)"""
+
+ORDER_FLOW_TOXICITY = f"""
+SELECT instrument, vpin, epoch, buy_volume - sell_volume AS imbalance,
+       CASE WHEN count(*) OVER recent = 50
+            THEN sum(abs(buy_volume - sell_volume)) OVER recent / nullif(sum(buy_volume + sell_volume) OVER recent, 0)
+       END AS toxicity
+FROM {BUCKETS} WHERE buy_volume >= 0 AND sell_volume >= 0
+WINDOW recent AS (PARTITION BY instrument, vpin ORDER BY epoch ROWS 49 PRECEDING)"""
+
+
+def _latest_ticks(usable: str) -> str:
+    return f"""(
+        SELECT * FROM ticks WHERE {usable}
+        QUALIFY row_number() OVER (PARTITION BY instrument, ts ORDER BY tick_id DESC) = 1)"""
+
+
+BUCKET_QUOTES = f"""
+SELECT b.instrument, vpin, epoch, t.price AS last_price, t.ts AS last_ts, q.bid, q.ask, q.ts AS quote_ts
+FROM vpin_ohlcv b
+ASOF LEFT JOIN {_latest_ticks("isfinite(price)")} t ON t.instrument = b.instrument AND t.ts <= epoch
+ASOF LEFT JOIN {_latest_ticks("isfinite(bid) AND isfinite(ask)")} q ON q.instrument = b.instrument AND q.ts <= epoch"""

@@ -1,0 +1,54 @@
+"""The results of ``differencing`` in SQL, and the inputs of those that fit regressions."""
+
+from barloom.queries.shared_sql import HISTORY, LISTED, VALUES, differenced, resampled, weights
+
+_REQUESTED = """(
+    SELECT * FROM (SELECT coalesce(fdim, 0.3) AS fdim, coalesce(thresh, 0.0001) AS thresh FROM run_requests)
+    WHERE fdim BETWEEN 0 AND 2 AND thresh BETWEEN 1e-6 AND 1)"""
+
+FFD_WEIGHTS = f"SELECT * FROM {weights(_REQUESTED)}"
+
+FFD_BARS = f"SELECT instrument, '1Min' AS resolution, fdim, epoch, {VALUES} FROM {differenced(HISTORY, 60)}"
+
+DIFFERENCED_CLOSES = differenced(HISTORY, 60, ["close"])
+
+FFD_LONG_MEMORY = f"""
+SELECT instrument, epoch, b.close, wide.close AS ffd_long, usual.close AS ffd_default
+FROM {differenced(HISTORY, 60, ["close"], thresh=1e-5)} wide
+JOIN {DIFFERENCED_CLOSES} usual USING (instrument, epoch) JOIN {resampled(HISTORY, 60)} b USING (instrument, epoch)"""
+
+
+def _correlation(x: str, y: str) -> str:
+    """Null if either side is constant, but for the float error of a sum whose order is open."""
+    varies = " AND ".join(f"max({side}) - min({side}) > 1e-13 * max(abs({side}))" for side in (x, y))
+    return f"CASE WHEN {varies} THEN corr({x}, {y}) END"
+
+
+FFD_ORDER_SWEEP = f"""
+SELECT instrument, fdim, count(*) AS row_count, avg(d.close) AS mean_value, stddev_samp(d.close) AS std_value,
+       {_correlation("d.close", "b.close")} AS memory
+FROM {differenced(HISTORY, 300, ["close"], [step / 10 for step in range(11)], 0.01)} d
+JOIN {resampled(HISTORY, 300)} b USING (instrument, epoch) GROUP BY instrument, fdim HAVING count(*) >= 3"""
+
+CLOSES_BY_ORDER = differenced(HISTORY, 300, ["close"], [step / 20 for step in range(21)], 0.01)
+
+
+def _with_bin_end(seconds: int) -> str:
+    rows = differenced(HISTORY, seconds, ["close"], thresh=0.01)
+    return f"(SELECT *, epoch + to_seconds({seconds}) AS bin_end FROM {rows})"
+
+
+MULTI_RESOLUTION_ALIGNMENT = f"""
+SELECT m.instrument, m.epoch, m.close AS ffd_5min, h.close AS ffd_1h, q.close AS ffd_4h
+FROM {_with_bin_end(300)} m
+ASOF LEFT JOIN {_with_bin_end(3600)} h ON h.instrument = m.instrument AND h.bin_end <= m.bin_end
+ASOF LEFT JOIN {_with_bin_end(14400)} q ON q.instrument = m.instrument AND q.bin_end <= m.bin_end"""
+
+FFD_CORRELATIONS = f"""
+WITH hourly AS MATERIALIZED (
+    SELECT d.*, exchange_id
+    FROM {differenced(LISTED, 3600, ["close"], thresh=0.01)} d JOIN instruments i ON i.id = d.instrument)
+SELECT a.instrument AS instrument_a, b.instrument AS instrument_b, exchange_id, count(*) AS hour_count,
+       {_correlation("a.close", "b.close")} AS correlation
+FROM hourly a JOIN hourly b USING (exchange_id, epoch) WHERE a.instrument < b.instrument
+GROUP BY ALL HAVING count(*) >= 3"""

@@ -1,0 +1,87 @@
+"""The results of ``files`` in SQL. The spelling of JSON numbers is open, so messages are tested by reading them."""
+
+from barloom.queries.shared_sql import BUCKETS, FEED, LISTED, PRICE_NAMES, VALUE_NAMES, VALUES, iso_text, listed
+
+_COLUMNS = ("instrument", "epoch", *VALUE_NAMES)
+_ALL_READ = " AND ".join(f"{name} IS NOT NULL" for name in _COLUMNS)
+_CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def _integer(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def _decimal(text: str) -> str:
+    pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    value = f"TRY_CAST({text} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+
+
+def _field(name: str) -> str:
+    return f"fields[list_position(header, '{name}')]"
+
+
+def _number(name: str) -> str:
+    return f"if({_field(name)} IN ('', 'NaN'), '0', {_field(name)})"
+
+
+def _zero_filled(*names: str) -> str:
+    return ", ".join(f"coalesce({name}, 0) AS {name}" for name in names)
+
+
+_DUMP_ROWS = """(
+    SELECT file_name, line_no, line, string_split(line, ',') AS fields, header
+    FROM dump_lines JOIN (
+        SELECT file_name, [if(name = 'number', 'trades', name) FOR name IN string_split(lower(line), ',')] AS header
+        FROM dump_lines WHERE line_no = 1) USING (file_name)
+    WHERE line_no <> 1 AND len(string_split(line, ',')) = len(header))"""
+
+CSV_CONVERT = f"""
+WITH parsed AS (
+    SELECT file_name, line_no, {_integer(_number("instrument"))} AS instrument,
+           CASE WHEN regexp_full_match({_field("epoch")}, '{_DATE}[ T]{_CLOCK}(Z|[+-][0-9][0-9]:[0-9][0-9])?')
+                THEN TRY_CAST(left({_field("epoch")}, 19) AS TIMESTAMP) END AS epoch,
+           {", ".join(f"{_decimal(_number(name))} AS {name}" for name in (*PRICE_NAMES, "volume"))},
+           CASE WHEN {_decimal(_number("trades"))} IS NOT NULL
+                THEN TRY_CAST(trunc(TRY_CAST({_number("trades")} AS DECIMAL(38, 18))) AS BIGINT) END AS trades
+    FROM {_DUMP_ROWS})
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY epoch, line_no) AS seq, instrument, epoch, {VALUES}
+FROM parsed WHERE {_ALL_READ}"""
+
+CSV_MISSING_COUNTS = f"""
+SELECT file_name, line_no, line, count(*) OVER (PARTITION BY file_name) AS missing_in_file
+FROM {_DUMP_ROWS} WHERE {_field("trades")} IN ('', 'NaN')"""
+
+CSV_BULK_LOAD = f"""
+WITH parsed AS (
+    SELECT file_name, len(fields) AS field_count, {_integer("fields[1]")} AS instrument,
+           CASE WHEN regexp_full_match(fields[2], '{_DATE} {_CLOCK}') THEN TRY_CAST(fields[2] AS TIMESTAMP) END AS epoch,
+           {", ".join(f"{_decimal(f'fields[{at}]')} AS {name}" for at, name in enumerate(VALUE_NAMES[:5], 3))},
+           {_integer("fields[8]")} AS trades
+    FROM (SELECT file_name, string_split(line, ',') AS fields FROM load_lines)),
+formed AS (SELECT *, field_count = 8 AND {_ALL_READ} AS sound FROM parsed),
+judged AS (
+    SELECT *, count(*) FILTER (sound) OVER (PARTITION BY instrument, epoch) > 1
+           OR EXISTS (SELECT 1 FROM ohlcvt h WHERE h.instrument = l.instrument AND h.epoch = l.epoch) AS clashes
+    FROM formed l),
+files AS (
+    SELECT file_name, count(*) AS line_count, count(*) FILTER (NOT sound) AS malformed,
+           count(*) FILTER (sound AND instrument NOT IN (SELECT id FROM instruments)) AS unknown_instruments,
+           count(*) FILTER (sound AND clashes) AS key_clashes, sum(volume) AS all_volume
+    FROM judged GROUP BY file_name)
+SELECT * EXCLUDE (all_volume), malformed + unknown_instruments + key_clashes = 0 AS loaded,
+       if(loaded, line_count, 0) AS rows_added, if(loaded, all_volume, 0) AS volume_added
+FROM files"""
+
+BAR_DUMP_EXPORT = f"""
+SELECT instrument, row_number() OVER (PARTITION BY instrument ORDER BY epoch) - 1 AS seq, epoch,
+       {_zero_filled(*VALUE_NAMES)}
+FROM {LISTED} QUALIFY seq > 0"""
+
+BUCKET_DUMP_EXPORT = f"""
+SELECT instrument, vpin, epoch, {_zero_filled(*PRICE_NAMES, "volume", "buy_volume", "sell_volume", "trades")},
+       row_number() OVER (PARTITION BY instrument, vpin ORDER BY epoch) AS seq
+FROM {BUCKETS}"""
+
+APPEND_BAR_DOCUMENTS = f"SELECT instrument, {iso_text('epoch')} AS epoch_text, {VALUES} FROM {listed(FEED)}"

@@ -1,0 +1,136 @@
+"""The results of ``flows`` in SQL. Where a job also decomposes, the statement leaves out the mode columns."""
+
+from barloom.queries.shared_sql import (
+    CURRENT,
+    FEED,
+    HAS_PRICES,
+    HISTORY,
+    LISTED,
+    PAIR,
+    PRICE_NAMES,
+    RESOLUTIONS,
+    VALUES,
+    at_all_resolutions,
+    current,
+    differenced,
+    last_load,
+    listed,
+    newest,
+    paired,
+    resampled,
+    weights,
+)
+
+_LAST_WEEK = newest(LISTED, "instrument", 10_080)
+
+FEED_FLOW_BARS = f"""
+SELECT instrument, epoch, b.open, b.high, b.low, b.close, d.close AS ffd_close
+FROM (SELECT * FROM {resampled(_LAST_WEEK, 60)} WHERE {HAS_PRICES}) b
+LEFT JOIN {differenced(_LAST_WEEK, 60, PRICE_NAMES)} d USING (instrument, epoch)"""
+
+HISTORY_FLOW_DIFFERENCES = f"""
+SELECT instrument, '5Min' AS resolution, fdim, epoch, {VALUES} FROM {differenced(HISTORY, 300)}"""
+
+_FIVE_WEEKS = newest(LISTED, "instrument", 50_400)
+
+PAIR_FLOW = f"""
+WITH legs AS MATERIALIZED {differenced(_FIVE_WEEKS, 300, PRICE_NAMES)}
+SELECT {PAIR}, '5Min' AS resolution, p.epoch, premium_index, s.close AS spot_ffd_close, f.close AS futures_ffd_close
+FROM {paired(resampled(_FIVE_WEEKS, 300))} p
+LEFT JOIN legs s ON s.instrument = spot_instrument AND s.epoch = p.epoch
+LEFT JOIN legs f ON f.instrument = futures_instrument AND f.epoch = p.epoch"""
+
+REQUEST_INTAKE = f"""
+WITH filled AS (
+    SELECT request_id, inst, bin_seconds, coalesce(source, 'market_store') AS source,
+           coalesce(thresh, 0.0001) AS thresh, coalesce(fdim, 0.3) AS fdim, coalesce(max_imfs, 16) AS max_imfs,
+           coalesce(backoff_ticks, 10080) AS backoff_ticks
+    FROM run_requests LEFT JOIN {RESOLUTIONS} USING (resolution)),
+judged AS (
+    SELECT *, CASE
+        WHEN bin_seconds IS NULL THEN 'bad_resolution'
+        WHEN coalesce(len(inst), 0) = 0 THEN 'no_instruments'
+        WHEN len(inst) > 2 THEN 'too_many'
+        WHEN inst[1].id IS NULL OR inst[1].name IS NULL OR inst[-1].id IS NULL OR inst[-1].name IS NULL
+            THEN 'bad_instrument'
+        WHEN source NOT IN ('market_store', 'postgres') THEN 'bad_source'
+        WHEN thresh NOT BETWEEN 1e-6 AND 1 OR fdim NOT BETWEEN 0 AND 2 OR max_imfs < 1
+            OR backoff_ticks NOT BETWEEN 1 AND 1000000000 THEN 'bad_parameter'
+        ELSE 'ok' END AS status
+    FROM filled),
+accepted AS (
+    SELECT request_id, inst[1].id AS primary_id, inst[2].id AS secondary_id, bin_seconds, source, thresh, fdim,
+           CAST(least(max_imfs, 16) AS INTEGER) AS max_imfs, backoff_ticks,
+           backoff_ticks * bin_seconds // 60 AS lookback_bars
+    FROM judged WHERE status = 'ok')
+SELECT * FROM (SELECT request_id, status FROM judged) LEFT JOIN accepted USING (request_id)"""
+
+
+def _with_first_full_bin(bars: str, keys: str) -> str:
+    firsts = ", ".join(f"min(epoch) FILTER ({name} IS NOT NULL) OVER (PARTITION BY {keys})" for name in PRICE_NAMES)
+    return f"(SELECT *, greatest({firsts}) AS priced_since FROM {bars})"
+
+
+_VIEW = "id, name, source, bin_seconds, lookback_bars"
+
+REQUEST_BATCH_RUN = f"""
+WITH accepted AS MATERIALIZED (
+    SELECT i.*, r.inst FROM ({REQUEST_INTAKE}) i JOIN run_requests r USING (request_id) WHERE status = 'ok'),
+legs AS MATERIALIZED (
+    SELECT a.*, leg, inst[leg].id AS id, inst[leg].name AS name, weight_count
+    FROM accepted a JOIN (VALUES (1), (2)) AS places(leg) ON leg <= len(inst)
+    JOIN (SELECT DISTINCT fdim, thresh, weight_count FROM {weights("accepted")}) USING (fdim, thresh)),
+wanted AS (SELECT DISTINCT {_VIEW} FROM legs WHERE id IN (SELECT id FROM instruments)),
+minute_bars AS (
+    SELECT w.*, epoch, {VALUES} FROM wanted w JOIN {HISTORY} h ON h.instrument = w.id WHERE source = 'postgres'
+    UNION ALL
+    SELECT w.*, epoch, {VALUES} FROM wanted w JOIN {CURRENT} f ON f.symbol = w.name WHERE source = 'market_store'
+    QUALIFY row_number() OVER (PARTITION BY {_VIEW} ORDER BY epoch DESC) <= lookback_bars),
+bins AS MATERIALIZED {_with_first_full_bin(resampled("minute_bars", "bin_seconds", _VIEW), _VIEW)},
+counted AS (
+    SELECT {_VIEW}, weight_count, count(*) FILTER ({HAS_PRICES}) AS bar_rows,
+           count(*) FILTER ({HAS_PRICES} AND epoch >= priced_since + to_seconds((weight_count - 1) * bin_seconds))
+               AS ffd_rows
+    FROM bins JOIN (SELECT DISTINCT {_VIEW}, weight_count FROM legs) USING ({_VIEW}) GROUP BY ALL),
+premiums AS (
+    SELECT a.inst, a.source, a.bin_seconds, a.lookback_bars, 2 AS leg, count(*) AS premium_rows
+    FROM (SELECT DISTINCT inst, source, bin_seconds, lookback_bars FROM accepted) a
+    JOIN bins s ON (s.id, s.name, s.source, s.bin_seconds, s.lookback_bars)
+        = (inst[1].id, inst[1].name, a.source, a.bin_seconds, a.lookback_bars)
+    JOIN bins f ON (f.id, f.name, f.source, f.bin_seconds, f.lookback_bars, f.epoch)
+        = (inst[2].id, inst[2].name, a.source, a.bin_seconds, a.lookback_bars, s.epoch)
+    WHERE starts_with(f.name, s.name) AND ends_with(f.name, '.P') AND s.close <> 0 AND f.close IS NOT NULL
+    GROUP BY ALL)
+SELECT request_id, leg,
+       CASE WHEN id NOT IN (SELECT id FROM instruments) THEN 'unknown_instrument'
+            WHEN counted.bar_rows IS NULL THEN 'no_data' ELSE 'done' END AS status,
+       coalesce(counted.bar_rows, 0) AS bar_rows, coalesce(counted.ffd_rows, 0) AS ffd_rows,
+       if(counted.ffd_rows >= 2, counted.ffd_rows, 0) AS emd_rows, coalesce(premiums.premium_rows, 0) AS premium_rows
+FROM legs LEFT JOIN counted USING ({_VIEW}, weight_count)
+LEFT JOIN premiums USING (inst, source, bin_seconds, lookback_bars, leg)"""
+
+UNIVERSE_BACKFILL = f"""
+WITH bins AS MATERIALIZED (
+    SELECT *, CASE WHEN {HAS_PRICES} AND epoch >= priced_since + to_seconds(387 * bin_seconds) THEN epoch END AS kept
+    FROM {_with_first_full_bin(at_all_resolutions(HISTORY), "instrument, resolution")}),
+counted AS (
+    SELECT instrument, resolution, count(*) FILTER ({HAS_PRICES}) AS bar_rows, count(kept) AS ffd_rows,
+           if(count(kept) >= 2, count(kept), 0) AS emd_rows,
+           count(kept) / nullif(date_diff('second', min(kept), max(kept)), 0) AS sample_rate
+    FROM bins GROUP BY ALL),
+premiums AS (
+    SELECT futures_instrument AS instrument, resolution, count(*) AS premium_rows
+    FROM {paired("bins", "resolution, epoch")} GROUP BY ALL)
+SELECT counted.*, coalesce(premiums.premium_rows, 0) AS premium_rows
+FROM counted LEFT JOIN premiums USING (instrument, resolution)"""
+
+
+def _refresh(feed: str) -> str:
+    return differenced(newest(listed(current(feed)), "instrument", 1_440), 60, PRICE_NAMES)
+
+
+_EARLY_FEED = f"(SELECT * FROM {FEED} WHERE received_at <= (SELECT max(received_at) - INTERVAL 12 HOUR FROM feed_bars))"
+
+SCHEDULED_REFRESH_RESTART = f"""
+SELECT instrument, epoch, close AS ffd_close, run_no
+FROM {last_load("instrument, epoch", _refresh(_EARLY_FEED), _refresh(FEED), name="run_no")}"""

@@ -1,0 +1,68 @@
+"""The results of ``premiums`` in SQL, and the inputs of those that are estimates or models."""
+
+from barloom.queries.shared_sql import HISTORY, PAIR, at_all_resolutions, paired, resampled
+
+PREMIUM_INDEX = f"""
+SELECT {PAIR}, resolution, epoch, premium_index FROM {paired(at_all_resolutions(HISTORY), "resolution, epoch")}"""
+
+PAIR_VALIDATION = """
+SELECT spot_name, futures_name,
+       CASE WHEN NOT starts_with(futures_name, spot_name) THEN 'wrong_prefix'
+            WHEN NOT ends_with(futures_name, '.P') THEN 'wrong_suffix' ELSE 'valid' END AS verdict,
+       count(*) AS request_count
+FROM (SELECT inst[1].name AS spot_name, inst[2].name AS futures_name FROM run_requests WHERE len(inst) = 2)
+WHERE spot_name IS NOT NULL AND futures_name IS NOT NULL GROUP BY ALL"""
+
+PAIR_DISCOVERY = """
+WITH accepted AS MATERIALIZED (
+    SELECT s.id AS spot_instrument, f.id AS futures_instrument, f.name = s.name || '.P' AS exact_name,
+           f.exchange_id = s.exchange_id AS same_exchange
+    FROM instruments s JOIN instruments f ON starts_with(f.name, s.name) AND ends_with(f.name, '.P') AND f.id <> s.id)
+SELECT a.*, count(f.epoch) AS shared_epochs
+FROM accepted a LEFT JOIN ohlcvt s ON s.instrument = spot_instrument
+LEFT JOIN ohlcvt f ON f.instrument = futures_instrument AND f.epoch = s.epoch GROUP BY ALL"""
+
+MINUTE_PREMIUMS = f"(SELECT * FROM {paired(resampled(HISTORY, 60))} WHERE spot_close > 0 AND futures_close > 0)"
+
+PREMIUM_DAILY_SUMMARY = f"""
+WITH dated AS (SELECT *, CAST(epoch AS DATE) AS bar_date FROM {MINUTE_PREMIUMS}),
+discounts AS (
+    SELECT *, epoch - to_minutes(row_number() OVER (PARTITION BY {PAIR}, bar_date ORDER BY epoch)) AS run
+    FROM dated WHERE premium_index < 0),
+runs AS (SELECT {PAIR}, bar_date, count(*) AS run_length FROM discounts GROUP BY {PAIR}, bar_date, run)
+SELECT {PAIR}, bar_date, count(*) AS minute_count, first(premium_index ORDER BY epoch) AS first_premium,
+       last(premium_index ORDER BY epoch) AS last_premium, min(premium_index) AS min_premium,
+       max(premium_index) AS max_premium, avg(premium_index) AS mean_premium,
+       count(*) FILTER (premium_index < 0) AS discount_minutes, coalesce(max(longest), 0) AS longest_discount
+FROM dated LEFT JOIN (SELECT {PAIR}, bar_date, max(run_length) AS longest FROM runs GROUP BY ALL)
+USING ({PAIR}, bar_date) GROUP BY ALL"""
+
+PREMIUM_ZSCORE = f"""
+SELECT {PAIR}, epoch, premium_index, count(*) OVER past AS window_count,
+       CASE WHEN count(*) OVER past >= 30 AND min(premium_index) OVER past < max(premium_index) OVER past
+            THEN (premium_index - avg(premium_index) OVER past) / stddev_samp(premium_index) OVER past END AS zscore
+FROM {MINUTE_PREMIUMS}
+WINDOW past AS (
+    PARTITION BY {PAIR} ORDER BY epoch RANGE BETWEEN INTERVAL 1440 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING)"""
+
+
+def _shifted(minutes: int) -> str:
+    return f"(SELECT * REPLACE (epoch + to_minutes({minutes}) AS epoch) FROM {MINUTE_PREMIUMS})"
+
+
+PREMIUM_REVERSION_FIT = f"""
+WITH examples AS (
+    SELECT {PAIR}, own.premium_index AS y, earlier.premium_index AS x
+    FROM {MINUTE_PREMIUMS} own JOIN {_shifted(1)} earlier USING ({PAIR}, epoch))
+SELECT {PAIR}, count(*) AS example_count, CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN slope > 0 AND slope < 1 THEN ln(0.5) / ln(slope) END AS half_life_minutes
+FROM examples GROUP BY {PAIR} HAVING count(*) >= 20"""
+
+DIRECTION_EXAMPLES = f"""
+SELECT {PAIR}, epoch, later.futures_close > own.futures_close AS rises,
+       row_number() OVER (PARTITION BY {PAIR} ORDER BY epoch) > count(*) OVER (PARTITION BY {PAIR}) * 4 // 5 AS is_test,
+       own.premium_index, (own.spot_close / earlier.spot_close - 1) * 100 AS spot_return,
+       (own.futures_close / earlier.futures_close - 1) * 100 AS futures_return
+FROM {MINUTE_PREMIUMS} own
+JOIN {_shifted(1)} earlier USING ({PAIR}, epoch) JOIN {_shifted(-1)} later USING ({PAIR}, epoch)"""

@@ -1,0 +1,86 @@
+"""The results of ``quality`` in SQL."""
+
+from barloom.queries.shared_sql import CURRENT, HAS_VALUES, HISTORY, LISTED, VALUE_NAMES
+
+KEY_REPEATS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{key}' AS key_columns, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count,
+           count(*) AS key_count, count(*) FILTER (n > 1) AS repeated_keys, coalesce(max(n), 0) AS most_rows
+    FROM (SELECT count(*) AS n FROM {table} GROUP BY {key})"""
+    for table, key in (
+        ("exchanges", "id"),
+        ("instruments", "id"),
+        ("instruments", "exchange_id,name"),
+        ("ohlcvt", "instrument,epoch"),
+        ("vpin_ohlcv", "instrument,vpin,epoch"),
+        ("feed_bars", "symbol,epoch"),
+        ("ticks", "tick_id"),
+    )
+)
+
+ORPHAN_REFERENCES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, CAST({name} AS VARCHAR) AS missing_value,
+           count(*) AS row_count
+    FROM {table} WHERE {name} IS NOT NULL AND {name} NOT IN (SELECT {known}) GROUP BY {name}"""
+    for table, name, known in (
+        ("instruments", "exchange_id", "id FROM exchanges"),
+        ("vpin_ohlcv", "vpin", "id FROM vpin_sizes"),
+        ("ohlcvt", "instrument", "id FROM instruments"),
+        ("vpin_ohlcv", "instrument", "id FROM instruments"),
+        ("ticks", "instrument", "id FROM instruments"),
+        ("bar_edits", "instrument", "id FROM instruments"),
+        ("feed_bars", "symbol", "name FROM instruments"),
+    )
+)
+
+MISSING_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+           count(*) FILTER ({name} IS NULL) AS null_count, count(*) FILTER (NOT isfinite({name})) AS non_finite_count,
+           count(*) FILTER ({name} = 0) AS zero_count
+    FROM {table}"""
+    for table in ("feed_bars", "ohlcvt", "vpin_ohlcv")
+    for name in VALUE_NAMES
+)
+
+BAR_QUARANTINE = f"""
+SELECT symbol, epoch, msg_id, symbol NOT IN (SELECT name FROM instruments) AS unlisted,
+       epoch <> date_trunc('minute', epoch) AS off_minute, NOT ({HAS_VALUES}) AS incomplete,
+       coalesce(high < low OR high < open OR high < close OR low > open OR low > close, false) AS bad_range,
+       coalesce(volume < 0 OR trades < 0, false) AS negative_size
+FROM {CURRENT} WHERE unlisted OR off_minute OR incomplete OR bad_range OR negative_size"""
+
+
+def _priced_minutes(bars: str) -> str:
+    return f"(SELECT DISTINCT instrument, date_trunc('minute', epoch) AS slot FROM {bars} WHERE close IS NOT NULL)"
+
+
+GAP_REPORT = f"""
+WITH holes AS (
+    SELECT instrument, lag(slot) OVER (PARTITION BY instrument ORDER BY slot) + INTERVAL 1 MINUTE AS gap_start,
+           slot - INTERVAL 1 MINUTE AS gap_end
+    FROM {_priced_minutes(HISTORY)} QUALIFY gap_start <= gap_end)
+SELECT h.*, date_diff('minute', gap_start, gap_end) + 1 AS missing_minutes, count(f.slot) AS fillable_minutes
+FROM holes h
+LEFT JOIN {_priced_minutes(LISTED)} f ON f.instrument = h.instrument AND f.slot BETWEEN gap_start AND gap_end
+GROUP BY ALL"""
+
+_ALIKE = " AND ".join(f"h.{name} IS NOT DISTINCT FROM f.{name}" for name in VALUE_NAMES)
+
+FEED_HISTORY_RECONCILE = f"""
+SELECT instrument, CAST(epoch AS DATE) AS bar_date, count(*) FILTER (f.epoch IS NULL) AS stored_only,
+       count(*) FILTER (h.epoch IS NULL) AS feed_only, count(*) FILTER (h.epoch = f.epoch AND {_ALIKE}) AS equal_bars,
+       count(*) FILTER (h.epoch = f.epoch AND NOT ({_ALIKE})) AS differing_bars
+FROM {HISTORY} h FULL JOIN {LISTED} f USING (instrument, epoch) GROUP BY ALL"""
+
+FEED_LATENESS = """
+WITH sent AS (
+    SELECT *, (epoch_us(received_at) - epoch_us(epoch) - 60000000) / 1e6 AS delay,
+           epoch < max(epoch) OVER (PARTITION BY symbol ORDER BY msg_id) AS overtaken,
+           count(*) OVER (PARTITION BY symbol, epoch) AS versions
+    FROM (SELECT symbol, msg_id, epoch, received_at, count(*) AS copies FROM feed_bars GROUP BY ALL))
+SELECT symbol, count(*) AS messages, CAST(sum(copies - 1) AS BIGINT) AS redelivered,
+       count(DISTINCT epoch) FILTER (versions > 1) AS revised_bars, count(*) FILTER (overtaken) AS out_of_order,
+       count(*) FILTER (delay > 3600) AS over_hour, max(delay) AS max_delay_seconds
+FROM sent GROUP BY symbol"""

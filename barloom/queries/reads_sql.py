@@ -1,0 +1,53 @@
+"""The results of ``reads`` in SQL."""
+
+from barloom.queries.shared_sql import BUCKETS, CURRENT, HISTORY, LISTED, VALUES, newest
+
+FEED_CURRENT_BARS = f"""
+SELECT symbol, epoch, msg_id, {VALUES}, versions
+FROM {CURRENT} JOIN (SELECT symbol, epoch, count(DISTINCT msg_id) AS versions FROM feed_bars GROUP BY ALL)
+USING (symbol, epoch)"""
+
+LOOKBACK_BARS = f"SELECT symbol, epoch, recency, {VALUES} FROM {newest(CURRENT, 'symbol', 10_080)}"
+
+INSTRUMENT_HISTORY = f"""
+SELECT instrument, i.name AS instrument_name, e.name AS exchange_name,
+       row_number() OVER (PARTITION BY instrument ORDER BY epoch) AS seq, epoch, {VALUES}
+FROM {HISTORY} h LEFT JOIN instruments i ON i.id = h.instrument LEFT JOIN exchanges e ON e.id = i.exchange_id"""
+
+HISTORY_TIME_ORDER = f"""
+SELECT row_number() OVER (ORDER BY epoch, instrument) AS seq, instrument, epoch, {VALUES} FROM {HISTORY}"""
+
+OLDEST_BARS = f"{HISTORY_TIME_ORDER} QUALIFY seq <= 10000"
+
+NEWEST_BARS = f"""
+SELECT instrument, CAST(recency AS INTEGER) AS recency, epoch, {VALUES} FROM {newest(HISTORY, "instrument", 100)}"""
+
+BUCKET_SERIES = f"""
+SELECT b.*, threshold, row_number() OVER series AS seq,
+       (epoch_us(epoch) - epoch_us(lag(epoch) OVER series)) // 1000000 AS fill_seconds
+FROM {BUCKETS} b LEFT JOIN vpin_sizes s ON s.id = b.vpin
+WINDOW series AS (PARTITION BY instrument, vpin ORDER BY epoch)"""
+
+INCREMENTAL_READ = f"""
+SELECT instrument, vpin, resume_epoch, epoch, {VALUES}
+FROM (SELECT instrument, vpin, max(epoch) AS resume_epoch FROM vpin_ohlcv GROUP BY ALL)
+JOIN {HISTORY} USING (instrument) WHERE epoch > resume_epoch"""
+
+LATEST_EPOCHS = f"""
+WITH stored_ends AS (SELECT instrument, max(epoch) AS stored_epoch FROM ohlcvt GROUP BY ALL),
+feed_ends AS (
+    SELECT instrument, max(epoch) AS feed_epoch, count(*) FILTER (coalesce(epoch > stored_epoch, true)) AS pending
+    FROM {LISTED} LEFT JOIN stored_ends USING (instrument) GROUP BY ALL),
+bucket_ends AS (SELECT instrument, max(epoch) AS bucket_epoch FROM vpin_ohlcv GROUP BY ALL)
+SELECT instrument, stored_epoch, feed_epoch, bucket_epoch, coalesce(pending, 0) AS pending_bars,
+       (SELECT max(epoch) FROM ohlcvt) AS table_epoch
+FROM (SELECT id AS instrument FROM instruments)
+LEFT JOIN stored_ends USING (instrument) LEFT JOIN feed_ends USING (instrument) LEFT JOIN bucket_ends USING (instrument)
+WHERE coalesce(stored_epoch, feed_epoch, bucket_epoch) IS NOT NULL"""
+
+EXCHANGE_OVERVIEW = """
+SELECT e.id AS exchange_id, e.name, count(DISTINCT i.id) AS listed, count(DISTINCT h.instrument) AS with_bars,
+       count(h.epoch) AS bar_count, CAST(coalesce(sum(h.trades), 0) AS BIGINT) AS trades,
+       min(h.epoch) AS first_epoch, max(h.epoch) AS last_epoch
+FROM exchanges e LEFT JOIN instruments i ON i.exchange_id = e.id LEFT JOIN ohlcvt h ON h.instrument = i.id
+GROUP BY e.id, e.name"""

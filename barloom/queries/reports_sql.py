@@ -1,0 +1,43 @@
+"""The results of ``reports`` in SQL, and the exact figures behind those that are estimates or models."""
+
+from barloom.queries.shared_sql import HISTORY, LISTED, VALUES, resampled
+
+_POSITIVE = f"(SELECT * FROM {HISTORY} WHERE open > 0 AND high > 0 AND low > 0 AND close > 0)"
+
+DAILY_MARKET_REPORT = f"""
+WITH moves AS (
+    SELECT instrument, CAST(epoch AS DATE) AS bar_date,
+           ln(close / lag(close) OVER (PARTITION BY instrument, CAST(epoch AS DATE) ORDER BY epoch)) AS move
+    FROM {_POSITIVE}),
+unrest AS (SELECT instrument, bar_date, sqrt(coalesce(sum(move * move), 0)) AS volatility FROM moves GROUP BY ALL)
+SELECT instrument, bar_date, e.name AS exchange_name, {VALUES},
+       close / lag(close) OVER (PARTITION BY instrument ORDER BY bar_date) - 1 AS day_return, volatility,
+       CAST(rank() OVER (PARTITION BY exchange_id, bar_date ORDER BY trades DESC) AS INTEGER) AS activity_rank
+FROM (SELECT *, CAST(epoch AS DATE) AS bar_date FROM {resampled(_POSITIVE, 86400)})
+JOIN unrest USING (instrument, bar_date)
+JOIN instruments i ON i.id = instrument LEFT JOIN exchanges e ON e.id = i.exchange_id"""
+
+CROSS_EXCHANGE_SPREAD = f"""
+SELECT substr(name, strpos(name, '_') + 1) AS market, epoch, count(DISTINCT exchange_id) AS exchange_count,
+       first(instrument ORDER BY close, instrument) AS low_instrument,
+       first(instrument ORDER BY close DESC, instrument) AS high_instrument,
+       (max(close) - min(close)) / min(close) * 100 AS spread_pct
+FROM {resampled(f"(SELECT * FROM {LISTED} WHERE close > 0)", 300)} JOIN instruments i ON i.id = instrument
+WHERE contains(name, '_') GROUP BY ALL HAVING count(DISTINCT exchange_id) >= 2"""
+
+BUSIEST_SYMBOLS = """
+SELECT symbol, count(*) AS estimated_rows, (SELECT count(*) FROM feed_bars) AS total_rows
+FROM feed_bars GROUP BY symbol HAVING count(*) * 50 >= (SELECT count(*) FROM feed_bars)"""
+
+HOURLY_RETURNS_AND_RANGES = f"""
+SELECT instrument, epoch, ln(close / open) AS log_return, ln(high / low) AS log_range
+FROM {resampled(f"(SELECT * FROM {_POSITIVE} WHERE volume > 0)", 3600)}"""
+
+EXACT_FEED_COVERAGE = """
+WITH dated AS (
+    SELECT *, CAST(received_at AS DATE) AS received_date,
+           row_number() OVER (PARTITION BY symbol, epoch ORDER BY received_at) = 1 AS is_first
+    FROM feed_bars)
+SELECT received_date, count(*) AS row_count, count(DISTINCT (symbol, epoch)) AS day_bars,
+       CAST(sum(count(*) FILTER (is_first)) OVER (ORDER BY received_date) AS BIGINT) AS total_bars
+FROM dated GROUP BY received_date"""

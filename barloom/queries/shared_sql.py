@@ -1,0 +1,176 @@
+"""Subqueries that the SQL statements of the results share.
+
+The SQL is in DuckDB's dialect and takes the plainest way to each result: whole-series windows, dense calendars
+and self-joins. It shares no code with the Spark operators, so that one can be tested against the other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+PRICE_NAMES = ("open", "high", "low", "close")
+VALUE_NAMES = (*PRICE_NAMES, "volume", "trades")
+VALUES = ", ".join(VALUE_NAMES)
+HAS_PRICES = " AND ".join(f"{name} IS NOT NULL" for name in PRICE_NAMES)
+HAS_VALUES = " AND ".join(f"{name} IS NOT NULL" for name in VALUE_NAMES)
+PAIR = "spot_instrument, futures_instrument"
+
+
+def _cleaned(table: str, *doubles: str) -> str:
+    finite = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in doubles)
+    return f"(SELECT * REPLACE ({finite}) FROM {table})"
+
+
+HISTORY = _cleaned("ohlcvt", *PRICE_NAMES, "volume")
+FEED = _cleaned("feed_bars", *PRICE_NAMES, "volume")
+BUCKETS = _cleaned("vpin_ohlcv", *VALUE_NAMES, "buy_volume", "sell_volume")
+EDITS = f"(SELECT DISTINCT * FROM {_cleaned('bar_edits', *PRICE_NAMES, 'volume')})"
+TRADES = "(SELECT DISTINCT * FROM ticks WHERE isfinite(price) AND isfinite(qty) AND qty > 0)"
+SIZES = """(
+    SELECT id AS vpin, CAST(CAST(threshold AS DECIMAL(30, 6)) * 1000000 AS HUGEINT) AS micros
+    FROM vpin_sizes WHERE isfinite(threshold) AND threshold > 0)"""
+RESOLUTIONS = """(
+    SELECT * FROM (VALUES ('1Min', 60), ('5Min', 300), ('15Min', 900), ('30Min', 1800), ('1H', 3600),
+                          ('4H', 14400), ('1D', 86400)) AS named(resolution, bin_seconds))"""
+PAIRS = """(
+    SELECT spot.id AS spot_instrument, futures.id AS futures_instrument
+    FROM instruments spot
+    JOIN instruments futures ON futures.exchange_id = spot.exchange_id AND futures.name = spot.name || '.P')"""
+
+
+def micros(volume: str) -> str:
+    """A volume as an exact number of millionths."""
+    return f"CAST(CAST({volume} AS DECIMAL(30, 6)) * 1000000 AS HUGEINT)"
+
+
+def iso_text(time: str) -> str:
+    """A time as it is written in messages."""
+    return f"strftime({time}, '%Y-%m-%dT%H:%M:%SZ')"
+
+
+def current(feed: str = FEED) -> str:
+    """The current version of every bar of a feed."""
+    return f"(SELECT * FROM {feed} QUALIFY row_number() OVER (PARTITION BY symbol, epoch ORDER BY msg_id DESC) = 1)"
+
+
+def listed(feed: str) -> str:
+    """Feed rows with the instruments that they belong to."""
+    return f"(SELECT i.id AS instrument, f.* FROM {feed} f JOIN instruments i ON i.name = f.symbol)"
+
+
+def newest(bars: str, key: str, limit: int) -> str:
+    """The newest bars of every series."""
+    return f"""(
+        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY epoch DESC) AS recency
+        FROM {bars} QUALIFY recency <= {limit})"""
+
+
+CURRENT = current()
+LISTED = listed(CURRENT)
+
+
+def resampled(bars: str, seconds: int | str, keys: str = "instrument") -> str:
+    """Longer bars, each with the number of rows it holds."""
+    start = f"time_bucket(to_seconds({seconds}), b.epoch)"
+    return f"""(
+        SELECT {keys}, {start} AS epoch,
+               first(open ORDER BY b.epoch) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+               last(close ORDER BY b.epoch) FILTER (close IS NOT NULL) AS close,
+               coalesce(sum(volume), 0) AS volume, CAST(coalesce(sum(trades), 0) AS BIGINT) AS trades,
+               count(*) AS bar_count
+        FROM {bars} b GROUP BY {keys}, {start})"""
+
+
+def at_all_resolutions(bars: str, key: str = "instrument") -> str:
+    """Bars at the seven resolutions."""
+    return resampled(f"(SELECT * FROM {bars}, {RESOLUTIONS})", "bin_seconds", f"{key}, resolution, bin_seconds")
+
+
+def on_calendar(bars: str, seconds: int | str, keys: str = "instrument") -> str:
+    """Resampled bars with a row of nulls for every empty bin inside a series."""
+    return f"""(
+        SELECT * FROM (
+            SELECT {keys}, unnest(generate_series(min(epoch), max(epoch), to_seconds({seconds}))) AS epoch
+            FROM {bars} GROUP BY {keys})
+        LEFT JOIN {bars} USING ({keys}, epoch))"""
+
+
+def weights(settings: str) -> str:
+    """The differencing weights of every ``fdim`` and ``thresh`` of a subquery."""
+    return f"""(
+        WITH RECURSIVE taps AS (
+            SELECT DISTINCT fdim, thresh, 0 AS k, CAST(1 AS DOUBLE) AS weight FROM {settings}
+            UNION ALL
+            SELECT fdim, thresh, k + 1, weight * (k - fdim) / (k + 1) FROM taps
+            WHERE abs(weight * (k - fdim) / (k + 1)) >= thresh)
+        SELECT *, CAST(count(*) OVER (PARTITION BY fdim, thresh) AS INTEGER) AS weight_count FROM taps)"""
+
+
+def differenced(
+    bars: str,
+    seconds: int,
+    names: Sequence[str] = VALUE_NAMES,
+    orders: Sequence[float] = (0.3,),
+    thresh: float = 1e-4,
+    key: str = "instrument",
+) -> str:
+    """One-minute bars, resampled and differenced at each order, where all of the named columns have a value."""
+    settings = f"(SELECT CAST(unnest({list(orders)}) AS DOUBLE) AS fdim, CAST({thresh} AS DOUBLE) AS thresh)"
+    prices = [name for name in names if name in PRICE_NAMES]
+    filled = ", ".join(
+        f"last_value({name} IGNORE NULLS) OVER series AS {name}" if name in prices else f"coalesce({name}, 0) AS {name}"
+        for name in names
+    )
+    return f"""(
+        WITH dense AS MATERIALIZED (
+            SELECT {key}, epoch, row_number() OVER series AS place, {filled},
+                   {" AND ".join(f"c.{name} IS NOT NULL" for name in prices)} AS is_priced
+            FROM {on_calendar(resampled(bars, seconds, key), seconds, key)} c
+            WINDOW series AS (PARTITION BY {key} ORDER BY epoch)),
+        terms AS (
+            SELECT {key}, epoch, fdim, weight, weight_count, place - k AS place
+            FROM dense, {weights(settings)} WHERE is_priced AND place >= weight_count)
+        SELECT {key}, CAST(fdim AS DECIMAL(6, 4)) AS fdim, terms.epoch,
+               {", ".join(f"fsum(weight * past.{name}) AS {name}" for name in names)}
+        FROM terms JOIN dense past USING ({key}, place)
+        GROUP BY {key}, terms.fdim, terms.epoch, weight_count
+        HAVING {" AND ".join(f"count(past.{name}) = weight_count" for name in names)})"""
+
+
+def paired(bars: str, same: str = "epoch") -> str:
+    """Both legs' closes and their premium, where resampled bars give one."""
+    matches = " AND ".join(f"f.{name} = s.{name}" for name in same.split(", "))
+    return f"""(
+        SELECT {PAIR}, {", ".join(f"s.{name}" for name in same.split(", "))},
+               s.close AS spot_close, f.close AS futures_close, (f.close - s.close) / s.close * 100 AS premium_index
+        FROM {PAIRS} p
+        JOIN {bars} s ON s.instrument = spot_instrument
+        JOIN {bars} f ON f.instrument = futures_instrument AND {matches}
+        WHERE s.close <> 0 AND f.close IS NOT NULL)"""
+
+
+def last_load(key: str, *loads: str, name: str = "load_no") -> str:
+    """The rows of several loads, of which the last one wins per key."""
+    numbered = " UNION ALL ".join(f"SELECT *, {number} AS {name} FROM {rows}" for number, rows in enumerate(loads, 1))
+    return f"(SELECT * FROM ({numbered}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {name} DESC) = 1)"
+
+
+# Every edit that takes effect, found by stepping through each key's edits one at a time.
+APPLIED_EDITS = f"""(
+    WITH RECURSIVE sound AS MATERIALIZED (
+        SELECT *, instrument IN (SELECT id FROM instruments) AS is_listed,
+               row_number() OVER (PARTITION BY instrument, epoch ORDER BY edit_id) AS step
+        FROM {EDITS}
+        WHERE instrument IS NOT NULL AND epoch IS NOT NULL
+          AND (op = 'delete' OR op IN ('insert', 'update') AND {HAS_VALUES})),
+    states AS (
+        SELECT instrument, epoch, CAST(0 AS BIGINT) AS step, h.trades IS NOT NULL AS present, h.close AS held_close,
+               false AS applied, CAST(NULL AS DOUBLE) AS old_close
+        FROM (SELECT DISTINCT instrument, epoch FROM sound) LEFT JOIN {HISTORY} h USING (instrument, epoch)
+        UNION ALL
+        SELECT instrument, epoch, step, if(acts, op <> 'delete', present),
+               if(acts, if(op = 'delete', NULL, close), held_close), acts, held_close
+        FROM (
+            SELECT e.*, s.present, s.held_close, if(op = 'insert', is_listed AND NOT s.present, s.present) AS acts
+            FROM states s JOIN sound e ON e.instrument = s.instrument AND e.epoch = s.epoch AND e.step = s.step + 1))
+    SELECT sound.*, old_close FROM states JOIN sound USING (instrument, epoch, step) WHERE applied)"""

@@ -1,0 +1,54 @@
+"""The results of ``streams`` in SQL: what one pass over the whole log gives."""
+
+from barloom.queries.bars_sql import TICK_BARS
+from barloom.queries.shared_sql import (
+    APPLIED_EDITS,
+    CURRENT,
+    FEED,
+    LISTED,
+    PAIR,
+    SIZES,
+    TRADES,
+    VALUES,
+    at_all_resolutions,
+    current,
+    differenced,
+    micros,
+    paired,
+    resampled,
+)
+
+STREAM_BAR_UPSERT = f"SELECT instrument, epoch, msg_id, {VALUES} FROM {LISTED}"
+
+STREAM_RESAMPLE = f"SELECT symbol, resolution, epoch, {VALUES} FROM {at_all_resolutions(CURRENT, 'symbol')}"
+
+STREAM_TICK_BARS = TICK_BARS
+
+_IS_LATE = "received_at > time_bucket(INTERVAL 5 MINUTE, epoch) + INTERVAL 15 MINUTE"
+_PUNCTUAL = current(f"(SELECT * FROM {FEED} WHERE NOT {_IS_LATE})")
+
+STREAM_LATE_REPAIR = f"""
+SELECT symbol, epoch, live.close AS live_close, coalesce(live.volume, 0) AS live_volume, whole.close, whole.volume,
+       late_messages
+FROM {resampled(CURRENT, 300, "symbol")} whole
+LEFT JOIN {resampled(_PUNCTUAL, 300, "symbol")} live USING (symbol, epoch)
+JOIN (
+    SELECT symbol, time_bucket(INTERVAL 5 MINUTE, epoch), count(DISTINCT msg_id) FILTER ({_IS_LATE})
+    FROM feed_bars GROUP BY ALL) AS counted(symbol, epoch, late_messages) USING (symbol, epoch)"""
+
+STREAM_VOLUME_BARS = f"""
+WITH laid AS (
+    SELECT *, sum(amount) OVER (PARTITION BY instrument ORDER BY tick_id) - amount AS earlier,
+           sum(amount) OVER (PARTITION BY instrument) AS traded
+    FROM (SELECT *, {micros("qty")} AS amount FROM {TRADES}))
+SELECT instrument, vpin, CAST(earlier // micros AS BIGINT) AS bucket_no, max(ts) AS epoch,
+       first(price ORDER BY tick_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY tick_id) AS close, sum(amount) / 1e6 AS volume, count(*) AS trades
+FROM laid, {SIZES} WHERE traded >= (earlier // micros + 1) * micros GROUP BY ALL"""
+
+STREAM_FFD = f"SELECT symbol, epoch, close AS ffd_close FROM {differenced(CURRENT, 60, ['close'], key='symbol')}"
+
+STREAM_PREMIUM = f"SELECT {PAIR}, epoch, premium_index FROM {paired(resampled(LISTED, 60))}"
+
+STREAM_EDIT_SUBSCRIPTION = f"""
+SELECT edit_id, op, instrument, epoch, old_close, if(op = 'delete', NULL, close) AS new_close FROM {APPLIED_EDITS}"""

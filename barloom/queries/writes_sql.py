@@ -1,0 +1,75 @@
+"""The results of ``writes`` in SQL."""
+
+from barloom.queries.shared_sql import (
+    APPLIED_EDITS,
+    EDITS,
+    HAS_VALUES,
+    HISTORY,
+    LISTED,
+    PAIR,
+    PRICE_NAMES,
+    VALUES,
+    differenced,
+    last_load,
+    paired,
+    resampled,
+)
+
+_COMPLETE_FEED_BARS = f"""(
+    SELECT instrument, epoch, {VALUES},
+           EXISTS (SELECT 1 FROM ohlcvt h WHERE h.instrument = f.instrument AND h.epoch = f.epoch) AS replaced
+    FROM {LISTED} f WHERE {HAS_VALUES})"""
+
+UPSERT_BARS = f"""
+SELECT instrument, epoch, {VALUES}, if(replaced, 'updated', 'inserted') AS outcome FROM {_COMPLETE_FEED_BARS}
+UNION ALL
+SELECT *, 'kept' FROM {HISTORY} ANTI JOIN {_COMPLETE_FEED_BARS} USING (instrument, epoch)"""
+
+DAILY_BAR_COLLECT = f"""
+SELECT instrument, epoch, open, high, low, close, volume, trades AS number, replaced
+FROM {_COMPLETE_FEED_BARS} WHERE epoch > (SELECT max(epoch) - INTERVAL 24 HOUR FROM feed_bars)"""
+
+ROLLUP_REPAIR = f"""
+SELECT instrument, epoch, {VALUES}, old_close
+FROM {resampled(f"({UPSERT_BARS})", 3600)}
+SEMI JOIN {resampled(_COMPLETE_FEED_BARS, 3600)} USING (instrument, epoch)
+LEFT JOIN (SELECT instrument, epoch, close AS old_close FROM {resampled(HISTORY, 3600)}) USING (instrument, epoch)"""
+
+_DIFFERENCED_LOADS = differenced(HISTORY, 300, PRICE_NAMES, (0.3, 0.5)), differenced(LISTED, 300, PRICE_NAMES)
+
+UPSERT_FFD = f"""
+SELECT instrument, '5Min' AS resolution, fdim, epoch, close, load_no
+FROM {last_load("instrument, fdim, epoch", *_DIFFERENCED_LOADS)}"""
+
+UPSERT_PREMIUM = f"""
+SELECT {PAIR}, '1Min' AS resolution, epoch, premium_index, load_no
+FROM {last_load(f"{PAIR}, epoch", paired(resampled(HISTORY, 60)), paired(resampled(LISTED, 60)))}"""
+
+INSERT_BARS = f"""
+WITH checked AS (
+    SELECT edit_id, instrument, epoch, {VALUES}, CASE
+        WHEN NOT (instrument IS NOT NULL AND epoch IS NOT NULL AND {HAS_VALUES}) THEN 'missing_value'
+        WHEN instrument NOT IN (SELECT id FROM instruments) THEN 'unknown_instrument'
+        WHEN EXISTS (SELECT 1 FROM ohlcvt h WHERE h.instrument = e.instrument AND h.epoch = e.epoch) THEN 'key_clash'
+        END AS fault
+    FROM {EDITS} e WHERE op = 'insert')
+SELECT * EXCLUDE (fault), coalesce(fault, if(row_number() OVER rivals = 1, 'inserted', 'key_clash')) AS outcome
+FROM checked WINDOW rivals AS (PARTITION BY instrument, epoch, fault ORDER BY edit_id)"""
+
+UPDATE_BARS = f"""
+SELECT instrument, epoch, {VALUES}, edit_id, old_close
+FROM {EDITS} JOIN (SELECT instrument, epoch, close AS old_close FROM {HISTORY}) USING (instrument, epoch)
+WHERE op = 'update' AND {HAS_VALUES}
+QUALIFY row_number() OVER (PARTITION BY instrument, epoch ORDER BY edit_id DESC) = 1"""
+
+DELETE_BARS = f"""
+SELECT * FROM {HISTORY}
+JOIN (SELECT instrument, epoch, min(edit_id) AS edit_id FROM bar_edits WHERE op = 'delete' GROUP BY ALL)
+USING (instrument, epoch)"""
+
+REPLAY_BAR_EDITS = f"""
+WITH last_edits AS MATERIALIZED (
+    SELECT * FROM {APPLIED_EDITS} QUALIFY row_number() OVER (PARTITION BY instrument, epoch ORDER BY edit_id DESC) = 1)
+SELECT instrument, epoch, {VALUES}, edit_id AS last_edit_id FROM last_edits WHERE op <> 'delete'
+UNION ALL
+SELECT *, NULL FROM {HISTORY} ANTI JOIN last_edits USING (instrument, epoch)"""
