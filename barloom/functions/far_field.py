@@ -1,7 +1,7 @@
 """The circular Hilbert transform of a signal that is held in blocks, in numpy.
 
-The transform is a convolution whose kernel is a smooth part plus an alternating smooth part. A block and its
-two neighbours are convolved directly. Seen from any further away, a block acts like a few weights placed at
+The transform is a convolution whose kernel is a smooth part minus the same with alternating signs. A block and
+its two neighbours are convolved directly. Seen from any further away, a block acts like a few weights placed at
 its Chebyshev nodes (Fong and Darve, 2009), so blocks exchange those in place of their samples.
 """
 
@@ -10,14 +10,16 @@ from __future__ import annotations
 import numpy as np
 from numpy.polynomial import chebyshev
 
+from barloom.functions.sifting import padded_length
+
 # The error shrinks by a factor of 5.8 per node.
 NODES = 20
 
 
-def _kernel_parts(distance: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    angle = np.where(distance % length == 0, np.nan, np.pi * distance / length)
-    smooth = np.nan_to_num(1 / (length * np.tan(angle)))
-    return smooth, np.nan_to_num(1 / (length * np.sin(angle))) if length % 2 else smooth
+def _smooth_kernel(distance: np.ndarray, length: int) -> np.ndarray:
+    period = padded_length(length)
+    slope = period * np.tan(np.pi * distance / period)
+    return np.divide(1, slope, out=np.zeros_like(slope), where=distance != 0)
 
 
 def _signs(places: np.ndarray) -> np.ndarray:
@@ -45,8 +47,7 @@ def node_weights(samples: np.ndarray, start: int) -> np.ndarray:
 
 def field_at_nodes(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
     """Both parts of the transform at one block's nodes, from the nodes and weights of distant blocks."""
-    parts = _kernel_parts(targets[:, None] - sources.ravel(), length)
-    return np.stack([part @ weights[:, index].ravel() for index, part in enumerate(parts)])
+    return np.einsum("tbn,bpn->pt", _smooth_kernel(targets[:, None, None] - sources, length), weights)
 
 
 def far_share(field: np.ndarray, places: np.ndarray, start: int, stop: int) -> np.ndarray:
@@ -58,7 +59,6 @@ def far_share(field: np.ndarray, places: np.ndarray, start: int, stop: int) -> n
 def near_share(samples: np.ndarray, start: int, places: np.ndarray, length: int) -> np.ndarray:
     """What the block of ``samples`` at ``start`` adds to the transform at consecutive ``places``."""
     distance = np.arange(places[0] - (start + len(samples) - 1), places[-1] - start + 1)
-    smooth, alternating = _kernel_parts(distance, length)
-    size = 1 << len(distance).bit_length()
-    spectrum = np.fft.rfft(smooth - _signs(distance) * alternating, size) * np.fft.rfft(samples, size)
+    kernel, size = (1 - _signs(distance)) * _smooth_kernel(distance, length), padded_length(len(distance))
+    spectrum = np.fft.rfft(kernel, size) * np.fft.rfft(samples, size)
     return np.fft.irfft(spectrum, size)[len(samples) - 1 : len(distance)]

@@ -67,9 +67,31 @@ def split_amplitude(modes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return amplitude, carrier
 
 
-def hilbert(signals: np.ndarray) -> np.ndarray:
-    """The circular Hilbert transform of each signal."""
-    return np.fft.irfft(-1j * np.fft.rfft(signals), signals.shape[-1])
+def final_amplitude_and_phase(modes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each mode's amplitude and phase at its last sample; NaN without two peaks.
+
+    A Hilbert transform is at its worst there, as it needs what comes next. So the phase is read by direct
+    quadrature, from the sample's share of the amplitude and the direction of the last step.
+    """
+    size = np.abs(modes)
+    peaks = turning_points(size)[0]
+    counts = np.bincount(peaks // modes.shape[1], minlength=len(modes))
+    last_peak = np.append(np.nan, size.ravel()[peaks])[np.cumsum(counts) * (counts >= 2)]
+    amplitude = np.maximum(last_peak, size[:, -1])
+    carrier = modes[:, -1] / amplitude
+    return amplitude, phase_of(carrier, np.copysign(np.sqrt(1 - np.square(carrier)), modes[:, -2] - modes[:, -1]))
+
+
+def padded_length(length: int) -> int:
+    """The next even length with only small prime factors. A Fourier transform of others is many times slower."""
+    unit = 1 << max(int(length).bit_length() - 4, 1)
+    return min(unit * factor for factor in (8, 9, 10, 12, 15, 16) if unit * factor >= length)
+
+
+def hilbert(signal: np.ndarray) -> np.ndarray:
+    """The circular Hilbert transform of a signal that is padded with zeros to ``padded_length``."""
+    period = padded_length(len(signal))
+    return np.fft.irfft(-1j * np.fft.rfft(signal, period), period)[: len(signal)]
 
 
 def phase_of(carrier: np.ndarray, quadrature: np.ndarray) -> np.ndarray:

@@ -53,17 +53,18 @@ def correlations(
     }
 
     def multiply(rows: pd.DataFrame) -> pd.DataFrame:
-        return _tile_moments(rows).assign(**{group: rows[group].iloc[0]})
+        wide = rows.pivot(index="bin", columns=["tile", "instrument"], values="value")
+        low, high = rows["low_tile"].iloc[0], rows["high_tile"].iloc[0]
+        if low not in wide or high not in wide:
+            return pd.DataFrame()
+        return _tile_moments(wide[low], wide[high], low == high).assign(**{group: rows[group].iloc[0]})
 
     schema = f"{_MOMENTS}, {group} {series.schema[group].dataType.simpleString()}"
     return _merge_chunks(cells.withColumns(task).groupBy(group, *task).applyInPandas(multiply, schema), group)
 
 
-def _tile_moments(rows: pd.DataFrame) -> pd.DataFrame:
+def _tile_moments(left: pd.DataFrame, right: pd.DataFrame, same_tile: bool) -> pd.DataFrame:
     """Moments over the common bins of each instrument of one tile with each of the other."""
-    wide = rows.pivot(index="bin", columns=["tile", "instrument"], values="value")
-    low, high = rows["low_tile"].iloc[0], rows["high_tile"].iloc[0]
-    left, right = wide[low], wide[high]
     counts = left.notna().to_numpy(float).T @ right.notna().to_numpy(float)
     divisor = np.maximum(counts, 1)
 
@@ -85,7 +86,7 @@ def _tile_moments(rows: pd.DataFrame) -> pd.DataFrame:
     (left_values, first), (right_values, second) = describe(left, right, divisor), describe(right, left, divisor.T)
     co_moment = left_values.T @ right_values - counts * first.pop("offset") * second.pop("offset").T
     in_order = first["instrument"] < second["instrument"].T
-    kept = (counts > 0) & (in_order | (low != high))
+    kept = (counts > 0) & (in_order | (not same_tile))
     moments = {"n": counts[kept].astype(np.int64), "co_moment": co_moment[kept]}
     for name in first:
         moments[f"{name}_a"] = np.where(in_order, first[name], second[name].T)[kept]

@@ -163,12 +163,10 @@ def _filter_chunk(chunk: pa.Table, own_count: int, filters: Filters) -> dict[str
     for name, (source, taps) in filters.items():
         values = chunk[source].to_numpy().astype(np.float64)
         known = ~np.isnan(values)
-        if source in SIZES:
-            calendar = np.zeros(slots[-1] + 1)
-            calendar[slots[known]] = values[known]
-        else:
-            carried = values[np.maximum.accumulate(np.arange(len(values)) * known)]
-            calendar = np.repeat(carried, np.append(steps, 1))
+        carried = values[np.maximum.accumulate(np.arange(len(values)) * known)]
+        # Sizes are zero in a gap. Before a column's first value it is NaN either way, and so are sums over it.
+        calendar = np.repeat(carried * 0 if source in SIZES else carried, np.append(steps, 1))
+        calendar[slots[known]] = values[known]
         sums = np.convolve(calendar[own[0] - len(taps) + 1 :], taps, mode="valid")
         filtered[name] = np.where(known[-own_count:], sums[own - own[0]], np.nan)
     return filtered

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.arrow import with_doubles, with_values
 from barloom.functions.envelopes import unit_scale
-from barloom.functions.sifting import hilbert, phase_of, sift, split_amplitude
+from barloom.functions.sifting import final_amplitude_and_phase, sift
 from barloom.operators.chunks import CHUNK, OWN, in_chunks
 from barloom.operators.running import Order, with_row_number
 from barloom.schemas import BUCKET_MODE_MEASURES, mode_columns
@@ -62,9 +62,8 @@ def _newest_measures(windows: np.ndarray, max_modes: int) -> dict[str, np.ndarra
     scales = unit_scale(np.abs(windows).max(axis=1))
     found = defaultdict(lambda: np.full(len(windows), np.nan))
     for slot, (rows, modes) in enumerate(sift(windows / scales[:, None], max_modes)):
-        amplitude, carrier = split_amplitude(modes)
-        phase = phase_of(carrier[:, -1], hilbert(carrier)[:, -1])
+        amplitude, phase = final_amplitude_and_phase(modes)
         found[f"imf_{slot}"][rows] = modes[:, -1] * scales[rows]
-        found[f"ia_{slot}"][rows] = amplitude[:, -1] * scales[rows]
-        found[f"ip_{slot}"][rows] = np.where(np.isnan(amplitude[:, -1]), np.nan, phase)
+        found[f"ia_{slot}"][rows] = amplitude * scales[rows]
+        found[f"ip_{slot}"][rows] = phase
     return found

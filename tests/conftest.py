@@ -8,18 +8,13 @@ from barloom.session import build_session
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.market import Market
 from tests import odd_market
-from tests.support import write_market
+from tests.support import sample_tables, write_market
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session whose time zone has daylight saving, to show that nothing depends on it."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -30,6 +25,12 @@ def odd_folder(tmp_path_factory):
     return write_market(tmp_path_factory.mktemp("odd"), **odd_market.tables())
 
 
+@pytest.fixture(params=["odd", "sf0.01"])
+def any_folder(request, odd_folder):
+    """The odd market, and then the sample tables."""
+    return odd_folder if request.param == "odd" else sample_tables(request.param)
+
+
 @pytest.fixture
 def market(spark, odd_folder):
     """The odd market."""

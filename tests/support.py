@@ -75,6 +75,12 @@ def sql_frame(folder: str, statement: str) -> pd.DataFrame:
     return pd.DataFrame(sql_rows(folder, statement))
 
 
+def message_members(bar: dict) -> list[tuple]:
+    """The names and values that a bar's JSON message should have, in order."""
+    head = [("Instrument", bar["instrument"]), ("Epoch", bar["epoch"].isoformat(timespec="seconds") + "Z")]
+    return head + [(name.capitalize(), bar[name]) for name in schemas.VALUES]
+
+
 def rows_of(result) -> list[dict]:
     """A Spark or pandas frame as a list of dicts; such a list is passed through."""
     if isinstance(result, list):

@@ -1,0 +1,109 @@
+"""Journals and keyed tables: upserts, deletes, failed and repeated writes, merging and compaction."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from barloom.schemas import ID, TEXT, keyed, versioned
+from barloom.sinks import keyed_table
+from barloom.sinks.keyed_table import DELETED
+
+LABELS = keyed("labels", {"id": ID}, {"label": TEXT})
+
+
+@pytest.fixture
+def labels(spark):
+    """Makes rows of the test table from a dict."""
+    return lambda rows: spark.createDataFrame(list(rows.items()), LABELS.ddl)
+
+
+@pytest.fixture
+def table(warehouse, labels):
+    return warehouse.table(LABELS).seeded(labels({1: "a", 2: "b"}))
+
+
+def content(rows) -> dict:
+    """Rows of the test table as a dict; a repeated key fails."""
+    found = rows.collect()
+    assert len(found) == len({row.id for row in found})
+    return {row.id: row.label for row in found}
+
+
+def test_a_table_is_empty_until_written(warehouse):
+    assert warehouse.table(LABELS).read().dtypes == [("id", "bigint"), ("label", "string")]
+    assert content(warehouse.table(LABELS).read()) == {}
+
+
+def test_an_upsert_overwrites_with_nulls_too_and_may_be_repeated(table, labels):
+    for _ in range(2):
+        table.upsert(labels({2: None, 3: "d"}))
+        assert content(table.read()) == {1: "a", 2: None, 3: "d"}
+
+
+def test_stored_rows_win_over_inserts_and_a_second_seed(table, labels):
+    assert content(table.seeded(labels({1: "z"})).insert_absent(labels({2: "c", 3: "d"}))) == {3: "d"}
+    assert content(table.read()) == {1: "a", 2: "b", 3: "d"}
+
+
+def test_a_reader_keeps_the_table_as_it_was(table, labels):
+    before = table.read()
+    table.change(labels({1: None}).withColumn(DELETED, F.lit(True)))
+    table.compact()
+    assert content(before) == {1: "a", 2: "b"} and content(table.read()) == {2: "b"}
+
+
+def test_a_write_that_fails_halfway_is_invisible_and_can_be_retried(spark, table, labels):
+    failing = spark.range(100, numPartitions=4).selectExpr("id", "if(id < 99, 'x', raise_error('lost')) AS label")
+    with pytest.raises(PySparkException):
+        table.upsert(failing, "load-2")
+    assert content(table.read()) == {1: "a", 2: "b"}
+    table.upsert(labels({2: "c"}), "load-2")
+    assert content(table.read()) == {1: "a", 2: "c"}
+
+
+def test_files_of_an_unfinished_batch_are_ignored(table, labels):
+    unfinished = labels({1: "half"}).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(f"{table.journal.path}/batch=0000000002.0000000002.load-2.0badf00d")
+    assert content(table.read()) == {1: "a", 2: "b"} and not table.journal.holds("load-2")
+
+
+def test_a_tag_is_written_once_even_after_later_writes(table, labels):
+    table.upsert(labels({1: "first"}), "run-1")
+    table.upsert(labels({1: "second"}), "run-2")
+    assert content(table.upsert(labels({1: "again"}), "run-1")) == {1: "first"}
+    assert content(table.read())[1] == "second"
+    with pytest.raises(ValueError):
+        table.upsert(labels({1: "x"}), "../elsewhere")
+
+
+def test_the_highest_version_wins_whenever_it_was_written(spark, warehouse):
+    table = warehouse.table(versioned("versions", {"id": ID}, {"label": TEXT}))
+    for rows in ([(1, 5, "new"), (2, 1, "old")], [(1, 4, "old"), (2, 2, None)]):
+        table.upsert(spark.createDataFrame(rows, table.spec.ddl))
+    assert content(table.read()) == {1: "new", 2: None}
+
+
+def test_many_changes_are_merged_without_changing_the_content(table, labels, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_FAN_IN", 3)
+    rng, expected = random.Random(9), {1: "a", 2: "b"}
+    for step in range(12):
+        changes = {key: rng.choice(["gone", f"step {step}"]) for key in rng.sample(range(8), 3)}
+        table.change(labels(changes).withColumn(DELETED, F.col("label") == "gone"))
+        expected = {key: label for key, label in (expected | changes).items() if label != "gone"}
+        assert content(table.read()) == expected
+    assert len(table.journal.batches()) - len(table.superseded()) == 5
+    assert content(table.read(lambda rows: rows.where("id < 4"))) == {key: expected[key] for key in expected if key < 4}
+    table.compact()
+    assert len(table.journal.batches()) - len(table.superseded()) == 1 and content(table.read()) == expected
+
+
+def test_the_latest_report_is_the_newest_runs(warehouse, labels):
+    with pytest.raises(LookupError):
+        warehouse.latest_report("findings")
+    for label in "ab":
+        warehouse.report("findings", labels({1: label}))
+    assert content(warehouse.latest_report("findings")) == {1: "b"}

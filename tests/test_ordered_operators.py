@@ -1,0 +1,120 @@
+"""Running values, overlapping chunks and joins give what a plain whole-series window or join gives."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from barloom.functions.clock import DAY, HOUR
+from barloom.operators.chunks import CHUNK_SIZE, explode_range, with_lags
+from barloom.operators.joins import join_as_of, join_lookup
+from barloom.operators.running import Highest, Last, Sum, by_id, by_time, first_rows, with_row_number, with_running
+from tests.support import assert_same_rows, minute
+
+ORDERS = {
+    "days": lambda: by_time("epoch", "id"),
+    "days_and_hours_backward": lambda: by_time("epoch", "id", spans=(DAY, HOUR), descending=True),
+    "ids": lambda: by_id("id"),
+}
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Two series with tied times, blocks that hold only nulls, and ids all over the 64-bit range."""
+    rng = random.Random(5)
+    ids = [*range(-20, 150), *(rng.randrange(-(2**63), 2**63) for _ in range(60)), *range(2**20, 2**22, 40_000)]
+    made = [
+        (rng.choice("aab"), number, minute(rng.randrange(60) * 290), rng.choice([None, None, rng.randrange(99)]))
+        for number in ids
+    ]
+    return spark.createDataFrame(made, "key string, id bigint, epoch timestamp_ntz, value bigint")
+
+
+def plan_of(frame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(frame) -> float:
+    """The share of the rows that the busiest task returns."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    return tasks.value_counts(normalize=True).max()
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_running_values_equal_a_whole_series_window(rows, name):
+    order = ORDERS[name]()
+    so_far, before = (order.window(["key"]).rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    found = with_running(
+        rows,
+        ["key"],
+        order,
+        earlier=Sum("value", before=True),
+        highest=Highest("value"),
+        previous=Last("value", before=True),
+        value=Last("value"),
+    )
+    expected = rows.withColumns(
+        {
+            "earlier": F.coalesce(F.sum("value").over(before), F.lit(0)),
+            "highest": F.max("value").over(so_far),
+            "previous": F.last("value", ignorenulls=True).over(before),
+            "value": F.last("value", ignorenulls=True).over(so_far),
+        }
+    )
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_first_rows_cuts_inside_a_block(rows, keys):
+    order = ORDERS["days_and_hours_backward"]()
+    expected = rows.withColumn("seq", F.row_number().over(order.window(keys))).where("seq <= 37")
+    assert_same_rows(first_rows(rows, keys, order, 37), expected)
+
+
+def test_one_busy_series_is_spread_over_all_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    busy = spark.range(40_000).selectExpr("TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 10 MINUTE AS epoch")
+    busy = busy.withColumn("key", F.length(F.col("epoch").cast("string")))
+    lookup = spark.range(30).selectExpr("int(id) AS key", "id AS label")
+    assert largest_task_share(with_row_number(busy, ["key"], by_time())) < 0.25
+    assert largest_task_share(join_lookup(busy, lookup, ["key"])) < 0.25
+
+
+def test_lags_reach_across_chunks_but_not_across_gaps(spark):
+    places = [CHUNK_SIZE - 2, CHUNK_SIZE - 1, CHUNK_SIZE, CHUNK_SIZE + 1, CHUNK_SIZE + 3, CHUNK_SIZE + 4]
+    series = spark.createDataFrame([(place, index) for index, place in enumerate(places)], "place bigint, y int")
+    found = with_lags(series, [], "place", ["y"], 2).select("y", "y_1", "y_2")
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 0), (3, 2, 1)]
+
+
+def test_a_long_range_is_exploded_once_per_integer(spark):
+    numbers = explode_range(spark.range(5, 6), "n", F.col("id"), F.col("id") + 3 * CHUNK_SIZE)
+    assert sorted(numbers.toPandas()["n"]) == list(range(5, 6 + 3 * CHUNK_SIZE))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_is_broadcast_only_while_small_and_joins_alike_either_way(spark, rows, configure, how):
+    lookup = spark.range(40).selectExpr("id div 2 AS value", "id AS label")
+    expected = rows.join(lookup, "value", how).toArrow().to_pylist()
+    broadcast = join_lookup(rows, lookup, ["value"], how)
+    assert "BroadcastHashJoin" in plan_of(broadcast)
+    assert_same_rows(broadcast, expected)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "100")
+    salted = join_lookup(rows, lookup, ["value"], how)
+    assert "_salt" in plan_of(salted) and "Broadcast" not in plan_of(salted)
+    assert_same_rows(salted, expected)
+
+
+def test_as_of_takes_the_same_instant_and_old_events_but_nothing_later(spark):
+    schema = "key int, epoch timestamp_ntz"
+    probes = spark.createDataFrame([(1, minute(at)) for at in (-1, 0, 5, 90_000)] + [(2, minute(5))], schema)
+    events = [(1, minute(0), 10, 20), (1, minute(6), 11, None), (1, minute(90_001), 12, 22)]
+    found = join_as_of(probes, spark.createDataFrame(events, f"{schema}, a int, b int"), ["key"], "epoch")
+    expected = [(None, None), (10, 20), (10, 20), (11, 20), (None, None)]
+    assert [(row.a, row.b) for row in found.orderBy("key", "epoch").collect()] == expected
