@@ -1,0 +1,125 @@
+"""The command line: one subcommand per job, for ``python -m barloom`` and ``spark-submit``."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+
+from pyspark.sql import DataFrame
+
+from barloom.operators.pairs import PAIR
+from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
+from barloom.plans.backfill import backfill
+from barloom.plans.csv_files import bulk_load, convert_dumps
+from barloom.plans.instrument_flow import run_instruments
+from barloom.plans.pair_flow import run_pairs
+from barloom.plans.refresh import Refresh
+from barloom.plans.request_batch import run_requests
+from barloom.schemas import REQUESTS
+from barloom.session import build_session
+from barloom.sinks.warehouse import Warehouse
+from barloom.sources.market import Market
+
+Command = Callable[[Market, Warehouse, argparse.Namespace], DataFrame | None]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. If it has a result, that is written to ``--output`` or its first rows are shown."""
+    options = _parser().parse_args(arguments)
+    spark = build_session(options.master)
+    result = options.command(Market(spark, options.market), Warehouse(spark, options.warehouse), options)
+    if result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(truncate=False)
+
+
+def _run(market: Market, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    run_instruments(market, warehouse, _parameters(options), options.instruments)
+
+
+def _pairs(market: Market, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    pairs = market.spark.createDataFrame(options.pair, PAIR) if options.pair else None
+    run_pairs(market, warehouse, _parameters(options), pairs)
+
+
+def _requests(market: Market, warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    return run_requests(market, warehouse, market.raw(REQUESTS))
+
+
+def _backfill(market: Market, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return backfill(market, warehouse, options.run_name, options.resolutions, _parameters(options))
+
+
+def _refresh(market: Market, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    Refresh(warehouse, options.run_no, market.feed(), market.instruments(), _parameters(options)).run()
+
+
+def _convert(_: Market, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return convert_dumps(warehouse, options.folder, options.target).groupBy("file_name").count()
+
+
+def _load(market: Market, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return bulk_load(market, warehouse, options.folder, options.load_name)
+
+
+def _query(market: Market, _: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return options.name(market.spark, market.folder)
+
+
+def _named_query(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"barloom.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"barloom.queries has no {name}") from error
+
+
+def _parameters(options: argparse.Namespace) -> Parameters:
+    given = {field.name: getattr(options, field.name, None) for field in fields(Parameters)}
+    return Parameters(**{name: value for name, value in given.items() if value is not None})
+
+
+def _parser() -> argparse.ArgumentParser:
+    market, warehouse, features, bars = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    market.add_argument("--market", required=True, help="folder of the input tables")
+    warehouse.add_argument("--warehouse", required=True, help="folder of the written tables and reports")
+    features.add_argument("--fdim", type=float, help="differencing order")
+    features.add_argument("--thresh", type=float, help="smallest differencing weight")
+    features.add_argument("--max-modes", type=int, help="most modes per series")
+    bars.add_argument("--resolution", choices=RESOLUTIONS)
+    bars.add_argument("--source", choices=(FEED_SOURCE, HISTORY_SOURCE), help="the feed, or stored history")
+    bars.add_argument("--lookback", type=int, help="bars of the resolution to read per instrument")
+
+    parser = argparse.ArgumentParser(prog="barloom", description="Market price bars on Spark.")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    parser.add_argument("--output", help="new Parquet folder for the command's result")
+    parser.set_defaults(market=None, warehouse=None)
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Command, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    run = add("run", _run, "resample, difference and decompose instruments", market, warehouse, bars, features)
+    run.add_argument("--instruments", type=int, nargs="+", help="ids; all instruments by default")
+    pairs = add("pairs", _pairs, "the same for pairs, with their premium", market, warehouse, bars, features)
+    pairs.add_argument("--pair", type=int, nargs=2, action="append", metavar=("SPOT", "FUTURES"))
+    add("requests", _requests, "run the whole request table", market, warehouse)
+    fill = add("backfill", _backfill, "fill the result tables from all history", market, warehouse, features)
+    fill.add_argument("run_name", help="give the same name again to finish a stopped run")
+    fill.add_argument("--resolutions", nargs="+", choices=RESOLUTIONS, default=list(RESOLUTIONS))
+    refresh = add("refresh", _refresh, "one scheduled refresh from the feed", market, warehouse, bars, features)
+    refresh.add_argument("run_no", type=int, help="give the same number again to finish a stopped run")
+    convert = add("convert", _convert, "turn CSV dumps into loadable files", warehouse)
+    convert.add_argument("folder")
+    convert.add_argument("target", help="a folder that does not exist yet")
+    load = add("load", _load, "bulk-load headerless CSV files into the bar table", market, warehouse)
+    load.add_argument("folder")
+    load.add_argument("load_name", help="give the same name again to finish a stopped load")
+    query = add("query", _query, "run a ready-made query", market)
+    query.add_argument("name", type=_named_query, help="such as premiums.premium_index")
+    return parser

@@ -16,6 +16,7 @@ MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
 # A midnight before all data, so that cutting toward zero is the same as rounding down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_UNIX_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def shift_time(time: Column | str, seconds: Column | int) -> Column:
@@ -48,6 +49,17 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (column(end) - column(start)).cast("decimal(18,6)")
 
 
+def as_instant(time: Column | str) -> Column:
+    """A UTC wall-clock time as the zoned ``timestamp`` that watermarks need."""
+    return F.timestamp_seconds(seconds_between(F.expr(_UNIX_ORIGIN), time))
+
+
+def as_wall_clock(instant: Column | str) -> Column:
+    """A zoned ``timestamp`` as the UTC wall-clock time that all tables hold."""
+    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000
+    return F.expr(_UNIX_ORIGIN) + seconds.cast("interval second")
+
+
 def iso_text(time: Column | str) -> Column:
     """The time as ``yyyy-MM-ddTHH:mm:ssZ``, with fractions of a second cut."""
     text = column(time).cast("string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def column(value: Column | str) -> Column:
     """A column, given as such or by name."""
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(f"`{value}`") if isinstance(value, str) else value
 
 
 def finite(name: str) -> Column:
@@ -34,7 +34,7 @@ def all_positive(names: Iterable[str]) -> Column:
 
 
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:
-    """Exact division of integers or decimals, cut toward zero."""
+    """Exact division of integers, cut toward zero."""
     return F.call_function("div", column(dividend), F.lit(divisor))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import seconds_between
-from barloom.functions.numbers import all_present, quotient, total
+from barloom.functions.numbers import all_present, total
 from barloom.operators.chunks import chunk_window, explode_range, in_chunks, own_rows
 from barloom.operators.resample import bar_aggregates
 from barloom.operators.running import Last, Order, Sum, by_time, with_row_number, with_running
@@ -46,12 +46,21 @@ def with_sizes(rows: DataFrame, sizes: Sizes) -> DataFrame:
     return rows.selectExpr("*", f"explode(CAST(map({pairs}) AS map<bigint, {EXACT_VOLUME}>)) AS (vpin, threshold)")
 
 
+def bucket_at(volume: Column) -> Column:
+    """How many times the row's ``threshold`` fits into an exact volume.
+
+    Dividing decimals is slow, so doubles find the nearest bucket edge and decimals decide on which side it lies.
+    """
+    edge = F.rint(volume.cast("double") / F.col("threshold").cast("double")).cast("bigint")
+    return edge - (edge * F.col("threshold") > volume).cast("int")
+
+
 def buckets_from_bars(bars: DataFrame, sizes: Sizes) -> DataFrame:
     """Group whole bars by the volume traded before them. The unfinished last bucket is included."""
     traded = bars.where(all_present(PRICES) & (F.col("volume") > 0))
     laid = with_sizes(_lay_end_to_end(traded, by_time(), "close", "volume"), sizes)
     return (
-        laid.groupBy(*SERIES, quotient("start", F.col("threshold")).alias("bucket_no"))
+        laid.groupBy(*SERIES, bucket_at(F.col("start")).alias("bucket_no"))
         .agg(
             F.max("epoch").alias("closed_at"),
             *bar_aggregates(PRICES),
@@ -67,9 +76,9 @@ def buckets_from_trades(trades: DataFrame, sizes: Sizes) -> DataFrame:
     """Full buckets of exactly equal volume. A trade is split among the buckets that it overlaps."""
     laid = with_sizes(_lay_end_to_end(trades, tape_order(), "price", "qty").where(F.col("size") > 0), sizes)
     start, end, threshold = F.col("start"), F.col("start") + F.col("size"), F.col("threshold")
-    last = quotient(end - F.lit(SMALLEST_VOLUME).cast(EXACT_VOLUME), threshold)
+    last = bucket_at(end - F.lit(SMALLEST_VOLUME).cast(EXACT_VOLUME))
     floor = F.col("bucket_no") * threshold
-    pieces = explode_range(laid, "bucket_no", quotient(start, threshold), last).withColumn(
+    pieces = explode_range(laid, "bucket_no", bucket_at(start), last).withColumn(
         "overlap", F.least(end, floor + threshold) - F.greatest(start, floor)
     )
     buckets = pieces.groupBy(*BUCKET).agg(

@@ -49,9 +49,9 @@ def with_lags(rows: DataFrame, keys: Sequence[str], position: str, names: Sequen
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """One row per integer from ``first`` to ``last``. Two steps keep a huge range out of a single array."""
-    piece = F.col("_piece")
     return (
-        rows.withColumn("_piece", F.explode(F.sequence(first, last, F.lit(CHUNK_SIZE))))
-        .withColumn(name, F.explode(F.sequence(piece, F.least(piece + (CHUNK_SIZE - 1), last))))
-        .drop("_piece")
+        rows.withColumns({"_first": first, "_last": last})
+        .selectExpr("*", f"explode(sequence(_first, _last, {CHUNK_SIZE})) AS _piece")
+        .selectExpr("*", f"explode(sequence(_piece, least(_piece + {CHUNK_SIZE - 1}, _last))) AS {name}")
+        .drop("_first", "_last", "_piece")
     )

@@ -9,7 +9,6 @@ from barloom.functions.numbers import all_present
 from barloom.operators.joins import with_listed
 from barloom.operators.running import Last, by_id, with_running
 from barloom.schemas import BAR_KEY, VALUES
-from barloom.session import materialize
 
 KEY = list(BAR_KEY)
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -25,6 +24,11 @@ def distinct_edits(edits: DataFrame, op: str | None = None) -> DataFrame:
     return (edits if op is None else edits.where(F.col("op") == op)).select(*_EDIT_COLUMNS).distinct()
 
 
+def edited_keys(edits: DataFrame) -> DataFrame:
+    """Each key that an edit names, once."""
+    return edits.select(*KEY).distinct()
+
+
 def malformation() -> Column:
     """Why an edit cannot be applied to any table; null for a well-formed one."""
     return (
@@ -59,32 +63,31 @@ def with_stored_close(edits: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def judge_in_order(edits: DataFrame, stored: DataFrame, instruments: DataFrame) -> DataFrame:
-    """What each distinct edit does when all act one after another: its ``outcome`` and the ``old_close``.
+    """The ``outcome`` of each distinct edit when all act one after another, and its key's ``stored_close``.
 
     No loop is needed. After a sound insert a key is present and after a delete it is absent, whether or not
-    that edit took effect. So the latest such edit says what the next one finds, and the latest edit that
-    took effect says which close it finds.
+    that edit took effect. So the latest such edit says what the next one finds.
     """
+    checked = with_listed(edits.select(*_EDIT_COLUMNS), instruments, "edit_id").withColumn("outcome", malformation())
+    sound = checked.where("outcome IS NULL")
     op = F.col("op")
-    checked = edits.withColumn("outcome", malformation())
-    sound = with_stored_close(with_listed(checked.where("outcome IS NULL"), instruments, "edit_id"), stored)
-
-    leaves_present = F.when(op == DELETE, False).when((op == INSERT) & F.col("listed"), True)
-    found = with_running(materialize(sound), KEY, by_id("edit_id"), was_present=Last(leaves_present, before=True))
-    present = F.coalesce("was_present", "is_stored")
+    left_present = Last(F.when(op == DELETE, False).when((op == INSERT) & F.col("listed"), True), before=True)
+    found = with_running(with_stored_close(sound.distinct(), stored), KEY, by_id("edit_id"), sound, present=left_present)
+    present = F.coalesce("present", "is_stored")
     outcome = (
         F.when((op == INSERT) & ~F.col("listed"), "unknown_instrument")
         .when((op == INSERT) & present, "key_clash")
         .when((op != INSERT) & ~present, "absent_key")
         .otherwise(APPLIED)
     )
-    judged = materialize(found.withColumn("outcome", outcome))
+    malformed = checked.where("outcome IS NOT NULL").drop("listed").distinct()
+    judged = found.select(*_EDIT_COLUMNS, outcome.alias("outcome"), "stored_close")
+    return judged.unionByName(malformed, allowMissingColumns=True)
 
-    applied = F.col("outcome") == APPLIED
-    written_close = Last(F.when(applied & (op != DELETE), F.col("close")), before=True)
-    old_close = F.when(applied & (op != INSERT), F.coalesce("written_close", "stored_close"))
-    return (
-        with_running(judged, KEY, by_id("edit_id"), written_close=written_close)
-        .select(*_EDIT_COLUMNS, "outcome", old_close.alias("old_close"))
-        .unionByName(checked.where("outcome IS NOT NULL"), allowMissingColumns=True)
-    )
+
+def close_changes(judged: DataFrame) -> DataFrame:
+    """The edits of ``judge_in_order`` that took effect, with their bar's ``old_close`` and ``new_close``."""
+    op = F.col("op")
+    applied = judged.where(F.col("outcome") == APPLIED).withColumn("new_close", F.when(op != DELETE, F.col("close")))
+    linked = with_running(applied, KEY, by_id("edit_id"), written_close=Last("new_close", before=True))
+    return linked.withColumn("old_close", F.when(op != INSERT, F.coalesce("written_close", "stored_close")))

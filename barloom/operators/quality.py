@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import MINUTE, bin_number, bin_start, day_of
-from barloom.functions.numbers import all_present, finite, total
+from barloom.functions.clock import DAY, MINUTE, bin_number, bin_start, day_of
+from barloom.functions.numbers import all_present, finite, quotient, total
 from barloom.operators.joins import join_lookup
-from barloom.operators.running import Highest, by_time, with_running
+from barloom.operators.running import Highest, Order, with_running
 from barloom.parameters import RESOLUTIONS
 from barloom.schemas import VALUES, TableSpec
+from barloom.sources.feed import current_bars
 
 BAR_FAULTS = ("unlisted", "off_minute", "incomplete", "bad_range", "negative_size")
 
@@ -106,30 +107,34 @@ def with_bar_faults(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return join_lookup(bars, names, ["symbol"], "left").withColumns(flags)
 
 
-def gaps(stored: DataFrame, fed: DataFrame) -> DataFrame:
-    """Each run of minutes without a stored close between two with one, and how many of them the feed has."""
+def gaps(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each run of minutes without a stored close between two with one, and how many of them the feed has.
+
+    ``messages`` are the feed's rows with their instruments.
+    """
 
     def priced(bars: DataFrame, covered: bool) -> DataFrame:
-        return bars.where(F.col("close").isNotNull()).select(
-            "instrument", bin_number("epoch", MINUTE).alias("minute"), F.lit(covered).alias("covered")
-        )
+        minute = bin_number("epoch", MINUTE).alias("minute")
+        flagged = bars.where("close IS NOT NULL").withColumn("covered", F.lit(covered))
+        return flagged.select("instrument", minute, "covered")
 
-    both = priced(stored, True).union(priced(fed, False))
+    both = priced(stored, True).union(priced(current_bars(messages, ["instrument"]), False))
     minutes = both.groupBy("instrument", "minute").agg(F.bool_or("covered").alias("covered"))
-    covered_minute = F.when(F.col("covered"), F.col("minute"))
-    timed = minutes.withColumn("epoch", bin_start("minute", MINUTE))
-    linked = with_running(timed, ["instrument"], by_time(), after=Highest(covered_minute, before=True))
+    unmerged = priced(stored, True).union(priced(messages, False))
+    covered_minute = F.expr("if(covered, minute, NULL)")
+    order = Order(("minute",), (quotient("minute", DAY // MINUTE),))
+    linked = with_running(minutes, ["instrument"], order, unmerged, since=Highest(covered_minute, before=True))
     # The minutes that follow one covered minute are those the feed could fill, and then the next covered one.
     holes = (
-        linked.where(F.col("minute") - F.col("covered").cast("int") > F.col("after"))
-        .groupBy("instrument", "after")
+        linked.where("minute - int(covered) > since")
+        .groupBy("instrument", "since")
         .agg(F.max(covered_minute).alias("until"), F.count_if(~F.col("covered")).alias("fillable_minutes"))
     )
     return holes.where(F.col("until").isNotNull()).select(
         "instrument",
-        bin_start(F.col("after") + 1, MINUTE).alias("gap_start"),
+        bin_start(F.col("since") + 1, MINUTE).alias("gap_start"),
         bin_start(F.col("until") - 1, MINUTE).alias("gap_end"),
-        (F.col("until") - F.col("after") - 1).alias("missing_minutes"),
+        (F.col("until") - F.col("since") - 1).alias("missing_minutes"),
         "fillable_minutes",
     )
 

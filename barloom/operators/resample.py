@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import bin_number, bin_start, floor_time, seconds_of
 from barloom.functions.numbers import total
 from barloom.operators.chunks import explode_range
-from barloom.operators.running import Last, by_time, with_running
+from barloom.operators.running import Highest, Last, Running, by_time, with_running
 from barloom.parameters import RESOLUTIONS, resolution_seconds
 from barloom.schemas import PRICES, SIZES, VALUES
 
@@ -73,34 +73,32 @@ def resample_all(bars: DataFrame, keys: Sequence[str], resolutions: Iterable[str
 
 
 def fill_gaps(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Add the empty bins inside each resampled series: no prices, zero sizes and ``is_gap`` true."""
-    prices = [F.when(~F.col("is_gap"), F.col(name)).alias(name) for name in PRICES]
-    return _calendar(bars, keys, seconds).select(*keys, "epoch", *prices, *SIZES, "is_gap")
+    """Resample, and add the empty bins inside each series: no prices, zero sizes and ``is_gap`` true."""
+    prices = (f"if(is_gap, NULL, {name}) AS {name}" for name in PRICES)
+    return _calendar(bars, keys, seconds).selectExpr(*keys, "epoch", *prices, *SIZES, "is_gap")
 
 
 def forward_fill(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Add the empty bins inside each resampled series and carry every price column forward.
+    """Resample, add the empty bins inside each series and carry every price column forward.
 
     ``close_age`` counts the bins since the one that supplied the close.
     """
     held = {f"_held_{name}": Last(name, before=True) for name in PRICES}
-    close_bin = Last(F.when(F.col("close").isNotNull(), F.col("_bin")), before=True)
-    own = {name: F.when(~F.col("is_gap"), F.col(name)) for name in PRICES}
-    age = F.when(own["close"].isNotNull(), 0).otherwise(F.col("_slot") - F.col("_close_bin"))
-    return _calendar(bars, keys, seconds, _close_bin=close_bin, **held).select(
+    close_bin = Highest(F.expr("if(close IS NULL, NULL, _bin)"), before=True)
+    return _calendar(bars, keys, seconds, _close_bin=close_bin, **held).selectExpr(
         *keys,
         "epoch",
-        *(F.coalesce(own[name], f"_held_{name}").alias(name) for name in PRICES),
+        *(f"if(is_gap OR {name} IS NULL, _held_{name}, {name}) AS {name}" for name in PRICES),
         *SIZES,
-        age.alias("close_age"),
+        "if(is_gap OR close IS NULL, _slot - _close_bin, 0) AS close_age",
     )
 
 
-def _calendar(bars: DataFrame, keys: Sequence[str], seconds: int, **held: Last) -> DataFrame:
+def _calendar(bars: DataFrame, keys: Sequence[str], seconds: int, **held: Running) -> DataFrame:
     """Let each bar emit the gap before it and then itself, so that the added rows are never shuffled."""
-    binned = bars.withColumn("_bin", bin_number("epoch", seconds))
-    linked = with_running(binned, keys, by_time(), _previous=Last("_bin", before=True), **held)
-    slots = explode_range(linked, "_slot", F.coalesce(F.col("_previous") + 1, "_bin"), F.col("_bin"))
-    is_gap = F.col("_slot") < F.col("_bin")
-    sizes = {name: F.when(is_gap, 0).otherwise(F.col(name)) for name in SIZES}
-    return slots.withColumns({"epoch": bin_start("_slot", seconds), "is_gap": is_gap, **sizes})
+    number = bin_number("epoch", seconds)
+    binned, unmerged = (rows.withColumn("_bin", number) for rows in (resample(bars, keys, seconds), bars))
+    linked = with_running(binned, keys, by_time(), unmerged, _previous=Highest("_bin", before=True), **held)
+    slots = explode_range(linked, "_slot", F.expr("coalesce(_previous + 1, _bin)"), F.col("_bin"))
+    sizes = {name: F.expr(f"if(_slot < _bin, 0, {name})") for name in SIZES}
+    return slots.withColumns({"epoch": bin_start("_slot", seconds), "is_gap": F.expr("_slot < _bin"), **sizes})

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import DAY, bin_number
+from barloom.functions.clock import DAY, bin_number, day_of
 from barloom.functions.numbers import column
 
 
@@ -38,7 +38,8 @@ class Order:
 
 def by_time(time: str = "epoch", *ties: str, spans: Sequence[int] = (DAY,), descending: bool = False) -> Order:
     """Time order in blocks of ``spans`` seconds. A day suits bars; denser rows need shorter blocks."""
-    return Order((time, *ties), tuple(bin_number(time, span) for span in spans), descending)
+    blocks = tuple(day_of(time) if span == DAY else bin_number(time, span) for span in spans)
+    return Order((time, *ties), blocks, descending)
 
 
 def by_id(name: str) -> Order:
@@ -99,19 +100,29 @@ class Last(Running):
         return F.coalesce(own, earlier)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **wanted: Running) -> DataFrame:
-    """Add one column per keyword: that value, run along each series of equal ``keys``."""
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Order, unmerged: DataFrame | None = None, **wanted: Running
+) -> DataFrame:
+    """Add one column per keyword: that value, run along each series of equal ``keys``.
+
+    The rows are read twice, once for the blocks' totals. If they come out of a shuffle that changes no total,
+    such as dropping repeats before a maximum, pass the ``unmerged`` rows too and it happens only once.
+    """
     blocked, cell = _in_blocks(rows, keys, order)
     window = order.window(cell)
-    frames = {before: window.rowsBetween(Window.unboundedPreceding, -before) for before in (0, 1)}
-    own = blocked.withColumns({name: run.in_window().over(frames[run.before]) for name, run in wanted.items()})
+    frames = {run.before: window.rowsBetween(Window.unboundedPreceding, -run.before) for run in wanted.values()}
+    in_block = {name: run.in_window().over(frames[run.before]) for name, run in wanted.items()}
     if not order.blocks:
-        return own.withColumns({name: run.combine(F.lit(None), F.col(name)) for name, run in wanted.items()})
-    earlier = {f"_earlier_{name}": run for name, run in wanted.items()}
+        return blocked.withColumns({name: run.combine(F.lit(None), in_block[name]) for name, run in wanted.items()})
+
+    blocks, earlier = cell[len(keys) :], {f"_earlier_{name}": run for name, run in wanted.items()}
+    summed = blocked if unmerged is None else _in_blocks(unmerged, keys, order)[0]
+    combined = {name: run.combine(column(f"_earlier_{name}"), column(name)) for name, run in wanted.items()}
     return (
-        own.join(before_blocks(blocked, keys, cell[len(keys) :], order, earlier), cell, "left")
-        .withColumns({name: run.combine(F.col(f"_earlier_{name}"), F.col(name)) for name, run in wanted.items()})
-        .drop(*cell[len(keys) :], *earlier)
+        blocked.withColumns(in_block)
+        .join(before_blocks(summed, keys, blocks, order, earlier), cell, "left")
+        .withColumns(combined)
+        .drop(*blocks, *earlier)
     )
 
 

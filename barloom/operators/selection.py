@@ -1,10 +1,10 @@
-"""Pick instruments, and the newest or oldest bars."""
+"""Pick instruments, ranges, and the newest or oldest bars."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import DAY, MINUTE
@@ -24,6 +24,17 @@ def only_instruments(rows: DataFrame, instruments: Instruments) -> DataFrame:
     return rows.where(F.col("instrument").isin(list(instruments)))
 
 
+def within_range(name: str, rows: DataFrame, low: Column, high: Column | None = None) -> Column:
+    """A filter on a column, from the least ``low`` of ``rows`` up to their greatest ``high``, if one is given.
+
+    The bounds become literals, so that Parquet can skip the row groups that lie outside.
+    """
+    kind = rows.select(low).schema[0].dataType
+    bounds = rows.agg(F.min(low).cast("string"), F.max(low if high is None else high).cast("string")).first()
+    least, greatest = (F.lit(bound).cast(kind) for bound in bounds)
+    return F.col(name) >= least if high is None else F.col(name).between(least, greatest)
+
+
 def newest(bars: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The ``limit`` newest bars of each series, numbered from the newest as ``recency``."""
     return first_rows(bars, keys, by_time(descending=True), limit, "recency")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import MINUTE, floor_time
+from barloom.functions.clock import MINUTE, floor_time, seconds_between
 from barloom.functions.numbers import all_present
 from barloom.operators.joins import join_as_of
-from barloom.operators.running import Order, by_time
+from barloom.operators.running import Highest, Order, by_id, by_time, with_running
 
 # Ticks are far denser than bars, so they are sorted in blocks of a quarter of an hour.
 TAPE_BLOCK_SECONDS = 15 * MINUTE
@@ -19,10 +19,14 @@ def tape_order() -> Order:
     return by_time("ts", "tick_id", spans=(TAPE_BLOCK_SECONDS,))
 
 
+def usable_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks with a price and a positive quantity, repeats included."""
+    return ticks.where("price IS NOT NULL AND qty > 0").select("instrument", "tick_id", "ts", "price", "qty")
+
+
 def usable_trades(ticks: DataFrame) -> DataFrame:
-    """Each tick with a price and a positive quantity, once."""
-    usable = ticks.where(F.col("price").isNotNull() & (F.col("qty") > 0))
-    return usable.select("instrument", "tick_id", "ts", "price", "qty").dropDuplicates(["instrument", "tick_id", "ts"])
+    """Each of the ``usable_ticks`` once."""
+    return usable_ticks(ticks).dropDuplicates(["instrument", "tick_id", "ts"])
 
 
 def price_aggregates(place: Column | str) -> list[Column]:
@@ -35,11 +39,21 @@ def price_aggregates(place: Column | str) -> list[Column]:
     ]
 
 
+def trade_aggregates() -> list[Column]:
+    """The six values of the bar that some trades make."""
+    return [*price_aggregates(F.struct("ts", "tick_id")), F.sum("qty").alias("volume"), F.count("*").alias("trades")]
+
+
 def time_bars(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """One bar per instrument and bin with a trade."""
-    return trades.groupBy("instrument", floor_time("ts", seconds).alias("epoch")).agg(
-        *price_aggregates(F.struct("ts", "tick_id")), F.sum("qty").alias("volume"), F.count("*").alias("trades")
-    )
+    return trades.groupBy("instrument", floor_time("ts", seconds).alias("epoch")).agg(*trade_aggregates())
+
+
+def worst_lateness(ticks: DataFrame) -> int:
+    """The most seconds, rounded up, by which a tick is older than one that arrived before it."""
+    arrivals = ticks.select("tick_id", "ts")
+    ordered = with_running(arrivals.distinct(), [], by_id("tick_id"), arrivals, newest=Highest("ts"))
+    return int(ordered.agg(F.ceil(F.max(seconds_between("ts", "newest")))).first()[0] or 0)
 
 
 def with_quotes(rows: DataFrame, ticks: DataFrame) -> DataFrame:

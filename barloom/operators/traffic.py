@@ -19,7 +19,7 @@ _QUANTILE_ACCURACY = 10_000
 def lateness(feed: DataFrame) -> DataFrame:
     """Per symbol, how often bars are repeated, revised or out of order, and how late after their end they come."""
     messages = feed.groupBy("symbol", "msg_id", "epoch", "received_at").agg(F.count("*").alias("copies"))
-    ordered = with_running(messages, ["symbol"], by_id("msg_id"), newest_before=Highest("epoch", before=True))
+    ordered = with_running(messages, ["symbol"], by_id("msg_id"), feed, newest_before=Highest("epoch", before=True))
     delay = seconds_between("epoch", "received_at") - MINUTE
     bars = ordered.groupBy("symbol", "epoch").agg(
         F.count("*").alias("versions"),

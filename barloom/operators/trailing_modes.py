@@ -24,18 +24,11 @@ WINDOWS_PER_CHUNK = 512
 
 
 def trailing_modes(
-    series: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    value: str,
-    width: Column | int,
-    max_modes: int,
-    wanted: Column | bool = True,
+    series: DataFrame, keys: Sequence[str], order: Order, value: str, width: Column | int, max_modes: int
 ) -> DataFrame:
     """Add ``imf_*``, ``ia_*`` and ``ip_*`` from a decomposition of the ``width`` values ending at each row.
 
-    ``width`` is the same throughout a series. Rows with too few predecessors, and rows that are not
-    ``wanted``, only serve as the past of others.
+    ``width`` is the same throughout a series. Rows with too few predecessors only serve as the past of others.
     """
     kept, names = series.columns, mode_columns(BUCKET_MODE_MEASURES, max_modes)
 
@@ -51,7 +44,7 @@ def trailing_modes(
     numbered = with_row_number(series, keys, order, "_seq").withColumn("_width", F.lit(width))
     chunked = in_chunks(numbered, "_seq", F.col("_width") - 1, WINDOWS_PER_CHUNK)
     return (
-        chunked.withColumn(OWN, F.col(OWN) & (F.col("_seq") >= F.col("_width")) & wanted)
+        chunked.withColumn(OWN, F.col(OWN) & (F.col("_seq") >= F.col("_width")))
         .repartition(shuffle_partitions(series.sparkSession), *keys, CHUNK)
         .groupBy(*keys, CHUNK)
         .applyInArrow(decompose_windows, with_doubles(series.schema, names))

@@ -35,7 +35,7 @@ def backfill(
     the job skips the writes that had finished and does the rest from the same bars.
     """
     staging = warehouse.journal("staging/backfill")
-    bars = staging.append(resample_all(market.history(), ["instrument"], resolutions), run_name)
+    bars = staging.once(run_name, lambda: resample_all(market.history(), ["instrument"], resolutions))
     premiums = premiums_of_resampled(bars, exact_pairs(market.instruments()))
     together(
         market.spark,

@@ -15,12 +15,14 @@ from barloom.operators.edits import (
     KEY,
     UPDATE,
     distinct_edits,
+    edited_keys,
     judge_in_order,
     judge_inserts,
     last_edit_per_key,
     malformation,
     with_stored_close,
 )
+from barloom.operators.selection import within_range
 from barloom.schemas import HISTORY, ID, VALUES
 from barloom.session import materialize, together
 from barloom.sinks.keyed_table import DELETED, KeyedTable
@@ -38,8 +40,8 @@ def edited_bars(market: Market, warehouse: Warehouse) -> KeyedTable:
 
 def insert_bars(market: Market, warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Apply the inserts that break no constraint and report the ``refused_inserts``. Returns all, judged."""
-    table = edited_bars(market, warehouse)
-    judged = materialize(judge_inserts(distinct_edits(edits, INSERT), table.read(), market.instruments()))
+    table, inserts = edited_bars(market, warehouse), distinct_edits(edits, INSERT)
+    judged = materialize(judge_inserts(inserts, table.matching(edited_keys(inserts)), market.instruments()))
     inserted = F.col("outcome") == "inserted"
     together(
         market.spark,
@@ -53,7 +55,7 @@ def update_bars(market: Market, warehouse: Warehouse, edits: DataFrame) -> DataF
     """Apply each stored bar's latest sound update and report the ``refused_updates``. Returns the changed bars."""
     table = edited_bars(market, warehouse)
     updates = distinct_edits(edits, UPDATE).withColumn("reason", malformation())
-    sound = materialize(with_stored_close(updates.where("reason IS NULL"), table.read()))
+    sound = materialize(with_stored_close(updates.where("reason IS NULL"), table.matching(edited_keys(updates))))
     unmatched = sound.where("NOT is_stored").withColumn("reason", F.lit("absent_key")).select(*updates.columns)
     changed = last_edit_per_key(sound.where("is_stored"), F.max("stored_close").alias("old_close"))
     together(
@@ -79,11 +81,15 @@ def replay_edits(market: Market, warehouse: Warehouse, edits: DataFrame, tag: st
     ``tag``. A call that was stopped in between is finished by repeating it, and applies nothing twice.
     """
     table, outcomes = edited_bars(market, warehouse), warehouse.journal(EDIT_OUTCOMES)
-    if outcomes.holds(tag):
-        judged = outcomes.read_tagged(tag)
-    else:
-        unseen = distinct_edits(edits).join(outcomes.read("edit_id bigint"), "edit_id", "left_anti")
-        judged = outcomes.append(judge_in_order(unseen, table.read(), market.instruments()), tag)
+
+    def judge() -> DataFrame:
+        unseen = edits
+        if outcomes.batches():
+            seen = outcomes.read("edit_id bigint").where(within_range("edit_id", edits, F.col("edit_id")))
+            unseen = distinct_edits(edits).join(seen, "edit_id", "left_anti")
+        return judge_in_order(unseen, table.matching(edited_keys(edits)), market.instruments())
+
+    judged = outcomes.once(tag, judge)
     ends_deleted = (F.max_by("op", "edit_id") == DELETE).alias(DELETED)
     final = last_edit_per_key(judged.where(F.col("outcome") == APPLIED), ends_deleted)
     table.change(final.withColumnRenamed("edit_id", "last_edit_id"), tag)

@@ -9,9 +9,10 @@ from barloom.operators.buckets import SERIES, Sizes, buckets_from_bars, read_siz
 from barloom.operators.joins import join_lookup
 from barloom.operators.resume import resume_points
 from barloom.operators.running import by_time
-from barloom.operators.selection import Instruments, only_instruments
+from barloom.operators.selection import Instruments, newest, only_instruments
 from barloom.operators.trailing_modes import trailing_modes
 from barloom.schemas import BUCKET_MODE_MEASURES, BUCKET_MODE_SLOTS, BUCKET_MODES, BUCKETS, SIZES, mode_columns
+from barloom.session import materialize
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.market import Market
 
@@ -43,10 +44,17 @@ def extend_bucket_modes(warehouse: Warehouse, buckets: DataFrame, bucket_sizes:
     table = warehouse.table(BUCKET_MODES)
     lag = F.when(F.col("threshold") == LARGE_BUCKET_VOLUME, LARGE_BUCKET_LAG).otherwise(DEFAULT_LAG)
     series = join_lookup(buckets.where("close IS NOT NULL"), bucket_sizes.select("vpin", lag.alias("lag")), ["vpin"])
-    series = join_lookup(series, resume_points(table.read(), SERIES), SERIES, "left")
-    is_new = F.coalesce(F.col("epoch") > F.col("resume_epoch"), F.lit(True))
-    rows = trailing_modes(series, SERIES, by_time(), "close", F.col("lag"), BUCKET_MODE_SLOTS, is_new)
+    if not table.is_new():
+        series = materialize(_unfinished_tails(series, table.read()))
+    rows = trailing_modes(series, SERIES, by_time(), "close", F.col("lag"), BUCKET_MODE_SLOTS)
     stored_names = {name: f"imf_{name}" for name in mode_columns(BUCKET_MODE_MEASURES, BUCKET_MODE_SLOTS)}
     no_quotes = dict.fromkeys(("ask", "bid", "last"), F.lit(None))
     table.upsert(rows.fillna(0, SIZES).withColumnsRenamed(stored_names).withColumns(no_quotes))
     return table.read()
+
+
+def _unfinished_tails(series: DataFrame, written: DataFrame) -> DataFrame:
+    """The rows after each series' newest written one, and the earlier rows that their windows reach."""
+    marked = join_lookup(series, resume_points(written, SERIES), SERIES, "left")
+    reached = newest(marked.where("epoch <= resume_epoch"), SERIES, DEFAULT_LAG).where("recency < lag").drop("recency")
+    return marked.where("resume_epoch IS NULL OR epoch > resume_epoch").unionByName(reached)

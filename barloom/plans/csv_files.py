@@ -15,6 +15,7 @@ from barloom.operators.joins import join_lookup, with_listed
 from barloom.schemas import BAR_KEY, BUCKET_VALUES, BUCKETS, HISTORY, TEXT, VALUES
 from barloom.session import materialize, together
 from barloom.sinks.csv_export import export_csv, folder_label
+from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.csv_bars import BAR_COLUMNS, LINE, parse_dump, parse_headerless
 from barloom.sources.market import Market
@@ -62,7 +63,7 @@ def bulk_load(market: Market, warehouse: Warehouse, source: str | DataFrame, loa
         lambda: materialize(parse_headerless(_lines(warehouse, source))),
     )
     staging = warehouse.journal("staging/bulk_load")
-    lines = staging.append(_with_violations(parsed, table.read(), market.instruments()), load_name)
+    lines = staging.once(load_name, lambda: _with_violations(parsed, table, market.instruments()))
     files = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count("fault").alias("malformed"),
@@ -81,14 +82,14 @@ def bulk_load(market: Market, warehouse: Warehouse, source: str | DataFrame, loa
     return files.join(added, "file_name", "left").fillna(0)
 
 
-def _with_violations(parsed: DataFrame, stored: DataFrame, instruments: DataFrame) -> DataFrame:
+def _with_violations(parsed: DataFrame, table: KeyedTable, instruments: DataFrame) -> DataFrame:
     """Flag the well-formed lines that break a constraint, and give every faulty line a ``reason``."""
     line = ["file_name", "line_no"]
     well_formed = F.col("fault").isNull()
     # Only keys that stand on a single line are joined back, and by line: a much repeated key makes no hot spot.
     its_line = (F.max(name).alias(name) for name in line)
-    uses = parsed.where(well_formed).groupBy(*KEY).agg(F.count("*").alias("uses"), *its_line)
-    free = uses.where("uses = 1").join(stored.select(*KEY), KEY, "left_anti").select(*line, F.lit(True).alias("free"))
+    single = parsed.where(well_formed).groupBy(*KEY).agg(F.count("*").alias("uses"), *its_line).where("uses = 1")
+    free = single.join(table.matching(single), KEY, "left_anti").select(*line, F.lit(True).alias("free"))
     flags = {"unknown_instrument": well_formed & ~F.col("listed"), "key_clash": well_formed & F.col("free").isNull()}
     reasons = F.concat_ws(",", "fault", *(F.when(flag, name) for name, flag in flags.items()))
     flagged = with_listed(parsed, instruments, "line_no").join(free, line, "left")

@@ -9,8 +9,9 @@ from barloom.functions.clock import DAY, floor_time, shift_time
 from barloom.functions.numbers import all_present
 from barloom.operators.resample import resample
 from barloom.parameters import resolution_seconds
-from barloom.schemas import BAR_KEY, BARS, HISTORY, LEGACY_BARS, PRICES, TEXT, VALUES
+from barloom.schemas import BAR_KEY, BARS, HISTORY, LEGACY_BARS, LEGACY_COUNT, PRICES, TEXT, VALUES
 from barloom.session import materialize, together
+from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.messages import publish_bars
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.feed import current_bars, instrument_bars, with_instruments
@@ -30,7 +31,7 @@ def merge_feed(market: Market, warehouse: Warehouse) -> DataFrame:
         lambda: warehouse.table(MERGED_BARS).seeded(market.history().withColumn("outcome", F.lit(None))),
         lambda: materialize(_judged_bars(market.feed(), market.instruments())),
     )
-    accepted = _with_replaced(bars.where("reason IS NULL"), table.read())
+    accepted = _with_replaced(bars.where("reason IS NULL"), table)
     outcome = F.when(F.col("replaced"), "updated").otherwise("inserted")
     together(
         market.spark,
@@ -50,17 +51,18 @@ def collect_recent_bars(market: Market, warehouse: Warehouse, days: int = 1) ->
     recent = feed.where(F.col("epoch") > feed.agg(shift_time(F.max("epoch"), -days * DAY)).scalar())
     table, bars = together(
         market.spark,
-        lambda: warehouse.table(LEGACY_BARS).seeded(market.history().withColumnRenamed("trades", "number")),
+        lambda: warehouse.table(LEGACY_BARS).seeded(market.history().withColumnRenamed("trades", LEGACY_COUNT)),
         lambda: materialize(_judged_bars(recent, market.instruments())),
     )
-    before = table.read()
-    written = table.upsert(bars.where("reason IS NULL").withColumnRenamed("trades", "number"))
+    taken = bars.where("reason IS NULL").withColumnRenamed("trades", LEGACY_COUNT).select(*LEGACY_BARS.columns)
+    summary = _with_replaced(taken, table)
+    written = table.upsert(taken)
     together(
         market.spark,
-        lambda: publish_bars(written, warehouse.channel(LEGACY_BARS.name), (*PRICES, "volume", "number")),
+        lambda: publish_bars(written, warehouse.channel(LEGACY_BARS.name), (*PRICES, "volume", LEGACY_COUNT)),
         lambda: warehouse.report("skipped_bars", bars.where("reason IS NOT NULL")),
     )
-    return _with_replaced(written, before)
+    return summary
 
 
 def merge_and_repair_rollup(market: Market, warehouse: Warehouse, resolution: str = "1H") -> DataFrame:
@@ -94,5 +96,6 @@ def _judged_bars(messages: DataFrame, instruments: DataFrame) -> DataFrame:
     return with_instruments(current_bars(messages), instruments, "left").withColumn("reason", reason)
 
 
-def _with_replaced(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    return bars.join(stored.select(*KEY, F.lit(True).alias("replaced")), KEY, "left").fillna(False, "replaced")
+def _with_replaced(bars: DataFrame, table: KeyedTable) -> DataFrame:
+    stored = table.matching(bars).select(*KEY, F.lit(True).alias("replaced"))
+    return bars.join(stored, KEY, "left").fillna(False, "replaced")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,13 @@ from barloom.functions.clock import seconds_of
 from barloom.functions.numbers import all_present
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import decompose
-from barloom.operators.resample import resample
+from barloom.operators.resample import resample, with_resolutions
 from barloom.operators.selection import Instruments, newest, only_instruments
 from barloom.parameters import FEED_SOURCE, MAX_MODES, Parameters
 from barloom.schemas import BARS, DIFFERENCED, MODES, PRICES
 from barloom.session import materialize, together
 from barloom.sinks.warehouse import Warehouse
-from barloom.sources.feed import current_bars, unlisted_symbols, with_instruments
+from barloom.sources.feed import lookback, unlisted_symbols, with_instruments
 from barloom.sources.market import Market
 
 BAR_SERIES = ["instrument", "resolution"]
@@ -38,23 +40,20 @@ def run_instruments(
 def load_bars(market: Market, parameters: Parameters, instruments: Instruments = None) -> DataFrame:
     """Each chosen instrument's lookback from the run's source, at the run's resolution."""
     if parameters.source == FEED_SOURCE:
-        return feed_bars(market.feed(), market.instruments(), parameters, instruments)
-    return recent_bars(only_instruments(market.history(), instruments), parameters)
-
-
-def feed_bars(
-    feed: DataFrame, catalog: DataFrame, parameters: Parameters, instruments: Instruments = None
-) -> DataFrame:
-    """Each chosen instrument's lookback as the given feed messages leave it, at the run's resolution."""
-    messages = only_instruments(with_instruments(feed, catalog), instruments)
-    return recent_bars(current_bars(messages, ["instrument"]), parameters)
-
-
-def recent_bars(minutes: DataFrame, parameters: Parameters) -> DataFrame:
-    """Cut one-minute bars to the run's lookback and resample them."""
+        messages = with_instruments(market.feed(), market.instruments())
+        return feed_bars(only_instruments(messages, instruments), parameters)
+    minutes = only_instruments(market.history(), instruments)
     if parameters.lookback_minutes is not None:
         minutes = newest(minutes, ["instrument"], parameters.lookback_minutes)
-    return resample(minutes, ["instrument"], parameters.seconds).withColumn("resolution", F.lit(parameters.resolution))
+    return with_resolutions(resample(minutes, ["instrument"], parameters.seconds), [parameters.resolution])
+
+
+def feed_bars(messages: DataFrame, parameters: Parameters) -> DataFrame:
+    """Each instrument's lookback as its feed messages leave it, at the run's resolution."""
+    minutes = lookback(messages, ["instrument"], replace(parameters, source=FEED_SOURCE).lookback_minutes)
+    # Bins lie within days, so grouping by both keeps the lookback's partitioning and saves a shuffle.
+    bars = resample(minutes, ["instrument", "day"], parameters.seconds).drop("day")
+    return with_resolutions(bars, [parameters.resolution])
 
 
 def store_run(market: Market, warehouse: Warehouse, bars: DataFrame, parameters: Parameters) -> None:

@@ -11,6 +11,7 @@ from barloom.parameters import Parameters
 from barloom.plans.instrument_flow import differenced_rows, feed_bars, store_bars
 from barloom.schemas import DIFFERENCED, keyed
 from barloom.sinks.warehouse import Warehouse
+from barloom.sources.feed import with_instruments
 
 REFRESHED = DIFFERENCED.plus(run_no="int")
 FINISHED_RUNS = keyed("finished_runs", {"run_no": "int"}, {"ffd_rows": "bigint", "finished_at": "timestamp"})
@@ -38,7 +39,7 @@ class Refresh:
     def write_bars(self) -> DataFrame:
         """The first step: fix the run's bars and upsert them. Returns them."""
         staging = self.warehouse.journal("staging/refresh")
-        bars = staging.append(feed_bars(self.feed, self.instruments, self.parameters), self.tag)
+        bars = staging.once(self.tag, lambda: feed_bars(with_instruments(self.feed, self.instruments), self.parameters))
         store_bars(self.warehouse, bars, self.tag)
         return bars
 

@@ -26,14 +26,12 @@ def resample_feed(spark: SparkSession, data_dir: str, resolution: str = "1H") ->
 
 def resample_with_gaps(spark: SparkSession, data_dir: str, resolution: str = "15Min") -> DataFrame:
     """Stored bars, resampled onto a calendar without holes."""
-    seconds = resolution_seconds(resolution)
-    return fill_gaps(resample(Market(spark, data_dir).history(), ["instrument"], seconds), ["instrument"], seconds)
+    return fill_gaps(Market(spark, data_dir).history(), ["instrument"], resolution_seconds(resolution))
 
 
 def forward_fill_bars(spark: SparkSession, data_dir: str, resolution: str = "1Min") -> DataFrame:
     """An unbroken series for every instrument, with prices carried across gaps."""
-    seconds = resolution_seconds(resolution)
-    return forward_fill(resample(Market(spark, data_dir).history(), ["instrument"], seconds), ["instrument"], seconds)
+    return forward_fill(Market(spark, data_dir).history(), ["instrument"], resolution_seconds(resolution))
 
 
 def bars_all_resolutions(

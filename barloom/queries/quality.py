@@ -8,7 +8,7 @@ from barloom import schemas
 from barloom.operators import quality, traffic
 from barloom.plans.feed_screening import screen_feed
 from barloom.sinks.warehouse import Warehouse
-from barloom.sources.feed import instrument_bars
+from barloom.sources.feed import instrument_bars, with_instruments
 from barloom.sources.market import Market
 
 # The declared and the intended keys.
@@ -65,7 +65,7 @@ def bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in stored history, and how much of each the feed could fill."""
     market = Market(spark, data_dir)
-    return quality.gaps(market.history(), instrument_bars(market.feed(), market.instruments()))
+    return quality.gaps(market.history(), with_instruments(market.feed(), market.instruments()))
 
 
 def feed_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from barloom.operators.running import by_time, first_rows, with_row_number
 from barloom.operators.selection import Instruments, market_order, newest, only_instruments
 from barloom.parameters import DEFAULT_LOOKBACK, Parameters
 from barloom.schemas import BUCKETS, HISTORY, VALUES
-from barloom.sources.feed import current_bars, with_instruments
+from barloom.sources.feed import current_bars, lookback, with_instruments
 from barloom.sources.market import Market
 
 
@@ -24,12 +24,11 @@ def feed_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_bars(
-    spark: SparkSession, data_dir: str, lookback: int = DEFAULT_LOOKBACK, resolution: str = "1Min"
+    spark: SparkSession, data_dir: str, bars: int = DEFAULT_LOOKBACK, resolution: str = "1Min"
 ) -> DataFrame:
-    """Each symbol's newest one-minute bars: as many as make ``lookback`` bars of the resolution."""
-    limit = Parameters(resolution, lookback=lookback).lookback_minutes
-    bars = newest(current_bars(Market(spark, data_dir).feed()), ["symbol"], limit)
-    return bars.select("symbol", "epoch", "recency", *VALUES)
+    """Each symbol's newest one-minute bars: as many as it takes to make ``bars`` of the resolution."""
+    limit = Parameters(resolution, lookback=bars).lookback_minutes
+    return lookback(Market(spark, data_dir).feed(), ["symbol"], limit).select("symbol", "epoch", "recency", *VALUES)
 
 
 def instrument_history(spark: SparkSession, data_dir: str, instruments: Instruments = None) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.buckets import read_sizes
+from barloom.operators.ticks import worst_lateness
 from barloom.schemas import EDITS, FEED, TICKS
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.market import Market
-from barloom.streaming.bars import CurrentBars, LatenessLimitedBars, ResampledBars, TickBars
+from barloom.streaming.bars import CurrentBars, LatenessLimitedBars, ResampledBars, TickBars, WatermarkedTickBars
 from barloom.streaming.buckets import LiveBuckets
 from barloom.streaming.features import DifferencedCloses, LivePremiums, ModeRefresh
 from barloom.streaming.relay import EditSubscription, FeedRelay
@@ -30,6 +31,12 @@ def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return TickBars(Warehouse.fresh(spark, "stream-tick-bars")).replay(Market(spark, data_dir).raw(TICKS))
 
 
+def stream_watermarked_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same bars from Spark's state store, under a watermark as long as the tape's worst lateness."""
+    ticks = Market(spark, data_dir).raw(TICKS)
+    return WatermarkedTickBars(Warehouse.fresh(spark, "stream-watermarked"), worst_lateness(ticks)).replay(ticks)
+
+
 def stream_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars as served live under a lateness limit, and as repaired afterwards."""
     job = LatenessLimitedBars(Warehouse.fresh(spark, "stream-late-repair"))

@@ -24,6 +24,8 @@ STREAM_RESAMPLE = f"SELECT symbol, resolution, epoch, {VALUES} FROM {at_all_reso
 
 STREAM_TICK_BARS = TICK_BARS
 
+STREAM_WATERMARKED_TICK_BARS = TICK_BARS
+
 _IS_LATE = "received_at > time_bucket(INTERVAL 5 MINUTE, epoch) + INTERVAL 15 MINUTE"
 _PUNCTUAL = current(f"(SELECT * FROM {FEED} WHERE NOT {_IS_LATE})")
 

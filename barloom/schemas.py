@@ -14,6 +14,8 @@ FDIM = "decimal(6,4)"
 PRICES = ("open", "high", "low", "close")
 SIZES = ("volume", "trades")
 VALUES = PRICES + SIZES
+# What older tables and dumps call the trade count.
+LEGACY_COUNT = "number"
 BUCKET_VALUES = (*PRICES, "volume", "buy_volume", "sell_volume", "trades")
 
 # What is stored per mode: its value, instantaneous frequency (Hz), amplitude and phase (radians).
@@ -55,9 +57,9 @@ def keyed(name: str, key: Mapping[str, str], values: Mapping[str, str]) -> Table
     return TableSpec(name, {**key, **values}, tuple(key))
 
 
-def versioned(name: str, key: Mapping[str, str], values: Mapping[str, str]) -> TableSpec:
-    """A table of feed bars, in which the highest ``msg_id`` of a key wins."""
-    return replace(keyed(name, key, {"msg_id": ID, **values}), version="msg_id")
+def versioned(name: str, key: Mapping[str, str], values: Mapping[str, str], version: str = "msg_id") -> TableSpec:
+    """A table of log rows, in which a key's highest id wins."""
+    return replace(keyed(name, key, {version: ID, **values}), version=version)
 
 
 def reals(*names: str) -> dict[str, str]:
@@ -106,7 +108,7 @@ MODES = keyed("emd", _FEATURE_KEY, reals(*mode_columns()))
 PREMIUM = keyed("premium_index", {**PAIR_KEY, "resolution": TEXT, "epoch": TIME}, reals("premium_index"))
 
 # Outputs in the layout that older consumers read.
-LEGACY_BARS = keyed("legacy_bars", BAR_KEY, {**reals(*PRICES, "volume"), "number": "bigint"})
+LEGACY_BARS = keyed("legacy_bars", BAR_KEY, {**reals(*PRICES, "volume"), LEGACY_COUNT: "bigint"})
 BUCKET_MODES = keyed(
     "bucket_modes",
     _BUCKET_KEY,

@@ -73,6 +73,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/barloom/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_options(rows: DataFrame) -> dict[str, str]:
+    """Writer options that skip dictionaries for doubles and times, which seldom repeat and cost a third more."""
+    unrepeated = (name for name, kind in rows.dtypes if kind in ("double", "timestamp_ntz"))
+    return {f"parquet.enable.dictionary#{name}": "false" for name in unrepeated}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
@@ -81,7 +87,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**parquet_options(rows)).parquet(folder)
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.session import hadoop_path
+from barloom.session import hadoop_path, parquet_options
 
 BATCH = "batch"
 _TAG = r"[A-Za-z0-9_-]*"
@@ -59,28 +59,29 @@ class Journal:
             batch = self.write(rows, number, number, tag or "")
         return self.spark.read.format(self.file_format).schema(rows.schema).load(f"{self.path}/{batch.folder}")
 
+    def once(self, tag: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The batch under this tag. Only if there is none yet is ``compute`` called for its rows."""
+        for batch in self.batches():
+            if batch.tag == tag:
+                return self.spark.read.format(self.file_format).load(f"{self.path}/{batch.folder}")
+        return self.append(compute(), tag)
+
     def write(self, rows: DataFrame, first: int, last: int, tag: str = "") -> Batch:
         """Write a batch that stands for the given numbers."""
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag may hold only letters, digits, '-' and '_', not {tag!r}")
         folder = f"{BATCH}={last:010d}.{first:010d}.{tag}.{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{folder}")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **parquet_options(rows)}
+        rows.write.format(self.file_format).options(**options).save(f"{self.path}/{folder}")
         return Batch(first, last, tag, folder)
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all finished batches, with a declared schema."""
         return self.read_batches(schema, self.batches()).drop(BATCH)
 
-    def read_tagged(self, tag: str) -> DataFrame:
-        """The rows of the batch that was finished under this tag."""
-        (folder,) = (batch.folder for batch in self.batches() if batch.tag == tag)
-        return self.spark.read.format(self.file_format).load(f"{self.path}/{folder}")
-
     def read_batches(self, schema: str, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches in one scan, with a ``batch`` column that sorts by age."""
-        schema = f"{schema}, {BATCH} string"
+        reader = self.spark.read.format(self.file_format).schema(f"{schema}, {BATCH} string")
         if not batches:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{batch.folder}" for batch in batches])
+            return reader.load([]).limit(0)
+        return reader.load([f"{self.path}/{batch.folder}" for batch in batches], basePath=self.path)

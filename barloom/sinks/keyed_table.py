@@ -43,9 +43,22 @@ class KeyedTable:
             rows = self._scan(live[:1], narrow).join(changed_keys, self.key, "left_anti").unionByName(changes)
         return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
+    def versions(self) -> DataFrame:
+        """The rows of a versioned table without picking each key's newest, for readers that do so themselves."""
+        return self.journal.read_batches(self.spec.ddl, self._live()).drop(BATCH)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``. For few rows, the table is not shuffled."""
+        keys = rows.select(*self.key)
+        return self.read(lambda stored: stored.join(keys, self.key, "left_semi"))
+
+    def is_new(self) -> bool:
+        """Whether the table has never been written."""
+        return not self.journal.batches()
+
     def seeded(self, rows: DataFrame) -> KeyedTable:
         """This table, filled with a copy of ``rows`` if it has never been written."""
-        if not self.journal.batches():
+        if self.is_new():
             self.upsert(rows)
         return self
 

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from barloom.functions.fields import count_field, decimal_field, integer_field, time_field, wall_clock_field
 from barloom.functions.numbers import all_present
 from barloom.operators.joins import join_lookup
-from barloom.schemas import HISTORY, PRICES
+from barloom.schemas import HISTORY, LEGACY_COUNT, PRICES
 
 BAR_COLUMNS = list(HISTORY.columns)
 LINE = ["file_name", "line_no", "line"]
 
-# What older dumps call the trade count, and how dumps spell a missing number.
-_OLD_COUNT_NAME = "number"
+# How dumps spell a missing number.
 _MISSING = ("", "NaN")
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Per file with a first line: its ``field_count`` and the place ``<column>_at`` of each bar column, from 1."""
     lowered = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    names = F.transform(F.split(lowered, ","), lambda name: F.when(name == _OLD_COUNT_NAME, "trades").otherwise(name))
+    names = F.transform(F.split(lowered, ","), lambda name: F.when(name == LEGACY_COUNT, "trades").otherwise(name))
     named = lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
     places = (f"nullif(int(array_position(names, '{name}')), 0) AS {name}_at" for name in BAR_COLUMNS)
     return named.selectExpr("file_name", "size(names) AS field_count", *places)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import day_of
 from barloom.operators.joins import join_lookup
 from barloom.schemas import VALUES
 
@@ -21,6 +22,25 @@ def current_bars(messages: DataFrame, keys: Sequence[str] = ("symbol",), *extra:
     return messages.groupBy(*keys, "epoch").agg(F.max("msg_id").alias("msg_id"), *newest, *extra)
 
 
+def lookback(messages: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The ``limit`` newest current bars of each series, numbered from the newest as ``recency``, by ``day``.
+
+    Bars are first counted per day from their keys alone. So the values of days beyond the lookback, which are
+    nearly all of a long log, are never shuffled, and only one day at a time is sorted.
+    """
+    dated, cell = messages.withColumn("day", day_of("epoch")), [*keys, "day"]
+    later_days = Window.partitionBy(*keys).orderBy(F.desc("day"))
+    reached = (
+        dated.groupBy(*cell)
+        .agg(F.count_distinct("epoch").alias("bars"))
+        .select(*cell, (F.sum("bars").over(later_days) - F.col("bars")).alias("recency"))
+        .where(F.col("recency") < limit)
+    )
+    bars = current_bars(join_lookup(dated, reached, cell, spread="msg_id"), [*cell, "recency"])
+    within_day = F.row_number().over(Window.partitionBy(*cell).orderBy(F.desc("epoch")))
+    return bars.withColumn("recency", F.col("recency") + within_day).where(F.col("recency") <= limit)
+
+
 def with_instruments(messages: DataFrame, instruments: DataFrame, how: str = "inner") -> DataFrame:
     """Repeat each message for every ``instrument`` whose name is exactly its symbol."""
     names = instruments.select(F.col("name").alias("symbol"), F.col("id").alias("instrument"))

@@ -1,0 +1,30 @@
+"""Bring bars from other stores, such as a database read over JDBC, into the layout of the bar table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from barloom.functions.clock import as_wall_clock
+from barloom.functions.numbers import column, null_non_finite
+from barloom.schemas import HISTORY, LEGACY_COUNT
+
+
+def canonical_bars(rows: DataFrame) -> DataFrame:
+    """The bar columns of ``rows``, named, ordered and typed as in the bar table.
+
+    Names may be in any case, and the trade count may have its legacy name. Decimals become doubles, zoned
+    times their UTC wall clock, and NaN and infinities null.
+    """
+    found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
+    if LEGACY_COUNT in found:
+        found.setdefault("trades", found[LEGACY_COUNT])
+    missing = [name for name in HISTORY.columns if name not in found]
+    if missing:
+        raise ValueError(f"not a bar table: no column named {', '.join(missing)} among {rows.columns}")
+
+    columns = []
+    for name, wanted_kind in HISTORY.columns.items():
+        source, kind = found[name]
+        value = as_wall_clock(source) if kind == "timestamp" else column(source)
+        columns.append(value.cast(wanted_kind).alias(name))
+    return null_non_finite(rows.select(*columns))

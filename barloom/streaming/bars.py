@@ -7,15 +7,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import MINUTE, floor_time, seconds_of, shift_time
+from barloom.functions.clock import MINUTE, as_instant, floor_time, seconds_of, shift_time
 from barloom.operators.resample import resample, with_resolutions
-from barloom.operators.ticks import time_bars, usable_trades
+from barloom.operators.ticks import time_bars, trade_aggregates, usable_ticks, usable_trades
 from barloom.parameters import RESOLUTIONS, resolution_seconds
 from barloom.schemas import BAR_KEY, BAR_VALUES, FEED, ID, SYMBOL_KEY, TEXT, TICKS, TIME, keyed, reals, versioned
 from barloom.session import together
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.feed import current_bars, instrument_bars, with_instruments
-from barloom.streaming.subscription import StreamJob, touched_bins
+from barloom.streaming.subscription import StreamJob, absorb, touched_bins
 
 
 class CurrentBars(StreamJob):
@@ -52,15 +52,13 @@ class ResampledBars(StreamJob):
         super().__init__(warehouse)
         self.resolutions = resolutions
         self.longest = max(map(resolution_seconds, resolutions))
-        self.minutes = warehouse.table(versioned(f"state/{self.name}", SYMBOL_KEY, BAR_VALUES))
+        self.minutes = warehouse.table(versioned(f"state/{self.name}", SYMBOL_KEY, BAR_VALUES).plus(tag=TEXT))
         self.bars = warehouse.table(keyed(self.name, {"symbol": TEXT, "resolution": TEXT, "epoch": TIME}, BAR_VALUES))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        arrived = self.minutes.upsert(current_bars(batch), tag)
-        minutes = self.minutes.read(touched_bins(arrived, ["symbol"], self.longest))
-        marked = minutes.join(arrived.select(*SYMBOL_KEY, F.lit(True).alias("arrived")), list(SYMBOL_KEY), "left")
-        changed = F.bool_or("arrived").alias("changed")
-        bars = resample(with_resolutions(marked, self.resolutions), ["symbol", "resolution"], seconds_of(), changed)
+        minutes = absorb(self.minutes, current_bars(batch).withColumn("tag", F.lit(tag)), tag, ["symbol"], self.longest)
+        changed = F.bool_or(F.col("tag") == tag).alias("changed")
+        bars = resample(with_resolutions(minutes, self.resolutions), ["symbol", "resolution"], seconds_of(), changed)
         self.bars.upsert(bars.where("changed"), tag)
 
     def result(self) -> DataFrame:
@@ -76,18 +74,49 @@ class TickBars(StreamJob):
         super().__init__(warehouse)
         self.seconds = seconds
         trade_key = {"instrument": ID, "ts": TIME, "tick_id": ID}
-        self.trades = warehouse.table(keyed(f"state/{self.name}", trade_key, reals("price", "qty")))
+        self.trades = warehouse.table(versioned(f"state/{self.name}", trade_key, reals("price", "qty"), "tick_id"))
         self.bars = warehouse.table(keyed(self.name, BAR_KEY, BAR_VALUES))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        arrived = self.trades.upsert(usable_trades(batch), tag)
-        trades = self.trades.read(touched_bins(arrived, ["instrument"], self.seconds, "ts"))
+        trades = absorb(self.trades, usable_trades(batch), tag, ["instrument"], self.seconds, "ts")
         self.bars.upsert(time_bars(trades, self.seconds), tag)
 
     def result(self) -> DataFrame:
         return self.bars.read()
 
 
+class WatermarkedTickBars(StreamJob):
+    """The bars of ``TickBars`` for a tape whose ticks are at most ``lateness`` seconds out of order.
+
+    Spark's state store drops repeats and holds the open bars until the watermark passes them, so a batch
+    reads no table. A tick that is later than promised is ignored; use ``TickBars`` if that can happen.
+    """
+
+    name, source = "watermarked_tick_bars", TICKS
+
+    def __init__(self, warehouse: Warehouse, lateness: int, seconds: int = MINUTE) -> None:
+        super().__init__(warehouse)
+        self.lateness, self.seconds = lateness, seconds
+        self.bars = warehouse.table(keyed(self.name, BAR_KEY, BAR_VALUES))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            usable_ticks(stream)
+            .withColumn("instant", as_instant("ts"))
+            .withWatermark("instant", f"{self.lateness + 1} seconds")
+            .dropDuplicates(["tick_id", "instant"])
+            .groupBy("instrument", F.window("instant", f"{self.seconds} seconds"))
+            .agg(floor_time(F.min("ts"), self.seconds).alias("epoch"), *trade_aggregates())
+        )
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        # No tag: a repeated batch must be computed again, or the state store would not advance.
+        self.bars.upsert(batch)
+
+    def result(self) -> DataFrame:
+        return self.bars.read()
+
+
 class LatenessLimitedBars(StreamJob):
     """Bars served live from punctual messages only; ``repair`` later brings in those that came too late.
 
@@ -110,8 +139,8 @@ class LatenessLimitedBars(StreamJob):
         is_late = F.col("received_at") > shift_time(floor_time("epoch", self.seconds), self.seconds + self.limit)
 
         def serve() -> None:
-            arrived = self.punctual.upsert(current_bars(batch.where(~is_late)), tag)
-            live = self._live_bars(self.punctual.read(touched_bins(arrived, ["symbol"], self.seconds)))
+            punctual = current_bars(batch.where(~is_late))
+            live = self._live_bars(absorb(self.punctual, punctual, tag, ["symbol"], self.seconds))
             unrepaired = "live_close AS close", "live_volume AS volume", "0 AS late_messages"
             self.bars.upsert(live.selectExpr("*", *unrepaired), tag)
 

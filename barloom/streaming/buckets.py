@@ -5,28 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import quotient
-from barloom.operators.buckets import BUCKET, EXACT_VOLUME, SERIES, Sizes, with_sizes
+from barloom.operators.buckets import BUCKET, EXACT_VOLUME, SERIES, Sizes, bucket_at, with_sizes
 from barloom.operators.joins import join_lookup
 from barloom.operators.running import Sum, by_id, with_running
 from barloom.operators.ticks import usable_trades
-from barloom.schemas import BAR_VALUES, ID, PRICES, TICKS, TIME, keyed
-from barloom.session import materialize
+from barloom.schemas import BAR_VALUES, ID, PRICES, SIZES, TICKS, TIME, keyed
 from barloom.sinks.warehouse import Warehouse
 from barloom.streaming.subscription import StreamJob
 
 CLOSED_BUCKETS = keyed("live_buckets", dict.fromkeys(BUCKET, ID), {"epoch": TIME, **BAR_VALUES})
-# Each series' newest bucket, with the volume ``traded`` up to and including its last ``tick_id``.
-NEWEST_BUCKETS = keyed("state/live_buckets", dict.fromkeys(SERIES, ID), CLOSED_BUCKETS.columns).plus(
-    volume=EXACT_VOLUME, threshold=EXACT_VOLUME, traded=EXACT_VOLUME, tick_id=ID
-)
+# ``traded`` is the instrument's volume up to and including the bucket's last ``tick_id``.
+_STORED = CLOSED_BUCKETS.plus(volume=EXACT_VOLUME, traded=EXACT_VOLUME, tick_id=ID, just_closed="boolean")
 
 
 class LiveBuckets(StreamJob):
     """Buckets of whole trades, for a tape that arrives in ``tick_id`` order; an id seen before is a repeat.
 
-    The state is one row per series. It is kept in a table rather than by a stateful operator, so that a busy
-    instrument's share of a batch is spread over many tasks.
+    Each batch is one write: the buckets that it closed, and every series' newest bucket for the next batch to
+    go on from. A stateful operator would instead pass all of a busy instrument's trades through one task.
     """
 
     name, source = "live_buckets", TICKS
@@ -34,40 +30,39 @@ class LiveBuckets(StreamJob):
     def __init__(self, warehouse: Warehouse, sizes: Sizes) -> None:
         super().__init__(warehouse)
         self.sizes = sizes
-        self.closed, self.newest = warehouse.table(CLOSED_BUCKETS), warehouse.table(NEWEST_BUCKETS)
+        self.buckets = warehouse.journal(CLOSED_BUCKETS.name)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        carried = self.newest.read()
-        parts = self._trades_as_buckets(batch, carried).unionByName(carried)
-        buckets = materialize(
-            parts.groupBy(*BUCKET).agg(
-                F.min_by("open", "tick_id").alias("open"),
-                F.min("low").alias("low"),
-                F.max_by("close", "tick_id").alias("close"),
-                *(F.sum(name).alias(name) for name in ("volume", "trades")),
-                *(F.max(name).alias(name) for name in ("epoch", "high", "threshold", "traded", "tick_id")),
-            )
+        previous = self.buckets.read_batches(_STORED.ddl, self.buckets.batches()[-1:])
+        newest = (F.max_by(name, "bucket_no").alias(name) for name in _STORED.columns if name not in SERIES)
+        carried = previous.groupBy(*SERIES).agg(*newest).withColumn("just_closed", F.lit(False))
+        parts = self._trades_as_buckets(batch, previous).unionByName(carried)
+        buckets = parts.groupBy(*BUCKET).agg(
+            F.min_by("open", "tick_id").alias("open"),
+            F.min("low").alias("low"),
+            F.max_by("close", "tick_id").alias("close"),
+            *(F.sum(name).alias(name) for name in SIZES),
+            *(F.max(name).alias(name) for name in ("epoch", "high", "traded", "tick_id", "just_closed")),
         )
-        # The trade that takes the volume to a bucket's end is that bucket's last one.
-        self.closed.upsert(buckets.where(quotient("traded", F.col("threshold")) > F.col("bucket_no")), tag)
-        newest = (F.max_by(name, "bucket_no").alias(name) for name in buckets.columns if name not in SERIES)
-        self.newest.upsert(buckets.groupBy(*SERIES).agg(*newest), tag)
+        self.buckets.append(buckets, tag)
 
     def result(self) -> DataFrame:
-        return self.closed.read()
+        closed = self.buckets.read(_STORED.ddl).where("just_closed")
+        return closed.withColumn("volume", F.col("volume").cast("double")).select(*CLOSED_BUCKETS.columns)
 
-    def _trades_as_buckets(self, batch: DataFrame, carried: DataFrame) -> DataFrame:
-        """Every new trade as a bucket of its own, once per size."""
-        progress = carried.groupBy("instrument").agg(F.max("tick_id").alias("seen"), F.max("traded").alias("earlier"))
+    def _trades_as_buckets(self, batch: DataFrame, previous: DataFrame) -> DataFrame:
+        """Every new trade as a bucket of its own, once per size. The trade that reaches a bucket's end closes it."""
+        progress = previous.groupBy("instrument").agg(F.max("tick_id").alias("seen"), F.max("traded").alias("earlier"))
         trades = join_lookup(usable_trades(batch), progress, ["instrument"], "left", spread="tick_id")
         new = trades.where("seen IS NULL OR tick_id > seen").withColumn("volume", F.col("qty").cast(EXACT_VOLUME))
-        laid = with_running(materialize(new), ["instrument"], by_id("tick_id"), start=Sum("volume", before=True))
-        start = F.coalesce("earlier", F.lit(0)) + F.col("start")
+        laid = with_running(new, ["instrument"], by_id("tick_id"), traded=Sum("volume"))
+        sized = with_sizes(laid.withColumn("traded", F.expr("coalesce(earlier, 0) + traded")), self.sizes)
+        bucket_no = bucket_at(F.expr("traded - volume"))
         own = {
-            "bucket_no": quotient(start, F.col("threshold")),
+            "bucket_no": bucket_no,
             "epoch": F.col("ts"),
             **dict.fromkeys(PRICES, F.col("price")),
             "trades": F.lit(1),
-            "traded": start + F.col("volume"),
+            "just_closed": bucket_at(F.col("traded")) > bucket_no,
         }
-        return with_sizes(laid, self.sizes).withColumns(own).select(*NEWEST_BUCKETS.columns)
+        return sized.withColumns(own).select(*_STORED.columns)

@@ -12,9 +12,9 @@ from barloom.operators.joins import join_lookup
 from barloom.operators.pairs import PAIR, exact_pairs, legs
 from barloom.operators.premium import align_legs
 from barloom.operators.resample import latest, resample, with_resolutions
-from barloom.operators.selection import only_instruments
+from barloom.operators.selection import only_instruments, within_range
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, Parameters
-from barloom.plans.instrument_flow import differenced_rows, mode_rows, recent_bars
+from barloom.plans.instrument_flow import differenced_rows, feed_bars, mode_rows
 from barloom.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -32,7 +32,7 @@ from barloom.session import materialize, together
 from barloom.sinks.keyed_table import DELETED
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.feed import current_bars, instrument_bars
-from barloom.streaming.subscription import StreamJob, touched_bins, within_range
+from barloom.streaming.subscription import StreamJob, absorb
 
 
 class DifferencedCloses(StreamJob):
@@ -95,8 +95,8 @@ class LivePremiums(StreamJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         messages = join_lookup(batch, self.legs, ["symbol"], spread="msg_id")
-        arrived = self.closes.upsert(current_bars(messages, [*PAIR, "instrument"]), tag)
-        aligned = align_legs(with_resolutions(self.closes.read(touched_bins(arrived, PAIR, MINUTE)), ["1Min"]))
+        closes = absorb(self.closes, current_bars(messages, [*PAIR, "instrument"]), tag, PAIR, MINUTE)
+        aligned = align_legs(with_resolutions(closes, ["1Min"]))
         self.premiums.change(aligned.withColumn(DELETED, F.col("premium_index").isNull()), tag)
 
     def result(self) -> DataFrame:
@@ -119,8 +119,7 @@ class ModeRefresh(StreamJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         touched = self.minutes.upsert(instrument_bars(batch, self.instruments), tag).select("instrument").distinct()
-        minutes = self.minutes.read(lambda rows: only_instruments(rows, touched))
-        bars = materialize(recent_bars(minutes, self.parameters))
+        bars = materialize(feed_bars(only_instruments(self.minutes.versions(), touched), self.parameters))
         differenced = materialize(differenced_rows(bars, self.parameters).select(*MODES.key, "close"))
         withdrawn = bars.where(~all_present(PRICES)).withColumn("fdim", order_key(self.parameters.fdim))
         deletions = withdrawn.select(*MODES.key, F.lit(True).alias(DELETED))

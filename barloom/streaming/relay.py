@@ -7,14 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.edits import APPLIED, DELETE
+from barloom.operators.edits import close_changes
+from barloom.operators.selection import within_range
 from barloom.plans.bar_edits import replay_edits
 from barloom.schemas import BAR_KEY, EDITS, FEED, ID, TEXT, keyed, reals
 from barloom.sinks.messages import with_message
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.feed import with_instruments
 from barloom.sources.market import Market
-from barloom.streaming.subscription import StreamJob, within_range
+from barloom.streaming.subscription import StreamJob
 
 RELAYED = keyed(
     "channels/feed", {"msg_id": ID, "instrument": ID}, {"channel": TEXT, "epoch_text": TEXT, "payload": TEXT}
@@ -63,8 +64,7 @@ class EditSubscription(StreamJob):
         self.subscribers = (self.notifications.append, *subscribers)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        applied = replay_edits(self.market, self.warehouse, batch, tag).where(F.col("outcome") == APPLIED)
-        changes = applied.withColumn("new_close", F.when(F.col("op") != DELETE, F.col("close")))
+        changes = close_changes(replay_edits(self.market, self.warehouse, batch, tag))
         for notify in self.subscribers:
             notify(changes.select(*NOTIFICATIONS.columns), tag)
 

@@ -1,6 +1,6 @@
 """Subscribe a job to a growing folder of log rows, or replay a stored log through it.
 
-These jobs drop nothing for being late, so no watermark could bound a state store. Their state lies in
+Most jobs drop nothing for being late, so no watermark could bound a state store. Their state lies in
 warehouse tables instead, and a micro-batch reads only the part that it touches. Spark may hand over a batch
 again after a failure; every job gives the same tables when it does.
 """
@@ -11,14 +11,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.clock import floor_time, shift_time
 from barloom.functions.numbers import null_non_finite
+from barloom.operators.selection import within_range
 from barloom.schemas import TableSpec
-from barloom.sinks.keyed_table import Narrowing
+from barloom.sinks.keyed_table import KeyedTable, Narrowing
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.feed import arrival_batches
 
@@ -32,6 +32,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming operators that come before ``process``; by default none."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, tag: str) -> None:
         """Take in one micro-batch. ``tag`` is the same when a batch is handed over again."""
@@ -42,10 +46,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Process a streaming DataFrame from where the job last stopped, under any of Spark's triggers."""
-        writer = null_non_finite(stream).writeStream.foreachBatch(
-            lambda batch, number: self.process(batch, f"{self.name}-{number}")
+        writer = (
+            self.prepare(null_non_finite(stream))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
+            .foreachBatch(lambda batch, number: self.process(batch, f"{self.name}-{number}"))
         )
-        writer = writer.option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def subscribe(self, folder: str, **trigger: Any) -> StreamingQuery:
@@ -64,20 +70,18 @@ class StreamJob(ABC):
         return self.result()
 
 
-def within_range(name: str, rows: DataFrame, low: Column, high: Column | None = None) -> Column:
-    """A filter on a column, from the least ``low`` of ``rows`` up to their greatest ``high``, if one is given.
-
-    The bounds become literals, so that Parquet can skip the files of a state table that lie outside.
-    """
-    kind = rows.select(low).schema[0].dataType
-    bounds = rows.agg(F.min(low).cast("string"), F.max(low if high is None else high).cast("string")).first()
-    least, greatest = (F.lit(bound).cast(kind) for bound in bounds)
-    return F.col(name) >= least if high is None else F.col(name).between(least, greatest)
-
-
 def touched_bins(batch: DataFrame, keys: Sequence[str], seconds: int, time: str = "epoch") -> Narrowing:
     """Narrows a state table to the series and bins that hold a row of ``batch``."""
     start = floor_time(time, seconds)
     in_range = within_range(time, batch, start, shift_time(start, seconds))
     bins = batch.select(*keys, start.alias("_touched")).distinct()
     return lambda rows: rows.where(in_range).withColumn("_touched", start).join(bins, bins.columns, "left_semi")
+
+
+def absorb(
+    state: KeyedTable, rows: DataFrame, tag: str, keys: Sequence[str], seconds: int, time: str = "epoch"
+) -> DataFrame:
+    """Upsert a batch's rows into a state table, and return all that it then holds in the bins they touch."""
+    was_new = state.is_new()
+    arrived = state.upsert(rows, tag)
+    return arrived if was_new else state.read(touched_bins(arrived, keys, seconds, time))

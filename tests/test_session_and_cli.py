@@ -1,0 +1,75 @@
+"""The shared folder, the command line and bars that come from other stores."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from types import SimpleNamespace
+
+import pytest
+
+from barloom import cli
+from barloom.schemas import DIFFERENCED, HISTORY, PREMIUM
+from barloom.session import SHARED_FOLDER_SETTING, materialize, shared_folder, together
+from barloom.sources.layouts import canonical_bars
+
+
+def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    """A stand-in for a session, with just what ``shared_folder`` asks of one."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
+    assert shared_folder(session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
+    local = session_on("local[2]", {})
+    assert shared_folder(local) == shared_folder(local)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(session_on("yarn", {}))
+
+
+def test_materialized_rows_lie_in_the_shared_folder(spark):
+    rows = materialize(spark.range(5))
+    assert rows.count() == 5 and all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+
+
+def test_a_failing_action_does_not_stop_those_beside_it(spark):
+    done = []
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
+    assert done == [3]
+
+
+def test_bars_of_an_older_database_table_get_the_current_layout(spark):
+    old = spark.sql(
+        """SELECT 2 AS Number, TIMESTAMP '2024-03-10 02:30:00.25Z' AS Epoch, 1 AS Instrument, 301.13 AS Open,
+                  302.5 AS High, 300 AS Low, double('NaN') AS Close, 128.4108659 AS Volume, 'x' AS note"""
+    )
+    bars = canonical_bars(old)
+    assert bars.dtypes == list(HISTORY.columns.items())
+    assert tuple(bars.first()) == (1, datetime(2024, 3, 10, 2, 30, 0, 250_000), 301.13, 302.5, 300, None, 128.4108659, 2)
+    with pytest.raises(ValueError, match="trades"):
+        canonical_bars(old.drop("Number"))
+
+
+@pytest.fixture
+def command(spark, monkeypatch):
+    """Runs a command line in the tests' session."""
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    return lambda line: cli.main(line.split())
+
+
+def test_the_command_line_passes_on_pairs_and_parameters(command, odd_folder, warehouse):
+    places = f"--market {odd_folder} --warehouse {warehouse.root}"
+    command(f"pairs {places} --pair 3 4 --source postgres --resolution 1D --fdim 0 --lookback 1")
+    assert {row[:3] for row in warehouse.table(PREMIUM).read().collect()} == {(3, 4, "1D")}
+    assert {row[:3] for row in warehouse.table(DIFFERENCED).read().collect()} == {(3, "1D", 0), (4, "1D", 0)}
+
+
+def test_the_command_line_shows_or_writes_a_query(spark, command, odd_folder, tmp_path, capsys):
+    command(f"query reads.exchange_overview --market {odd_folder}")
+    assert "ALPHA" in capsys.readouterr().out
+    command(f"--output {tmp_path}/overview query reads.exchange_overview --market {odd_folder}")
+    assert spark.read.parquet(f"{tmp_path}/overview").count() == 4
+    with pytest.raises(SystemExit):
+        command(f"query reads.nothing --market {odd_folder}")
