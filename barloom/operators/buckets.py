@@ -16,8 +16,8 @@ from barloom.functions.clock import seconds_between
 from barloom.functions.numbers import all_present, total
 from barloom.operators.chunks import chunk_window, explode_range, in_chunks, own_rows
 from barloom.operators.resample import bar_aggregates
-from barloom.operators.running import Last, Order, Sum, by_time, with_row_number, with_running
-from barloom.operators.ticks import price_aggregates, tape_order
+from barloom.operators.running import Last, Order, Sum, by_time, ranked, with_row_number, with_running
+from barloom.operators.ticks import price_aggregates
 from barloom.schemas import PRICES
 
 SERIES = ["instrument", "vpin"]
@@ -74,7 +74,8 @@ def buckets_from_bars(bars: DataFrame, sizes: Sizes) -> DataFrame:
 
 def buckets_from_trades(trades: DataFrame, sizes: Sizes) -> DataFrame:
     """Full buckets of exactly equal volume. A trade is split among the buckets that it overlaps."""
-    laid = with_sizes(_lay_end_to_end(trades, tape_order(), "price", "qty").where(F.col("size") > 0), sizes)
+    tape, order = ranked(trades, ["instrument"], "ts", "tick_id")
+    laid = with_sizes(_lay_end_to_end(tape, order, "price", "qty").where(F.col("size") > 0), sizes)
     start, end, threshold = F.col("start"), F.col("start") + F.col("size"), F.col("threshold")
     last = bucket_at(end - F.lit(SMALLEST_VOLUME).cast(EXACT_VOLUME))
     floor = F.col("bucket_no") * threshold

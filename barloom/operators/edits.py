@@ -72,7 +72,8 @@ def judge_in_order(edits: DataFrame, stored: DataFrame, instruments: DataFrame)
     sound = checked.where("outcome IS NULL")
     op = F.col("op")
     left_present = Last(F.when(op == DELETE, False).when((op == INSERT) & F.col("listed"), True), before=True)
-    found = with_running(with_stored_close(sound.distinct(), stored), KEY, by_id("edit_id"), sound, present=left_present)
+    looked_up = with_stored_close(sound.distinct(), stored)
+    found = with_running(looked_up, KEY, by_id("edit_id"), sound, present=left_present)
     present = F.coalesce("present", "is_stored")
     outcome = (
         F.when((op == INSERT) & ~F.col("listed"), "unknown_instrument")

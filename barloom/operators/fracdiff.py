@@ -2,7 +2,7 @@
 
 A differenced value is a weighted sum over the preceding bins of the calendar, empty ones included: prices
 carry forward across them and sizes are zero. Spark cuts each series into overlapping chunks and hands every
-chunk the prices in force where it begins, so chunks are convolved independently and empty bins are never
+chunk the values in force where it begins, so chunks are convolved independently and empty bins are never
 shuffled.
 """
 
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from barloom.functions.arrow import with_doubles, with_values
 from barloom.functions.clock import bin_number
-from barloom.functions.numbers import all_present
-from barloom.operators.chunks import CHUNK, CHUNK_SIZE, OWN, in_chunks, is_copied_on
+from barloom.functions.numbers import all_present, column
+from barloom.operators.chunks import CHUNK, OWN, in_chunks, is_copied_on
 from barloom.operators.running import Last, Order, before_blocks
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, FDIM_RANGE, THRESH_RANGE, require_within
 from barloom.schemas import FDIM, SIZES, VALUES
 
+CHUNK_BINS = 32_768
+
 # Per output column: the input column and the weights to apply to it, newest first.
 Filters = Mapping[str, tuple[str, np.ndarray]]
 
@@ -71,15 +73,21 @@ def with_weight_count(settings: DataFrame) -> DataFrame:
 
 
 def apply_filters(
-    bars: DataFrame, keys: Sequence[str], seconds: Column | int, filters: Filters, chunk_size: int = CHUNK_SIZE
+    bars: DataFrame,
+    keys: Sequence[str],
+    seconds: Column | int,
+    filters: Filters,
+    keep: Sequence[str] | None = None,
+    chunk_size: int = CHUNK_BINS,
 ) -> DataFrame:
-    """Add or replace one column per filter on resampled bars. All filters share one shuffle.
+    """One column per filter on resampled bars, beside those to ``keep``: by default all that are not replaced.
 
-    A value is null where the bin lacks its own input or the series is too young to supply every term.
+    All filters share one shuffle. A value is null where the bin lacks its own input or the series is too young
+    to supply every term.
     """
     reach = max(len(taps) for _, taps in filters.values()) - 1
-    sources = {name: source for name, (source, _) in filters.items()}
-    return _convolve(bars, keys, seconds, reach, sources, lambda _: filters, chunk_size)
+    chunks = _with_openings(bars, keys, seconds, reach, chunk_size)
+    return _convolve(chunks, keys, bars.columns if keep is None else keep, list(filters), lambda _: filters)
 
 
 def difference_close(
@@ -98,57 +106,60 @@ def difference_bars(
     bars: DataFrame,
     keys: Sequence[str],
     seconds: Column | int,
-    fdim: float = DEFAULT_FDIM,
+    orders: Sequence[float] = (DEFAULT_FDIM,),
     thresh: float = DEFAULT_THRESH,
 ) -> DataFrame:
-    """Difference all six values of resampled bars, keep the complete rows and tag them with ``fdim``."""
-    differenced = apply_filters(bars, keys, seconds, _bar_filters(fdim, thresh))
-    return differenced.where(all_present(VALUES)).withColumn("fdim", order_key(fdim))
+    """Difference all bar values of resampled bars: one row per bin and order (``fdim``) that yields them all."""
+    names = [name for name in VALUES if name in bars.columns]
+    filters = {f"{name}_{at}": (name, weights(fdim, thresh)) for at, fdim in enumerate(orders) for name in names}
+    per_order = (
+        F.struct(order_key(fdim).alias("fdim"), *(F.expr(f"{name}_{at} AS {name}") for name in names))
+        for at, fdim in enumerate(orders)
+    )
+    filtered = apply_filters(bars, keys, seconds, filters, keep=[*keys, "epoch"])
+    return filtered.select(*keys, "epoch", F.inline(F.array(*per_order))).where(all_present(names))
 
 
 def difference_bars_per_series(bars: DataFrame, keys: Sequence[str], seconds: Column | int) -> DataFrame:
     """Like ``difference_bars``, for series that bring their own ``fdim``, ``thresh`` and ``weight_count``."""
 
     def filters_of(chunk: pa.Table) -> Filters:
-        return _bar_filters(chunk["fdim"][0].as_py(), chunk["thresh"][0].as_py())
+        taps = weights(chunk["fdim"][0].as_py(), chunk["thresh"][0].as_py())
+        return {name: (name, taps) for name in VALUES}
 
-    sources = dict(zip(VALUES, VALUES))
-    differenced = _convolve(bars, keys, seconds, F.col("weight_count") - 1, sources, filters_of, CHUNK_SIZE)
+    chunks = _with_openings(bars, keys, seconds, F.col("weight_count") - 1, CHUNK_BINS)
+    differenced = _convolve(chunks, keys, bars.columns, VALUES, filters_of)
     return differenced.where(all_present(VALUES)).withColumn("fdim", F.col("fdim").cast(FDIM))
 
 
-def _bar_filters(fdim: float, thresh: float) -> Filters:
-    taps = weights(fdim, thresh)
-    return {name: (name, taps) for name in VALUES}
+def _with_openings(
+    bars: DataFrame, keys: Sequence[str], seconds: Column | int, reach: Column | int, chunk_size: int
+) -> DataFrame:
+    """Bars in overlapping chunks, each opened by a row at bin -1 with the latest values from before it."""
+    chunked = in_chunks(bars.withColumn("_bin", bin_number("epoch", seconds)), "_bin", reach, chunk_size)
+    left_behind = ~is_copied_on("_bin", reach, chunk_size)
+    latest = {name: Last(F.when(left_behind, column(name))) for name in VALUES if name in bars.columns}
+    openings = before_blocks(chunked, keys, [CHUNK], Order(("_bin",)), latest)
+    return chunked.unionByName(openings.withColumns({"_bin": F.lit(-1), OWN: F.lit(False)}), allowMissingColumns=True)
 
 
 def _convolve(
-    bars: DataFrame,
+    chunks: DataFrame,
     keys: Sequence[str],
-    seconds: Column | int,
-    reach: Column | int,
-    sources: Mapping[str, str],
+    keep: Sequence[str],
+    outputs: Sequence[str],
     filters_of: Callable[[pa.Table], Filters],
-    chunk_size: int,
 ) -> DataFrame:
-    kept = [field for field in bars.schema if field.name not in sources]
-    kept_names = [field.name for field in kept]
-
-    chunked = in_chunks(bars.withColumn("_bin", bin_number("epoch", seconds)), "_bin", reach, chunk_size)
-    left_behind = ~is_copied_on("_bin", reach, chunk_size)
-    prices = {name: Last(F.when(left_behind, F.col(name))) for name in sources.values()}
-    openings = before_blocks(chunked, keys, [CHUNK], Order(("_bin",)), prices).withColumns(
-        {"_bin": F.lit(-1), OWN: F.lit(False)}
-    )
+    kept = [name for name in keep if name not in outputs]
 
     def convolve_chunk(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("_bin")
-        own = chunk.filter(chunk[OWN])
+        own = chunk.slice(np.count_nonzero(~chunk[OWN].to_numpy()))
         filtered = _filter_chunk(chunk, own.num_rows, filters_of(own)) if own.num_rows else {}
-        return with_values(own.select(kept_names), sources, filtered)
+        return with_values(own.select(kept), outputs, filtered)
 
-    with_openings = chunked.unionByName(openings, allowMissingColumns=True)
-    return with_openings.groupBy(*keys, CHUNK).applyInArrow(convolve_chunk, with_doubles(kept, sources))
+    schema = with_doubles((chunks.schema[name] for name in kept), outputs)
+    return chunks.groupBy(*keys, CHUNK).applyInArrow(convolve_chunk, schema)
 
 
 def _filter_chunk(chunk: pa.Table, own_count: int, filters: Filters) -> dict[str, np.ndarray]:

@@ -11,35 +11,38 @@ from barloom.functions.clock import DAY
 from barloom.operators.running import Last, by_time, with_running
 from barloom.session import materialize
 
+BROADCAST_BYTES = 10 * 2**20
+BROADCAST_BYTES_SETTING = "spark.barloom.joins.broadcastBytes"
 SALTS = 64
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size, which starts from their files' sizes, allows a broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread: str = "epoch"
 ) -> DataFrame:
     """Join many facts to a lookup that has few rows per key, as an inner, left, semi or anti join.
 
-    The lookup is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Spark's estimate for
-    a summary of a large table is far too high, so a lookup that seems too large is written out and measured.
-    One that truly is gets repeated once per salt, and the facts of a key are dealt over the salts by their
-    ``spread`` column, so that no task receives a whole key.
+    The lookup is broadcast if it passes the size check. Spark's estimate for a summary of a large table is far
+    too high, so a lookup that fails is written out and measured again. One that is truly too large is repeated
+    once per salt, and the facts of a key are dealt over the salts by their ``spread`` column, so that no task
+    receives a whole key.
     """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = _estimated_bytes(lookup)
-    if 0 <= limit < size:
+    is_small = fits_broadcast(lookup)
+    if not is_small:
         lookup = materialize(lookup)
-        size = _estimated_bytes(lookup)
-    if size <= limit:
+        is_small = fits_broadcast(lookup)
+    if is_small:
         return facts.join(F.broadcast(lookup), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def with_listed(rows: DataFrame, instruments: DataFrame, spread: str) -> DataFrame:
     """Add ``listed``: whether the row's instrument is in the catalog."""
     catalog = instruments.select(F.col("id").alias("instrument"), F.lit(True).alias("listed"))

@@ -34,12 +34,13 @@ def decompose(
     value: str = "close",
     max_modes: Column | int = MAX_MODES,
     spectra: bool = True,
+    longest: int | None = None,
 ) -> DataFrame:
     """Add the modes of ``value`` as ``imf_0 .. imf_15``, and with ``spectra`` also ``if_*, ia_*, ip_*``.
 
     Each series is taken as evenly spaced in ``epoch`` order, at a sample rate of its rows over its span in
-    seconds. Absent modes are null and a series of one row gives nothing. ``series`` is read more than once,
-    so pass rows that are already written or materialized.
+    seconds. Absent modes are null and a series of one row gives nothing. Unless ``longest`` bounds the rows per
+    series, they are counted first; pass rows that are already written or materialized then.
     """
     spark = series.sparkSession
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
@@ -47,7 +48,7 @@ def decompose(
     series = series.withColumn("_max_modes", F.least(F.lit(max_modes), F.lit(MAX_MODES)))
 
     too_long = series.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys)
-    if too_long.isEmpty():
+    if (longest is not None and longest <= task_rows) or too_long.isEmpty():
         return _decompose_in_tasks(series, keys, value, measures).drop("_max_modes")
     too_long = materialize(too_long)
     short = _decompose_in_tasks(join_lookup(series, too_long, keys, "left_anti"), keys, value, measures)

@@ -50,12 +50,11 @@ def stationarity_by_order(closes: DataFrame, seconds: int, orders: Sequence[floa
     numbered = with_row_number(closes, ["instrument"], by_time())
     lagged = with_lags(_difference_at(numbered, seconds, orders, thresh), ["instrument"], "seq", ["y"], 2)
     # Once an order yields a value it does so on all later rows, so these lags skip nothing.
+    terms = "y[pos] - y_1[pos] AS step", "y_1[pos] AS level", "y_1[pos] - col AS last_step"
     examples = (
         lagged.select("instrument", "close", "y", "y_1", F.posexplode("y_2"))
         .where(F.col("col").isNotNull())
-        .selectExpr(
-            "instrument", "pos", "close", "y[pos] - y_1[pos] AS step", "y_1[pos] AS level", "y_1[pos] - col AS last_step"
-        )
+        .selectExpr("instrument", "pos", "close", *terms)
     )
     fits = least_squares(examples, ["instrument", "pos"], "step", ["level", "last_step"], float_noise("close"))
     return _with_fdim(fits, orders).selectExpr("instrument", "fdim", "level_t AS adf_stat", "examples + 2 AS row_count")

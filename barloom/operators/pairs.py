@@ -69,7 +69,7 @@ def accepted_pairs(instruments: DataFrame) -> DataFrame:
     )
     spots = instruments.selectExpr(f"id AS {SPOT}", "name AS spot_name", "exchange_id AS spot_exchange")
     return (
-        prefixes.join(spots, "spot_name")
+        join_lookup(prefixes, spots, ["spot_name"], spread=FUTURES)
         .where(F.col(SPOT) != F.col(FUTURES))
         .select(
             *PAIR,

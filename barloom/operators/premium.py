@@ -108,7 +108,8 @@ def rolling_zscore(minutes: DataFrame, span: int = 1_440, min_count: int = 30) -
     squares = sum(F.coalesce(part.n * (part.variance + (part.mean - mean) ** 2), F.lit(0)) for part in (new, old))
     scored = (count >= min_count) & (F.least(new.low, old.low) < F.greatest(new.high, old.high))
     zscore = F.when(scored, F.try_divide(F.col("premium_index") - mean, F.sqrt(squares / (count - 1))))
-    return rows.where(is_own).select(*PAIR, "epoch", "premium_index", count.alias("window_count"), zscore.alias("zscore"))
+    scores = count.alias("window_count"), zscore.alias("zscore")
+    return rows.where(is_own).select(*PAIR, "epoch", "premium_index", *scores)
 
 
 def reversion_fit(minutes: DataFrame, min_examples: int = 20) -> DataFrame:

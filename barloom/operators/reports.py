@@ -12,7 +12,7 @@ from barloom.functions.numbers import all_positive, percent_change, total
 from barloom.operators.joins import join_as_of, join_lookup
 from barloom.operators.resample import bar_aggregates, closes
 from barloom.parameters import resolution_seconds
-from barloom.schemas import PRICES, VALUES
+from barloom.schemas import BAR_KEY, PRICES, VALUES
 
 
 def with_catalog(rows: DataFrame, instruments: DataFrame, exchanges: DataFrame, spread: str = "epoch") -> DataFrame:
@@ -95,10 +95,10 @@ def align_resolutions(series: DataFrame, value: str, resolutions: Sequence[str])
     """
     shortest, *longer = sorted(resolutions, key=resolution_seconds)
     ended = series.withColumn("_end", shift_time("epoch", seconds_of()))
-    own = ended.where(F.col("resolution") == shortest).select("instrument", "epoch", "_end", F.col(value).alias(shortest))
+    own = ended.where(F.col("resolution") == shortest).select(*BAR_KEY, "_end", F.col(value).alias(shortest))
     known = (
         ended.where(F.col("resolution").isin(longer))
         .groupBy("instrument", "_end")
         .agg(*(F.max(F.when(F.col("resolution") == name, F.col(value))).alias(name) for name in longer))
     )
-    return join_as_of(own, known, ["instrument"], "_end").select("instrument", "epoch", shortest, *longer)
+    return join_as_of(own, known, ["instrument"], "_end").select(*BAR_KEY, shortest, *longer)

@@ -97,7 +97,9 @@ def forward_fill(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
 def _calendar(bars: DataFrame, keys: Sequence[str], seconds: int, **held: Running) -> DataFrame:
     """Let each bar emit the gap before it and then itself, so that the added rows are never shuffled."""
     number = bin_number("epoch", seconds)
-    binned, unmerged = (rows.withColumn("_bin", number) for rows in (resample(bars, keys, seconds), bars))
+    binned = resample(bars, keys, seconds).withColumn("_bin", number)
+    # Which bins exist can be read off the input, but a bin's prices only once its rows are merged.
+    unmerged = None if held else bars.withColumn("_bin", number)
     linked = with_running(binned, keys, by_time(), unmerged, _previous=Highest("_bin", before=True), **held)
     slots = explode_range(linked, "_slot", F.expr("coalesce(_previous + 1, _bin)"), F.col("_bin"))
     sizes = {name: F.expr(f"if(_slot < _bin, 0, {name})") for name in SIZES}

@@ -8,6 +8,7 @@ task sees the same ones. Keys and order columns must not be null.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import DAY, bin_number, day_of
 from barloom.functions.numbers import column
+from barloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -47,24 +49,34 @@ def by_id(name: str) -> Order:
     return Order((name,), (F.shiftright(name, 40), F.shiftright(name, 16)))
 
 
+def ranked(rows: DataFrame, keys: Sequence[str], *columns: str) -> tuple[DataFrame, Order]:
+    """Sort rows whose density no calendar bounds, such as ticks. Returns them and their order, in bounded blocks.
+
+    Spark's range partitioning splits even a burst within one instant. It depends on sampling, so the ranks are
+    written out before anything uses them.
+    """
+    placed = materialize(rows.orderBy(*keys, *columns).withColumn("_rank", F.monotonically_increasing_id()))
+    return placed, Order(("_rank",), (F.shiftright("_rank", 16),))
+
+
 @dataclass(frozen=True)
-class Running:
+class Running(ABC):
     """A value gathered from the start of a series up to each row, or with ``before`` up to the row before."""
 
     value: Column | str
     before: bool = False
 
+    @abstractmethod
     def in_window(self) -> Column:
         """The window function that gathers it inside a block."""
-        raise NotImplementedError
 
     def of_block(self, order: Order) -> Column:
         """The aggregate that gathers a whole block."""
         return self.in_window()
 
+    @abstractmethod
     def combine(self, earlier: Column, own: Column) -> Column:
         """What the earlier blocks gave, combined with what the row's own block gave."""
-        raise NotImplementedError
 
 
 class Sum(Running):

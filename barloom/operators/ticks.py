@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import MINUTE, floor_time, seconds_between
 from barloom.functions.numbers import all_present
 from barloom.operators.joins import join_as_of
-from barloom.operators.running import Highest, Order, by_id, by_time, with_running
+from barloom.operators.running import Highest, by_id, with_running
 
 # Ticks are far denser than bars, so they are sorted in blocks of a quarter of an hour.
 TAPE_BLOCK_SECONDS = 15 * MINUTE
 
 
-def tape_order() -> Order:
-    """The order in which an instrument's trades happened."""
-    return by_time("ts", "tick_id", spans=(TAPE_BLOCK_SECONDS,))
-
-
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks with a price and a positive quantity, repeats included."""
     return ticks.where("price IS NOT NULL AND qty > 0").select("instrument", "tick_id", "ts", "price", "qty")
@@ -64,8 +59,9 @@ def with_quotes(rows: DataFrame, ticks: DataFrame) -> DataFrame:
         values = [F.max_by(name, place).alias(name) for name in names]
         return F.when(F.count(place) > 0, F.struct(*values, F.col("ts")))
 
-    instants = ticks.groupBy("instrument", "ts").agg(newest("price").alias("trade"), newest("bid", "ask").alias("quote"))
-    matched = join_as_of(rows, instants.withColumnRenamed("ts", "epoch"), ["instrument"], "epoch", TAPE_BLOCK_SECONDS)
-    return matched.selectExpr(
-        *rows.columns, "trade.price AS last_price", "trade.ts AS last_ts", "quote.bid", "quote.ask", "quote.ts AS quote_ts"
+    instants = ticks.groupBy("instrument", "ts").agg(
+        newest("price").alias("trade"), newest("bid", "ask").alias("quote")
     )
+    matched = join_as_of(rows, instants.withColumnRenamed("ts", "epoch"), ["instrument"], "epoch", TAPE_BLOCK_SECONDS)
+    found = "trade.price AS last_price", "trade.ts AS last_ts", "quote.bid", "quote.ask", "quote.ts AS quote_ts"
+    return matched.selectExpr(*rows.columns, *found)

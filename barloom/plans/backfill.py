@@ -39,7 +39,7 @@ def backfill(
     premiums = premiums_of_resampled(bars, exact_pairs(market.instruments()))
     together(
         market.spark,
-        lambda: store_features(warehouse, bars, parameters, run_name),
+        lambda: store_features(warehouse, bars, parameters, longest=None, tag=run_name),
         lambda: warehouse.table(PREMIUM).upsert(premiums, run_name),
     )
     check_tables(market, warehouse)

@@ -14,7 +14,7 @@ from barloom.operators.modes import decompose
 from barloom.operators.resample import resample, with_resolutions
 from barloom.operators.selection import Instruments, newest, only_instruments
 from barloom.parameters import FEED_SOURCE, MAX_MODES, Parameters
-from barloom.schemas import BARS, DIFFERENCED, MODES, PRICES
+from barloom.schemas import BARS, DIFFERENCED, MODES, PRICES, SIZES
 from barloom.session import materialize, together
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.feed import lookback, unlisted_symbols, with_instruments
@@ -63,7 +63,8 @@ def store_run(market: Market, warehouse: Warehouse, bars: DataFrame, parameters:
         warehouse.report("unlisted_symbols", unlisted_symbols(market.feed(), market.instruments()))
 
     feed_steps = [lambda: store_bars(warehouse, bars), report_unlisted] if parameters.source == FEED_SOURCE else []
-    together(market.spark, lambda: store_features(warehouse, bars, parameters), *feed_steps)
+    longest = parameters.lookback_minutes
+    together(market.spark, lambda: store_features(warehouse, bars, parameters, longest), *feed_steps)
 
 
 def store_bars(warehouse: Warehouse, bars: DataFrame, tag: str | None = None) -> DataFrame:
@@ -71,14 +72,19 @@ def store_bars(warehouse: Warehouse, bars: DataFrame, tag: str | None = None) ->
     return warehouse.table(BARS).upsert(bars.where(all_present(PRICES)), tag)
 
 
-def store_features(warehouse: Warehouse, bars: DataFrame, parameters: Parameters, tag: str | None = None) -> None:
-    """Upsert the differenced values of materialized bars of any resolutions, and then their modes."""
+def store_features(
+    warehouse: Warehouse, bars: DataFrame, parameters: Parameters, longest: int | None, tag: str | None = None
+) -> None:
+    """Upsert the differenced values of materialized bars of any resolutions, and then their modes.
+
+    ``longest`` is the most bars that a series can have, if that is known.
+    """
     differenced = warehouse.table(DIFFERENCED).upsert(differenced_rows(bars, parameters), tag)
     modes = warehouse.table(MODES)
 
     def store_modes() -> None:
         if not (tag and modes.journal.holds(tag)):
-            modes.upsert(mode_rows(differenced, parameters.max_modes), tag)
+            modes.upsert(mode_rows(differenced, parameters.max_modes, longest), tag)
 
     def report_short_series() -> None:
         counted = bars.groupBy(*BAR_SERIES).agg(F.count("*").alias("bar_count"))
@@ -90,12 +96,18 @@ def store_features(warehouse: Warehouse, bars: DataFrame, parameters: Parameters
 
 def differenced_rows(bars: DataFrame, parameters: Parameters) -> DataFrame:
     """The rows of the differenced table for bars that carry their resolution."""
-    return difference_bars(bars, BAR_SERIES, seconds_of(), parameters.fdim, parameters.thresh)
+    return difference_bars(bars, BAR_SERIES, seconds_of(), [parameters.fdim], parameters.thresh)
+
+
+def differenced_closes(bars: DataFrame, parameters: Parameters) -> DataFrame:
+    """The keys and closes of the ``differenced_rows``. Sizes decide neither, so they are not differenced."""
+    return differenced_rows(bars.drop(*SIZES), parameters).select(*MODES.key, "close")
 
 
-def mode_rows(differenced: DataFrame, max_modes: int = MAX_MODES) -> DataFrame:
-    """The rows of the mode table for written or materialized rows of the differenced table."""
-    return decompose(differenced.select(*MODES.key, "close"), FEATURE_SERIES, "close", max_modes).drop("close")
+def mode_rows(differenced: DataFrame, max_modes: int = MAX_MODES, longest: int | None = None) -> DataFrame:
+    """The rows of the mode table for rows of the differenced table; see ``decompose``."""
+    closes = differenced.select(*MODES.key, "close")
+    return decompose(closes, FEATURE_SERIES, "close", max_modes, longest=longest).drop("close")
 
 
 def _without_bars(instruments: Instruments, bars: DataFrame) -> DataFrame:

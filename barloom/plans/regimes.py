@@ -56,7 +56,7 @@ def _scaling(points: DataFrame) -> dict[str, float]:
 def _best_clustering(features: DataFrame, clusters: int, dimensions: int) -> KMeansModel:
     attempts = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-3).fit(features)
+        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-5).fit(features)
         sizes = model.summary.clusterSizes
         missing = clusters - sum(size > 0 for size in sizes)
         within_share = model.summary.trainingCost / (sum(sizes) * dimensions)

@@ -21,12 +21,11 @@ from barloom.operators.pairs import FUTURES, PAIR, SPOT, pair_verdict
 from barloom.operators.premium import premiums_of_resampled
 from barloom.operators.requests import OK, intake, rejected
 from barloom.operators.resample import resample
-from barloom.operators.running import by_time, with_row_number
 from barloom.parameters import FEED_SOURCE
 from barloom.schemas import BARS, DIFFERENCED, MODES, PREMIUM, PRICES, VALUES, TableSpec
 from barloom.session import materialize, together
 from barloom.sinks.warehouse import Warehouse
-from barloom.sources.feed import current_bars
+from barloom.sources.feed import lookback
 from barloom.sources.market import Market
 
 _VIEW = ["instrument", "from_feed", "symbol", "resolution", "lookback"]
@@ -73,14 +72,21 @@ def _legs(market: Market, requests: DataFrame) -> DataFrame:
     )
     depths = market.feed().groupBy("symbol").agg(F.count("*").alias("depth"))
     legs = join_lookup(with_listed(legs, market.instruments(), "request_id"), depths, ["symbol"], "left", "request_id")
-    lookback = F.when(F.col("from_feed"), F.least("lookback_bars", F.coalesce("depth", F.lit(0)))).otherwise(0)
-    return legs.withColumn("lookback", lookback).select("request_id", "leg", "name", "listed", "max_imfs", *_JOB)
+    reach = F.when(F.col("from_feed"), F.least("lookback_bars", F.coalesce("depth", F.lit(0)))).otherwise(0)
+    return legs.withColumn("lookback", reach).select("request_id", "leg", "name", "listed", "max_imfs", *_JOB)
 
 
 def _feed_minutes(market: Market, requests: DataFrame) -> DataFrame:
-    wanted = intake(requests).where(F.col("source") == FEED_SOURCE).select(F.explode("inst.name").alias("symbol"))
-    current = current_bars(join_lookup(market.feed(), wanted.distinct(), ["symbol"], "left_semi", spread="msg_id"))
-    return with_row_number(current, ["symbol"], by_time(descending=True), "recency")
+    """The current bars of every requested symbol, as far back as any request looks."""
+    wanted = (
+        intake(requests)
+        .where(F.col("source") == FEED_SOURCE)
+        .select(F.explode("inst.name").alias("symbol"), "lookback_bars")
+        .groupBy("symbol")
+        .agg(F.max("lookback_bars").alias("furthest"))
+    )
+    messages = join_lookup(market.feed(), wanted, ["symbol"], spread="msg_id")
+    return lookback(messages, ["symbol", "furthest"], F.col("furthest")).select("symbol", "epoch", "recency", *VALUES)
 
 
 def _jobs(legs: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ FROM {_DUMP_ROWS} WHERE {_field("trades")} IN ('', 'NaN')"""
 CSV_BULK_LOAD = f"""
 WITH parsed AS (
     SELECT file_name, len(fields) AS field_count, {_integer("fields[1]")} AS instrument,
-           CASE WHEN regexp_full_match(fields[2], '{_DATE} {_CLOCK}') THEN TRY_CAST(fields[2] AS TIMESTAMP) END AS epoch,
+           CASE WHEN regexp_full_match(fields[2], '{_DATE} {_CLOCK}')
+                THEN TRY_CAST(fields[2] AS TIMESTAMP) END AS epoch,
            {", ".join(f"{_decimal(f'fields[{at}]')} AS {name}" for at, name in enumerate(VALUE_NAMES[:5], 3))},
            {_integer("fields[8]")} AS trades
     FROM (SELECT file_name, string_split(line, ',') AS fields FROM load_lines)),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from barloom.operators.mode_summaries import band_energy, energy_profile
 from barloom.operators.modes import decompose, mode_values
+from barloom.parameters import HISTORY_SOURCE, Parameters
 from barloom.plans.bucket_tables import extend_bucket_modes
-from barloom.plans.instrument_flow import mode_rows
+from barloom.plans.instrument_flow import differenced_closes, load_bars, mode_rows
 from barloom.plans.mode_forecast import walk_forward
-from barloom.queries.differencing import ffd_bars
-from barloom.schemas import BAR_KEY, MODES
+from barloom.schemas import BAR_KEY
 from barloom.session import materialize
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.market import Market
@@ -19,14 +19,14 @@ from barloom.sources.market import Market
 
 def emd_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's differenced one-minute close with its modes as an array, fastest first."""
-    series = materialize(ffd_bars(spark, data_dir).select(*BAR_KEY, F.col("close").alias("ffd_close")))
+    series = _stored_closes(spark, data_dir).select(*BAR_KEY, F.col("close").alias("ffd_close"))
     modes = decompose(series, ["instrument"], "ffd_close", spectra=False)
     return modes.select(*series.columns, mode_values().alias("modes"))
 
 
 def emd_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same modes in 64 columns: value, frequency, amplitude and phase for each of 16 slots."""
-    return mode_rows(materialize(ffd_bars(spark, data_dir).select(*MODES.key, "close")))
+    return mode_rows(_stored_closes(spark, data_dir))
 
 
 def mode_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +48,8 @@ def bucket_mode_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def mode_forecast_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast one-minute returns from trailing modes, refitting every hour. Returns each hour's test scores."""
     return walk_forward(Market(spark, data_dir).history(), Warehouse.fresh(spark, "mode-forecast"))
+
+
+def _stored_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    parameters = Parameters(source=HISTORY_SOURCE)
+    return materialize(differenced_closes(load_bars(Market(spark, data_dir), parameters), parameters))

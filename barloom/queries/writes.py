@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import seconds_of
+from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import mode_values, present_values
 from barloom.operators.pairs import exact_pairs
 from barloom.operators.premium import premiums
@@ -12,7 +14,7 @@ from barloom.operators.resample import resample_all
 from barloom.operators.selection import newest
 from barloom.parameters import HISTORY_SOURCE, Parameters
 from barloom.plans import bar_edits, feed_merge
-from barloom.plans.instrument_flow import FEATURE_SERIES, differenced_rows, load_bars, mode_rows
+from barloom.plans.instrument_flow import BAR_SERIES, FEATURE_SERIES, differenced_closes, load_bars, mode_rows
 from barloom.schemas import DIFFERENCED, MODES, PREMIUM, TableSpec, mode_columns
 from barloom.session import materialize
 from barloom.sinks.warehouse import Warehouse
@@ -40,18 +42,17 @@ def upsert_ffd(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     stored = resample_all(market.history(), ["instrument"], ["5Min"])
     fed = resample_all(instrument_bars(market.feed(), market.instruments()), ["instrument"], ["5Min"])
-    both_orders = differenced_rows(stored, Parameters()).unionByName(differenced_rows(stored, Parameters(fdim=0.5)))
-    table = _after_loads(spark, DIFFERENCED, both_orders, differenced_rows(fed, Parameters()))
+    both_orders = difference_bars(stored, BAR_SERIES, seconds_of(), [0.3, 0.5])
+    table = _after_loads(spark, DIFFERENCED, both_orders, difference_bars(fed, BAR_SERIES, seconds_of(), [0.3]))
     return table.select(*DIFFERENCED.key, "close", "load_no")
 
 
 def upsert_emd(spark: SparkSession, data_dir: str, recent_rows: int = 100, recent_modes: int = 4) -> DataFrame:
     """Fill the mode table, then overwrite its newest rows with fewer modes. Returns how full each row is."""
     parameters = Parameters(source=HISTORY_SOURCE)
-    differenced = differenced_rows(load_bars(Market(spark, data_dir), parameters), parameters)
-    closes = materialize(differenced.select(*MODES.key, "close"))
-    recent = materialize(newest(closes, FEATURE_SERIES, recent_rows))
-    return _after_loads(spark, MODES, mode_rows(closes), mode_rows(recent, recent_modes)).select(
+    closes = materialize(differenced_closes(load_bars(Market(spark, data_dir), parameters), parameters))
+    recent = mode_rows(newest(closes, FEATURE_SERIES, recent_rows), recent_modes, longest=recent_rows)
+    return _after_loads(spark, MODES, mode_rows(closes), recent).select(
         *MODES.key,
         "load_no",
         F.size(mode_values()).alias("mode_count"),

@@ -47,6 +47,11 @@ class TableSpec:
         """The schema as Spark's readers take it."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def sort_column(self) -> str:
+        """The key column along which changes cluster: the time, or else the last one."""
+        return next((name for name in self.key if self.columns[name] == TIME), self.key[-1])
+
     def plus(self, **columns: str) -> TableSpec:
         """The same table with further columns, such as the number of the load that wrote a row."""
         return replace(self, columns={**self.columns, **columns})

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,8 @@ _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
 }
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_steps", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session, whatever its time zone."""
@@ -52,7 +56,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -83,21 +87,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that outlives any executor, and gives later steps column pruning and true
-    sizes. The folder is made here and removed when the application ends.
+    sizes. The folder is made here, and removed when ``short_lived_steps`` or else the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.options(**parquet_options(rows)).parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
+    made = _short_lived.get()
+    if made is None:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
+    else:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` made inside, so that a long stream piles none up."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
     One that fails does not stop the others; its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

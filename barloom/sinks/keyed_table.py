@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import fits_broadcast
+from barloom.operators.selection import within_range
 from barloom.schemas import TableSpec
 from barloom.sinks.journal import BATCH, Batch, Journal
 
@@ -37,10 +39,9 @@ class KeyedTable:
         if self.spec.version or len(live) < 2:
             rows = self._newest(live, narrow)
         else:
-            # The first batch is usually most of the table. Where changes are few, it is not shuffled.
-            changes = self._newest(live[1:], narrow)
-            changed_keys = self._scan(live[1:], narrow).select(*self.key)
-            rows = self._scan(live[:1], narrow).join(changed_keys, self.key, "left_anti").unionByName(changes)
+            # The first batch is usually most of the table, so it is kept out of the shuffle where possible.
+            unchanged = self._without(self._scan(live[:1], narrow), self._scan(live[1:], narrow).select(*self.key))
+            rows = unchanged.unionByName(self._newest(live[1:], narrow))
         return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
     def versions(self) -> DataFrame:
@@ -48,9 +49,12 @@ class KeyedTable:
         return self.journal.read_batches(self.spec.ddl, self._live()).drop(BATCH)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of ``rows``. For few rows, the table is not shuffled."""
+        """The stored rows that have the key of one of ``rows``, without shuffling the whole table."""
         keys = rows.select(*self.key)
-        return self.read(lambda stored: stored.join(keys, self.key, "left_semi"))
+        if fits_broadcast(keys):
+            return self.read(lambda stored: stored.join(F.broadcast(keys), self.key, "left_semi"))
+        nearby = self._span_of(keys)
+        return self.read(lambda stored: stored.where(nearby).join(keys, self.key, "left_semi"))
 
     def is_new(self) -> bool:
         """Whether the table has never been written."""
@@ -85,6 +89,16 @@ class KeyedTable:
         live = self._live()
         return [f"{self.journal.path}/{batch.folder}" for batch in self.journal.batches() if batch not in live]
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """An anti-join that shuffles no rows for few keys, and for many only those within the keys' span."""
+        if fits_broadcast(keys):
+            return rows.join(F.broadcast(keys), self.key, "left_anti")
+        nearby = self._span_of(keys)
+        return rows.where(nearby).join(keys, self.key, "left_anti").unionByName(rows.where(~nearby.eqNullSafe(True)))
+
+    def _span_of(self, keys: DataFrame) -> Column:
+        return within_range(self.spec.sort_column, keys, F.col(self.spec.sort_column), F.col(self.spec.sort_column))
+
     def _append(self, rows: DataFrame, spec: TableSpec, tag: str | None) -> DataFrame:
         self._merge_recent()
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
@@ -95,7 +109,7 @@ class KeyedTable:
         recent = self._live()[1:][-MERGE_FAN_IN:]
         if len(recent) == MERGE_FAN_IN and len({batch.last - batch.first for batch in recent}) == 1:
             merged = self._newest(recent, lambda rows: rows).drop(BATCH)
-            self.journal.write(merged, recent[0].first, recent[-1].last)
+            self.journal.write(merged.orderBy(self.spec.sort_column), recent[0].first, recent[-1].last)
             self._merge_recent()
 
     def _live(self) -> list[Batch]:

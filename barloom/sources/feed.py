@@ -22,7 +22,7 @@ def current_bars(messages: DataFrame, keys: Sequence[str] = ("symbol",), *extra:
     return messages.groupBy(*keys, "epoch").agg(F.max("msg_id").alias("msg_id"), *newest, *extra)
 
 
-def lookback(messages: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+def lookback(messages: DataFrame, keys: Sequence[str], limit: Column | int) -> DataFrame:
     """The ``limit`` newest current bars of each series, numbered from the newest as ``recency``, by ``day``.
 
     Bars are first counted per day from their keys alone. So the values of days beyond the lookback, which are

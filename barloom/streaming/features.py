@@ -14,7 +14,7 @@ from barloom.operators.premium import align_legs
 from barloom.operators.resample import latest, resample, with_resolutions
 from barloom.operators.selection import only_instruments, within_range
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, Parameters
-from barloom.plans.instrument_flow import differenced_rows, feed_bars, mode_rows
+from barloom.plans.instrument_flow import differenced_closes, feed_bars, mode_rows
 from barloom.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -120,10 +120,10 @@ class ModeRefresh(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         touched = self.minutes.upsert(instrument_bars(batch, self.instruments), tag).select("instrument").distinct()
         bars = materialize(feed_bars(only_instruments(self.minutes.versions(), touched), self.parameters))
-        differenced = materialize(differenced_rows(bars, self.parameters).select(*MODES.key, "close"))
+        closes = differenced_closes(bars, self.parameters)
         withdrawn = bars.where(~all_present(PRICES)).withColumn("fdim", order_key(self.parameters.fdim))
         deletions = withdrawn.select(*MODES.key, F.lit(True).alias(DELETED))
-        fresh = mode_rows(differenced, self.parameters.max_modes)
+        fresh = mode_rows(closes, self.parameters.max_modes, self.parameters.lookback_minutes)
         self.modes.change(fresh.unionByName(deletions, allowMissingColumns=True), tag)
 
     def result(self) -> DataFrame:

@@ -18,6 +18,7 @@ from barloom.functions.clock import floor_time, shift_time
 from barloom.functions.numbers import null_non_finite
 from barloom.operators.selection import within_range
 from barloom.schemas import TableSpec
+from barloom.session import parquet_options, short_lived_steps
 from barloom.sinks.keyed_table import KeyedTable, Narrowing
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.feed import arrival_batches
@@ -46,11 +47,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Process a streaming DataFrame from where the job last stopped, under any of Spark's triggers."""
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            with short_lived_steps(self.warehouse.spark):
+                self.process(batch, f"{self.name}-{number}")
+
         writer = (
             self.prepare(null_non_finite(stream))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
-            .foreachBatch(lambda batch, number: self.process(batch, f"{self.name}-{number}"))
+            .foreachBatch(take_in)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -65,7 +71,7 @@ class StreamJob(ABC):
         """
         inbox = f"{self.warehouse.root}/inbox/{self.name}"
         for delivery in arrival_batches(log, self.source.key[0], batches):
-            delivery.write.mode("append").parquet(inbox)
+            delivery.write.options(**parquet_options(log)).mode("append").parquet(inbox)
             self.subscribe(inbox, availableNow=True).awaitTermination()
         return self.result()
 

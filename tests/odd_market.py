@@ -165,9 +165,9 @@ def _edits(rng, history):
 
 def _requests(rng):
     named = {instrument: {"id": instrument, "name": name} for instrument, name, _ in INSTRUMENTS}
-    lists = [[named[leg] for leg in legs] for legs in [(1,), (3,), (6,), (13,), (1, 2), (5, 2), (2, 1), (2, 2), (9, 10)]]
-    lists += [[named[1], named[12]], [named[1], named[6]], [{"id": 404, "name": "A_COIN"}, named[2]]]
-    lists += [[{"id": 7, "name": "a_coin"}]]
+    asked = [(1,), (3,), (6,), (13,), (1, 2), (5, 2), (2, 1), (2, 2), (9, 10), (1, 12), (1, 6)]
+    lists = [[named[leg] for leg in legs] for legs in asked]
+    lists += [[{"id": 404, "name": "A_COIN"}, named[2]], [{"id": 7, "name": "a_coin"}]]
     odd_lists = [None, [], [None], [{"id": None, "name": "A_COIN"}], [named[1], {"id": 2, "name": None}], lists[0] * 3]
 
     def choose(usual, odd):
@@ -193,6 +193,7 @@ def _numbered(files):
     return [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
 
 
+# The lines of these files are made up for the tests, and many are corrupted on purpose.
 DUMPS = {
     "usual.csv": [
         "instrument,epoch,open,high,low,close,volume,number",
@@ -234,6 +235,7 @@ DUMPS = {
     "header_only.csv": ["instrument,epoch,open,high,low,close,volume,number"],
 }
 
+# Made up likewise.
 LOADS = {
     "good.csv": ["1,2020-01-01 00:00:00,1,2,0.5,1.5,1e1,3", "2,2020-03-08 02:30:00,1,2,0.5,1.5,2.5,-3"],
     "stored_key.csv": ["11,2024-03-10 00:05:00,1,1,1,1,1,1", "11,2020-01-01 00:00:00,1,1,1,1,1,1"],

@@ -56,7 +56,8 @@ def test_the_main_job_takes_parameters_reports_problems_and_can_be_repeated(mark
     run_instruments(market, warehouse, parameters, [1, 11, 13])
     first = {spec.name: rows_of(warehouse.table(spec).read()) for spec in RESULT_TABLES}
     assert {row["instrument"] for row in first["bars"]} == {1, 11}
-    assert {(row["instrument"], row["resolution"], str(row["fdim"])) for row in first["emd"]} == {(1, "15Min", "0.4500")}
+    series = {(row["instrument"], row["resolution"], str(row["fdim"])) for row in first["emd"]}
+    assert series == {(1, "15Min", "0.4500")}
     assert all(row["imf_1"] is not None and row["imf_2"] is None for row in first["emd"])
     assert [row.instrument for row in warehouse.latest_report("short_series").collect()] == [11]
     assert [row.instrument for row in warehouse.latest_report("instruments_without_bars").collect()] == [13]

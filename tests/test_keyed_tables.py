@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import BROADCAST_BYTES_SETTING
 from barloom.schemas import ID, TEXT, keyed, versioned
 from barloom.sinks import keyed_table
 from barloom.sinks.keyed_table import DELETED
@@ -49,6 +50,16 @@ def test_stored_rows_win_over_inserts_and_a_second_seed(table, labels):
     assert content(table.read()) == {1: "a", 2: "b", 3: "d"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_many_changed_keys_are_handled_like_few(table, labels, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    table.upsert(labels({}))
+    assert content(table.read()) == {1: "a", 2: "b"}
+    changes = table.upsert(labels({2: "c", 5: "d"}))
+    assert content(table.read()) == {1: "a", 2: "c", 5: "d"}
+    assert content(table.matching(changes.selectExpr("id - 3 AS id"))) == {2: "c"}
+
+
 def test_a_reader_keeps_the_table_as_it_was(table, labels):
     before = table.read()
     table.change(labels({1: None}).withColumn(DELETED, F.lit(True)))

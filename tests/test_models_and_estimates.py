@@ -76,9 +76,9 @@ def test_mode_forecasts_learn_a_cycle_and_never_look_ahead(spark, warehouse):
     rng = np.random.default_rng(8)
     cycle = 100 + np.sin(np.arange(1_200) * 2 * np.pi / 9) + rng.normal(0, 0.02, 1_200)
     same_past = np.concatenate([cycle[:750], 50 + rng.random(450)])
-    rows = [(key, minute(at), float(close)) for key, closes in enumerate([cycle, same_past]) for at, close in enumerate(closes)]
-    odd_rows = [(2, minute(0), 0.0), (2, minute(1), -1.0), (2, minute(2), None)] + [(3, minute(at), 5.0) for at in range(200)]
-    bars = spark.createDataFrame(rows + odd_rows, "instrument bigint, epoch timestamp_ntz, close double")
+    series = [cycle.tolist(), same_past.tolist(), [0.0, -1.0, None], [5.0] * 200]
+    rows = [(key, minute(at), close) for key, closes in enumerate(series) for at, close in enumerate(closes)]
+    bars = spark.createDataFrame(rows, "instrument bigint, epoch timestamp_ntz, close double")
     scores = walk_forward(bars, warehouse).toPandas().sort_values("fold")
 
     learned = scores[(scores["instrument"] == 0) & (scores["train_rows"] > 600)]
@@ -86,8 +86,8 @@ def test_mode_forecasts_learn_a_cycle_and_never_look_ahead(spark, warehouse):
     assert learned["train_rows"].diff().dropna().eq(60).all()
     assert scores.loc[scores["instrument"] == 3, "test_rmse"].max() == 0 and 2 not in set(scores["instrument"])
 
-    forecasts = warehouse.table(FORECASTS).read().toPandas().pivot(index="epoch", columns="instrument", values="forecast")
-    known = forecasts.loc[: minute(750), [0, 1]]
+    forecasts = warehouse.table(FORECASTS).read().toPandas()
+    known = forecasts.pivot(index="epoch", columns="instrument", values="forecast").loc[: minute(750), [0, 1]]
     assert len(known) > 600
     np.testing.assert_allclose(known[0], known[1], atol=1e-12)
 

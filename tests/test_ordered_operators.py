@@ -10,8 +10,18 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import DAY, HOUR
 from barloom.operators.chunks import CHUNK_SIZE, explode_range, with_lags
-from barloom.operators.joins import join_as_of, join_lookup
-from barloom.operators.running import Highest, Last, Sum, by_id, by_time, first_rows, with_row_number, with_running
+from barloom.operators.joins import BROADCAST_BYTES_SETTING, join_as_of, join_lookup
+from barloom.operators.running import (
+    Highest,
+    Last,
+    Sum,
+    by_id,
+    by_time,
+    first_rows,
+    ranked,
+    with_row_number,
+    with_running,
+)
 from tests.support import assert_same_rows, minute
 
 ORDERS = {
@@ -78,6 +88,7 @@ def test_first_rows_cuts_inside_a_block(rows, keys):
 def test_one_busy_series_is_spread_over_all_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_BYTES_SETTING, "0")
     busy = spark.range(40_000).selectExpr("TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 10 MINUTE AS epoch")
     busy = busy.withColumn("key", F.length(F.col("epoch").cast("string")))
     lookup = spark.range(30).selectExpr("int(id) AS key", "id AS label")
@@ -85,6 +96,15 @@ def test_one_busy_series_is_spread_over_all_tasks(spark, configure):
     assert largest_task_share(join_lookup(busy, lookup, ["key"])) < 0.25
 
 
+def test_ranked_rows_keep_their_order_when_all_share_one_time(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst = spark.range(20_000).selectExpr("id div 19990 AS key", "id div 1000000 AS ts", "-id AS tie")
+    placed, order = ranked(burst, ["key"], "ts", "tie")
+    assert placed.groupBy("key", *order.blocks).count().agg(F.max("count")).first()[0] < 5_000
+    expected = burst.withColumn("seq", F.row_number().over(Window.partitionBy("key").orderBy("ts", "tie")))
+    assert_same_rows(with_row_number(placed, ["key"], order).select(*expected.columns), expected)
+
+
 def test_lags_reach_across_chunks_but_not_across_gaps(spark):
     places = [CHUNK_SIZE - 2, CHUNK_SIZE - 1, CHUNK_SIZE, CHUNK_SIZE + 1, CHUNK_SIZE + 3, CHUNK_SIZE + 4]
     series = spark.createDataFrame([(place, index) for index, place in enumerate(places)], "place bigint, y int")
@@ -99,13 +119,14 @@ def test_a_long_range_is_exploded_once_per_integer(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_broadcast_only_while_small_and_joins_alike_either_way(spark, rows, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = spark.range(40).selectExpr("id div 2 AS value", "id AS label")
     expected = rows.join(lookup, "value", how).toArrow().to_pylist()
     broadcast = join_lookup(rows, lookup, ["value"], how)
     assert "BroadcastHashJoin" in plan_of(broadcast)
     assert_same_rows(broadcast, expected)
 
-    configure("spark.sql.autoBroadcastJoinThreshold", "100")
+    configure(BROADCAST_BYTES_SETTING, "100")
     salted = join_lookup(rows, lookup, ["value"], how)
     assert "_salt" in plan_of(salted) and "Broadcast" not in plan_of(salted)
     assert_same_rows(salted, expected)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import barloom.queries
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def stated_queries():
@@ -22,8 +23,21 @@ def stated_queries():
                 yield pytest.param(query, statements[query_name.upper()], id=query_name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_folder):
+    """The future rows of each selected query. On small tables planning takes most time, so several run at once."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+
+    def run(query):
+        return rows_of(query(spark, odd_folder))
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query, statement", list(stated_queries()))
-def test_on_the_odd_market(spark, odd_folder, query, statement):
+def test_on_the_odd_market(results, odd_folder, query, statement):
     expected = sql_rows(odd_folder, statement)
     assert expected, "the odd market should give every query something to return"
-    assert_same_rows(query(spark, odd_folder), expected)
+    assert_same_rows(results[query].result(), expected)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from barloom import cli
 from barloom.schemas import DIFFERENCED, HISTORY, PREMIUM
-from barloom.session import SHARED_FOLDER_SETTING, materialize, shared_folder, together
+from barloom.session import SHARED_FOLDER_SETTING, materialize, shared_folder, short_lived_steps, together
 from barloom.sources.layouts import canonical_bars
 
 
@@ -33,6 +35,17 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert rows.count() == 5 and all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_short_lived_steps_remove_their_own_folders_and_no_others(spark):
+    def exists(rows):
+        return os.path.exists(urlparse(rows.inputFiles()[0]).path)
+
+    earlier = materialize(spark.range(5))
+    with short_lived_steps(spark):
+        inside = [materialize(earlier), *together(spark, lambda: materialize(earlier))]
+        assert all(map(exists, inside))
+    assert exists(earlier) and not any(map(exists, inside))
+
+
 def test_a_failing_action_does_not_stop_those_beside_it(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
@@ -47,7 +60,8 @@ def test_bars_of_an_older_database_table_get_the_current_layout(spark):
     )
     bars = canonical_bars(old)
     assert bars.dtypes == list(HISTORY.columns.items())
-    assert tuple(bars.first()) == (1, datetime(2024, 3, 10, 2, 30, 0, 250_000), 301.13, 302.5, 300, None, 128.4108659, 2)
+    epoch = datetime(2024, 3, 10, 2, 30, 0, 250_000)
+    assert tuple(bars.first()) == (1, epoch, 301.13, 302.5, 300, None, 128.4108659, 2)
     with pytest.raises(ValueError, match="trades"):
         canonical_bars(old.drop("Number"))
 

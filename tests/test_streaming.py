@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import DAY
 from barloom.operators.buckets import read_sizes
 from barloom.parameters import Parameters
 from barloom.plans.instrument_flow import run_instruments
 from barloom.queries import shared_sql, streams, streams_sql
-from barloom.schemas import FEED, MODES
+from barloom.schemas import FEED, MODES, TICKS
 from barloom.sinks.journal import Journal
 from barloom.sources.feed import arrival_batches
-from barloom.streaming.bars import CurrentBars, LatenessLimitedBars, ResampledBars, TickBars
+from barloom.streaming.bars import CurrentBars, LatenessLimitedBars, ResampledBars, TickBars, WatermarkedTickBars
 from barloom.streaming.buckets import LiveBuckets
 from barloom.streaming.features import DifferencedCloses, LivePremiums, ModeRefresh
 from barloom.streaming.relay import EditSubscription, FeedRelay
@@ -26,23 +27,30 @@ ANY_ORDER = {
     "current_bars": (lambda home, market: CurrentBars(home, market.instruments()), streams_sql.STREAM_BAR_UPSERT),
     "resampled": (lambda home, market: ResampledBars(home), streams_sql.STREAM_RESAMPLE),
     "tick_bars": (lambda home, market: TickBars(home), streams_sql.STREAM_TICK_BARS),
+    "watermarked": (lambda home, market: WatermarkedTickBars(home, 7 * DAY), streams_sql.STREAM_TICK_BARS),
     "late_repair": (lambda home, market: LatenessLimitedBars(home), streams_sql.STREAM_LATE_REPAIR),
     "differenced": (lambda home, market: DifferencedCloses(home), streams_sql.STREAM_FFD),
     "premiums": (lambda home, market: LivePremiums(home, market.instruments()), streams_sql.STREAM_PREMIUM),
 }
 ID_ORDER = {
-    "buckets": (lambda home, market: LiveBuckets(home, read_sizes(market.bucket_sizes())), streams_sql.STREAM_VOLUME_BARS),
+    "buckets": (
+        lambda home, market: LiveBuckets(home, read_sizes(market.bucket_sizes())),
+        streams_sql.STREAM_VOLUME_BARS,
+    ),
     "edits": (EditSubscription, streams_sql.STREAM_EDIT_SUBSCRIPTION),
 }
 
 
 @pytest.fixture
 def deliver(tmp_path, monkeypatch):
-    """Streams deliveries through a job. During the last one, the job dies after every write and is restarted."""
-    write, inbox = Journal.write, str(tmp_path / "inbox")
-
-    def write_and_die(*arguments):
-        write(*arguments)
+    """Streams deliveries through a job. During the last one, it dies after writing each table and is restarted."""
+    write, inbox, written = Journal.write, str(tmp_path / "inbox"), set()
+
+    def write_and_die(journal, *arguments):
+        batch = write(journal, *arguments)
+        if journal.path in written:
+            return batch
+        written.add(journal.path)
         raise RuntimeError("died after a write")
 
     def run(job, deliveries):
@@ -94,7 +102,8 @@ def test_ordered_logs_survive_repeats_and_failures(market, odd_folder, warehouse
 
 def test_every_message_is_relayed_exactly_once(spark, market, odd_folder, warehouse, deliver):
     relayed = deliver(FeedRelay(warehouse, market.instruments()), shuffled(market.raw(FEED)))
-    sent = sql_rows(odd_folder, f"SELECT DISTINCT * FROM {shared_sql.listed(shared_sql.FEED)} ORDER BY msg_id, instrument")
+    listed = shared_sql.listed(shared_sql.FEED)
+    sent = sql_rows(odd_folder, f"SELECT DISTINCT * FROM {listed} ORDER BY msg_id, instrument")
     for row, bar in zip(relayed.orderBy("msg_id", "instrument").collect(), sent, strict=True):
         members = message_members(bar)
         assert row[:4] == (bar["msg_id"], bar["instrument"], bar["symbol"], dict(members)["Epoch"])
@@ -102,6 +111,17 @@ def test_every_message_is_relayed_exactly_once(spark, market, odd_folder, wareho
     assert_same_rows(streams.stream_publish(spark, odd_folder), relayed)
 
 
+def test_the_watermark_frees_old_bars_and_ignores_ticks_beyond_it(spark, warehouse, tmp_path):
+    job, inbox = WatermarkedTickBars(warehouse, lateness=120), str(tmp_path / "inbox")
+    for delivery in ([(1, 0), (2, 150)], [(3, 149), (4, 0.5), (2, 150)]):
+        ticks = [(tick_id, 1, minute(at), 10.0, 1.0, None, None) for tick_id, at in delivery]
+        spark.createDataFrame(ticks, TICKS.ddl).write.mode("append").parquet(inbox)
+        query = job.subscribe(inbox, availableNow=True)
+        query.awaitTermination()
+    assert {row.epoch: row.trades for row in job.result().collect()} == {minute(at): 1 for at in (0, 149, 150)}
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
+
+
 def test_messages_of_unlisted_symbols_are_set_aside(market, warehouse):
     job = CurrentBars(warehouse, market.instruments())
     job.process(market.feed(), "all")
@@ -120,7 +140,8 @@ def test_an_old_close_is_carried_in_corrected_and_withdrawn(spark, warehouse):
     ]
     for number, (bars, expected) in enumerate(steps):
         job.process(feed_of(spark, *bars), f"step-{number}")
-        assert {row.epoch: row.ffd_close for row in job.result().collect()} == {minute(at): expected[at] for at in expected}
+        found = {row.epoch: row.ffd_close for row in job.result().collect()}
+        assert found == {minute(at): value for at, value in expected.items()}
 
 
 def test_streamed_modes_equal_those_of_the_batch_job(spark, market, odd_folder, warehouse):
