@@ -5,7 +5,7 @@ from barloom.queries.shared_sql import BUCKETS, FEED, LISTED, PRICE_NAMES, VALUE
 _COLUMNS = ("instrument", "epoch", *VALUE_NAMES)
 _ALL_READ = " AND ".join(f"{name} IS NOT NULL" for name in _COLUMNS)
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = "([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}"
 
 
 def _integer(text: str) -> str:

@@ -1,0 +1,62 @@
+"""Upsert result rows into a SQL database that has ``INSERT ... ON CONFLICT``, such as PostgreSQL.
+
+Spark's JDBC writer can only append or replace a table. Here every task writes its own keys over a DB-API
+connection, in one transaction. A retried task writes the same rows again, which changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from barloom.functions.numbers import total
+from barloom.schemas import TableSpec
+
+# PostgreSQL takes at most 65,535 parameters in a statement.
+PARAMETERS_PER_STATEMENT = 30_000
+
+
+@dataclass(frozen=True)
+class Database:
+    """How executors reach a database: ``connect`` opens a connection, of which ``connections`` run at once."""
+
+    connect: Callable[[], Any]
+    connections: int = 8
+    placeholder: str = "%s"
+
+    def upsert(self, rows: DataFrame, spec: TableSpec) -> int:
+        """Write rows that are unique by key to the table ``spec.name``, replacing stored ones. Returns their count."""
+        replaced = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in spec.columns if name not in spec.key)
+        return self._insert(rows, spec, f"DO UPDATE SET {replaced}")
+
+    def insert_absent(self, rows: DataFrame, spec: TableSpec) -> int:
+        """Like ``upsert``, but stored rows win."""
+        return self._insert(rows, spec, "DO NOTHING")
+
+    def _insert(self, rows: DataFrame, spec: TableSpec, on_conflict: str) -> int:
+        columns, key = (", ".join(f'"{name}"' for name in names) for names in (spec.columns, spec.key))
+        one_row = f"({', '.join([self.placeholder] * len(spec.columns))})"
+        rows_per_statement = PARAMETERS_PER_STATEMENT // len(spec.columns)
+
+        def statement(count: int) -> str:
+            values = ", ".join([one_row] * count)
+            return f'INSERT INTO "{spec.name}" ({columns}) VALUES {values} ON CONFLICT ({key}) {on_conflict}'
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sent = 0
+            with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+                for batch in batches:
+                    for start in range(0, len(batch), rows_per_statement):
+                        records = batch.slice(start, rows_per_statement).to_pylist()
+                        cursor.execute(statement(len(records)), [value for row in records for value in row.values()])
+                    sent += len(batch)
+                connection.commit()
+            yield pa.record_batch({"sent": [sent]})
+
+        by_key = rows.select(*spec.columns).repartition(self.connections, *spec.key)
+        return by_key.mapInArrow(send, "sent bigint").agg(total("sent")).first()[0]

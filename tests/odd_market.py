@@ -211,6 +211,9 @@ DUMPS = {
         "99999999999999999999,2024-01-01 00:00:00,1,1,1,1,1,1",
         "1.0,2024-01-01 00:00:00,1,1,1,1,1,1",
         "1,2023-02-29 00:00:00,1,1,1,1,1,1",
+        "1,0000-01-01 00:00:00,1,1,1,1,1,1",
+        "1,0001-01-01 00:00:00,1,1,1,1,1,1",
+        "1,9999-12-31 23:59:59,1,1,1,1,1,1",
         "1,2024-01-01 24:00:00,1,1,1,1,1,1",
         "1,2024-01-01 23:59:60,1,1,1,1,1,1",
         "1,2024-01-01 00:00:00.5,1,1,1,1,1,1",

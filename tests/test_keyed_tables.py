@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barloom.operators.joins import BROADCAST_BYTES_SETTING
-from barloom.schemas import ID, TEXT, keyed, versioned
-from barloom.sinks import keyed_table
+from barloom.schemas import ID, PREMIUM, TEXT, keyed, versioned
+from barloom.sinks import database, keyed_table
+from barloom.sinks.database import Database
 from barloom.sinks.keyed_table import DELETED
+from tests.support import minute
 
 LABELS = keyed("labels", {"id": ID}, {"label": TEXT})
 
@@ -112,6 +115,25 @@ def test_many_changes_are_merged_without_changing_the_content(table, labels, mon
     assert len(table.journal.batches()) - len(table.superseded()) == 1 and content(table.read()) == expected
 
 
+def test_rows_are_upserted_into_a_sql_table(spark, tmp_path, monkeypatch):
+    def premiums(values):
+        return spark.createDataFrame([(1, 2, "1H", minute(at), value) for at, value in values.items()], PREMIUM.ddl)
+
+    monkeypatch.setattr(database, "PARAMETERS_PER_STATEMENT", 10)
+    path = str(tmp_path / "results.duckdb")
+    columns = PREMIUM.ddl.replace("`", "").replace("timestamp_ntz", "timestamp")
+    with duckdb.connect(path) as connection:
+        connection.execute(f"CREATE TABLE {PREMIUM.name} ({columns}, PRIMARY KEY ({', '.join(PREMIUM.key)}))")
+
+    target = Database(lambda: duckdb.connect(path), connections=1, placeholder="?")
+    assert target.upsert(premiums({0: 0.1, 60: 0.2, 120: 0.3}), PREMIUM) == 3
+    target.upsert(premiums({60: None, 180: 0.4}), PREMIUM)
+    target.insert_absent(premiums({0: 9.0, 240: 0.5}), PREMIUM)
+    with duckdb.connect(path) as connection:
+        stored = dict(connection.execute(f"SELECT epoch, premium_index FROM {PREMIUM.name}").fetchall())
+    assert stored == {minute(0): 0.1, minute(60): None, minute(120): 0.3, minute(180): 0.4, minute(240): 0.5}
+
+
 def test_the_latest_report_is_the_newest_runs(warehouse, labels):
     with pytest.raises(LookupError):
         warehouse.latest_report("findings")
