@@ -9,14 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import seconds_between
 from barloom.functions.numbers import all_present, total
 from barloom.operators.chunks import chunk_window, explode_range, in_chunks, own_rows
 from barloom.operators.resample import bar_aggregates
-from barloom.operators.running import Last, Order, Sum, by_time, ranked, with_row_number, with_running
+from barloom.operators.running import Last, Order, Sum, by_time, in_blocks, ranked, with_row_number, with_running
 from barloom.operators.ticks import price_aggregates
 from barloom.schemas import PRICES
 
@@ -111,11 +111,35 @@ def toxicity(buckets: DataFrame, span: int = 50) -> DataFrame:
 
 
 def _lay_end_to_end(rows: DataFrame, order: Order, price: str, volume: str) -> DataFrame:
-    """Add each row's exact ``size``, the volume before it (``start``) and whether it ``buys``."""
-    sized = rows.withColumn("size", F.col(volume).cast(EXACT_VOLUME))
-    laid = with_running(sized, ["instrument"], order, start=Sum("size", before=True), _was=Last(price, before=True))
-    uptick = F.when(F.col(price) != F.col("_was"), F.col(price) > F.col("_was"))
-    return with_running(laid, ["instrument"], order, buys=Last(uptick)).fillna(True, "buys").drop("_was")
+    """Add each row's exact ``size``, the volume before it (``start``) and whether it ``buys``.
+
+    The same walk runs along the rows of each block, and then along the blocks as if each were a single trade.
+    Only rows whose price has not moved since their block began take their side from the second walk.
+    """
+    blocked, cell = in_blocks(rows.withColumn("size", F.col(volume).cast(EXACT_VOLUME)), ["instrument"], order)
+    walked = _walk(blocked.withColumn("buys", F.lit(None)), order.window(cell), price)
+    lasts = (order.last(F.col(name)).alias(name) for name in (price, "buys"))
+    blocks = walked.groupBy(*cell).agg(F.sum("size").alias("size"), *lasts)
+    along_blocks = Window.partitionBy("instrument").orderBy(*cell[1:])
+    earlier = F.struct("start", "was", F.lag("buys").over(along_blocks).alias("buys")).alias("earlier")
+    return (
+        walked.join(_walk(blocks, along_blocks, price).select(*cell, earlier), cell, "left")
+        .withColumn("start", F.col("earlier.start") + F.col("start"))
+        .withColumn("buys", F.coalesce("buys", _uptick(price, "earlier.was"), "earlier.buys", F.lit(True)))
+        .drop("was", "earlier", *cell[1:])
+    )
+
+
+def _walk(rows: DataFrame, window: WindowSpec, price: str) -> DataFrame:
+    """Along a window: the size before each row, the price that ``was`` before it, and the latest known side."""
+    so_far, before = (window.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    start = F.coalesce(F.sum("size").over(before), F.lit(0))
+    side = F.last(F.coalesce("buys", _uptick(price, "was")), ignorenulls=True).over(so_far)
+    return rows.withColumns({"start": start, "was": F.lag(price).over(window)}).withColumn("buys", side)
+
+
+def _uptick(price: str, was: str) -> Column:
+    return F.expr(f"CASE WHEN {price} != {was} THEN {price} > {was} END")
 
 
 def _side_volumes(volume: Column) -> list[Column]:

@@ -1,4 +1,7 @@
-"""Work out what keyed inserts, updates and deletes do to the stored bars."""
+"""Work out what keyed inserts, updates and deletes do to the stored bars.
+
+Of the ``stored`` bars, these functions need only those that some edit names.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import all_present
-from barloom.operators.joins import with_listed
+from barloom.operators.joins import join_lookup, with_listed
 from barloom.operators.running import Last, by_id, with_running
 from barloom.schemas import BAR_KEY, VALUES
 
@@ -15,8 +18,6 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 APPLIED = "applied"
 
 _EDIT_COLUMNS = ["edit_id", "op", *KEY, *VALUES]
-# A key's edits are looked up in slices of this many ids, which bounds what a join sends to one task.
-_SLICE_BITS = 16
 
 
 def distinct_edits(edits: DataFrame, op: str | None = None) -> DataFrame:
@@ -55,11 +56,9 @@ def last_edit_per_key(edits: DataFrame, *extra: Column) -> DataFrame:
 
 
 def with_stored_close(edits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add whether each edit's key ``is_stored``, and its ``stored_close``. Keys must not be null."""
-    sliced = edits.withColumn("_slice", F.shiftright("edit_id", _SLICE_BITS))
+    """Add whether each edit's key ``is_stored``, and its ``stored_close``."""
     bars = stored.select(*KEY, F.lit(True).alias("is_stored"), F.col("close").alias("stored_close"))
-    found = sliced.select(*KEY, "_slice").distinct().join(bars, KEY)
-    return sliced.join(found, [*KEY, "_slice"], "left").fillna(False, "is_stored").drop("_slice")
+    return join_lookup(edits, bars, KEY, "left", spread="edit_id").fillna(False, "is_stored")
 
 
 def judge_in_order(edits: DataFrame, stored: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def with_running(
     The rows are read twice, once for the blocks' totals. If they come out of a shuffle that changes no total,
     such as dropping repeats before a maximum, pass the ``unmerged`` rows too and it happens only once.
     """
-    blocked, cell = _in_blocks(rows, keys, order)
+    blocked, cell = in_blocks(rows, keys, order)
     window = order.window(cell)
     frames = {run.before: window.rowsBetween(Window.unboundedPreceding, -run.before) for run in wanted.values()}
     in_block = {name: run.in_window().over(frames[run.before]) for name, run in wanted.items()}
@@ -128,7 +128,7 @@ def with_running(
         return blocked.withColumns({name: run.combine(F.lit(None), in_block[name]) for name, run in wanted.items()})
 
     blocks, earlier = cell[len(keys) :], {f"_earlier_{name}": run for name, run in wanted.items()}
-    summed = blocked if unmerged is None else _in_blocks(unmerged, keys, order)[0]
+    summed = blocked if unmerged is None else in_blocks(unmerged, keys, order)[0]
     combined = {name: run.combine(column(f"_earlier_{name}"), column(name)) for name, run in wanted.items()}
     return (
         blocked.withColumns(in_block)
@@ -155,7 +155,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: st
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str = "seq") -> DataFrame:
     """The first ``limit`` rows of each series, numbered. Blocks beyond the limit are counted, never sorted."""
-    blocked, cell = _in_blocks(rows, keys, order)
+    blocked, cell = in_blocks(rows, keys, order)
     offsets = before_blocks(blocked, keys, cell[len(keys) :], order, {name: Sum(F.lit(1))})
     return (
         blocked.join(offsets.where(F.col(name) < limit), cell)
@@ -165,7 +165,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, n
     )
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
     """The rows with their block columns, and all the columns that together name a block."""
     depth = len(order.blocks)
     blocks = {f"_block_{level}_of_{depth}": block for level, block in enumerate(order.blocks, start=1)}

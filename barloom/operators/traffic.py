@@ -55,7 +55,7 @@ def coverage(feed: DataFrame) -> DataFrame:
 def heavy_hitters(rows: DataFrame, key: str, min_percent: int = 2) -> DataFrame:
     """The keys that hold at least that share of all rows. Counts combine map-side, so they can be exact."""
     counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    totalled = counts.withColumn("total_rows", rows.agg(F.count("*")).scalar())
+    totalled = counts.withColumn("total_rows", counts.agg(F.sum("row_count")).scalar())
     return totalled.where(F.col("row_count") * 100 >= F.col("total_rows") * min_percent)
 
 

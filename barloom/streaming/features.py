@@ -52,34 +52,39 @@ class DifferencedCloses(StreamJob):
         self.differenced = warehouse.table(keyed(self.name, SYMBOL_KEY, reals("ffd_close")))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        arrived = self.closes.upsert(current_bars(batch), tag)
-        changed_from = floor_time(F.min("epoch"), MINUTE)
-        spans = arrived.groupBy("symbol").agg(
-            changed_from.alias("changed_from"),
-            floor_time(shift_time(changed_from, -len(self.taps) * MINUTE), DAY).alias("read_from"),
-        )
-        is_read = F.col("epoch") >= F.col("read_from")
-        recent = within_range("epoch", spans, F.col("read_from"))
-        bars = self.closes.read(lambda rows: join_lookup(rows.where(recent), spans, ["symbol"]).where(is_read))
-        minutes = materialize(resample(bars, ["symbol"], MINUTE))
-        openings = (
-            join_lookup(self.daily.read(), spans, ["symbol"])
-            .where(~is_read)
-            .groupBy("symbol", "read_from")
-            .agg(latest("close").alias("close"))
-            .select("symbol", shift_time("read_from", -MINUTE).alias("epoch"), "close")
-        )
-        filtered = apply_filters(minutes.unionByName(openings), ["symbol"], MINUTE, {"ffd_close": ("close", self.taps)})
-        redone = join_lookup(filtered, spans, ["symbol"]).where(F.col("epoch") >= F.col("changed_from"))
+        spans = self._spans(self.closes.upsert(current_bars(batch), tag))
+        recent = self.closes.versions().where(within_range("epoch", spans, F.col("read_from")))
+        versions = join_lookup(recent, spans, ["symbol"]).where("epoch >= read_from")
+        series = ["symbol", "changed_from"]
+        minutes = materialize(resample(current_bars(versions, series), series, MINUTE))
+        closes = minutes.unionByName(self._closes_before(spans), allowMissingColumns=True)
+        filtered = apply_filters(closes, ["symbol"], MINUTE, {"ffd_close": ("close", self.taps)})
+        redone = filtered.where("epoch >= changed_from").withColumn(DELETED, F.col("ffd_close").isNull())
         together(
             self.warehouse.spark,
-            lambda: self.differenced.change(redone.withColumn(DELETED, F.col("ffd_close").isNull()), tag),
+            lambda: self.differenced.change(redone, tag),
             lambda: self.daily.upsert(resample(minutes, ["symbol"], DAY), tag),
         )
 
     def result(self) -> DataFrame:
         return self.differenced.read()
 
+    def _spans(self, arrived: DataFrame) -> DataFrame:
+        """Per touched symbol, the first minute that may change and the first day that its filter reaches."""
+        changed_from = floor_time(F.min("epoch"), MINUTE)
+        read_from = floor_time(shift_time(changed_from, -len(self.taps) * MINUTE), DAY)
+        return arrived.groupBy("symbol").agg(changed_from.alias("changed_from"), read_from.alias("read_from"))
+
+    def _closes_before(self, spans: DataFrame) -> DataFrame:
+        """Each symbol's last close before the days that are read, placed in the minute just before them."""
+        return (
+            join_lookup(self.daily.read(), spans, ["symbol"])
+            .where("epoch < read_from")
+            .groupBy("symbol", "read_from")
+            .agg(latest("close").alias("close"))
+            .select("symbol", shift_time("read_from", -MINUTE).alias("epoch"), "close")
+        )
+
 
 class LivePremiums(StreamJob):
     """Every exactly named pair's one-minute premium. Either leg may come first, by any delay."""
