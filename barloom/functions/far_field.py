@@ -26,10 +26,9 @@ def _signs(places: np.ndarray) -> np.ndarray:
     return 1.0 - 2.0 * (places % 2)
 
 
-def node_places(start: np.ndarray | int, stop: np.ndarray | int) -> np.ndarray:
-    """Where the nodes of the blocks from ``start`` to ``stop`` lie, one row per block."""
-    middle, radius = (np.atleast_1d(start) + stop - 1) / 2, (np.atleast_1d(stop) - start + 1) / 2
-    return middle[:, None] + radius[:, None] * chebyshev.chebpts1(NODES)
+def node_places(start: int, stop: int) -> np.ndarray:
+    """Where the nodes of the block from ``start`` to ``stop`` lie."""
+    return ((start + stop - 1) + (stop - start + 1) * chebyshev.chebpts1(NODES)) / 2
 
 
 def _interpolation(places: np.ndarray, start: int, stop: int) -> np.ndarray:

@@ -10,9 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +35,14 @@ from barloom.session import materialize
 # drawn from, and two outlines: its own, and that of what is left should the mode turn out to have settled.
 _PROGRESS = {
     "finished": "boolean",
-    "samples": "array<double>",
-    "remainder": "array<double>",
+    "samples": "binary",
+    "remainder": "binary",
     "max_modes": "int",
     "passes": "int",
     "mean_energy": "double",
     "old_energy": "double",
-    "outline": "array<double>",
-    "next_outline": "array<double>",
+    "outline": "binary",
+    "next_outline": "binary",
 }
 SIFTING_SCHEMA = ", ".join([BLOCK_SCHEMA, *(f"{name} {kind}" for name, kind in _PROGRESS.items())])
 
@@ -62,22 +60,23 @@ def sift_blocks(blocks: DataFrame) -> DataFrame:
     pending, passes = materialize(blocks), []
     while not pending.isEmpty():
         verdicts = per_signal(
-            pending.drop("samples", "remainder"), _judge, "settled boolean, oscillates boolean, around array<double>"
+            pending.drop("samples", "remainder"), _judge, "settled boolean, oscillates boolean, around binary"
         )
         passes.append(materialize(per_block(pending, verdicts, _sift_once, SIFTING_SCHEMA)))
         pending = passes[-1].where(~F.col("finished"))
     return reduce(DataFrame.union, passes).where("finished").select(*BLOCK_COLUMNS, "samples")
 
 
-def _judge(blocks: pd.DataFrame) -> dict[str, Any]:
+def _judge(blocks: list[Block]) -> list[Block]:
     """Whether a signal's mode has settled, and the turning points of whatever is sifted next."""
-    passes = blocks["passes"].iloc[0]
     around, *turns = surroundings(blocks, "outline")
-    quiet = blocks["mean_energy"].sum() < SETTLED_SHARE * blocks["old_energy"].sum()
-    settled = bool(passes > 0 and (quiet or passes >= MAX_PASSES or min(turns) < 2))
+    passes, settled = blocks[0]["passes"], False
+    if passes:
+        mean_energy, old_energy = (sum(block[name] for block in blocks) for name in ("mean_energy", "old_energy"))
+        settled = mean_energy < SETTLED_SHARE * old_energy or passes >= MAX_PASSES or min(turns) < 2
     if settled:
         around, *turns = surroundings(blocks, "next_outline")
-    return {"settled": settled, "oscillates": min(turns) >= 2, "around": around}
+    return [{"settled": settled, "oscillates": min(turns) >= 2, "around": points} for points in around]
 
 
 def _sift_once(rows: list[Block]) -> Iterator[Block]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -27,13 +26,13 @@ from barloom.operators.blocks import (
     per_signal,
     sample_places,
     surroundings,
+    to_blocks,
+    to_rows,
 )
 from barloom.session import materialize
 
-_CARRIER_SCHEMA = (
-    f"{BLOCK_SCHEMA}, samples array<double>, envelope array<double>, outline array<double>, weights array<double>"
-)
-_MEASURE_SCHEMA = f"{KEY_SCHEMA}, measure string, samples array<double>"
+_CARRIER_SCHEMA = f"{BLOCK_SCHEMA}, samples binary, envelope binary, outline binary, weights binary"
+_MEASURE_SCHEMA = f"{KEY_SCHEMA}, measure string, samples binary"
 
 
 def block_spectra(modes: DataFrame) -> DataFrame:
@@ -42,8 +41,8 @@ def block_spectra(modes: DataFrame) -> DataFrame:
     A mode with fewer than two peaks gives no rows.
     """
 
-    def as_carrier(block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([_carrier_row(row, row["samples"], None) for row in block.to_dict("records")])
+    def as_carrier(rows: pd.DataFrame) -> pd.DataFrame:
+        return to_rows(_carrier_row(block, block["samples"], None) for block in to_blocks(rows))
 
     carriers = materialize(modes.groupBy(*BLOCK_KEY).applyInPandas(as_carrier, _CARRIER_SCHEMA))
     carriers = _normalise(carriers).where(F.col("envelope").isNotNull())
@@ -56,9 +55,9 @@ def block_spectra(modes: DataFrame) -> DataFrame:
 def _normalise(carriers: DataFrame) -> DataFrame:
     """Divide every carrier by the envelope of its magnitude, where it has one."""
 
-    def peaks_around(blocks: pd.DataFrame) -> dict[str, Any]:
+    def peaks_around(blocks: list[Block]) -> list[Block]:
         around, maxima, _ = surroundings(blocks, "outline")
-        return {"enclosed": maxima >= 2, "around": around}
+        return [{"enclosed": maxima >= 2, "around": points} for points in around]
 
     def divide(rows: list[Block]) -> Iterator[Block]:
         (block,) = rows
@@ -69,28 +68,26 @@ def _normalise(carriers: DataFrame) -> DataFrame:
             yield _carrier_row(block, block["samples"], None)
 
     outlines = carriers.select(*BLOCK_COLUMNS, "outline")
-    peaks = per_signal(outlines, peaks_around, "enclosed boolean, around array<double>")
+    peaks = per_signal(outlines, peaks_around, "enclosed boolean, around binary")
     return materialize(per_block(carriers.select(*BLOCK_COLUMNS, "samples"), peaks, divide, _CARRIER_SCHEMA))
 
 
 def _phases(carriers: DataFrame) -> DataFrame:
     """Hilbert-transform each block from its neighbours' samples and the field of all other blocks."""
-    fields = per_signal(carriers.select(*BLOCK_COLUMNS, "weights"), _distant_fields, "field array<double>")
+    fields = per_signal(carriers.select(*BLOCK_COLUMNS, "weights"), _distant_fields, "field binary")
     neighbours = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, F.col("blocks")) for step in (-1, 0, 1))))
     sent = carriers.select(*BLOCK_COLUMNS, "samples", F.col("block").alias("sender"))
     return per_block(sent.withColumn("block", F.explode(neighbours)), fields, _block_phase, _MEASURE_SCHEMA)
 
 
-def _distant_fields(blocks: pd.DataFrame) -> dict[str, Any]:
-    count, length = len(blocks), blocks["length"].iloc[0]
-    nodes = node_places(blocks["start"].to_numpy(), blocks["stop"].to_numpy())
-    weights = np.stack(blocks["weights"].to_list()).reshape(count, 2, NODES)
-    fields = []
-    for block in range(count):
-        apart = (np.arange(count) - block) % count
+def _distant_fields(blocks: list[Block]) -> Iterator[Block]:
+    count, length = len(blocks), blocks[0]["length"]
+    nodes = np.stack([node_places(block["start"], block["stop"]) for block in blocks])
+    weights = np.stack([block["weights"].reshape(2, NODES) for block in blocks])
+    for target in range(count):
+        apart = (np.arange(count) - target) % count
         distant = (apart > 1) & (apart < count - 1)
-        fields.append(field_at_nodes(nodes[block], nodes[distant], weights[distant], length).ravel())
-    return {"field": fields}
+        yield {"field": field_at_nodes(nodes[target], nodes[distant], weights[distant], length)}
 
 
 def _block_phase(near: list[Block]) -> Iterator[Block]:

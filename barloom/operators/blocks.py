@@ -1,7 +1,8 @@
 """Long signals held as one row per block, and how blocks learn of the turning points around them.
 
 A block row has ``series``, ``slot`` (the mode it works on) and ``block`` as its key, its range ``start`` to
-``stop`` within the series' ``length``, and arrays of samples. Arrays include one sample of each neighbour.
+``stop`` within the series' ``length``, and its samples, with one of each neighbour. Arrays
+of doubles travel as ``binary``, which Spark copies at once rather than element by element.
 
 An envelope inside a block depends on the block's own peaks and on ``KNOT_REACH`` peaks to either side,
 however far away those are. So every block publishes an outline of its first and last turning points, and
@@ -33,6 +34,22 @@ MAXIMUM, END, MINIMUM = 1.0, 0.0, -1.0
 _TURNS_KEPT = 2 * KNOT_REACH + 2
 
 
+def to_blocks(rows: pd.DataFrame) -> list[Block]:
+    """The rows that Spark hands to a task, with their arrays unpacked."""
+    return [
+        {name: np.frombuffer(value) if isinstance(value, bytes) else value for name, value in row.items()}
+        for row in rows.to_dict("records")
+    ]
+
+
+def to_rows(blocks: Iterable[Block]) -> pd.DataFrame:
+    """The reverse of ``to_blocks``."""
+    return pd.DataFrame(
+        {name: value.tobytes() if isinstance(value, np.ndarray) else value for name, value in block.items()}
+        for block in blocks
+    )
+
+
 def sample_places(block: Block) -> np.ndarray:
     """The places in the series of the samples that a block holds."""
     return np.arange(max(block["start"] - 1, 0), min(block["stop"] + 1, block["length"]))
@@ -55,17 +72,17 @@ def outline(block: Block, samples: np.ndarray) -> np.ndarray:
     return np.concatenate([first, turns.ravel(), last])
 
 
-def surroundings(blocks: pd.DataFrame, outlines: str) -> tuple[list[np.ndarray], int, int]:
+def surroundings(blocks: list[Block], outlines: str) -> tuple[list[np.ndarray], int, int]:
     """Merge the outlines of one signal's blocks, given in order.
 
     Returns the points around each block, and lower bounds for the signal's numbers of maxima and minima
     that are exact while small.
     """
-    points = np.concatenate(blocks[outlines].to_list()).reshape(-1, 3)
+    points = np.concatenate([block[outlines] for block in blocks]).reshape(-1, 3)
     ends, starts = points[points[:, 2] == END], _alternating(points[points[:, 2] != END])
     around = []
-    for start, stop in zip(blocks["start"], blocks["stop"]):
-        before, after = np.searchsorted(starts[:, 0], [start, stop])
+    for block in blocks:
+        before, after = np.searchsorted(starts[:, 0], [block["start"], block["stop"]])
         nearby = [ends, starts[max(before - _TURNS_KEPT, 0) : before], starts[after : after + _TURNS_KEPT]]
         around.append(np.concatenate(nearby).ravel())
     return around, int((starts[1:, 2] == MAXIMUM).sum()), int((starts[1:, 2] == MINIMUM).sum())
@@ -84,12 +101,12 @@ def block_envelope(block: Block, samples: np.ndarray, kind: float, slopes_of: Sl
     )
 
 
-def per_signal(blocks: DataFrame, summarise: Callable[[pd.DataFrame], dict[str, Any]], schema: str) -> DataFrame:
+def per_signal(blocks: DataFrame, summarise: Callable[[list[Block]], Iterable[Block]], schema: str) -> DataFrame:
     """Turn the small summaries of a signal's blocks, in order, into one message per block."""
 
-    def messages(summaries: pd.DataFrame) -> pd.DataFrame:
-        summaries = summaries.sort_values("block")
-        return summaries[BLOCK_KEY].assign(**summarise(summaries))
+    def messages(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block", ignore_index=True)
+        return rows[BLOCK_KEY].join(to_rows(summarise(to_blocks(rows))))
 
     return blocks.groupBy(*SIGNAL_KEY).applyInPandas(messages, f"{KEY_SCHEMA}, {schema}")
 
@@ -100,7 +117,7 @@ def per_block(
     """Run ``step`` on the rows of each block key, every one extended by that key's message."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(list(step(rows.to_dict("records"))))
+        return to_rows(step(to_blocks(rows)))
 
     width = shuffle_partitions(blocks.sparkSession)
     addressed = blocks.repartition(width, *BLOCK_KEY).join(messages.hint("shuffle_hash"), BLOCK_KEY)

@@ -73,7 +73,7 @@ def test_near_and_far_shares_add_up_to_the_hilbert_transform(length):
     places = np.arange(edges[2] - 1, edges[3] + 1)
     distant = np.array([0, 4, 5])
     weights = np.stack([far_field.node_weights(signal[edges[at] : edges[at + 1]], edges[at]) for at in distant])
-    nodes = far_field.node_places(edges[:-1], edges[1:])
+    nodes = np.stack([far_field.node_places(start, stop) for start, stop in zip(edges, edges[1:])])
     field = far_field.field_at_nodes(nodes[2], nodes[distant], weights, length)
     near = far_field.near_share(signal[edges[1] : edges[4]], edges[1], places, length)
     found = near + far_field.far_share(field, places, edges[2], edges[3])
