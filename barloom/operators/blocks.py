@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from barloom.functions.envelopes import KNOT_REACH, Slopes, curve_through, moving_steps
-from barloom.session import shuffle_partitions
+from barloom.session import spread_out
 
 Block = dict[str, Any]
 
@@ -119,8 +119,7 @@ def per_block(
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         return to_rows(step(to_blocks(rows)))
 
-    width = shuffle_partitions(blocks.sparkSession)
-    addressed = blocks.repartition(width, *BLOCK_KEY).join(messages.hint("shuffle_hash"), BLOCK_KEY)
+    addressed = spread_out(blocks, BLOCK_KEY).join(messages.hint("shuffle_hash"), BLOCK_KEY)
     return addressed.groupBy(*BLOCK_KEY).applyInPandas(run, schema)
 
 

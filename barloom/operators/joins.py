@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import DAY
 from barloom.operators.running import Last, by_time, with_running
-from barloom.session import materialize
+from barloom.session import estimated_bytes, materialize
 
 BROADCAST_BYTES = 10 * 2**20
 BROADCAST_BYTES_SETTING = "spark.barloom.joins.broadcastBytes"
+BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size, which starts from their files' sizes, allows a broadcast."""
+    """Whether the rows are few enough to broadcast.
+
+    Their estimated size must be within the limit. Files can be tightly compressed, so unless the estimate is
+    far below it, the rows are counted as well.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = estimated_bytes(rows)
+    return size <= limit // 4 or (size <= limit and rows.count() <= BROADCAST_ROWS)
 
 
 def join_lookup(

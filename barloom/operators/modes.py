@@ -21,7 +21,7 @@ from barloom.operators.block_modes import BLOCK_ROWS, decompose_in_blocks
 from barloom.operators.joins import join_lookup
 from barloom.parameters import MAX_MODES
 from barloom.schemas import MODE_MEASURES, mode_columns
-from barloom.session import materialize, shuffle_partitions
+from barloom.session import materialize, spread_out
 
 # Two years of minutes. With all 64 columns filled, such a task holds about half a gigabyte.
 TASK_ROWS = 1_051_200
@@ -79,8 +79,7 @@ def _decompose_in_tasks(series: DataFrame, keys: Sequence[str], value: str, meas
                 found[f"if_{slot}"] = cycles_per_sample(found[f"ip_{slot}"]) * sample_rate
         return with_values(rows, names, found)
 
-    spread = series.repartition(shuffle_partitions(series.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(decompose_series, with_doubles(series.schema, names))
+    return spread_out(series, keys).groupBy(*keys).applyInArrow(decompose_series, with_doubles(series.schema, names))
 
 
 def present_values(names: Sequence[str]) -> Column:

@@ -17,7 +17,7 @@ from barloom.functions.sifting import final_amplitude_and_phase, sift
 from barloom.operators.chunks import CHUNK, OWN, in_chunks
 from barloom.operators.running import Order, with_row_number
 from barloom.schemas import BUCKET_MODE_MEASURES, mode_columns
-from barloom.session import shuffle_partitions
+from barloom.session import spread_out
 
 # A decomposition per row is costly, so chunks are short: they spread evenly and stay in the processor's cache.
 WINDOWS_PER_CHUNK = 512
@@ -43,12 +43,9 @@ def trailing_modes(
 
     numbered = with_row_number(series, keys, order, "_seq").withColumn("_width", F.lit(width))
     chunked = in_chunks(numbered, "_seq", F.col("_width") - 1, WINDOWS_PER_CHUNK)
-    return (
-        chunked.withColumn(OWN, F.col(OWN) & (F.col("_seq") >= F.col("_width")))
-        .repartition(shuffle_partitions(series.sparkSession), *keys, CHUNK)
-        .groupBy(*keys, CHUNK)
-        .applyInArrow(decompose_windows, with_doubles(series.schema, names))
-    )
+    full = chunked.withColumn(OWN, F.col(OWN) & (F.col("_seq") >= F.col("_width")))
+    chunks = spread_out(full, [*keys, CHUNK]).groupBy(*keys, CHUNK)
+    return chunks.applyInArrow(decompose_windows, with_doubles(series.schema, names))
 
 
 def _newest_measures(windows: np.ndarray, max_modes: int) -> dict[str, np.ndarray]:

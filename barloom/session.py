@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -49,9 +49,21 @@ def _is_local(master: str) -> bool:
     return master.split("[")[0] == "local"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps that cost far more than their input's size suggests."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size. It starts from their files' sizes and costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` for a step that costs far more than its input's size suggests.
+
+    Adaptive execution would merge such partitions by their bytes. This keeps every core busy instead, with a
+    task per mebibyte read, up to the session's shuffle width.
+    """
+    spark, scans = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    read = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    wanted = min(read // 2**20, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -85,7 +85,10 @@ class KeyedTable:
             self.journal.write(self.read().orderBy(*self.key), live[0].first, live[-1].last)
 
     def superseded(self) -> list[str]:
-        """Folders that new reads no longer need. They are left for the owner's retention policy."""
+        """Folders that new reads no longer need. They are left for the owner's retention policy.
+
+        A folder is also the record of its tag, so keep those of runs that may yet be restarted.
+        """
         live = self._live()
         return [f"{self.journal.path}/{batch.folder}" for batch in self.journal.batches() if batch not in live]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTE, as_instant, floor_time, seconds_of, shift_time
@@ -99,6 +99,12 @@ class WatermarkedTickBars(StreamJob):
         self.lateness, self.seconds = lateness, seconds
         self.bars = warehouse.table(keyed(self.name, BAR_KEY, BAR_VALUES))
 
+    def session(self) -> SparkSession:
+        # Every batch commits every state partition, and their number is fixed for good: one per core is enough.
+        session = self.warehouse.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
+        return session
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             usable_ticks(stream)

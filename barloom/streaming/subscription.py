@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.clock import floor_time, shift_time
@@ -33,6 +33,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
+    def session(self) -> SparkSession:
+        """The session that reads the stream."""
+        return self.warehouse.spark
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming operators that come before ``process``; by default none."""
         return stream
@@ -49,8 +53,10 @@ class StreamJob(ABC):
         """Process a streaming DataFrame from where the job last stopped, under any of Spark's triggers."""
 
         def take_in(batch: DataFrame, number: int) -> None:
+            # The query's id lasts as long as its saved progress, and so as long as its batch numbers mean anything.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with short_lived_steps(self.warehouse.spark):
-                self.process(batch, f"{self.name}-{number}")
+                self.process(batch, f"{query_id}-{number}")
 
         writer = (
             self.prepare(null_non_finite(stream))
@@ -62,7 +68,7 @@ class StreamJob(ABC):
 
     def subscribe(self, folder: str, **trigger: Any) -> StreamingQuery:
         """Process the Parquet files that arrive in ``folder``."""
-        return self.start(self.warehouse.spark.readStream.schema(self.source.ddl).parquet(folder), **trigger)
+        return self.start(self.session().readStream.schema(self.source.ddl).parquet(folder), **trigger)
 
     def replay(self, log: DataFrame, batches: int = 3) -> DataFrame:
         """Stream a whole stored log through the job in order of arrival, and return the result.

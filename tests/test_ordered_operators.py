@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import DAY, HOUR
 from barloom.operators.chunks import CHUNK_SIZE, explode_range, with_lags
-from barloom.operators.joins import BROADCAST_BYTES_SETTING, join_as_of, join_lookup
+from barloom.operators.joins import BROADCAST_BYTES_SETTING, BROADCAST_ROWS, fits_broadcast, join_as_of, join_lookup
 from barloom.operators.running import (
     Highest,
     Last,
@@ -22,6 +22,7 @@ from barloom.operators.running import (
     with_row_number,
     with_running,
 )
+from barloom.session import estimated_bytes, materialize
 from tests.support import assert_same_rows, minute
 
 ORDERS = {
@@ -132,6 +133,12 @@ def test_a_lookup_is_broadcast_only_while_small_and_joins_alike_either_way(spark
     assert_same_rows(salted, expected)
 
 
+def test_tightly_compressed_rows_are_counted_before_a_broadcast(spark, configure):
+    dense = materialize(spark.range(BROADCAST_ROWS + 1).selectExpr("id div 1000 AS key"))
+    configure(BROADCAST_BYTES_SETTING, str(estimated_bytes(dense)))
+    assert not fits_broadcast(dense) and fits_broadcast(dense.where("key > 0"))
+
+
 def test_as_of_takes_the_same_instant_and_old_events_but_nothing_later(spark):
     schema = "key int, epoch timestamp_ntz"
     probes = spark.createDataFrame([(1, minute(at)) for at in (-1, 0, 5, 90_000)] + [(2, minute(5))], schema)

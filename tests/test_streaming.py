@@ -14,7 +14,7 @@ from barloom.operators.buckets import read_sizes
 from barloom.parameters import Parameters
 from barloom.plans.instrument_flow import run_instruments
 from barloom.queries import shared_sql, streams, streams_sql
-from barloom.schemas import FEED, MODES, TICKS
+from barloom.schemas import FEED, INSTRUMENTS, MODES, TICKS
 from barloom.sinks.journal import Journal
 from barloom.sources.feed import arrival_batches
 from barloom.streaming.bars import CurrentBars, LatenessLimitedBars, ResampledBars, TickBars, WatermarkedTickBars
@@ -122,6 +122,14 @@ def test_the_watermark_frees_old_bars_and_ignores_ticks_beyond_it(spark, warehou
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
 
 
+def test_a_stream_that_starts_over_is_not_mistaken_for_a_repeat(spark, warehouse):
+    job = CurrentBars(warehouse, spark.createDataFrame([(1, "A", 1)], INSTRUMENTS.ddl))
+    for msg_id in (1, 2):
+        job.name = f"attempt_{msg_id}"
+        job.replay(feed_of(spark, (msg_id, msg_id, 10.0)), batches=1)
+    assert sorted(row.msg_id for row in job.result().collect()) == [1, 2]
+
+
 def test_messages_of_unlisted_symbols_are_set_aside(market, warehouse):
     job = CurrentBars(warehouse, market.instruments())
     job.process(market.feed(), "all")
@@ -150,7 +158,7 @@ def test_streamed_modes_equal_those_of_the_batch_job(spark, market, odd_folder,
 
 
 def test_modes_are_redone_within_the_lookback_only(spark, warehouse):
-    catalog = spark.createDataFrame([(1, "A", 1)], "id bigint, name string, exchange_id bigint")
+    catalog = spark.createDataFrame([(1, "A", 1)], INSTRUMENTS.ddl)
     job = ModeRefresh(warehouse, catalog, Parameters(lookback=30, fdim=0.0))
     bars = [(at, at, float(close)) for at, close in enumerate(np.random.default_rng(1).random(40))]
     job.process(feed_of(spark, *bars[:30]), "first")
