@@ -1,6 +1,122 @@
-"""Runs the command line."""
+"""The command line: one subcommand per main job, for ``python -m barloom`` and ``spark-submit``."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
+from barloom.plans.flows import refresh, run_instruments, run_pairs, universe_backfill
+from barloom.plans.requests import request_batch_run
+from barloom.sources.csv_files import csv_bulk_load, csv_convert
+from barloom.sources.schemas import FEED, INSTRUMENTS, PAIR_FIELDS
+from barloom.storage import compact
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. If it has a result, that is written to ``--result`` or its first rows are shown."""
+    options = parse_arguments(arguments)
+    given = {field.name: getattr(options, field.name, None) for field in fields(Parameters)}
+    parameters = Parameters(**{name: value for name, value in given.items() if value is not None})
+    spark = (
+        SparkSession.builder.appName(f"barloom {options.command}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .getOrCreate()
+    )
+
+    result = None
+    match options.command:
+        case "run":
+            run_instruments(spark, options.data, options.out, parameters, options.instruments)
+        case "pairs":
+            pairs = spark.createDataFrame(options.pair, PAIR_FIELDS) if options.pair else None
+            run_pairs(spark, options.data, options.out, parameters, pairs)
+        case "requests":
+            result = request_batch_run(spark, options.data, options.out)
+        case "backfill":
+            result = universe_backfill(spark, options.data, options.out, options.run, options.resolutions, parameters)
+        case "refresh":
+            feed = spark.read.schema(FEED).parquet(f"{options.data}/feed_bars.parquet")
+            catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
+            refresh(feed, catalog, options.out, options.run_no, parameters)
+        case "convert":
+            result = csv_convert(spark, options.data, options.out, options.csv).groupBy("file_name").count()
+        case "load":
+            result = csv_bulk_load(spark, options.data, options.out, options.csv, options.run)
+        case "compact":
+            print(*compact(spark, options.table, options.key), sep="\n")
+        case "job":
+            result = options.job(spark, options.data, **({"out_dir": options.out} if options.out else {}))
+
+    if result is not None and options.result:
+        result.write.parquet(options.result)
+    elif result is not None:
+        result.show(truncate=False)
+
+
+def named_job(name: str) -> Callable[..., DataFrame]:
+    """The library function with a dotted name such as ``plans.quality.gap_report``."""
+    module, _, function = name.rpartition(".")
+    try:
+        return getattr(importlib.import_module(f"barloom.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"barloom has no {name}") from error
+
+
+def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """The chosen ``command`` and its options."""
+    folders, features, bars = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    folders.add_argument("--data", required=True, help="folder of the input tables")
+    folders.add_argument("--out", required=True, help="folder of the written tables and reports")
+    features.add_argument("--fdim", type=float, help="differencing order")
+    features.add_argument("--thresh", type=float, help="smallest differencing weight")
+    features.add_argument("--max-modes", type=int, help="most modes per series")
+    bars.add_argument("--resolution", choices=RESOLUTIONS)
+    bars.add_argument("--source", choices=(FEED_SOURCE, HISTORY_SOURCE), help="the feed, or stored history")
+    bars.add_argument("--lookback", type=int, help="bars of the resolution to read per instrument")
+
+    parser = argparse.ArgumentParser(prog="barloom", description="Market price bars on Spark.")
+    parser.add_argument("--result", help="new Parquet folder for the command's result")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    run = commands.add_parser("run", parents=[folders, bars, features], help="resample, difference and decompose")
+    run.add_argument("--instruments", type=int, nargs="+", help="ids; all instruments by default")
+
+    pairs = commands.add_parser("pairs", parents=[folders, bars, features], help="the same for pairs, with premiums")
+    pairs.add_argument("--pair", type=int, nargs=2, action="append", metavar=("SPOT", "FUTURES"))
+
+    commands.add_parser("requests", parents=[folders], help="run the whole request table")
+
+    backfill = commands.add_parser("backfill", parents=[folders, features], help="fill the tables from all history")
+    backfill.add_argument("run", help="a name; give it again to finish a stopped run")
+    backfill.add_argument("--resolutions", nargs="+", choices=RESOLUTIONS, default=list(RESOLUTIONS))
+
+    scheduled = commands.add_parser("refresh", parents=[folders, bars, features], help="one scheduled run on the feed")
+    scheduled.add_argument("run_no", type=int, help="a number; give it again to finish a stopped run")
+
+    convert = commands.add_parser("convert", parents=[folders], help="turn CSV dumps into loadable files")
+    convert.add_argument("--csv", help="folder of the dumps; by default the table dump_lines is read")
+
+    load = commands.add_parser("load", parents=[folders], help="bulk-load headerless CSV files into the history")
+    load.add_argument("run", help="a name; give it again to finish a stopped load")
+    load.add_argument("--csv", help="folder of the files; by default the table load_lines is read")
+
+    snapshot = commands.add_parser("compact", help="merge a table's loads, and list the folders that this supersedes")
+    snapshot.add_argument("table", help="the table's folder")
+    snapshot.add_argument("key", nargs="+", help="its key columns")
+
+    job = commands.add_parser("job", help="run any job with its defaults")
+    job.add_argument("job", type=named_job, help="such as plans.premiums.premium_index")
+    job.add_argument("--data", required=True, help="folder of the input tables")
+    job.add_argument("--out", help="folder of the written tables, for a job that writes")
+    return parser.parse_args(arguments)
 
-from barloom.cli import main
 
 if __name__ == "__main__":
     main()

@@ -1 +1 @@
-"""Column expressions, and the small numpy helpers that run inside tasks."""
+"""Column expressions for wall-clock time, and the numpy steps that run inside decomposition tasks."""

@@ -1,72 +1,48 @@
 """Wall-clock arithmetic on ``timestamp_ntz`` columns.
 
 Spark's ``date_trunc``, ``date_format`` and ``unix_timestamp`` pass such values through the session's time
-zone, which moves those that fall into a daylight-saving gap. Nothing here depends on that zone.
+zone, which moves those that fall into a daylight-saving gap. Nothing here depends on that zone. Unlike
+``F.window``, the bin length may differ from row to row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import column, quotient
-from barloom.parameters import RESOLUTIONS
+from barloom.parameters import RESOLUTIONS, resolution_seconds
 
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
-# A midnight before all data, so that cutting toward zero is the same as rounding down.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_UNIX_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def shift_time(time: Column | str, seconds: Column | int) -> Column:
-    """The time that many seconds later."""
-    return column(time) + F.lit(seconds).cast("interval second")
+# A midnight before all data, so that cutting off fractions of a second always rounds down.
+ORIGIN = "0001-01-01 00:00:00"
 
 
-def bin_number(time: Column | str, seconds: Column | int) -> Column:
+def bin_number(time: Column, seconds: Column | int) -> Column:
     """The number of the midnight-aligned bin that holds ``time``; neighbouring bins differ by one."""
-    return quotient((column(time) - F.expr(_ORIGIN)).cast("bigint"), seconds)
+    elapsed_seconds = (time - F.lit(ORIGIN).cast("timestamp_ntz")).cast("bigint")
+    return F.floor(elapsed_seconds / seconds)
 
 
-def bin_start(number: Column | str, seconds: Column | int) -> Column:
+def bin_start(number: Column, seconds: Column | int) -> Column:
     """The time at which the numbered bin starts."""
-    return shift_time(F.expr(_ORIGIN), column(number).cast("bigint") * seconds)
+    return F.lit(ORIGIN).cast("timestamp_ntz") + (number * seconds).cast("interval second")
 
 
-def floor_time(time: Column | str, seconds: Column | int) -> Column:
+def floor_time(time: Column, seconds: Column | int) -> Column:
     """The start of the midnight-aligned bin that holds ``time``."""
     return bin_start(bin_number(time, seconds), seconds)
 
 
-def day_of(time: Column | str) -> Column:
-    """The calendar day of a time."""
-    return column(time).cast("date")
-
-
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """The exact seconds from ``start`` to ``end``, with their fraction."""
-    return (column(end) - column(start)).cast("decimal(18,6)")
-
-
-def as_instant(time: Column | str) -> Column:
-    """A UTC wall-clock time as the zoned ``timestamp`` that watermarks need."""
-    return F.timestamp_seconds(seconds_between(F.expr(_UNIX_ORIGIN), time))
-
-
-def as_wall_clock(instant: Column | str) -> Column:
-    """A zoned ``timestamp`` as the UTC wall-clock time that all tables hold."""
-    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000
-    return F.expr(_UNIX_ORIGIN) + seconds.cast("interval second")
-
-
-def iso_text(time: Column | str) -> Column:
+def iso_text(time: Column) -> Column:
     """The time as ``yyyy-MM-ddTHH:mm:ssZ``, with fractions of a second cut."""
-    text = column(time).cast("string")
+    text = time.cast("string")
     return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("Z"))
 
 
-def seconds_of(resolution: str = "resolution") -> Column:
-    """The length of the resolution whose name is in the given column; null for an unknown name."""
-    cases = " ".join(f"WHEN '{name}' THEN {seconds}" for name, seconds in RESOLUTIONS.items())
-    return F.expr(f"CASE `{resolution}` {cases} END")
+def resolution_lengths(resolutions: Iterable[str] = RESOLUTIONS) -> Column:
+    """A map from the resolutions' names to their lengths in seconds. An unknown name is an error."""
+    lengths = {name: resolution_seconds(name) for name in resolutions}
+    return F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))

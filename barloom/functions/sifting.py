@@ -1,21 +1,125 @@
-"""Sifting and the normalised Hilbert transform of signals that fit one task, in numpy.
+"""Envelopes, sifting and the normalised Hilbert transform: the numpy steps of a decomposition task.
+
+Signals are the rows of a matrix, scaled to a magnitude below one. The rows are treated as laid end to end, so
+that thousands of short signals cost the same few array operations as a single long one.
 
 See Huang et al. 1998 for empirical mode decomposition and Huang et al. 2009 for the normalised transform.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
-
-from barloom.functions.envelopes import monotone_slopes, spline_slopes, turning_points, upper_envelope
+import pyarrow as pa
 
 # Sifting ends when the mean envelope holds less than this share of the energy, or after this many passes.
 SETTLED_SHARE = 0.1
 MAX_PASSES = 1_000
 # How often a mode is divided by its envelope to bring its peaks to one.
 NORMALISING_PASSES = 3
+# Steps this small are float noise left by earlier subtractions, not movement.
+FLAT_STEP = 2.0**-44
+# A knot's influence on a spline fades by a factor of about 3.7 per knot, below float precision after 32.
+SOLVER_STRIDES = (1, 2, 4, 8, 16)
+KNOT_REACH = 34
+# Results go back to Spark in batches of this many rows, so that the JVM never holds a whole series.
+BATCH_ROWS = 16_384
+
+Slopes = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def unit_scale(magnitude: np.ndarray | float) -> np.ndarray:
+    """The power of two just above ``magnitude``. Dividing by it loses no digit."""
+    return np.ldexp(1.0, np.minimum(np.frexp(magnitude)[1], 1023))
+
+
+def moving_steps(signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat index of every sample that differs from the next in its row, and whether that step rises."""
+    steps = np.diff(signals, append=signals[..., -1:]).ravel()
+    moving = np.flatnonzero(np.abs(steps) > FLAT_STEP)
+    return moving, steps[moving] > 0
+
+
+def turning_points(signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flat indices of the local maxima and minima. A level stretch turns at its last sample."""
+    moving, rising = moving_steps(signals)
+    turns = np.flatnonzero(rising[1:] != rising[:-1]) + 1
+    turns = turns[moving[turns] // signals.shape[1] == moving[turns - 1] // signals.shape[1]]
+    places, upward = moving[turns], rising[turns]
+    return places[~upward], places[upward]
+
+
+def spline_slopes(links: np.ndarray, secants: np.ndarray) -> np.ndarray:
+    """Knot slopes of the natural cubic spline, by cyclic reduction of its tridiagonal system.
+
+    Entry ``i`` of both arguments describes the stretch before knot ``i``: ``links`` is one over its length,
+    or zero where a new signal begins.
+    """
+    diagonal = 2 * (links[:-1] + links[1:])
+    pull = links * secants
+    lower, upper, slopes = links[:-1] / diagonal, links[1:] / diagonal, 3 * (pull[:-1] + pull[1:]) / diagonal
+    for stride in SOLVER_STRIDES:
+        pivot, reduced = np.ones_like(slopes), slopes.copy()
+        coupling = lower[stride:] * upper[:-stride]
+        pivot[stride:] -= coupling
+        pivot[:-stride] -= coupling
+        reduced[stride:] -= lower[stride:] * slopes[:-stride]
+        reduced[:-stride] -= upper[:-stride] * slopes[stride:]
+        lower[stride:] = -lower[stride:] * lower[:-stride]
+        upper[:-stride] = -upper[:-stride] * upper[stride:]
+        lower, upper, slopes = lower / pivot, upper / pivot, reduced / pivot
+    return slopes
+
+
+def monotone_slopes(links: np.ndarray, secants: np.ndarray) -> np.ndarray:
+    """Knot slopes of a cubic that never overshoots its knots (Fritsch and Butland, 1984)."""
+    secants = secants * (links > 0)
+    product, both = secants[:-1] * secants[1:], secants[:-1] + secants[1:]
+    return np.divide(2 * product, both, out=np.zeros_like(product), where=product > 0)
+
+
+def curve_through(
+    knots: np.ndarray, heights: np.ndarray, length: int, start: int, stop: int, slopes_of: Slopes
+) -> np.ndarray:
+    """Samples ``start`` to ``stop`` of the upper envelope through the knots of signals of that ``length``.
+
+    The knots include each signal's end samples. An end is lifted to the peak next to it, which keeps the
+    envelope from swinging where no peak holds it.
+    """
+    heights = heights.copy()
+    place = knots % length
+    firsts, lasts = np.flatnonzero(place == 0), np.flatnonzero(place == length - 1)
+    heights[firsts] = np.maximum(heights[firsts], heights[firsts + 1])
+    heights[lasts] = np.maximum(heights[lasts], heights[lasts - 1])
+
+    links, secants = np.zeros(len(knots) + 1), np.zeros(len(knots) + 1)
+    links[1:-1] = 1 / np.diff(knots)
+    links[firsts] = 0
+    secants[1:-1] = np.diff(heights) * links[1:-1]
+    slopes = slopes_of(links, secants)
+
+    link, secant = links[1:], secants[1:]
+    bend = (slopes + np.append(slopes[1:], 0) - 2 * secant) * link
+    counts = np.diff(np.clip(knots, start, stop), append=stop)
+    offset = np.arange(start, stop, dtype=np.float64)
+    offset -= np.repeat(knots.astype(np.float64), counts)
+    curve = np.repeat(bend * link, counts)
+    for coefficient in ((secant - slopes) * link - bend, slopes, heights):
+        curve *= offset
+        curve += np.repeat(coefficient, counts)
+    return curve
+
+
+def upper_envelope(signals: np.ndarray, peaks: np.ndarray, slopes_of: Slopes) -> tuple[np.ndarray, np.ndarray]:
+    """The envelope of every row through its peaks, and which rows have the two peaks that it takes."""
+    rows, length = signals.shape
+    is_knot = np.zeros(signals.shape, dtype=bool)
+    is_knot[:, [0, -1]] = True
+    is_knot.ravel()[peaks] = True
+    knots = np.flatnonzero(is_knot)
+    curve = curve_through(knots, signals.ravel()[knots], length, 0, signals.size, slopes_of)
+    return curve.reshape(signals.shape), np.bincount(peaks // length, minlength=rows) >= 2
 
 
 def sift(signals: np.ndarray, max_modes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,3 +207,13 @@ def cycles_per_sample(phase: np.ndarray) -> np.ndarray:
     """The frequency of one signal: the mean of the phase steps on either side of each sample."""
     steps = (np.diff(phase) + np.pi) % (2 * np.pi) - np.pi
     return (np.append(steps[:1], steps) + np.append(steps, steps[-1:])) / (4 * np.pi)
+
+
+def with_measures(rows: pa.Table, names: Iterable[str], found: Mapping[str, np.ndarray]) -> pa.Table:
+    """A task's result: ``rows`` and one double column per name, null for absent modes and non-finite values."""
+    columns = dict(zip(rows.column_names, rows.columns))
+    absent = pa.nulls(len(rows), pa.float64())
+    for name in names:
+        columns[name] = pa.array(found[name], mask=~np.isfinite(found[name])) if name in found else absent
+    table = pa.table(columns)
+    return pa.Table.from_batches(table.to_batches(BATCH_ROWS), table.schema)

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transforms. Each one handles all series at once."""
+"""The DataFrame algorithms that several jobs share."""

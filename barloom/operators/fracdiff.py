@@ -1,29 +1,24 @@
 """Fixed-width fractional differencing (Lopez de Prado, Advances in Financial Machine Learning, ch. 5).
 
 A differenced value is a weighted sum over the preceding bins of the calendar, empty ones included: prices
-carry forward across them and sizes are zero. Spark cuts each series into overlapping chunks and hands every
-chunk the values in force where it begins, so chunks are convolved independently and empty bins are never
-shuffled.
+carry forward across them, while volume and trades are zero. Spark cuts each series into overlapping chunks and
+hands every chunk the values in force where it begins. So chunks are convolved independently, and empty bins are
+never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barloom.functions.arrow import with_doubles, with_values
 from barloom.functions.clock import bin_number
-from barloom.functions.numbers import all_present, column
-from barloom.operators.chunks import CHUNK, OWN, in_chunks, is_copied_on
-from barloom.operators.running import Last, Order, before_blocks
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, FDIM_RANGE, THRESH_RANGE, require_within
-from barloom.schemas import FDIM, SIZES, VALUES
+from barloom.sources.schemas import FDIM, PRICES, VALUES
 
 CHUNK_BINS = 32_768
 
@@ -42,64 +37,22 @@ def weights(fdim: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH) -> np.nd
     return np.array(kept)
 
 
-def order_key(fdim: float) -> Column:
-    """A differencing order as it is stored in keys."""
-    return F.lit(Decimal(f"{fdim:.10f}")).cast(FDIM)
-
-
-def weight_table(settings: DataFrame) -> DataFrame:
-    """One row per weight of every distinct ``fdim`` and ``thresh`` in ``settings``."""
-
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for fdim, thresh in zip(batch["fdim"], batch["thresh"]):
-                found = weights(fdim, thresh)
-                lags = np.arange(len(found))
-                yield pd.DataFrame(dict(fdim=fdim, thresh=thresh, k=lags, weight=found, weight_count=len(found)))
-
-    schema = "fdim double, thresh double, k int, weight double, weight_count int"
-    return settings.select("fdim", "thresh").distinct().mapInPandas(expand, schema)
-
-
-def with_weight_count(settings: DataFrame) -> DataFrame:
-    """Add ``weight_count``, the length of the filter that each row's ``fdim`` and ``thresh`` give."""
-
-    @F.pandas_udf("int")
-    def count(fdim: pd.Series, thresh: pd.Series) -> pd.Series:
-        counts = {setting: len(weights(*setting)) for setting in set(zip(fdim, thresh))}
-        return pd.Series([counts[setting] for setting in zip(fdim, thresh)])
-
-    return settings.withColumn("weight_count", count("fdim", "thresh"))
-
-
 def apply_filters(
     bars: DataFrame,
     keys: Sequence[str],
     seconds: Column | int,
     filters: Filters,
-    keep: Sequence[str] | None = None,
-    chunk_size: int = CHUNK_BINS,
+    keep: Sequence[str] = (),
+    chunk_bins: int = CHUNK_BINS,
 ) -> DataFrame:
-    """One column per filter on resampled bars, beside those to ``keep``: by default all that are not replaced.
+    """The keys, ``epoch`` and ``keep`` columns of resampled bars, and one column per filter.
 
     All filters share one shuffle. A value is null where the bin lacks its own input or the series is too young
     to supply every term.
     """
     reach = max(len(taps) for _, taps in filters.values()) - 1
-    chunks = _with_openings(bars, keys, seconds, reach, chunk_size)
-    return _convolve(chunks, keys, bars.columns if keep is None else keep, list(filters), lambda _: filters)
-
-
-def difference_close(
-    bars: DataFrame,
-    keys: Sequence[str],
-    seconds: Column | int,
-    fdim: float = DEFAULT_FDIM,
-    thresh: float = DEFAULT_THRESH,
-) -> DataFrame:
-    """The resampled bars whose close can be differenced, with the result as ``ffd_close``."""
-    filters = {"ffd_close": ("close", weights(fdim, thresh))}
-    return apply_filters(bars, keys, seconds, filters).where(all_present(filters))
+    chunks = _overlapping_chunks(bars, keys, seconds, F.lit(reach), chunk_bins)
+    return _convolve_chunks(chunks, keys, keep, list(filters), lambda _: filters)
 
 
 def difference_bars(
@@ -109,64 +62,86 @@ def difference_bars(
     orders: Sequence[float] = (DEFAULT_FDIM,),
     thresh: float = DEFAULT_THRESH,
 ) -> DataFrame:
-    """Difference all bar values of resampled bars: one row per bin and order (``fdim``) that yields them all."""
+    """Difference all bar values that resampled bars have: one row per bin and order (``fdim``) that yields them all."""
     names = [name for name in VALUES if name in bars.columns]
-    filters = {f"{name}_{at}": (name, weights(fdim, thresh)) for at, fdim in enumerate(orders) for name in names}
-    per_order = (
-        F.struct(order_key(fdim).alias("fdim"), *(F.expr(f"{name}_{at} AS {name}") for name in names))
-        for at, fdim in enumerate(orders)
-    )
-    filtered = apply_filters(bars, keys, seconds, filters, keep=[*keys, "epoch"])
-    return filtered.select(*keys, "epoch", F.inline(F.array(*per_order))).where(all_present(names))
-
-
-def difference_bars_per_series(bars: DataFrame, keys: Sequence[str], seconds: Column | int) -> DataFrame:
+    filters, per_order = {}, []
+    for index, fdim in enumerate(orders):
+        taps = weights(fdim, thresh)
+        filters.update({f"{name}_{index}": (name, taps) for name in names})
+        values = [F.col(f"{name}_{index}").alias(name) for name in names]
+        per_order.append(F.struct(F.lit(fdim).cast(FDIM).alias("fdim"), "epoch", *values))
+    filtered = apply_filters(bars, keys, seconds, filters)
+    return filtered.select(*keys, F.inline(F.array(*per_order))).dropna(subset=names)
+
+
+def difference_bars_per_series(
+    bars: DataFrame, keys: Sequence[str], seconds: Column | int, keep: Sequence[str]
+) -> DataFrame:
     """Like ``difference_bars``, for series that bring their own ``fdim``, ``thresh`` and ``weight_count``."""
 
     def filters_of(chunk: pa.Table) -> Filters:
         taps = weights(chunk["fdim"][0].as_py(), chunk["thresh"][0].as_py())
         return {name: (name, taps) for name in VALUES}
 
-    chunks = _with_openings(bars, keys, seconds, F.col("weight_count") - 1, CHUNK_BINS)
-    differenced = _convolve(chunks, keys, bars.columns, VALUES, filters_of)
-    return differenced.where(all_present(VALUES)).withColumn("fdim", F.col("fdim").cast(FDIM))
+    chunks = _overlapping_chunks(bars, keys, seconds, F.col("weight_count") - 1, CHUNK_BINS)
+    differenced = _convolve_chunks(chunks, keys, [*keep, "fdim"], VALUES, filters_of)
+    return differenced.dropna(subset=VALUES).withColumn("fdim", F.col("fdim").cast(FDIM))
 
 
-def _with_openings(
-    bars: DataFrame, keys: Sequence[str], seconds: Column | int, reach: Column | int, chunk_size: int
+def _overlapping_chunks(
+    bars: DataFrame, keys: Sequence[str], seconds: Column | int, reach: Column, chunk_bins: int
 ) -> DataFrame:
-    """Bars in overlapping chunks, each opened by a row at bin -1 with the latest values from before it."""
-    chunked = in_chunks(bars.withColumn("_bin", bin_number("epoch", seconds)), "_bin", reach, chunk_size)
-    left_behind = ~is_copied_on("_bin", reach, chunk_size)
-    latest = {name: Last(F.when(left_behind, column(name))) for name in VALUES if name in bars.columns}
-    openings = before_blocks(chunked, keys, [CHUNK], Order(("_bin",)), latest)
-    return chunked.unionByName(openings.withColumns({"_bin": F.lit(-1), OWN: F.lit(False)}), allowMissingColumns=True)
+    """Put each bar into the ``chunk`` of its bin, and a copy into the next chunk if that reaches back to it.
+
+    Every chunk also gets an opening row at bin -1, with the latest values from before its first row.
+    """
+    # Chunks grow with the reach, which keeps the copies below a quarter of the rows.
+    length = F.greatest(F.lit(chunk_bins), reach * 4)
+    own_chunk, furthest_chunk = F.floor(F.col("bin") / length), F.floor((F.col("bin") + reach) / length)
+    chunked = (
+        bars.withColumn("bin", bin_number(F.col("epoch"), seconds))
+        .withColumn("chunk", F.explode(F.sequence(own_chunk, furthest_chunk)))
+        .withColumn("is_own", F.col("chunk") == own_chunk)
+    )
+
+    names = [name for name in VALUES if name in bars.columns]
+    not_copied_on = F.col("chunk") == furthest_chunk
+    left_behind = chunked.groupBy(*keys, "chunk").agg(
+        *(F.max_by(name, F.when(not_copied_on & F.col(name).isNotNull(), F.col("bin"))).alias(name) for name in names)
+    )
+    earlier_chunks = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: F.last(name, ignorenulls=True).over(earlier_chunks) for name in names}
+    openings = left_behind.withColumns({**carried, "bin": F.lit(-1), "is_own": F.lit(False)})
+    return chunked.unionByName(openings, allowMissingColumns=True)
 
 
-def _convolve(
+def _convolve_chunks(
     chunks: DataFrame,
     keys: Sequence[str],
     keep: Sequence[str],
     outputs: Sequence[str],
     filters_of: Callable[[pa.Table], Filters],
 ) -> DataFrame:
-    kept = [name for name in keep if name not in outputs]
+    kept = [*keys, "epoch", *keep]
 
-    def convolve_chunk(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("_bin")
-        own = chunk.slice(np.count_nonzero(~chunk[OWN].to_numpy()))
-        filtered = _filter_chunk(chunk, own.num_rows, filters_of(own)) if own.num_rows else {}
-        return with_values(own.select(kept), outputs, filtered)
+    def convolve(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("bin")
+        own = chunk.filter(chunk["is_own"])
+        sums = _weighted_sums(chunk, len(own), filters_of(own)) if len(own) else dict.fromkeys(outputs, np.empty(0))
+        result = own.select(kept)
+        for name in outputs:
+            result = result.append_column(name, pa.array(sums[name], mask=~np.isfinite(sums[name])))
+        return result
 
-    schema = with_doubles((chunks.schema[name] for name in kept), outputs)
-    return chunks.groupBy(*keys, CHUNK).applyInArrow(convolve_chunk, schema)
+    schema = StructType([*chunks.select(*kept).schema, *(StructField(name, DoubleType()) for name in outputs)])
+    return chunks.groupBy(*keys, "chunk").applyInArrow(convolve, schema)
 
 
-def _filter_chunk(chunk: pa.Table, own_count: int, filters: Filters) -> dict[str, np.ndarray]:
+def _weighted_sums(chunk: pa.Table, own_count: int, filters: Filters) -> dict[str, np.ndarray]:
     """Filtered values of the last ``own_count`` rows of a sorted chunk that starts with its opening row."""
     width = max(len(taps) for _, taps in filters.values())
     # No filter sees across a gap of its own width, so longer gaps shrink to that without changing a sum.
-    steps = np.minimum(np.diff(chunk["_bin"].to_numpy()), width)
+    steps = np.minimum(np.diff(chunk["bin"].to_numpy()), width)
     steps[0] = width
     slots = np.concatenate([[0], np.cumsum(steps)])
     own = slots[-own_count:]
@@ -176,7 +151,7 @@ def _filter_chunk(chunk: pa.Table, own_count: int, filters: Filters) -> dict[str
         known = ~np.isnan(values)
         carried = values[np.maximum.accumulate(np.arange(len(values)) * known)]
         # Sizes are zero in a gap. Before a column's first value it is NaN either way, and so are sums over it.
-        calendar = np.repeat(carried * 0 if source in SIZES else carried, np.append(steps, 1))
+        calendar = np.repeat(carried if source in PRICES else carried * 0, np.append(steps, 1))
         calendar[slots[known]] = values[known]
         sums = np.convolve(calendar[own[0] - len(taps) + 1 :], taps, mode="valid")
         filtered[name] = np.where(known[-own_count:], sums[own - own[0]], np.nan)

@@ -1,8 +1,9 @@
-"""Empirical modes of whole series, with their instantaneous frequency, amplitude and phase.
+"""Empirical modes of series, with their instantaneous frequency, amplitude and phase.
 
-Envelopes and the rule that ends sifting span a whole series, so a series cannot be cut into independent
-pieces. Series are counted first. One of at most ``TASK_ROWS`` rows is sifted in a single task; a longer one
-goes to ``block_sifting``, which reaches the same modes with every block in a task of its own.
+Envelopes and the rule that ends sifting span a whole series, so a series cannot be cut into independent pieces.
+``decompose`` therefore counts the series first. One of at most ``TASK_ROWS`` rows is sifted in a single task; a
+longer one goes to ``block_modes``, which reaches the same modes with every block in a task of its own.
+``trailing_modes`` looks only a short way back from each row, and so runs in overlapping chunks.
 """
 
 from __future__ import annotations
@@ -11,88 +12,125 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from barloom.functions.arrow import with_doubles, with_values
-from barloom.functions.envelopes import unit_scale
-from barloom.functions.sifting import cycles_per_sample, hilbert, phase_of, sift, split_amplitude
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from barloom.functions.sifting import (
+    cycles_per_sample,
+    final_amplitude_and_phase,
+    hilbert,
+    phase_of,
+    sift,
+    split_amplitude,
+    unit_scale,
+    with_measures,
+)
 from barloom.operators.block_modes import BLOCK_ROWS, decompose_in_blocks
-from barloom.operators.joins import join_lookup
+from barloom.operators.series import join_skewed, number_rows
 from barloom.parameters import MAX_MODES
-from barloom.schemas import MODE_MEASURES, mode_columns
-from barloom.session import materialize, spread_out
+from barloom.sources.schemas import IMF_COLUMNS, MODE_COLUMNS
 
 # Two years of minutes. With all 64 columns filled, such a task holds about half a gigabyte.
 TASK_ROWS = 1_051_200
 TASK_ROWS_SETTING = "spark.barloom.modes.taskRows"
 
+# A decomposition per row is costly, so chunks are short: they spread evenly and stay in the processor's cache.
+WINDOWS_PER_CHUNK = 512
+TRAILING_MEASURES = ["imf", "ia", "ip"]
+
 
 def decompose(
     series: DataFrame,
     keys: Sequence[str],
-    value: str = "close",
     max_modes: Column | int = MAX_MODES,
     spectra: bool = True,
     longest: int | None = None,
 ) -> DataFrame:
-    """Add the modes of ``value`` as ``imf_0 .. imf_15``, and with ``spectra`` also ``if_*, ia_*, ip_*``.
+    """Add the modes of ``close`` as ``imf_0 .. imf_15``, and with ``spectra`` also ``if_*``, ``ia_*`` and ``ip_*``.
 
     Each series is taken as evenly spaced in ``epoch`` order, at a sample rate of its rows over its span in
     seconds. Absent modes are null and a series of one row gives nothing. Unless ``longest`` bounds the rows per
-    series, they are counted first; pass rows that are already written or materialized then.
+    series, they are counted first; pass rows that are already written or checkpointed then.
     """
-    spark = series.sparkSession
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-    measures = MODE_MEASURES if spectra else MODE_MEASURES[:1]
-    series = series.withColumn("_max_modes", F.least(F.lit(max_modes), F.lit(MAX_MODES)))
-
-    too_long = series.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys)
+    task_rows = int(series.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    series = series.withColumn("max_modes", F.least(F.lit(max_modes), F.lit(MAX_MODES)))
+    too_long = series.groupBy(*keys).count().where(F.col("count") > task_rows)
     if (longest is not None and longest <= task_rows) or too_long.isEmpty():
-        return _decompose_in_tasks(series, keys, value, measures).drop("_max_modes")
-    too_long = materialize(too_long)
-    short = _decompose_in_tasks(join_lookup(series, too_long, keys, "left_anti"), keys, value, measures)
-    block_rows = min(BLOCK_ROWS, task_rows)
-    long = decompose_in_blocks(join_lookup(series, too_long, keys, "left_semi"), keys, value, measures, block_rows)
-    return short.unionByName(long).drop("_max_modes")
+        return _decompose_in_tasks(series, keys, spectra)
 
+    marked = join_skewed(series, too_long, keys, "left")
+    short, long = marked.where(F.col("count").isNull()), marked.where(F.col("count").isNotNull())
+    in_blocks = decompose_in_blocks(long.drop("count"), keys, spectra, min(BLOCK_ROWS, task_rows))
+    return _decompose_in_tasks(short.drop("count"), keys, spectra).unionByName(in_blocks)
 
-def _decompose_in_tasks(series: DataFrame, keys: Sequence[str], value: str, measures: tuple[str, ...]) -> DataFrame:
-    names = mode_columns(measures)
+
+def _decompose_in_tasks(series: DataFrame, keys: Sequence[str], spectra: bool) -> DataFrame:
+    kept = series.drop("max_modes").columns
+    names = MODE_COLUMNS if spectra else IMF_COLUMNS
 
     def decompose_series(rows: pa.Table) -> pa.Table:
-        if rows.num_rows < 2:
-            return with_values(rows.slice(0, 0), names, {})
+        if len(rows) < 2:
+            return with_measures(rows.select(kept).slice(0, 0), names, {})
         rows = rows.sort_by("epoch")
-        signal, epochs = rows[value].to_numpy(), rows["epoch"].to_numpy()
+        signal, epochs = rows["close"].to_numpy(), rows["epoch"].to_numpy()
         sample_rate = len(signal) / ((epochs[-1] - epochs[0]) / np.timedelta64(1, "s"))
         scale = unit_scale(np.abs(signal).max())
         found = {}
-        for slot, (_, mode) in enumerate(sift(signal[None] / scale, rows["_max_modes"][0].as_py())):
+        for slot, (_, mode) in enumerate(sift(signal[None] / scale, rows["max_modes"][0].as_py())):
             found[f"imf_{slot}"] = mode[0] * scale
-            if len(measures) == 1:
+            if not spectra:
                 continue
             amplitude, carrier = split_amplitude(mode)
             if not np.isnan(amplitude[0, 0]):
                 found[f"ia_{slot}"] = amplitude[0] * scale
                 found[f"ip_{slot}"] = phase_of(carrier[0], hilbert(carrier[0]))
                 found[f"if_{slot}"] = cycles_per_sample(found[f"ip_{slot}"]) * sample_rate
-        return with_values(rows, names, found)
-
-    return spread_out(series, keys).groupBy(*keys).applyInArrow(decompose_series, with_doubles(series.schema, names))
+        return with_measures(rows.select(kept), names, found)
 
+    # Sifting costs far more than its input's bytes suggest. A stated number of tasks keeps Spark from merging them.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = StructType([*series.select(*kept).schema, *(StructField(name, DoubleType()) for name in names)])
+    return series.repartition(tasks, *keys).groupBy(*keys).applyInArrow(decompose_series, schema)
 
-def present_values(names: Sequence[str]) -> Column:
-    """The non-null values of the named columns, as an array."""
-    return F.expr(f"array_compact(array({', '.join(names)}))")
-
-
-def mode_values() -> Column:
-    """A row's modes as an array, fastest first."""
-    return present_values(mode_columns(MODE_MEASURES[:1]))
 
+def trailing_modes(
+    series: DataFrame, keys: Sequence[str], value: str, width: Column | int, max_modes: int
+) -> DataFrame:
+    """Add ``imf_*``, ``ia_*`` and ``ip_*`` from a decomposition of the ``width`` values that end at each row.
 
-def mode_totals(modes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number and sum of each row's modes. Below the mode limit the sum rebuilds the signal."""
-    mode_sum = F.expr(" + ".join(f"coalesce(imf_{slot}, 0)" for slot in range(MAX_MODES)))
-    return modes.select(*keys, F.size(mode_values()).alias("mode_count"), mode_sum.alias("mode_sum"))
+    So no row depends on a later one. ``width`` is the same throughout a series. Rows with too few predecessors
+    only serve as the past of others.
+    """
+    kept = series.columns
+    names = [f"{measure}_{slot}" for measure in TRAILING_MEASURES for slot in range(max_modes)]
+
+    def decompose_windows(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("seq")
+        ends = np.flatnonzero(chunk["ends_window"].to_numpy())
+        found = {name: np.full(len(ends), np.nan) for name in names}
+        if len(ends):
+            length = chunk["width"][0].as_py()
+            windows = sliding_window_view(chunk[value].to_numpy(), length)[ends - (length - 1)]
+            scales = unit_scale(np.abs(windows).max(axis=1))
+            for slot, (rows, modes) in enumerate(sift(windows / scales[:, None], max_modes)):
+                amplitude, phase = final_amplitude_and_phase(modes)
+                found[f"imf_{slot}"][rows] = modes[:, -1] * scales[rows]
+                found[f"ia_{slot}"][rows] = amplitude * scales[rows]
+                found[f"ip_{slot}"][rows] = phase
+        return with_measures(chunk.select(kept).take(ends), names, found)
+
+    own_chunk = F.floor(F.col("seq") / WINDOWS_PER_CHUNK)
+    furthest_chunk = F.floor((F.col("seq") + F.col("width") - 1) / WINDOWS_PER_CHUNK)
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = StructType([*series.select(*kept).schema, *(StructField(name, DoubleType()) for name in names)])
+    return (
+        number_rows(series, keys)
+        .select(*kept, "seq", F.lit(width).alias("width"))
+        .withColumn("chunk", F.explode(F.sequence(own_chunk, furthest_chunk)))
+        .withColumn("ends_window", (F.col("chunk") == own_chunk) & (F.col("seq") >= F.col("width")))
+        .repartition(tasks, *keys, "chunk")
+        .groupBy(*keys, "chunk")
+        .applyInArrow(decompose_windows, schema)
+    )

@@ -1,19 +1,16 @@
-"""Which instruments are a spot market and its perpetual future."""
+"""Which instruments are a spot market and its perpetual future, and the premium between the two."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.joins import join_lookup
-from barloom.schemas import PAIR_KEY
+from barloom.functions.clock import floor_time, resolution_lengths
+from barloom.sources.schemas import PAIR
 
 # What the name of a perpetual future ends with.
 FUTURES_SUFFIX = ".P"
 
-PAIR = list(PAIR_KEY)
-SPOT, FUTURES = PAIR
-
 
 def pair_verdict(spot_name: Column, futures_name: Column) -> Column:
     """``valid`` if the futures name starts with the spot name and ends with the suffix, else what is wrong."""
@@ -25,7 +22,11 @@ def pair_verdict(spot_name: Column, futures_name: Column) -> Column:
 
 
 def exact_pairs(instruments: DataFrame) -> DataFrame:
-    """The ids of every two instruments of one exchange that are named ``X`` and ``X.P``."""
+    """The ids of every two instruments of one exchange that are named ``X`` and ``X.P``.
+
+    The two meet in an aggregation. After a self-join Spark would estimate the result at the catalog's size
+    squared, and shuffle all bars to join them with it.
+    """
     name = F.col("name")
     stem = F.when(name.endswith(FUTURES_SUFFIX), F.left(name, F.length(name) - len(FUTURES_SUFFIX)))
     is_spot = name == F.col("spot_name")
@@ -33,54 +34,34 @@ def exact_pairs(instruments: DataFrame) -> DataFrame:
         instruments.withColumn("spot_name", F.explode(F.array(name, stem)))
         .where(F.col("spot_name").isNotNull())
         .groupBy("exchange_id", "spot_name")
-        .agg(F.max(F.when(is_spot, F.col("id"))).alias(SPOT), F.max(F.when(~is_spot, F.col("id"))).alias(FUTURES))
+        .agg(
+            F.max(F.when(is_spot, F.col("id"))).alias("spot_instrument"),
+            F.max(F.when(~is_spot, F.col("id"))).alias("futures_instrument"),
+        )
         .select(*PAIR)
         .dropna()
     )
 
 
-def legs(pairs: DataFrame) -> DataFrame:
-    """One row per pair and distinct leg, with the leg as ``instrument``."""
-    return pairs.withColumn("instrument", F.explode(F.array_distinct(F.array(*PAIR))))
-
-
-def check_pairs(pairs: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The distinct pairs of ids with a ``verdict`` on their catalog names, or ``unlisted``."""
-    checked = pairs.select(*PAIR).distinct()
-    for leg, name in zip(PAIR, ("spot_name", "futures_name")):
-        checked = checked.join(instruments.select(F.col("id").alias(leg), F.col("name").alias(name)), leg, "left")
-    spot, futures = F.col("spot_name"), F.col("futures_name")
-    verdict = F.when(spot.isNull() | futures.isNull(), "unlisted").otherwise(pair_verdict(spot, futures))
-    return checked.withColumn("verdict", verdict)
+def premiums(bars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How far the future closes above its spot, in percent, per pair, resolution and bin.
 
-
-def accepted_pairs(instruments: DataFrame) -> DataFrame:
-    """Every two different instruments that ``pair_verdict`` accepts, and how closely they match.
-
-    The prefix test becomes an equality: a futures name is cut at each length that some name has.
+    ``bars`` name the ``resolution`` to price them at and may be shorter than it. A leg's latest close in the bin
+    counts; it is returned as ``spot_close`` or ``futures_close``. Bins that lack one, or in which spot closes at
+    zero, are left out. The legs meet in one aggregation, so two bar tables are never joined.
     """
-    lengths = instruments.agg(F.collect_set(F.length("name"))).scalar()
-    prefixes = (
-        instruments.where(F.col("name").endswith(FUTURES_SUFFIX))
-        .withColumn("lengths", lengths)
-        .select(F.col("id").alias(FUTURES), "name", "exchange_id", F.explode("lengths").alias("cut"))
-        .where(F.col("cut") <= F.length("name"))
-        .withColumn("spot_name", F.left("name", "cut"))
-    )
-    spots = instruments.selectExpr(f"id AS {SPOT}", "name AS spot_name", "exchange_id AS spot_exchange")
-    return (
-        join_lookup(prefixes, spots, ["spot_name"], spread=FUTURES)
-        .where(F.col(SPOT) != F.col(FUTURES))
-        .select(
-            *PAIR,
-            (F.length("name") == F.col("cut") + len(FUTURES_SUFFIX)).alias("exact_name"),
-            (F.col("exchange_id") == F.col("spot_exchange")).alias("same_exchange"),
+    legs = pairs.select(*PAIR, F.explode(F.array_distinct(F.array(*PAIR))).alias("instrument"))
+    epoch, instrument = F.col("epoch"), F.col("instrument")
+    seconds = resolution_lengths()[F.col("resolution")]
+    closes = (
+        bars.where(F.col("close").isNotNull())
+        .join(legs, "instrument")
+        .groupBy(*PAIR, "resolution", floor_time(epoch, seconds).alias("bin_start"))
+        .agg(
+            F.max_by("close", F.when(instrument == F.col("spot_instrument"), epoch)).alias("spot_close"),
+            F.max_by("close", F.when(instrument == F.col("futures_instrument"), epoch)).alias("futures_close"),
         )
+        .withColumnRenamed("bin_start", "epoch")
     )
-
-
-def with_shared_epochs(pairs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add ``shared_epochs``, the number of epochs at which both legs have a bar."""
-    per_epoch = join_lookup(bars, legs(pairs.select(*PAIR)), ["instrument"]).groupBy(*PAIR, "epoch").count()
-    shared = per_epoch.where(F.col("count") == 2).groupBy(*PAIR).agg(F.count("*").alias("shared_epochs"))
-    return pairs.join(shared, PAIR, "left").fillna(0, "shared_epochs")
+    premium = F.try_divide(F.col("futures_close") - F.col("spot_close"), "spot_close") * 100
+    return closes.withColumn("premium_index", premium).where(F.col("premium_index").isNotNull())

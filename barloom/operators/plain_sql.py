@@ -1,4 +1,4 @@
-"""Subqueries that the SQL statements of the results share.
+"""The inputs and shared operators as SQL subqueries, from which each package states the results of its jobs.
 
 The SQL is in DuckDB's dialect and takes the plainest way to each result: whole-series windows, dense calendars
 and self-joins. It shares no code with the Spark operators, so that one can be tested against the other.

@@ -1 +1 @@
-"""Batch jobs: they read a market, apply operators and write to a warehouse."""
+"""Batch jobs. Each reads its input tables from a data folder and returns or writes its result."""

@@ -1 +1 @@
-"""Readers for the input tables, the feed log and raw CSV files."""
+"""The input tables, and the jobs that serve them: the feed log, stored history and CSV files."""

@@ -1,69 +1,151 @@
-"""Read bars out of the feed log, where a bar may come many times and its highest ``msg_id`` is current."""
+"""The feed log: its current bars, each symbol's lookback, and statistics of its traffic.
+
+The upstream store sends a one-minute bar while it is still forming, again when it has closed and again whenever it
+is corrected, and it may deliver any message twice. The highest ``msg_id`` of a bar is its current version.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import day_of
-from barloom.operators.joins import join_lookup
-from barloom.schemas import VALUES
+from barloom.functions.clock import HOUR, MINUTE
+from barloom.operators.series import join_skewed
+from barloom.parameters import DEFAULT_LOOKBACK, Parameters
+from barloom.sources.schemas import BAR_DOUBLES, FEED, NON_FINITE, VALUES
+
+# 2^16 registers give distinct counts a standard error of 0.4%.
+SKETCH_BITS = 16
 
 
-def current_bars(messages: DataFrame, keys: Sequence[str] = ("symbol",), *extra: Column) -> DataFrame:
+def current_bars(messages: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """The current version of every bar: its ``msg_id`` and values, missing ones included.
 
-    This is an aggregation rather than a ranking window, so a bar that is re-sent very often shrinks to one
-    row per task before the shuffle.
+    This is an aggregation rather than a ranking window, so a bar that is sent very often shrinks to one row per
+    task before the shuffle.
     """
-    newest = [F.expr(f"max_by({name}, msg_id) AS {name}") for name in VALUES if name in messages.columns]
-    return messages.groupBy(*keys, "epoch").agg(F.max("msg_id").alias("msg_id"), *newest, *extra)
+    values = [F.max_by(name, "msg_id").alias(name) for name in VALUES if name in messages.columns]
+    return messages.groupBy(*keys, "epoch").agg(F.max("msg_id").alias("msg_id"), *values, *extra)
 
 
-def lookback(messages: DataFrame, keys: Sequence[str], limit: Column | int) -> DataFrame:
-    """The ``limit`` newest current bars of each series, numbered from the newest as ``recency``, by ``day``.
+def newest_current_bars(messages: DataFrame, keys: Sequence[str], limit: Column | int) -> DataFrame:
+    """The ``limit`` newest current bars of each series, with their ``day``, numbered from the newest as ``recency``.
 
     Bars are first counted per day from their keys alone. So the values of days beyond the lookback, which are
     nearly all of a long log, are never shuffled, and only one day at a time is sorted.
     """
-    dated, cell = messages.withColumn("day", day_of("epoch")), [*keys, "day"]
-    later_days = Window.partitionBy(*keys).orderBy(F.desc("day"))
-    reached = (
-        dated.groupBy(*cell)
+    series_day = [*keys, "day"]
+    dated = messages.withColumn("day", F.to_date("epoch"))
+    from_newest_day = Window.partitionBy(*keys).orderBy(F.desc("day"))
+    reached_days = (
+        dated.groupBy(*series_day)
         .agg(F.count_distinct("epoch").alias("bars"))
-        .select(*cell, (F.sum("bars").over(later_days) - F.col("bars")).alias("recency"))
-        .where(F.col("recency") < limit)
+        .select(*series_day, (F.sum("bars").over(from_newest_day) - F.col("bars")).alias("later_bars"))
+        .where(F.col("later_bars") < limit)
+    )
+    reached = join_skewed(dated, reached_days, series_day, salt_by="msg_id")
+    place_in_day = F.row_number().over(Window.partitionBy(*series_day).orderBy(F.desc("epoch")))
+    return (
+        current_bars(reached, [*series_day, "later_bars"])
+        .withColumn("recency", F.col("later_bars") + place_in_day)
+        .where(F.col("recency") <= limit)
+        .drop("later_bars")
     )
-    bars = current_bars(join_lookup(dated, reached, cell, spread="msg_id"), [*cell, "recency"])
-    within_day = F.row_number().over(Window.partitionBy(*cell).orderBy(F.desc("epoch")))
-    return bars.withColumn("recency", F.col("recency") + within_day).where(F.col("recency") <= limit)
 
 
-def with_instruments(messages: DataFrame, instruments: DataFrame, how: str = "inner") -> DataFrame:
-    """Repeat each message for every ``instrument`` whose name is exactly its symbol."""
-    names = instruments.select(F.col("name").alias("symbol"), F.col("id").alias("instrument"))
-    return join_lookup(messages, names, ["symbol"], how, spread="msg_id")
+def feed_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every bar in the log, and how many ``versions`` of it were sent."""
+    feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    return current_bars(feed, ["symbol"], F.count_distinct("msg_id").alias("versions"))
 
 
-def instrument_bars(messages: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Current bars by instrument. Messages of unlisted symbols are left out."""
-    return current_bars(with_instruments(messages, instruments), ["instrument"])
+def lookback_bars(
+    spark: SparkSession, data_dir: str, resolution: str = "1Min", lookback: int = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """The newest one-minute bars of every symbol: as many as make ``lookback`` bars of the resolution.
 
+    The limit counts bars and not time, so it reaches back across closed hours and outages.
+    """
+    feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    limit = Parameters(resolution, lookback=lookback).lookback_minutes
+    return newest_current_bars(feed, ["symbol"], limit).select("symbol", "epoch", "recency", *VALUES)
 
-def unlisted_symbols(messages: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The symbols that name no instrument, with their number of messages."""
-    counted = messages.groupBy("symbol").agg(F.count("*").alias("messages"))
-    return counted.join(instruments.select(F.col("name").alias("symbol")), "symbol", "left_anti")
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how often bars are repeated, revised or out of order, and how long after their end they arrive.
 
-def arrival_batches(log: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut a whole log into at most ``count`` consecutive ranges of its ``order`` column, of similar size."""
-    shares = [part / count for part in range(1, count)]
-    cuts = log.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-    batches, rest = [], log
-    for cut in sorted(set(cuts or [])):
-        batches.append(rest.where(F.col(order) <= cut))
-        rest = log.where(F.col(order) > cut)
-    return [*batches, rest]
+    A scheduled run catches a late bar only while that bar is within its lookback, so this shows what lookback is
+    needed. A message is out of order if an earlier one of its symbol had a later epoch.
+    """
+    feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
+
+    # The running maximum is taken over eras of ids, the blocks of an era and the messages of a block. However the
+    # ids are spread, each of these windows is bounded.
+    blocked = feed.withColumns({"era": F.shiftright("msg_id", 40), "block": F.shiftright("msg_id", 16)})
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocked.groupBy("symbol", "era", "block").agg(F.max("epoch").alias("newest"))
+    eras = (
+        blocks.groupBy("symbol", "era")
+        .agg(F.max("newest").alias("newest"))
+        .select("symbol", "era", F.max("newest").over(earlier.partitionBy("symbol").orderBy("era")).alias("before_era"))
+    )
+    in_era = F.max("newest").over(earlier.partitionBy("symbol", "era").orderBy("block"))
+    openings = blocks.join(eras, ["symbol", "era"]).select(
+        "symbol", "block", F.greatest("before_era", in_era).alias("before_block")
+    )
+    in_block = F.max("epoch").over(earlier.partitionBy("symbol", "block").orderBy("msg_id"))
+    messages = (
+        blocked.groupBy("symbol", "block", "msg_id", "epoch", "received_at")
+        .agg(F.count("*").alias("copies"))
+        .join(openings, ["symbol", "block"])
+        .withColumn("newest_before", F.greatest("before_block", in_block))
+        .withColumn("delay", (F.col("received_at") - F.col("epoch")).cast("decimal(18,6)") - MINUTE)
+    )
+
+    bars = messages.groupBy("symbol", "epoch").agg(
+        F.count("*").alias("versions"),
+        F.sum("copies").alias("copies"),
+        F.count_if(F.col("epoch") < F.col("newest_before")).alias("out_of_order"),
+        F.count_if(F.col("delay") > HOUR).alias("over_hour"),
+        F.max("delay").alias("delay"),
+    )
+    return bars.groupBy("symbol").agg(
+        F.sum("versions").alias("messages"),
+        F.sum(F.col("copies") - F.col("versions")).alias("redelivered"),
+        F.count_if(F.col("versions") > 1).alias("revised_bars"),
+        F.sum("out_of_order").alias("out_of_order"),
+        F.sum("over_hour").alias("over_hour"),
+        F.max("delay").cast("double").alias("max_delay_seconds"),
+    )
+
+
+def feed_coverage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival: its rows, and estimates of the different bars delivered on that day and up to it.
+
+    Each day is reduced to one sketch. Sketches merge, so the running total never goes back to the rows.
+    """
+    feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
+    days = feed.groupBy(F.to_date("received_at").alias("received_date")).agg(
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg(F.xxhash64("symbol", "epoch"), SKETCH_BITS).alias("sketch"),
+    )
+    sketch_so_far = F.hll_union_agg("sketch").over(Window.orderBy("received_date"))
+    return days.select(
+        "received_date",
+        "row_count",
+        F.hll_sketch_estimate("sketch").alias("day_bars"),
+        F.hll_sketch_estimate(sketch_so_far).alias("total_bars"),
+    )
+
+
+def busiest_symbols(spark: SparkSession, data_dir: str, min_percent: int = 2) -> DataFrame:
+    """The symbols that send at least ``min_percent`` of the log's rows.
+
+    Counts combine before the shuffle and symbols are few beside their rows, so ``estimated_rows`` is in fact exact.
+    """
+    feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
+    counts = feed.groupBy("symbol").agg(F.count("*").alias("estimated_rows"))
+    totalled = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
+    return totalled.where(F.col("estimated_rows") * 100 >= F.col("total_rows") * min_percent)

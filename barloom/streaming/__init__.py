@@ -1 +1 @@
-"""Structured Streaming jobs that keep warehouse tables current."""
+"""Structured Streaming jobs that keep tables current and notify subscribers."""

@@ -1,7 +1,6 @@
-"""The results of ``streams`` in SQL: what one pass over the whole log gives."""
+"""What the streams of this package end with, as one pass of plain DuckDB SQL over the whole log."""
 
-from barloom.queries.bars_sql import TICK_BARS
-from barloom.queries.shared_sql import (
+from barloom.operators.plain_sql import (
     APPLIED_EDITS,
     CURRENT,
     FEED,
@@ -17,16 +16,16 @@ from barloom.queries.shared_sql import (
     paired,
     resampled,
 )
+from barloom.plans.plain_sql import TICK_BARS
+
+# feed.py
 
 STREAM_BAR_UPSERT = f"SELECT instrument, epoch, msg_id, {VALUES} FROM {LISTED}"
 
 STREAM_RESAMPLE = f"SELECT symbol, resolution, epoch, {VALUES} FROM {at_all_resolutions(CURRENT, 'symbol')}"
 
-STREAM_TICK_BARS = TICK_BARS
-
-STREAM_WATERMARKED_TICK_BARS = TICK_BARS
-
 _IS_LATE = "received_at > time_bucket(INTERVAL 5 MINUTE, epoch) + INTERVAL 15 MINUTE"
+
 _PUNCTUAL = current(f"(SELECT * FROM {FEED} WHERE NOT {_IS_LATE})")
 
 STREAM_LATE_REPAIR = f"""
@@ -38,6 +37,17 @@ JOIN (
     SELECT symbol, time_bucket(INTERVAL 5 MINUTE, epoch), count(DISTINCT msg_id) FILTER ({_IS_LATE})
     FROM feed_bars GROUP BY ALL) AS counted(symbol, epoch, late_messages) USING (symbol, epoch)"""
 
+STREAM_FFD = f"SELECT symbol, epoch, close AS ffd_close FROM {differenced(CURRENT, 60, ['close'], key='symbol')}"
+
+STREAM_PREMIUM = f"SELECT {PAIR}, epoch, premium_index FROM {paired(resampled(LISTED, 60))}"
+
+
+# ticks.py
+
+STREAM_TICK_BARS = TICK_BARS
+
+STREAM_WATERMARKED_TICK_BARS = TICK_BARS
+
 STREAM_VOLUME_BARS = f"""
 WITH laid AS (
     SELECT *, sum(amount) OVER (PARTITION BY instrument ORDER BY tick_id) - amount AS earlier,
@@ -48,9 +58,8 @@ SELECT instrument, vpin, CAST(earlier // micros AS BIGINT) AS bucket_no, max(ts)
        last(price ORDER BY tick_id) AS close, sum(amount) / 1e6 AS volume, count(*) AS trades
 FROM laid, {SIZES} WHERE traded >= (earlier // micros + 1) * micros GROUP BY ALL"""
 
-STREAM_FFD = f"SELECT symbol, epoch, close AS ffd_close FROM {differenced(CURRENT, 60, ['close'], key='symbol')}"
 
-STREAM_PREMIUM = f"SELECT {PAIR}, epoch, premium_index FROM {paired(resampled(LISTED, 60))}"
+# subscriptions.py
 
 STREAM_EDIT_SUBSCRIPTION = f"""
 SELECT edit_id, op, instrument, epoch, old_close, if(op = 'delete', NULL, close) AS new_close FROM {APPLIED_EDITS}"""

@@ -3,24 +3,40 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import SparkSession
 
-from barloom.session import build_session
-from barloom.sinks.warehouse import Warehouse
-from barloom.sources.market import Market
+from barloom.sources.schemas import BAR_DOUBLES, FEED, HISTORY, INSTRUMENTS, NON_FINITE
 from tests import odd_market
 from tests.support import sample_tables, write_market
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A local session whose time zone has daylight saving, to show that nothing depends on it."""
-    session = build_session("local[*]", {"spark.sql.session.timeZone": "America/New_York"})
+def spark(tmp_path_factory):
+    """A local session whose time zone has daylight saving, to show that nothing depends on it.
+
+    The tests run very many tiny jobs, so the other settings cut the fixed cost of planning, compiling and tasks.
+    """
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def odd_folder(tmp_path_factory):
+def odd_folder(spark, tmp_path_factory):
     """The folder of the odd market."""
     return write_market(tmp_path_factory.mktemp("odd"), **odd_market.tables())
 
@@ -32,15 +48,27 @@ def any_folder(request, odd_folder):
 
 
 @pytest.fixture
-def market(spark, odd_folder):
-    """The odd market."""
-    return Market(spark, odd_folder)
+def history(spark, odd_folder):
+    """The odd market's stored bars, with null for non-finite numbers."""
+    return spark.read.schema(HISTORY).parquet(f"{odd_folder}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    """An empty warehouse."""
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def feed(spark, odd_folder):
+    """The odd market's feed log, as stored."""
+    return spark.read.schema(FEED).parquet(f"{odd_folder}/feed_bars.parquet")
+
+
+@pytest.fixture
+def catalog(spark, odd_folder):
+    """The odd market's instruments."""
+    return spark.read.schema(INSTRUMENTS).parquet(f"{odd_folder}/instruments.parquet")
+
+
+@pytest.fixture
+def out_dir(tmp_path):
+    """A folder for jobs to write to, which does not exist yet."""
+    return str(tmp_path / "out")
 
 
 @pytest.fixture

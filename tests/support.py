@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,34 +13,31 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-
-from barloom import schemas
-
-INPUT_TABLES = (
-    schemas.EXCHANGES,
-    schemas.INSTRUMENTS,
-    schemas.BUCKET_SIZES,
-    schemas.HISTORY,
-    schemas.BUCKETS,
-    schemas.FEED,
-    schemas.TICKS,
-    schemas.EDITS,
-    schemas.DUMP_LINES,
-    schemas.LOAD_LINES,
-    schemas.REQUESTS,
-)
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from barloom.sources import schemas
+from barloom.storage import finished_loads
+
+INPUT_TABLES = {
+    "exchanges": schemas.EXCHANGES,
+    "instruments": schemas.INSTRUMENTS,
+    "vpin_sizes": schemas.BUCKET_SIZES,
+    "ohlcvt": schemas.HISTORY,
+    "vpin_ohlcv": schemas.BUCKETS,
+    "feed_bars": schemas.FEED,
+    "ticks": schemas.TICKS,
+    "bar_edits": schemas.EDITS,
+    "dump_lines": schemas.LINES,
+    "load_lines": schemas.LINES,
+    "run_requests": schemas.REQUESTS,
+}
 
 # Two hours later the tests' session time zone skips an hour, which must not affect any result.
 START = datetime(2024, 3, 10)
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp_ntz": pa.timestamp("us"),
-    schemas.REQUESTS.columns["inst"]: pa.list_(pa.struct([("id", pa.int64()), ("name", pa.string())])),
-}
-
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables at one scale."""
@@ -53,18 +52,38 @@ def minute(number: float) -> datetime:
 def write_market(folder: Path, **rows: list[tuple]) -> str:
     """Write a market folder from tuples, given by table name. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in INPUT_TABLES:
-        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-        records = [dict(zip(table.columns, row, strict=True)) for row in rows.get(table.name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table.name}.parquet")
+    for table, fields in INPUT_TABLES.items():
+        schema = to_arrow_schema(StructType.fromDDL(fields))
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(table, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
     return str(folder)
 
 
+def latest_load(spark: SparkSession, table: str) -> DataFrame:
+    """What the newest run wrote to a table, such as its report."""
+    return spark.read.parquet(finished_loads(spark, table)[-1])
+
+
+@contextmanager
+def stopped_before_writing(table: str, load: int = 1) -> Iterator[None]:
+    """Expect the job inside to be stopped just as it is about to write the numbered load of a table."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer: DataFrameWriter, path: str) -> None:
+        if f"/{table}/load={load:010d}" in path:
+            raise RuntimeError("stopped")
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield
+
+
 def sql_rows(folder: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over a market folder."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
-            connection.execute(f"CREATE TABLE {table.name} AS FROM '{folder}/{table.name}.parquet'")
+            connection.execute(f"CREATE TABLE {table} AS FROM '{folder}/{table}.parquet'")
         result = connection.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]

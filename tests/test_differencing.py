@@ -7,12 +7,9 @@ import pandas as pd
 import pytest
 
 from barloom.functions.clock import MINUTE
-from barloom.operators.correlation import correlations
-from barloom.operators.fracdiff import apply_filters, difference_close, weights
-from barloom.plans.close_forecast import COEFFICIENTS, fit_close_forecast
-from barloom.queries import differencing, differencing_sql
-from barloom.sources.market import Market
-from tests.support import assert_same_rows, minute, sql_frame, sql_rows
+from barloom.operators.fracdiff import apply_filters, difference_bars, weights
+from barloom.plans import differencing, plain_sql
+from tests.support import assert_same_rows, latest_load, minute, sql_frame, sql_rows
 
 
 @pytest.mark.parametrize(
@@ -42,8 +39,8 @@ def test_settings_whose_weights_never_end_are_refused(fdim, thresh):
 def test_values_worked_out_by_hand(spark, fdim, closes, expected):
     rows = [(1, minute(at), close) for at, close in enumerate(closes)]
     bars = spark.createDataFrame(rows, "key int, epoch timestamp_ntz, close double")
-    found = difference_close(bars, ["key"], MINUTE, fdim, 0.1).toPandas().sort_values("epoch")
-    assert list(found["ffd_close"]) == pytest.approx(expected)
+    found = difference_bars(bars, ["key"], MINUTE, [fdim], 0.1).toPandas().sort_values("epoch")
+    assert list(found["close"]) == pytest.approx(expected)
 
 
 def test_small_chunks_equal_one_convolution_over_the_whole_calendar(spark):
@@ -69,17 +66,17 @@ def test_correlations_over_many_tiles_and_chunks_equal_pandas(spark):
     wide.loc[30:, 5] = np.nan
     wide[6] = np.repeat([1.1, 2.2, 3.3, 4.4, 5.5, 6.6], 10)
     wide = wide.mask(rng.random(wide.shape) < 0.2)
-    rows = [(1, int(name), minute(int(at)), value) for (at, name), value in wide.stack().items()]
-    series = spark.createDataFrame(rows, "venue int, instrument bigint, epoch timestamp_ntz, y double")
+    rows = [(1, int(name), int(at), value) for (at, name), value in wide.stack().items()]
+    series = spark.createDataFrame(rows, "exchange_id bigint, instrument bigint, hour bigint, value double")
 
     expected = []
     for first in wide:
         for second in wide.columns[first + 1 :]:
             common = wide[[first, second]].dropna()
             correlation = common.corr().iloc[0, 1] if common.nunique().min() > 1 else None
-            pair = {"instrument_a": first, "instrument_b": second, "venue": 1}
-            expected.append({**pair, "common_bins": len(common), "correlation": correlation})
-    assert_same_rows(correlations(series, "venue", "y", MINUTE, tile_instruments=2, chunk_bins=10), expected)
+            pair = {"instrument_a": first, "instrument_b": second, "exchange_id": 1}
+            expected.append({**pair, "hour_count": len(common), "correlation": correlation})
+    assert_same_rows(differencing.correlation_matrices(series, tile_instruments=2, chunk_hours=10), expected)
 
 
 def fitted(inputs: np.ndarray, target: np.ndarray) -> np.ndarray | None:
@@ -104,7 +101,7 @@ def dickey_fuller(values: np.ndarray) -> float:
 
 def test_the_smallest_stationary_order_equals_a_search_with_numpy(spark, any_folder):
     passing = {}
-    series = sql_frame(any_folder, f"FROM {differencing_sql.CLOSES_BY_ORDER} ORDER BY epoch")
+    series = sql_frame(any_folder, f"FROM {plain_sql.CLOSES_BY_ORDER} ORDER BY epoch")
     for (instrument, fdim), rows in series.groupby(["instrument", "fdim"]):
         if len(rows) >= 20 and (statistic := dickey_fuller(rows["close"].to_numpy())) < -2.86:
             passing.setdefault(instrument, {"fdim": fdim, "adf_stat": statistic, "row_count": len(rows)})
@@ -115,12 +112,13 @@ def test_the_smallest_stationary_order_equals_a_search_with_numpy(spark, any_fol
     assert_same_rows(differencing.min_stationary_order(spark, any_folder), expected, tolerance=1e-7)
 
 
-def test_close_forecasts_equal_least_squares_with_numpy(spark, any_folder, warehouse):
+def test_close_forecasts_equal_least_squares_with_numpy(spark, any_folder, out_dir):
     def error(misses):
         return float(np.sqrt(np.mean(misses**2)))
 
     scores, models = [], []
-    series = sql_frame(any_folder, f"FROM {differencing_sql.DIFFERENCED_CLOSES} ORDER BY epoch")
+    model_columns = ["instrument", "intercept", "y_1_weight", "y_2_weight", "y_3_weight"]
+    series = sql_frame(any_folder, f"FROM {plain_sql.DIFFERENCED_CLOSES} ORDER BY epoch")
     for instrument, rows in series.groupby("instrument"):
         closes = rows.set_index("epoch")["close"]
         examples = pd.concat([closes.shift(lag, freq="min") for lag in range(4)], axis=1).dropna().to_numpy()
@@ -134,7 +132,7 @@ def test_close_forecasts_equal_least_squares_with_numpy(spark, any_folder, wareh
         }
         sizes = {"instrument": instrument, "train_rows": len(train), "test_rows": len(test)}
         scores.append({**sizes, **errors, "naive_rmse": error(test[:, 0] - test[:, 1])})
-        models.append(dict(zip(COEFFICIENTS.columns, [instrument, *([None] * 4 if found is None else found)])))
+        models.append(dict(zip(model_columns, [instrument, *([None] * 4 if found is None else found)])))
 
-    assert_same_rows(fit_close_forecast(Market(spark, any_folder).history(), warehouse), scores, tolerance=1e-7)
-    assert_same_rows(warehouse.table(COEFFICIENTS).read(), models, tolerance=1e-6)
+    assert_same_rows(differencing.ffd_forecast_fit(spark, any_folder, out_dir), scores, tolerance=1e-7)
+    assert_same_rows(latest_load(spark, f"{out_dir}/close_forecast_models"), models, tolerance=1e-6)

@@ -6,18 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.parameters import HISTORY_SOURCE, Parameters
-from barloom.plans import instrument_flow
-from barloom.plans.backfill import backfill, check_tables
-from barloom.plans.instrument_flow import run_instruments
-from barloom.plans.pair_flow import run_pairs
-from barloom.plans.refresh import FINISHED_RUNS, REFRESHED, Refresh
-from barloom.plans.request_batch import run_requests
-from barloom.queries import flows, flows_sql
-from barloom.schemas import BARS, DIFFERENCED, MODES, PREMIUM, REQUESTS
-from barloom.sinks.warehouse import Warehouse
-from tests.support import assert_same_rows, minute, rows_of, sql_rows
+from barloom.plans import flows, plain_sql
+from barloom.plans.quality import check_result_tables
+from barloom.plans.requests import request_batch_run
+from barloom.sources.schemas import BARS, BARS_KEY, EMD, FEATURE_KEY, FFD, PAIR_FIELDS, PREMIUM, PREMIUM_KEY
+from barloom.storage import current_rows, finished_loads, load_folder
+from tests import odd_market
+from tests.support import assert_same_rows, latest_load, minute, rows_of, sql_rows, stopped_before_writing, write_market
 
-RESULT_TABLES = (BARS, DIFFERENCED, MODES, PREMIUM)
+RESULT_TABLES = {
+    "bars": (BARS, BARS_KEY),
+    "ffd": (FFD, FEATURE_KEY),
+    "emd": (EMD, FEATURE_KEY),
+    "premium_index": (PREMIUM, PREMIUM_KEY),
+}
+
+
+def result_tables(spark, out_dir: str) -> dict[str, list[dict]]:
+    """The rows of all four result tables."""
+    return {name: rows_of(current_rows(spark, f"{out_dir}/{name}", *RESULT_TABLES[name])) for name in RESULT_TABLES}
 
 
 @pytest.mark.parametrize(
@@ -36,45 +43,46 @@ def test_the_lookback_counts_bars_of_the_resolution_and_is_optional_for_history(
 
 
 @pytest.mark.parametrize(
-    "query, statement, signal",
+    "job, statement, signal",
     [
-        (flows.feed_instrument_flow, flows_sql.FEED_FLOW_BARS, "ffd_close"),
-        (flows.history_instrument_flow, flows_sql.HISTORY_FLOW_DIFFERENCES, "close"),
+        (flows.feed_instrument_flow, plain_sql.FEED_FLOW_BARS, "ffd_close"),
+        (flows.history_instrument_flow, plain_sql.HISTORY_FLOW_DIFFERENCES, "close"),
     ],
     ids=["feed", "history"],
 )
-def test_the_main_job_stores_differences_and_modes_that_add_up_to_them(spark, odd_folder, query, statement, signal):
-    rows = query(spark, odd_folder).toPandas()
+def test_the_main_job_stores_differences_and_modes_that_add_up_to_them(spark, odd_folder, job, statement, signal):
+    rows = job(spark, odd_folder).toPandas()
     assert_same_rows(rows.drop(columns=["mode_count", "mode_sum"]), sql_rows(odd_folder, statement))
+
     decomposed = rows[signal].notna() & (rows.groupby("instrument")[signal].transform("count") >= 2)
     assert rows["mode_count"].between(1, 16).eq(decomposed).all() and rows["mode_sum"].notna().eq(decomposed).all()
     assert (rows["mode_sum"] - rows[signal]).abs().max() < 1e-10
 
 
-def test_the_main_job_takes_parameters_reports_problems_and_can_be_repeated(market, warehouse):
+def test_the_main_job_takes_parameters_reports_problems_and_can_be_repeated(spark, odd_folder, out_dir):
     parameters = Parameters("15Min", lookback=40, fdim=0.45, thresh=0.01, max_modes=2)
-    run_instruments(market, warehouse, parameters, [1, 11, 13])
-    first = {spec.name: rows_of(warehouse.table(spec).read()) for spec in RESULT_TABLES}
+    flows.run_instruments(spark, odd_folder, out_dir, parameters, [1, 11, 13])
+    first = result_tables(spark, out_dir)
     assert {row["instrument"] for row in first["bars"]} == {1, 11}
     series = {(row["instrument"], row["resolution"], str(row["fdim"])) for row in first["emd"]}
     assert series == {(1, "15Min", "0.4500")}
     assert all(row["imf_1"] is not None and row["imf_2"] is None for row in first["emd"])
-    assert [row.instrument for row in warehouse.latest_report("short_series").collect()] == [11]
-    assert [row.instrument for row in warehouse.latest_report("instruments_without_bars").collect()] == [13]
-    assert {row.symbol for row in warehouse.latest_report("unlisted_symbols").collect()} == {"a_coin", "A_COIN "}
-
-    run_instruments(market, warehouse, parameters, [1, 11, 13])
-    for spec in RESULT_TABLES:
-        assert_same_rows(warehouse.table(spec).read(), first[spec.name], tolerance=0)
-
-
-def test_the_pair_job_prices_short_legs_and_reports_the_pairs_that_it_skips(spark, market, warehouse):
-    asked = [(9, 10), (9, 10), (2, 1), (1, 12), (3, 4), (404, 2)]
-    pairs = spark.createDataFrame(asked, "spot_instrument bigint, futures_instrument bigint")
-    run_pairs(market, warehouse, Parameters("1H"), pairs)
-    assert {row[:2] for row in warehouse.table(PREMIUM).read().collect()} == {(9, 10)}
-    assert {row.instrument for row in warehouse.table(DIFFERENCED).read().collect()} == {1, 2, 3}
-    assert {row[:2]: row.reason for row in warehouse.latest_report("skipped_pairs").collect()} == {
+
+    assert [row.instrument for row in latest_load(spark, f"{out_dir}/short_series").collect()] == [11]
+    assert [row.instrument for row in latest_load(spark, f"{out_dir}/instruments_without_bars").collect()] == [13]
+    assert {row.symbol for row in latest_load(spark, f"{out_dir}/unlisted_symbols").collect()} == {"a_coin", "A_COIN "}
+
+    flows.run_instruments(spark, odd_folder, out_dir, parameters, [1, 11, 13])
+    for name, rows in result_tables(spark, out_dir).items():
+        assert_same_rows(rows, first[name], tolerance=0)
+
+
+def test_the_pair_job_prices_short_legs_and_reports_the_pairs_that_it_skips(spark, odd_folder, out_dir):
+    pairs = spark.createDataFrame([(9, 10), (9, 10), (2, 1), (1, 12), (3, 4), (404, 2)], PAIR_FIELDS)
+    flows.run_pairs(spark, odd_folder, out_dir, Parameters("1H"), pairs)
+    assert {row[:2] for row in latest_load(spark, f"{out_dir}/premium_index").collect()} == {(9, 10)}
+    assert {row.instrument for row in latest_load(spark, f"{out_dir}/ffd").collect()} == {1, 2, 3}
+    assert {row[:2]: row.reason for row in latest_load(spark, f"{out_dir}/skipped_pairs").collect()} == {
         (2, 1): "wrong_prefix",
         (1, 12): "wrong_suffix",
         (3, 4): "no_futures_bars",
@@ -82,7 +90,7 @@ def test_the_pair_job_prices_short_legs_and_reports_the_pairs_that_it_skips(spar
     }
 
 
-def test_a_batch_of_requests_writes_what_running_them_one_by_one_does(spark, market, warehouse, tmp_path):
+def test_a_batch_of_requests_writes_what_running_them_one_by_one_does(spark, out_dir, tmp_path):
     spot, futures = (1, "A_COIN"), (2, "A_COIN.P")
     runs = [
         ([spot, futures], Parameters("5Min", thresh=0.01)),
@@ -90,55 +98,58 @@ def test_a_batch_of_requests_writes_what_running_them_one_by_one_does(spark, mar
         ([spot, futures], Parameters("5Min", HISTORY_SOURCE, thresh=0.001, max_modes=3)),
         ([spot], Parameters("5Min", lookback=101, thresh=0.01, max_modes=2)),
     ]
-    rows = [
+    requests = [
         (number, minute(0), run.resolution, inst, run.source, run.thresh, run.fdim, run.max_modes, run.lookback)
         for number, (inst, run) in enumerate(runs)
     ]
-    rejected = (9, minute(0), "5min", [spot], None, None, None, None, None)
-    run_requests(market, warehouse, spark.createDataFrame([*rows, rejected], REQUESTS.ddl))
-    assert [(row.request_id, row.status) for row in warehouse.latest_report("rejected_requests").collect()] == [
-        (9, "bad_resolution")
-    ]
+    requests.append((9, minute(0), "5min", [spot], None, None, None, None, None))
+    folder = write_market(tmp_path / "market", **odd_market.tables() | {"run_requests": requests})
+    request_batch_run(spark, folder, out_dir)
+    rejected = latest_load(spark, f"{out_dir}/rejected_requests").collect()
+    assert [(row.request_id, row.status) for row in rejected] == [(9, "bad_resolution")]
 
-    one_by_one = Warehouse(spark, str(tmp_path / "one_by_one"))
-    pair = spark.createDataFrame([(1, 2)], "spot_instrument bigint, futures_instrument bigint")
+    one_by_one = str(tmp_path / "one_by_one")
     for inst, run in runs:
-        run_pairs(market, one_by_one, run, pair) if futures in inst else run_instruments(market, one_by_one, run, [1])
-    for spec in RESULT_TABLES:
-        assert_same_rows(warehouse.table(spec).read(), one_by_one.table(spec).read(), tolerance=1e-7)
+        if futures in inst:
+            flows.run_pairs(spark, folder, one_by_one, run, spark.createDataFrame([(1, 2)], PAIR_FIELDS))
+        else:
+            flows.run_instruments(spark, folder, one_by_one, run, [1])
+    expected = result_tables(spark, one_by_one)
+    for name, rows in result_tables(spark, out_dir).items():
+        assert_same_rows(rows, expected[name], tolerance=1e-7)
 
 
-def test_a_stopped_backfill_does_only_the_missing_work(market, odd_folder, warehouse, monkeypatch):
-    def stop(*_):
-        raise RuntimeError("stopped")
+def test_a_stopped_backfill_does_only_the_missing_work(spark, odd_folder, out_dir):
+    with stopped_before_writing("emd"):
+        flows.universe_backfill(spark, odd_folder, out_dir, "nightly", ["5Min", "1H"])
+    assert not finished_loads(spark, f"{out_dir}/emd")
 
-    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(instrument_flow, "mode_rows", stop)
-        backfill(market, warehouse, "nightly", ["5Min", "1H"])
-    assert warehouse.table(MODES).read().isEmpty()
+    expected = sql_rows(odd_folder, f"FROM ({plain_sql.UNIVERSE_BACKFILL}) WHERE resolution IN ('5Min', '1H')")
+    assert_same_rows(flows.universe_backfill(spark, odd_folder, out_dir, "nightly", ["5Min", "1H"]), expected)
+    assert [len(finished_loads(spark, f"{out_dir}/{name}")) for name in RESULT_TABLES] == [0, 1, 1, 1]
 
-    expected = sql_rows(odd_folder, f"FROM ({flows_sql.UNIVERSE_BACKFILL}) WHERE resolution IN ('5Min', '1H')")
-    assert_same_rows(backfill(market, warehouse, "nightly", ["5Min", "1H"]), expected)
-    assert [len(warehouse.table(spec).journal.batches()) for spec in RESULT_TABLES] == [0, 1, 1, 1]
 
-
-def test_the_table_check_counts_each_kind_of_violation(spark, market, warehouse):
+def test_the_table_check_counts_each_kind_of_violation(spark, odd_folder, out_dir):
     keys = [(1, 2, "1H", minute(0)), (1, 2, "1H", minute(0)), (1, 404, "2H", minute(0)), (1, 2, "1H", None)]
-    warehouse.table(PREMIUM).upsert(spark.createDataFrame([(*key, 0.5) for key in keys], PREMIUM.ddl))
+    broken = spark.createDataFrame([(*key, 0.5) for key in keys], PREMIUM)
+    broken.write.parquet(load_folder(spark, f"{out_dir}/premium_index"))
     with pytest.raises(ValueError, match="premium_index"):
-        check_tables(market, warehouse)
-    findings = {row.table_name: row[1:] for row in warehouse.latest_report("constraint_violations").collect()}
+        check_result_tables(spark, odd_folder, out_dir)
+    findings = {row.table_name: row[1:] for row in latest_load(spark, f"{out_dir}/constraint_violations").collect()}
     assert findings == {"ffd": (0, 0, 0, 0, 0), "emd": (0, 0, 0, 0, 0), "premium_index": (4, 1, 1, 1, 1)}
 
 
-def test_a_restarted_refresh_ignores_what_arrived_while_it_was_stopped(market, warehouse):
-    feed, catalog, parameters = market.feed(), market.instruments(), Parameters(thresh=0.01)
-    early = feed.where(f"received_at < TIMESTAMP_NTZ '{minute(1_000)}'")
-    Refresh(warehouse, 7, early, catalog, parameters).write_bars()
-    assert warehouse.table(REFRESHED).read().isEmpty() and warehouse.table(FINISHED_RUNS).read().isEmpty()
+def test_a_restarted_refresh_ignores_what_arrived_while_it_was_stopped(spark, feed, catalog, out_dir):
+    parameters = Parameters(thresh=0.01)
+    early = feed.where(F.col("received_at") < F.lit(str(minute(1_000))).cast("timestamp_ntz"))
+    with stopped_before_writing("ffd"):
+        flows.refresh(early, catalog, out_dir, 7, parameters)
+    assert not finished_loads(spark, f"{out_dir}/ffd") and not finished_loads(spark, f"{out_dir}/finished_runs")
+
     for _ in range(2):
-        Refresh(warehouse, 7, feed, catalog, parameters).run()
-    count, newest = warehouse.table(REFRESHED).read().agg(F.count("*"), F.max("epoch")).first()
+        flows.refresh(feed, catalog, out_dir, 7, parameters)
+    count, newest = current_rows(spark, f"{out_dir}/ffd", FFD, FEATURE_KEY).agg(F.count("*"), F.max("epoch")).first()
     assert minute(900) < newest < minute(1_000)
-    assert [row[:2] for row in warehouse.table(FINISHED_RUNS).read().collect()] == [(7, count)]
-    assert [len(warehouse.table(spec).journal.batches()) for spec in (BARS, REFRESHED)] == [1, 1]
+    finished = current_rows(spark, f"{out_dir}/finished_runs", flows.FINISHED_RUNS, ["run_no"])
+    assert [row[:2] for row in finished.collect()] == [(7, count)]
+    assert [len(finished_loads(spark, f"{out_dir}/{name}")) for name in ("bars", "ffd")] == [1, 1]

@@ -6,15 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.operators.pairs import PAIR, exact_pairs
-from barloom.operators.premium import minute_premiums
-from barloom.plans.direction_model import train_direction_model
-from barloom.plans.mode_forecast import FORECASTS, walk_forward
-from barloom.plans.regimes import find_regimes
-from barloom.queries import premiums, premiums_sql, reports, reports_sql
-from barloom.schemas import HISTORY
-from barloom.sources.market import Market
-from tests.support import assert_same_rows, minute, sql_frame
+from barloom.plans import buckets, modes, plain_sql, premiums, reports
+from barloom.sources.feed import feed_coverage_estimate
+from barloom.sources.plain_sql import EXACT_FEED_COVERAGE
+from barloom.sources.schemas import PAIR
+from tests.support import assert_same_rows, latest_load, minute, sql_frame, write_market
 
 
 def log_loss(rises: np.ndarray, probability: np.ndarray) -> float:
@@ -33,25 +29,24 @@ def lowest_log_loss(inputs: np.ndarray, rises: np.ndarray) -> float:
     return log_loss(rises, probability)
 
 
-def test_the_direction_model_is_the_best_fit_of_its_training_rows(spark, any_folder, warehouse):
-    market, key = Market(spark, any_folder), [*PAIR, "epoch"]
-    minutes = minute_premiums(market.history(), exact_pairs(market.instruments()))
-    scored = train_direction_model(minutes, warehouse, warehouse.new_path("model")).toPandas().sort_values(key)
-    examples = sql_frame(any_folder, premiums_sql.DIRECTION_EXAMPLES).sort_values(key)
+def test_the_direction_model_is_the_best_fit_of_its_training_rows(spark, any_folder, out_dir):
+    key = [*PAIR, "epoch"]
+    scored = premiums.direction_classifier(spark, any_folder, out_dir).toPandas().sort_values(key)
+    examples = sql_frame(any_folder, plain_sql.DIRECTION_EXAMPLES).sort_values(key)
     assert_same_rows(scored.drop(columns="probability"), examples[[*key, "rises", "is_test"]])
 
     train, test = scored[~scored["is_test"]], scored[scored["is_test"]]
     inputs = examples.loc[~examples["is_test"], ["premium_index", "spot_return", "futures_return"]].to_numpy()
     best = lowest_log_loss(inputs, train["rises"].to_numpy())
     assert log_loss(train["rises"], train["probability"]) == pytest.approx(best, abs=1e-5)
-    report = warehouse.latest_report("direction_model").first()
+    report = latest_load(spark, f"{out_dir}/direction_scores").first()
     assert report.log_loss == pytest.approx(log_loss(test["rises"], test["probability"]))
     assert report.accuracy == pytest.approx(((test["probability"] > 0.5) == test["rises"]).mean())
 
 
-def test_regimes_are_a_settled_clustering_numbered_by_range(spark, any_folder, warehouse):
-    hours = find_regimes(Market(spark, any_folder).history(), warehouse).toPandas()
-    assert_same_rows(hours.drop(columns="regime"), sql_frame(any_folder, reports_sql.HOURLY_RETURNS_AND_RANGES))
+def test_regimes_are_a_settled_clustering_numbered_by_range(spark, any_folder, out_dir):
+    hours = reports.regime_clusters(spark, any_folder, out_dir).toPandas()
+    assert_same_rows(hours.drop(columns="regime"), sql_frame(any_folder, plain_sql.HOURLY_RETURNS_AND_RANGES))
     measures = hours[["log_return", "log_range"]]
     points = (measures - measures.mean()) / measures.std(ddof=0)
     centres = points.groupby(hours["regime"]).mean()
@@ -60,33 +55,33 @@ def test_regimes_are_a_settled_clustering_numbered_by_range(spark, any_folder, w
     assert (distances.argmin(axis=1) == hours["regime"]).mean() >= 0.99
     assert distances[np.arange(len(hours)), hours["regime"]].sum() <= 0.6 * points.size
 
-    model = warehouse.latest_report("regime_model").toPandas().sort_values("regime")
+    model = latest_load(spark, f"{out_dir}/regime_model").toPandas().sort_values("regime")
     np.testing.assert_allclose(model["log_range_std"], measures["log_range"].std(ddof=0))
     np.testing.assert_allclose(model["log_range_centre"], measures["log_range"].groupby(hours["regime"]).mean())
 
 
 @pytest.mark.parametrize("highs, expected", [([], []), ([2.0, 2.0], [0, 0]), ([3.0, 2.0, 3.0], [1, 0, 1])])
-def test_fewer_distinct_hours_give_fewer_regimes(spark, warehouse, highs, expected):
+def test_fewer_distinct_hours_give_fewer_regimes(spark, tmp_path, highs, expected):
     rows = [(1, minute(60 * hour), 1.0, high, 1.0, 1.0, 5.0, 1) for hour, high in enumerate(highs)]
-    hours = find_regimes(spark.createDataFrame(rows, HISTORY.ddl), warehouse)
+    hours = reports.regime_clusters(spark, write_market(tmp_path, ohlcvt=rows))
     assert [row.regime for row in hours.orderBy("epoch").collect()] == expected
 
 
-def test_mode_forecasts_learn_a_cycle_and_never_look_ahead(spark, warehouse):
+def test_mode_forecasts_learn_a_cycle_and_never_look_ahead(spark, out_dir, tmp_path):
     rng = np.random.default_rng(8)
     cycle = 100 + np.sin(np.arange(1_200) * 2 * np.pi / 9) + rng.normal(0, 0.02, 1_200)
     same_past = np.concatenate([cycle[:750], 50 + rng.random(450)])
     series = [cycle.tolist(), same_past.tolist(), [0.0, -1.0, None], [5.0] * 200]
     rows = [(key, minute(at), close) for key, closes in enumerate(series) for at, close in enumerate(closes)]
-    bars = spark.createDataFrame(rows, "instrument bigint, epoch timestamp_ntz, close double")
-    scores = walk_forward(bars, warehouse).toPandas().sort_values("fold")
+    folder = write_market(tmp_path / "market", ohlcvt=[(key, at, *[close] * 4, 1.0, 1) for key, at, close in rows])
+    scores = modes.mode_forecast_walk_forward(spark, folder, out_dir).toPandas().sort_values("fold")
 
     learned = scores[(scores["instrument"] == 0) & (scores["train_rows"] > 600)]
     assert (learned["test_rmse"] < 0.6 * learned["naive_rmse"]).all() and (learned["hit_rate"] > 0.75).all()
     assert learned["train_rows"].diff().dropna().eq(60).all()
     assert scores.loc[scores["instrument"] == 3, "test_rmse"].max() == 0 and 2 not in set(scores["instrument"])
 
-    forecasts = warehouse.table(FORECASTS).read().toPandas()
+    forecasts = latest_load(spark, f"{out_dir}/mode_forecasts").toPandas()
     known = forecasts.pivot(index="epoch", columns="instrument", values="forecast").loc[: minute(750), [0, 1]]
     assert len(known) > 600
     np.testing.assert_allclose(known[0], known[1], atol=1e-12)
@@ -105,17 +100,17 @@ def assert_quantiles(found: pd.DataFrame, values: pd.DataFrame, keys: list[str],
 
 
 def test_premium_quantiles(spark, any_folder):
-    values = sql_frame(any_folder, f"SELECT *, premium_index AS value FROM {premiums_sql.MINUTE_PREMIUMS}")
+    values = sql_frame(any_folder, f"SELECT *, premium_index AS value FROM {plain_sql.MINUTE_PREMIUMS}")
     assert_quantiles(premiums.premium_quantiles(spark, any_folder).toPandas(), values, PAIR, "minute_count")
 
 
 def test_trade_size_quantiles(spark, any_folder):
     values = sql_frame(any_folder, "SELECT DISTINCT *, qty AS value FROM ticks WHERE isfinite(qty) AND qty > 0")
-    assert_quantiles(reports.trade_size_quantiles(spark, any_folder).toPandas(), values, ["instrument"], "tick_count")
+    assert_quantiles(buckets.trade_size_quantiles(spark, any_folder).toPandas(), values, ["instrument"], "tick_count")
 
 
 def test_feed_coverage_is_close_to_the_exact_counts(spark, any_folder):
-    found = reports.feed_coverage_estimate(spark, any_folder).toPandas().sort_values("received_date")
-    exact = sql_frame(any_folder, reports_sql.EXACT_FEED_COVERAGE).sort_values("received_date")
+    found = feed_coverage_estimate(spark, any_folder).toPandas().sort_values("received_date")
+    exact = sql_frame(any_folder, EXACT_FEED_COVERAGE).sort_values("received_date")
     assert_same_rows(found.iloc[:, :2], exact.iloc[:, :2])
     np.testing.assert_allclose(found.iloc[:, 2:], exact.iloc[:, 2:], rtol=0.02)

@@ -7,15 +7,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.functions import far_field
-from barloom.functions.envelopes import unit_scale
-from barloom.functions.sifting import final_amplitude_and_phase, hilbert, sift
+from barloom.functions.sifting import final_amplitude_and_phase, hilbert, sift, unit_scale
+from barloom.operators import block_modes
 from barloom.operators.modes import TASK_ROWS_SETTING, decompose
-from barloom.plans.bucket_tables import extend_bucket_modes
-from barloom.queries import differencing_sql, modes, writes
-from barloom.schemas import BUCKET_MODES, mode_columns
+from barloom.plans import modes, plain_sql
+from barloom.plans.buckets import BUCKET_MODES, bucket_mode_table
+from barloom.sources.schemas import BUCKETS_KEY, MODE_COLUMNS
+from barloom.storage import finished_loads
+from tests import odd_market
 from tests.plain_modes import extrema, plain_modes
-from tests.support import assert_same_rows, minute, sample_tables, sql_frame, sql_rows
+from tests.support import assert_same_rows, minute, sample_tables, sql_frame, sql_rows, write_market
 
 
 def signals() -> dict[str, np.ndarray]:
@@ -70,14 +71,13 @@ def test_a_signal_is_sifted_alike_alone_and_among_others():
 def test_near_and_far_shares_add_up_to_the_hilbert_transform(length):
     signal = np.random.default_rng(2).normal(size=length)
     edges = np.linspace(0, length, 7).astype(int)
-    places = np.arange(edges[2] - 1, edges[3] + 1)
-    distant = np.array([0, 4, 5])
-    weights = np.stack([far_field.node_weights(signal[edges[at] : edges[at + 1]], edges[at]) for at in distant])
-    nodes = np.stack([far_field.node_places(start, stop) for start, stop in zip(edges, edges[1:])])
-    field = far_field.field_at_nodes(nodes[2], nodes[distant], weights, length)
-    near = far_field.near_share(signal[edges[1] : edges[4]], edges[1], places, length)
-    found = near + far_field.far_share(field, places, edges[2], edges[3])
-    np.testing.assert_allclose(found, hilbert(signal)[places], atol=1e-11)
+    blocks = []
+    for number, (start, stop) in enumerate(zip(edges, edges[1:])):
+        block = dict(series="s", slot=0, block=number, blocks=6, start=start, stop=stop, length=length)
+        blocks.append(block_modes._carrier_row(block, signal[max(start - 1, 0) : stop + 1], None))
+    field = list(block_modes._distant_fields(blocks))[2]
+    found = block_modes._quadrature({**blocks[2], **field}, blocks[1:4])
+    np.testing.assert_allclose(found, hilbert(signal)[edges[2] - 1 : edges[3] + 1], atol=1e-11)
 
 
 def test_two_tones_come_apart_with_their_frequencies_amplitudes_and_phases(spark):
@@ -111,7 +111,7 @@ def test_sifting_in_blocks_equals_sifting_in_one_task(spark, configure):
     assert set(whole["name"]) == set(signals())
     assert whole[whole["name"] == "price_steps"].filter(like="imf_").notna().sum(axis=1).eq(2).all()
     pd.testing.assert_frame_equal(in_blocks.isna(), whole.isna())
-    for name in mode_columns():
+    for name in MODE_COLUMNS:
         error = (in_blocks[name] - whole[name]).abs()
         if name.startswith("ip"):
             error = np.minimum(error, 2 * np.pi - error)
@@ -135,7 +135,7 @@ def wide_modes(spark, folder):
 
 
 def test_modes_cover_the_differenced_closes_and_rebuild_them(folder, listed_modes):
-    expected = f"""SELECT instrument, epoch, close AS ffd_close FROM ({differencing_sql.FFD_BARS})
+    expected = f"""SELECT instrument, epoch, close AS ffd_close FROM ({plain_sql.FFD_BARS})
                    QUALIFY count(*) OVER (PARTITION BY instrument) >= 2"""
     assert_same_rows(listed_modes.drop(columns="modes"), sql_rows(folder, expected))
     for _, rows in listed_modes.groupby("instrument"):
@@ -147,7 +147,7 @@ def test_modes_cover_the_differenced_closes_and_rebuild_them(folder, listed_mode
 
 def test_the_wide_table_holds_the_same_modes_padded_with_nulls(listed_modes, wide_modes):
     values, frequencies, amplitudes, phases = (
-        wide_modes[mode_columns((measure,))].to_numpy() for measure in ("imf", "if", "ia", "ip")
+        wide_modes.filter(like=f"{measure}_").to_numpy() for measure in ("imf", "if", "ia", "ip")
     )
     padded = [np.pad(row, (0, 16 - len(row)), constant_values=np.nan) for row in listed_modes["modes"]]
     np.testing.assert_array_equal(values, padded)
@@ -174,7 +174,7 @@ def test_the_energy_profile_agrees_with_the_modes(spark, folder, listed_modes):
 
 
 def test_the_spectrum_agrees_with_the_wide_table(spark, folder, wide_modes):
-    frequencies, amplitudes = (wide_modes[mode_columns((measure,))].to_numpy() for measure in ("if", "ia"))
+    frequencies, amplitudes = (wide_modes.filter(like=f"{measure}_").to_numpy() for measure in ("if", "ia"))
     periods = 1 / np.where(frequencies > 0, frequencies, np.nan)
     bands = {"fast": periods < 900, "medium": (periods >= 900) & (periods < 14_400), "slow": periods >= 14_400}
     energies = {f"energy_{name}": np.where(band, amplitudes**2, 0).sum(axis=1) for name, band in bands.items()}
@@ -184,11 +184,11 @@ def test_the_spectrum_agrees_with_the_wide_table(spark, folder, wide_modes):
 
 
 def test_a_load_with_fewer_modes_leaves_no_stale_columns(spark, folder, wide_modes):
-    table = writes.upsert_emd(spark, folder).toPandas().sort_values(["instrument", "epoch"], ignore_index=True)
+    table = modes.upsert_emd(spark, folder).toPandas().sort_values(["instrument", "epoch"], ignore_index=True)
     pd.testing.assert_frame_equal(table.iloc[:, :4], wide_modes.iloc[:, :4])
     is_recent = table.groupby("instrument").cumcount(ascending=False) < 100
     assert table["load_no"].eq(1 + is_recent).all()
-    assert table["filled_columns"].eq(wide_modes[mode_columns()].notna().sum(axis=1))[~is_recent].all()
+    assert table["filled_columns"].eq(wide_modes[MODE_COLUMNS].notna().sum(axis=1))[~is_recent].all()
     assert table["mode_count"][is_recent].between(1, 4).all()
     assert table["filled_columns"].between(table["mode_count"], 4 * table["mode_count"]).all()
     assert table.groupby(["instrument", "load_no"])["mode_count"].nunique().eq(1).all()
@@ -196,7 +196,7 @@ def test_a_load_with_fewer_modes_leaves_no_stale_columns(spark, folder, wide_mod
 
 @pytest.fixture(scope="module")
 def bucket_modes(spark, odd_folder):
-    return modes.bucket_mode_table(spark, odd_folder).toPandas().sort_values(list(BUCKET_MODES.key))
+    return bucket_mode_table(spark, odd_folder).toPandas().sort_values(BUCKETS_KEY)
 
 
 def test_each_bucket_gets_the_newest_modes_of_its_own_window(odd_folder, bucket_modes):
@@ -214,9 +214,12 @@ def test_each_bucket_gets_the_newest_modes_of_its_own_window(odd_folder, bucket_
             np.testing.assert_allclose(found[start][~np.isnan(found[start])], expected, atol=1e-9)
 
 
-def test_a_resumed_run_of_bucket_modes_equals_an_unbroken_one(market, warehouse, bucket_modes):
-    buckets, sizes = market.buckets(), market.bucket_sizes()
-    early = extend_bucket_modes(warehouse, buckets.where(f"epoch < TIMESTAMP_NTZ '{minute(5_000)}'"), sizes).count()
+def test_a_resumed_run_of_bucket_modes_equals_an_unbroken_one(spark, odd_folder, out_dir, tmp_path, bucket_modes):
+    tables = odd_market.tables()
+    tables["vpin_ohlcv"] = [bucket for bucket in tables["vpin_ohlcv"] if bucket[2] < minute(5_000)]
+    early = bucket_mode_table(spark, write_market(tmp_path / "earlier", **tables), out_dir).count()
     assert 0 < early < len(bucket_modes)
-    assert_same_rows(extend_bucket_modes(warehouse, buckets, sizes), bucket_modes, tolerance=1e-12)
-    assert warehouse.table(BUCKET_MODES).journal.read(BUCKET_MODES.ddl).count() == len(bucket_modes)
+
+    assert_same_rows(bucket_mode_table(spark, odd_folder, out_dir), bucket_modes, tolerance=1e-12)
+    written = spark.read.schema(BUCKET_MODES).parquet(*finished_loads(spark, f"{out_dir}/bucket_modes"))
+    assert written.count() == len(bucket_modes)

@@ -1,43 +1,43 @@
-"""Every query whose whole result SQL can state returns just that."""
+"""Every job whose whole result SQL can state returns just that."""
 
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import barloom.queries
+from barloom import plans, sources, streaming
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 
-def stated_queries():
-    """Each query, with the constant of the same name in the SQL module beside it."""
-    modules = {found.name for found in pkgutil.iter_modules(barloom.queries.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        statements = vars(importlib.import_module(f"barloom.queries.{name}_sql"))
-        module = importlib.import_module(f"barloom.queries.{name}")
-        for query_name, query in vars(module).items():
-            if getattr(query, "__module__", None) == module.__name__ and query_name.upper() in statements:
-                yield pytest.param(query, statements[query_name.upper()], id=query_name)
+def stated_jobs():
+    """Each job, with the constant of the same name in its package's SQL module."""
+    for package in (plans, sources, streaming):
+        statements = vars(importlib.import_module(f"{package.__name__}.plain_sql"))
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if job.__module__ == found.name and name.upper() in statements:
+                    yield pytest.param(job, statements[name.upper()], id=name)
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, odd_folder):
-    """The future rows of each selected query. On small tables planning takes most time, so several run at once."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    """The future rows of each selected job. On small tables planning takes most time, so several run at once."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
 
-    def run(query):
-        return rows_of(query(spark, odd_folder))
+    def run(job):
+        return rows_of(job(spark, odd_folder))
 
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(run, query) for query in selected}
+    pool = ThreadPoolExecutor(6)
+    yield {job: pool.submit(run, job) for job in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query, statement", list(stated_queries()))
-def test_on_the_odd_market(results, odd_folder, query, statement):
+@pytest.mark.parametrize("job, statement", list(stated_jobs()))
+def test_on_the_odd_market(results, odd_folder, job, statement):
     expected = sql_rows(odd_folder, statement)
-    assert expected, "the odd market should give every query something to return"
-    assert_same_rows(results[query].result(), expected)
+    assert expected, "the odd market should give every job something to return"
+    assert_same_rows(results[job].result(), expected)

@@ -2,142 +2,149 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from barloom.functions.clock import DAY
-from barloom.operators.buckets import read_sizes
+from barloom.operators import plain_sql as subqueries
+from barloom.operators.series import arrival_batches
 from barloom.parameters import Parameters
-from barloom.plans.instrument_flow import run_instruments
-from barloom.queries import shared_sql, streams, streams_sql
-from barloom.schemas import FEED, INSTRUMENTS, MODES, TICKS
-from barloom.sinks.journal import Journal
-from barloom.sources.feed import arrival_batches
-from barloom.streaming.bars import CurrentBars, LatenessLimitedBars, ResampledBars, TickBars, WatermarkedTickBars
-from barloom.streaming.buckets import LiveBuckets
-from barloom.streaming.features import DifferencedCloses, LivePremiums, ModeRefresh
-from barloom.streaming.relay import EditSubscription, FeedRelay
+from barloom.plans.flows import run_instruments
+from barloom.sources.schemas import EMD, FEATURE_KEY, FEED, HISTORY, HISTORY_KEY, INSTRUMENTS, TICKS
+from barloom.storage import current_rows
+from barloom.streaming import feed as feed_streams
+from barloom.streaming import plain_sql, subscriptions
+from barloom.streaming import ticks as tick_streams
 from tests.support import assert_same_rows, message_members, minute, sql_rows
 
-ANY_ORDER = {
-    "current_bars": (lambda home, market: CurrentBars(home, market.instruments()), streams_sql.STREAM_BAR_UPSERT),
-    "resampled": (lambda home, market: ResampledBars(home), streams_sql.STREAM_RESAMPLE),
-    "tick_bars": (lambda home, market: TickBars(home), streams_sql.STREAM_TICK_BARS),
-    "watermarked": (lambda home, market: WatermarkedTickBars(home, 7 * DAY), streams_sql.STREAM_TICK_BARS),
-    "late_repair": (lambda home, market: LatenessLimitedBars(home), streams_sql.STREAM_LATE_REPAIR),
-    "differenced": (lambda home, market: DifferencedCloses(home), streams_sql.STREAM_FFD),
-    "premiums": (lambda home, market: LivePremiums(home, market.instruments()), streams_sql.STREAM_PREMIUM),
-}
-ID_ORDER = {
-    "buckets": (
-        lambda home, market: LiveBuckets(home, read_sizes(market.bucket_sizes())),
-        streams_sql.STREAM_VOLUME_BARS,
-    ),
-    "edits": (EditSubscription, streams_sql.STREAM_EDIT_SUBSCRIPTION),
-}
 
-
-@pytest.fixture
-def deliver(tmp_path, monkeypatch):
-    """Streams deliveries through a job. During the last one, it dies after writing each table and is restarted."""
-    write, inbox, written = Journal.write, str(tmp_path / "inbox"), set()
-
-    def write_and_die(journal, *arguments):
-        batch = write(journal, *arguments)
-        if journal.path in written:
-            return batch
-        written.add(journal.path)
-        raise RuntimeError("died after a write")
-
-    def run(job, deliveries):
-        for number, rows in enumerate(deliveries, start=1):
-            rows.write.mode("append").parquet(inbox)
-            if number < len(deliveries):
-                job.subscribe(inbox, availableNow=True).awaitTermination()
-        with monkeypatch.context() as patched:
-            patched.setattr(Journal, "write", write_and_die)
-            for restarts in range(9):
-                try:
-                    job.subscribe(inbox, availableNow=True).awaitTermination()
-                    break
-                except StreamingQueryException as failure:
-                    assert "died after a write" in str(failure)
-        assert 0 < restarts < 8
-        return job.repair() if isinstance(job, LatenessLimitedBars) else job.result()
-
-    return run
-
-
-def shuffled(log):
+def shuffled(log, order):
     """A log in two deliveries that ignore the order of its ids and share a third of its rows."""
-    lot = F.pmod(F.xxhash64(log.columns[0]), F.lit(3))
+    lot = F.pmod(F.xxhash64(order), F.lit(3))
     return [log.where(lot <= 1), log.where(lot >= 1)]
 
 
-def feed_of(spark, *bars):
-    """Feed messages of one symbol, from their ids, minutes and closes."""
-    rows = [(msg_id, "A", minute(at), close, close, close, close, 1.0, 1, minute(at)) for msg_id, at, close in bars]
-    return spark.createDataFrame(rows, FEED.ddl)
+def half_and_then_all(log, order):
+    """A log in the order of its ids, with the first half delivered twice."""
+    return [arrival_batches(log, order, 2)[0], log]
 
 
-@pytest.mark.parametrize("name", ANY_ORDER)
-def test_results_depend_on_neither_arrival_order_nor_failures(market, odd_folder, warehouse, deliver, name):
-    make, statement = ANY_ORDER[name]
-    job = make(warehouse, market)
-    assert_same_rows(deliver(job, shuffled(market.raw(job.source))), sql_rows(odd_folder, statement))
+@pytest.fixture
+def with_failures(spark, odd_folder, out_dir, monkeypatch):
+    """Runs a stream over two deliveries. During the second, it dies after writing each table and is restarted."""
+    write, start, started, written = DataFrameWriter.parquet, DataStreamWriter.start, [], set()
+
+    def write_and_die(writer, path):
+        write(writer, path)
+        table, is_load, _ = path.partition("/load=")
+        if is_load and len(started) > 1 and table not in written:
+            written.add(table)
+            raise RuntimeError("died after a write")
+
+    def start_until_done(writer):
+        started.append(writer)
+        query = start(writer)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            assert "died after a write" in str(failure)
+            return start_until_done(writer)
+        return query
 
+    def run(job, deliveries):
+        with monkeypatch.context() as patched:
+            patched.setattr(inspect.getmodule(job), "arrival_batches", deliveries)
+            patched.setattr(DataFrameWriter, "parquet", write_and_die)
+            patched.setattr(DataStreamWriter, "start", start_until_done)
+            result = job(spark, odd_folder, out_dir)
+        assert written and len(started) == 2 + len(written)
+        return result
 
-@pytest.mark.parametrize("name", ID_ORDER)
-def test_ordered_logs_survive_repeats_and_failures(market, odd_folder, warehouse, deliver, name):
-    make, statement = ID_ORDER[name]
-    job = make(warehouse, market)
-    log = market.raw(job.source)
-    first_half, _ = arrival_batches(log, job.source.key[0], 2)
-    assert_same_rows(deliver(job, [first_half, log]), sql_rows(odd_folder, statement))
+    return run
 
 
-def test_every_message_is_relayed_exactly_once(spark, market, odd_folder, warehouse, deliver):
-    relayed = deliver(FeedRelay(warehouse, market.instruments()), shuffled(market.raw(FEED)))
-    listed = shared_sql.listed(shared_sql.FEED)
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Delivers feed messages of one symbol, given by their ids, minutes and closes, and returns the inbox's stream."""
+
+    def deliver(*bars, inbox="inbox"):
+        rows = [(msg_id, "A", minute(at), *[close] * 4, 1.0, 1, minute(at)) for msg_id, at, close in bars]
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(str(tmp_path / inbox))
+        return spark.readStream.schema(FEED).parquet(str(tmp_path / inbox))
+
+    return deliver
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feed_streams.stream_bar_upsert,
+        feed_streams.stream_resample,
+        feed_streams.stream_late_repair,
+        feed_streams.stream_ffd,
+        feed_streams.stream_premium,
+        tick_streams.stream_tick_bars,
+        tick_streams.stream_watermarked_tick_bars,
+    ],
+)
+def test_results_depend_on_neither_arrival_order_nor_failures(odd_folder, with_failures, job):
+    expected = sql_rows(odd_folder, getattr(plain_sql, job.__name__.upper()))
+    assert_same_rows(with_failures(job, shuffled), expected)
+
+
+@pytest.mark.parametrize("job", [tick_streams.stream_volume_bars, subscriptions.stream_edit_subscription])
+def test_ordered_logs_survive_repeats_and_failures(odd_folder, with_failures, job):
+    expected = sql_rows(odd_folder, getattr(plain_sql, job.__name__.upper()))
+    assert_same_rows(with_failures(job, half_and_then_all), expected)
+
+
+def test_every_message_is_relayed_exactly_once(spark, odd_folder, with_failures):
+    relayed = with_failures(subscriptions.stream_publish, shuffled)
+    listed = subqueries.listed(subqueries.FEED)
     sent = sql_rows(odd_folder, f"SELECT DISTINCT * FROM {listed} ORDER BY msg_id, instrument")
     for row, bar in zip(relayed.orderBy("msg_id", "instrument").collect(), sent, strict=True):
         members = message_members(bar)
         assert row[:4] == (bar["msg_id"], bar["instrument"], bar["symbol"], dict(members)["Epoch"])
         assert json.loads(row.payload, object_pairs_hook=list) == members
-    assert_same_rows(streams.stream_publish(spark, odd_folder), relayed)
+    assert_same_rows(subscriptions.stream_publish(spark, odd_folder), relayed)
 
 
-def test_the_watermark_frees_old_bars_and_ignores_ticks_beyond_it(spark, warehouse, tmp_path):
-    job, inbox = WatermarkedTickBars(warehouse, lateness=120), str(tmp_path / "inbox")
+def test_the_watermark_frees_old_bars_and_ignores_ticks_beyond_it(spark, out_dir, tmp_path):
+    inbox = str(tmp_path / "inbox")
     for delivery in ([(1, 0), (2, 150)], [(3, 149), (4, 0.5), (2, 150)]):
         ticks = [(tick_id, 1, minute(at), 10.0, 1.0, None, None) for tick_id, at in delivery]
-        spark.createDataFrame(ticks, TICKS.ddl).write.mode("append").parquet(inbox)
-        query = job.subscribe(inbox, availableNow=True)
+        spark.createDataFrame(ticks, TICKS).write.mode("append").parquet(inbox)
+        writer = tick_streams.keep_watermarked_tick_bars(spark.readStream.schema(TICKS).parquet(inbox), out_dir, 120)
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    assert {row.epoch: row.trades for row in job.result().collect()} == {minute(at): 1 for at in (0, 149, 150)}
+    bars = current_rows(spark, f"{out_dir}/watermarked_tick_bars", HISTORY, HISTORY_KEY)
+    assert {row.epoch: row.trades for row in bars.collect()} == {minute(at): 1 for at in (0, 149, 150)}
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
 
 
-def test_a_stream_that_starts_over_is_not_mistaken_for_a_repeat(spark, warehouse):
-    job = CurrentBars(warehouse, spark.createDataFrame([(1, "A", 1)], INSTRUMENTS.ddl))
+def test_a_stream_that_starts_over_is_not_mistaken_for_a_repeat(spark, out_dir, arrive):
+    catalog = spark.createDataFrame([(1, "A", 1)], INSTRUMENTS)
     for msg_id in (1, 2):
-        job.name = f"attempt_{msg_id}"
-        job.replay(feed_of(spark, (msg_id, msg_id, 10.0)), batches=1)
-    assert sorted(row.msg_id for row in job.result().collect()) == [1, 2]
+        writer = feed_streams.keep_current_bars(arrive((msg_id, msg_id, 10.0), inbox=f"in{msg_id}"), catalog, out_dir)
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{out_dir}/attempt{msg_id}").awaitTermination()
+    bars = current_rows(spark, f"{out_dir}/current_bars", feed_streams.CURRENT_BARS, HISTORY_KEY)
+    assert sorted(row.msg_id for row in bars.collect()) == [1, 2]
 
 
-def test_messages_of_unlisted_symbols_are_set_aside(market, warehouse):
-    job = CurrentBars(warehouse, market.instruments())
-    job.process(market.feed(), "all")
-    assert {row.symbol for row in job.unlisted.read(FEED.ddl).collect()} == {"a_coin", "A_COIN "}
+def test_messages_of_unlisted_symbols_are_set_aside(spark, odd_folder, out_dir):
+    feed_streams.stream_bar_upsert(spark, odd_folder, out_dir)
+    unlisted = current_rows(spark, f"{out_dir}/unlisted_messages", FEED, ["msg_id"])
+    assert {row.symbol for row in unlisted.collect()} == {"a_coin", "A_COIN "}
 
 
-def test_an_old_close_is_carried_in_corrected_and_withdrawn(spark, warehouse):
-    job, weeks_later = DifferencedCloses(warehouse, fdim=1.0), 30_000
+def test_an_old_close_is_carried_in_corrected_and_withdrawn(spark, out_dir, arrive):
+    table, weeks_later = f"{out_dir}/differenced_closes", 30_000
     steps = [
         ([(1, 0, 10.0), (2, 1, 11.0)], {1: 1.0}),
         ([(3, weeks_later, 15.0)], {1: 1.0, weeks_later: 4.0}),
@@ -146,24 +153,27 @@ def test_an_old_close_is_carried_in_corrected_and_withdrawn(spark, warehouse):
         ([(6, 0, None), (7, 2 * weeks_later, 16.0)], {2 * weeks_later: 1.0}),
         ([(8, weeks_later, None)], {}),
     ]
-    for number, (bars, expected) in enumerate(steps):
-        job.process(feed_of(spark, *bars), f"step-{number}")
-        found = {row.epoch: row.ffd_close for row in job.result().collect()}
-        assert found == {minute(at): value for at, value in expected.items()}
+    for bars, expected in steps:
+        writer = feed_streams.keep_differenced_closes(arrive(*bars), out_dir, fdim=1.0)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        rows = current_rows(spark, table, feed_streams.DIFFERENCED_CLOSES, feed_streams.SYMBOL_KEY).collect()
+        assert {row.epoch: row.ffd_close for row in rows} == {minute(at): value for at, value in expected.items()}
+
 
+def test_streamed_modes_equal_those_of_the_batch_job(spark, odd_folder, out_dir):
+    run_instruments(spark, odd_folder, out_dir)
+    expected = current_rows(spark, f"{out_dir}/emd", EMD, FEATURE_KEY)
+    assert_same_rows(feed_streams.stream_mode_refresh(spark, odd_folder), expected)
 
-def test_streamed_modes_equal_those_of_the_batch_job(spark, market, odd_folder, warehouse):
-    run_instruments(market, warehouse)
-    assert_same_rows(streams.stream_mode_refresh(spark, odd_folder), warehouse.table(MODES).read())
 
+def test_modes_are_redone_within_the_lookback_only(spark, out_dir, arrive):
+    def modes_after(*bars):
+        writer = feed_streams.keep_modes(arrive(*bars), catalog, out_dir, Parameters(lookback=30, fdim=0.0))
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return {row.epoch: row for row in current_rows(spark, f"{out_dir}/emd", EMD, FEATURE_KEY).collect()}
 
-def test_modes_are_redone_within_the_lookback_only(spark, warehouse):
-    catalog = spark.createDataFrame([(1, "A", 1)], INSTRUMENTS.ddl)
-    job = ModeRefresh(warehouse, catalog, Parameters(lookback=30, fdim=0.0))
+    catalog = spark.createDataFrame([(1, "A", 1)], INSTRUMENTS)
     bars = [(at, at, float(close)) for at, close in enumerate(np.random.default_rng(1).random(40))]
-    job.process(feed_of(spark, *bars[:30]), "first")
-    before = {row.epoch: row for row in job.result().collect()}
-    job.process(feed_of(spark, *bars[30:], (99, 20, None)), "second")
-    after = {row.epoch: row for row in job.result().collect()}
+    before, after = modes_after(*bars[:30]), modes_after(*bars[30:], (99, 20, None))
     assert set(after) == {minute(at) for at in range(40) if at != 20}
     assert {epoch for epoch in after if after[epoch] == before.get(epoch)} == {minute(at) for at in range(10)}

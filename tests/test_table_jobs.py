@@ -3,115 +3,154 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
+from decimal import Decimal
+from math import nan
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.functions.clock import HOUR
-from barloom.operators.resample import resample
-from barloom.plans import bar_edits, feed_merge
-from barloom.plans.bucket_tables import load_buckets
-from barloom.plans.feed_screening import CLEAN_BARS, screen_feed
-from barloom.queries import bars, reads, reads_sql, writes_sql
-from barloom.schemas import BARS, HISTORY, LEGACY_BARS
-from barloom.sinks.keyed_table import KeyedTable
-from barloom.sources.market import Market
-from tests.support import assert_same_rows, minute, rows_of, sql_rows, write_market
+from barloom.operators.series import resample
+from barloom.plans import bars, buckets, edits, plain_sql, quality, upserts
+from barloom.sources.history import canonical_bars, instrument_history
+from barloom.sources.plain_sql import INSTRUMENT_HISTORY
+from barloom.sources.schemas import BARS, BARS_KEY, HISTORY, HISTORY_KEY
+from barloom.storage import current_rows, finished_loads
+from tests.support import assert_same_rows, latest_load, minute, rows_of, sql_rows, stopped_before_writing, write_market
 
-KEY = list(HISTORY.key)
 
+@pytest.fixture
+def reasons(spark, out_dir):
+    """Reads the distinct reasons in the newest report of a name."""
+    return lambda report, name="reason": {row[name] for row in latest_load(spark, f"{out_dir}/{report}").collect()}
 
-def reasons(warehouse, report: str, name: str = "reason") -> set[str]:
-    """The distinct reasons in the newest report of that name."""
-    return {row[name] for row in warehouse.latest_report(report).collect()}
 
+@pytest.fixture
+def stored(spark, out_dir):
+    """Reads the table of minute bars that the jobs act on."""
+    return lambda: current_rows(spark, f"{out_dir}/ohlcvt", HISTORY, HISTORY_KEY)
 
-def edited(warehouse):
-    """The bar columns of the table that edits act on."""
-    return warehouse.table(HISTORY).read()
 
-
-def test_merging_the_feed_twice_leaves_the_same_values(market, warehouse):
-    once = feed_merge.merge_feed(market, warehouse)
-    twice = feed_merge.merge_feed(market, warehouse)
+def test_merging_the_feed_twice_leaves_the_same_values(spark, odd_folder, out_dir, reasons):
+    once = upserts.upsert_bars(spark, odd_folder, out_dir)
+    twice = upserts.upsert_bars(spark, odd_folder, out_dir)
     assert_same_rows(twice.drop("outcome"), once.drop("outcome"), tolerance=0)
-    assert reasons(warehouse, "rejected_bars") == {"unlisted_symbol", "missing_value"}
+    assert reasons("rejected_bars") == {"unlisted_symbol", "missing_value"}
+
+
+@pytest.mark.parametrize("job", [upserts.upsert_ffd, upserts.upsert_premium])
+def test_repeating_both_loads_changes_nothing(spark, odd_folder, out_dir, job):
+    assert_same_rows(job(spark, odd_folder, out_dir), job(spark, odd_folder, out_dir), tolerance=0)
+
 
+def test_the_collector_announces_its_bars_and_keeps_all_other_rows(spark, odd_folder, out_dir, history, reasons):
+    taken = upserts.daily_bar_collect(spark, odd_folder, out_dir, days=2).drop("replaced")
+    others = history.withColumnRenamed("trades", "number").join(taken, HISTORY_KEY, "left_anti")
+    table = current_rows(spark, f"{out_dir}/legacy_bars", upserts.LEGACY_BARS, HISTORY_KEY)
+    assert_same_rows(table, others.union(taken))
 
-def test_the_collector_announces_its_bars_and_keeps_all_other_rows(market, warehouse):
-    taken = feed_merge.collect_recent_bars(market, warehouse, days=2).drop("replaced")
-    others = market.history().withColumnRenamed("trades", "number").join(taken, KEY, "left_anti")
-    assert_same_rows(warehouse.table(LEGACY_BARS).read(), others.union(taken))
-    messages = [json.loads(row.line) for row in warehouse.channel(LEGACY_BARS.name).read("line string").collect()]
+    channel = spark.read.text(finished_loads(spark, f"{out_dir}/legacy_bar_channel"))
+    messages = [json.loads(row.value) for row in channel.collect()]
     assert len(messages) == taken.count() and list(messages[0])[-1] == "Number"
-    assert reasons(warehouse, "skipped_bars") == {"missing_value"}
+    assert reasons("skipped_bars") == {"missing_value"}
 
 
-def test_a_repaired_rollup_equals_a_full_rebuild(market, warehouse):
-    repaired = feed_merge.merge_and_repair_rollup(market, warehouse)
-    rebuilt = rows_of(resample(warehouse.table(HISTORY).read(), ["instrument"], HOUR))
-    assert_same_rows(warehouse.table(BARS).read().drop("resolution"), rebuilt)
+def test_a_repaired_rollup_equals_a_full_rebuild(spark, odd_folder, out_dir, stored):
+    repaired = upserts.rollup_repair(spark, odd_folder, out_dir)
+    rebuilt = rows_of(resample(stored(), ["instrument"], HOUR))
+    assert_same_rows(current_rows(spark, f"{out_dir}/bars", BARS, BARS_KEY).drop("resolution"), rebuilt)
     assert 0 < repaired.count() < len(rebuilt)
 
 
-def test_a_corrected_bar_moves_between_the_clean_and_the_quarantine_table(spark, warehouse, tmp_path):
+def test_a_corrected_bar_moves_between_the_clean_and_the_quarantine_table(spark, out_dir, tmp_path):
     def message(msg_id, at, high):
         return (msg_id, "A", minute(at), 1.0, high, 1.0, 1.0, 1.0, 1, minute(9))
 
     log = [message(1, 0, 2.0), message(2, 1, 0.5), message(3, 2, 2.0), message(4, 0, 0.5), message(5, 1, 2.0)]
     for arrived, faulty, sound in [(3, {2}, {1, 3}), (5, {4}, {3, 5})]:
         folder = write_market(tmp_path / str(arrived), instruments=[(1, "A", 1)], feed_bars=log[:arrived])
-        assert {row.msg_id for row in screen_feed(Market(spark, folder), warehouse).collect()} == faulty
-        assert {row.msg_id for row in warehouse.table(CLEAN_BARS).read().collect()} == sound
+        assert {row.msg_id for row in quality.bar_quarantine(spark, folder, out_dir).collect()} == faulty
+        clean = latest_load(spark, f"{out_dir}/screened_bars").where(F.col("table") == "clean")
+        assert {row.msg_id for row in clean.collect()} == sound
 
 
-def test_inserts_add_only_the_accepted_rows(market, warehouse):
-    inserted = bar_edits.insert_bars(market, warehouse, market.edits()).where("outcome = 'inserted'")
-    assert_same_rows(edited(warehouse), market.history().union(inserted.select(*HISTORY.columns)))
-    assert reasons(warehouse, "refused_inserts", "outcome") == {"missing_value", "unknown_instrument", "key_clash"}
+def test_inserts_add_only_the_accepted_rows(spark, odd_folder, out_dir, history, stored, reasons):
+    inserted = edits.insert_bars(spark, odd_folder, out_dir).where(F.col("outcome") == "inserted")
+    assert_same_rows(stored(), history.union(inserted.select(*history.columns)))
+    assert reasons("refused_inserts", "outcome") == {"missing_value", "unknown_instrument", "key_clash"}
 
 
-def test_updates_replace_rows_and_add_none(market, warehouse):
-    changed = bar_edits.update_bars(market, warehouse, market.edits()).select(*HISTORY.columns)
-    assert_same_rows(edited(warehouse), market.history().join(changed, KEY, "left_anti").union(changed))
-    assert edited(warehouse).count() == market.history().count()
-    assert reasons(warehouse, "refused_updates") == {"missing_key", "missing_value", "absent_key"}
+def test_updates_replace_rows_and_add_none(spark, odd_folder, out_dir, history, stored, reasons):
+    changed = edits.update_bars(spark, odd_folder, out_dir).select(*history.columns)
+    assert_same_rows(stored(), history.join(changed, HISTORY_KEY, "left_anti").union(changed))
+    assert stored().count() == history.count()
+    assert reasons("refused_updates") == {"missing_key", "missing_value", "absent_key"}
 
 
-def test_deleted_and_remaining_rows_make_up_the_old_table(market, warehouse):
-    deleted = bar_edits.delete_bars(market, warehouse, market.edits()).drop("edit_id")
-    assert_same_rows(edited(warehouse).union(deleted), market.history())
+def test_deleted_and_remaining_rows_make_up_the_old_table(spark, odd_folder, out_dir, history, stored):
+    deleted = edits.delete_bars(spark, odd_folder, out_dir).drop("edit_id")
+    assert_same_rows(stored().union(deleted), history)
 
 
-def test_a_replay_that_is_stopped_or_repeated_applies_no_edit_twice(market, odd_folder, warehouse, monkeypatch):
-    def stop(*_):
-        raise RuntimeError("stopped")
+def test_a_replay_that_is_stopped_or_repeated_applies_no_edit_twice(spark, odd_folder, out_dir, catalog):
+    with stopped_before_writing("ohlcvt", load=2):
+        edits.replay_bar_edits(spark, odd_folder, out_dir)
+    edits.replay_bar_edits(spark, odd_folder, out_dir)
+    judged = latest_load(spark, f"{out_dir}/edit_outcomes").toPandas()
 
-    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(KeyedTable, "change", stop)
-        bar_edits.replay_edits(market, warehouse, market.edits(), "first")
-    judged = bar_edits.replay_edits(market, warehouse, market.edits(), "first").toPandas()
-    assert bar_edits.replay_edits(market, warehouse, market.edits(), "second").isEmpty()
-    assert_same_rows(warehouse.table(bar_edits.EDITED_BARS).read(), sql_rows(odd_folder, writes_sql.REPLAY_BAR_EDITS))
-    assert len(judged) == market.edits().select("edit_id").distinct().count()
+    log = spark.read.parquet(f"{odd_folder}/bar_edits.parquet")
+    _, unseen = edits.apply_edits(log.distinct(), catalog, out_dir)
+    assert unseen.isEmpty()
+    table = edits.replay_bar_edits(spark, odd_folder, out_dir)
+    assert_same_rows(table, sql_rows(odd_folder, plain_sql.REPLAY_BAR_EDITS))
+
+    assert len(judged) == log.select("edit_id").distinct().count()
     refusals = {"unknown_op", "missing_key", "missing_value", "unknown_instrument", "key_clash", "absent_key"}
     assert set(judged["outcome"]) == {"applied", *refusals}
 
 
-def test_buckets_are_loaded_for_the_chosen_instruments_and_sizes_only_once(market, warehouse):
-    once = rows_of(load_buckets(market, warehouse, instruments=[2], sizes={9: 75.5}))
+def test_a_stopped_replay_is_finished_although_the_log_has_grown_since(spark, odd_folder, out_dir, tmp_path):
+    tables = {name: sql_rows(odd_folder, f"FROM {name} ORDER BY 1") for name in ("instruments", "ohlcvt", "bar_edits")}
+    tables["bar_edits"] = tables["bar_edits"][:300]
+    earlier = write_market(tmp_path / "earlier", **{name: [row.values() for row in tables[name]] for name in tables})
+    with stopped_before_writing("ohlcvt", load=2):
+        edits.replay_bar_edits(spark, earlier, out_dir)
+    table = edits.replay_bar_edits(spark, odd_folder, out_dir)
+    assert_same_rows(table, sql_rows(odd_folder, plain_sql.REPLAY_BAR_EDITS))
+
+
+def test_buckets_are_loaded_for_the_chosen_instruments_and_sizes_only_once(spark, odd_folder, out_dir):
+    chosen = {"instruments": [2], "sizes": {9: 75.5}}
+    once = rows_of(buckets.volume_bar_load(spark, odd_folder, out_dir, **chosen))
     assert {(row["instrument"], row["vpin"]) for row in once if row["inserted"]} == {(2, 9)}
-    assert_same_rows(load_buckets(market, warehouse, instruments=[2], sizes={9: 75.5}), once, tolerance=0)
+    assert_same_rows(buckets.volume_bar_load(spark, odd_folder, out_dir, **chosen), once, tolerance=0)
     with pytest.raises(ValueError):
-        load_buckets(market, warehouse, sizes={9: 0.0})
+        buckets.volume_bar_load(spark, odd_folder, out_dir, sizes={9: 0.0})
 
 
 def test_reads_can_serve_a_single_series(spark, odd_folder):
-    history = sql_rows(odd_folder, f"FROM ({reads_sql.INSTRUMENT_HISTORY}) WHERE instrument = 3")
-    assert_same_rows(reads.instrument_history(spark, odd_folder, instruments=[3]), history)
-    buckets = sql_rows(odd_folder, f"FROM ({reads_sql.BUCKET_SERIES}) WHERE instrument = 1 AND vpin = 1")
-    assert_same_rows(reads.bucket_series(spark, odd_folder, instruments=[1], vpin=1), buckets)
+    history = sql_rows(odd_folder, f"FROM ({INSTRUMENT_HISTORY}) WHERE instrument = 3")
+    assert_same_rows(instrument_history(spark, odd_folder, instruments=[3]), history)
+    series = sql_rows(odd_folder, f"FROM ({plain_sql.BUCKET_SERIES}) WHERE instrument = 1 AND vpin = 1")
+    assert_same_rows(buckets.bucket_series(spark, odd_folder, instrument=1, vpin=1), series)
 
 
 def test_an_unknown_resolution_is_refused(spark, odd_folder):
     with pytest.raises(ValueError, match="2H"):
-        bars.bars_all_resolutions(spark, odd_folder, ["1H", "2H"])
+        bars.bars_all_resolutions(spark, odd_folder, resolutions=["1H", "2H"])
+
+
+def test_bars_of_an_older_database_table_get_the_current_layout(spark):
+    epoch = datetime(2024, 3, 10, 2, 30, 0, 250_000)
+    old = spark.createDataFrame(
+        [(2, epoch.replace(tzinfo=timezone.utc), 1, Decimal("301.13"), 302.5, 300, nan, Decimal("128.4108659"), "x")],
+        "Number int, Epoch timestamp, Instrument int, Open decimal(9,2), High float, Low int, Close double, "
+        "Volume decimal(12,7), note string",
+    )
+    converted = canonical_bars(old)
+    assert converted.schema == StructType.fromDDL(HISTORY)
+    assert tuple(converted.first()) == (1, epoch, 301.13, 302.5, 300, None, 128.4108659, 2)
+    with pytest.raises(ValueError, match="trades"):
+        canonical_bars(old.drop("Number"))
