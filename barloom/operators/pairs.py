@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import floor_time, resolution_lengths
+from barloom.functions.clock import bin_number, bin_start, resolution_lengths
 from barloom.sources.schemas import PAIR
 
 # What the name of a perpetual future ends with.
@@ -43,25 +45,33 @@ def exact_pairs(instruments: DataFrame) -> DataFrame:
     )
 
 
-def premiums(bars: DataFrame, pairs: DataFrame) -> DataFrame:
+def premiums(bars: DataFrame, pairs: DataFrame, resolutions: Collection[str] | None = None) -> DataFrame:
     """How far the future closes above its spot, in percent, per pair, resolution and bin.
 
-    ``bars`` name the ``resolution`` to price them at and may be shorter than it. A leg's latest close in the bin
-    counts; it is returned as ``spot_close`` or ``futures_close``. Bins that lack one, or in which spot closes at
-    zero, are left out. The legs meet in one aggregation, so two bar tables are never joined.
+    One-minute ``bars`` are priced at each of the ``resolutions``; without those, bars must be resampled already and
+    carry their ``resolution``. A leg's latest close in the bin counts, and is returned as ``spot_close`` or
+    ``futures_close``. Bins that lack one, or in which spot closes at zero, are left out. The legs meet in one
+    aggregation, so two bar tables are never joined.
     """
+    epoch, instrument, seconds = F.col("epoch"), F.col("instrument"), F.col("bin_seconds")
     legs = pairs.select(*PAIR, F.explode(F.array_distinct(F.array(*PAIR))).alias("instrument"))
-    epoch, instrument = F.col("epoch"), F.col("instrument")
-    seconds = resolution_lengths()[F.col("resolution")]
-    closes = (
-        bars.where(F.col("close").isNotNull())
-        .join(legs, "instrument")
-        .groupBy(*PAIR, "resolution", floor_time(epoch, seconds).alias("bin_start"))
+    leg_bars = bars.where(F.col("close").isNotNull()).join(legs, "instrument")
+    if resolutions is None:
+        binned = leg_bars.withColumn("bin_start", epoch)
+    else:
+        binned = (
+            leg_bars.withColumn("second", bin_number(epoch, 1))
+            .select("*", F.explode(resolution_lengths(resolutions)).alias("resolution", "bin_seconds"))
+            .withColumn("bin_start", bin_start(F.floor(F.col("second") / seconds), seconds))
+        )
+
+    return (
+        binned.groupBy(*PAIR, "resolution", "bin_start")
         .agg(
             F.max_by("close", F.when(instrument == F.col("spot_instrument"), epoch)).alias("spot_close"),
             F.max_by("close", F.when(instrument == F.col("futures_instrument"), epoch)).alias("futures_close"),
         )
         .withColumnRenamed("bin_start", "epoch")
+        .withColumn("premium_index", F.try_divide(F.col("futures_close") - F.col("spot_close"), "spot_close") * 100)
+        .where(F.col("premium_index").isNotNull())
     )
-    premium = F.try_divide(F.col("futures_close") - F.col("spot_close"), "spot_close") * 100
-    return closes.withColumn("premium_index", premium).where(F.col("premium_index").isNotNull())

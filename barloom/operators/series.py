@@ -1,23 +1,26 @@
 """Resampling and ordered work along series, without ever sorting a whole series in one task.
 
 One instrument may hold a third of all rows, and ``Window.partitionBy("instrument")`` would send them to a single
-task. So a series is cut into blocks, usually days. Windows run inside a block, and what earlier blocks contribute
-comes from a second window over one pre-aggregated row per block. Blocks follow from the rows' own values, so a
-retried task sees the same ones. Keys and order columns must not be null.
+task. So a series is cut into blocks: days, or ranges of ids. Windows run inside a block, and what earlier blocks
+contribute comes from a second window over one pre-aggregated row per block. Blocks follow from the rows' own values,
+so a retried task sees the same ones. Keys and order columns must not be null.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import bin_number, bin_start, floor_time, resolution_lengths
 from barloom.parameters import resolution_seconds
-from barloom.storage import checkpoint_dir
+from barloom.storage import ensure_checkpoint_dir
 
 LAG_CHUNK = 8_192
+ID_BLOCKS_PER_TASK = 8
 
 BROADCAST_ROWS = 500_000
 BROADCAST_ROWS_SETTING = "spark.barloom.joins.broadcastRows"
@@ -39,8 +42,9 @@ def resample(bars: DataFrame, keys: Sequence[str], seconds: Column | int, *extra
         "volume": F.coalesce(F.sum("volume"), F.lit(0)),
         "trades": F.coalesce(F.sum("trades"), F.lit(0)),
     }
+    start = F.window(epoch, f"{seconds} seconds").start if isinstance(seconds, int) else floor_time(epoch, seconds)
     return (
-        bars.groupBy(*keys, floor_time(epoch, seconds).alias("bin_start"))
+        bars.groupBy(*keys, start.alias("bin_start"))
         .agg(*(rule.alias(name) for name, rule in rules.items() if name in bars.columns), *extra)
         .withColumnRenamed("bin_start", "epoch")
     )
@@ -86,33 +90,40 @@ def number_rows(
     return numbered if limit is None else numbered.where(F.col("seq") <= limit)
 
 
+def with_id_blocks(log: DataFrame, id_column: str) -> DataFrame:
+    """Add a ``block`` that rises with a log's id, for work that must follow the order of arrival.
+
+    Ids may be dense, sparse or bunched, so no fixed width would do. Blocks are cut at quantiles instead: each holds
+    about the same share of the log, and a shuffle task gets several.
+    """
+    count = ID_BLOCKS_PER_TASK * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = log.approxQuantile(id_column, [block / count for block in range(1, count)], 0.5 / count)
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    return Bucketizer(splits=splits, inputCol=id_column, outputCol="block").transform(log)
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Sequence[Column], values: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name in ``values``, the last non-null result of its expression on an earlier row, however old.
 
-    ``order`` sorts a series without ties. ``blocks`` are ever finer groupings that rise with that order, such as
-    the day. With more than one, the blocks' own summaries are again handled in blocks.
+    ``order`` sorts a series without ties, and the ``block`` column, such as the day, rises with that order.
     """
-    block_names = [f"_block_{level}_of_{len(blocks)}" for level in range(len(blocks))]
-    blocked = rows.select("*", *(block.alias(name) for block, name in zip(blocks, block_names)))
-    block_key = [*keys, *block_names]
-    earlier_rows = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    found = blocked.withColumns({name: F.last(value, True).over(earlier_rows) for name, value in values.items()})
-    if not blocks:
-        return found
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_block = earlier.partitionBy(*keys, block).orderBy(*order)
+    earlier_blocks = earlier.partitionBy(*keys).orderBy(block)
 
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    carried = {name: f"_carried_{name}" for name in values}
-    block_ends = blocked.groupBy(*block_key).agg(
-        *(F.max_by(value, F.when(value.isNotNull(), place)).alias(carried[name]) for name, value in values.items())
+    openings = (
+        rows.groupBy(*keys, block)
+        .agg(*(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items()))
+        .select(*keys, block, *(F.last(name, True).over(earlier_blocks).alias(f"_opening_{name}") for name in values))
     )
-    coarser = [F.col(name) for name in block_names[:-1]]
-    openings = with_previous(block_ends, keys, block_names[-1:], coarser, {end: F.col(end) for end in carried.values()})
     return (
-        found.join(openings, block_key, "left")
-        .withColumns({name: F.coalesce(name, carried[name]) for name in values})
-        .drop(*block_names, *carried.values())
+        rows.withColumns({name: F.last(value, True).over(earlier_in_block) for name, value in values.items()})
+        .join(openings, [*keys, block], "left")
+        .withColumns({name: F.coalesce(name, f"_opening_{name}") for name in values})
+        .select(*rows.columns, *values)
     )
 
 
@@ -164,7 +175,7 @@ def join_skewed(
     facts are dealt over the salts by their ``salt_by`` column. ``how`` is inner, left, left_semi or left_anti.
     """
     spark = facts.sparkSession
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     summary = summary.checkpoint()
     if summary.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
         return facts.join(F.broadcast(summary), list(on), how)

@@ -26,7 +26,7 @@ from barloom.sources.schemas import (
     TICK_DOUBLES,
     TICKS,
 )
-from barloom.storage import checkpoint_dir, current_rows, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
 
 # A gap is exploded in pieces of this many bins, so that one of years never has to fit into a single array.
 GAP_PIECE = 8_192
@@ -43,7 +43,7 @@ def bars_all_resolutions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, resolutions: Collection[str] = tuple(RESOLUTIONS)
 ) -> DataFrame:
     """Upsert the history at all the given resolutions into ``bars``, in one write, and return that table."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/all-resolutions-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/all-resolutions-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
     resample_to_each(history, ["instrument"], resolutions).write.parquet(load_folder(spark, f"{out_dir}/bars"))
@@ -90,13 +90,15 @@ def forward_fill_bars(spark: SparkSession, data_dir: str, resolution: str = "1Mi
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     seconds = resolution_seconds(resolution)
 
-    bars = resample(history, ["instrument"], seconds).withColumn("bin", bin_number(F.col("epoch"), seconds))
+    # One shuffle by day serves both the resampling and the window that carries prices forward.
+    days = history.withColumn("day", F.to_date("epoch")).repartition("instrument", "day")
+    bars = resample(days, ["instrument", "day"], seconds).withColumn("bin", bin_number(F.col("epoch"), seconds))
     carried = {
         "previous_bin": F.col("bin"),
         "previous_close_bin": F.when(F.col("close").isNotNull(), F.col("bin")),
         **{f"previous_{name}": F.col(name) for name in PRICES},
     }
-    linked = with_previous(bars, ["instrument"], ["bin"], [F.to_date("epoch")], carried)
+    linked = with_previous(bars, ["instrument"], "day", ["bin"], carried)
 
     is_gap = F.col("slot") < F.col("bin")
     close_age = F.when(is_gap | F.col("close").isNull(), F.col("slot") - F.col("previous_close_bin")).otherwise(0)

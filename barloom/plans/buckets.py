@@ -29,7 +29,7 @@ from barloom.sources.schemas import (
     TICK_DOUBLES,
     TICKS,
 )
-from barloom.storage import checkpoint_dir, current_rows, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
 SERIES = ["instrument", "vpin"]
 EXACT_VOLUME = "decimal(38,6)"
@@ -125,7 +125,7 @@ def volume_bar_load(
     A bar is never split: it goes to the bucket in which it starts. The ``vpin_ohlcv`` table begins as a copy of the
     stored buckets, and stored rows never change. Returns all of it, with ``inserted`` true on the added rows.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/bucket-load-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bucket-load-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
     listed_sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
@@ -169,7 +169,7 @@ def volume_bar_load(
 
 def tick_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full buckets of exactly equal volume from the trade tape. A trade is split among the buckets that it overlaps."""
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     ticks = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet").replace(NON_FINITE, None, TICK_DOUBLES)
     sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
 
@@ -293,9 +293,12 @@ def bucket_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
     ticks = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet").replace(NON_FINITE, None, TICK_DOUBLES)
 
+    ends = buckets.groupBy("instrument").agg(F.max("epoch").alias("last_epoch"))
+    needed = join_skewed(ticks, ends, ["instrument"], salt_by="tick_id").where(F.col("ts") <= F.col("last_epoch"))
+
     trade_id = F.when(F.col("price").isNotNull(), F.col("tick_id"))
     quote_id = F.when(F.col("bid").isNotNull() & F.col("ask").isNotNull(), F.col("tick_id"))
-    instants = ticks.groupBy("instrument", F.col("ts").alias("epoch")).agg(
+    instants = needed.groupBy("instrument", F.col("ts").alias("epoch")).agg(
         F.max_by("price", trade_id).alias("tick_price"),
         F.max_by("bid", quote_id).alias("tick_bid"),
         F.max_by("ask", quote_id).alias("tick_ask"),
@@ -311,8 +314,8 @@ def bucket_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Ticks have no vpin and nulls sort first, so a bucket comes after the ticks of its own instant. Ticks are far
     # denser than bars, so the blocks are quarters of an hour.
-    quarter_hour = bin_number(F.col("epoch"), 15 * MINUTE)
-    matched = with_previous(merged, ["instrument"], ["epoch", "vpin"], [quarter_hour], in_force)
+    blocked = merged.withColumn("quarter_hour", bin_number(F.col("epoch"), 15 * MINUTE))
+    matched = with_previous(blocked, ["instrument"], "quarter_hour", ["epoch", "vpin"], in_force)
     return matched.where(F.col("vpin").isNotNull()).select(*BUCKETS_KEY, *in_force)
 
 
@@ -322,7 +325,7 @@ def bucket_mode_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     A run resumes after each series' newest written row and gives what an unbroken one would. Buckets carry no
     quotes, so ``ask``, ``bid`` and ``last`` stay null.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/bucket-modes-{uuid4().hex}"
     buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
     sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")

@@ -21,7 +21,7 @@ from barloom.operators.series import join_skewed, number_rows, resample, resampl
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, resolution_seconds
 from barloom.sources.feed import current_bars
 from barloom.sources.schemas import BAR_DOUBLES, FDIM, FEATURE_KEY, FEED, HISTORY, INSTRUMENTS, NON_FINITE, VALUES
-from barloom.storage import checkpoint_dir, load_folder
+from barloom.storage import ensure_checkpoint_dir, load_folder
 
 COARSE_THRESH = 0.01
 FINE_THRESH = 1e-5
@@ -105,7 +105,7 @@ def min_stationary_order(spark: SparkSession, data_dir: str, min_rows: int = 20)
     The test is the augmented Dickey-Fuller test with one lag. A higher order need not pass where a lower one does,
     so all orders are tested, in one pass.
     """
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     orders = [step / 20 for step in range(21)]
 
@@ -145,7 +145,7 @@ def ffd_forecast_fit(
     The earliest 80% of an instrument's examples train, and the coefficients go to ``close_forecast_models``.
     Returns the errors on both parts, and the test error of simply repeating the newest value.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/close-forecast-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
@@ -239,7 +239,7 @@ def multi_resolution_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All three are sorted into one series by the end of their bin, so no row sees a bin that is still open.
     """
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
     resolution = F.col("resolution")
@@ -250,18 +250,19 @@ def multi_resolution_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         apply_filters(closes, ["instrument", "resolution"], seconds, {"ffd": ("close", weights(thresh=COARSE_THRESH))})
         .dropna()
         .withColumn("ends_at", F.col("epoch") + seconds.cast("interval second"))
+        .withColumn("day", F.to_date("ends_at"))
         .checkpoint()
     )
 
     # Of bins that end together the longer one starts earlier, and so comes first.
     longer = {"ffd_1h": F.when(resolution == "1H", F.col("ffd")), "ffd_4h": F.when(resolution == "4H", F.col("ffd"))}
-    aligned = with_previous(differenced, ["instrument"], ["ends_at", "epoch"], [F.to_date("ends_at")], longer)
+    aligned = with_previous(differenced, ["instrument"], "day", ["ends_at", "epoch"], longer)
     return aligned.where(resolution == "5Min").select("instrument", "epoch", F.col("ffd").alias("ffd_5min"), *longer)
 
 
 def ffd_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of each exchange: its instruments' hourly differenced closes, over their common hours."""
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 

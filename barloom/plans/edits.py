@@ -13,9 +13,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.series import join_skewed, with_previous
+from barloom.operators.series import join_skewed, with_id_blocks, with_previous
 from barloom.sources.schemas import BAR_DOUBLES, EDITS, HISTORY, HISTORY_KEY, INSTRUMENTS, NON_FINITE, VALUES
-from barloom.storage import checkpoint_dir, current_rows, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
 EDITED_HISTORY = f"{HISTORY}, last_edit_id bigint"
 EDIT_OUTCOMES = f"edit_id bigint, op string, {HISTORY}, outcome string, stored_close double"
@@ -26,7 +26,7 @@ def insert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Of several for one new key, the lowest ``edit_id`` goes in. The others are kept in ``refused_inserts``.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/insert-bars-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
@@ -72,7 +72,7 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Incomplete updates, and those for a bar that is not stored, are kept in ``refused_updates``.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/update-bars-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
@@ -109,7 +109,7 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def delete_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the stored bars that the deletes name, and return them, each with the first edit that named it."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/delete-bars-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/delete-bars-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet")
 
@@ -126,7 +126,7 @@ def delete_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def replay_bar_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the whole edit log in order, and return the table with the ``last_edit_id`` that changed each row."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/replay-edits-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-edits-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
@@ -180,8 +180,8 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
     )
 
     # A much edited bar is handled in blocks of ids, so its edits are never sorted in one task.
-    id_blocks = [F.shiftright("edit_id", 40), F.shiftright("edit_id", 16)]
-    sound, faulty = checked.where(F.col("outcome").isNull()), checked.where(F.col("outcome").isNotNull())
+    sound = with_id_blocks(checked.where(F.col("outcome").isNull()), "edit_id")
+    faulty = checked.where(F.col("outcome").isNotNull())
     leaves_present = F.when(op != "update", op == "insert")
     is_present = F.coalesce("left_present", "is_stored", F.lit(False))
     outcome = (
@@ -190,7 +190,7 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
         .otherwise("applied")
     )
     judged = (
-        with_previous(sound, HISTORY_KEY, ["edit_id"], id_blocks, {"left_present": leaves_present})
+        with_previous(sound, HISTORY_KEY, "block", ["edit_id"], {"left_present": leaves_present})
         .withColumn("outcome", outcome)
         .unionByName(faulty, allowMissingColumns=True)
         .select("edit_id", "op", *HISTORY_KEY, *VALUES, "outcome", "stored_close")

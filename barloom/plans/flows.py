@@ -47,7 +47,7 @@ from barloom.sources.schemas import (
     PREMIUM_KEY,
     PRICES,
 )
-from barloom.storage import checkpoint_dir, current_rows, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
 BAR_SERIES = ["instrument", "resolution"]
 
@@ -67,7 +67,7 @@ def run_instruments(
     ``instruments`` are ids, or a DataFrame of them in an ``instrument`` column; by default all run. What could not
     be processed is reported in ``short_series``, ``unlisted_symbols`` and, given ids, ``instruments_without_bars``.
     """
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     from_feed, lookback = parameters.source == FEED_SOURCE, parameters.lookback_minutes
     if from_feed:
         feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
@@ -98,8 +98,10 @@ def run_instruments(
     if from_feed:
         bars.dropna(subset=PRICES).write.parquet(load_folder(spark, f"{out_dir}/bars"))
 
+    # Differences and modes never repeat, so building Parquet dictionaries for them would only cost time.
+    differenced = difference_bars(bars, BAR_SERIES, parameters.seconds, [parameters.fdim], parameters.thresh)
     ffd_load = load_folder(spark, f"{out_dir}/ffd")
-    difference_bars(bars, BAR_SERIES, parameters.seconds, [parameters.fdim], parameters.thresh).write.parquet(ffd_load)
+    differenced.write.option("parquet.enable.dictionary", False).parquet(ffd_load)
     closes = spark.read.schema(FFD).parquet(ffd_load).select(*FEATURE_KEY, "close")
 
     modes = decompose(closes, FEATURE_SERIES, parameters.max_modes, longest=lookback).drop("close")
@@ -124,7 +126,7 @@ def run_pairs(
     neither leg's features, only names that pass the pair rule; pairs that fail it, or lack a leg's bars, are
     reported in ``skipped_pairs``.
     """
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     if pairs is None:
         checked = exact_pairs(catalog).withColumn("verdict", F.lit("valid"))
@@ -171,7 +173,7 @@ def feed_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | None
 
     ``mode_count`` and ``mode_sum`` are the number and sum of a row's modes; the sum rebuilds ``ffd_close``.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/feed-flow-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/feed-flow-{uuid4().hex}"
     parameters = Parameters()
     run_instruments(spark, data_dir, out_dir, parameters)
 
@@ -188,7 +190,7 @@ def feed_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def history_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the main job on all history at five minutes, and read back the differenced rows with their mode totals."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/history-flow-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/history-flow-{uuid4().hex}"
     run_instruments(spark, data_dir, out_dir, Parameters("5Min", HISTORY_SOURCE))
 
     differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FEATURE_KEY)
@@ -207,7 +209,7 @@ def _mode_totals(modes: DataFrame) -> DataFrame:
 
 def pair_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the pair job on the feed at five minutes, and read back each premium with its legs' differenced closes."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/pair-flow-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/pair-flow-{uuid4().hex}"
     parameters = Parameters("5Min")
     run_pairs(spark, data_dir, out_dir, parameters)
 
@@ -239,7 +241,7 @@ def universe_backfill(
     Of ``parameters``, the order, threshold and mode limit apply. Started again under the same ``run`` name, the job
     skips the writes that had finished and does the rest from the same bars. A new backfill needs a new name.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/backfill-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/backfill-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -253,7 +255,7 @@ def universe_backfill(
     seconds = resolution_lengths()[F.col("resolution")]
     differenced = difference_bars(bars, BAR_SERIES, seconds, [parameters.fdim], parameters.thresh)
     ffd_load = load_folder(spark, f"{out_dir}/ffd", run)
-    differenced.write.mode("ignore").parquet(ffd_load)
+    differenced.write.mode("ignore").option("parquet.enable.dictionary", False).parquet(ffd_load)
 
     emd_load = load_folder(spark, f"{out_dir}/emd", run)
     if emd_load not in finished_loads(spark, f"{out_dir}/emd"):
@@ -340,7 +342,7 @@ def scheduled_refresh_restart(spark: SparkSession, data_dir: str, out_dir: str |
 
     The second run stops after its bar write and is then started again, as after a lost application.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/refresh-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/refresh-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     parameters = Parameters(lookback=1_440)

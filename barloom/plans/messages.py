@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import iso_text
 from barloom.operators.series import arrival_batches
 from barloom.sources.schemas import BAR_DOUBLES, FEED, HISTORY, INSTRUMENTS, NON_FINITE, VALUE_FIELDS, VALUES
-from barloom.storage import checkpoint_dir, finished_loads, load_folder
+from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
 
 DOCUMENTS = f"instrument bigint, epoch_text string, {VALUE_FIELDS}"
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -32,7 +32,7 @@ def message_members(values: Sequence[str] = VALUES) -> Column:
 
 def publish_bar_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every stored bar on ``bar_channel``, each instrument's in epoch order, and return the messages."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/bar-messages-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-messages-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
     # The text is made after the sort, so that only the much smaller numbers are shuffled.
@@ -46,7 +46,7 @@ def publish_bulk_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     A day of one-minute bars bounds the size of a message, however long the instrument's history is.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/bulk-messages-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
@@ -72,7 +72,7 @@ def append_bar_documents(spark: SparkSession, data_dir: str, out_dir: str | None
 
     This is an archive, so all versions and repeats stay. The log is appended in ``batches``, in order of arrival.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/bar-documents-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-documents-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 

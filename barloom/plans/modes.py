@@ -31,7 +31,7 @@ from barloom.sources.schemas import (
     NON_FINITE,
     PRICES,
 )
-from barloom.storage import checkpoint_dir, current_rows, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
 
 # Frequency bands by period in seconds, from the lower bound to below the upper.
 BANDS = {"energy_fast": (0, 900), "energy_medium": (900, 14_400), "energy_slow": (14_400, math.inf)}
@@ -55,7 +55,7 @@ def _differenced_closes(history: DataFrame) -> DataFrame:
 
 def emd_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every differenced close with the array of its ``modes``, for instruments that have at least two."""
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
     closes = _differenced_closes(history).select("instrument", "epoch", "close").checkpoint()
@@ -66,7 +66,7 @@ def emd_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emd_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same modes in the 68 columns of the ``emd`` table: values, frequencies, amplitudes and phases."""
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
     closes = _differenced_closes(history).checkpoint()
@@ -75,9 +75,9 @@ def emd_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mode_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which time scales move each instrument: per mode, its variance, its share of all, and its mean period in rows."""
-    modes = emd_modes(spark, data_dir).drop("ffd_close").checkpoint()
+    modes = emd_modes(spark, data_dir).drop("ffd_close").withColumn("day", F.to_date("epoch")).checkpoint()
 
-    linked = with_previous(modes, ["instrument"], ["epoch"], [F.to_date("epoch")], {"previous": F.col("modes")})
+    linked = with_previous(modes, ["instrument"], "day", ["epoch"], {"previous": F.col("modes")})
     per_mode = (
         linked.select("instrument", "previous", F.posexplode("modes").alias("slot", "value"))
         .groupBy("instrument", "slot")
@@ -128,7 +128,7 @@ def upsert_emd(
     The second load replaces whole rows, nulls included, so none of the first one's modes stays behind. Returns, for
     each row of the table, which load wrote it and how many of its columns are filled.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/upsert-emd-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
@@ -164,7 +164,7 @@ def mode_forecast_walk_forward(
     aggregation and one running sum. Stores ``mode_forecast_models`` and ``mode_forecasts``, and returns how well each
     fold did beside forecasting no change.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/mode-forecast-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 

@@ -15,12 +15,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import MINUTE, bin_number, resolution_lengths
+from barloom.functions.clock import MINUTE, bin_number
 from barloom.operators.pairs import FUTURES_SUFFIX, exact_pairs, premiums
 from barloom.operators.series import join_skewed, number_rows, with_lags
 from barloom.parameters import RESOLUTIONS
 from barloom.sources.schemas import BAR_DOUBLES, HISTORY, INSTRUMENTS, NON_FINITE, PAIR, PREMIUM_KEY
-from barloom.storage import checkpoint_dir, load_folder
+from barloom.storage import ensure_checkpoint_dir, load_folder
 
 TRAIN_PERCENT = 80
 SMALLEST_PROBABILITY = 1e-15
@@ -32,7 +32,7 @@ def pair_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     The rule only asks that a future's name starts with the spot's, so it also accepts unrelated markets; this lists
     them. The prefix test becomes an equality: a futures name is cut at each length that some name has.
     """
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
 
@@ -72,15 +72,13 @@ def premium_index(spark: SparkSession, data_dir: str, resolutions: Collection[st
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
-    bars = history.withColumn("resolution", F.explode(F.map_keys(resolution_lengths(resolutions))))
-    return premiums(bars, exact_pairs(catalog)).select(*PREMIUM_KEY, "premium_index")
+    return premiums(history, exact_pairs(catalog), resolutions).select(*PREMIUM_KEY, "premium_index")
 
 
 def _minute_premiums(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Premiums and closes of the minutes where both closes are positive; ``minute`` numbers the clock."""
-    bars = history.replace(NON_FINITE, None, "close").withColumn("resolution", F.lit("1Min"))
     return (
-        premiums(bars, exact_pairs(catalog))
+        premiums(history.replace(NON_FINITE, None, "close"), exact_pairs(catalog), ["1Min"])
         .where((F.col("spot_close") > 0) & (F.col("futures_close") > 0))
         .withColumn("minute", bin_number(F.col("epoch"), MINUTE))
         .drop("resolution")
@@ -203,7 +201,7 @@ def direction_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     saved under ``direction_model``; the saved copy then scores all minutes. Log loss and accuracy on the later 20%
     go to ``direction_scores``. With nothing to train on, no model is saved and every probability is one half.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/direction-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")

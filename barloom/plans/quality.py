@@ -33,7 +33,7 @@ from barloom.sources.schemas import (
     TICKS,
     VALUES,
 )
-from barloom.storage import checkpoint_dir, current_rows, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
 
 
 def key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def bar_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``table=quarantine``. One write fills both, so every bar is in exactly one. Prices may be zero or negative, since
     rates cross zero.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/bar-quarantine-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-quarantine-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 

@@ -15,7 +15,7 @@ from barloom.functions.clock import DAY, HOUR, MINUTE
 from barloom.operators.series import resample
 from barloom.sources.feed import current_bars
 from barloom.sources.schemas import BAR_DOUBLES, EXCHANGES, FEED, HISTORY, INSTRUMENTS, NON_FINITE, PRICES, VALUES
-from barloom.storage import checkpoint_dir, load_folder
+from barloom.storage import ensure_checkpoint_dir, load_folder
 
 REGIME_MEASURES = ["log_return", "log_range"]
 # k-means can settle badly. It is started again, from up to this many seeds, while it leaves more than this share of
@@ -87,7 +87,7 @@ def regime_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Regimes are numbered from the calmest to the widest. The scaling and the centres are stored in ``regime_model``.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/regimes-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
@@ -135,5 +135,6 @@ def regime_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     model_dir = load_folder(spark, f"{out_dir}/regime_model")
     centres.write.parquet(model_dir)
 
+    # The model has one row per regime, so its size is bounded.
     numbering = spark.read.schema("prediction int, regime int").parquet(model_dir)
     return clustered.join(F.broadcast(numbering), "prediction").select(*hours.columns, "regime")

@@ -41,7 +41,7 @@ from barloom.sources.schemas import (
     PRICE_FIELDS,
     VALUES,
 )
-from barloom.storage import checkpoint_dir, current_rows, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
 # The layout that older consumers read, in which the trade count is called number.
 LEGACY_BARS = f"instrument bigint, epoch timestamp_ntz, {PRICE_FIELDS}, volume double, number bigint"
@@ -56,7 +56,7 @@ def upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Returns the whole table. Its ``outcome`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/upsert-bars-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
@@ -89,7 +89,7 @@ def daily_bar_collect(spark: SparkSession, data_dir: str, out_dir: str | None =
     Bars that cannot be stored go to ``skipped_bars``. Returns the written bars, with ``replaced`` true where the table
     already had the key.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/daily-collect-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
@@ -129,7 +129,7 @@ def rollup_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     The result equals a full rebuild. Returns the rebuilt bars, each with the ``old_close`` that it had before.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/rollup-repair-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/rollup-repair-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
@@ -168,7 +168,7 @@ def upsert_ffd(
 
     The order is part of the key, so the others stay as they are. Returns each row's close and the load that wrote it.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/upsert-ffd-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/upsert-ffd-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
@@ -191,7 +191,7 @@ def upsert_premium(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Returns the table, with the load that last wrote each row.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/upsert-premium-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/upsert-premium-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
@@ -202,7 +202,7 @@ def upsert_premium(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     table = f"{out_dir}/premium_index"
     for load_no, minutes in enumerate([history, fetched], start=1):
-        priced = premiums(minutes.withColumn("resolution", F.lit("1Min")), pairs)
+        priced = premiums(minutes, pairs, ["1Min"])
         rows = priced.select(*PREMIUM_KEY, "premium_index", F.lit(load_no).alias("load_no"))
         rows.write.parquet(load_folder(spark, table))
 

@@ -36,7 +36,7 @@ from barloom.sources.schemas import (
     NON_FINITE,
     VALUES,
 )
-from barloom.storage import checkpoint_dir, current_rows, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
 BAR_COLUMNS = [*HISTORY_KEY, *VALUES]
 LINE_KEY = ["file_name", "line_no"]
@@ -71,7 +71,7 @@ def csv_convert(
     Missing numbers become zero, counts are cut to whole numbers, and time zones are dropped, keeping the wall clock.
     Lines that cannot be read, and all lines of a file that lacks a column, go to ``rejected_lines``.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/csv-convert-{uuid4().hex}"
     if csv_dir:
         lines = read_lines(spark, csv_dir).checkpoint()
@@ -134,7 +134,7 @@ def csv_convert(
 
     written = _number_in_file_order(spark.read.schema(f"{HISTORY}, dump string").csv(export_dir), ["dump"])
     dumps = accepted.select("file_name").distinct().withColumn("dump", dump)
-    return written.join(dumps, "dump").select("file_name", "seq", *BAR_COLUMNS)
+    return join_skewed(written, dumps, ["dump"], salt_by="seq").select("file_name", "seq", *BAR_COLUMNS)
 
 
 def csv_missing_counts(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
@@ -157,7 +157,7 @@ def csv_missing_counts(spark: SparkSession, data_dir: str, csv_dir: str | None =
         .select(*LINE_KEY, "line")
     )
     per_file = missing.groupBy("file_name").agg(F.count("*").alias("missing_in_file"))
-    return missing.join(per_file, "file_name")
+    return join_skewed(missing, per_file, ["file_name"], salt_by="line_no")
 
 
 def csv_bulk_load(
@@ -169,7 +169,7 @@ def csv_bulk_load(
     is neither stored nor on any other line. The others' ``faulty_lines`` are kept with the reason. All files are
     added in one write. Started again under the same ``run`` name, a load adds nothing twice and reports the same.
     """
-    shared_dir = checkpoint_dir(spark)
+    shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/csv-load-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
@@ -256,7 +256,7 @@ def bar_dump_export(
 
     The upstream store opens a series with a placeholder bar, which ``drop_earliest`` leaves out.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/bar-export-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-export-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -281,7 +281,7 @@ def bar_dump_export(
 
 def bucket_dump_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each series of volume buckets, with zeros for missing values. Counts keep their fractions."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/bucket-export-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bucket-export-{uuid4().hex}"
     buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
 
     folders = ["of_instrument", "of_vpin"]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR, MINUTE
-from barloom.operators.series import join_skewed
+from barloom.operators.series import join_skewed, with_id_blocks
 from barloom.parameters import DEFAULT_LOOKBACK, Parameters
 from barloom.sources.schemas import BAR_DOUBLES, FEED, NON_FINITE, VALUES
 
@@ -58,7 +58,7 @@ def newest_current_bars(messages: DataFrame, keys: Sequence[str], limit: Column
 def feed_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every bar in the log, and how many ``versions`` of it were sent."""
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    return current_bars(feed, ["symbol"], F.count_distinct("msg_id").alias("versions"))
+    return current_bars(feed.drop("received_at").distinct(), ["symbol"], F.count("*").alias("versions"))
 
 
 def lookback_bars(
@@ -81,19 +81,13 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
 
-    # The running maximum is taken over eras of ids, the blocks of an era and the messages of a block. However the
-    # ids are spread, each of these windows is bounded.
-    blocked = feed.withColumns({"era": F.shiftright("msg_id", 40), "block": F.shiftright("msg_id", 16)})
+    # The running maximum is taken within blocks of ids, starting from that of the symbol's earlier blocks.
+    blocked = with_id_blocks(feed, "msg_id")
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocked.groupBy("symbol", "era", "block").agg(F.max("epoch").alias("newest"))
-    eras = (
-        blocks.groupBy("symbol", "era")
-        .agg(F.max("newest").alias("newest"))
-        .select("symbol", "era", F.max("newest").over(earlier.partitionBy("symbol").orderBy("era")).alias("before_era"))
-    )
-    in_era = F.max("newest").over(earlier.partitionBy("symbol", "era").orderBy("block"))
-    openings = blocks.join(eras, ["symbol", "era"]).select(
-        "symbol", "block", F.greatest("before_era", in_era).alias("before_block")
+    openings = (
+        blocked.groupBy("symbol", "block")
+        .agg(F.max("epoch").alias("newest"))
+        .withColumn("before_block", F.max("newest").over(earlier.partitionBy("symbol").orderBy("block")))
     )
     in_block = F.max("epoch").over(earlier.partitionBy("symbol", "block").orderBy("msg_id"))
     messages = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 LOAD_NAME = re.compile(r"load=(?P<number>\d{10})(-(?P<run>[\w-]+)|(?P<snapshot>_snapshot_\w+))")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 
     Only a local session may leave the setting out: a temporary folder would be lost with its machine.
@@ -71,9 +71,11 @@ def current_rows(spark: SparkSession, table: str, schema: str, key: list[str]) -
     rows = reader.parquet(loads[0])
     if len(loads) > 1:
         # The first load is most of the table, so it is not ranked. While changes are few it is not shuffled either.
-        changes = reader.parquet(*loads[1:])
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("load")))
-        newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
+        changes = newest = reader.parquet(*loads[1:])
+        if len(loads) > 2:
+            # Spark sorts fastest by a first column that seldom repeats, and keys end with their finest one.
+            next_load = F.lead("load").over(Window.partitionBy(*reversed(key)).orderBy("load"))
+            newest = changes.withColumn("next_load", next_load).where(F.col("next_load").isNull()).drop("next_load")
         rows = newest.unionByName(rows.join(changes, key, "left_anti"))
     return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted", "load")
 

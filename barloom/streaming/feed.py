@@ -43,7 +43,7 @@ from barloom.sources.schemas import (
     PRICES,
     VALUE_FIELDS,
 )
-from barloom.storage import checkpoint_dir, current_rows, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
 SYMBOL_KEY = ["symbol", "epoch"]
 SYMBOL_FIELDS = "symbol string, epoch timestamp_ntz"
@@ -86,7 +86,7 @@ def keep_current_bars(messages: DataFrame, catalog: DataFrame, out_dir: str) ->
 
 def stream_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``keep_current_bars``, and return the table that it ends with."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-bars-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-bars-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -125,7 +125,7 @@ def keep_resampled_bars(
 
 def stream_resample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``keep_resampled_bars``, and return the bars that it ends with."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-resample-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-resample-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
 
     for delivery in arrival_batches(feed, "msg_id"):
@@ -197,7 +197,7 @@ def repair_served_bars(spark: SparkSession, out_dir: str, seconds: int = 5 * MIN
 
 def stream_late_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``keep_served_bars``, repair the result, and return it."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-late-repair-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-late-repair-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
 
     for delivery in arrival_batches(feed, "msg_id"):
@@ -256,7 +256,7 @@ def keep_differenced_closes(
 
 def stream_ffd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``keep_differenced_closes``, and return the table that it ends with."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-ffd-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-ffd-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
 
     for delivery in arrival_batches(feed, "msg_id"):
@@ -301,7 +301,7 @@ def keep_premiums(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Data
 
 def stream_premium(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``keep_premiums``, and return the table that it ends with."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-premium-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-premium-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -351,7 +351,7 @@ def keep_modes(
 
 def stream_mode_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``keep_modes``, and return the table that it ends with."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-modes-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-modes-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 

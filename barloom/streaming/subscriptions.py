@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.functions.clock import iso_text
-from barloom.operators.series import arrival_batches, with_previous
+from barloom.operators.series import arrival_batches, with_id_blocks, with_previous
 from barloom.plans.edits import apply_edits
 from barloom.plans.messages import KEEP_NULLS, message_members
 from barloom.sources.schemas import BAR_DOUBLES, EDITS, FEED, HISTORY, HISTORY_KEY, INSTRUMENTS, NON_FINITE
-from barloom.storage import checkpoint_dir, finished_loads, load_folder
+from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
 
 RELAYED = "msg_id bigint, instrument bigint, channel string, epoch_text string, payload string"
 NOTIFICATIONS = "edit_id bigint, op string, instrument bigint, epoch timestamp_ntz, old_close double, new_close double"
@@ -35,7 +35,7 @@ def relay_messages(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Dat
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        unsent = batch.dropDuplicates(["msg_id"])
+        unsent = batch.drop("received_at").distinct()
         if finished_loads(spark, table):
             first_id, last_id = batch.agg(F.min("msg_id"), F.max("msg_id")).first()
             sent = spark.read.schema(RELAYED).parquet(*finished_loads(spark, table))
@@ -55,7 +55,7 @@ def relay_messages(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Dat
 
 def stream_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``relay_messages``, and return everything that was published."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-relay-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-relay-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -78,11 +78,9 @@ def notify_of_edits(
     def apply_and_notify(batch: DataFrame, _batch_id: int) -> None:
         run, outcomes = apply_edits(batch, catalog, out_dir)
         op = F.col("op")
-        applied = outcomes.where(F.col("outcome") == "applied").withColumn(
-            "new_close", F.when(op != "delete", F.col("close"))
-        )
-        id_blocks = [F.shiftright("edit_id", 40), F.shiftright("edit_id", 16)]
-        linked = with_previous(applied, HISTORY_KEY, ["edit_id"], id_blocks, {"edited_close": F.col("new_close")})
+        applied = with_id_blocks(outcomes.where(F.col("outcome") == "applied"), "edit_id")
+        applied = applied.withColumn("new_close", F.when(op != "delete", F.col("close")))
+        linked = with_previous(applied, HISTORY_KEY, "block", ["edit_id"], {"edited_close": F.col("new_close")})
         old_close = F.when(op != "insert", F.coalesce("edited_close", "stored_close"))
         subscriber(linked.select("edit_id", "op", *HISTORY_KEY, old_close.alias("old_close"), "new_close"), run)
 
@@ -92,7 +90,7 @@ def notify_of_edits(
 
 def stream_edit_subscription(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the edit log onto a copy of the history, with a subscriber that stores its ``notifications``."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-edits-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-edits-{uuid4().hex}"
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     log = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")

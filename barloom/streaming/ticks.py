@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.functions.clock import MINUTE, floor_time
-from barloom.operators.series import arrival_batches, in_touched_bins, join_skewed
+from barloom.operators.series import arrival_batches, in_touched_bins, join_skewed, with_id_blocks
 from barloom.plans.buckets import EXACT_VOLUME, SERIES, bucket_thresholds, whole_buckets
 from barloom.sources.schemas import (
     BUCKET_SIZES,
@@ -28,14 +28,17 @@ from barloom.sources.schemas import (
     PRICES,
     TICK_DOUBLES,
     TICKS,
+    VALUE_FIELDS,
     VALUES,
 )
-from barloom.storage import checkpoint_dir, current_rows, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
+BUCKET_KEY = [*SERIES, "bucket_no"]
+BUCKET_FIELDS = "instrument bigint, vpin bigint, bucket_no bigint, epoch timestamp_ntz"
+CLOSED_BUCKETS = f"{BUCKET_FIELDS}, {VALUE_FIELDS}"
 # ``traded`` is the instrument's volume up to and including the bucket's last ``tick_id``.
-LIVE_BUCKETS = (
-    f"instrument bigint, vpin bigint, bucket_no bigint, epoch timestamp_ntz, {PRICE_FIELDS}, volume {EXACT_VOLUME}, "
-    f"trades bigint, traded {EXACT_VOLUME}, tick_id bigint, just_closed boolean"
+NEWEST_BUCKETS = (
+    f"{BUCKET_FIELDS}, {PRICE_FIELDS}, volume {EXACT_VOLUME}, trades bigint, traded {EXACT_VOLUME}, tick_id bigint"
 )
 
 
@@ -83,7 +86,7 @@ def keep_tick_bars(ticks: DataFrame, out_dir: str) -> DataStreamWriter:
 
 def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored tape through ``keep_tick_bars``, and return the bars that it ends with."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-tick-bars-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-tick-bars-{uuid4().hex}"
     tape = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet")
 
     for delivery in arrival_batches(tape, "tick_id"):
@@ -125,7 +128,7 @@ def stream_watermarked_tick_bars(spark: SparkSession, data_dir: str, out_dir: st
 
     The watermark trails by as much as any delivery reaches back behind those before it, so no tick is lost.
     """
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-watermarked-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-watermarked-{uuid4().hex}"
     deliveries = arrival_batches(spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet"), "tick_id")
 
     lateness, newest_so_far = 0, None
@@ -143,22 +146,22 @@ def stream_watermarked_tick_bars(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame | Mapping[int, float], out_dir: str) -> DataStreamWriter:
-    """Close buckets of whole trades into ``live_buckets``, for a tape that arrives in ``tick_id`` order.
+    """Close buckets of whole trades into ``closed_buckets``, for a tape that arrives in ``tick_id`` order.
 
-    Each batch is one load: the buckets that it ``just_closed``, and every series' newest bucket for the next batch to
-    go on from. A stateful operator would instead pass all of a busy instrument's trades through one task.
+    A batch then writes every series' newest bucket to ``newest_buckets``, whose last load the next batch goes on
+    from. A stateful operator would instead pass all of a busy instrument's trades through one task.
     """
-    spark, table, thresholds = ticks.sparkSession, f"{out_dir}/live_buckets", bucket_thresholds(sizes)
+    spark, state_table, thresholds = ticks.sparkSession, f"{out_dir}/newest_buckets", bucket_thresholds(sizes)
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        previous = spark.read.schema(LIVE_BUCKETS).parquet(*finished_loads(spark, table)[-1:])
-        progress = previous.groupBy("instrument").agg(
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        carried = spark.read.schema(NEWEST_BUCKETS).parquet(*finished_loads(spark, state_table)[-1:])
+        progress = carried.groupBy("instrument").agg(
             F.max("tick_id").alias("last_seen"), F.max("traded").alias("traded_before")
         )
         trades = (
-            join_skewed(batch.dropDuplicates(["tick_id"]), progress, ["instrument"], "left", salt_by="tick_id")
+            join_skewed(with_id_blocks(batch, "tick_id").distinct(), progress, ["instrument"], "left", "tick_id")
             .where(F.col("last_seen").isNull() | (F.col("tick_id") > F.col("last_seen")))
-            .withColumns({"volume": F.col("qty").cast(EXACT_VOLUME), "block": F.shiftright("tick_id", 16)})
+            .withColumn("volume", F.col("qty").cast(EXACT_VOLUME))
         )
 
         # The running volume is summed within blocks of ids, starting from the total of the blocks before.
@@ -169,25 +172,19 @@ def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame | Mapping[int, float]
             .select("instrument", "block", F.sum("volume").over(earlier_blocks).alias("before_block"))
         )
         in_block = F.sum("volume").over(Window.partitionBy("instrument", "block").orderBy("tick_id"))
-        traded, threshold = F.col("traded"), F.col("threshold")
-        as_buckets = (
+
+        # Each trade becomes a bucket of its own, once per size, and so merges with the carried buckets as they are.
+        single_trades = (
             trades.join(offsets, ["instrument", "block"])
             .withColumn("traded", F.zeroifnull("traded_before") + F.zeroifnull("before_block") + in_block)
             .select("*", F.explode(thresholds).alias("vpin", "threshold"))
-            .withColumn("bucket_no", whole_buckets(traded - F.col("volume"), threshold))
-            .withColumn("just_closed", whole_buckets(traded, threshold) > F.col("bucket_no"))
+            .withColumn("bucket_no", whole_buckets(F.col("traded") - F.col("volume"), F.col("threshold")))
             .withColumns({"epoch": F.col("ts"), "trades": F.lit(1), **dict.fromkeys(PRICES, F.col("price"))})
-            .select(*previous.columns)
-        )
-
-        carried = (
-            previous.groupBy(*SERIES)
-            .agg(*(F.max_by(name, "bucket_no").alias(name) for name in previous.columns if name not in SERIES))
-            .withColumn("just_closed", F.lit(False))
+            .select(*carried.columns)
         )
         buckets = (
-            as_buckets.unionByName(carried)
-            .groupBy(*SERIES, "bucket_no")
+            carried.unionByName(single_trades)
+            .groupBy(*BUCKET_KEY)
             .agg(
                 F.max("epoch").alias("epoch"),
                 F.min_by("open", "tick_id").alias("open"),
@@ -198,23 +195,31 @@ def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame | Mapping[int, float]
                 F.sum("trades").alias("trades"),
                 F.max("traded").alias("traded"),
                 F.max("tick_id").alias("tick_id"),
-                F.bool_or("just_closed").alias("just_closed"),
             )
+            .checkpoint()
         )
-        buckets.write.parquet(load_folder(spark, table))
+
+        is_closed = F.col("traded") >= (F.col("bucket_no") + 1) * thresholds[F.col("vpin")]
+        closed = buckets.where(is_closed).withColumn("volume", F.col("volume").cast("double"))
+        closed.select(*BUCKET_KEY, "epoch", *VALUES).write.parquet(load_folder(spark, f"{out_dir}/closed_buckets"))
+
+        newest = buckets.groupBy(*SERIES).agg(
+            *(F.max_by(name, "bucket_no").alias(name) for name in buckets.columns if name not in SERIES)
+        )
+        newest.write.parquet(load_folder(spark, state_table))
 
     return (
         ticks.replace(NON_FINITE, None, TICK_DOUBLES)
         .where(F.col("price").isNotNull() & (F.col("qty") > 0))
         .select("tick_id", "instrument", "ts", "price", "qty")
-        .writeStream.foreachBatch(append)
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", f"{out_dir}/progress/live_buckets")
     )
 
 
 def stream_volume_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored tape through ``keep_volume_buckets``, and return all the buckets that closed."""
-    out_dir = out_dir or f"{checkpoint_dir(spark)}/stream-buckets-{uuid4().hex}"
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-buckets-{uuid4().hex}"
     tape = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet")
     sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
 
@@ -222,7 +227,4 @@ def stream_volume_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
         delivery.write.mode("append").parquet(f"{out_dir}/tick_inbox")
         ticks = spark.readStream.schema(TICKS).parquet(f"{out_dir}/tick_inbox")
         keep_volume_buckets(ticks, sizes, out_dir).trigger(availableNow=True).start().awaitTermination()
-
-    buckets = spark.read.schema(LIVE_BUCKETS).parquet(*finished_loads(spark, f"{out_dir}/live_buckets"))
-    closed = buckets.where(F.col("just_closed")).withColumn("volume", F.col("volume").cast("double"))
-    return closed.select(*SERIES, "bucket_no", "epoch", *VALUES)
+    return current_rows(spark, f"{out_dir}/closed_buckets", CLOSED_BUCKETS, BUCKET_KEY)

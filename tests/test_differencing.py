@@ -54,7 +54,7 @@ def test_small_chunks_equal_one_convolution_over_the_whole_calendar(spark):
 
     keys = {"key": 1, "epoch": [minute(int(place)) for place in places]}
     bars = spark.createDataFrame(series.assign(**keys), "close double, volume double, key int, epoch timestamp_ntz")
-    found = apply_filters(bars, ["key"], MINUTE, {name: (name, taps) for name in series}, chunk_size=1)
+    found = apply_filters(bars, ["key"], MINUTE, {name: (name, taps) for name in series}, chunk_bins=1)
     assert_same_rows(found.select(*bars.columns), expected.where(series.notna()).assign(**keys))
 
 

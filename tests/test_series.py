@@ -16,18 +16,13 @@ from barloom.operators.series import (
     in_touched_bins,
     join_skewed,
     number_rows,
+    with_id_blocks,
     with_lags,
     with_previous,
 )
 from barloom.plans import bars, buckets, plain_sql
 from tests.support import assert_same_rows, minute, sql_rows, write_market
 
-ORDERS = {
-    "days": lambda: (["epoch", "id"], [F.to_date("epoch")]),
-    "days_and_hours": lambda: (["epoch", "id"], [F.to_date("epoch"), bin_number(F.col("epoch"), HOUR)]),
-    "ids": lambda: (["id"], [F.shiftright("id", 40), F.shiftright("id", 16)]),
-}
-
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -47,13 +42,20 @@ def largest_task_share(frame) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize("name", ORDERS)
-def test_previous_values_equal_a_whole_series_window(rows, name):
-    order, blocks = ORDERS[name]()
+@pytest.mark.parametrize("block, order", [("day", ["epoch", "id"]), ("hour", ["epoch", "id"]), ("block", ["id"])])
+def test_previous_values_equal_a_whole_series_window(rows, block, order):
+    rows = with_id_blocks(rows, "id").withColumns({"day": F.to_date("epoch"), "hour": bin_number(F.col("epoch"), HOUR)})
     values = {"previous_value": F.col("value"), "previous_id": F.col("id")}
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: F.last(value, True).over(earlier) for name, value in values.items()})
-    assert_same_rows(with_previous(rows, ["key"], order, blocks, values), expected)
+    assert_same_rows(with_previous(rows, ["key"], block, order, values), expected)
+
+
+@pytest.mark.parametrize("step, leap", [(1, 0), (10**9, 0), (1, 2**50)], ids=["dense", "sparse", "bunched"])
+def test_id_blocks_are_few_and_even_however_the_ids_are_spread(spark, step, leap):
+    log = spark.range(20_000).select((F.col("id") * step + F.col("id") % 2 * leap).alias("id"))
+    sizes = with_id_blocks(log, "id").toPandas()["block"].value_counts()
+    assert len(sizes) <= 64 and sizes.max() < 20_000 / 25
 
 
 @pytest.mark.parametrize("newest_first, limit", [(False, None), (False, 37), (True, 37)])
@@ -73,7 +75,7 @@ def test_one_busy_series_is_spread_over_all_tasks(spark, configure):
     # The key is the same on every row, but Spark must not be able to tell.
     busy = spark.range(40_000).select(epoch.alias("epoch"), F.length(epoch.cast("string")).alias("key"))
     summary = spark.range(30).select(F.col("id").cast("int").alias("key"), F.col("id").alias("label"))
-    carried = with_previous(busy, ["key"], ["epoch"], [F.to_date("epoch")], {"before": F.col("epoch")})
+    carried = with_previous(busy.withColumn("day", F.to_date("epoch")), ["key"], "day", ["epoch"], {"was": busy.epoch})
     for result in (number_rows(busy, ["key"]), carried, join_skewed(busy, summary, ["key"])):
         assert largest_task_share(result) < 0.25
 

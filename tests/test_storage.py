@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.plans import upserts
 from barloom.sources.schemas import PREMIUM, PREMIUM_KEY
-from barloom.storage import checkpoint_dir, compact, current_rows, finished_loads, load_folder
+from barloom.storage import compact, current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 from tests.support import minute
 
 LABELS = "id bigint, label string"
@@ -49,7 +49,7 @@ def content(rows) -> dict:
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
-    """A stand-in for a session, with just what ``checkpoint_dir`` asks of one."""
+    """A stand-in for a session, with just what ``ensure_checkpoint_dir`` asks of one."""
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -57,16 +57,17 @@ def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
 
 def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
     cluster = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert checkpoint_dir(cluster) == "hdfs:///shared" and cluster.sparkContext.getCheckpointDir() == "hdfs:///shared/"
+    assert ensure_checkpoint_dir(cluster) == "hdfs:///shared"
+    assert cluster.sparkContext.getCheckpointDir() == "hdfs:///shared/"
     local = session_on("local[2]", {})
-    assert checkpoint_dir(local) == checkpoint_dir(local)
+    assert ensure_checkpoint_dir(local) == ensure_checkpoint_dir(local)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_dir(session_on("yarn", {}))
+        ensure_checkpoint_dir(session_on("yarn", {}))
 
 
 def test_checkpoints_lie_in_the_configured_folder(spark):
-    assert checkpoint_dir(spark) == spark.conf.get("spark.checkpoint.dir")
-    assert checkpoint_dir(spark) in spark.sparkContext.getCheckpointDir()
+    assert ensure_checkpoint_dir(spark) == spark.conf.get("spark.checkpoint.dir")
+    assert ensure_checkpoint_dir(spark) in spark.sparkContext.getCheckpointDir()
 
 
 def test_a_table_is_empty_until_written(read):
