@@ -20,7 +20,9 @@ from barloom.parameters import resolution_seconds
 from barloom.storage import ensure_checkpoint_dir
 
 LAG_CHUNK = 8_192
-ID_BLOCKS_PER_TASK = 8
+
+# The quantile sketch grows with the number of blocks, so beyond this many the blocks get larger instead.
+ID_BLOCKS_PER_TASK, MAX_ID_BLOCKS = 8, 20_000
 
 BROADCAST_ROWS = 500_000
 BROADCAST_ROWS_SETTING = "spark.barloom.joins.broadcastRows"
@@ -96,7 +98,8 @@ def with_id_blocks(log: DataFrame, id_column: str) -> DataFrame:
     Ids may be dense, sparse or bunched, so no fixed width would do. Blocks are cut at quantiles instead: each holds
     about the same share of the log, and a shuffle task gets several.
     """
-    count = ID_BLOCKS_PER_TASK * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(tasks * ID_BLOCKS_PER_TASK, MAX_ID_BLOCKS)
     cuts = log.approxQuantile(id_column, [block / count for block in range(1, count)], 0.5 / count)
     splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
     return Bucketizer(splits=splits, inputCol=id_column, outputCol="block").transform(log)
