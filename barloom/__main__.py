@@ -8,13 +8,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
 from barloom.plans.flows import refresh, run_instruments, run_pairs, universe_backfill
 from barloom.plans.requests import request_batch_run
 from barloom.sources.csv_files import csv_bulk_load, csv_convert
-from barloom.sources.schemas import FEED, INSTRUMENTS, PAIR_FIELDS
+from barloom.sources.schemas import BUCKET_SIZES, FEED, INSTRUMENTS, PAIR_FIELDS, TICKS
 from barloom.storage import compact
+from barloom.streaming import feed as feed_streams
+from barloom.streaming import ticks as tick_streams
+from barloom.streaming.subscriptions import relay_messages
+
+FEED_STREAMS = ["bars", "resampled", "served", "differenced", "premiums", "modes", "relay"]
+TICK_STREAMS = ["tick-bars", "buckets"]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,6 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = csv_convert(spark, options.data, options.out, options.csv).groupBy("file_name").count()
         case "load":
             result = csv_bulk_load(spark, options.data, options.out, options.csv, options.run)
+        case "stream":
+            trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+            chosen_stream(spark, options).trigger(**trigger).start().awaitTermination()
         case "compact":
             print(*compact(spark, options.table, options.key), sep="\n")
         case "job":
@@ -60,6 +70,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def chosen_stream(spark: SparkSession, options: argparse.Namespace) -> DataStreamWriter:
+    """The stream that the options name, over the Parquet files that arrive in their inbox."""
+    log = spark.readStream.schema(TICKS if options.stream in TICK_STREAMS else FEED).parquet(options.inbox)
+    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
+    match options.stream:
+        case "bars":
+            return feed_streams.keep_current_bars(log, catalog, options.out)
+        case "resampled":
+            return feed_streams.keep_resampled_bars(log, options.out)
+        case "served":
+            return feed_streams.keep_served_bars(log, options.out)
+        case "differenced":
+            return feed_streams.keep_differenced_closes(log, options.out)
+        case "premiums":
+            return feed_streams.keep_premiums(log, catalog, options.out)
+        case "modes":
+            return feed_streams.keep_modes(log, catalog, options.out)
+        case "relay":
+            return relay_messages(log, catalog, options.out)
+        case "tick-bars":
+            return tick_streams.keep_tick_bars(log, options.out)
+        case _:
+            sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{options.data}/vpin_sizes.parquet")
+            return tick_streams.keep_volume_buckets(log, sizes, options.out)
+
+
 def named_job(name: str) -> Callable[..., DataFrame]:
     """The library function with a dotted name such as ``plans.quality.gap_report``."""
     module, _, function = name.rpartition(".")
@@ -107,6 +143,11 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     load.add_argument("run", help="a name; give it again to finish a stopped load")
     load.add_argument("--csv", help="folder of the files; by default the table load_lines is read")
 
+    stream = commands.add_parser("stream", parents=[folders], help="keep a table current from the feed or the tape")
+    stream.add_argument("stream", choices=FEED_STREAMS + TICK_STREAMS)
+    stream.add_argument("inbox", help="folder in which the log's Parquet files arrive")
+    stream.add_argument("--every", help="such as '1 minute'; by default the stream catches up and then stops")
+
     snapshot = commands.add_parser("compact", help="merge a table's loads, and list the folders that this supersedes")
     snapshot.add_argument("table", help="the table's folder")
     snapshot.add_argument("key", nargs="+", help="its key columns")

@@ -1,8 +1,8 @@
 """Wall-clock arithmetic on ``timestamp_ntz`` columns.
 
 Spark's ``date_trunc``, ``date_format`` and ``unix_timestamp`` pass such values through the session's time
-zone, which moves those that fall into a daylight-saving gap. Nothing here depends on that zone. Unlike
-``F.window``, the bin length may differ from row to row.
+zone, which moves those that fall into a daylight-saving gap. Nothing here depends on that zone. Neither does
+``F.window``, which is faster; these expressions serve where a bin's number is needed or its length varies by row.
 """
 
 from __future__ import annotations

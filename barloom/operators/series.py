@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import bin_number, bin_start, floor_time, resolution_lengths
+from barloom.functions.clock import floor_time, resolution_lengths
 from barloom.parameters import resolution_seconds
 from barloom.storage import ensure_checkpoint_dir
 
@@ -155,9 +156,9 @@ def in_touched_bins(
 
     The changes' overall time span is applied as a filter first, so that Parquet skips the row groups outside it.
     """
-    own_bin = bin_number(F.col(time), seconds)
-    span_start = changes.agg(bin_start(F.min(own_bin), seconds)).scalar()
-    span_end = changes.agg(bin_start(F.max(own_bin) + 1, seconds)).scalar()
+    own_bin = F.window(time, f"{seconds} seconds").start
+    span_start = changes.agg(floor_time(F.min(time), seconds)).scalar()
+    span_end = changes.agg(floor_time(F.max(time), seconds) + timedelta(seconds=seconds)).scalar()
     touched = changes.select(*keys, own_bin.alias("_bin")).distinct()
     return (
         stored.where((F.col(time) >= span_start) & (F.col(time) < span_end))

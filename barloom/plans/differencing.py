@@ -160,7 +160,7 @@ def ffd_forecast_fit(
         number_rows(lagged, ["instrument"])
         .where(F.col("series_rows") >= min_examples)
         .withColumn("is_test", F.col("seq") * 100 > F.col("series_rows") * TRAIN_PERCENT)
-        .select("instrument", "is_test", "y", *FORECAST_INPUTS)
+        .select("instrument", "seq", "is_test", "y", *FORECAST_INPUTS)
         .checkpoint()
     )
 
@@ -173,7 +173,7 @@ def ffd_forecast_fit(
     forecast = F.col("intercept") + sum(F.col(name) * F.col(f"{name}_weight") for name in FORECAST_INPUTS)
     squared_error, naive_squared_error = (F.col("y") - forecast) ** 2, (F.col("y") - F.col("y_1")) ** 2
     return (
-        join_skewed(examples, models, ["instrument"], salt_by="y")
+        join_skewed(examples, models, ["instrument"], salt_by="seq")
         .groupBy("instrument")
         .agg(
             F.count_if(~is_test).alias("train_rows"),

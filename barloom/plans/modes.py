@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from barloom.functions.clock import HOUR, MINUTE, bin_number, floor_time
+from barloom.functions.clock import HOUR, MINUTE, bin_number
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import decompose, trailing_modes
 from barloom.operators.series import number_rows, resample, with_lags, with_previous
@@ -187,7 +187,7 @@ def mode_forecast_walk_forward(
         .select(
             "instrument",
             "epoch",
-            floor_time(F.col("epoch"), fold_seconds).alias("fold"),
+            F.window("epoch", f"{fold_seconds} seconds").start.alias("fold"),
             (F.col("level") - F.col("level_1")).alias("actual"),
             *(F.col(f"{name}_1").alias(name) for name in FEATURES),
         )

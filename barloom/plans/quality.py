@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import DAY, MINUTE, bin_number, bin_start, floor_time
+from barloom.functions.clock import DAY, MINUTE, bin_number, bin_start
 from barloom.parameters import RESOLUTIONS
 from barloom.sources.feed import current_bars
 from barloom.sources.schemas import (
@@ -170,7 +170,7 @@ def bar_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     listed = catalog.select(F.col("name").alias("symbol"), F.lit(True).alias("is_listed")).distinct()
     faults = {
         "unlisted": F.col("is_listed").isNull(),
-        "off_minute": F.col("epoch") != floor_time(F.col("epoch"), MINUTE),
+        "off_minute": F.col("epoch") != F.window("epoch", "1 minute").start,
         "incomplete": reduce(or_, (F.col(name).isNull() for name in VALUES)),
         "bad_range": (F.col("high") < F.greatest("low", "open", "close")) | (F.col("low") > F.least("open", "close")),
         "negative_size": (F.col("volume") < 0) | (F.col("trades") < 0),

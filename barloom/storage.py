@@ -39,6 +39,8 @@ def load_folder(spark: SparkSession, table: str, run: str | None = None) -> str:
     If the named ``run`` has already finished a load, that load's folder comes back instead. Writing to it with
     ``mode("ignore")`` is how a restarted run skips what it had done.
     """
+    # Some clusters turn the marker off, and a load without one would never be read.
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if run is not None:
         if not re.fullmatch(r"[\w-]+", run, re.ASCII):
             raise ValueError(f"a run's name may hold only letters, digits, '-' and '_', not {run!r}")

@@ -6,6 +6,7 @@ batches, and the stream stops after each one and resumes from its saved progress
 
 A bar may be corrected days later and nothing is dropped for being late, so no watermark could bound a state store.
 The versions that have arrived are kept in a table instead, and a micro-batch reads only the part that it touches.
+The key of such a ``*_versions`` table is its epoch, its series and ``msg_id``; compact it by that now and then.
 Every write is an upsert, so a batch that Spark hands over again after a failure changes nothing.
 """
 
@@ -288,7 +289,7 @@ def keep_premiums(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Data
         futures = F.max_by("close", F.when(~is_spot & has_close, F.col("epoch")))
         repriced = (
             current_bars(in_touched_bins(versions, arrived, PAIR, MINUTE), [*PAIR, "instrument"])
-            .groupBy(*PAIR, floor_time(F.col("epoch"), MINUTE).alias("minute"))
+            .groupBy(*PAIR, F.window("epoch", "1 minute").start.alias("minute"))
             .agg((F.try_divide(futures - spot, spot) * 100).alias("premium_index"))
             .withColumnRenamed("minute", "epoch")
             .withColumn("deleted", F.col("premium_index").isNull())

@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from barloom.__main__ import main
-from barloom.storage import finished_loads
-from tests.support import latest_load
+from barloom.operators.series import arrival_batches
+from barloom.storage import current_rows, finished_loads
+from barloom.streaming.feed import RESAMPLED_BARS
+from barloom.streaming.plain_sql import STREAM_RESAMPLE
+from tests.support import assert_same_rows, latest_load, sql_rows
 
 
 def test_pairs_and_parameters_reach_the_pair_job(spark, odd_folder, out_dir):
@@ -31,3 +34,15 @@ def test_compaction_lists_the_folders_that_it_supersedes(spark, odd_folder, out_
     capsys.readouterr()
     main(f"compact {out_dir}/ohlcvt instrument epoch".split())
     assert capsys.readouterr().out.split() == loads and len(finished_loads(spark, f"{out_dir}/ohlcvt")) == 1
+
+
+def test_a_stream_goes_on_after_its_tables_were_compacted(spark, feed, odd_folder, out_dir, tmp_path):
+    for delivery in arrival_batches(feed, "msg_id"):
+        main(f"compact {out_dir}/resampled_bar_versions epoch symbol msg_id".split())
+        main(f"compact {out_dir}/resampled_bars symbol resolution epoch".split())
+        delivery.write.mode("append").parquet(f"{tmp_path}/inbox")
+        main(f"stream resampled {tmp_path}/inbox --data {odd_folder} --out {out_dir}".split())
+
+    assert len(finished_loads(spark, f"{out_dir}/resampled_bar_versions")) == 2
+    bars = current_rows(spark, f"{out_dir}/resampled_bars", RESAMPLED_BARS, ["symbol", "resolution", "epoch"])
+    assert_same_rows(bars, sql_rows(odd_folder, STREAM_RESAMPLE))

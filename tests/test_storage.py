@@ -118,6 +118,12 @@ def test_files_of_an_unfinished_load_are_ignored_and_never_written_to_again(spar
     assert content(read()) == {1: "a", 2: "b"} and load_folder(spark, table, "load-2") != unfinished
 
 
+def test_loads_are_marked_even_where_the_session_had_turned_that_off(write, read, configure):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    write({1: "a"})
+    assert content(read()) == {1: "a"}
+
+
 def test_a_named_run_writes_once_even_after_later_writes(spark, table, write, read):
     write({1: "first"}, "run-1")
     write({1: "second"}, "run-2")
