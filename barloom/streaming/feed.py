@@ -58,6 +58,7 @@ SERVED_MESSAGES = f"{SYMBOL_FIELDS}, msg_id bigint, close double, volume double"
 DAILY_CLOSES = f"{SYMBOL_FIELDS}, close double"
 DIFFERENCED_CLOSES = f"{SYMBOL_FIELDS}, ffd_close double"
 LIVE_PREMIUMS = f"{PAIR_FIELDS}, epoch timestamp_ntz, premium_index double"
+LOOKBACK_STARTS = "instrument bigint, lookback_start timestamp_ntz"
 
 
 def keep_current_bars(messages: DataFrame, catalog: DataFrame, out_dir: str) -> DataStreamWriter:
@@ -218,6 +219,7 @@ def keep_differenced_closes(
     small table of daily closes supplies.
     """
     spark, taps = messages.sparkSession, weights(fdim, thresh)
+    ensure_checkpoint_dir(spark)
     versions_table, daily_table = f"{out_dir}/close_versions", f"{out_dir}/daily_closes"
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
@@ -319,9 +321,12 @@ def keep_modes(
     """Keep the ``emd`` table current: each batch decomposes the lookback of the instruments that it touches anew.
 
     One new bar can move every mode of its series, so the whole lookback is redone. Rows that have left it keep their
-    last values, and a row whose bar loses a price is deleted.
+    last values, and a row whose bar loses a price is deleted. ``lookback_starts`` remembers where each instrument's
+    lookback began, so that older versions are not read again.
     """
-    spark, versions_table = messages.sparkSession, f"{out_dir}/price_versions"
+    spark = messages.sparkSession
+    ensure_checkpoint_dir(spark)
+    versions_table, starts_table = f"{out_dir}/price_versions", f"{out_dir}/lookback_starts"
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
     lookback = replace(parameters, source=FEED_SOURCE).lookback_minutes
 
@@ -329,12 +334,21 @@ def keep_modes(
         newest = current_bars(batch.join(symbols, "symbol"), ["instrument"])
         arrived_dir = load_folder(spark, versions_table)
         newest.write.parquet(arrived_dir)
-        touched = spark.read.schema(newest.schema).parquet(arrived_dir).select("instrument").distinct()
+        arrived = spark.read.schema(newest.schema).parquet(arrived_dir)
         versions = spark.read.schema(newest.schema).parquet(*finished_loads(spark, versions_table))
 
-        versions = join_skewed(versions, touched, ["instrument"], "left_semi")
-        minutes = newest_current_bars(versions, ["instrument"], lookback)
+        spans = (
+            arrived.groupBy("instrument")
+            .agg(F.min("epoch").alias("changed_from"))
+            .join(current_rows(spark, starts_table, LOOKBACK_STARTS, ["instrument"]), "instrument", "left")
+            .select("instrument", F.least("changed_from", "lookback_start").alias("read_from"))
+            .checkpoint()
+        )
+        recent = versions.where(F.col("epoch") >= spans.agg(F.min("read_from")).scalar())
+        reached = join_skewed(recent, spans, ["instrument"]).where(F.col("epoch") >= F.col("read_from"))
+        minutes = newest_current_bars(reached, ["instrument"], lookback)
         bars = resample(minutes, ["instrument", "day"], parameters.seconds).drop("day").checkpoint()
+
         differenced = difference_bars(bars, ["instrument"], parameters.seconds, [parameters.fdim], parameters.thresh)
         closes = differenced.select(*HISTORY_KEY, "close")
         modes = decompose(closes, ["instrument"], parameters.max_modes, longest=lookback).drop("close")
@@ -346,6 +360,9 @@ def keep_modes(
         )
         changes.write.option("parquet.enable.dictionary", False).parquet(load_folder(spark, f"{out_dir}/emd"))
 
+        starts = bars.groupBy("instrument").agg(F.min("epoch").alias("lookback_start"))
+        starts.write.parquet(load_folder(spark, starts_table))
+
     stream = messages.replace(NON_FINITE, None, PRICES).select(*SYMBOL_KEY, "msg_id", *PRICES)
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/emd")
 

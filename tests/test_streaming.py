@@ -160,10 +160,11 @@ def test_an_old_close_is_carried_in_corrected_and_withdrawn(spark, out_dir, arri
         assert {row.epoch: row.ffd_close for row in rows} == {minute(at): value for at, value in expected.items()}
 
 
-def test_streamed_modes_equal_those_of_the_batch_job(spark, odd_folder, out_dir):
-    run_instruments(spark, odd_folder, out_dir)
-    expected = current_rows(spark, f"{out_dir}/emd", EMD, FEATURE_KEY)
+def test_streamed_modes_equal_those_of_the_batch_job(spark, odd_folder, with_failures, tmp_path):
+    run_instruments(spark, odd_folder, f"{tmp_path}/batch")
+    expected = current_rows(spark, f"{tmp_path}/batch/emd", EMD, FEATURE_KEY)
     assert_same_rows(feed_streams.stream_mode_refresh(spark, odd_folder), expected)
+    assert_same_rows(with_failures(feed_streams.stream_mode_refresh, shuffled), expected)
 
 
 def test_modes_are_redone_within_the_lookback_only(spark, out_dir, arrive):
