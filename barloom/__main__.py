@@ -59,6 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "stream":
             trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
             chosen_stream(spark, options).trigger(**trigger).start().awaitTermination()
+        case "repair":
+            result = feed_streams.repair_served_bars(spark, options.out)
         case "compact":
             print(*compact(spark, options.table, options.key), sep="\n")
         case "job":
@@ -148,6 +150,9 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("inbox", help="folder in which the log's Parquet files arrive")
     stream.add_argument("--every", help="such as '1 minute'; by default the stream catches up and then stops")
 
+    repair = commands.add_parser("repair", help="bring late messages into the bars of a stopped 'served' stream")
+    repair.add_argument("--out", required=True, help="the stream's output folder")
+
     snapshot = commands.add_parser("compact", help="merge a table's loads, and list the folders that this supersedes")
     snapshot.add_argument("table", help="the table's folder")
     snapshot.add_argument("key", nargs="+", help="its key columns")

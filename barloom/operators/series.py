@@ -1,9 +1,9 @@
-"""Resampling and ordered work along series, without ever sorting a whole series in one task.
+"""Resampling, ordered work and joins along series, without ever holding a whole series in one task.
 
 One instrument may hold a third of all rows, and ``Window.partitionBy("instrument")`` would send them to a single
 task. So a series is cut into blocks: days, or ranges of ids. Windows run inside a block, and what earlier blocks
-contribute comes from a second window over one pre-aggregated row per block. Blocks follow from the rows' own values,
-so a retried task sees the same ones. Keys and order columns must not be null.
+contribute comes from a second window over one pre-aggregated row per block. Blocks follow from the rows' own
+values, so a retried task sees the same ones. Keys and blocks must not be null.
 """
 
 from __future__ import annotations

@@ -2,10 +2,10 @@
 
 Every job handles all its instruments in one run and upserts into these tables of its output folder:
 
-    bars           instrument, resolution, epoch                the six bar values, from the feed only
-    ffd            instrument, resolution, fdim, epoch          the same six, differenced
-    emd            instrument, resolution, fdim, epoch          16 modes of the differenced close, in 64 columns
-    premium_index  spot and futures instrument, resolution, epoch
+    bars           by instrument, resolution, epoch          the six bar values, from the feed only
+    ffd            by instrument, resolution, fdim, epoch    the same six, differenced
+    emd            by instrument, resolution, fdim, epoch    16 modes of the differenced close, in 64 columns
+    premium_index  by both legs, resolution, epoch           the future's close over the spot's, in percent
 """
 
 from __future__ import annotations

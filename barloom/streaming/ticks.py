@@ -138,9 +138,12 @@ def stream_watermarked_tick_bars(spark: SparkSession, data_dir: str, out_dir: st
             lateness = max(lateness, math.ceil((newest_so_far - oldest).total_seconds()))
         newest_so_far = max(filter(None, [newest, newest_so_far]), default=None)
 
+    # Every batch commits every state partition, and their number is fixed for good: one per core is enough.
+    stream_session = spark.newSession()
+    stream_session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     for delivery in deliveries:
         delivery.write.mode("append").parquet(f"{out_dir}/tick_inbox")
-        ticks = spark.readStream.schema(TICKS).parquet(f"{out_dir}/tick_inbox")
+        ticks = stream_session.readStream.schema(TICKS).parquet(f"{out_dir}/tick_inbox")
         keep_watermarked_tick_bars(ticks, out_dir, lateness).trigger(availableNow=True).start().awaitTermination()
     return current_rows(spark, f"{out_dir}/watermarked_tick_bars", HISTORY, HISTORY_KEY)
 

@@ -8,7 +8,7 @@ from barloom.__main__ import main
 from barloom.operators.series import arrival_batches
 from barloom.storage import current_rows, finished_loads
 from barloom.streaming.feed import RESAMPLED_BARS
-from barloom.streaming.plain_sql import STREAM_RESAMPLE
+from barloom.streaming.plain_sql import STREAM_LATE_REPAIR, STREAM_RESAMPLE
 from tests.support import assert_same_rows, latest_load, sql_rows
 
 
@@ -46,3 +46,10 @@ def test_a_stream_goes_on_after_its_tables_were_compacted(spark, feed, odd_folde
     assert len(finished_loads(spark, f"{out_dir}/resampled_bar_versions")) == 2
     bars = current_rows(spark, f"{out_dir}/resampled_bars", RESAMPLED_BARS, ["symbol", "resolution", "epoch"])
     assert_same_rows(bars, sql_rows(odd_folder, STREAM_RESAMPLE))
+
+
+def test_served_bars_are_repaired_by_a_command_of_their_own(spark, feed, odd_folder, out_dir, tmp_path):
+    feed.write.parquet(f"{tmp_path}/inbox")
+    main(f"stream served {tmp_path}/inbox --data {odd_folder} --out {out_dir}".split())
+    main(f"--result {tmp_path}/repaired repair --out {out_dir}".split())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/repaired"), sql_rows(odd_folder, STREAM_LATE_REPAIR))

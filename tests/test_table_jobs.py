@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from barloom.functions.clock import HOUR
 from barloom.operators.series import resample
-from barloom.plans import bars, buckets, edits, plain_sql, quality, upserts
+from barloom.plans import bars, buckets, edits, modes, plain_sql, quality, upserts
 from barloom.sources.history import canonical_bars, instrument_history
 from barloom.sources.plain_sql import INSTRUMENT_HISTORY
 from barloom.sources.schemas import BARS, BARS_KEY, HISTORY, HISTORY_KEY
@@ -40,7 +40,7 @@ def test_merging_the_feed_twice_leaves_the_same_values(spark, odd_folder, out_di
     assert reasons("rejected_bars") == {"unlisted_symbol", "missing_value"}
 
 
-@pytest.mark.parametrize("job", [upserts.upsert_ffd, upserts.upsert_premium])
+@pytest.mark.parametrize("job", [upserts.upsert_ffd, upserts.upsert_premium, modes.upsert_emd])
 def test_repeating_both_loads_changes_nothing(spark, odd_folder, out_dir, job):
     assert_same_rows(job(spark, odd_folder, out_dir), job(spark, odd_folder, out_dir), tolerance=0)
 
