@@ -25,9 +25,10 @@ LAG_CHUNK = 8_192
 # The quantile sketch grows with the number of blocks, so beyond this many the blocks get larger instead.
 ID_BLOCKS_PER_TASK, MAX_ID_BLOCKS = 8, 20_000
 
-BROADCAST_ROWS = 500_000
+# A summary is broadcast up to this many rows, and this many bytes in its columns of varying width.
+BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 32 << 20
 BROADCAST_ROWS_SETTING = "spark.barloom.joins.broadcastRows"
-SALTS = 64
+VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def resample(bars: DataFrame, keys: Sequence[str], seconds: Column | int, *extra: Column) -> DataFrame:
@@ -175,17 +176,27 @@ def join_skewed(
 
     Spark cannot tell the size of such a summary when it plans, so it would shuffle the facts by key. It also keeps
     that plan whenever a later step groups by the same key, which leaves a busy key in one task. Here the summary
-    is computed and counted first. A small one is broadcast. A large one is repeated once per salt, and each key's
-    facts are dealt over the salts by their ``salt_by`` column. ``how`` is inner, left, left_semi or left_anti.
+    is computed and measured first, and broadcast if it is small. Otherwise the facts are counted by key. Only keys
+    with more than half a task's share are dealt over salts, by the ``salt_by`` column, and only their summary rows
+    are repeated. ``how`` is inner, left, left_semi or left_anti.
     """
-    spark = facts.sparkSession
+    spark, on = facts.sparkSession, list(on)
     ensure_checkpoint_dir(spark)
     summary = summary.checkpoint()
-    if summary.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
-        return facts.join(F.broadcast(summary), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    varying = [F.col(name).cast("string") for name, kind in summary.dtypes if kind.startswith(VARYING_TYPES)]
+    rows, size = summary.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *varying)))).first()
+    if rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))) and (size or 0) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(summary), on, how)
+
+    # Fewer than two keys per task can be that busy, which bounds the broadcast of the busy keys.
+    counts = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
+    share = counts.agg(F.sum("_rows") / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))).scalar()
+    busy = counts.select(*on, F.ceil(F.col("_rows") / share).alias("_salts")).where(F.col("_salts") > 1).checkpoint()
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(F.broadcast(busy), on, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = summary.join(F.broadcast(busy), on, "left").withColumn("_salt", each_salt)
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
 def arrival_batches(log: DataFrame, order: str, count: int = 3) -> list[DataFrame]:

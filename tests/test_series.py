@@ -111,10 +111,28 @@ def test_a_summary_is_broadcast_only_while_small_and_joins_alike_either_way(spar
         joined = join_skewed(rows, summary, ["value"], how)
         joined.explain()
         plan = capsys.readouterr().out
-        assert ("Broadcast" in plan, "_salt" in plan) == (is_broadcast, not is_broadcast)
+        assert ("SortMergeJoin" in plan, "_salt" in plan) == (not is_broadcast, not is_broadcast)
         assert_same_rows(joined, expected)
 
 
+def test_only_the_summary_rows_of_busy_keys_are_repeated(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_ROWS_SETTING, "0")
+    facts = spark.range(3_000).select("id", F.greatest(F.col("id") - 1_000, F.lit(0)).alias("key"))
+    summary = spark.range(2_000).select(F.col("id").alias("key"))
+    right_sides, join = [], type(facts).join
+    monkeypatch.setattr(type(facts), "join", lambda *arguments: right_sides.append(arguments[1]) or join(*arguments))
+    assert join_skewed(facts, summary, ["key"], salt_by="id").count() == 3_000
+    assert dict(right_sides[-1].groupBy("key").count().where(F.col("count") > 1).collect()) == {0: 6}
+
+
+def test_a_summary_of_few_but_wide_rows_is_not_broadcast(spark, rows, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wide = spark.range(40).select(F.col("id").alias("value"), F.lpad("id", 1 << 20, "x").alias("label"))
+    join_skewed(rows, wide, ["value"]).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_a_repair_reads_whole_touched_bins_and_no_others(spark):
     def at_minutes(*places):
         return spark.createDataFrame([(key, minute(at)) for key, at in places], "key int, epoch timestamp_ntz")
