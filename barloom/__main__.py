@@ -109,12 +109,12 @@ def named_job(name: str) -> Callable[..., DataFrame]:
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """The chosen ``command`` and its options."""
-    folders, features, bars = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    folders, filters, bars = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     folders.add_argument("--data", required=True, help="folder of the input tables")
     folders.add_argument("--out", required=True, help="folder of the written tables and reports")
-    features.add_argument("--fdim", type=float, help="differencing order")
-    features.add_argument("--thresh", type=float, help="smallest differencing weight")
-    features.add_argument("--max-modes", type=int, help="most modes per series")
+    filters.add_argument("--fdim", type=float, help="differencing order")
+    filters.add_argument("--thresh", type=float, help="smallest differencing weight")
+    filters.add_argument("--max-modes", type=int, help="most modes per series")
     bars.add_argument("--resolution", choices=RESOLUTIONS)
     bars.add_argument("--source", choices=(FEED_SOURCE, HISTORY_SOURCE), help="the feed, or stored history")
     bars.add_argument("--lookback", type=int, help="bars of the resolution to read per instrument")
@@ -123,19 +123,19 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--result", help="new Parquet folder for the command's result")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[folders, bars, features], help="resample, difference and decompose")
+    run = commands.add_parser("run", parents=[folders, bars, filters], help="resample, difference and decompose")
     run.add_argument("--instruments", type=int, nargs="+", help="ids; all instruments by default")
 
-    pairs = commands.add_parser("pairs", parents=[folders, bars, features], help="the same for pairs, with premiums")
+    pairs = commands.add_parser("pairs", parents=[folders, bars, filters], help="the same for pairs, with premiums")
     pairs.add_argument("--pair", type=int, nargs=2, action="append", metavar=("SPOT", "FUTURES"))
 
     commands.add_parser("requests", parents=[folders], help="run the whole request table")
 
-    backfill = commands.add_parser("backfill", parents=[folders, features], help="fill the tables from all history")
+    backfill = commands.add_parser("backfill", parents=[folders, filters], help="fill the tables from all history")
     backfill.add_argument("run", help="a name; give it again to finish a stopped run")
     backfill.add_argument("--resolutions", nargs="+", choices=RESOLUTIONS, default=list(RESOLUTIONS))
 
-    scheduled = commands.add_parser("refresh", parents=[folders, bars, features], help="one scheduled run on the feed")
+    scheduled = commands.add_parser("refresh", parents=[folders, bars, filters], help="one scheduled run on the feed")
     scheduled.add_argument("run_no", type=int, help="a number; give it again to finish a stopped run")
 
     convert = commands.add_parser("convert", parents=[folders], help="turn CSV dumps into loadable files")

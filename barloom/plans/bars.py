@@ -15,17 +15,7 @@ from barloom.functions.clock import bin_number, bin_start
 from barloom.operators.series import resample, resample_to_each, with_previous
 from barloom.parameters import RESOLUTIONS, resolution_seconds
 from barloom.sources.feed import current_bars
-from barloom.sources.schemas import (
-    BAR_DOUBLES,
-    BARS,
-    BARS_KEY,
-    FEED,
-    HISTORY,
-    NON_FINITE,
-    PRICES,
-    TICK_DOUBLES,
-    TICKS,
-)
+from barloom.sources.schemas import BAR_DOUBLES, BARS, BARS_KEY, FEED, HISTORY, NON_FINITE, PRICES, TICK_DOUBLES, TICKS
 from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
 
 # A gap is exploded in pieces of this many bins, so that one of years never has to fit into a single array.

@@ -20,7 +20,7 @@ from barloom.operators.fracdiff import apply_filters, difference_bars, weights
 from barloom.operators.series import join_skewed, number_rows, resample, resample_to_each, with_lags, with_previous
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, resolution_seconds
 from barloom.sources.feed import current_bars
-from barloom.sources.schemas import BAR_DOUBLES, FDIM, FEATURE_KEY, FEED, HISTORY, INSTRUMENTS, NON_FINITE, VALUES
+from barloom.sources.schemas import BAR_DOUBLES, FDIM, FEED, FFD_KEY, HISTORY, INSTRUMENTS, NON_FINITE, VALUES
 from barloom.storage import ensure_checkpoint_dir, load_folder
 
 COARSE_THRESH = 0.01
@@ -54,7 +54,7 @@ def ffd_bars(
 
     bars = resample(history, ["instrument"], seconds)
     differenced = difference_bars(bars, ["instrument"], seconds, [fdim], thresh)
-    return differenced.withColumn("resolution", F.lit(resolution)).select(*FEATURE_KEY, *VALUES)
+    return differenced.withColumn("resolution", F.lit(resolution)).select(*FFD_KEY, *VALUES)
 
 
 def ffd_long_memory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,10 @@ from barloom.sources.schemas import (
     BARS_KEY,
     EMD,
     FDIM,
-    FEATURE_KEY,
-    FEATURE_SERIES,
     FEED,
     FFD,
+    FFD_KEY,
+    FFD_SERIES,
     HISTORY,
     IMF_COLUMNS,
     INSTRUMENTS,
@@ -102,9 +102,9 @@ def run_instruments(
     differenced = difference_bars(bars, BAR_SERIES, parameters.seconds, [parameters.fdim], parameters.thresh)
     ffd_load = load_folder(spark, f"{out_dir}/ffd")
     differenced.write.option("parquet.enable.dictionary", False).parquet(ffd_load)
-    closes = spark.read.schema(FFD).parquet(ffd_load).select(*FEATURE_KEY, "close")
+    closes = spark.read.schema(FFD).parquet(ffd_load).select(*FFD_KEY, "close")
 
-    modes = decompose(closes, FEATURE_SERIES, parameters.max_modes, longest=lookback).drop("close")
+    modes = decompose(closes, FFD_SERIES, parameters.max_modes, longest=lookback).drop("close")
     modes.write.option("parquet.enable.dictionary", False).parquet(load_folder(spark, f"{out_dir}/emd"))
 
     bar_counts = bars.groupBy(*BAR_SERIES).agg(F.count("*").alias("bar_count"))
@@ -123,7 +123,7 @@ def run_pairs(
     """The pair job: the main job for both legs of the given pairs of ids, and their ``premium_index``.
 
     By default all exactly named pairs of the catalog run. Both legs are processed in any case. The premium needs
-    neither leg's features, only names that pass the pair rule; pairs that fail it, or lack a leg's bars, are
+    neither leg's differences, only names that pass the pair rule; pairs that fail it, or lack a leg's bars, are
     reported in ``skipped_pairs``.
     """
     ensure_checkpoint_dir(spark)
@@ -169,7 +169,7 @@ def run_pairs(
 
 
 def feed_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the main job on the feed's last week of minutes, and read back each stored bar with its features.
+    """Run the main job on the feed's last week of minutes, and read back each stored bar with its mode totals.
 
     ``mode_count`` and ``mode_sum`` are the number and sum of a row's modes; the sum rebuilds ``ffd_close``.
     """
@@ -179,8 +179,8 @@ def feed_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | None
 
     at_order = F.col("fdim") == F.lit(parameters.fdim).cast(FDIM)
     bars = current_rows(spark, f"{out_dir}/bars", BARS, BARS_KEY).where(F.col("resolution") == parameters.resolution)
-    differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FEATURE_KEY).where(at_order)
-    modes = current_rows(spark, f"{out_dir}/emd", EMD, FEATURE_KEY).where(at_order)
+    differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY).where(at_order)
+    modes = current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY).where(at_order)
     return (
         bars.join(differenced.select(*BARS_KEY, F.col("close").alias("ffd_close")), BARS_KEY, "left")
         .join(_mode_totals(modes), BARS_KEY, "left")
@@ -193,15 +193,15 @@ def history_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/history-flow-{uuid4().hex}"
     run_instruments(spark, data_dir, out_dir, Parameters("5Min", HISTORY_SOURCE))
 
-    differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FEATURE_KEY)
-    modes = current_rows(spark, f"{out_dir}/emd", EMD, FEATURE_KEY)
-    return differenced.join(_mode_totals(modes), FEATURE_KEY, "left")
+    differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY)
+    modes = current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY)
+    return differenced.join(_mode_totals(modes), FFD_KEY, "left")
 
 
 def _mode_totals(modes: DataFrame) -> DataFrame:
     """The number and the sum of each row's modes. Below the mode limit, the sum rebuilds the decomposed signal."""
     return modes.select(
-        *FEATURE_KEY,
+        *FFD_KEY,
         sum(F.col(name).isNotNull().cast("int") for name in IMF_COLUMNS).alias("mode_count"),
         sum(F.coalesce(name, F.lit(0.0)) for name in IMF_COLUMNS).alias("mode_sum"),
     )
@@ -215,7 +215,7 @@ def pair_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     priced = current_rows(spark, f"{out_dir}/premium_index", PREMIUM, PREMIUM_KEY)
     closes = (
-        current_rows(spark, f"{out_dir}/ffd", FFD, FEATURE_KEY)
+        current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY)
         .where(F.col("fdim") == F.lit(parameters.fdim).cast(FDIM))
         .select(*BARS_KEY, "close")
     )
@@ -259,8 +259,8 @@ def universe_backfill(
 
     emd_load = load_folder(spark, f"{out_dir}/emd", run)
     if emd_load not in finished_loads(spark, f"{out_dir}/emd"):
-        closes = spark.read.schema(FFD).parquet(ffd_load).select(*FEATURE_KEY, "close")
-        modes = decompose(closes, FEATURE_SERIES, parameters.max_modes).drop("close")
+        closes = spark.read.schema(FFD).parquet(ffd_load).select(*FFD_KEY, "close")
+        modes = decompose(closes, FFD_SERIES, parameters.max_modes).drop("close")
         modes.write.mode("ignore").option("parquet.enable.dictionary", False).parquet(emd_load)
 
     check_result_tables(spark, data_dir, out_dir)
@@ -269,13 +269,13 @@ def universe_backfill(
     has_prices = reduce(and_, (F.col(name).isNotNull() for name in PRICES))
     span_seconds = (F.max("epoch") - F.min("epoch")).cast("bigint")
     ffd_counts = (
-        current_rows(spark, f"{out_dir}/ffd", FFD, FEATURE_KEY)
+        current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY)
         .where(at_order)
         .groupBy(*BAR_SERIES)
         .agg(F.count("*").alias("ffd_rows"))
     )
     emd_counts = (
-        current_rows(spark, f"{out_dir}/emd", EMD, FEATURE_KEY)
+        current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY)
         .where(at_order)
         .groupBy(*BAR_SERIES)
         .agg(F.count("*").alias("emd_rows"), F.try_divide(F.count("*"), span_seconds).alias("sample_rate"))
@@ -352,5 +352,5 @@ def scheduled_refresh_restart(spark: SparkSession, data_dir: str, out_dir: str |
     refresh_bars(feed, catalog, out_dir, 2, parameters)
     refresh(feed, catalog, out_dir, 2, parameters)
 
-    differenced = current_rows(spark, f"{out_dir}/ffd", REFRESHED_FFD, FEATURE_KEY)
+    differenced = current_rows(spark, f"{out_dir}/ffd", REFRESHED_FFD, FFD_KEY)
     return differenced.select("instrument", "epoch", F.col("close").alias("ffd_close"), "run_no")

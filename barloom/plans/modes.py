@@ -21,16 +21,7 @@ from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import decompose, trailing_modes
 from barloom.operators.series import number_rows, resample, with_lags, with_previous
 from barloom.parameters import MAX_MODES
-from barloom.sources.schemas import (
-    BAR_DOUBLES,
-    EMD,
-    FEATURE_KEY,
-    HISTORY,
-    IMF_COLUMNS,
-    MODE_COLUMNS,
-    NON_FINITE,
-    PRICES,
-)
+from barloom.sources.schemas import BAR_DOUBLES, EMD, FFD_KEY, HISTORY, IMF_COLUMNS, MODE_COLUMNS, NON_FINITE, PRICES
 from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
 
 # Frequency bands by period in seconds, from the lower bound to below the upper.
@@ -38,7 +29,7 @@ BANDS = {"energy_fast": (0, 900), "energy_medium": (900, 14_400), "energy_slow":
 
 # Forecasts use three modes: of each its value, its amplitude, and the cosine of its phase, which is its heading.
 FORECAST_MODES = 3
-FEATURES = [f"{name}_{slot}" for slot in range(FORECAST_MODES) for name in ("value", "amplitude", "heading")]
+PREDICTORS = [f"{name}_{slot}" for slot in range(FORECAST_MODES) for name in ("value", "amplitude", "heading")]
 # The penalty on standardised weights is worth this many examples with no return at all.
 RIDGE_EXAMPLES = 200.0
 
@@ -50,7 +41,7 @@ def _differenced_closes(history: DataFrame) -> DataFrame:
     """
     minutes = resample(history.select("instrument", "epoch", *PRICES), ["instrument"], MINUTE)
     differenced = difference_bars(minutes, ["instrument"], MINUTE)
-    return differenced.withColumn("resolution", F.lit("1Min")).select(*FEATURE_KEY, "close")
+    return differenced.withColumn("resolution", F.lit("1Min")).select(*FFD_KEY, "close")
 
 
 def emd_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +132,8 @@ def upsert_emd(
         rows = modes.drop("close").withColumn("load_no", F.lit(load_no))
         rows.write.option("parquet.enable.dictionary", False).parquet(load_folder(spark, table))
 
-    return current_rows(spark, table, f"{EMD}, load_no int", FEATURE_KEY).select(
-        *FEATURE_KEY,
+    return current_rows(spark, table, f"{EMD}, load_no int", FFD_KEY).select(
+        *FFD_KEY,
         "load_no",
         F.size(F.array_compact(F.array(*IMF_COLUMNS))).alias("mode_count"),
         F.size(F.array_compact(F.array(*MODE_COLUMNS))).alias("filled_columns"),
@@ -170,31 +161,31 @@ def mode_forecast_walk_forward(
 
     priced = history.select("instrument", "epoch", "close").where(F.col("close") > 0)
     levels = resample(priced, ["instrument"], MINUTE).select("instrument", "epoch", F.log("close").alias("level"))
-    features = {}
+    predictors = {}
     for slot in range(FORECAST_MODES):
         # A window's last mode is its trend, whose level says nothing about returns.
         swings = F.col(f"ia_{slot}").isNotNull() & F.col(f"imf_{slot + 1}").isNotNull()
-        features[f"value_{slot}"] = F.when(swings, F.col(f"imf_{slot}")).otherwise(0)
-        features[f"amplitude_{slot}"] = F.when(swings, F.col(f"ia_{slot}")).otherwise(0)
-        features[f"heading_{slot}"] = F.when(swings, F.cos(f"ip_{slot}")).otherwise(0)
+        predictors[f"value_{slot}"] = F.when(swings, F.col(f"imf_{slot}")).otherwise(0)
+        predictors[f"amplitude_{slot}"] = F.when(swings, F.col(f"ia_{slot}")).otherwise(0)
+        predictors[f"heading_{slot}"] = F.when(swings, F.cos(f"ip_{slot}")).otherwise(0)
     described = (
         trailing_modes(levels, ["instrument"], "level", window, FORECAST_MODES + 1)
-        .withColumns(features)
-        .select("instrument", "epoch", bin_number(F.col("epoch"), MINUTE).alias("minute"), "level", *FEATURES)
+        .withColumns(predictors)
+        .select("instrument", "epoch", bin_number(F.col("epoch"), MINUTE).alias("minute"), "level", *PREDICTORS)
     )
     examples = (
-        with_lags(described, ["instrument"], "minute", ["level", *FEATURES], 1)
+        with_lags(described, ["instrument"], "minute", ["level", *PREDICTORS], 1)
         .select(
             "instrument",
             "epoch",
             F.window("epoch", f"{fold_seconds} seconds").start.alias("fold"),
             (F.col("level") - F.col("level_1")).alias("actual"),
-            *(F.col(f"{name}_1").alias(name) for name in FEATURES),
+            *(F.col(f"{name}_1").alias(name) for name in PREDICTORS),
         )
         .checkpoint()
     )
 
-    terms = [F.lit(1.0), *map(F.col, FEATURES)]
+    terms = [F.lit(1.0), *map(F.col, PREDICTORS)]
     products = [left * right for left, right in combinations_with_replacement([*terms, F.col("actual")], 2)]
     sums = [f"sum_{index}" for index in range(len(products))]
     earlier_folds = Window.partitionBy("instrument").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
@@ -232,8 +223,8 @@ def mode_forecast_walk_forward(
 
 @F.pandas_udf(ArrayType(DoubleType()))
 def _ridge_weights(sums: pd.Series) -> pd.Series:
-    """Each model's intercept and weights, from the upper triangle of its sums of products of 1, features and target."""
-    totals, size = np.stack(sums), len(FEATURES) + 2
+    """Each model's intercept and weights, from the upper triangle of its sums of products of 1, inputs and target."""
+    totals, size = np.stack(sums), len(PREDICTORS) + 2
     counts, (rows, columns) = totals[:, :1], np.triu_indices(size)
     moments = np.empty((len(totals), size, size))
     moments[:, rows, columns] = moments[:, columns, rows] = totals / counts
@@ -243,7 +234,7 @@ def _ridge_weights(sums: pd.Series) -> pd.Series:
     variances = covariance.diagonal(axis1=1, axis2=2)[:, :-1]
     varies = variances > 1e-12 * moments.diagonal(axis1=1, axis2=2)[:, 1:-1]
     penalty = np.where(varies, variances, 1.0) * RIDGE_EXAMPLES / counts
-    penalised = covariance[:, :-1, :-1] + penalty[:, :, None] * np.eye(len(FEATURES))
+    penalised = covariance[:, :-1, :-1] + penalty[:, :, None] * np.eye(len(PREDICTORS))
     weights = np.linalg.solve(penalised, covariance[:, :-1, -1:])[:, :, 0]
     intercepts = means[:, -1] - (weights * means[:, :-1]).sum(axis=1)
     return pd.Series(list(np.column_stack([intercepts, weights])))

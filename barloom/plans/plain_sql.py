@@ -19,8 +19,8 @@ from barloom.operators.plain_sql import (
     RESOLUTIONS,
     SIZES,
     TRADES,
-    VALUES,
     VALUE_NAMES,
+    VALUES,
     at_all_resolutions,
     current,
     differenced,

@@ -223,13 +223,13 @@ def direction_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
         number_rows(examples, PAIR)
         .withColumn("is_test", F.col("seq") * 100 > F.col("series_rows") * TRAIN_PERCENT)
         .checkpoint()
-        .withColumns({"features": array_to_vector("inputs"), "label": F.col("rises").cast("double")})
+        .withColumns({"inputs": array_to_vector("inputs"), "label": F.col("rises").cast("double")})
     )
 
     training = labelled.where(~F.col("is_test"))
     model_path = None if training.isEmpty() else load_folder(spark, f"{out_dir}/direction_model")
     if model_path:
-        LogisticRegression(family="binomial", maxIter=200, tol=1e-7).fit(training).save(model_path)
+        LogisticRegression(featuresCol="inputs", family="binomial", maxIter=200, tol=1e-7).fit(training).save(model_path)
         predicted = LogisticRegressionModel.load(model_path).transform(labelled)
         scored = predicted.withColumn("probability", vector_to_array("probability")[1])
     else:

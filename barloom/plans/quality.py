@@ -21,9 +21,9 @@ from barloom.sources.schemas import (
     EDITS,
     EMD,
     EXCHANGES,
-    FEATURE_KEY,
     FEED,
     FFD,
+    FFD_KEY,
     HISTORY,
     HISTORY_KEY,
     INSTRUMENTS,
@@ -123,7 +123,7 @@ def check_result_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
-    tables = [("ffd", FFD, FEATURE_KEY), ("emd", EMD, FEATURE_KEY), ("premium_index", PREMIUM, PREMIUM_KEY)]
+    tables = [("ffd", FFD, FFD_KEY), ("emd", EMD, FFD_KEY), ("premium_index", PREMIUM, PREMIUM_KEY)]
     checks = []
     for table, schema, key in tables:
         instrument_columns = [name for name in key if name.endswith("instrument")]

@@ -113,10 +113,10 @@ def regime_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     clustered = hours.withColumn("prediction", F.lit(0))
     if standardised:
-        points = hours.withColumn("features", array_to_vector(F.array(*standardised)))
+        points = hours.withColumn("point", array_to_vector(F.array(*standardised)))
         attempts = []
         for seed in range(MAX_STARTS):
-            model = KMeans(k=regimes, seed=seed, maxIter=300, tol=1e-5).fit(points)
+            model = KMeans(featuresCol="point", k=regimes, seed=seed, maxIter=300, tol=1e-5).fit(points)
             sizes = model.summary.clusterSizes
             empty_clusters = regimes - sum(size > 0 for size in sizes)
             within_share = model.summary.trainingCost / (sum(sizes) * len(standardised))

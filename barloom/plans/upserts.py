@@ -29,9 +29,9 @@ from barloom.sources.schemas import (
     BAR_DOUBLES,
     BARS,
     BARS_KEY,
-    FEATURE_KEY,
     FEED,
     FFD,
+    FFD_KEY,
     HISTORY,
     HISTORY_KEY,
     INSTRUMENTS,
@@ -183,7 +183,7 @@ def upsert_ffd(
         rows = differenced.withColumns({"resolution": F.lit("5Min"), "load_no": F.lit(load_no)})
         rows.write.parquet(load_folder(spark, table))
 
-    return current_rows(spark, table, f"{FFD}, load_no int", FEATURE_KEY).select(*FEATURE_KEY, "close", "load_no")
+    return current_rows(spark, table, f"{FFD}, load_no int", FFD_KEY).select(*FFD_KEY, "close", "load_no")
 
 
 def upsert_premium(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

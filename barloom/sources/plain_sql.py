@@ -1,6 +1,6 @@
 """What the jobs of this package return, in plain DuckDB SQL, for the tests to compare them with."""
 
-from barloom.operators.plain_sql import BUCKETS, CURRENT, HISTORY, LISTED, PRICE_NAMES, VALUES, VALUE_NAMES, newest
+from barloom.operators.plain_sql import BUCKETS, CURRENT, HISTORY, LISTED, PRICE_NAMES, VALUE_NAMES, VALUES, newest
 
 # feed.py
 

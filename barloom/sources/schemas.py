@@ -50,11 +50,11 @@ IMF_COLUMNS = MODE_COLUMNS[:MAX_MODES]
 # Results.
 BARS = f"instrument bigint, resolution string, epoch timestamp_ntz, {VALUE_FIELDS}"
 BARS_KEY = ["instrument", "resolution", "epoch"]
-FEATURE_FIELDS = f"instrument bigint, resolution string, fdim {FDIM}, epoch timestamp_ntz"
-FEATURE_SERIES = ["instrument", "resolution", "fdim"]
-FEATURE_KEY = [*FEATURE_SERIES, "epoch"]
-FFD = ", ".join([FEATURE_FIELDS, *(f"{name} double" for name in VALUES)])
-EMD = ", ".join([FEATURE_FIELDS, *(f"{name} double" for name in MODE_COLUMNS)])
+FFD_KEY_FIELDS = f"instrument bigint, resolution string, fdim {FDIM}, epoch timestamp_ntz"
+FFD_SERIES = ["instrument", "resolution", "fdim"]
+FFD_KEY = [*FFD_SERIES, "epoch"]
+FFD = ", ".join([FFD_KEY_FIELDS, *(f"{name} double" for name in VALUES)])
+EMD = ", ".join([FFD_KEY_FIELDS, *(f"{name} double" for name in MODE_COLUMNS)])
 PAIR = ["spot_instrument", "futures_instrument"]
 PAIR_FIELDS = "spot_instrument bigint, futures_instrument bigint"
 PREMIUM = f"{PAIR_FIELDS}, resolution string, epoch timestamp_ntz, premium_index double"

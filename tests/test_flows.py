@@ -9,15 +9,15 @@ from barloom.parameters import HISTORY_SOURCE, Parameters
 from barloom.plans import flows, plain_sql
 from barloom.plans.quality import check_result_tables
 from barloom.plans.requests import request_batch_run
-from barloom.sources.schemas import BARS, BARS_KEY, EMD, FEATURE_KEY, FFD, PAIR_FIELDS, PREMIUM, PREMIUM_KEY
+from barloom.sources.schemas import BARS, BARS_KEY, EMD, FFD, FFD_KEY, PAIR_FIELDS, PREMIUM, PREMIUM_KEY
 from barloom.storage import current_rows, finished_loads, load_folder
 from tests import odd_market
 from tests.support import assert_same_rows, latest_load, minute, rows_of, sql_rows, stopped_before_writing, write_market
 
 RESULT_TABLES = {
     "bars": (BARS, BARS_KEY),
-    "ffd": (FFD, FEATURE_KEY),
-    "emd": (EMD, FEATURE_KEY),
+    "ffd": (FFD, FFD_KEY),
+    "emd": (EMD, FFD_KEY),
     "premium_index": (PREMIUM, PREMIUM_KEY),
 }
 
@@ -148,7 +148,7 @@ def test_a_restarted_refresh_ignores_what_arrived_while_it_was_stopped(spark, fe
 
     for _ in range(2):
         flows.refresh(feed, catalog, out_dir, 7, parameters)
-    count, newest = current_rows(spark, f"{out_dir}/ffd", FFD, FEATURE_KEY).agg(F.count("*"), F.max("epoch")).first()
+    count, newest = current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY).agg(F.count("*"), F.max("epoch")).first()
     assert minute(900) < newest < minute(1_000)
     finished = current_rows(spark, f"{out_dir}/finished_runs", flows.FINISHED_RUNS, ["run_no"])
     assert [row[:2] for row in finished.collect()] == [(7, count)]

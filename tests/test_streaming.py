@@ -16,7 +16,7 @@ from barloom.operators import plain_sql as subqueries
 from barloom.operators.series import arrival_batches
 from barloom.parameters import Parameters
 from barloom.plans.flows import run_instruments
-from barloom.sources.schemas import EMD, FEATURE_KEY, FEED, HISTORY, HISTORY_KEY, INSTRUMENTS, TICKS
+from barloom.sources.schemas import EMD, FEED, FFD_KEY, HISTORY, HISTORY_KEY, INSTRUMENTS, TICKS
 from barloom.storage import current_rows
 from barloom.streaming import feed as feed_streams
 from barloom.streaming import plain_sql, subscriptions
@@ -162,7 +162,7 @@ def test_an_old_close_is_carried_in_corrected_and_withdrawn(spark, out_dir, arri
 
 def test_streamed_modes_equal_those_of_the_batch_job(spark, odd_folder, with_failures, tmp_path):
     run_instruments(spark, odd_folder, f"{tmp_path}/batch")
-    expected = current_rows(spark, f"{tmp_path}/batch/emd", EMD, FEATURE_KEY)
+    expected = current_rows(spark, f"{tmp_path}/batch/emd", EMD, FFD_KEY)
     assert_same_rows(feed_streams.stream_mode_refresh(spark, odd_folder), expected)
     assert_same_rows(with_failures(feed_streams.stream_mode_refresh, shuffled), expected)
 
@@ -171,7 +171,7 @@ def test_modes_are_redone_within_the_lookback_only(spark, out_dir, arrive):
     def modes_after(*bars):
         writer = feed_streams.keep_modes(arrive(*bars), catalog, out_dir, Parameters(lookback=30, fdim=0.0))
         writer.trigger(availableNow=True).start().awaitTermination()
-        return {row.epoch: row for row in current_rows(spark, f"{out_dir}/emd", EMD, FEATURE_KEY).collect()}
+        return {row.epoch: row for row in current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY).collect()}
 
     catalog = spark.createDataFrame([(1, "A", 1)], INSTRUMENTS)
     bars = [(at, at, float(close)) for at, close in enumerate(np.random.default_rng(1).random(40))]
