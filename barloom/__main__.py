@@ -13,15 +13,45 @@ from pyspark.sql.streaming import DataStreamWriter
 from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
 from barloom.plans.flows import refresh, run_instruments, run_pairs, universe_backfill
 from barloom.plans.requests import request_batch_run
+from barloom.plans.upserts import migrate_older_tables
 from barloom.sources.csv_files import csv_bulk_load, csv_convert
-from barloom.sources.schemas import BUCKET_SIZES, FEED, INSTRUMENTS, PAIR_FIELDS, TICKS
+from barloom.sources.schemas import BUCKET_SIZES, EDITS, FEED, INSTRUMENTS, PAIR_FIELDS, REQUESTS, TICKS
 from barloom.storage import compact
 from barloom.streaming import feed as feed_streams
+from barloom.streaming import subscriptions
 from barloom.streaming import ticks as tick_streams
-from barloom.streaming.subscriptions import relay_messages
-
-FEED_STREAMS = ["bars", "resampled", "served", "differenced", "premiums", "modes", "relay"]
-TICK_STREAMS = ["tick-bars", "buckets"]
+from barloom.streaming.requests import serve_requests
+
+# Per stream: the schema of its log, and the options that it takes.
+STREAMS = {
+    "bars": (FEED, []),
+    "resampled": (FEED, ["resolutions"]),
+    "served": (FEED, ["resolution", "lateness"]),
+    "differenced": (FEED, ["fdim", "thresh"]),
+    "premiums": (FEED, []),
+    "modes": (FEED, ["resolution", "lookback", "fdim", "thresh", "max-modes"]),
+    "relay": (FEED, []),
+    "tick-bars": (TICKS, []),
+    "watermarked-tick-bars": (TICKS, ["lateness"]),
+    "buckets": (TICKS, []),
+    "edits": (EDITS, []),
+    "requests": (REQUESTS, ["source", "lookback", "fdim", "thresh"]),
+}
+
+OPTIONS = {
+    "data": {"required": True, "help": "folder of the input tables"},
+    "out": {"required": True, "help": "folder of the written tables and reports"},
+    "bar-table": {"help": "the stored bars, if they are not the data folder's"},
+    "resolution": {"choices": RESOLUTIONS},
+    "resolutions": {"nargs": "+", "choices": RESOLUTIONS, "default": list(RESOLUTIONS)},
+    "source": {"choices": (FEED_SOURCE, HISTORY_SOURCE), "help": "the feed, or stored history"},
+    "lookback": {"type": int, "help": "bars of the resolution to read per instrument"},
+    "fdim": {"type": float, "help": "differencing order"},
+    "thresh": {"type": float, "help": "smallest differencing weight"},
+    "max-modes": {"type": int, "help": "most modes per series"},
+    "lateness": {"type": int, "default": 600, "help": "seconds after which a row is kept for the repair instead"},
+}
+SERVED_RESOLUTION = "5Min"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,14 +70,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = None
     match options.command:
         case "run":
-            run_instruments(spark, options.data, options.out, parameters, options.instruments)
+            run_instruments(spark, options.data, options.out, parameters, options.instruments, options.bar_table)
         case "pairs":
             pairs = spark.createDataFrame(options.pair, PAIR_FIELDS) if options.pair else None
-            run_pairs(spark, options.data, options.out, parameters, pairs)
+            run_pairs(spark, options.data, options.out, parameters, pairs, options.bar_table)
         case "requests":
             result = request_batch_run(spark, options.data, options.out)
         case "backfill":
-            result = universe_backfill(spark, options.data, options.out, options.run, options.resolutions, parameters)
+            result = universe_backfill(
+                spark, options.data, options.out, options.run, options.resolutions, parameters, options.bar_table
+            )
         case "refresh":
             feed = spark.read.schema(FEED).parquet(f"{options.data}/feed_bars.parquet")
             catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
@@ -56,11 +88,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = csv_convert(spark, options.data, options.out, options.csv).groupBy("file_name").count()
         case "load":
             result = csv_bulk_load(spark, options.data, options.out, options.csv, options.run)
+        case "migrate":
+            catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
+            sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{options.data}/vpin_sizes.parquet")
+            result = migrate_older_tables(*map(spark.read.parquet, options.older_tables), catalog, sizes, options.out)
         case "stream":
             trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-            chosen_stream(spark, options).trigger(**trigger).start().awaitTermination()
+            chosen_stream(spark, options, parameters).trigger(**trigger).start().awaitTermination()
         case "repair":
-            result = feed_streams.repair_served_bars(spark, options.out)
+            seconds = RESOLUTIONS[options.resolution or SERVED_RESOLUTION]
+            result = feed_streams.repair_served_bars(spark, options.out, seconds)
+        case "repair-ticks":
+            result = tick_streams.repair_tick_bars(spark.read.schema(TICKS).parquet(options.inbox), options.out)
         case "compact":
             print(*compact(spark, options.table, options.key), sep="\n")
         case "job":
@@ -72,27 +111,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def chosen_stream(spark: SparkSession, options: argparse.Namespace) -> DataStreamWriter:
+def chosen_stream(spark: SparkSession, options: argparse.Namespace, parameters: Parameters) -> DataStreamWriter:
     """The stream that the options name, over the Parquet files that arrive in their inbox."""
-    log = spark.readStream.schema(TICKS if options.stream in TICK_STREAMS else FEED).parquet(options.inbox)
+    log = spark.readStream.schema(STREAMS[options.stream][0]).parquet(options.inbox)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
     match options.stream:
         case "bars":
             return feed_streams.keep_current_bars(log, catalog, options.out)
         case "resampled":
-            return feed_streams.keep_resampled_bars(log, options.out)
+            return feed_streams.keep_resampled_bars(log, options.out, options.resolutions)
         case "served":
-            return feed_streams.keep_served_bars(log, options.out)
+            seconds = RESOLUTIONS[options.resolution or SERVED_RESOLUTION]
+            return feed_streams.keep_served_bars(log, options.out, seconds, options.lateness)
         case "differenced":
-            return feed_streams.keep_differenced_closes(log, options.out)
+            return feed_streams.keep_differenced_closes(log, options.out, parameters.fdim, parameters.thresh)
         case "premiums":
             return feed_streams.keep_premiums(log, catalog, options.out)
         case "modes":
-            return feed_streams.keep_modes(log, catalog, options.out)
+            return feed_streams.keep_modes(log, catalog, options.out, parameters)
         case "relay":
-            return relay_messages(log, catalog, options.out)
+            return subscriptions.relay_messages(log, catalog, options.out)
         case "tick-bars":
             return tick_streams.keep_tick_bars(log, options.out)
+        case "watermarked-tick-bars":
+            return tick_streams.keep_watermarked_tick_bars(log, options.out, options.lateness)
+        case "edits":
+            return subscriptions.record_edits(log, options.data, options.out)
+        case "requests":
+            return serve_requests(log, options.data, options.out, parameters)
         case _:
             sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{options.data}/vpin_sizes.parquet")
             return tick_streams.keep_volume_buckets(log, sizes, options.out)
@@ -109,49 +155,55 @@ def named_job(name: str) -> Callable[..., DataFrame]:
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """The chosen ``command`` and its options."""
-    folders, filters, bars = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    folders.add_argument("--data", required=True, help="folder of the input tables")
-    folders.add_argument("--out", required=True, help="folder of the written tables and reports")
-    filters.add_argument("--fdim", type=float, help="differencing order")
-    filters.add_argument("--thresh", type=float, help="smallest differencing weight")
-    filters.add_argument("--max-modes", type=int, help="most modes per series")
-    bars.add_argument("--resolution", choices=RESOLUTIONS)
-    bars.add_argument("--source", choices=(FEED_SOURCE, HISTORY_SOURCE), help="the feed, or stored history")
-    bars.add_argument("--lookback", type=int, help="bars of the resolution to read per instrument")
-
     parser = argparse.ArgumentParser(prog="barloom", description="Market price bars on Spark.")
     parser.add_argument("--result", help="new Parquet folder for the command's result")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[folders, bars, filters], help="resample, difference and decompose")
+    def taking(*names: str) -> list[argparse.ArgumentParser]:
+        shared = argparse.ArgumentParser(add_help=False)
+        for name in names:
+            shared.add_argument(f"--{name}", **OPTIONS[name])
+        return [shared]
+
+    folders = taking("data", "out")
+    flow = folders + taking("bar-table", "resolution", "source", "lookback", "fdim", "thresh", "max-modes")
+    run = commands.add_parser("run", parents=flow, help="resample, difference and decompose")
     run.add_argument("--instruments", type=int, nargs="+", help="ids; all instruments by default")
 
-    pairs = commands.add_parser("pairs", parents=[folders, bars, filters], help="the same for pairs, with premiums")
+    pairs = commands.add_parser("pairs", parents=flow, help="the same for pairs, with premiums")
     pairs.add_argument("--pair", type=int, nargs=2, action="append", metavar=("SPOT", "FUTURES"))
 
-    commands.add_parser("requests", parents=[folders], help="run the whole request table")
+    commands.add_parser("requests", parents=folders, help="run the whole request table")
 
-    backfill = commands.add_parser("backfill", parents=[folders, filters], help="fill the tables from all history")
+    whole_history = folders + taking("bar-table", "resolutions", "fdim", "thresh", "max-modes")
+    backfill = commands.add_parser("backfill", parents=whole_history, help="fill the tables from all history")
     backfill.add_argument("run", help="a name; give it again to finish a stopped run")
-    backfill.add_argument("--resolutions", nargs="+", choices=RESOLUTIONS, default=list(RESOLUTIONS))
 
-    scheduled = commands.add_parser("refresh", parents=[folders, bars, filters], help="one scheduled run on the feed")
+    newest_bars = folders + taking("resolution", "lookback", "fdim", "thresh")
+    scheduled = commands.add_parser("refresh", parents=newest_bars, help="one scheduled run on the feed")
     scheduled.add_argument("run_no", type=int, help="a number; give it again to finish a stopped run")
 
-    convert = commands.add_parser("convert", parents=[folders], help="turn CSV dumps into loadable files")
+    convert = commands.add_parser("convert", parents=folders, help="turn CSV dumps into loadable files")
     convert.add_argument("--csv", help="folder of the dumps; by default the table dump_lines is read")
 
-    load = commands.add_parser("load", parents=[folders], help="bulk-load headerless CSV files into the history")
+    load = commands.add_parser("load", parents=folders, help="bulk-load headerless CSV files into the history")
     load.add_argument("run", help="a name; give it again to finish a stopped load")
     load.add_argument("--csv", help="folder of the files; by default the table load_lines is read")
 
-    stream = commands.add_parser("stream", parents=[folders], help="keep a table current from the feed or the tape")
-    stream.add_argument("stream", choices=FEED_STREAMS + TICK_STREAMS)
-    stream.add_argument("inbox", help="folder in which the log's Parquet files arrive")
-    stream.add_argument("--every", help="such as '1 minute'; by default the stream catches up and then stops")
+    migrate = commands.add_parser("migrate", parents=folders, help="bring an older database's tables up to date")
+    migrate.add_argument("older_tables", nargs=2, metavar="TABLE", help="its bars and its buckets, as Parquet")
+
+    streaming = commands.add_parser("stream", help="keep a table current from a log")
+    streams = streaming.add_subparsers(dest="stream", required=True)
+    for name, (_, own_options) in STREAMS.items():
+        stream = streams.add_parser(name, parents=folders + taking(*own_options))
+        stream.add_argument("inbox", help="folder in which the log's Parquet files arrive")
+        stream.add_argument("--every", help="such as '1 minute'; by default the stream catches up and then stops")
 
-    repair = commands.add_parser("repair", help="bring late messages into the bars of a stopped 'served' stream")
-    repair.add_argument("--out", required=True, help="the stream's output folder")
+    served = taking("out", "resolution")
+    commands.add_parser("repair", parents=served, help="bring late messages into a stopped 'served' stream's bars")
+    ticks = commands.add_parser("repair-ticks", parents=taking("out"), help="the same for 'watermarked-tick-bars'")
+    ticks.add_argument("inbox", help="the folder that the stream read")
 
     snapshot = commands.add_parser("compact", help="merge a table's loads, and list the folders that this supersedes")
     snapshot.add_argument("table", help="the table's folder")

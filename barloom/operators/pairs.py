@@ -7,8 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import bin_number, bin_start, resolution_lengths
-from barloom.sources.schemas import PAIR
+from barloom.operators.series import resample_to_each
+from barloom.sources.schemas import PAIR, VALUES
 
 # What the name of a perpetual future ends with.
 FUTURES_SUFFIX = ".P"
@@ -53,25 +53,19 @@ def premiums(bars: DataFrame, pairs: DataFrame, resolutions: Collection[str] | N
     ``futures_close``. Bins that lack one, or in which spot closes at zero, are left out. The legs meet in one
     aggregation, so two bar tables are never joined.
     """
-    epoch, instrument, seconds = F.col("epoch"), F.col("instrument"), F.col("bin_seconds")
     legs = pairs.select(*PAIR, F.explode(F.array_distinct(F.array(*PAIR))).alias("instrument"))
-    leg_bars = bars.where(F.col("close").isNotNull()).join(legs, "instrument")
+    closes = {"spot_close": "spot_instrument", "futures_close": "futures_instrument"}
+    leg_closes = (
+        bars.where(F.col("close").isNotNull())
+        .join(legs, "instrument")
+        .withColumns({name: F.when(F.col("instrument") == F.col(leg), F.col("close")) for name, leg in closes.items()})
+        .drop(*VALUES)
+    )
+    latest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("epoch"))).alias(name) for name in closes]
     if resolutions is None:
-        binned = leg_bars.withColumn("bin_start", epoch)
+        binned = leg_closes.groupBy(*PAIR, "resolution", "epoch").agg(*latest)
     else:
-        binned = (
-            leg_bars.withColumn("second", bin_number(epoch, 1))
-            .select("*", F.explode(resolution_lengths(resolutions)).alias("resolution", "bin_seconds"))
-            .withColumn("bin_start", bin_start(F.floor(F.col("second") / seconds), seconds))
-        )
+        binned = resample_to_each(leg_closes, PAIR, resolutions, *latest)
 
-    return (
-        binned.groupBy(*PAIR, "resolution", "bin_start")
-        .agg(
-            F.max_by("close", F.when(instrument == F.col("spot_instrument"), epoch)).alias("spot_close"),
-            F.max_by("close", F.when(instrument == F.col("futures_instrument"), epoch)).alias("futures_close"),
-        )
-        .withColumnRenamed("bin_start", "epoch")
-        .withColumn("premium_index", F.try_divide(F.col("futures_close") - F.col("spot_close"), "spot_close") * 100)
-        .where(F.col("premium_index").isNotNull())
-    )
+    premium = F.try_divide(F.col("futures_close") - F.col("spot_close"), "spot_close") * 100
+    return binned.withColumn("premium_index", premium).where(F.col("premium_index").isNotNull())

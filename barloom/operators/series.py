@@ -31,25 +31,30 @@ BROADCAST_ROWS_SETTING = "spark.barloom.joins.broadcastRows"
 VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 
-def resample(bars: DataFrame, keys: Sequence[str], seconds: Column | int, *extra: Column) -> DataFrame:
-    """One bar per series and midnight-aligned bin that holds a row; ``epoch`` becomes the bin's start.
-
-    Whichever of the six bar values the input has are merged, skipping nulls, and ``extra`` adds aggregates.
-    All of them combine before the shuffle.
-    """
-    epoch = F.col("epoch")
+def merged_values(names: Sequence[str]) -> list[Column]:
+    """The aggregates that merge bars into a longer one, skipping nulls, for those of the six values that are named."""
     rules = {
-        "open": F.min_by("open", F.when(F.col("open").isNotNull(), epoch)),
+        "open": F.min_by("open", F.when(F.col("open").isNotNull(), F.col("epoch"))),
         "high": F.max("high"),
         "low": F.min("low"),
-        "close": F.max_by("close", F.when(F.col("close").isNotNull(), epoch)),
+        "close": F.max_by("close", F.when(F.col("close").isNotNull(), F.col("epoch"))),
         "volume": F.coalesce(F.sum("volume"), F.lit(0)),
         "trades": F.coalesce(F.sum("trades"), F.lit(0)),
     }
+    return [rule.alias(name) for name, rule in rules.items() if name in names]
+
+
+def resample(bars: DataFrame, keys: Sequence[str], seconds: Column | int, *extra: Column) -> DataFrame:
+    """One bar per series and midnight-aligned bin that holds a row; ``epoch`` becomes the bin's start.
+
+    Whichever of the six bar values the input has are merged, and ``extra`` adds aggregates. All of them combine
+    before the shuffle.
+    """
+    epoch = F.col("epoch")
     start = F.window(epoch, f"{seconds} seconds").start if isinstance(seconds, int) else floor_time(epoch, seconds)
     return (
         bars.groupBy(*keys, start.alias("bin_start"))
-        .agg(*(rule.alias(name) for name, rule in rules.items() if name in bars.columns), *extra)
+        .agg(*merged_values(bars.columns), *extra)
         .withColumnRenamed("bin_start", "epoch")
     )
 
@@ -199,6 +204,14 @@ def join_skewed(
     return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def in_table_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the ``month`` that a table of bars is partitioned by, and sort each task's rows by it and by the key.
+
+    A read of one period then opens only its months, and Parquet's statistics skip other instruments within a file.
+    """
+    return rows.withColumn("month", F.trunc("epoch", "month")).sortWithinPartitions("month", *key)
+
+
 def arrival_batches(log: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
     """Cut a whole log into at most ``count`` consecutive ranges of its ``order`` column, of similar size."""
     shares = [part / count for part in range(1, count)]

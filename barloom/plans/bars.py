@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import bin_number, bin_start
-from barloom.operators.series import resample, resample_to_each, with_previous
+from barloom.operators.series import in_table_order, resample, resample_to_each, with_previous
 from barloom.parameters import RESOLUTIONS, resolution_seconds
 from barloom.sources.feed import current_bars
-from barloom.sources.schemas import BAR_DOUBLES, BARS, BARS_KEY, FEED, HISTORY, NON_FINITE, PRICES, TICK_DOUBLES, TICKS
+from barloom.sources.history import read_history
+from barloom.sources.schemas import BAR_DOUBLES, BARS, BARS_KEY, FEED, NON_FINITE, PRICES, TICK_DOUBLES, TICKS
 from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
 
 # A gap is exploded in pieces of this many bins, so that one of years never has to fit into a single array.
@@ -34,15 +35,16 @@ def bars_all_resolutions(
 ) -> DataFrame:
     """Upsert the history at all the given resolutions into ``bars``, in one write, and return that table."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/all-resolutions-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
-    resample_to_each(history, ["instrument"], resolutions).write.parquet(load_folder(spark, f"{out_dir}/bars"))
+    bars = in_table_order(resample_to_each(history, ["instrument"], resolutions), BARS_KEY)
+    bars.write.partitionBy("month").parquet(load_folder(spark, f"{out_dir}/bars"))
     return current_rows(spark, f"{out_dir}/bars", BARS, BARS_KEY)
 
 
 def resample_with_gaps(spark: SparkSession, data_dir: str, resolution: str = "15Min") -> DataFrame:
     """Resample the history onto an unbroken calendar. An empty bin has ``is_gap`` true, no prices and zero sizes."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     seconds = resolution_seconds(resolution)
 
     # A bar's predecessor lies in the same day, or is the last bar of the instrument's previous day with bars.
@@ -77,7 +79,7 @@ def forward_fill_bars(spark: SparkSession, data_dir: str, resolution: str = "1Mi
 
     ``close_age`` counts the bins since the one that supplied the close, so that readers can tell a stale price.
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     seconds = resolution_seconds(resolution)
 
     # One shuffle by day serves both the resampling and the window that carries prices forward.

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTE, bin_number
 from barloom.operators.modes import TRAILING_MEASURES, trailing_modes
-from barloom.operators.series import join_skewed, number_rows, with_previous
+from barloom.operators.series import in_table_order, join_skewed, number_rows, with_previous
+from barloom.sources.history import read_history
 from barloom.sources.schemas import (
-    BAR_DOUBLES,
     BUCKET_SIZES,
     BUCKET_VALUES,
     BUCKETS,
     BUCKETS_KEY,
-    HISTORY,
     NON_FINITE,
     PRICES,
     TICK_DOUBLES,
@@ -33,8 +32,7 @@ from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads,
 
 SERIES = ["instrument", "vpin"]
 EXACT_VOLUME = "decimal(38,6)"
-SMALLEST_VOLUME = 1e-6
-MAX_SIZES = 1_000
+SMALLEST_VOLUME, LARGEST_VOLUME = 1e-6, 1e31
 CHUNK_ROWS = 8_192
 
 # How many closes are decomposed per row: 32 for buckets of volume 1000, and 128 for any other size.
@@ -50,29 +48,48 @@ BUCKET_MODES = ", ".join(
 )
 
 
-def bucket_thresholds(sizes: DataFrame | Mapping[int, float]) -> Column:
-    """A map from bucket size to its exact volume, from a mapping or from the usable rows of the size table.
+def exact_sizes(sizes: DataFrame) -> DataFrame:
+    """The finite positive sizes as ``vpin``, ``scale`` and ``threshold``, with all of a threshold's digits.
 
-    Sizes are parameters of a job and each one multiplies its work, so more than ``MAX_SIZES`` are refused.
+    Volumes have six decimals. A threshold that has more is multiplied by the power of ten ``scale``, and so are the
+    volumes that are measured with it.
     """
-    if isinstance(sizes, DataFrame):
-        usable = sizes.where((F.col("threshold") > 0) & (F.col("threshold") < math.inf))
-        sizes = dict(usable.select("id", "threshold").take(MAX_SIZES + 1))
-    if len(sizes) > MAX_SIZES:
-        raise ValueError(f"more than {MAX_SIZES} bucket sizes; pass them to the job in several groups")
-    if not all(SMALLEST_VOLUME <= threshold < math.inf for threshold in sizes.values()):
-        raise ValueError(f"bucket sizes must be finite and at least {SMALLEST_VOLUME}: {dict(sizes)}")
-    entries = [F.lit(value) for vpin, threshold in sizes.items() for value in (vpin, float(threshold))]
-    return F.create_map(*entries).cast(f"map<bigint, {EXACT_VOLUME}>")
+    text = F.col("threshold").cast("string")
+    exponent = F.zeroifnull(F.regexp_extract(text, "E(.+)", 1).try_cast("int"))
+    shift = F.greatest(F.length(F.regexp_extract(text, r"\.([0-9]*[1-9])", 1)) - exponent - 6, F.lit(0))
+    shifted = F.concat_ws("E", F.substring_index(text, "E", 1), exponent + shift).try_cast(EXACT_VOLUME)
+    # No volume fills even the first bucket of a larger threshold, so all of those cut alike.
+    never_reached = F.lit(2 * LARGEST_VOLUME).cast(EXACT_VOLUME)
+    return sizes.where((F.col("threshold") > 0) & (F.col("threshold") < math.inf)).select(
+        F.col("id").alias("vpin"),
+        F.concat_ws("E", F.lit(1), shift).try_cast("decimal(38,0)").alias("scale"),
+        F.least(shifted, never_reached).alias("threshold"),
+    )
+
+
+def plan_series(totals: DataFrame, sizes: DataFrame, numbered: bool = True) -> DataFrame:
+    """Each instrument's ``total`` volume with each of the ``exact_sizes``, and the ``reason`` if it cannot be cut.
+
+    A series that would overflow is set aside, so that it stops no other. ``numbered`` buckets must fit 64 bits.
+    """
+    scaled_total = F.col("total") * F.col("scale").cast("double")
+    reason = F.when(scaled_total.isNull() | (scaled_total >= LARGEST_VOLUME), "too_many_digits")
+    if numbered:
+        reason = reason.when(scaled_total / F.col("threshold").cast("double") >= 9e18, "too_many_buckets")
+    all_sizes = exact_sizes(sizes).agg(F.collect_list(F.struct("vpin", "scale", "threshold"))).scalar()
+    series = totals.withColumn("sizes", all_sizes).select("instrument", "total", F.inline("sizes"))
+    return series.withColumn("reason", reason)
 
 
 def whole_buckets(volume: Column, threshold: Column) -> Column:
     """How many times a threshold fits into an exact volume.
 
-    Dividing decimals is slow, so doubles find the nearest bucket edge and decimals decide on which side it lies.
+    Dividing decimals is slow. So where doubles are exact enough to find the nearest bucket edge, decimals only decide
+    on which side it lies.
     """
-    edge = F.rint(volume.cast("double") / threshold.cast("double")).cast("bigint")
-    return edge - (edge * threshold > volume).cast("int")
+    edge = F.rint(volume.cast("double") / threshold.cast("double")).try_cast("bigint")
+    beside_edge = edge - (edge * threshold > volume).cast("int")
+    return F.when(edge < 10**14, beside_edge).otherwise(F.call_function("div", volume, threshold))
 
 
 def _lay_end_to_end(trades: DataFrame, order: str) -> DataFrame:
@@ -123,30 +140,44 @@ def volume_bar_load(
     """Cut stored bars into buckets of the given sizes, or of all listed ones, and add those not stored yet.
 
     A bar is never split: it goes to the bucket in which it starts. The ``vpin_ohlcv`` table begins as a copy of the
-    stored buckets, and stored rows never change. Returns all of it, with ``inserted`` true on the added rows.
+    stored buckets, and stored rows never change. Returns all of it, with ``inserted`` true on the added rows. A series
+    whose volume no decimal can hold is reported in ``uncut_series``.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bucket-load-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/bucket-load-{uuid4().hex}"
+    history = read_history(spark, data_dir)
     buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
     listed_sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
-    thresholds = bucket_thresholds(listed_sizes if sizes is None else sizes)
+    if sizes is not None:
+        if not all(0 < threshold < math.inf for threshold in sizes.values()):
+            raise ValueError(f"bucket sizes must be finite and positive: {dict(sizes)}")
+        listed_sizes = spark.createDataFrame([(vpin, float(size)) for vpin, size in sizes.items()], BUCKET_SIZES)
     if instruments is not None:
         history = history.where(F.col("instrument").isin(list(instruments)))
 
     table = f"{out_dir}/vpin_ohlcv"
     if not finished_loads(spark, table):
         copy = buckets.replace(NON_FINITE, None, BUCKET_VALUES).withColumn("inserted", F.lit(False))
-        copy.write.parquet(load_folder(spark, table))
-
-    trades = (
-        history.dropna(subset=PRICES)
-        .where(F.col("volume") > 0)
-        .withColumns({"block": F.to_date("epoch"), "price": F.col("close"), "size": F.col("volume").cast(EXACT_VOLUME)})
+        in_table_order(copy, BUCKETS_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+
+    traded = history.dropna(subset=PRICES).where(F.col("volume") > 0)
+    totals = traded.groupBy("instrument").agg(F.sum("volume").alias("total"))
+    # A threshold of the smallest volume already gives each bar its own bucket, and so does any below it.
+    listed_sizes = listed_sizes.where(F.col("threshold") > 0)
+    listed_sizes = listed_sizes.withColumn("threshold", F.greatest("threshold", F.lit(SMALLEST_VOLUME)))
+    planned = plan_series(totals, listed_sizes, numbered=False).checkpoint()
+    planned.where(F.col("reason").isNotNull()).write.parquet(load_folder(spark, f"{out_dir}/uncut_series"))
+    series = planned.where(F.col("reason").isNull())
+
+    trades = join_skewed(traded, series.select("instrument").distinct(), ["instrument"], "left_semi").withColumns(
+        {"block": F.to_date("epoch"), "price": F.col("close"), "size": F.col("volume").try_cast(EXACT_VOLUME)}
     )
+    start, threshold = F.col("start") * F.col("scale"), F.col("threshold")
+    countable = start.cast("double") / threshold.cast("double") < 1e18
+    bucket_start = F.when(countable, whole_buckets(start, threshold) * threshold).otherwise(start - start % threshold)
     cut = (
-        _lay_end_to_end(trades, "epoch")
-        .select("*", F.explode(thresholds).alias("vpin", "threshold"))
-        .groupBy(*SERIES, whole_buckets(F.col("start"), F.col("threshold")).alias("bucket_no"))
+        join_skewed(_lay_end_to_end(trades, "epoch"), series, ["instrument"])
+        .groupBy(*SERIES, bucket_start)
         .agg(
             F.min_by("open", "epoch").alias("open"),
             F.max("high").alias("high"),
@@ -161,15 +192,18 @@ def volume_bar_load(
         .select(*BUCKETS_KEY, *(F.col(name).cast("double") for name in BUCKET_VALUES))
     )
     absent = cut.join(current_rows(spark, table, BUCKETS, BUCKETS_KEY), BUCKETS_KEY, "left_anti")
-    absent.withColumn("inserted", F.lit(True)).write.parquet(load_folder(spark, table))
+    added = in_table_order(absent.withColumn("inserted", F.lit(True)), BUCKETS_KEY)
+    added.write.partitionBy("month").parquet(load_folder(spark, table))
+    return current_rows(spark, table, f"{BUCKETS}, inserted boolean", BUCKETS_KEY).fillna(False, "inserted")
 
-    # No key is in two loads of this table, so they need no merging.
-    return spark.read.schema(f"{BUCKETS}, inserted boolean").parquet(*finished_loads(spark, table))
 
+def tick_volume_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full buckets of exactly equal volume from the trade tape. A trade is split among the buckets that it overlaps.
 
-def tick_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full buckets of exactly equal volume from the trade tape. A trade is split among the buckets that it overlaps."""
-    ensure_checkpoint_dir(spark)
+    A series whose volume or bucket numbers cannot be held is reported in ``uncut_series``.
+    """
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/tick-buckets-{uuid4().hex}"
     ticks = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet").replace(NON_FINITE, None, TICK_DOUBLES)
     sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
 
@@ -182,16 +216,20 @@ def tick_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("instrument", "ts", "tick_id")
         .select("instrument", "ts", "price", "qty", F.monotonically_increasing_id().alias("rank"))
         .checkpoint()
-        .withColumns({"block": F.shiftright("rank", 16), "size": F.col("qty").cast(EXACT_VOLUME)})
+        .withColumns({"block": F.shiftright("rank", 16), "size": F.col("qty").try_cast(EXACT_VOLUME)})
     )
+    planned = plan_series(tape.groupBy("instrument").agg(F.sum("qty").alias("total")), sizes).checkpoint()
+    planned.where(F.col("reason").isNotNull()).write.parquet(load_folder(spark, f"{out_dir}/uncut_series"))
+    series = planned.where(F.col("reason").isNull())
+    trades = join_skewed(tape, series.select("instrument").distinct(), ["instrument"], "left_semi", salt_by="rank")
 
     start, end, threshold = F.col("start"), F.col("start") + F.col("size"), F.col("threshold")
     floor = F.col("bucket_no") * threshold
     # A huge trade spans very many buckets, so they are exploded in two steps rather than from a single array.
     pieces = (
-        _lay_end_to_end(tape, "rank")
+        join_skewed(_lay_end_to_end(trades, "rank"), series, ["instrument"], salt_by="rank")
         .where(F.col("size") > 0)
-        .select("*", F.explode(bucket_thresholds(sizes)).alias("vpin", "threshold"))
+        .withColumns({name: F.col(name) * F.col("scale") for name in ("start", "size")})
         .withColumn("last_no", whole_buckets(end - F.lit(SMALLEST_VOLUME).cast(EXACT_VOLUME), threshold))
         .withColumn("from_no", F.explode(F.sequence(whole_buckets(start, threshold), "last_no", F.lit(CHUNK_ROWS))))
         .withColumn("to_no", F.least(F.col("from_no") + CHUNK_ROWS - 1, "last_no"))

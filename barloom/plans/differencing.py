@@ -6,21 +6,23 @@ is ``operators.fracdiff``. Studies of many orders or of long bins use a coarse t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import HOUR, MINUTE, bin_number, resolution_lengths
+from barloom.functions.clock import HOUR, MINUTE, bin_number, bin_start, resolution_lengths
 from barloom.operators.fracdiff import apply_filters, difference_bars, weights
 from barloom.operators.series import join_skewed, number_rows, resample, resample_to_each, with_lags, with_previous
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, resolution_seconds
 from barloom.sources.feed import current_bars
-from barloom.sources.schemas import BAR_DOUBLES, FDIM, FEED, FFD_KEY, HISTORY, INSTRUMENTS, NON_FINITE, VALUES
+from barloom.sources.history import read_history
+from barloom.sources.schemas import BAR_DOUBLES, FDIM, FEED, FFD_KEY, INSTRUMENTS, NON_FINITE, VALUES
 from barloom.storage import ensure_checkpoint_dir, load_folder
 
 COARSE_THRESH = 0.01
@@ -35,11 +37,14 @@ TRAIN_PERCENT = 80
 FORECAST_INPUTS = ["y_1", "y_2", "y_3"]
 FORECAST_MODELS = "instrument bigint, intercept double, y_1_weight double, y_2_weight double, y_3_weight double"
 
-TILE_MOMENTS = (
-    "instrument_a bigint, instrument_b bigint, exchange_id bigint, n bigint, co_moment double, "
-    "mean_a double, squares_a double, level_a double, mean_b double, squares_b double, level_b double"
+TILE_SUMS = (
+    "instrument_a bigint, instrument_b bigint, exchange_id bigint, n bigint, products double, "
+    "sum_a double, squares_a double, level_a double, sum_b double, squares_b double, level_b double"
 )
 
+# Factors are searched in a block of this many directions beyond those wanted, until they are this exact.
+SPARE_DIRECTIONS, FACTOR_TOLERANCE = 13, 2e-5
+
 
 def ffd_bars(
     spark: SparkSession,
@@ -49,7 +54,7 @@ def ffd_bars(
     thresh: float = DEFAULT_THRESH,
 ) -> DataFrame:
     """All six values of the stored bars, differenced. Gaps, and bins too early to fill the filter, give no rows."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     seconds = resolution_seconds(resolution)
 
     bars = resample(history, ["instrument"], seconds)
@@ -59,7 +64,7 @@ def ffd_bars(
 
 def ffd_long_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute close differenced with 2,275 weights beside the default 388, to show what the cut-off costs."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     closes = resample(history.select("instrument", "epoch", "close").dropna(), ["instrument"], MINUTE)
     filters = {"ffd_long": ("close", weights(thresh=FINE_THRESH)), "ffd_default": ("close", weights())}
@@ -71,7 +76,7 @@ def ffd_order_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The memory is its correlation with the close itself. One shuffle serves all orders.
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     orders = [step / 10 for step in range(11)]
 
     closes = resample(history.select("instrument", "epoch", "close").dropna(), ["instrument"], 5 * MINUTE)
@@ -106,7 +111,7 @@ def min_stationary_order(spark: SparkSession, data_dir: str, min_rows: int = 20)
     so all orders are tested, in one pass.
     """
     ensure_checkpoint_dir(spark)
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     orders = [step / 20 for step in range(21)]
 
     closes = resample(history.select("instrument", "epoch", "close").dropna(), ["instrument"], 5 * MINUTE)
@@ -147,7 +152,7 @@ def ffd_forecast_fit(
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/close-forecast-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     closes = resample(history.select("instrument", "epoch", "close").dropna(), ["instrument"], MINUTE)
     series = (
@@ -240,7 +245,7 @@ def multi_resolution_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     All three are sorted into one series by the end of their bin, so no row sees a bin that is still open.
     """
     ensure_checkpoint_dir(spark)
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     resolution = F.col("resolution")
     seconds = resolution_lengths()[resolution]
@@ -283,71 +288,155 @@ def correlation_matrices(series: DataFrame, tile_instruments: int = 256, chunk_h
 
     Joining an exchange's rows with each other would make one row per two instruments and hour. Instead, instruments
     are dealt into tiles and time is cut into chunks. A task multiplies two tiles over one chunk and returns only
-    moments, which Spark then merges across the chunks.
+    sums. Each series is centred once beforehand, so the sums of the chunks simply add up without losing digits.
     """
-    tile_counts = series.groupBy("exchange_id").agg(
-        F.ceil(F.count_distinct("instrument") / tile_instruments).alias("tiles")
+    per_series = (
+        series.groupBy("exchange_id", "instrument")
+        .agg(F.percentile_approx("value", 0.5, 100).alias("centre"))
+        .withColumn("tiles", F.ceil(F.count("*").over(Window.partitionBy("exchange_id")) / tile_instruments))
     )
-    moments = (
-        join_skewed(series, tile_counts, ["exchange_id"], salt_by="hour")
+    sums = (
+        join_skewed(series, per_series, ["exchange_id", "instrument"], salt_by="hour")
+        .withColumn("centred", F.col("value") - F.col("centre"))
         .withColumn("tile", F.pmod(F.xxhash64("instrument"), F.col("tiles")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
         .withColumn("chunk", F.floor(F.col("hour") / chunk_hours))
-        .drop("tiles", "partner")
+        .drop("centre", "tiles", "partner")
         .groupBy("exchange_id", "low_tile", "high_tile", "chunk")
-        .applyInPandas(_tile_moments, TILE_MOMENTS)
+        .applyInPandas(_tile_sums, TILE_SUMS)
     )
 
-    # Each chunk's moments are about its own means. They add up once shifted to the means over all chunks.
-    key, n = ["instrument_a", "instrument_b", "exchange_id"], F.col("n")
-    all_chunks = Window.partitionBy(*key)
-    shifts, spreads = {}, []
+    count, spreads = F.sum("n"), []
     for side in "ab":
-        mean, level = F.col(f"mean_{side}"), F.col(f"level_{side}")
-        shifts[f"shift_{side}"] = mean - F.sum(n * mean).over(all_chunks) / F.sum(n).over(all_chunks)
-        squares = F.sum(F.col(f"squares_{side}") + n * F.col(f"shift_{side}") ** 2)
+        level = F.col(f"level_{side}")
         varies = (F.count(level) < F.count("*")) | (F.min(level) < F.max(level))
-        spreads.append(F.when(varies, F.sqrt(F.abs(squares))))
-    co_moment = F.sum(F.col("co_moment") + n * F.col("shift_a") * F.col("shift_b"))
-    return (
-        moments.withColumns(shifts)
-        .groupBy(*key)
-        .agg(F.sum(n).alias("hour_count"), F.try_divide(co_moment, spreads[0] * spreads[1]).alias("correlation"))
+        spreads.append(F.when(varies, F.sqrt(F.abs(F.sum(f"squares_{side}") - F.sum(f"sum_{side}") ** 2 / count))))
+    co_moment = F.sum("products") - F.sum("sum_a") * F.sum("sum_b") / count
+    return sums.groupBy("instrument_a", "instrument_b", "exchange_id").agg(
+        count.alias("hour_count"), F.try_divide(co_moment, spreads[0] * spreads[1]).alias("correlation")
     )
 
 
-def _tile_moments(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Moments over the common hours of each instrument of one tile with each of the other."""
+def _tile_sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Sums over the common hours of each instrument of one tile with each of the other."""
     exchange_id, low_tile, high_tile, _ = key
-    wide = rows.pivot(index="hour", columns=["tile", "instrument"], values="value")
-    if low_tile not in wide or high_tile not in wide:
+    wide = rows.pivot(index="hour", columns=["tile", "instrument"], values=["value", "centred"])
+    raw, centred = wide["value"], wide["centred"].fillna(0)
+    if low_tile not in raw or high_tile not in raw:
         return pd.DataFrame()
-    left, right = wide[low_tile], wide[high_tile]
-    counts = left.notna().to_numpy(float).T @ right.notna().to_numpy(float)
-    divisor = np.maximum(counts, 1)
-
-    def describe(own: pd.DataFrame, other: pd.DataFrame, n: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        shared, centre = other.notna().to_numpy(float), own.median()
-        shifted, ranks = (own - centre).fillna(0).to_numpy(), own.rank(method="min").fillna(0).to_numpy()
-        offset, rank_sum = shifted.T @ shared / n, ranks.T @ shared
+    counts = raw[low_tile].notna().to_numpy(float).T @ raw[high_tile].notna().to_numpy(float)
+
+    def describe(own: int, other: int, n: np.ndarray) -> dict[str, np.ndarray]:
+        shared, values = raw[other].notna().to_numpy(float), centred[own].to_numpy()
         # Ranks are small integers, so this test for a constant side is exact. Its value is then its level.
+        ranks = raw[own].rank(method="min").fillna(0).to_numpy()
+        rank_sum = ranks.T @ shared
         constant = n * (np.square(ranks).T @ shared) == np.square(rank_sum)
-        level = np.take_along_axis(np.sort(own.to_numpy().T), (rank_sum // n).astype(int) - 1, axis=1)
-        return shifted, {
-            "instrument": np.broadcast_to(own.columns.to_numpy()[:, None], n.shape),
-            "offset": offset,
-            "mean": offset + centre.to_numpy()[:, None],
-            "squares": np.square(shifted).T @ shared - n * np.square(offset),
-            "level": np.where(constant, level, np.nan),
+        mean_rank = (rank_sum // np.maximum(n, 1)).astype(int)
+        return {
+            "instrument": np.broadcast_to(raw[own].columns.to_numpy()[:, None], n.shape),
+            "sum": values.T @ shared,
+            "squares": np.square(values).T @ shared,
+            "level": np.where(constant, np.take_along_axis(np.sort(raw[own].to_numpy().T), mean_rank - 1, 1), np.nan),
         }
 
-    (left_values, first), (right_values, second) = describe(left, right, divisor), describe(right, left, divisor.T)
-    co_moment = left_values.T @ right_values - counts * first.pop("offset") * second.pop("offset").T
+    first, second = describe(low_tile, high_tile, counts), describe(high_tile, low_tile, counts.T)
+    products = centred[low_tile].to_numpy().T @ centred[high_tile].to_numpy()
     in_order = first["instrument"] < second["instrument"].T
     kept = (counts > 0) & (in_order | (low_tile != high_tile))
-    moments = {"exchange_id": exchange_id, "n": counts[kept].astype(np.int64), "co_moment": co_moment[kept]}
+    sums = {"exchange_id": exchange_id, "n": counts[kept].astype(np.int64), "products": products[kept]}
     for name in first:
-        moments[f"{name}_a"] = np.where(in_order, first[name], second[name].T)[kept]
-        moments[f"{name}_b"] = np.where(in_order, second[name].T, first[name])[kept]
-    return pd.DataFrame(moments)
+        sums[f"{name}_a"] = np.where(in_order, first[name], second[name].T)[kept]
+        sums[f"{name}_b"] = np.where(in_order, second[name].T, first[name])[kept]
+    return pd.DataFrame(sums)
+
+
+def market_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None, factors: int = 3) -> DataFrame:
+    """Find common factors behind all hourly differenced closes, and the share of each instrument that they explain.
+
+    Each series that varies and has three values is standardised, and counts as zero where it has none. The factors
+    are the leading singular vectors of that matrix of hours by instruments. Their hourly values are stored in
+    ``market_factors``, and each instrument's mean, deviation and loadings in ``factor_loadings``.
+    """
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/market-factors-{uuid4().hex}"
+    history = read_history(spark, data_dir)
+
+    closes = resample(history.select("instrument", "epoch", "close").dropna(), ["instrument"], HOUR)
+    filters = {"value": ("close", weights(thresh=COARSE_THRESH))}
+    # A row holds one instrument's hours, at most 8,784 a year however many bars it has.
+    series = (
+        apply_filters(closes, ["instrument"], HOUR, filters)
+        .dropna()
+        .groupBy("instrument")
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("deviation"),
+            F.max(F.abs("value")).alias("magnitude"),
+            F.collect_list(F.struct(bin_number(F.col("epoch"), HOUR).alias("hour"), "value")).alias("cells"),
+        )
+        .where((F.col("hour_count") >= 3) & (F.col("deviation") > 1e-9 * F.col("magnitude")))
+        .checkpoint()
+    )
+    cells = series.select("instrument", "hour_count", "mean", "deviation", F.inline("cells"))
+    hours = np.sort(cells.select("hour").distinct().toArrow()["hour"].to_numpy())
+
+    names, found = [f"factor_{number + 1}" for number in range(factors)], np.zeros((len(hours), factors))
+    if len(hours):
+        found[:, : len(hours)] = _leading_directions(series, hours, factors)
+    factors_dir = load_folder(spark, f"{out_dir}/market_factors")
+    hourly = spark.createDataFrame(pa.table({"hour": hours, **dict(zip(names, found.T))}))
+    hourly.withColumn("epoch", bin_start(F.col("hour"), HOUR)).write.parquet(factors_dir)
+
+    standardised = (F.col("value") - F.col("mean")) / F.col("deviation")
+    loadings = (
+        cells.join(spark.read.parquet(factors_dir), "hour")
+        .groupBy("instrument", "hour_count", "mean", "deviation")
+        .agg(*(F.sum(standardised * F.col(name)).alias(f"{name}_loading") for name in names))
+    )
+    loadings_dir = load_folder(spark, f"{out_dir}/factor_loadings")
+    loadings.write.parquet(loadings_dir)
+
+    share = F.least(sum(F.col(f"{name}_loading") ** 2 for name in names) / F.col("hour_count"), F.lit(1.0))
+    return spark.read.parquet(loadings_dir).select("instrument", "hour_count", share.alias("explained_share"))
+
+
+def _leading_directions(series: DataFrame, hours: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` unit vectors over the hours along which the standardised series vary most, by block Lanczos.
+
+    Each round is one pass in which the tasks multiply a block of directions by their own instruments. Only such
+    blocks are broadcast or collected, and the calendar fixes their size: about a megabyte per year of history.
+    """
+
+    def multiply(block: np.ndarray) -> np.ndarray:
+        shared = series.sparkSession.sparkContext.broadcast((hours, block))
+        names = [f"direction_{number}" for number in range(block.shape[1])]
+
+        def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            calendar, directions = shared.value
+            total = np.zeros_like(directions)
+            for batch in batches:
+                for cells, mean, deviation in zip(batch["cells"], *batch.select(["mean", "deviation"]).columns):
+                    places = np.searchsorted(calendar, cells.values.field("hour"))
+                    values = (cells.values.field("value").to_numpy() - mean.as_py()) / deviation.as_py()
+                    total[places] += np.outer(values, values @ directions[places])
+            yield pa.record_batch({"hour": calendar, **dict(zip(names, total.T))})
+
+        shares = series.mapInArrow(own_share, ", ".join(["hour bigint", *(f"{name} double" for name in names)]))
+        summed = shares.groupBy("hour").sum(*names).toArrow().sort_by("hour").drop_columns("hour")
+        shared.unpersist()
+        return np.column_stack(summed.columns)
+
+    width = count + SPARE_DIRECTIONS
+    basis = images = np.zeros((len(hours), 0))
+    residuals = np.random.default_rng(0).normal(size=(len(hours), width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        variances, rotation = (each[..., ::-1][..., : 3 * width] for each in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ rotation, images @ rotation
+        residuals = (images - basis * variances)[:, :width]
+        if np.linalg.norm(residuals[:, :count]) <= FACTOR_TOLERANCE * variances[:count][-1] + 1e-10 * variances[0]:
+            return basis[:, :count]

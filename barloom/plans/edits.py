@@ -13,7 +13,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.series import join_skewed, with_id_blocks, with_previous
+from barloom.operators.series import in_table_order, join_skewed, with_id_blocks, with_previous
+from barloom.sources.history import read_history
 from barloom.sources.schemas import BAR_DOUBLES, EDITS, HISTORY, HISTORY_KEY, INSTRUMENTS, NON_FINITE, VALUES
 from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
@@ -28,13 +29,13 @@ def insert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/insert-bars-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     table = f"{out_dir}/ohlcvt"
     if not finished_loads(spark, table):
-        history.write.parquet(load_folder(spark, table))
+        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
     stored = current_rows(spark, table, HISTORY, HISTORY_KEY)
 
     listed = catalog.select(F.col("id").alias("instrument"), F.lit(True).alias("is_listed"))
@@ -62,7 +63,7 @@ def insert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     went_in = F.col("outcome") == "inserted"
     new_bars = judged.where(went_in).select(*HISTORY_KEY, *VALUES, F.col("edit_id").alias("last_edit_id"))
-    new_bars.write.parquet(load_folder(spark, table))
+    in_table_order(new_bars, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
     judged.where(~went_in).write.parquet(load_folder(spark, f"{out_dir}/refused_inserts"))
     return judged
 
@@ -74,12 +75,12 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/update-bars-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
     table = f"{out_dir}/ohlcvt"
     if not finished_loads(spark, table):
-        history.write.parquet(load_folder(spark, table))
+        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
     stored = current_rows(spark, table, HISTORY, HISTORY_KEY)
 
     updates = edits.where(F.col("op") == "update").select("edit_id", *HISTORY_KEY, *VALUES)
@@ -90,7 +91,8 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .join(stored.select(*HISTORY_KEY, F.col("close").alias("old_close")), HISTORY_KEY)
         .checkpoint()
     )
-    changed.drop("old_close").withColumnRenamed("edit_id", "last_edit_id").write.parquet(load_folder(spark, table))
+    new_bars = changed.drop("old_close").withColumnRenamed("edit_id", "last_edit_id")
+    in_table_order(new_bars, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
 
     reason = (
         F.when(F.col("instrument").isNull() | F.col("epoch").isNull(), "missing_key")
@@ -110,30 +112,31 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def delete_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the stored bars that the deletes name, and return them, each with the first edit that named it."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/delete-bars-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet")
 
     table = f"{out_dir}/ohlcvt"
     if not finished_loads(spark, table):
-        history.write.parquet(load_folder(spark, table))
+        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
 
     named = edits.where(F.col("op") == "delete").groupBy(*HISTORY_KEY).agg(F.min("edit_id").alias("last_edit_id"))
     removed = current_rows(spark, table, HISTORY, HISTORY_KEY).join(named, HISTORY_KEY)
     load_dir = load_folder(spark, table)
-    removed.withColumn("deleted", F.lit(True)).write.parquet(load_dir)
-    return spark.read.schema(EDITED_HISTORY).parquet(load_dir).withColumnRenamed("last_edit_id", "edit_id")
+    in_table_order(removed.withColumn("deleted", F.lit(True)), HISTORY_KEY).write.partitionBy("month").parquet(load_dir)
+    deleted = spark.read.schema(EDITED_HISTORY).parquet(load_dir)
+    return deleted.drop("month").withColumnRenamed("last_edit_id", "edit_id")
 
 
 def replay_bar_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the whole edit log in order, and return the table with the ``last_edit_id`` that changed each row."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-edits-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     table = f"{out_dir}/ohlcvt"
     if not finished_loads(spark, table):
-        history.write.parquet(load_folder(spark, table))
+        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
     apply_edits(edits, catalog, out_dir)
     return current_rows(spark, table, EDITED_HISTORY, HISTORY_KEY)
 
@@ -145,19 +148,24 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
     took effect. So the latest such edit says what the next one finds.
 
     Each edit's ``outcome`` is written to ``edit_outcomes`` before the table changes. A call that was stopped in between
-    is finished by the next one, and nothing is applied twice. Returns the name of this set of edits, which is the
+    is finished by the next one, and nothing is applied twice. Only the outcomes of the days on which these edits were
+    made are read, and only the months of the table that they name. Returns the name of this set of edits, which is the
     same when the call is repeated, and their outcomes.
     """
     spark, table, outcomes_table = catalog.sparkSession, f"{out_dir}/ohlcvt", f"{out_dir}/edit_outcomes"
     ensure_checkpoint_dir(spark)
-    first_id, last_id, count = edits.agg(F.min("edit_id"), F.max("edit_id"), F.count("*")).first()
+    edits = edits.withColumn("day", F.to_date("made_at"))
+    month = F.trunc("epoch", "month").cast("string")
+    first_id, last_id, count, days, months = edits.agg(
+        F.min("edit_id"), F.max("edit_id"), F.count("*"), F.collect_set("day"), F.collect_set(month)
+    ).first()
     run = f"{count}_edits_from_{first_id}_to_{last_id}"
 
-    unseen = edits.select("edit_id", "op", *HISTORY_KEY, *VALUES).distinct()
+    unseen = edits.select("edit_id", "op", *HISTORY_KEY, *VALUES, "day").distinct()
     earlier_calls = finished_loads(spark, outcomes_table)
     if earlier_calls:
         _carry_out(spark, earlier_calls[-1], table)
-        seen = spark.read.schema(EDIT_OUTCOMES).parquet(*earlier_calls)
+        seen = spark.read.schema(EDIT_OUTCOMES).parquet(*finished_loads(spark, outcomes_table, days))
         unseen = unseen.join(seen.where(F.col("edit_id").between(first_id, last_id)), "edit_id", "left_anti")
 
     op = F.col("op")
@@ -169,7 +177,7 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
     )
     listed = catalog.select(F.col("id").alias("instrument"), F.lit(True).alias("is_listed"))
     named_bars = (
-        current_rows(spark, table, HISTORY, HISTORY_KEY)
+        current_rows(spark, table, HISTORY, HISTORY_KEY, F.col("month").isin(months))
         .join(edits.select(*HISTORY_KEY).distinct(), HISTORY_KEY, "left_semi")
         .select(*HISTORY_KEY, F.lit(True).alias("is_stored"), F.col("close").alias("stored_close"))
     )
@@ -194,12 +202,12 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
         with_previous(sound, HISTORY_KEY, "block", ["edit_id"], {"left_present": leaves_present})
         .withColumn("outcome", outcome)
         .unionByName(faulty, allowMissingColumns=True)
-        .select("edit_id", "op", *HISTORY_KEY, *VALUES, "outcome", "stored_close")
+        .select("edit_id", "op", *HISTORY_KEY, *VALUES, "outcome", "stored_close", "day")
     )
     outcomes_dir = load_folder(spark, outcomes_table, run)
-    judged.write.mode("ignore").parquet(outcomes_dir)
+    judged.hint("rebalance", "day").write.mode("ignore").partitionBy("day").parquet(outcomes_dir)
     _carry_out(spark, outcomes_dir, table)
-    return run, spark.read.schema(EDIT_OUTCOMES).parquet(outcomes_dir)
+    return run, spark.read.schema(EDIT_OUTCOMES).parquet(outcomes_dir).drop("day")
 
 
 def _carry_out(spark: SparkSession, outcomes_dir: str, table: str) -> None:
@@ -214,4 +222,5 @@ def _carry_out(spark: SparkSession, outcomes_dir: str, table: str) -> None:
             F.max_by(F.col("op") == "delete", "edit_id").alias("deleted"),
         )
     )
-    final_states.write.mode("ignore").parquet(load_folder(spark, table, run=outcomes_dir.rpartition("=")[2]))
+    load_dir = load_folder(spark, table, run=outcomes_dir.rpartition("=")[2])
+    in_table_order(final_states, HISTORY_KEY).write.mode("ignore").partitionBy("month").parquet(load_dir)

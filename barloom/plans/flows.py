@@ -1,6 +1,6 @@
 """The end-to-end jobs: bars are resampled, fractionally differenced and split into modes, and pairs are priced.
 
-Every job handles all its instruments in one run and upserts into these tables of its output folder:
+Every job handles all its instruments in one run and upserts into these tables of its output folder, by month:
 
     bars           by instrument, resolution, epoch          the six bar values, from the feed only
     ffd            by instrument, resolution, fdim, epoch    the same six, differenced
@@ -11,7 +11,6 @@ Every job handles all its instruments in one run and upserts into these tables o
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 from operator import and_
@@ -24,10 +23,14 @@ from barloom.functions.clock import resolution_lengths
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import decompose
 from barloom.operators.pairs import exact_pairs, pair_verdict, premiums
-from barloom.operators.series import join_skewed, number_rows, resample, resample_to_each
+from barloom.operators.series import in_table_order, join_skewed, number_rows, resample, resample_to_each
 from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
+from barloom.plans.edits import replay_bar_edits
 from barloom.plans.quality import check_result_tables
+from barloom.plans.upserts import upsert_bars
+from barloom.sources.csv_files import csv_bulk_load
 from barloom.sources.feed import newest_current_bars
+from barloom.sources.history import read_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BARS,
@@ -39,6 +42,7 @@ from barloom.sources.schemas import (
     FFD_KEY,
     FFD_SERIES,
     HISTORY,
+    HISTORY_KEY,
     IMF_COLUMNS,
     INSTRUMENTS,
     NON_FINITE,
@@ -46,6 +50,7 @@ from barloom.sources.schemas import (
     PREMIUM,
     PREMIUM_KEY,
     PRICES,
+    VALUES,
 )
 from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 
@@ -61,56 +66,92 @@ def run_instruments(
     out_dir: str,
     parameters: Parameters = Parameters(),
     instruments: Collection[int] | DataFrame | None = None,
+    bar_table: str | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """The main job: upsert ``ffd`` and ``emd``, and ``bars`` if the source is the feed. Returns the run's bars.
 
     ``instruments`` are ids, or a DataFrame of them in an ``instrument`` column; by default all run. What could not
     be processed is reported in ``short_series``, ``unlisted_symbols`` and, given ids, ``instruments_without_bars``.
+    ``bar_table`` is passed to ``read_history``. Started again under the same ``run`` name, the job skips the tables
+    that it had written.
     """
     ensure_checkpoint_dir(spark)
+    if run is not None:
+        _register_run(spark, out_dir, run, repr(parameters))
     from_feed, lookback = parameters.source == FEED_SOURCE, parameters.lookback_minutes
+
+    def of_chosen(rows: DataFrame) -> DataFrame:
+        if isinstance(instruments, DataFrame):
+            return join_skewed(rows, instruments, ["instrument"], "left_semi", salt_by=rows.columns[1])
+        return rows if instruments is None else rows.where(F.col("instrument").isin(list(instruments)))
+
     if from_feed:
         feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
         catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
         symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
         unlisted = feed.join(symbols, "symbol", "left_anti").groupBy("symbol").agg(F.count("*").alias("messages"))
         unlisted.write.parquet(load_folder(spark, f"{out_dir}/unlisted_symbols"))
-        minutes = feed.join(symbols, "symbol")
+        bars = _fetch_bars(feed, of_chosen(symbols), parameters).checkpoint()
+        priced = in_table_order(bars.dropna(subset=PRICES), BARS_KEY)
+        priced.write.mode("ignore").partitionBy("month").parquet(load_folder(spark, f"{out_dir}/bars", run))
     else:
-        minutes = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
-    minutes = minutes.replace(NON_FINITE, None, BAR_DOUBLES)
+        minutes = of_chosen(read_history(spark, data_dir, bar_table))
+        if lookback is not None:
+            minutes = number_rows(minutes, ["instrument"], newest_first=True, limit=lookback)
+        resampled = resample(minutes, ["instrument"], parameters.seconds)
+        bars = resampled.withColumn("resolution", F.lit(parameters.resolution)).checkpoint()
 
-    if isinstance(instruments, DataFrame):
-        minutes = join_skewed(minutes, instruments, ["instrument"], "left_semi")
-    elif instruments is not None:
-        minutes = minutes.where(F.col("instrument").isin(list(instruments)))
+    differenced = difference_bars(bars, BAR_SERIES, parameters.seconds, [parameters.fdim], parameters.thresh)
+    closes = _store_differences_and_modes(differenced, out_dir, run, parameters.max_modes, lookback)
+
+    bar_counts = bars.groupBy(*BAR_SERIES).agg(F.count("*").alias("bar_count"))
+    too_short = bar_counts.join(closes.select(*BAR_SERIES).distinct(), BAR_SERIES, "left_anti")
+    too_short.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/short_series", run))
+    if isinstance(instruments, Collection):
         chosen = spark.createDataFrame([(instrument,) for instrument in set(instruments)], "instrument bigint")
-        without_bars = chosen.join(minutes.select("instrument").distinct(), "instrument", "left_anti")
+        without_bars = chosen.join(bar_counts, "instrument", "left_anti")
         without_bars.write.parquet(load_folder(spark, f"{out_dir}/instruments_without_bars"))
+    return bars
 
-    if from_feed:
-        minutes = newest_current_bars(minutes, ["instrument"], lookback)
-    elif lookback is not None:
-        minutes = number_rows(minutes, ["instrument"], newest_first=True, limit=lookback)
-    # The feed's lookback is already partitioned by day. Bins lie within days, so grouping by both saves a shuffle.
-    resampled = resample(minutes, ["instrument", "day"] if from_feed else ["instrument"], parameters.seconds)
-    bars = resampled.drop("day").withColumn("resolution", F.lit(parameters.resolution)).checkpoint()
-    if from_feed:
-        bars.dropna(subset=PRICES).write.parquet(load_folder(spark, f"{out_dir}/bars"))
 
+def _fetch_bars(feed: DataFrame, symbols: DataFrame, parameters: Parameters) -> DataFrame:
+    """The lookback of each ``instrument`` and ``symbol`` in the feed, resampled to the run's resolution."""
+    messages = feed.replace(NON_FINITE, None, BAR_DOUBLES).join(symbols, "symbol", "left_semi")
+    minutes = newest_current_bars(messages, ["symbol"], parameters.lookback_minutes)
+    # The lookback is already partitioned by day. Bins lie within days, so grouping by both saves a shuffle.
+    return (
+        resample(minutes, ["symbol", "day"], parameters.seconds)
+        .join(symbols, "symbol")
+        .select("instrument", F.lit(parameters.resolution).alias("resolution"), "epoch", *VALUES)
+    )
+
+
+def _store_differences_and_modes(
+    differenced: DataFrame, out_dir: str, run: str | None, max_modes: int, longest: int | None = None
+) -> DataFrame:
+    """Upsert ``ffd``, then ``emd`` from the closes that were written, which are returned."""
+    spark = differenced.sparkSession
     # Differences and modes never repeat, so building Parquet dictionaries for them would only cost time.
-    differenced = difference_bars(bars, BAR_SERIES, parameters.seconds, [parameters.fdim], parameters.thresh)
-    ffd_load = load_folder(spark, f"{out_dir}/ffd")
-    differenced.write.option("parquet.enable.dictionary", False).parquet(ffd_load)
+    plain = {"parquet.enable.dictionary": False}
+    ffd_load = load_folder(spark, f"{out_dir}/ffd", run)
+    in_table_order(differenced, FFD_KEY).write.mode("ignore").options(**plain).partitionBy("month").parquet(ffd_load)
     closes = spark.read.schema(FFD).parquet(ffd_load).select(*FFD_KEY, "close")
 
-    modes = decompose(closes, FFD_SERIES, parameters.max_modes, longest=lookback).drop("close")
-    modes.write.option("parquet.enable.dictionary", False).parquet(load_folder(spark, f"{out_dir}/emd"))
+    emd_load = load_folder(spark, f"{out_dir}/emd", run)
+    if emd_load not in finished_loads(spark, f"{out_dir}/emd"):
+        modes = decompose(closes, FFD_SERIES, max_modes, longest=longest).drop("close")
+        in_table_order(modes, FFD_KEY).write.mode("ignore").options(**plain).partitionBy("month").parquet(emd_load)
+    return closes
 
-    bar_counts = bars.groupBy(*BAR_SERIES).agg(F.count("*").alias("bar_count"))
-    too_short = bar_counts.join(closes.select(*BAR_SERIES).distinct(), BAR_SERIES, "left_anti")
-    too_short.write.parquet(load_folder(spark, f"{out_dir}/short_series"))
-    return bars
+
+def _register_run(spark: SparkSession, out_dir: str, run: str, settings: str) -> None:
+    """Note a named run's settings in ``run_settings``, and refuse to go on with it under different ones."""
+    folder = load_folder(spark, f"{out_dir}/run_settings", run)
+    if folder not in finished_loads(spark, f"{out_dir}/run_settings"):
+        spark.range(1, numPartitions=1).select(F.lit(settings)).write.text(folder)
+    elif (begun_with := spark.read.text(folder).first()[0]) != settings:
+        raise ValueError(f"run {run!r} was begun with {begun_with}; give a new name to a run with {settings}")
 
 
 def run_pairs(
@@ -119,6 +160,7 @@ def run_pairs(
     out_dir: str,
     parameters: Parameters = Parameters(),
     pairs: DataFrame | None = None,
+    bar_table: str | None = None,
 ) -> None:
     """The pair job: the main job for both legs of the given pairs of ids, and their ``premium_index``.
 
@@ -145,10 +187,11 @@ def run_pairs(
     checked = checked.select(*PAIR, "verdict").checkpoint()
 
     legs = checked.select(F.explode(F.array(*PAIR)).alias("instrument"))
-    bars = run_instruments(spark, data_dir, out_dir, parameters, legs)
+    bars = run_instruments(spark, data_dir, out_dir, parameters, legs, bar_table)
 
     priced = premiums(bars, checked.where(F.col("verdict") == "valid")).select(*PREMIUM_KEY, "premium_index")
-    priced.write.parquet(load_folder(spark, f"{out_dir}/premium_index"))
+    premium_load = load_folder(spark, f"{out_dir}/premium_index")
+    in_table_order(priced, PREMIUM_KEY).write.partitionBy("month").parquet(premium_load)
 
     traded = bars.select("instrument", F.lit(True).alias("has_bars")).distinct()
     no_spot, no_futures = F.col("has_spot").isNull(), F.col("has_futures").isNull()
@@ -188,16 +231,47 @@ def feed_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def history_instrument_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def history_instrument_flow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bar_table: str | None = None, run: str | None = None
+) -> DataFrame:
     """Run the main job on all history at five minutes, and read back the differenced rows with their mode totals."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/history-flow-{uuid4().hex}"
-    run_instruments(spark, data_dir, out_dir, Parameters("5Min", HISTORY_SOURCE))
+    parameters = Parameters("5Min", HISTORY_SOURCE)
+    run_instruments(spark, data_dir, out_dir, parameters, bar_table=bar_table, run=run)
 
-    differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY)
-    modes = current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY)
+    of_run = (F.col("resolution") == parameters.resolution) & (F.col("fdim") == F.lit(parameters.fdim).cast(FDIM))
+    differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY).where(of_run)
+    modes = current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY).where(of_run)
     return differenced.join(_mode_totals(modes), FFD_KEY, "left")
 
 
+def bar_store_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str | None = None) -> DataFrame:
+    """Bulk-load, edit and merge the feed into one ``ohlcvt`` table, then run the history flow on what it holds.
+
+    Each job sees the table as the one before left it. Started again under the same ``run`` name, the flow completes
+    what is missing and repeats no write. Returns each five-minute bin of the final table, with its bars counted by
+    their last writer, and its differenced close and mode totals.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-store-{uuid4().hex}"
+    table = f"{out_dir}/ohlcvt"
+    csv_bulk_load(spark, data_dir, out_dir, run=run and f"{run}-files")
+    replay_bar_edits(spark, data_dir, out_dir)
+    upsert_bars(spark, data_dir, out_dir, run and f"{run}-feed")
+    differenced = history_instrument_flow(spark, data_dir, out_dir, table, run)
+
+    # A write replaces whole rows, so only the last writer's own column is filled.
+    marks = {"loaded_bars": "file_name", "edited_bars": "last_edit_id", "fed_bars": "outcome"}
+    bars = current_rows(spark, table, f"{HISTORY}, file_name string, last_edit_id bigint, outcome string", HISTORY_KEY)
+    written = [F.count(mark).alias(name) for name, mark in marks.items()]
+    kept = (F.count("*") - sum(map(F.count, marks.values()))).alias("kept_bars")
+    totals = differenced.select(*HISTORY_KEY, F.col("close").alias("ffd_close"), "mode_count", "mode_sum")
+    return (
+        resample(bars, ["instrument"], RESOLUTIONS["5Min"], kept, *written)
+        .select(*HISTORY_KEY, "kept_bars", *marks, "close", "volume")
+        .join(totals, HISTORY_KEY, "left")
+    )
+
+
 def _mode_totals(modes: DataFrame) -> DataFrame:
     """The number and the sum of each row's modes. Below the mode limit, the sum rebuilds the decomposed signal."""
     return modes.select(
@@ -232,17 +306,21 @@ def universe_backfill(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run: str = "backfill",
+    run: str | None = None,
     resolutions: Collection[str] = tuple(RESOLUTIONS),
     parameters: Parameters = Parameters(),
+    bar_table: str | None = None,
 ) -> DataFrame:
     """Fill ``ffd``, ``emd`` and ``premium_index`` from all history, check them, and count what they hold per series.
 
     Of ``parameters``, the order, threshold and mode limit apply. Started again under the same ``run`` name, the job
-    skips the writes that had finished and does the rest from the same bars. A new backfill needs a new name.
+    skips the writes that had finished and does the rest from the same bars; it refuses other parameters. Without a
+    name, every call is a new backfill.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/backfill-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    if run is not None:
+        _register_run(spark, out_dir, run, f"{parameters} at {sorted(resolutions)}")
+    history = read_history(spark, data_dir, bar_table)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     staged = load_folder(spark, f"{out_dir}/staged_bars", run)
@@ -250,18 +328,12 @@ def universe_backfill(
     bars = spark.read.schema(BARS).parquet(staged)
 
     priced = premiums(bars, exact_pairs(catalog)).select(*PREMIUM_KEY, "premium_index")
-    priced.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/premium_index", run))
+    premium_load = load_folder(spark, f"{out_dir}/premium_index", run)
+    in_table_order(priced, PREMIUM_KEY).write.mode("ignore").partitionBy("month").parquet(premium_load)
 
     seconds = resolution_lengths()[F.col("resolution")]
     differenced = difference_bars(bars, BAR_SERIES, seconds, [parameters.fdim], parameters.thresh)
-    ffd_load = load_folder(spark, f"{out_dir}/ffd", run)
-    differenced.write.mode("ignore").option("parquet.enable.dictionary", False).parquet(ffd_load)
-
-    emd_load = load_folder(spark, f"{out_dir}/emd", run)
-    if emd_load not in finished_loads(spark, f"{out_dir}/emd"):
-        closes = spark.read.schema(FFD).parquet(ffd_load).select(*FFD_KEY, "close")
-        modes = decompose(closes, FFD_SERIES, parameters.max_modes).drop("close")
-        modes.write.mode("ignore").option("parquet.enable.dictionary", False).parquet(emd_load)
+    _store_differences_and_modes(differenced, out_dir, run, parameters.max_modes)
 
     check_result_tables(spark, data_dir, out_dir)
 
@@ -299,18 +371,18 @@ def refresh_bars(
     feed: DataFrame, catalog: DataFrame, out_dir: str, run_no: int, parameters: Parameters = Parameters()
 ) -> DataFrame:
     """The first step of a ``refresh``: fix the run's bars in the output folder, upsert them and return them."""
+    if parameters.source != FEED_SOURCE:
+        raise ValueError("a refresh reads the feed; use run_instruments for the stored history")
     spark, run = feed.sparkSession, f"refresh-{run_no}"
+    _register_run(spark, out_dir, run, repr(parameters))
     staged = load_folder(spark, f"{out_dir}/staged_bars", run)
     if staged not in finished_loads(spark, f"{out_dir}/staged_bars"):
         symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
-        messages = feed.replace(NON_FINITE, None, BAR_DOUBLES).join(symbols, "symbol")
-        lookback = replace(parameters, source=FEED_SOURCE).lookback_minutes
-        minutes = newest_current_bars(messages, ["instrument"], lookback)
-        resampled = resample(minutes, ["instrument", "day"], parameters.seconds).drop("day")
-        resampled.withColumn("resolution", F.lit(parameters.resolution)).write.parquet(staged)
+        _fetch_bars(feed, symbols, parameters).write.parquet(staged)
 
     bars = spark.read.schema(BARS).parquet(staged)
-    bars.dropna(subset=PRICES).write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/bars", run))
+    priced = in_table_order(bars.dropna(subset=PRICES), BARS_KEY)
+    priced.write.mode("ignore").partitionBy("month").parquet(load_folder(spark, f"{out_dir}/bars", run))
     return bars
 
 
@@ -328,7 +400,8 @@ def refresh(
 
     differenced = difference_bars(bars, BAR_SERIES, parameters.seconds, [parameters.fdim], parameters.thresh)
     ffd_load = load_folder(spark, f"{out_dir}/ffd", run)
-    differenced.withColumn("run_no", F.lit(run_no)).write.mode("ignore").parquet(ffd_load)
+    numbered = in_table_order(differenced.withColumn("run_no", F.lit(run_no)), FFD_KEY)
+    numbered.write.mode("ignore").partitionBy("month").parquet(ffd_load)
 
     written = spark.read.schema(FFD).parquet(ffd_load)
     record = written.select(

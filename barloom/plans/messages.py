@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import iso_text
 from barloom.operators.series import arrival_batches
-from barloom.sources.schemas import BAR_DOUBLES, FEED, HISTORY, INSTRUMENTS, NON_FINITE, VALUE_FIELDS, VALUES
+from barloom.sources.history import read_history
+from barloom.sources.schemas import BAR_DOUBLES, FEED, INSTRUMENTS, NON_FINITE, VALUE_FIELDS, VALUES
 from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
 
 DOCUMENTS = f"instrument bigint, epoch_text string, {VALUE_FIELDS}"
@@ -32,13 +33,15 @@ def message_members(values: Sequence[str] = VALUES) -> Column:
 
 def publish_bar_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every stored bar on ``bar_channel``, each instrument's in epoch order, and return the messages."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-messages-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/bar-messages-{uuid4().hex}"
+    history = read_history(spark, data_dir)
 
     # The text is made after the sort, so that only the much smaller numbers are shuffled.
-    payload = F.to_json(message_members(), KEEP_NULLS).alias("payload")
-    history.orderBy("instrument", "epoch").select(payload).write.text(load_folder(spark, f"{out_dir}/bar_channel"))
-    return history.select("instrument", "epoch", iso_text(F.col("epoch")).alias("epoch_text"), payload)
+    texts = iso_text(F.col("epoch")).alias("epoch_text"), F.to_json(message_members(), KEEP_NULLS).alias("payload")
+    messages = history.orderBy("instrument", "epoch").select("instrument", "epoch", *texts).checkpoint()
+    messages.select("payload").write.text(load_folder(spark, f"{out_dir}/bar_channel"))
+    return messages
 
 
 def publish_bulk_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +51,7 @@ def publish_bulk_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/bulk-messages-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     in_order = F.sort_array(F.collect_list(F.struct("epoch", message_members().alias("members"))))
     messages = (

@@ -19,9 +19,10 @@ from pyspark.sql.types import ArrayType, DoubleType
 from barloom.functions.clock import HOUR, MINUTE, bin_number
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import decompose, trailing_modes
-from barloom.operators.series import number_rows, resample, with_lags, with_previous
+from barloom.operators.series import in_table_order, number_rows, resample, with_lags, with_previous
 from barloom.parameters import MAX_MODES
-from barloom.sources.schemas import BAR_DOUBLES, EMD, FFD_KEY, HISTORY, IMF_COLUMNS, MODE_COLUMNS, NON_FINITE, PRICES
+from barloom.sources.history import read_history
+from barloom.sources.schemas import EMD, FFD_KEY, IMF_COLUMNS, MODE_COLUMNS, PRICES
 from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
 
 # Frequency bands by period in seconds, from the lower bound to below the upper.
@@ -47,7 +48,7 @@ def _differenced_closes(history: DataFrame) -> DataFrame:
 def emd_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every differenced close with the array of its ``modes``, for instruments that have at least two."""
     ensure_checkpoint_dir(spark)
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     closes = _differenced_closes(history).select("instrument", "epoch", "close").checkpoint()
     return decompose(closes, ["instrument"], spectra=False).select(
@@ -58,7 +59,7 @@ def emd_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def emd_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same modes in the 68 columns of the ``emd`` table: values, frequencies, amplitudes and phases."""
     ensure_checkpoint_dir(spark)
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     closes = _differenced_closes(history).checkpoint()
     return decompose(closes, ["instrument"]).drop("close")
@@ -94,21 +95,18 @@ def mode_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hilbert_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument and day, the squared amplitudes of all modes, summed by the band of their momentary frequency."""
-    slots = [
-        F.struct(F.col(f"if_{slot}").alias("frequency"), F.col(f"ia_{slot}").alias("amplitude"))
-        for slot in range(MAX_MODES)
-    ]
-    per_mode = emd_wide_table(spark, data_dir).select(
-        "instrument", F.to_date("epoch").alias("bar_date"), F.posexplode(F.array(*slots)).alias("slot", "mode")
+    band_energies = dict.fromkeys(BANDS, F.lit(0.0))
+    for slot in range(MAX_MODES):
+        frequency, amplitude = F.col(f"if_{slot}"), F.col(f"ia_{slot}")
+        period = F.when(frequency > 0, 1 / frequency)
+        for band, (shortest, longest) in BANDS.items():
+            in_band = (period >= shortest) & (period < longest)
+            band_energies[band] += F.zeroifnull(F.when(in_band, amplitude * amplitude))
+    return (
+        emd_wide_table(spark, data_dir)
+        .groupBy("instrument", F.to_date("epoch").alias("bar_date"))
+        .agg(F.count("*").alias("row_count"), *(F.sum(energy).alias(band) for band, energy in band_energies.items()))
     )
-    period = F.when(F.col("mode.frequency") > 0, 1 / F.col("mode.frequency"))
-    energy = F.coalesce(F.col("mode.amplitude") * F.col("mode.amplitude"), F.lit(0.0))
-    band_energies = [
-        F.sum(F.when((period >= shortest) & (period < longest), energy).otherwise(0.0)).alias(band)
-        for band, (shortest, longest) in BANDS.items()
-    ]
-    row_count = F.count_if(F.col("slot") == 0).alias("row_count")
-    return per_mode.groupBy("instrument", "bar_date").agg(row_count, *band_energies)
 
 
 def upsert_emd(
@@ -121,7 +119,7 @@ def upsert_emd(
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/upsert-emd-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     closes = _differenced_closes(history).checkpoint()
     recent = number_rows(closes, ["instrument"], newest_first=True, limit=recent_rows).select(*closes.columns)
@@ -129,8 +127,8 @@ def upsert_emd(
 
     table = f"{out_dir}/emd"
     for load_no, modes in enumerate(loads, start=1):
-        rows = modes.drop("close").withColumn("load_no", F.lit(load_no))
-        rows.write.option("parquet.enable.dictionary", False).parquet(load_folder(spark, table))
+        rows = in_table_order(modes.drop("close").withColumn("load_no", F.lit(load_no)), FFD_KEY)
+        rows.write.partitionBy("month").option("parquet.enable.dictionary", False).parquet(load_folder(spark, table))
 
     return current_rows(spark, table, f"{EMD}, load_no int", FFD_KEY).select(
         *FFD_KEY,
@@ -157,7 +155,7 @@ def mode_forecast_walk_forward(
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/mode-forecast-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     priced = history.select("instrument", "epoch", "close").where(F.col("close") > 0)
     levels = resample(priced, ["instrument"], MINUTE).select("instrument", "epoch", F.log("close").alias("level"))

@@ -132,6 +132,19 @@ FFD_WEIGHTS = f"SELECT * FROM {weights(_REQUESTED)}"
 
 _VIEW = "id, name, source, bin_seconds, lookback_bars"
 
+STORED_RANGE_READS = f"""
+WITH legs AS (
+    SELECT request_id, leg, inst[leg].id AS instrument, received_at, lookback_bars
+    FROM ({REQUEST_INTAKE}) JOIN run_requests USING (request_id)
+    JOIN (VALUES (1), (2)) AS places(leg) ON leg <= len(inst) WHERE status = 'ok')
+SELECT request_id, leg, legs.instrument, count(epoch) AS bar_count, min(epoch) AS first_epoch, max(epoch) AS last_epoch,
+       first(open ORDER BY epoch) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY epoch) FILTER (close IS NOT NULL) AS close,
+       coalesce(sum(volume), 0) AS volume, CAST(coalesce(sum(trades), 0) AS BIGINT) AS trades
+FROM legs LEFT JOIN {HISTORY} h ON h.instrument = legs.instrument AND epoch < received_at
+    AND epoch_us(received_at) - epoch_us(epoch) <= CAST(lookback_bars AS HUGEINT) * 60000000
+GROUP BY request_id, leg, legs.instrument"""
+
 REQUEST_BATCH_RUN = f"""
 WITH accepted AS MATERIALIZED (
     SELECT i.*, r.inst FROM ({REQUEST_INTAKE}) i JOIN run_requests r USING (request_id) WHERE status = 'ok'),

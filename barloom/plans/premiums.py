@@ -12,18 +12,20 @@ from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTE, bin_number
 from barloom.operators.pairs import FUTURES_SUFFIX, exact_pairs, premiums
-from barloom.operators.series import join_skewed, number_rows, with_lags
+from barloom.operators.series import join_skewed, number_rows, with_lags, with_previous
 from barloom.parameters import RESOLUTIONS
-from barloom.sources.schemas import BAR_DOUBLES, HISTORY, INSTRUMENTS, NON_FINITE, PAIR, PREMIUM_KEY
+from barloom.sources.history import read_history
+from barloom.sources.schemas import INSTRUMENTS, PAIR, PREMIUM_KEY
 from barloom.storage import ensure_checkpoint_dir, load_folder
 
 TRAIN_PERCENT = 80
 SMALLEST_PROBABILITY = 1e-15
+QUOTE = ["epoch", "premium_index", "spot_close", "futures_close"]
 
 
 def pair_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def pair_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
+    history = read_history(spark, data_dir)
 
     prefixes = (
         catalog.where(F.col("name").endswith(FUTURES_SUFFIX))
@@ -69,7 +71,7 @@ def pair_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_index(spark: SparkSession, data_dir: str, resolutions: Collection[str] = tuple(RESOLUTIONS)) -> DataFrame:
     """Every future's premium over its spot, in percent, from the stored history at each of the resolutions."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     return premiums(history, exact_pairs(catalog), resolutions).select(*PREMIUM_KEY, "premium_index")
@@ -78,7 +80,7 @@ def premium_index(spark: SparkSession, data_dir: str, resolutions: Collection[st
 def _minute_premiums(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Premiums and closes of the minutes where both closes are positive; ``minute`` numbers the clock."""
     return (
-        premiums(history.replace(NON_FINITE, None, "close"), exact_pairs(catalog), ["1Min"])
+        premiums(history, exact_pairs(catalog), ["1Min"])
         .where((F.col("spot_close") > 0) & (F.col("futures_close") > 0))
         .withColumn("minute", bin_number(F.col("epoch"), MINUTE))
         .drop("resolution")
@@ -87,7 +89,7 @@ def _minute_premiums(history: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def premium_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's day: the premium's range and mean, and for how long the future traded at a discount."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     pair_day = [*PAIR, "bar_date"]
@@ -116,7 +118,7 @@ def premium_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's usual premium and its two tails, from a sketch that merges across tasks."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     quantiles = F.percentile_approx("premium_index", [0.01, 0.5, 0.99], 10_000)
@@ -130,20 +132,23 @@ def premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_zscore(spark: SparkSession, data_dir: str, span: int = 1_440, min_count: int = 30) -> DataFrame:
-    """How unusual each minute's premium is against the pair's premiums of the ``span`` minutes before it.
+    """How unusual each minute's premium is against the pair's premiums of the ``span`` minutes before it."""
+    history = read_history(spark, data_dir)
+    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    return _zscores(_minute_premiums(history, catalog), span, min_count).drop("spot_close", "futures_close")
+
+
+def _zscores(minutes: DataFrame, span: int, min_count: int) -> DataFrame:
+    """Each minute's premium and closes, with the ``window_count`` and ``zscore`` of its window.
 
     Spark recomputes a sliding frame for every row. In blocks of one span, though, a window is the end of the
     previous block plus the start of the row's own. Both are growing frames, at constant cost per row, and their
     moments merge without subtracting sums (Chan, Golub and LeVeque, 1979).
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
-
     premium, own_block = F.col("premium_index"), F.floor(F.col("minute") / span)
     is_own = F.col("block") == own_block
     blocked = (
-        _minute_premiums(history, catalog)
-        .withColumn("offset", F.col("minute") % span)
+        minutes.withColumn("offset", F.col("minute") % span)
         .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
         .withColumns({"own": F.when(is_own, premium), "previous": F.when(~is_own, premium)})
     )
@@ -167,14 +172,87 @@ def premium_zscore(spark: SparkSession, data_dir: str, span: int = 1_440, min_co
     squares = sum(F.coalesce(half.n * (half.variance + (half.mean - mean) ** 2), F.lit(0)) for half in (new, old))
     varies = F.least(new.low, old.low) < F.greatest(new.high, old.high)
     zscore = F.when((count >= min_count) & varies, F.try_divide(premium - mean, F.sqrt(squares / (count - 1))))
-    return halves.where(is_own).select(
-        *PAIR, "epoch", "premium_index", count.alias("window_count"), zscore.alias("zscore")
+    return halves.where(is_own).select(*PAIR, *QUOTE, count.alias("window_count"), zscore.alias("zscore"))
+
+
+def premium_backtest(
+    spark: SparkSession, data_dir: str, threshold: float = 2.0, span: int = 1_440, min_count: int = 30
+) -> DataFrame:
+    """Trade each future against its spot while the premium is unusual, and list every position with its return.
+
+    A minute acts on the z-score of the pair's previous one. Beyond the threshold it opens ``side`` -1, which sells the
+    future and buys the spot, or 1 for the reverse. The position closes once the z-score is back at zero or past it.
+    There are no costs, and a position that is still open has no exit.
+
+    A position depends on all of a pair's past, yet can only be one of three. So each day is played through from all
+    three at once, the days' outcomes are chained, and each day is played again from the position it really opens with.
+    """
+    ensure_checkpoint_dir(spark)
+    history = read_history(spark, data_dir)
+    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+
+    def side_after(side: Column, minute: Column) -> Column:
+        opened = F.when(minute.signal > threshold, -1).when(minute.signal < -threshold, 1).otherwise(0)
+        return F.when(side == 0, opened).when(side * minute.signal >= 0, 0).otherwise(side)
+
+    scores = _zscores(_minute_premiums(history, catalog), span, min_count)
+    scores = scores.withColumn("day", F.to_date("epoch")).checkpoint()
+    days = (
+        with_previous(scores, PAIR, "day", ["epoch"], {"previous": F.struct("zscore")})
+        .groupBy(*PAIR, "day")
+        .agg(F.sort_array(F.collect_list(F.struct(*QUOTE, F.col("previous.zscore").alias("signal")))).alias("minutes"))
+        .withColumn("endings", F.array(*(F.aggregate("minutes", F.lit(side), side_after) for side in (-1, 0, 1))))
+        .checkpoint()
+    )
+
+    def chain(sides: Column, day: Column) -> Column:
+        return F.array_append(sides, day.endings[F.element_at(sides, -1) + 1])
+
+    openings = (
+        days.groupBy(*PAIR)
+        .agg(F.sort_array(F.collect_list(F.struct("day", "endings"))).alias("days"))
+        .withColumns({"day": F.col("days.day"), "opening": F.aggregate("days", F.lit([0]), chain)})
+        .select(*PAIR, F.inline(F.arrays_zip("day", "opening")))
+    )
+
+    def note_change(changes: Column, minute: Column) -> Column:
+        side = F.element_at(changes, -1).side
+        change = F.struct(side_after(side, minute).alias("side"), minute.alias("quote"))
+        return F.when(change.side == side, changes).otherwise(F.array_append(changes, change))
+
+    at_opening = F.array(F.struct(F.col("opening").alias("side"), F.col("minutes")[0].alias("quote")))
+    trades = (
+        days.join(openings, [*PAIR, "day"])
+        .select(*PAIR, "day", F.inline(F.slice(F.aggregate("minutes", at_opening, note_change), 2, F.size("minutes"))))
+        .withColumn("epoch", F.col("quote.epoch"))
+        .checkpoint()
+    )
+
+    opens, entry, exit_ = F.col("side") != 0, F.col("entry"), F.col("exit")
+    gain = exit_.futures_close / entry.futures_close - exit_.spot_close / entry.spot_close
+    return (
+        with_previous(trades, PAIR, "day", ["epoch"], {"previous_trade": F.col("epoch")})
+        .groupBy(*PAIR, F.when(opens, F.col("epoch")).otherwise(F.col("previous_trade")).alias("entry_epoch"))
+        .agg(
+            F.sum("side").cast("int").alias("side"),
+            F.max(F.when(opens, F.col("quote"))).alias("entry"),
+            F.max(F.when(~opens, F.col("quote"))).alias("exit"),
+        )
+        .select(
+            *PAIR,
+            "entry_epoch",
+            "side",
+            entry.premium_index.alias("entry_premium"),
+            exit_.epoch.alias("exit_epoch"),
+            exit_.premium_index.alias("exit_premium"),
+            (F.col("side") * 100 * gain).alias("return_pct"),
+        )
     )
 
 
 def premium_reversion_fit(spark: SparkSession, data_dir: str, min_examples: int = 20) -> DataFrame:
     """Per pair, the line that predicts a premium from the one a minute earlier, and the half-life that it implies."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     later, earlier = "premium_index", "premium_index_1"
@@ -203,7 +281,7 @@ def direction_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/direction-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     # An example is seen from the minute after it: lag 1 is its own minute and lag 2 the one before.
@@ -229,7 +307,8 @@ def direction_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     training = labelled.where(~F.col("is_test"))
     model_path = None if training.isEmpty() else load_folder(spark, f"{out_dir}/direction_model")
     if model_path:
-        LogisticRegression(featuresCol="inputs", family="binomial", maxIter=200, tol=1e-7).fit(training).save(model_path)
+        estimator = LogisticRegression(featuresCol="inputs", family="binomial", maxIter=200, tol=1e-7)
+        estimator.fit(training).save(model_path)
         predicted = LogisticRegressionModel.load(model_path).transform(labelled)
         scored = predicted.withColumn("probability", vector_to_array("probability")[1])
     else:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import DAY, MINUTE, bin_number, bin_start
 from barloom.parameters import RESOLUTIONS
 from barloom.sources.feed import current_bars
+from barloom.sources.history import read_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BUCKET_SIZES,
@@ -33,7 +34,7 @@ from barloom.sources.schemas import (
     TICKS,
     VALUES,
 )
-from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
+from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
 
 
 def key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +119,8 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_result_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Count what breaks the constraints of ``ffd``, ``emd`` and ``premium_index``, into ``constraint_violations``.
 
-    Repeated or unfilled keys and unknown resolutions are errors. Unlisted instruments are only reported, as the
-    history may hold them.
+    Each load is checked as it was written, since merging the loads would hide a repeated key. Repeated or unfilled
+    keys and unknown resolutions are errors. Unlisted instruments are only reported, as the history may hold them.
     """
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -131,7 +132,9 @@ def check_result_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         is_unlisted = reduce(or_, (F.col(f"listed_{name}").isNull() for name in instrument_columns))
         is_unknown = F.col("resolution").isNull() | ~F.col("resolution").isin(*RESOLUTIONS)
 
-        rows_per_key = current_rows(spark, f"{out_dir}/{table}", schema, key).groupBy(*key).count()
+        loads, reader = finished_loads(spark, f"{out_dir}/{table}"), spark.read.schema(f"{schema}, load string")
+        written = reader.option("basePath", f"{out_dir}/{table}").parquet(*loads) if loads else reader.parquet()
+        rows_per_key = written.groupBy("load", *key).count()
         for name in instrument_columns:
             listed = catalog.select(F.col("id").alias(f"listed_{name}"))
             rows_per_key = rows_per_key.join(listed, F.col(name) == F.col(f"listed_{name}"), "left")
@@ -192,7 +195,7 @@ def bar_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of minutes without a stored close between two with one, and how many of them the feed could fill."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -239,7 +242,7 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument and day, how many bars only the history or only the feed has, and how many of the rest agree."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 

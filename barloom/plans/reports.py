@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import DAY, HOUR, MINUTE
 from barloom.operators.series import resample
 from barloom.sources.feed import current_bars
-from barloom.sources.schemas import BAR_DOUBLES, EXCHANGES, FEED, HISTORY, INSTRUMENTS, NON_FINITE, PRICES, VALUES
+from barloom.sources.history import read_history
+from barloom.sources.schemas import BAR_DOUBLES, EXCHANGES, FEED, INSTRUMENTS, NON_FINITE, PRICES, VALUES
 from barloom.storage import ensure_checkpoint_dir, load_folder
 
 REGIME_MEASURES = ["log_return", "log_range"]
@@ -29,7 +30,7 @@ def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only bars with four positive prices count, since returns mean nothing for the others.
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     exchanges = spark.read.schema(EXCHANGES).parquet(f"{data_dir}/exchanges.parquet")
 
@@ -89,7 +90,7 @@ def regime_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/regimes-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     traded = history.where(reduce(and_, (F.col(name) > 0 for name in BAR_DOUBLES)))
     hours = (

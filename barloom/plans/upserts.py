@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import MINUTE
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.pairs import exact_pairs, premiums
-from barloom.operators.series import in_touched_bins, resample
+from barloom.operators.series import in_table_order, in_touched_bins, resample
 from barloom.parameters import resolution_seconds
 from barloom.plans.messages import KEEP_NULLS, message_members
 from barloom.sources.feed import current_bars
+from barloom.sources.history import canonical_bars, read_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BARS,
     BARS_KEY,
+    BUCKET_VALUES,
+    BUCKETS,
     FEED,
     FFD,
     FFD_KEY,
@@ -39,6 +42,7 @@ from barloom.sources.schemas import (
     PREMIUM,
     PREMIUM_KEY,
     PRICE_FIELDS,
+    STORED_TABLES,
     VALUES,
 )
 from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
@@ -51,26 +55,28 @@ LEGACY_VALUES = [*BAR_DOUBLES, "number"]
 PARAMETERS_PER_STATEMENT = 30_000
 
 
-def upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str | None = None) -> DataFrame:
     """Merge the feed's current bars into ``ohlcvt``; incomplete and unlisted ones go to ``rejected_bars``.
 
-    Returns the whole table. Its ``outcome`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
+    Returns the whole table. Its ``outcome`` tells whether a row was ``inserted``, ``updated`` or ``kept``. Started
+    again under the same ``run`` name, the job skips the writes that had finished.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/upsert-bars-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
     table = f"{out_dir}/ohlcvt"
     if not finished_loads(spark, table):
-        history.write.parquet(load_folder(spark, table))
+        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
 
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
     lacks_value = reduce(or_, (F.col(name).isNull() for name in VALUES))
     reason = F.when(F.col("instrument").isNull(), "unlisted_symbol").when(lacks_value, "missing_value")
     bars = current_bars(feed, ["symbol"]).join(symbols, "symbol", "left").withColumn("reason", reason).checkpoint()
-    bars.where(F.col("reason").isNotNull()).write.parquet(load_folder(spark, f"{out_dir}/rejected_bars"))
+    rejected = bars.where(F.col("reason").isNotNull())
+    rejected.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/rejected_bars", run))
 
     stored = current_rows(spark, table, HISTORY, HISTORY_KEY).select(*HISTORY_KEY, F.lit("updated").alias("outcome"))
     accepted = (
@@ -79,7 +85,8 @@ def upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .join(stored, HISTORY_KEY, "left")
         .fillna("inserted", "outcome")
     )
-    accepted.write.parquet(load_folder(spark, table))
+    load_dir = load_folder(spark, table, run)
+    in_table_order(accepted, HISTORY_KEY).write.mode("ignore").partitionBy("month").parquet(load_dir)
     return current_rows(spark, table, f"{HISTORY}, outcome string", HISTORY_KEY).fillna("kept", "outcome")
 
 
@@ -91,7 +98,7 @@ def daily_bar_collect(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/daily-collect-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -130,7 +137,7 @@ def rollup_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The result equals a full rebuild. Returns the rebuilt bars, each with the ``old_close`` that it had before.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/rollup-repair-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     seconds = resolution_seconds(resolution)
@@ -138,22 +145,25 @@ def rollup_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None
     minute_table, rollup_table = f"{out_dir}/ohlcvt", f"{out_dir}/bars"
     at_resolution = F.col("resolution") == resolution
     if not finished_loads(spark, minute_table):
-        history.write.parquet(load_folder(spark, minute_table))
+        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, minute_table))
     if current_rows(spark, rollup_table, BARS, BARS_KEY).where(at_resolution).isEmpty():
         first_rollup = resample(current_rows(spark, minute_table, HISTORY, HISTORY_KEY), ["instrument"], seconds)
-        first_rollup.withColumn("resolution", F.lit(resolution)).write.parquet(load_folder(spark, rollup_table))
+        first_rollup = in_table_order(first_rollup.withColumn("resolution", F.lit(resolution)), BARS_KEY)
+        first_rollup.write.partitionBy("month").parquet(load_folder(spark, rollup_table))
     rollup_before = current_rows(spark, rollup_table, BARS, BARS_KEY).where(at_resolution)
 
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
     merge_dir = load_folder(spark, minute_table)
-    current_bars(feed.join(symbols, "symbol"), ["instrument"]).drop("msg_id").dropna().write.parquet(merge_dir)
+    complete = current_bars(feed.join(symbols, "symbol"), ["instrument"]).drop("msg_id").dropna()
+    in_table_order(complete, HISTORY_KEY).write.partitionBy("month").parquet(merge_dir)
 
     merged = spark.read.schema(HISTORY).parquet(merge_dir)
     minutes = in_touched_bins(current_rows(spark, minute_table, HISTORY, HISTORY_KEY), merged, ["instrument"], seconds)
     repair_dir = load_folder(spark, rollup_table)
-    resample(minutes, ["instrument"], seconds).withColumn("resolution", F.lit(resolution)).write.parquet(repair_dir)
+    rebuilt = resample(minutes, ["instrument"], seconds).withColumn("resolution", F.lit(resolution))
+    in_table_order(rebuilt, BARS_KEY).write.partitionBy("month").parquet(repair_dir)
 
-    repaired = spark.read.schema(BARS).parquet(repair_dir).drop("resolution")
+    repaired = spark.read.schema(BARS).parquet(repair_dir).drop("resolution", "month")
     return repaired.join(rollup_before.select(*HISTORY_KEY, F.col("close").alias("old_close")), HISTORY_KEY, "left")
 
 
@@ -169,7 +179,7 @@ def upsert_ffd(
     The order is part of the key, so the others stay as they are. Returns each row's close and the load that wrote it.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/upsert-ffd-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -181,7 +191,7 @@ def upsert_ffd(
         bars = resample(minutes, ["instrument"], 5 * MINUTE)
         differenced = difference_bars(bars, ["instrument"], 5 * MINUTE, load_orders)
         rows = differenced.withColumns({"resolution": F.lit("5Min"), "load_no": F.lit(load_no)})
-        rows.write.parquet(load_folder(spark, table))
+        in_table_order(rows, FFD_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
 
     return current_rows(spark, table, f"{FFD}, load_no int", FFD_KEY).select(*FFD_KEY, "close", "load_no")
 
@@ -192,7 +202,7 @@ def upsert_premium(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns the table, with the load that last wrote each row.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/upsert-premium-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
@@ -204,11 +214,62 @@ def upsert_premium(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for load_no, minutes in enumerate([history, fetched], start=1):
         priced = premiums(minutes, pairs, ["1Min"])
         rows = priced.select(*PREMIUM_KEY, "premium_index", F.lit(load_no).alias("load_no"))
-        rows.write.parquet(load_folder(spark, table))
+        in_table_order(rows, PREMIUM_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
 
     return current_rows(spark, table, f"{PREMIUM}, load_no int", PREMIUM_KEY)
 
 
+def migrate_older_tables(
+    older_bars: DataFrame, older_buckets: DataFrame, catalog: DataFrame, sizes: DataFrame, out_dir: str
+) -> DataFrame:
+    """Upsert an older database's bars and buckets, with their decimals and old names, into the current tables.
+
+    A row of an unlisted instrument or bucket size, and a bar that lacks a value, goes to ``unmigrated_<table>`` with
+    its reason; buckets may lack values. Returns control totals per table and instrument, from what was written.
+    """
+    spark = catalog.sparkSession
+    listed = catalog.select(F.col("id").alias("instrument"), F.lit(True).alias("is_listed"))
+    known_sizes = sizes.select(F.col("id").alias("vpin"), F.lit(True).alias("is_known_size"))
+
+    lacks_value = reduce(or_, (F.col(name).isNull() for name in VALUES))
+    bars = canonical_bars(older_bars).withColumn("reason", F.when(lacks_value, "missing_value"))
+    buckets = canonical_bars(older_buckets, BUCKETS).join(known_sizes, "vpin", "left")
+    buckets = buckets.withColumn("reason", F.when(F.col("is_known_size").isNull(), "unknown_size"))
+    reason = (
+        F.when(F.col("is_listed").isNull(), "unknown_instrument")
+        .when(F.col("epoch").isNull(), "missing_key")
+        .otherwise(F.col("reason"))
+    )
+
+    outcomes = []
+    for table, rows, values in [("ohlcvt", bars, VALUES), ("vpin_ohlcv", buckets, BUCKET_VALUES)]:
+        schema, key = STORED_TABLES[table]
+        judged = rows.join(listed, "instrument", "left").select(*key, *values, reason.alias("reason"))
+        rejected_dir = load_folder(spark, f"{out_dir}/unmigrated_{table}")
+        judged.where(F.col("reason").isNotNull()).write.parquet(rejected_dir)
+        accepted, load_dir = judged.where(F.col("reason").isNull()), load_folder(spark, f"{out_dir}/{table}")
+        in_table_order(accepted.drop("reason"), key).write.partitionBy("month").parquet(load_dir)
+
+        migrated = spark.read.schema(schema).parquet(load_dir).select(*HISTORY_KEY, *VALUES)
+        rejected = spark.read.schema("instrument bigint, reason string").parquet(rejected_dir)
+        outcomes.append(migrated.unionByName(rejected, allowMissingColumns=True).withColumn("table_name", F.lit(table)))
+
+    return (
+        reduce(DataFrame.unionByName, outcomes)
+        .groupBy("table_name", "instrument")
+        .agg(
+            F.count("epoch").alias("migrated_rows"),
+            F.count("reason").alias("rejected_rows"),
+            F.min("epoch").alias("first_epoch"),
+            F.max("epoch").alias("last_epoch"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.zeroifnull(F.sum("volume")).alias("volume"),
+            F.zeroifnull(F.sum("trades")).alias("trades"),
+        )
+    )
+
+
 def upsert_into_database(
     rows: DataFrame,
     connect: Callable[[], Any],

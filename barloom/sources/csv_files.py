@@ -21,8 +21,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.series import join_skewed
+from barloom.operators.series import in_table_order, join_skewed
 from barloom.sources.feed import current_bars
+from barloom.sources.history import read_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BUCKET_VALUES,
@@ -84,12 +85,13 @@ def csv_convert(
 
     texts = {name: F.try_element_at("fields", F.col(f"{name}_at")) for name in BAR_COLUMNS}
     count, magnitude = F.col("trades"), F.abs(_finite_decimal(F.col("trades")))
-    # A count never passes through a double, which would lose the last digits of a large one.
-    whole_count = (
-        F.when(magnitude < 1, 0)
-        .when((magnitude < 1e19) & count.rlike("[eE]"), count.try_cast("decimal(38,18)").try_cast("bigint"))
-        .when(magnitude < 1e19, F.substring_index(count, ".", 1).try_cast("bigint"))
-    )
+    # A count is cut as text, with its point moved by the exponent. A double or a decimal would round it first.
+    mantissa = F.regexp_extract(count, r"([0-9.]+)", 1)
+    digits = F.regexp_replace(mantissa, r"\A[0.]+|\.", "")
+    exponent = F.zeroifnull(F.regexp_extract(count, r"[eE](.+)", 1).try_cast("int"))
+    whole_digits = F.length(digits) - F.length(F.regexp_extract(mantissa, r"\.(.*)", 1)) + exponent
+    cut = F.concat(F.when(count.startswith("-"), "-0").otherwise("0"), F.rpad(digits, whole_digits, "0"))
+    whole_count = F.when(magnitude < 1, 0).when(magnitude < 1e19, cut.try_cast("bigint"))
     values = {
         "instrument": F.when(F.col("instrument").rlike(INTEGER), F.col("instrument").try_cast("bigint")),
         "epoch": F.when(F.col("epoch").rlike(ZONED_TIME), F.substring("epoch", 1, 19).try_cast("timestamp_ntz")),
@@ -171,7 +173,7 @@ def csv_bulk_load(
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/csv-load-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     if csv_dir:
         lines = read_lines(spark, csv_dir)
@@ -180,7 +182,7 @@ def csv_bulk_load(
 
     table = f"{out_dir}/ohlcvt"
     if not finished_loads(spark, table):
-        history.write.parquet(load_folder(spark, table))
+        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
     stored = current_rows(spark, table, HISTORY, HISTORY_KEY)
 
     texts = {name: F.get("fields", place) for place, name in enumerate(BAR_COLUMNS)}
@@ -238,7 +240,8 @@ def csv_bulk_load(
     faulty.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/faulty_lines", run))
     loadable = join_skewed(checked, files.where(F.col("loaded")), ["file_name"], "left_semi", salt_by="line_no")
     load_dir = load_folder(spark, table, run)
-    loadable.select(*BAR_COLUMNS, "file_name").write.mode("ignore").parquet(load_dir)
+    new_bars = in_table_order(loadable.select(*BAR_COLUMNS, "file_name"), HISTORY_KEY)
+    new_bars.write.mode("ignore").partitionBy("month").parquet(load_dir)
 
     added = (
         spark.read.schema("volume double, file_name string")

@@ -7,6 +7,7 @@ is corrected, and it may deliver any message twice. The highest ``msg_id`` of a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,10 +16,14 @@ from barloom.functions.clock import HOUR, MINUTE
 from barloom.operators.series import join_skewed, with_id_blocks
 from barloom.parameters import DEFAULT_LOOKBACK, Parameters
 from barloom.sources.schemas import BAR_DOUBLES, FEED, NON_FINITE, VALUES
+from barloom.storage import ensure_checkpoint_dir
 
 # 2^16 registers give distinct counts a standard error of 0.4%.
 SKETCH_BITS = 16
 
+# Series are ranked by how far back their lookback goes, and those from each of these ranks on share a scan bound.
+BOUND_RANKS = (0, 1, 4, 16, 64, 256)
+
 
 def current_bars(messages: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """The current version of every bar: its ``msg_id`` and values, missing ones included.
@@ -33,23 +38,41 @@ def current_bars(messages: DataFrame, keys: Sequence[str], *extra: Column) -> Da
 def newest_current_bars(messages: DataFrame, keys: Sequence[str], limit: Column | int) -> DataFrame:
     """The ``limit`` newest current bars of each series, with their ``day``, numbered from the newest as ``recency``.
 
-    Bars are first counted per day from their keys alone. So the values of days beyond the lookback, which are
-    nearly all of a long log, are never shuffled, and only one day at a time is sorted.
+    A thin series may reach back any distance, so bars are first counted per day from the log's keys alone. That gives
+    each series its first day, and values are read and shuffled only from there on. The first key must name a series
+    and be a column of the log, for that bound to reach the scan. Only one day at a time is sorted.
     """
-    series_day = [*keys, "day"]
-    dated = messages.withColumn("day", F.to_date("epoch"))
-    from_newest_day = Window.partitionBy(*keys).orderBy(F.desc("day"))
+    ensure_checkpoint_dir(messages.sparkSession)
+    series_day, epoch, minute = [*keys, "day"], F.col("epoch"), F.minute("epoch")
+    dated = messages.withColumn("day", F.to_date(epoch))
+    bars_so_far = F.sum("bars").over(Window.partitionBy(*keys).orderBy(F.desc("day")))
+    # Epochs that differ only in their minute are bits of one number, so an hour of a series is one shuffled row.
     reached_days = (
-        dated.groupBy(*series_day)
-        .agg(F.count_distinct("epoch").alias("bars"))
-        .select(*series_day, (F.sum("bars").over(from_newest_day) - F.col("bars")).alias("later_bars"))
+        dated.groupBy(*series_day, epoch - minute.cast("interval minute"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)).alias("minutes"))
+        .groupBy(*series_day)
+        .agg(F.sum(F.bit_count("minutes")).alias("bars"))
+        .withColumn("later_bars", bars_so_far - F.col("bars"))
         .where(F.col("later_bars") < limit)
+        .withColumn("first_day", F.min("day").over(Window.partitionBy(*keys)))
+        .checkpoint()
     )
-    reached = join_skewed(dated, reached_days, series_day, salt_by="msg_id")
+    starts = reached_days.where(F.col("day") == F.col("first_day")).select(*keys, "first_day")
+
+    # The few series that reach back furthest get bounds of their own, so that they do not widen the scan for all.
+    furthest = starts.select(keys[0], F.col("first_day").cast("string")).orderBy("first_day").take(BOUND_RANKS[-1] + 1)
+    ranks, in_reach = [rank for rank in BOUND_RANKS if rank < len(furthest)], F.lit(False)
+    for rank, next_rank in zip_longest(ranks, ranks[1:]):
+        in_group = F.col(keys[0]).isin([row[0] for row in furthest[rank:next_rank]]) if next_rank else F.lit(True)
+        in_reach |= in_group & (epoch >= F.lit(furthest[rank]["first_day"]).cast("timestamp_ntz"))
+
+    reached = join_skewed(dated.where(in_reach), starts, keys, salt_by="msg_id")
     place_in_day = F.row_number().over(Window.partitionBy(*series_day).orderBy(F.desc("epoch")))
     return (
-        current_bars(reached, [*series_day, "later_bars"])
-        .withColumn("recency", F.col("later_bars") + place_in_day)
+        current_bars(reached.where(F.col("day") >= F.col("first_day")), series_day)
+        .withColumn("recency", place_in_day)
+        .join(reached_days.select(*series_day, "later_bars"), series_day)
+        .withColumn("recency", F.col("later_bars") + F.col("recency"))
         .where(F.col("recency") <= limit)
         .drop("later_bars")
     )

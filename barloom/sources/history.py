@@ -3,21 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators.series import join_skewed, number_rows
-from barloom.sources.schemas import BAR_DOUBLES, BUCKETS, EXCHANGES, FEED, HISTORY, INSTRUMENTS, NON_FINITE, VALUES
+from barloom.sources.schemas import (
+    BUCKETS,
+    EXCHANGES,
+    FEED,
+    HISTORY,
+    HISTORY_KEY,
+    INSTRUMENTS,
+    NON_FINITE,
+    STORED_TABLES,
+    VALUES,
+)
+from barloom.storage import current_rows, finished_loads
+
+# What earlier generations of the tables called some columns.
+OLDER_NAMES = {"number": "trades", "buyvolume": "buy_volume", "sellvolume": "sell_volume"}
+
+
+def canonical_bars(rows: DataFrame, schema: str = HISTORY) -> DataFrame:
+    """Give bars from another store, such as ``spark.read.jdbc(...)``, the names, order and types of a current table.
+
+    Names may be in any case, and may be the ``OLDER_NAMES``. Decimals become doubles, zoned times their UTC wall
+    clock, and NaN and infinities null.
+    """
+    names, layout = [name.lower() for name in rows.columns], StructType.fromDDL(schema)
+    rows = rows.toDF(*(name if OLDER_NAMES.get(name, name) in names else OLDER_NAMES[name] for name in names))
+    missing = [name for name in layout.names if name not in rows.columns]
+    if missing:
+        raise ValueError(f"not a bar table: no column named {', '.join(missing)} among {rows.columns}")
+
+    if dict(rows.dtypes)["epoch"] == "timestamp":
+        since_1970 = (F.unix_micros("epoch").cast("decimal(19,0)") / 1_000_000).cast("interval second")
+        rows = rows.withColumn("epoch", F.lit("1970-01-01").cast("timestamp_ntz") + since_1970)
+    typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in layout))
+    return typed.replace(NON_FINITE, None, [name for name, kind in typed.dtypes if kind == "double"])
 
 
-def instrument_history(spark: SparkSession, data_dir: str, instruments: Collection[int] | None = None) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, bar_table: str | None = None) -> DataFrame:
+    """The current one-minute bars, in the current layout and with null for every missing number.
+
+    ``bar_table`` is a keyed table that jobs have written, or plain Parquet in any layout that ``canonical_bars``
+    takes. It defaults to the data folder's keyed table ``ohlcvt`` once there is one, and to its ``ohlcvt.parquet``
+    until then. So what a job loads, edits or merges with the data folder as its output, all later jobs see.
+    """
+    keyed_table = bar_table or f"{data_dir}/ohlcvt"
+    if finished_loads(spark, keyed_table):
+        return current_rows(spark, keyed_table, HISTORY, HISTORY_KEY)
+    return canonical_bars(spark.read.parquet(bar_table or f"{data_dir}/ohlcvt.parquet"))
+
+
+def instrument_history(
+    spark: SparkSession, data_dir: str, instruments: Collection[int] | None = None, bar_table: str | None = None
+) -> DataFrame:
     """The whole history of all instruments, or of the chosen ones, numbered in time order as ``seq``.
 
     The instrument's and the exchange's names are null where the catalog does not list them.
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir, bar_table)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     exchanges = spark.read.schema(EXCHANGES).parquet(f"{data_dir}/exchanges.parquet")
     if instruments is not None:
@@ -39,7 +90,7 @@ def history_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the bars of one epoch, at most one per instrument, are sorted together. Where their numbers start follows
     from the counts of earlier days and of the day's earlier epochs.
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
 
     epochs = history.groupBy("epoch").count().withColumn("day", F.to_date("epoch"))
     days = (
@@ -58,15 +109,23 @@ def history_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oldest_bars(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
     """The first ``limit`` bars of the replay order. Each task keeps only its own first ones, so nothing is sorted."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     seq = F.row_number().over(Window.orderBy("epoch", "instrument")).cast("bigint")
     return history.orderBy("epoch", "instrument").limit(limit).select(seq.alias("seq"), "instrument", "epoch", *VALUES)
 
 
 def newest_bars(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """Each instrument's ``limit`` newest bars, numbered from the newest as ``recency``."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    newest = number_rows(history, ["instrument"], newest_first=True, limit=limit)
+    """Each instrument's ``limit`` newest bars, numbered from the newest as ``recency``.
+
+    Up to a threshold, Spark makes each task pass on only its own newest bars, so next to nothing is shuffled. Beyond
+    it a window would send whole instruments to single tasks, so the bars are numbered day by day.
+    """
+    history = read_history(spark, data_dir)
+    if limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        seq = F.row_number().over(Window.partitionBy("instrument").orderBy(F.desc("epoch")))
+        newest = history.withColumn("seq", seq).where(F.col("seq") <= limit)
+    else:
+        newest = number_rows(history, ["instrument"], newest_first=True, limit=limit)
     return newest.select("instrument", F.col("seq").cast("int").alias("recency"), "epoch", *VALUES)
 
 
@@ -75,7 +134,7 @@ def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A series that has not begun gives no rows, rather than its instrument's whole history.
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
+    history = read_history(spark, data_dir)
     buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
 
     resume_points = buckets.groupBy("instrument", "vpin").agg(F.max("epoch").alias("resume_epoch"))
@@ -91,7 +150,7 @@ def latest_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``pending_bars`` counts the feed's bars beyond the history, and ``table_epoch`` is the end of all history.
     """
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
+    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
     buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
@@ -124,7 +183,7 @@ def latest_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exchange with how many instruments it lists, and how much history is stored of them."""
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet")
+    history = read_history(spark, data_dir)
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
     exchanges = spark.read.schema(EXCHANGES).parquet(f"{data_dir}/exchanges.parquet")
 
@@ -153,22 +212,27 @@ def exchange_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def canonical_bars(rows: DataFrame) -> DataFrame:
-    """Give bars from another store, such as ``spark.read.jdbc(...)``, the names, order and types of the history.
+def read_range(
+    spark: SparkSession,
+    out_dir: str,
+    table: str = "ohlcvt",
+    instrument: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The rows of one of the ``STORED_TABLES`` in time order: of one instrument, from ``start`` to before ``end``.
 
-    Names may be in any case, and the trade count may have its older name, ``number``. Decimals become doubles,
-    zoned times their UTC wall clock, and NaN and infinities null.
+    Each condition is optional. A premium belongs to both of its legs. Only the months of the range are opened, and
+    within their sorted files Parquet skips the pages of other instruments.
     """
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
-    if "trades" not in rows.columns:
-        rows = rows.withColumnRenamed("number", "trades")
-    layout = StructType.fromDDL(HISTORY)
-    missing = [name for name in layout.names if name not in rows.columns]
-    if missing:
-        raise ValueError(f"not a bar table: no column named {', '.join(missing)} among {rows.columns}")
-
-    if dict(rows.dtypes)["epoch"] == "timestamp":
-        since_1970 = (F.unix_micros("epoch").cast("decimal(19,0)") / 1_000_000).cast("interval second")
-        rows = rows.withColumn("epoch", F.lit("1970-01-01").cast("timestamp_ntz") + since_1970)
-    typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in layout))
-    return typed.replace(NON_FINITE, None, BAR_DOUBLES)
+    schema, key = STORED_TABLES[table]
+    wanted = months = F.lit(True)
+    if instrument is not None:
+        wanted = reduce(or_, (F.col(name) == instrument for name in key if name.endswith("instrument")))
+    if start is not None:
+        wanted &= F.col("epoch") >= F.lit(str(start)).cast("timestamp_ntz")
+        months &= F.col("month") >= start.date().replace(day=1)
+    if end is not None:
+        wanted &= F.col("epoch") < F.lit(str(end)).cast("timestamp_ntz")
+        months &= F.col("month") <= end.date()
+    return current_rows(spark, f"{out_dir}/{table}", schema, key, months).where(wanted).orderBy("epoch", *key)

@@ -59,3 +59,13 @@ PAIR = ["spot_instrument", "futures_instrument"]
 PAIR_FIELDS = "spot_instrument bigint, futures_instrument bigint"
 PREMIUM = f"{PAIR_FIELDS}, resolution string, epoch timestamp_ntz, premium_index double"
 PREMIUM_KEY = [*PAIR, "resolution", "epoch"]
+
+# The keyed tables of an output folder that are partitioned by month, with their columns and keys.
+STORED_TABLES = {
+    "ohlcvt": (HISTORY, HISTORY_KEY),
+    "vpin_ohlcv": (BUCKETS, BUCKETS_KEY),
+    "bars": (BARS, BARS_KEY),
+    "ffd": (FFD, FFD_KEY),
+    "emd": (EMD, FFD_KEY),
+    "premium_index": (PREMIUM, PREMIUM_KEY),
+}

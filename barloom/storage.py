@@ -3,20 +3,26 @@
 A table is a folder with one subfolder per *load*. A job upserts by writing its rows as the next load, and readers
 take the newest row of each key. So a write costs what it changes, however large the table is. A load counts only
 once Spark has marked it with ``_SUCCESS``, so readers see all of it or nothing. The rows of one load are unique by
-key, a table has one writer at a time, and no file is ever overwritten or removed.
+key, a table has one writer at a time, and no file is ever overwritten or removed. Inside a load, Spark partitions
+tables of bars by ``month`` and the tables in which streams look things up by ``day``.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
+from collections.abc import Collection
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# A load is named by its number and its run. A snapshot takes the number of the last load in it, and sorts after it.
-LOAD_NAME = re.compile(r"load=(?P<number>\d{10})(-(?P<run>[\w-]+)|(?P<snapshot>_snapshot_\w+))")
+# A load is named by its number and its run. A snapshot has the numbers of the last and the first load in it.
+LOAD_NAME = re.compile(r"load=(?P<number>\d{10})(-(?P<run>[\w-]+)|_snapshot_((?P<first>\d{10})_)?\w+)")
+LOADS_PER_SNAPSHOT = 8
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -41,65 +47,85 @@ def load_folder(spark: SparkSession, table: str, run: str | None = None) -> str:
     """
     # Some clusters turn the marker off, and a load without one would never be read.
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    if run is not None:
-        if not re.fullmatch(r"[\w-]+", run, re.ASCII):
-            raise ValueError(f"a run's name may hold only letters, digits, '-' and '_', not {run!r}")
-        for load in _list_loads(spark, table, finished_only=True):
-            if load["run"] == run:
-                return f"{table}/{load[0]}"
-    begun = [int(load["number"]) for load in _list_loads(spark, table, finished_only=False)]
-    return f"{table}/load={max(begun, default=0) + 1:010d}-{run or uuid4().hex[:8]}"
-
-
-def finished_loads(spark: SparkSession, table: str) -> list[str]:
-    """The folders that make up a table, oldest first: its newest snapshot, if any, and the loads after that."""
-    folders: list[str] = []
-    for load in _list_loads(spark, table, finished_only=True):
-        if load["snapshot"]:
-            folders.clear()
-        folders.append(f"{table}/{load[0]}")
-    return folders
-
-
-def current_rows(spark: SparkSession, table: str, schema: str, key: list[str]) -> DataFrame:
+    if run is not None and not re.fullmatch(r"[\w-]+", run, re.ASCII):
+        raise ValueError(f"a run's name may hold only letters, digits, '-' and '_', not {run!r}")
+    begun = list(filter(None, map(LOAD_NAME.fullmatch, _list_names(spark, f"{table}/load=*"))))
+    for load in begun:
+        if run and load["run"] == run and _list_names(spark, f"{table}/{load[0]}/_SUCCESS"):
+            return f"{table}/{load[0]}"
+    return f"{table}/load={int(begun[-1]['number']) + 1 if begun else 1:010d}-{run or uuid4().hex[:8]}"
+
+
+def finished_loads(spark: SparkSession, table: str, days: Collection[date] | None = None) -> list[str]:
+    """The loads that no later snapshot holds, oldest first. With ``days``, only those partitions of them."""
+    folders, covered_from = [], math.inf
+    for load in filter(None, map(LOAD_NAME.fullmatch, reversed(_list_names(spark, f"{table}/load=*")))):
+        first = int(load["number"] if load["run"] else load["first"] or 1)
+        if first < covered_from and _list_names(spark, f"{table}/{load[0]}/_SUCCESS"):
+            folders, covered_from = [f"{table}/{load[0]}", *folders], first
+    if days is None:
+        return folders
+    wanted = {f"day={day}" for day in days}
+    return [f"{load}/{name}" for load in folders for name in _list_names(spark, f"{load}/day=*") if name in wanted]
+
+
+def current_rows(
+    spark: SparkSession, table: str, schema: str, key: list[str], months: Column | bool = True
+) -> DataFrame:
     """Merge a table's loads: the newest row of each key, unless that row's ``deleted`` column is true.
 
-    Later writes do not change the returned DataFrame, and filters on key columns reach the scans.
+    Later writes do not change the returned DataFrame. Filters on key columns reach the scans, and ``months``, a
+    condition on the ``month`` partition, keeps them from opening other files at all.
     """
-    loads = finished_loads(spark, table)
+    loads, names = finished_loads(spark, table), StructType.fromDDL(schema).names
     if not loads:
         return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(f"{schema}, deleted boolean, load string").option("basePath", table)
-    rows = reader.parquet(loads[0])
+    reader = spark.read.schema(f"{schema}, deleted boolean, load string, month date").option("basePath", table)
+    in_months = F.col("month").isNull() | months
+    rows = reader.parquet(loads[0]).where(in_months)
     if len(loads) > 1:
         # The first load is most of the table, so it is not ranked. While changes are few it is not shuffled either.
-        changes = newest = reader.parquet(*loads[1:])
-        if len(loads) > 2:
-            # Spark sorts fastest by a first column that seldom repeats, and keys end with their finest one.
-            next_load = F.lead("load").over(Window.partitionBy(*reversed(key)).orderBy("load"))
-            newest = changes.withColumn("next_load", next_load).where(F.col("next_load").isNull()).drop("next_load")
-        rows = newest.unionByName(rows.join(changes, key, "left_anti"))
-    return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted", "load")
+        changes = reader.parquet(*loads[1:]).where(in_months)
+        newest = _newest_per_key(changes, key) if len(loads) > 2 else changes
+        rows = newest.select(*names, "deleted").union(rows.join(changes, key, "left_anti").select(*names, "deleted"))
+    return rows.where(~F.col("deleted").eqNullSafe(True)).select(*names)
 
 
-def compact(spark: SparkSession, table: str, key: list[str]) -> list[str]:
+def compact(spark: SparkSession, table: str, key: list[str], if_due: bool = False) -> list[str]:
     """Rewrite a table as one snapshot in key order, so that reading it is a plain scan again.
 
+    Streams pass ``if_due`` after each write. That merges only loads which hold ``LOADS_PER_SNAPSHOT`` times as many
+    writes as the oldest of them, and never the newest load. Both the number of loads and how often a row is rewritten
+    then grow with the logarithm of the stream's age.
+
     The table's writer may go on meanwhile. Returns the folders that new readers no longer need, for the owner's
     retention policy. A folder is also the record of its run, so keep those of runs that may yet be restarted.
     """
-    loads = finished_loads(spark, table)
-    if len(loads) < 2:
+    loads = finished_loads(spark, table)[: -1 if if_due else None]
+    ends = [0, *(int(LOAD_NAME.fullmatch(load.rpartition("/")[2])["number"]) for load in loads)]
+    while if_due and loads and ends[-1] - ends[0] < LOADS_PER_SNAPSHOT * (ends[1] - ends[0]):
+        loads, ends = loads[1:], ends[1:]
+    listed = spark.read.schema("load string").option("basePath", table).parquet(*loads) if len(loads) > 1 else None
+    if listed is None or not listed.inputFiles():
         return []
-    stored = spark.read.options(basePath=table, mergeSchema=True).parquet(*loads).drop("deleted", "load")
-    number = LOAD_NAME.fullmatch(loads[-1].removeprefix(f"{table}/"))["number"]
-    rows = current_rows(spark, table, stored.schema.toDDL(), key)
-    rows.orderBy(*key).write.parquet(f"{table}/load={number}_snapshot_{uuid4().hex[:8]}")
+    rows = _newest_per_key(spark.read.options(basePath=table, mergeSchema=True).parquet(*loads), key).drop("load")
+    if ends[0] == 0 and "deleted" in rows.columns:
+        rows = rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
+    partitions, name = listed.drop("load").columns, f"{ends[-1]:010d}_snapshot_{ends[0] + 1:010d}_{uuid4().hex[:8]}"
+    rows.orderBy(*partitions, *key).write.partitionBy(*partitions).parquet(f"{table}/load={name}")
     return loads
 
 
-def _list_loads(spark: SparkSession, table: str, finished_only: bool) -> list[re.Match]:
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/load=*/_SUCCESS" if finished_only else f"{table}/load=*")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    names = sorted(entry.getPath().toString().removesuffix("/_SUCCESS").rpartition("/")[2] for entry in found)
-    return [load for load in map(LOAD_NAME.fullmatch, names) if load]
+def _newest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    # Spark sorts fastest by a first column that seldom repeats, and keys end with their finest one.
+    next_load = F.lead("load").over(Window.partitionBy(*reversed(key)).orderBy("load"))
+    return rows.withColumn("next_load", next_load).where(F.col("next_load").isNull()).drop("next_load")
+
+
+def _list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted last parts of the paths that match, fetched from the JVM in one call however many there are."""
+    apache = spark._jvm.org.apache
+    path = apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found)) if found else "{}"
+    return sorted(re.findall(r"/([^/,]+)[,}]", listed))

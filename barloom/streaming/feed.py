@@ -5,21 +5,23 @@ trigger. The ``stream_*`` function beside it catches up on a stored log: it deli
 batches, and the stream stops after each one and resumes from its saved progress.
 
 A bar may be corrected days later and nothing is dropped for being late, so no watermark could bound a state store.
-The versions that have arrived are kept in a table instead, and a micro-batch reads only the part that it touches.
-The key of such a ``*_versions`` table is its epoch, its series and ``msg_id``; compact it by that now and then.
+The versions that have arrived are kept in a table by day instead, and a micro-batch opens only the days that it
+needs. Streams compact their own tables as they go.
 Every write is an upsert, so a batch that Spark hands over again after a failure changes nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,7 +29,7 @@ from barloom.functions.clock import DAY, MINUTE, floor_time
 from barloom.operators.fracdiff import apply_filters, difference_bars, weights
 from barloom.operators.modes import decompose
 from barloom.operators.pairs import exact_pairs
-from barloom.operators.series import arrival_batches, in_touched_bins, join_skewed, resample, resample_to_each
+from barloom.operators.series import arrival_batches, in_table_order, in_touched_bins, resample, resample_to_each
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, FEED_SOURCE, RESOLUTIONS, Parameters, resolution_seconds
 from barloom.sources.feed import current_bars, newest_current_bars
 from barloom.sources.schemas import (
@@ -44,9 +46,12 @@ from barloom.sources.schemas import (
     PRICES,
     VALUE_FIELDS,
 )
-from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.storage import compact, current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.streaming.state import remember
 
 SYMBOL_KEY = ["symbol", "epoch"]
+VERSION_KEY = [*SYMBOL_KEY, "msg_id"]
+RESAMPLED_KEY = ["symbol", "resolution", "epoch"]
 SYMBOL_FIELDS = "symbol string, epoch timestamp_ntz"
 
 CURRENT_BARS = f"instrument bigint, epoch timestamp_ntz, msg_id bigint, {VALUE_FIELDS}"
@@ -55,10 +60,11 @@ SERVED_BARS = (
     f"{SYMBOL_FIELDS}, live_close double, live_volume double, close double, volume double, late_messages bigint"
 )
 SERVED_MESSAGES = f"{SYMBOL_FIELDS}, msg_id bigint, close double, volume double"
-DAILY_CLOSES = f"{SYMBOL_FIELDS}, close double"
+CLOSE_VERSIONS = f"{SYMBOL_FIELDS}, msg_id bigint, close double"
+PRICED_DAYS = "symbol string, day date, is_priced boolean"
 DIFFERENCED_CLOSES = f"{SYMBOL_FIELDS}, ffd_close double"
 LIVE_PREMIUMS = f"{PAIR_FIELDS}, epoch timestamp_ntz, premium_index double"
-LOOKBACK_STARTS = "instrument bigint, lookback_start timestamp_ntz"
+LOOKBACKS = "instrument bigint, full_from timestamp_ntz, days array<date>"
 
 
 def keep_current_bars(messages: DataFrame, catalog: DataFrame, out_dir: str) -> DataStreamWriter:
@@ -66,21 +72,25 @@ def keep_current_bars(messages: DataFrame, catalog: DataFrame, out_dir: str) ->
 
     Messages of other symbols are set aside in ``unlisted_messages``, keyed by ``msg_id``.
     """
-    spark, table = messages.sparkSession, f"{out_dir}/current_bars"
+    spark, table, unlisted_table = messages.sparkSession, f"{out_dir}/current_bars", f"{out_dir}/unlisted_messages"
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         bars = current_bars(batch.join(symbols, "symbol"), ["instrument"])
         if finished_loads(spark, table):
             # Only a stored id within or above the batch's can beat it. While ids arrive in order, Parquet finds none.
-            stored = spark.read.schema(CURRENT_BARS).parquet(*finished_loads(spark, table))
-            rivals = stored.where(F.col("msg_id") >= batch.agg(F.min("msg_id")).first()[0])
+            first_id, days = batch.agg(F.min("msg_id"), F.collect_set(F.to_date("epoch"))).first()
+            stored = spark.read.schema(CURRENT_BARS).parquet(*finished_loads(spark, table, days))
+            rivals = stored.where(F.col("msg_id") >= first_id)
             same_key = [bars[name] == rivals[name] for name in HISTORY_KEY]
             bars = bars.join(rivals, [*same_key, rivals["msg_id"] >= bars["msg_id"]], "left_anti")
-        bars.write.parquet(load_folder(spark, table))
+        dated = bars.withColumn("day", F.to_date("epoch")).hint("rebalance", "day")
+        dated.sortWithinPartitions("day", *HISTORY_KEY).write.partitionBy("day").parquet(load_folder(spark, table))
+        compact(spark, table, HISTORY_KEY, if_due=True)
 
         unlisted = batch.join(symbols, "symbol", "left_anti").distinct()
-        unlisted.write.parquet(load_folder(spark, f"{out_dir}/unlisted_messages"))
+        unlisted.write.parquet(load_folder(spark, unlisted_table))
+        compact(spark, unlisted_table, ["msg_id"], if_due=True)
 
     stream = messages.replace(NON_FINITE, None, BAR_DOUBLES)
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/current_bars")
@@ -110,16 +120,15 @@ def keep_resampled_bars(
     longest_bin = max(map(resolution_seconds, resolutions))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        newest, arrived_dir = current_bars(batch, ["symbol"]), load_folder(spark, versions_table)
-        newest.write.parquet(arrived_dir)
-        arrived = spark.read.schema(newest.schema).parquet(arrived_dir)
-        versions = spark.read.schema(newest.schema).parquet(*finished_loads(spark, versions_table))
+        arrived, days = remember(current_bars(batch, ["symbol"]), versions_table, VERSION_KEY)
+        versions = spark.read.schema(arrived.schema).parquet(*finished_loads(spark, versions_table, days))
 
         minutes = current_bars(in_touched_bins(versions, arrived, ["symbol"], longest_bin), ["symbol"])
         bars = resample_to_each(minutes, ["symbol"], resolutions, F.max("msg_id").alias("msg_id"))
         # A bin whose messages are all older than the batch has not changed.
         changed = bars.where(F.col("msg_id") >= arrived.agg(F.min("msg_id")).scalar()).drop("msg_id")
         changed.write.parquet(load_folder(spark, f"{out_dir}/resampled_bars"))
+        compact(spark, f"{out_dir}/resampled_bars", RESAMPLED_KEY, if_due=True)
 
     stream = messages.replace(NON_FINITE, None, BAR_DOUBLES)
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/resampled_bars")
@@ -134,7 +143,7 @@ def stream_resample(spark: SparkSession, data_dir: str, out_dir: str | None = No
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
         messages = spark.readStream.schema(FEED).parquet(f"{out_dir}/feed_inbox")
         keep_resampled_bars(messages, out_dir).trigger(availableNow=True).start().awaitTermination()
-    return current_rows(spark, f"{out_dir}/resampled_bars", RESAMPLED_BARS, ["symbol", "resolution", "epoch"])
+    return current_rows(spark, f"{out_dir}/resampled_bars", RESAMPLED_BARS, RESAMPLED_KEY)
 
 
 def keep_served_bars(
@@ -151,17 +160,17 @@ def keep_served_bars(
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         late = batch.where(is_late).drop("received_at").distinct()
         late.write.parquet(load_folder(spark, f"{out_dir}/late_messages"))
+        compact(spark, f"{out_dir}/late_messages", ["msg_id"], if_due=True)
 
-        arrived_dir = load_folder(spark, punctual_table)
-        current_bars(batch.where(~is_late), ["symbol"]).write.parquet(arrived_dir)
-        arrived = spark.read.schema(SERVED_MESSAGES).parquet(arrived_dir)
-        versions = spark.read.schema(SERVED_MESSAGES).parquet(*finished_loads(spark, punctual_table))
+        arrived, days = remember(current_bars(batch.where(~is_late), ["symbol"]), punctual_table, VERSION_KEY)
+        versions = spark.read.schema(SERVED_MESSAGES).parquet(*finished_loads(spark, punctual_table, days))
 
         minutes = current_bars(in_touched_bins(versions, arrived, ["symbol"], seconds), ["symbol"])
         live = resample(minutes, ["symbol"], seconds).withColumns(
             {"live_close": F.col("close"), "live_volume": F.col("volume"), "late_messages": F.lit(0).cast("bigint")}
         )
         live.write.parquet(load_folder(spark, f"{out_dir}/served_bars"))
+        compact(spark, f"{out_dir}/served_bars", SYMBOL_KEY, if_due=True)
 
     stream = messages.replace(NON_FINITE, None, BAR_DOUBLES).drop("open", "high", "low", "trades")
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/served_bars")
@@ -173,7 +182,8 @@ def repair_served_bars(spark: SparkSession, out_dir: str, seconds: int = 5 * MIN
     ``close`` and ``volume`` then count all messages, while ``live_close`` and ``live_volume`` keep what was served.
     """
     late = current_rows(spark, f"{out_dir}/late_messages", SERVED_MESSAGES, ["msg_id"])
-    versions = spark.read.schema(SERVED_MESSAGES).parquet(*finished_loads(spark, f"{out_dir}/punctual_versions"))
+    days = late.agg(F.collect_set(F.to_date("epoch"))).first()[0]
+    versions = spark.read.schema(SERVED_MESSAGES).parquet(*finished_loads(spark, f"{out_dir}/punctual_versions", days))
     punctual = in_touched_bins(versions, late, ["symbol"], seconds)
 
     messages = punctual.withColumn("is_late", F.lit(False)).unionByName(late.withColumn("is_late", F.lit(True)))
@@ -214,44 +224,61 @@ def keep_differenced_closes(
 ) -> DataStreamWriter:
     """Keep every symbol's differenced one-minute close current in ``differenced_closes``.
 
-    A batch redoes each symbol from its earliest touched minute on, and deletes rows whose close was withdrawn. That
-    takes the minutes of the days which the filter reaches into, and from before them only the last close, which a
-    small table of daily closes supplies.
+    A batch rewrites just the rows that its minutes enter, which end one filter length after the next close, and
+    deletes those whose close was withdrawn. The small table ``priced_days`` tells across which gaps a close is
+    carried, and so which days have to be read.
     """
     spark, taps = messages.sparkSession, weights(fdim, thresh)
     ensure_checkpoint_dir(spark)
-    versions_table, daily_table = f"{out_dir}/close_versions", f"{out_dir}/daily_closes"
+    table, versions_table = f"{out_dir}/differenced_closes", f"{out_dir}/close_versions"
+    days_table, symbol_day = f"{out_dir}/priced_days", ["symbol", "day"]
+    day, reach = F.to_date("epoch").alias("day"), math.ceil((len(taps) - 1) * MINUTE / DAY)
+
+    def minutes_of(symbol_days: DataFrame, days: list[date]) -> DataFrame:
+        versions = spark.read.schema(CLOSE_VERSIONS).parquet(*finished_loads(spark, versions_table, days))
+        wanted = versions.select("*", day).join(symbol_days, symbol_day, "left_semi")
+        return resample(current_bars(wanted, ["symbol"]), ["symbol"], MINUTE)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        newest, arrived_dir = current_bars(batch, ["symbol"]), load_folder(spark, versions_table)
-        newest.write.parquet(arrived_dir)
-        arrived = spark.read.schema(newest.schema).parquet(arrived_dir)
-        versions = spark.read.schema(newest.schema).parquet(*finished_loads(spark, versions_table))
-
-        changed_from = floor_time(F.min("epoch"), MINUTE)
-        read_from = floor_time(changed_from - timedelta(minutes=len(taps)), DAY)
-        spans = arrived.groupBy("symbol").agg(changed_from.alias("changed_from"), read_from.alias("read_from"))
-        recent = versions.where(F.col("epoch") >= arrived.agg(read_from).scalar())
-        reached = join_skewed(recent, spans, ["symbol"]).where(F.col("epoch") >= F.col("read_from"))
-        series = ["symbol", "changed_from"]
-        minutes = resample(current_bars(reached, series), series, MINUTE).checkpoint()
-
-        carried_in = (
-            current_rows(spark, daily_table, DAILY_CLOSES, SYMBOL_KEY)
-            .join(spans, "symbol")
-            .where(F.col("close").isNotNull() & (F.col("epoch") < F.col("read_from")))
-            .groupBy(*series, "read_from")
-            .agg(F.max_by("close", "epoch").alias("close"))
-            .select(*series, (F.col("read_from") - timedelta(minutes=1)).alias("epoch"), "close")
+        arrived, days = remember(current_bars(batch, ["symbol"]), versions_table, VERSION_KEY)
+        touched = arrived.select("symbol", day).distinct()
+        priced = minutes_of(touched, days).groupBy("symbol", day).agg((F.count("close") > 0).alias("is_priced"))
+        priced.write.parquet(load_folder(spark, days_table))
+        compact(spark, days_table, symbol_day, if_due=True)
+
+        by_symbol, priced_day = Window.partitionBy("symbol"), F.when(F.col("is_priced"), F.col("day"))
+        later = by_symbol.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+        out_of_reach = by_symbol.orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -reach - 1)
+        spans = F.array(
+            F.sequence("carried_from", "carried_from"),
+            F.sequence(F.date_sub("day", reach), F.date_add("day", reach)),
+            F.sequence("carried_to", F.date_add("carried_to", reach)),
+        )
+        needed = (
+            current_rows(spark, days_table, PRICED_DAYS, symbol_day)
+            .withColumn("carried_from", F.max(priced_day).over(out_of_reach))
+            .withColumn("carried_to", F.min(priced_day).over(later))
+            .join(touched, symbol_day)
+            .select("symbol", F.explode(F.flatten(F.array_compact(spans))).alias("day"))
+            .checkpoint()
         )
-        filters = {"ffd_close": ("close", taps)}
+
+        # A mark on the changed minutes travels as a price, so it is carried and filtered exactly as the close is.
+        changed = arrived.select("symbol", floor_time(F.col("epoch"), MINUTE).alias("epoch"), F.lit(1.0).alias("open"))
+        marked = (
+            minutes_of(needed, needed.agg(F.collect_set("day")).first()[0])
+            .join(changed.distinct(), SYMBOL_KEY, "left")
+            .dropna(how="all", subset=["open", "close"])
+            .fillna(0.0, "open")
+        )
+        filters = {"ffd_close": ("close", taps), "changed_terms": ("open", np.ones(len(taps)))}
         redone = (
-            apply_filters(minutes.unionByName(carried_in), ["symbol"], MINUTE, filters, keep=["changed_from"])
-            .where(F.col("epoch") >= F.col("changed_from"))
+            apply_filters(marked.checkpoint(), ["symbol"], MINUTE, filters)
+            .where(F.col("changed_terms") > 0)
             .select(*SYMBOL_KEY, "ffd_close", F.col("ffd_close").isNull().alias("deleted"))
         )
-        redone.write.parquet(load_folder(spark, f"{out_dir}/differenced_closes"))
-        resample(minutes, ["symbol"], DAY).write.parquet(load_folder(spark, daily_table))
+        redone.write.parquet(load_folder(spark, table))
+        compact(spark, table, SYMBOL_KEY, if_due=True)
 
     stream = messages.replace(NON_FINITE, None, "close").select(*SYMBOL_KEY, "msg_id", "close")
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/differenced")
@@ -281,10 +308,8 @@ def keep_premiums(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Data
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         newest = current_bars(batch.join(symbols, "symbol").join(legs, "instrument"), [*PAIR, "instrument"])
-        arrived_dir = load_folder(spark, versions_table)
-        newest.write.parquet(arrived_dir)
-        arrived = spark.read.schema(newest.schema).parquet(arrived_dir)
-        versions = spark.read.schema(newest.schema).parquet(*finished_loads(spark, versions_table))
+        arrived, days = remember(newest, versions_table, ["epoch", *PAIR, "instrument", "msg_id"])
+        versions = spark.read.schema(arrived.schema).parquet(*finished_loads(spark, versions_table, days))
 
         is_spot, has_close = F.col("instrument") == F.col("spot_instrument"), F.col("close").isNotNull()
         spot = F.max_by("close", F.when(is_spot & has_close, F.col("epoch")))
@@ -297,6 +322,7 @@ def keep_premiums(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Data
             .withColumn("deleted", F.col("premium_index").isNull())
         )
         repriced.write.parquet(load_folder(spark, f"{out_dir}/live_premiums"))
+        compact(spark, f"{out_dir}/live_premiums", [*PAIR, "epoch"], if_due=True)
 
     stream = messages.replace(NON_FINITE, None, "close").select(*SYMBOL_KEY, "msg_id", "close")
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/live_premiums")
@@ -321,33 +347,37 @@ def keep_modes(
     """Keep the ``emd`` table current: each batch decomposes the lookback of the instruments that it touches anew.
 
     One new bar can move every mode of its series, so the whole lookback is redone. Rows that have left it keep their
-    last values, and a row whose bar loses a price is deleted. ``lookback_starts`` remembers where each instrument's
-    lookback began, so that older versions are not read again.
+    last values, and a row whose bar loses a price is deleted. ``lookbacks`` remembers the days that each instrument's
+    lookback lies in, so no others are read, and where a full one begins, so a change before that redoes nothing.
     """
     spark = messages.sparkSession
     ensure_checkpoint_dir(spark)
-    versions_table, starts_table = f"{out_dir}/price_versions", f"{out_dir}/lookback_starts"
+    table, versions_table, lookbacks_table = f"{out_dir}/emd", f"{out_dir}/price_versions", f"{out_dir}/lookbacks"
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
     lookback = replace(parameters, source=FEED_SOURCE).lookback_minutes
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         newest = current_bars(batch.join(symbols, "symbol"), ["instrument"])
-        arrived_dir = load_folder(spark, versions_table)
-        newest.write.parquet(arrived_dir)
-        arrived = spark.read.schema(newest.schema).parquet(arrived_dir)
-        versions = spark.read.schema(newest.schema).parquet(*finished_loads(spark, versions_table))
-
-        spans = (
+        arrived, _ = remember(newest, versions_table, [*HISTORY_KEY, "msg_id"])
+        needed = (
             arrived.groupBy("instrument")
-            .agg(F.min("epoch").alias("changed_from"))
-            .join(current_rows(spark, starts_table, LOOKBACK_STARTS, ["instrument"]), "instrument", "left")
-            .select("instrument", F.least("changed_from", "lookback_start").alias("read_from"))
+            .agg(F.max("epoch").alias("last_change"), F.collect_set(F.to_date("epoch")).alias("changed_days"))
+            .join(current_rows(spark, lookbacks_table, LOOKBACKS, ["instrument"]), "instrument", "left")
+            .where(F.col("full_from").isNull() | (F.col("last_change") >= F.col("full_from")))
+            .withColumn("day", F.explode(F.array_union("changed_days", F.coalesce("days", "changed_days"))))
+            .where(F.col("full_from").isNull() | (F.col("day") >= F.to_date("full_from")))
+            .select("instrument", "day")
             .checkpoint()
         )
-        recent = versions.where(F.col("epoch") >= spans.agg(F.min("read_from")).scalar())
-        reached = join_skewed(recent, spans, ["instrument"]).where(F.col("epoch") >= F.col("read_from"))
+        days = needed.agg(F.collect_set("day")).first()[0]
+        if not days:
+            return
+
+        versions = spark.read.schema(arrived.schema).parquet(*finished_loads(spark, versions_table, days))
+        reached = versions.withColumn("day", F.to_date("epoch")).join(needed, ["instrument", "day"], "left_semi")
         minutes = newest_current_bars(reached, ["instrument"], lookback)
-        bars = resample(minutes, ["instrument", "day"], parameters.seconds).drop("day").checkpoint()
+        full_from = F.min(F.when(F.col("recency") == lookback, F.col("epoch"))).alias("full_from")
+        bars = resample(minutes, ["instrument", "day"], parameters.seconds, full_from).checkpoint()
 
         differenced = difference_bars(bars, ["instrument"], parameters.seconds, [parameters.fdim], parameters.thresh)
         closes = differenced.select(*HISTORY_KEY, "close")
@@ -358,10 +388,13 @@ def keep_modes(
         changes = modes.unionByName(withdrawn, allowMissingColumns=True).withColumns(
             {"resolution": F.lit(parameters.resolution), "fdim": F.lit(parameters.fdim).cast(FDIM)}
         )
-        changes.write.option("parquet.enable.dictionary", False).parquet(load_folder(spark, f"{out_dir}/emd"))
+        writer = in_table_order(changes, FFD_KEY).write.option("parquet.enable.dictionary", False)
+        writer.partitionBy("month").parquet(load_folder(spark, table))
+        compact(spark, table, FFD_KEY, if_due=True)
 
-        starts = bars.groupBy("instrument").agg(F.min("epoch").alias("lookback_start"))
-        starts.write.parquet(load_folder(spark, starts_table))
+        extent = F.min("full_from").alias("full_from"), F.collect_set("day").alias("days")
+        bars.groupBy("instrument").agg(*extent).write.parquet(load_folder(spark, lookbacks_table))
+        compact(spark, lookbacks_table, ["instrument"], if_due=True)
 
     stream = messages.replace(NON_FINITE, None, PRICES).select(*SYMBOL_KEY, "msg_id", *PRICES)
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/emd")

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.functions.clock import iso_text
-from barloom.operators.series import arrival_batches, with_id_blocks, with_previous
+from barloom.operators.series import arrival_batches, in_table_order, with_id_blocks, with_previous
 from barloom.plans.edits import apply_edits
 from barloom.plans.messages import KEEP_NULLS, message_members
-from barloom.sources.schemas import BAR_DOUBLES, EDITS, FEED, HISTORY, HISTORY_KEY, INSTRUMENTS, NON_FINITE
-from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.sources.history import read_history
+from barloom.sources.schemas import BAR_DOUBLES, EDITS, FEED, HISTORY_KEY, INSTRUMENTS, NON_FINITE
+from barloom.storage import compact, ensure_checkpoint_dir, finished_loads, load_folder
 
 RELAYED = "msg_id bigint, instrument bigint, channel string, epoch_text string, payload string"
 NOTIFICATIONS = "edit_id bigint, op string, instrument bigint, epoch timestamp_ntz, old_close double, new_close double"
@@ -29,7 +30,8 @@ def relay_messages(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Dat
     """Append every version of every listed bar to ``relayed_messages`` as JSON, on the ``channel`` of its symbol.
 
     That folder is also the record of what was sent. So one write both publishes a batch and keeps its messages from
-    being sent again, whether the feed repeats them or Spark hands the batch over a second time.
+    being sent again, whether the feed repeats them or Spark hands the batch over a second time. It is partitioned by
+    the day of arrival, which a repeat shares. Subscribers that follow the loads skip the snapshots among them.
     """
     spark, table = messages.sparkSession, f"{out_dir}/relayed_messages"
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
@@ -37,8 +39,8 @@ def relay_messages(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Dat
     def publish(batch: DataFrame, _batch_id: int) -> None:
         unsent = batch.drop("received_at").distinct()
         if finished_loads(spark, table):
-            first_id, last_id = batch.agg(F.min("msg_id"), F.max("msg_id")).first()
-            sent = spark.read.schema(RELAYED).parquet(*finished_loads(spark, table))
+            first_id, last_id, days = batch.agg(F.min("msg_id"), F.max("msg_id"), F.collect_set("day")).first()
+            sent = spark.read.schema(RELAYED).parquet(*finished_loads(spark, table, days))
             unsent = unsent.join(sent.where(F.col("msg_id").between(first_id, last_id)), "msg_id", "left_anti")
         relayed = unsent.join(symbols, "symbol").select(
             "msg_id",
@@ -46,10 +48,12 @@ def relay_messages(messages: DataFrame, catalog: DataFrame, out_dir: str) -> Dat
             F.col("symbol").alias("channel"),
             iso_text(F.col("epoch")).alias("epoch_text"),
             F.to_json(message_members(), KEEP_NULLS).alias("payload"),
+            "day",
         )
-        relayed.write.parquet(load_folder(spark, table))
+        relayed.hint("rebalance", "day").write.partitionBy("day").parquet(load_folder(spark, table))
+        compact(spark, table, ["msg_id", "instrument"], if_due=True)
 
-    stream = messages.replace(NON_FINITE, None, BAR_DOUBLES)
+    stream = messages.replace(NON_FINITE, None, BAR_DOUBLES).withColumn("day", F.to_date("received_at"))
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out_dir}/progress/relay")
 
 
@@ -63,7 +67,8 @@ def stream_publish(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
         messages = spark.readStream.schema(FEED).parquet(f"{out_dir}/feed_inbox")
         relay_messages(messages, catalog, out_dir).trigger(availableNow=True).start().awaitTermination()
-    return spark.read.schema(RELAYED).parquet(*finished_loads(spark, f"{out_dir}/relayed_messages"))
+    published = finished_loads(spark, f"{out_dir}/relayed_messages")
+    return spark.read.schema(RELAYED).parquet(*published, recursiveFileLookup=True)
 
 
 def notify_of_edits(
@@ -83,26 +88,35 @@ def notify_of_edits(
         linked = with_previous(applied, HISTORY_KEY, "block", ["edit_id"], {"edited_close": F.col("new_close")})
         old_close = F.when(op != "insert", F.coalesce("edited_close", "stored_close"))
         subscriber(linked.select("edit_id", "op", *HISTORY_KEY, old_close.alias("old_close"), "new_close"), run)
+        compact(edits.sparkSession, f"{out_dir}/edit_outcomes", ["edit_id"], if_due=True)
+        compact(edits.sparkSession, f"{out_dir}/ohlcvt", HISTORY_KEY, if_due=True)
 
     stream = edits.replace(NON_FINITE, None, BAR_DOUBLES)
     return stream.writeStream.foreachBatch(apply_and_notify).option("checkpointLocation", f"{out_dir}/progress/edits")
 
 
-def stream_edit_subscription(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the edit log onto a copy of the history, with a subscriber that stores its ``notifications``."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-edits-{uuid4().hex}"
-    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/ohlcvt.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    log = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet")
+def record_edits(edits: DataFrame, data_dir: str, out_dir: str) -> DataStreamWriter:
+    """``notify_of_edits`` on a copy of the history, with a subscriber that stores its ``notifications``."""
+    spark, table = edits.sparkSession, f"{out_dir}/ohlcvt"
     catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
-
-    if not finished_loads(spark, f"{out_dir}/ohlcvt"):
-        history.write.parquet(load_folder(spark, f"{out_dir}/ohlcvt"))
+    if not finished_loads(spark, table):
+        history = in_table_order(read_history(spark, data_dir), HISTORY_KEY)
+        history.write.partitionBy("month").parquet(load_folder(spark, table))
 
     def store(notifications: DataFrame, run: str) -> None:
         notifications.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/notifications", run))
+        compact(spark, f"{out_dir}/notifications", ["edit_id"], if_due=True)
+
+    return notify_of_edits(edits, catalog, out_dir, store)
+
+
+def stream_edit_subscription(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the stored edit log through ``record_edits``, and return all notifications."""
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-edits-{uuid4().hex}"
+    log = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet")
 
     for delivery in arrival_batches(log, "edit_id"):
         delivery.write.mode("append").parquet(f"{out_dir}/edit_inbox")
         edits = spark.readStream.schema(EDITS).parquet(f"{out_dir}/edit_inbox")
-        notify_of_edits(edits, catalog, out_dir, store).trigger(availableNow=True).start().awaitTermination()
+        record_edits(edits, data_dir, out_dir).trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(NOTIFICATIONS).parquet(*finished_loads(spark, f"{out_dir}/notifications"))

@@ -8,8 +8,6 @@ quantity count, each ``tick_id`` once, so a batch that Spark hands over again af
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.functions.clock import MINUTE, floor_time
 from barloom.operators.series import arrival_batches, in_touched_bins, join_skewed, with_id_blocks
-from barloom.plans.buckets import EXACT_VOLUME, SERIES, bucket_thresholds, whole_buckets
+from barloom.plans.buckets import EXACT_VOLUME, SERIES, exact_sizes, plan_series, whole_buckets
 from barloom.sources.schemas import (
     BUCKET_SIZES,
     HISTORY,
@@ -31,7 +29,10 @@ from barloom.sources.schemas import (
     VALUE_FIELDS,
     VALUES,
 )
-from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.storage import compact, current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.streaming.state import remember
+
+LATENESS = 10 * MINUTE
 
 BUCKET_KEY = [*SERIES, "bucket_no"]
 BUCKET_FIELDS = "instrument bigint, vpin bigint, bucket_no bigint, epoch timestamp_ntz"
@@ -42,6 +43,15 @@ NEWEST_BUCKETS = (
 )
 
 
+def _trades_by_minute(ticks: DataFrame) -> DataFrame:
+    """The ticks that count as trades, each with the ``epoch`` of its one-minute bar."""
+    return (
+        ticks.replace(NON_FINITE, None, TICK_DOUBLES)
+        .where(F.col("price").isNotNull() & (F.col("qty") > 0))
+        .select("tick_id", "instrument", "ts", "price", "qty", floor_time(F.col("ts"), MINUTE).alias("epoch"))
+    )
+
+
 def _bar_of_trades() -> list[Column]:
     """The six values of the bar that some trades make. Equal times go by ``tick_id``."""
     place = F.struct("ts", "tick_id")
@@ -58,30 +68,24 @@ def _bar_of_trades() -> list[Column]:
 def keep_tick_bars(ticks: DataFrame, out_dir: str) -> DataStreamWriter:
     """Keep one-minute bars current in ``tick_bars``, however late a tick is.
 
-    Trades are kept in a table, and each batch rebuilds the minutes that it touches from there.
+    Trades are kept in a table by day, and each batch rebuilds the minutes that it touches from there.
     """
     spark, trades_table = ticks.sparkSession, f"{out_dir}/trades"
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        arrived_dir = load_folder(spark, trades_table)
-        batch.dropDuplicates(["tick_id"]).write.parquet(arrived_dir)
-        arrived = spark.read.schema(batch.schema).parquet(arrived_dir)
-        trades = spark.read.schema(batch.schema).parquet(*finished_loads(spark, trades_table))
+        arrived, days = remember(batch.dropDuplicates(["tick_id"]), trades_table, ["ts", "tick_id"], time="ts")
+        trades = spark.read.schema(batch.schema).parquet(*finished_loads(spark, trades_table, days))
         bars = (
             in_touched_bins(trades, arrived, ["instrument"], MINUTE, time="ts")
             .dropDuplicates(["tick_id"])
-            .groupBy("instrument", F.window("ts", "1 minute").start.alias("epoch"))
+            .groupBy(*HISTORY_KEY)
             .agg(*_bar_of_trades())
         )
         bars.write.parquet(load_folder(spark, f"{out_dir}/tick_bars"))
+        compact(spark, f"{out_dir}/tick_bars", HISTORY_KEY, if_due=True)
 
-    return (
-        ticks.replace(NON_FINITE, None, TICK_DOUBLES)
-        .where(F.col("price").isNotNull() & (F.col("qty") > 0))
-        .select("tick_id", "instrument", "ts", "price", "qty")
-        .writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{out_dir}/progress/tick_bars")
-    )
+    stream = _trades_by_minute(ticks)
+    return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/tick_bars")
 
 
 def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,65 +100,84 @@ def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return current_rows(spark, f"{out_dir}/tick_bars", HISTORY, HISTORY_KEY)
 
 
-def keep_watermarked_tick_bars(ticks: DataFrame, out_dir: str, lateness: int) -> DataStreamWriter:
+def keep_watermarked_tick_bars(ticks: DataFrame, out_dir: str, lateness: int = LATENESS) -> DataStreamWriter:
     """Keep the same bars in ``watermarked_tick_bars``, for ticks that are at most ``lateness`` seconds out of order.
 
     Spark's state store drops repeats and holds the open bars until the watermark passes them, so a batch reads no
-    table. A tick that is later than promised is ignored; use ``keep_tick_bars`` if that can happen.
+    table. A tick that comes after its bar was closed goes to ``late_ticks``, for ``repair_tick_bars``.
     """
-    spark = ticks.sparkSession
+    spark, bars_table, late_table = ticks.sparkSession, f"{out_dir}/watermarked_tick_bars", f"{out_dir}/late_ticks"
+    ensure_checkpoint_dir(spark)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.checkpoint()
+        changed = batch.where(F.col("tick_id").isNull()).select(*HISTORY_KEY, *VALUES)
+        changed.write.parquet(load_folder(spark, bars_table))
+        compact(spark, bars_table, HISTORY_KEY, if_due=True)
 
-    def upsert(changed_bars: DataFrame, _batch_id: int) -> None:
-        changed_bars.drop("window").write.parquet(load_folder(spark, f"{out_dir}/watermarked_tick_bars"))
+        # The watermark refuses whole minutes, so a tick whose bar did not change was too late, or only a repeat.
+        unused = batch.where(F.col("tick_id").isNotNull()).join(changed, HISTORY_KEY, "left_anti")
+        unused.drop(*VALUES).distinct().write.parquet(load_folder(spark, late_table))
+        compact(spark, late_table, ["tick_id"], if_due=True)
 
+    trades = _trades_by_minute(ticks)
     # A watermark needs a zoned timestamp, and a cast would read the wall clock in the session's time zone.
-    seconds_since_1970 = (F.col("ts") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
+    seconds_since_1970 = (F.col("epoch") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
     return (
-        ticks.replace(NON_FINITE, None, TICK_DOUBLES)
-        .where(F.col("price").isNotNull() & (F.col("qty") > 0))
-        .withColumn("instant", F.timestamp_seconds(seconds_since_1970))
-        .withWatermark("instant", f"{lateness + 1} seconds")
-        .dropDuplicates(["tick_id", "instant"])
-        .groupBy("instrument", F.window("instant", "1 minute"))
-        .agg(floor_time(F.min("ts"), MINUTE).alias("epoch"), *_bar_of_trades())
+        trades.withColumn("minute", F.timestamp_seconds(seconds_since_1970))
+        .withWatermark("minute", f"{lateness + MINUTE} seconds")
+        .dropDuplicates(["tick_id", "minute"])
+        .groupBy(*HISTORY_KEY, "minute")
+        .agg(*_bar_of_trades())
+        .drop("minute")
+        .unionByName(trades, allowMissingColumns=True)
         .writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", f"{out_dir}/progress/watermarked_tick_bars")
     )
 
 
-def stream_watermarked_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the stored tape through ``keep_watermarked_tick_bars``, and return the bars that it ends with.
+def repair_tick_bars(tape: DataFrame, out_dir: str) -> DataFrame:
+    """A batch run, while the stream is stopped: rebuild every bar that has a late tick. Returns all bars.
 
-    The watermark trails by as much as any delivery reaches back behind those before it, so no tick is lost.
+    A late tick may repeat one that was counted, so those minutes are rebuilt from the ``tape`` that the stream read.
     """
+    spark, table = tape.sparkSession, f"{out_dir}/watermarked_tick_bars"
+    late = spark.read.schema(TICKS).parquet(*finished_loads(spark, f"{out_dir}/late_ticks"))
+    trades = _trades_by_minute(in_touched_bins(tape, late, ["instrument"], MINUTE, time="ts"))
+    repaired = trades.dropDuplicates(["tick_id"]).groupBy(*HISTORY_KEY).agg(*_bar_of_trades())
+    repaired.write.parquet(load_folder(spark, table))
+    return current_rows(spark, table, HISTORY, HISTORY_KEY)
+
+
+def stream_watermarked_tick_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: int = LATENESS
+) -> DataFrame:
+    """Stream the stored tape through ``keep_watermarked_tick_bars``, repair the result, and return it."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-watermarked-{uuid4().hex}"
-    deliveries = arrival_batches(spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet"), "tick_id")
-
-    lateness, newest_so_far = 0, None
-    for delivery in deliveries:
-        oldest, newest = delivery.agg(F.min("ts"), F.max("ts")).first()
-        if newest and newest_so_far:
-            lateness = max(lateness, math.ceil((newest_so_far - oldest).total_seconds()))
-        newest_so_far = max(filter(None, [newest, newest_so_far]), default=None)
+    tape = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet")
 
     # Every batch commits every state partition, and their number is fixed for good: one per core is enough.
     stream_session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - stream_session.conf.getAll.items():
+        stream_session.conf.set(name, value)
     stream_session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    for delivery in deliveries:
+
+    for delivery in arrival_batches(tape, "tick_id"):
         delivery.write.mode("append").parquet(f"{out_dir}/tick_inbox")
         ticks = stream_session.readStream.schema(TICKS).parquet(f"{out_dir}/tick_inbox")
         keep_watermarked_tick_bars(ticks, out_dir, lateness).trigger(availableNow=True).start().awaitTermination()
-    return current_rows(spark, f"{out_dir}/watermarked_tick_bars", HISTORY, HISTORY_KEY)
+    return repair_tick_bars(spark.read.schema(TICKS).parquet(f"{out_dir}/tick_inbox"), out_dir)
 
 
-def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame | Mapping[int, float], out_dir: str) -> DataStreamWriter:
+def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame, out_dir: str) -> DataStreamWriter:
     """Close buckets of whole trades into ``closed_buckets``, for a tape that arrives in ``tick_id`` order.
 
     A batch then writes every series' newest bucket to ``newest_buckets``, whose last load the next batch goes on
-    from. A stateful operator would instead pass all of a busy instrument's trades through one task.
+    from. A stateful operator would instead pass all of a busy instrument's trades through one task. A series whose
+    volume or bucket numbers can no longer be held is reported in ``uncut_series``, and ends there.
     """
-    spark, state_table, thresholds = ticks.sparkSession, f"{out_dir}/newest_buckets", bucket_thresholds(sizes)
+    spark, state_table, uncut_table = ticks.sparkSession, f"{out_dir}/newest_buckets", f"{out_dir}/uncut_series"
     ensure_checkpoint_dir(spark)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
@@ -162,12 +185,22 @@ def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame | Mapping[int, float]
         progress = carried.groupBy("instrument").agg(
             F.max("tick_id").alias("last_seen"), F.max("traded").alias("traded_before")
         )
-        trades = (
+        unseen = (
             join_skewed(with_id_blocks(batch, "tick_id").distinct(), progress, ["instrument"], "left", "tick_id")
             .where(F.col("last_seen").isNull() | (F.col("tick_id") > F.col("last_seen")))
-            .withColumn("volume", F.col("qty").cast(EXACT_VOLUME))
+            .checkpoint()
         )
 
+        total = F.zeroifnull(F.max("traded_before")).cast("double") + F.sum("qty")
+        ended = current_rows(spark, uncut_table, "instrument bigint, vpin bigint", SERIES)
+        planned = plan_series(unseen.groupBy("instrument").agg(total.alias("total")), sizes)
+        planned = planned.join(ended, SERIES, "left_anti").checkpoint()
+        series, ending = planned.where(F.col("reason").isNull()), planned.where(F.col("reason").isNotNull())
+        if not ending.isEmpty():
+            ending.write.parquet(load_folder(spark, uncut_table))
+        trades = join_skewed(unseen, series.select("instrument").distinct(), ["instrument"], "left_semi", "tick_id")
+        trades = trades.withColumn("volume", F.col("qty").try_cast(EXACT_VOLUME))
+
         # The running volume is summed within blocks of ids, starting from the total of the blocks before.
         earlier_blocks = Window.partitionBy("instrument").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
@@ -176,13 +209,14 @@ def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame | Mapping[int, float]
             .select("instrument", "block", F.sum("volume").over(earlier_blocks).alias("before_block"))
         )
         in_block = F.sum("volume").over(Window.partitionBy("instrument", "block").orderBy("tick_id"))
+        traded = F.zeroifnull("traded_before") + F.zeroifnull("before_block") + in_block
+        running = trades.join(offsets, ["instrument", "block"]).withColumn("traded", traded)
+        scale, threshold = F.col("scale"), F.col("threshold")
 
         # Each trade becomes a bucket of its own, once per size, and so merges with the carried buckets as they are.
         single_trades = (
-            trades.join(offsets, ["instrument", "block"])
-            .withColumn("traded", F.zeroifnull("traded_before") + F.zeroifnull("before_block") + in_block)
-            .select("*", F.explode(thresholds).alias("vpin", "threshold"))
-            .withColumn("bucket_no", whole_buckets(F.col("traded") - F.col("volume"), F.col("threshold")))
+            join_skewed(running, series, ["instrument"], salt_by="tick_id")
+            .withColumn("bucket_no", whole_buckets((F.col("traded") - F.col("volume")) * scale, threshold))
             .withColumns({"epoch": F.col("ts"), "trades": F.lit(1), **dict.fromkeys(PRICES, F.col("price"))})
             .select(*carried.columns)
         )
@@ -203,22 +237,22 @@ def keep_volume_buckets(ticks: DataFrame, sizes: DataFrame | Mapping[int, float]
             .checkpoint()
         )
 
-        is_closed = F.col("traded") >= (F.col("bucket_no") + 1) * thresholds[F.col("vpin")]
-        closed = buckets.where(is_closed).withColumn("volume", F.col("volume").cast("double"))
+        closed = (
+            buckets.join(exact_sizes(sizes), "vpin")
+            .where(whole_buckets(F.col("traded") * scale, threshold) > F.col("bucket_no"))
+            .withColumn("volume", F.col("volume").cast("double"))
+        )
         closed.select(*BUCKET_KEY, "epoch", *VALUES).write.parquet(load_folder(spark, f"{out_dir}/closed_buckets"))
+        compact(spark, f"{out_dir}/closed_buckets", BUCKET_KEY, if_due=True)
 
         newest = buckets.groupBy(*SERIES).agg(
             *(F.max_by(name, "bucket_no").alias(name) for name in buckets.columns if name not in SERIES)
         )
         newest.write.parquet(load_folder(spark, state_table))
+        compact(spark, state_table, SERIES, if_due=True)
 
-    return (
-        ticks.replace(NON_FINITE, None, TICK_DOUBLES)
-        .where(F.col("price").isNotNull() & (F.col("qty") > 0))
-        .select("tick_id", "instrument", "ts", "price", "qty")
-        .writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{out_dir}/progress/live_buckets")
-    )
+    stream = _trades_by_minute(ticks).drop("epoch")
+    return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/progress/live_buckets")
 
 
 def stream_volume_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

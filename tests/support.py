@@ -41,6 +41,8 @@ START = datetime(2024, 3, 10)
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

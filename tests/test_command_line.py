@@ -9,7 +9,7 @@ from barloom.operators.series import arrival_batches
 from barloom.storage import current_rows, finished_loads
 from barloom.streaming.feed import RESAMPLED_BARS
 from barloom.streaming.plain_sql import STREAM_LATE_REPAIR, STREAM_RESAMPLE
-from tests.support import assert_same_rows, latest_load, sql_rows
+from tests.support import assert_same_rows, latest_load, minute, sql_rows, write_market
 
 
 def test_pairs_and_parameters_reach_the_pair_job(spark, odd_folder, out_dir):
@@ -53,3 +53,16 @@ def test_served_bars_are_repaired_by_a_command_of_their_own(spark, feed, odd_fol
     main(f"stream served {tmp_path}/inbox --data {odd_folder} --out {out_dir}".split())
     main(f"--result {tmp_path}/repaired repair --out {out_dir}".split())
     assert_same_rows(spark.read.parquet(f"{tmp_path}/repaired"), sql_rows(odd_folder, STREAM_LATE_REPAIR))
+
+
+def test_parameters_reach_a_stream(spark, out_dir, tmp_path):
+    feed = [(at, "A", minute(at), *[close] * 5, 1, minute(at)) for at, close in enumerate([10.0, 11.0, 15.0])]
+    folder = write_market(tmp_path, feed_bars=feed)
+    main(f"stream differenced {folder}/feed_bars.* --data {folder} --out {out_dir} --fdim 1".split())
+    assert sorted(row.ffd_close for row in latest_load(spark, f"{out_dir}/differenced_closes").collect()) == [1, 4]
+
+
+@pytest.mark.parametrize("command", ["refresh 1 --source postgres", "stream bars inbox --max-modes 2"])
+def test_an_option_that_would_be_ignored_is_refused(command):
+    with pytest.raises(SystemExit):
+        main(f"{command} --data data --out out".split())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.parameters import HISTORY_SOURCE, Parameters
 from barloom.plans import flows, plain_sql
+from barloom.plans import requests as request_plans
 from barloom.plans.quality import check_result_tables
 from barloom.plans.requests import request_batch_run
 from barloom.sources.schemas import BARS, BARS_KEY, EMD, FFD, FFD_KEY, PAIR_FIELDS, PREMIUM, PREMIUM_KEY
@@ -153,3 +154,39 @@ def test_a_restarted_refresh_ignores_what_arrived_while_it_was_stopped(spark, fe
     finished = current_rows(spark, f"{out_dir}/finished_runs", flows.FINISHED_RUNS, ["run_no"])
     assert [row[:2] for row in finished.collect()] == [(7, count)]
     assert [len(finished_loads(spark, f"{out_dir}/{name}")) for name in ("bars", "ffd")] == [1, 1]
+
+
+def test_a_backfill_with_other_parameters_is_a_new_run_or_is_refused(spark, out_dir, tmp_path):
+    folder = write_market(tmp_path, ohlcvt=[(1, minute(at), *[1.0 + at % 3] * 5, 1) for at in range(10)])
+
+    def ffd_rows(run, fdim):
+        return flows.universe_backfill(spark, folder, out_dir, run, ["1Min"], Parameters(fdim=fdim)).first().ffd_rows
+
+    assert [ffd_rows("nightly", 1.0), ffd_rows(None, 2.0)] == [9, 8]
+    with pytest.raises(ValueError, match="fdim=1.0"):
+        ffd_rows("nightly", 0.0)
+
+
+def test_the_table_check_sees_a_repeated_key_in_any_load(spark, odd_folder, out_dir):
+    for values in ([0.1], [0.2], [0.3, 0.4]):
+        load = spark.createDataFrame([(1, 2, "1H", minute(0), value) for value in values], PREMIUM)
+        load.write.parquet(load_folder(spark, f"{out_dir}/premium_index"))
+    with pytest.raises(ValueError, match="repeated_keys=1"):
+        check_result_tables(spark, odd_folder, out_dir)
+
+
+def test_many_lookbacks_share_one_resampling(spark, tmp_path, monkeypatch):
+    feed = [(at, "A", minute(at), *[1.0 + at % 3] * 5, 1, minute(at)) for at in range(602)]
+    asked = [(ticks, minute(0), "5Min", [(1, "A")], None, None, 1.0, 1, ticks) for ticks in range(51, 101)]
+    folder = write_market(tmp_path, instruments=[(1, "A", 1)], feed_bars=feed, run_requests=asked)
+    resampled, resample = [], request_plans.resample
+
+    def counting_rows(bars, *arguments):
+        resampled.append(bars.count())
+        return resample(bars, *arguments)
+
+    monkeypatch.setattr(request_plans, "resample", counting_rows)
+    counts = {row.request_id: (row.bar_rows, row.ffd_rows) for row in request_batch_run(spark, folder).collect()}
+    assert counts == {ticks: (ticks + 1, ticks) for ticks in range(51, 101)}
+    # The longest lookback once, and for each lookback the three minutes of the bin that it cuts through.
+    assert sum(resampled) == 500 + 50 * 3

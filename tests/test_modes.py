@@ -214,6 +214,16 @@ def test_each_bucket_gets_the_newest_modes_of_its_own_window(odd_folder, bucket_
             np.testing.assert_allclose(found[start][~np.isnan(found[start])], expected, atol=1e-9)
 
 
+def test_buckets_of_a_pure_tone_get_its_amplitude_and_phase(spark, tmp_path):
+    phases = np.arange(48) * np.pi / 4
+    stored = [(1, 1, minute(at), *[100 + 3 * np.sin(phase)] * 4, *[1.0] * 4) for at, phase in enumerate(phases)]
+    folder = write_market(tmp_path, vpin_sizes=[(1, 1000.0)], vpin_ohlcv=stored)
+    rows = bucket_mode_table(spark, folder).toPandas().sort_values("epoch")
+    np.testing.assert_allclose(rows["imf_ia_0"], 3, atol=1e-6)
+    np.testing.assert_allclose(np.exp(1j * rows["imf_ip_0"]), np.exp(1j * phases[31:]), atol=1e-3)
+    assert rows.filter(regex="imf_i[ap]_[2-8]").isna().all(axis=None)
+
+
 def test_a_resumed_run_of_bucket_modes_equals_an_unbroken_one(spark, odd_folder, out_dir, tmp_path, bucket_modes):
     tables = odd_market.tables()
     tables["vpin_ohlcv"] = [bucket for bucket in tables["vpin_ohlcv"] if bucket[2] < minute(5_000)]

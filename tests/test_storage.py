@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from barloom import storage
 from barloom.plans import upserts
 from barloom.sources.schemas import PREMIUM, PREMIUM_KEY
 from barloom.storage import compact, current_rows, ensure_checkpoint_dir, finished_loads, load_folder
@@ -148,6 +149,18 @@ def test_compaction_between_many_changes_never_alters_the_content(spark, table,
     assert content(read().where(F.col("id") < 4)) == {key: expected[key] for key in expected if key < 4}
 
 
+def test_compaction_when_due_keeps_deletions_until_it_reaches_the_first_load(spark, table, write, read, monkeypatch):
+    monkeypatch.setattr(storage, "LOADS_PER_SNAPSHOT", 2)
+    load_counts = []
+    for step in range(9):
+        write({step: "new", step - 4: "gone"})
+        compact(spark, table, ["id"], if_due=True)
+        expected = {key: "new" for key in range(max(step - 3, 0), step + 1)}
+        assert content(read()) == expected
+        load_counts.append(len(finished_loads(spark, table)))
+    assert load_counts == [1, 2, 2, 3, 2, 3, 3, 4, 2]
+
+
 def test_a_load_that_is_written_during_compaction_is_kept(spark, table, write, read, monkeypatch):
     write({1: "a"})
     write({2: "b"})

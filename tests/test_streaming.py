@@ -12,8 +12,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barloom import storage
 from barloom.operators import plain_sql as subqueries
-from barloom.operators.series import arrival_batches
+from barloom.operators.series import arrival_batches, in_touched_bins
 from barloom.parameters import Parameters
 from barloom.plans.flows import run_instruments
 from barloom.sources.schemas import EMD, FEED, FFD_KEY, HISTORY, HISTORY_KEY, INSTRUMENTS, TICKS
@@ -21,7 +22,7 @@ from barloom.storage import current_rows
 from barloom.streaming import feed as feed_streams
 from barloom.streaming import plain_sql, subscriptions
 from barloom.streaming import ticks as tick_streams
-from tests.support import assert_same_rows, message_members, minute, sql_rows
+from tests.support import assert_same_rows, latest_load, message_members, minute, sql_rows, write_market
 
 
 def shuffled(log, order):
@@ -115,17 +116,49 @@ def test_every_message_is_relayed_exactly_once(spark, odd_folder, with_failures)
     assert_same_rows(subscriptions.stream_publish(spark, odd_folder), relayed)
 
 
-def test_the_watermark_frees_old_bars_and_ignores_ticks_beyond_it(spark, out_dir, tmp_path):
+def test_the_watermark_frees_old_bars_and_keeps_later_ticks_for_the_repair(spark, out_dir, tmp_path):
     inbox = str(tmp_path / "inbox")
-    for delivery in ([(1, 0), (2, 150)], [(3, 149), (4, 0.5), (2, 150)]):
+    for delivery in ([(1, 0), (2, 150)], [(3, 148), (4, 0.5), (1, 0)]):
         ticks = [(tick_id, 1, minute(at), 10.0, 1.0, None, None) for tick_id, at in delivery]
         spark.createDataFrame(ticks, TICKS).write.mode("append").parquet(inbox)
         writer = tick_streams.keep_watermarked_tick_bars(spark.readStream.schema(TICKS).parquet(inbox), out_dir, 120)
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     bars = current_rows(spark, f"{out_dir}/watermarked_tick_bars", HISTORY, HISTORY_KEY)
-    assert {row.epoch: row.trades for row in bars.collect()} == {minute(at): 1 for at in (0, 149, 150)}
+    assert {row.epoch: row.trades for row in bars.collect()} == {minute(at): 1 for at in (0, 148, 150)}
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
+    assert {row.tick_id for row in current_rows(spark, f"{out_dir}/late_ticks", TICKS, ["tick_id"]).collect()} == {1, 4}
+
+    repaired = tick_streams.repair_tick_bars(spark.read.parquet(inbox), out_dir)
+    assert {row.epoch: row.trades for row in repaired.collect()} == {minute(0): 2, minute(148): 1, minute(150): 1}
+
+
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_age_of_the_stream(spark, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "LOADS_PER_SNAPSHOT", 2)
+    opened, minutes = [], [*range(9), 2_000, 4_000, 6_000, 2_001]
+    for msg_id, at in enumerate(minutes):
+        write_market(tmp_path / f"in/{msg_id}", feed_bars=[(msg_id, "A", minute(at), *[1.0] * 5, 1, minute(at))])
+
+    def counting_files(stored, *arguments):
+        opened.append(len(stored.inputFiles()))
+        return in_touched_bins(stored, *arguments)
+
+    monkeypatch.setattr(feed_streams, "in_touched_bins", counting_files)
+    log = spark.readStream.schema(FEED).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in/*/feed_bars.parquet")
+    feed_streams.keep_resampled_bars(log, out_dir, ["1D"]).trigger(availableNow=True).start().awaitTermination()
+
+    assert len(opened) == len(minutes) and max(opened) <= 4
+    assert len(storage.finished_loads(spark, f"{out_dir}/resampled_bars")) == 3
+    days = current_rows(spark, f"{out_dir}/resampled_bars", feed_streams.RESAMPLED_BARS, feed_streams.RESAMPLED_KEY)
+    assert [row.trades for row in days.orderBy("epoch").collect()] == [9, 2, 1, 1]
+
+
+def test_a_correction_rewrites_one_filter_length(spark, out_dir, arrive):
+    for bars in ([(at, at, 10.0 + at % 7) for at in range(6_000)], [(9_000, 1_300, 99.0)]):
+        writer = feed_streams.keep_differenced_closes(arrive(*bars), out_dir)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    rewritten = latest_load(spark, f"{out_dir}/differenced_closes")
+    assert sorted(row.epoch for row in rewritten.collect()) == [minute(1_300 + step) for step in range(388)]
 
 
 def test_a_stream_that_starts_over_is_not_mistaken_for_a_repeat(spark, out_dir, arrive):
@@ -178,3 +211,6 @@ def test_modes_are_redone_within_the_lookback_only(spark, out_dir, arrive):
     before, after = modes_after(*bars[:30]), modes_after(*bars[30:], (99, 20, None))
     assert set(after) == {minute(at) for at in range(40) if at != 20}
     assert {epoch for epoch in after if after[epoch] == before.get(epoch)} == {minute(at) for at in range(10)}
+
+    loads = storage.finished_loads(spark, f"{out_dir}/emd")
+    assert modes_after((100, 9, 5.0)) == after and storage.finished_loads(spark, f"{out_dir}/emd") == loads
