@@ -30,6 +30,9 @@ BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 32 << 20
 BROADCAST_ROWS_SETTING = "spark.barloom.joins.broadcastRows"
 VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
+# Salts are hashed to tasks, and spread evenly only if each is a small part of a task.
+SALTS_PER_SHARE = 4
+
 
 def merged_values(names: Sequence[str]) -> list[Column]:
     """The aggregates that merge bars into a longer one, skipping nulls, for those of the six values that are named."""
@@ -196,7 +199,8 @@ def join_skewed(
     # Fewer than two keys per task can be that busy, which bounds the broadcast of the busy keys.
     counts = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
     share = counts.agg(F.sum("_rows") / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))).scalar()
-    busy = counts.select(*on, F.ceil(F.col("_rows") / share).alias("_salts")).where(F.col("_salts") > 1).checkpoint()
+    wanted = counts.select(*on, F.ceil(SALTS_PER_SHARE * F.col("_rows") / share).alias("_salts"))
+    busy = wanted.where(F.col("_salts") > SALTS_PER_SHARE).checkpoint()
     salts = F.coalesce("_salts", F.lit(1))
     salted = facts.join(F.broadcast(busy), on, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     each_salt = F.explode(F.sequence(F.lit(0), salts - 1))

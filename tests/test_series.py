@@ -123,7 +123,7 @@ def test_only_the_summary_rows_of_busy_keys_are_repeated(spark, configure, monke
     right_sides, join = [], type(facts).join
     monkeypatch.setattr(type(facts), "join", lambda *arguments: right_sides.append(arguments[1]) or join(*arguments))
     assert join_skewed(facts, summary, ["key"], salt_by="id").count() == 3_000
-    assert dict(right_sides[-1].groupBy("key").count().where(F.col("count") > 1).collect()) == {0: 6}
+    assert dict(right_sides[-1].groupBy("key").count().where(F.col("count") > 1).collect()) == {0: 22}
 
 
 def test_a_summary_of_few_but_wide_rows_is_not_broadcast(spark, rows, configure, capsys):
