@@ -7,7 +7,7 @@ neighbouring windows, here called *segments*. Hashes only route; every match is
 
 1. Anchors are counted. A window whose anchor occurs once in the corpus cannot be part of a repeat.
 2. The other stretches of text are dealt into shards. Each gets a suffix array and its common prefixes, which show
-   the repeats inside the shard. What is left of its suffix array is cut into sorted runs, one per segment.
+   the repeats inside the shard. Windows whose anchor other shards have too leave it in sorted runs.
 3. The runs of all shards meet by anchor and are merged by binary search, which shows the repeats across shards.
 4. The repeated windows are cut out of their documents.
 
@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from barloom.llm.text_arrays import concatenated_ranges, row_slices
+from barloom.llm.text_arrays import concatenated_ranges, joined_bytes, row_slices
 from barloom.storage import ensure_checkpoint_dir
 
 MIN_BYTES = 100
-SEGMENTS_PER_BUCKET = 256
+WINDOWS_PER_BUCKET = 8_192
 
 # The bytes that are hashed, sorted and merged at a time. Three ranks of a shard must fit in one 64-bit sort key.
 HASH_CHUNK, SHARD_BYTES, MERGE_BYTES, RANK_BITS = 1 << 16, 1 << 19, 1 << 18, 21
@@ -39,9 +39,10 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A document is named by its id and, should ids repeat, by a hash of its text.
 PLACE = ["id", "version", "start"]
+ANCHORS = "id bigint, anchor bigint, windows bigint, recurs boolean"
 STRETCHES = (
     "id bigint, version bigint, start bigint, data binary, "
-    "segments array<struct<anchor: bigint, fanout: bigint, windows: bigint>>"
+    "segments array<struct<anchor: bigint, total: bigint, windows: bigint>>"
 )
 
 # A row is either a repeated span of ``length`` bytes, or a sorted run: the ``offsets`` of windows in its ``data``.
@@ -62,17 +63,10 @@ class Segments(NamedTuple):
     recurs: np.ndarray
 
 
-def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary column end to end, without a copy, and the offsets at which its rows start and end."""
-    values = values.cast(pa.large_binary())
-    offsets = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
-    return np.frombuffer(values.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """A binary column of the given ranges of ``data``."""
-    view = memoryview(data)
-    return pa.array([view[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
+    view, ranges = memoryview(data), zip(memoryview(starts), memoryview(starts + lengths))
+    return pa.array((bytes(view[start:end]) for start, end in ranges), pa.binary(), size=len(starts))
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -128,22 +122,23 @@ def list_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[
     """One row per segment of each document."""
     for batch in batches:
         for found in find_segments(batch["data"], min_bytes):
-            yield pa.record_batch({"id": batch["id"].take(found.row), "anchor": found.anchor, "recurs": found.recurs})
+            columns = [batch["id"].take(found.row), found.anchor, found.windows, found.recurs]
+            yield pa.record_batch(columns, ["id", "anchor", "windows", "recurs"])
 
 
 def cut_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of each unbroken run of segments whose anchors are ``shared``."""
+    """The bytes of each unbroken run of segments whose anchors are ``shared``, with their ``total`` windows."""
     for batch in batches:
         data, offsets = joined_bytes(batch["data"])
         shared, listed = np.unique(batch["shared"].flatten().field("anchor"), return_index=True)
-        fanouts = batch["shared"].flatten().field("fanout").to_numpy()[listed]
+        totals = batch["shared"].flatten().field("total").to_numpy()[listed]
         for found in find_segments(batch["data"], min_bytes):
             slots = np.searchsorted(shared, found.anchor).clip(max=len(shared) - 1)
             wanted = shared[slots] == found.anchor
             rows, starts, windows, anchors, _ = (each[wanted] for each in found)
             firsts, _ = group_bounds(rows, starts + windows - np.cumsum(windows))
             lengths = np.add.reduceat(windows, firsts) + min_bytes - 1
-            segments = pa.record_batch({"anchor": anchors, "fanout": fanouts[slots[wanted]], "windows": windows})
+            segments = pa.record_batch({"anchor": anchors, "total": totals[slots[wanted]], "windows": windows})
             yield pa.record_batch(
                 {
                     "id": batch["id"].take(rows[firsts]),
@@ -216,13 +211,13 @@ def repeated_spans(source: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray
     return pa.record_batch([spans.get(field.name, pa.nulls(len(rows), field.type)) for field in FINDINGS], FINDINGS)
 
 
-def search_shard(shard: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The repeats among a shard's stretches, and then the earliest copy of each window in sorted runs."""
+def search_shard(shard: pa.RecordBatch, min_bytes: int, bucket_windows: int) -> Iterator[pa.RecordBatch]:
+    """The repeats among a shard's stretches, then in sorted runs the earliest copies that other shards may share."""
     data, offsets = joined_bytes(shard["data"])
     order = suffix_array(data, min_bytes)
     classes = np.cumsum(common_prefixes(data, order, min_bytes) < min_bytes)
 
-    anchors, fanouts, windows = (field.to_numpy() for field in shard["segments"].flatten().flatten())
+    anchors, totals, windows = (field.to_numpy() for field in shard["segments"].flatten().flatten())
     owners = pc.list_parent_indices(shard["segments"]).to_numpy()
     segment_starts = np.cumsum(windows) - windows + owners * (min_bytes - 1)
     segment_at = np.full(len(data), -1, np.int32)
@@ -237,7 +232,10 @@ def search_shard(shard: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBat
     later = places > np.repeat(np.minimum.reduceat(places, firsts), sizes)
     yield repeated_spans(shard, rows[later], (positions - offsets[rows])[later], min_bytes)
 
-    earliest = np.flatnonzero(~later)[group_bounds(classes[~later])[0]]
+    # An anchor whose windows are all in this shard is settled.
+    numbers, fanouts = np.unique(anchors, return_inverse=True)[1], -(-totals // bucket_windows)
+    unsettled = ~later & (np.bincount(numbers, windows)[numbers] < totals)[segments]
+    earliest = np.flatnonzero(unsettled)[group_bounds(classes[unsettled])[0]]
     positions, segments = positions[earliest], segments[earliest]
     spread = np.flatnonzero(fanouts[segments] > 1)
     words, hashes, buckets = eight_bytes(data), np.zeros(len(spread), np.uint64), anchors[segments]
@@ -266,13 +264,6 @@ def search_shard(shard: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBat
     yield pa.record_batch(runs, schema=FINDINGS)
 
 
-def search_shards(batches: Iterator[pa.RecordBatch], min_bytes: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a task's stretches into shards and search each."""
-    for batch in batches:
-        for rows in row_slices(batch["data"], shard_bytes):
-            yield from search_shard(batch[rows], min_bytes)
-
-
 def merge_runs(runs: pa.RecordBatch, min_bytes: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Merge the sorted runs of each bucket. Returns the repeats, and the runs with only the earliest windows left.
 
@@ -360,7 +351,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     shard_bytes: int = SHARD_BYTES,
-    segments_per_bucket: int = SEGMENTS_PER_BUCKET,
+    bucket_windows: int = WINDOWS_PER_BUCKET,
 ) -> DataFrame:
     """Each row's ``doc_id``, its maximal ``removed`` byte ranges, and the bytes ``kept``.
 
@@ -379,21 +370,26 @@ def remove_repeats(
         F.col("doc_id").cast("bigint"), F.coalesce("doc_id", after_all_ids).alias("id"), data.alias("data")
     )
 
-    anchors = texts.mapInArrow(partial(list_anchors, min_bytes=min_bytes), "id bigint, anchor bigint, recurs boolean")
+    anchors = texts.mapInArrow(partial(list_anchors, min_bytes=min_bytes), ANCHORS)
     shared = (
         anchors.groupBy("anchor")
-        .agg(F.sum(1 + F.col("recurs").cast("int")).alias("places"))
+        .agg(F.sum(1 + F.col("recurs").cast("int")).alias("places"), F.sum("windows").alias("total"))
         .where(F.col("places") > 1)
-        .select("anchor", F.ceil(F.col("places") / segments_per_bucket).alias("fanout"))
+        .drop("places")
     )
     ensure_checkpoint_dir(docs.sparkSession)
     # After the checkpoint both sides are freshly shuffled, which lets adaptive execution split a frequent anchor.
     shared_by_doc = (
         anchors.join(shared.checkpoint(), "anchor")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("anchor", "fanout")).alias("shared"))
+        .agg(F.collect_list(F.struct("anchor", "total")).alias("shared"))
     )
 
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch["data"], shard_bytes):
+                yield from search_shard(batch[rows], min_bytes, bucket_windows)
+
     # Copies of a stretch have the same smallest anchor, so most of them meet in a shard and go no further. The full
     # sort order makes a retried task cut the same shards.
     home = F.array_min("segments")
@@ -402,9 +398,9 @@ def remove_repeats(
         .withColumn("version", F.xxhash64("data"))
         .mapInArrow(partial(cut_stretches, min_bytes=min_bytes), STRETCHES)
         .withColumn("home", home["anchor"])
-        .repartition("home", F.pmod(F.hash(*PLACE), home["fanout"]))
+        .repartition("home", F.pmod(F.hash(*PLACE), F.ceil(home["total"] / bucket_windows)))
         .sortWithinPartitions("home", *PLACE)
-        .mapInArrow(partial(search_shards, min_bytes=min_bytes, shard_bytes=shard_bytes), from_arrow_schema(FINDINGS))
+        .mapInArrow(search_shards, from_arrow_schema(FINDINGS))
     )
 
     # A window that very many shards have is merged in two levels: under a salt first, and then once more.

@@ -40,6 +40,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), rows.to_numpy())
 
 
+def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column without nulls end to end, not copied, and the offsets at which its rows start and end."""
+    values = values.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
+    return np.frombuffer(values.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of ``range(start, start + length)`` for each pair in turn."""
     ends = np.cumsum(lengths, dtype=np.int64)
