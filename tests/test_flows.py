@@ -188,5 +188,5 @@ def test_many_lookbacks_share_one_resampling(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(request_plans, "resample", counting_rows)
     counts = {row.request_id: (row.bar_rows, row.ffd_rows) for row in request_batch_run(spark, folder).collect()}
     assert counts == {ticks: (ticks + 1, ticks) for ticks in range(51, 101)}
-    # The longest lookback once, and for each lookback the three minutes of the bin that it cuts through.
-    assert sum(resampled) == 500 + 50 * 3
+    # The longest lookback once, and for each shorter one the three minutes of the bin that it cuts through.
+    assert sum(resampled) == 500 + 49 * 3
