@@ -91,18 +91,19 @@ def current_rows(
     return rows.where(~F.col("deleted").eqNullSafe(True)).select(*names)
 
 
-def compact(spark: SparkSession, table: str, key: list[str], if_due: bool = False) -> list[str]:
+def compact(spark: SparkSession, table: str, key: list[str], if_due: bool = False, spare: int = 0) -> list[str]:
     """Rewrite a table as one snapshot in key order, so that reading it is a plain scan again.
 
     Streams pass ``if_due`` after each write. That merges only loads which hold ``LOADS_PER_SNAPSHOT`` times as many
     writes as the oldest of them, and never the newest load. Both the number of loads and how often a row is rewritten
-    then grow with the logarithm of the stream's age.
+    then grow with the logarithm of the stream's age. The ``spare`` oldest loads, such as a bulk copy, are left alone.
 
     The table's writer may go on meanwhile. Returns the folders that new readers no longer need, for the owner's
     retention policy. A folder is also the record of its run, so keep those of runs that may yet be restarted.
     """
     loads = finished_loads(spark, table)[: -1 if if_due else None]
     ends = [0, *(int(LOAD_NAME.fullmatch(load.rpartition("/")[2])["number"]) for load in loads)]
+    loads, ends = loads[spare:], ends[spare:]
     while if_due and loads and ends[-1] - ends[0] < LOADS_PER_SNAPSHOT * (ends[1] - ends[0]):
         loads, ends = loads[1:], ends[1:]
     listed = spark.read.schema("load string").option("basePath", table).parquet(*loads) if len(loads) > 1 else None

@@ -390,7 +390,7 @@ def keep_modes(
         )
         writer = in_table_order(changes, FFD_KEY).write.option("parquet.enable.dictionary", False)
         writer.partitionBy("month").parquet(load_folder(spark, table))
-        compact(spark, table, FFD_KEY, if_due=True)
+        compact(spark, table, FFD_KEY, if_due=True, spare=1)
 
         extent = F.min("full_from").alias("full_from"), F.collect_set("day").alias("days")
         bars.groupBy("instrument").agg(*extent).write.parquet(load_folder(spark, lookbacks_table))

@@ -89,7 +89,7 @@ def notify_of_edits(
         old_close = F.when(op != "insert", F.coalesce("edited_close", "stored_close"))
         subscriber(linked.select("edit_id", "op", *HISTORY_KEY, old_close.alias("old_close"), "new_close"), run)
         compact(edits.sparkSession, f"{out_dir}/edit_outcomes", ["edit_id"], if_due=True)
-        compact(edits.sparkSession, f"{out_dir}/ohlcvt", HISTORY_KEY, if_due=True)
+        compact(edits.sparkSession, f"{out_dir}/ohlcvt", HISTORY_KEY, if_due=True, spare=1)
 
     stream = edits.replace(NON_FINITE, None, BAR_DOUBLES)
     return stream.writeStream.foreachBatch(apply_and_notify).option("checkpointLocation", f"{out_dir}/progress/edits")

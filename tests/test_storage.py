@@ -149,16 +149,17 @@ def test_compaction_between_many_changes_never_alters_the_content(spark, table,
     assert content(read().where(F.col("id") < 4)) == {key: expected[key] for key in expected if key < 4}
 
 
-def test_compaction_when_due_keeps_deletions_until_it_reaches_the_first_load(spark, table, write, read, monkeypatch):
+@pytest.mark.parametrize("spare, counts", [(0, [1, 2, 2, 3, 2, 3, 3, 4, 2]), (1, [1, 2, 3, 3, 4, 3])])
+def test_compaction_when_due_keeps_few_loads_and_all_deletions(spark, table, write, read, monkeypatch, spare, counts):
     monkeypatch.setattr(storage, "LOADS_PER_SNAPSHOT", 2)
     load_counts = []
-    for step in range(9):
+    for step in range(len(counts)):
         write({step: "new", step - 4: "gone"})
-        compact(spark, table, ["id"], if_due=True)
+        compact(spark, table, ["id"], if_due=True, spare=spare)
         expected = {key: "new" for key in range(max(step - 3, 0), step + 1)}
         assert content(read()) == expected
         load_counts.append(len(finished_loads(spark, table)))
-    assert load_counts == [1, 2, 2, 3, 2, 3, 3, 4, 2]
+    assert load_counts == counts
 
 
 def test_a_load_that_is_written_during_compaction_is_kept(spark, table, write, read, monkeypatch):
