@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from barloom.llm.text_arrays import row_slices
 from barloom.storage import ensure_checkpoint_dir
@@ -87,6 +87,9 @@ AMBIGUOUS_SHAPES = ("~" * 32, "~" * 40, "~" * 64, "#" * 16, "###-###-####")
 SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 SCORE_STEP = 0.25
 
+# A text full of numbers has a candidate every few bytes, so slices are small.
+SLICE_BYTES = 1 << 19
+
 
 class Span(NamedTuple):
     """A range of code points, the end excluded."""
@@ -196,7 +199,7 @@ def synthetic_annotations(spark: SparkSession, count: int = 6_000) -> DataFrame:
         "*": string.ascii_letters + string.digits,
         "^": string.ascii_uppercase,
     }
-    sentence_type = pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct(SPAN_FIELDS)))])
+    schema = pa.schema([("text", pa.string()), ("spans", pa.list_(pa.struct(SPAN_FIELDS)))])
 
     def sentence(number: int) -> dict:
         draw = random.Random(number)
@@ -215,11 +218,14 @@ def synthetic_annotations(spark: SparkSession, count: int = 6_000) -> DataFrame:
         spans = [Span(kind, len(opening), len(opening + value))] if kind else []
         return {"text": opening + value + closing, "spans": spans}
 
-    def sentences(numbers: pa.Array) -> pa.Array:
-        return pa.array([sentence(number) for number in numbers.to_pylist()], sentence_type)
+    def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([sentence(number) for number in batch["id"].to_pylist()], schema)
 
-    made = F.arrow_udf(sentences, from_arrow_type(sentence_type))("id")
-    return spark.range(count, numPartitions=1 + count // 2_000).select(made.alias("made")).select("made.*")
+    # Python steps that share a stage each keep a worker alive, so this one gets a stage of its own.
+    ensure_checkpoint_dir(spark)
+    numbers = spark.range(count, numPartitions=1 + count // 2_000)
+    return numbers.mapInArrow(sentences, from_arrow_schema(schema)).checkpoint()
 
 
 def fit_trees(inputs: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 5, rate: float = 0.3) -> Trees:
@@ -261,26 +267,23 @@ def train_detector(annotated: DataFrame, max_examples: int = 50_000, precision:
     ``precision``, and the nearest to even odds if several do. Raises ``ValueError`` if there is nothing to fit.
     """
     ensure_checkpoint_dir(annotated.sparkSession)
-    proposal_type = pa.list_(pa.struct([("span", pa.struct(SPAN_FIELDS)), ("signals", pa.list_(pa.float64()))]))
-
-    def propose(texts: pa.Array) -> pa.Array:
-        found = [
-            [(span, np.array(describe(text, span))) for span in candidate_spans(text)]
-            for text in texts.fill_null("").to_pylist()
-        ]
-        return pa.array(found, proposal_type)
-
-    def is_proposed(true: Column) -> Column:
-        return F.struct(*(true[name].alias(name) for name in Span._fields)) == F.col("span")
-
-    candidates = (
-        annotated.withColumn("proposals", F.arrow_udf(propose, from_arrow_type(proposal_type))("text"))
-        .select(F.xxhash64("text").alias("draw"), "spans", F.inline("proposals"))
-        .select("draw", "span", "signals", F.exists("spans", is_proposed).eqNullSafe(True).alias("right"))
-        .checkpoint()
-    )
+    schema = pa.schema([("draw", pa.int64()), *SPAN_FIELDS, ("signals", pa.list_(pa.float64())), ("right", pa.bool_())])
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch["text"], SLICE_BYTES):
+                found = []
+                for row in batch[part].to_pylist():
+                    truth = {Span(*map(span.get, Span._fields)) for span in row["spans"] or [] if span}
+                    for span in candidate_spans(row["text"] or ""):
+                        example = {"signals": np.array(describe(row["text"], span)), "right": span in truth}
+                        found.append({"draw": row["draw"], **span._asdict(), **example})
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    texts = annotated.select(F.xxhash64("text").alias("draw"), "text", "spans")
+    candidates = texts.mapInArrow(propose, from_arrow_schema(schema)).checkpoint()
     held_out = F.pmod("draw", F.lit(4)) == 0
-    sample = candidates.where(~held_out).orderBy("draw", "span").limit(max_examples).toArrow()
+    sample = candidates.where(~held_out).orderBy("draw", *Span._fields).limit(max_examples).toArrow()
     if not sample.num_rows:
         raise ValueError("the annotated texts have no candidates to learn from")
     trees = fit_trees(np.stack(sample["signals"].to_numpy()), sample["right"].to_numpy())
@@ -291,7 +294,7 @@ def train_detector(annotated: DataFrame, max_examples: int = 50_000, precision:
     histogram = (
         candidates.where(held_out)
         .withColumn("margin", F.floor(F.arrow_udf(score, "double")("signals") / SCORE_STEP) * SCORE_STEP)
-        .groupBy("span.kind", "margin")
+        .groupBy("kind", "margin")
         .agg(F.count_if("right").alias("right"), F.count_if(~F.col("right")).alias("wrong"))
         .toPandas()
     )
@@ -334,7 +337,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
     def detect(texts: pa.Array) -> pa.Array:
         results = []
-        for part in row_slices(texts, 1 << 19):
+        for part in row_slices(texts, SLICE_BYTES):
             searched = pc.if_else(pc.match_substring_regex(texts[part], TRIGGER), texts[part], "")
             searched = searched.fill_null("").to_pylist()
             proposed = [(row, span) for row, text in enumerate(searched) if text for span in candidate_spans(text)]
