@@ -10,7 +10,7 @@ from math import nan, sqrt
 
 import pytest
 
-from barloom.plans import buckets, flows, premiums, quality, requests
+from barloom.plans import buckets, differencing, flows, premiums, quality, requests
 from barloom.sources import csv_files, feed, history
 from barloom.streaming.ticks import stream_volume_bars
 from tests.support import latest_load, minute, write_market
@@ -89,6 +89,34 @@ def test_gaps_toxicity_and_resuming(spark, tmp_path):
     assert rows(history.incremental_read(spark, folder), "vpin", "resume_epoch", "epoch") == [(7, minute(4), minute(5))]
 
 
+def test_pair_discovery_shows_loose_matches(spark, tmp_path):
+    catalog = [*PAIR, (4, "XY.P", 1), (5, "x.P", 1)]
+    folder = write_market(tmp_path, instruments=catalog, ohlcvt=bars(1, {0: 1, 1: nan, 2: 1}) + bars(4, {1: 1, 3: 1}))
+    found = premiums.pair_discovery(spark, folder)
+    of_spot = [(1, 2, True, True, 0), (1, 3, True, False, 0), (1, 4, False, True, 1)]
+    assert rows(found, *found.columns) == [*of_spot, (2, 3, False, False, 0), (3, 2, False, False, 0)]
+
+
+def test_lateness_counts_repeats_revisions_and_delays(spark, tmp_path):
+    sent = [(1, 0, 0.5), (2, 1, 2), (2, 1, 2), (3, 0, 61), (4, 1, 62.5)]
+    log = [(msg_id, "X", minute(at), *[1.0] * 5, 1, minute(seen)) for msg_id, at, seen in sent]
+    found = feed.feed_lateness(spark, write_market(tmp_path, feed_bars=log))
+    assert tuple(found.first()) == ("X", 4, 1, 2, 1, 1, 3_630)
+
+
+def test_a_longer_bin_is_aligned_only_once_it_has_ended(spark, tmp_path):
+    folder = write_market(tmp_path, ohlcvt=bars(1, {-14_400: 0, 50: 3, 55: 7, 230: 2, 235: 4}))
+    found = rows(differencing.multi_resolution_alignment(spark, folder), "epoch", "ffd_5min", "ffd_1h", "ffd_4h")
+    assert found[:2] == [(minute(50), 3, None, None), (minute(55), 6.1, 7, None)]
+    assert [row[2:] for row in found[2:]] == [(7, None), (round(4 - 7 * (0.3 + 0.105 + 0.0595), 9), 4)]
+
+
+def test_a_later_refresh_overwrites_only_what_its_lookback_fills(spark, tmp_path):
+    folder = write_market(tmp_path, instruments=PAIR, feed_bars=messages("X", dict.fromkeys(range(2_000), 1)))
+    found = rows(flows.scheduled_refresh_restart(spark, folder), "epoch", "run_no")
+    assert found == [(minute(at), 1 if at < 2_000 - 1_440 + 387 else 2) for at in range(387, 2_000)]
+
+
 def test_the_lookback_is_full_for_busy_and_thin_symbols_and_bounds_the_scan(spark, configure, tmp_path, capsys):
     configure("spark.sql.maxMetadataStringLength", "10000")
     busy = [*range(14_400), 14_000.5, 14_001.5, 14_001.25]
