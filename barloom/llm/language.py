@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.text_arrays import concatenated_ranges, row_slices, split_words
+from barloom.operators.series import join_skewed
 
 BUCKET_BITS, DIMENSIONS, LONGEST_SUBWORD = 18, 16, 4
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -171,26 +172,26 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both; ``doc_id`` only deals them into folds.
 
-    A fifth calibrates. From the others, at most ``per_language`` documents of a language and ``max_examples`` in
-    all are fitted, chosen by a hash. Without any, the model knows no language and rejects every text.
+    A fifth calibrates. From the others, about ``per_language`` documents of each language and at most
+    ``max_examples`` in all are fitted, chosen by a hash; a language of under ten documents is fitted whole. Without
+    any, the model knows no language and rejects every text.
     """
     labelled = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "lang", "text").dropna()
     calibrates = F.pmod("draw", F.lit(5)) == 0
-    # Each task passes on only its own best rows per language, so a dominant language is no hot key.
-    chosen = (
-        labelled.select("draw", "lang")
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(calibrates, "draw")))
-        .where((F.col("place") <= per_language) & (~calibrates | (F.col("place") == 1)))
-        .orderBy("place", "draw")
-        .limit(max_examples)
-    )
+    # Each language is drawn at its own rate, so no task has to rank the documents of a dominant one.
+    counts = docs.select("lang").dropna().groupBy("lang").count()
+    quota = min(per_language, max_examples / max(counts.count(), 1))
+    drawn = F.shiftrightunsigned("draw", 11) / 2**53 < quota / (0.8 * F.col("count"))
     sample = (
-        labelled.join(F.broadcast(chosen), ["draw", "lang"], "left_semi")
+        join_skewed(labelled, counts, ["lang"], salt_by="draw")
+        .where(drawn & (~calibrates | (F.col("count") < 10)))
+        .select(*labelled.columns)
         .mapInArrow(subword_bags, "draw bigint, lang string, buckets array<int>, shares array<float>")
         .where(F.size("buckets") > 0)
         .dropDuplicates(["draw", "lang"])
+        .orderBy("draw", "lang")
+        .limit(max_examples)
         .toArrow()
-        .sort_by([("draw", "ascending"), ("lang", "ascending")])
     )
     if not sample.num_rows:
         return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << BUCKET_BITS), np.float32))
