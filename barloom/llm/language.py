@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 4.0, 6.0, 8.0)
 SCORE_BINS = 200
 
+# A small sample is gone through more often, or the model would be too unsure to accept anything.
+MIN_STEPS = 2_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -96,7 +99,7 @@ def fit_softmax(
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     squared_gradients = np.full(1 << BUCKET_BITS, 1e-8, np.float32)
     layer = random.normal(0, DIMENSIONS**-0.5, (classes, DIMENSIONS)).astype(np.float32)
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
+    order = np.concatenate([random.permutation(len(bags)) for _ in range(max(epochs, MIN_STEPS // len(bags)))])
     for done, example in enumerate(order):
         buckets, shares = bags[example]
         step = rate * (1 - done / len(order))
@@ -161,7 +164,9 @@ def calibrate(model: LanguageModel, labelled: DataFrame, precision: float) -> La
         return replace(model, threshold=lowest)
     temperature = float(histogram.groupby("temperature")["loss"].sum().round(9).idxmin())
     bins = histogram[histogram["temperature"] == temperature].sort_values("bin", ascending=False)
-    precise = bins["bin"][bins["right"].cumsum() >= precision * bins["n"].cumsum()]
+    # Mistakes count only beyond what chance would explain, so one wrong label cannot raise a small fold's threshold.
+    allowed = (1 - precision) * bins["n"].cumsum()
+    precise = bins["bin"][(bins["n"] - bins["right"]).cumsum() <= allowed + 2 * np.sqrt(allowed + 1)]
     # Where wrong labels put the precision out of reach, no threshold would help and no bin is refused.
     refused = bins["bin"][bins["bin"] < precise.min()]
     return replace(model, temperature=temperature, threshold=max([lowest, *((refused + 1) / SCORE_BINS)]))
@@ -174,7 +179,7 @@ def train_language_model(
 
     A fifth calibrates. From the others, about ``per_language`` documents of each language and at most
     ``max_examples`` in all are fitted, chosen by a hash; a language of under ten documents is fitted whole. Without
-    any, the model knows no language and rejects every text.
+    any, the model calls every text ``und`` with score 0, and has no ground to reject one that has letters.
     """
     labelled = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "lang", "text").dropna()
     calibrates = F.pmod("draw", F.lit(5)) == 0
@@ -214,8 +219,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return (
         docs.withColumn("lang_pred", text_logits(model, F.col("text")))
         .withColumn("score", score)
+        .withColumn("kept", logits.isNotNull() & (F.col("score") >= model.threshold))
         .withColumn("lang_pred", F.coalesce(best, F.lit(UNDETERMINED)))
-        .withColumn("kept", (F.col("score") > 0) & (F.col("score") >= model.threshold))
     )
 
 

@@ -41,10 +41,17 @@ def test_odd_rows(spark, model):
     }
 
 
-def test_without_labels_everything_is_rejected(spark):
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
     model = language.train_language_model(documents(spark, []))
-    found = language.identify_language(documents(spark, ODD_TEXTS), model).select("lang_pred", "score", "kept")
-    assert set(map(tuple, found.collect())) == {("und", 0, False)}
+    found = language.identify_language(documents(spark, ODD_TEXTS), model).collect()
+    assert {(row.lang_pred, row.score) for row in found} == {("und", 0)}
+    assert {row.doc_id for row in found if not row.kept} == {1, 2, 3, 4}
+
+
+def test_a_handful_of_documents_is_enough_to_keep_them(spark):
+    docs = documents(spark, [(n, prose(n, 40, lang), lang) for n, lang in enumerate(["north", "north", "south"])])
+    found = language.identify_language(docs, language.train_language_model(docs)).collect()
+    assert all(row.kept and row.lang_pred == row.lang for row in found)
 
 
 def test_calibration_rejects_the_scores_at_which_the_model_errs(spark, model):
