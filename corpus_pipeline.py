@@ -18,8 +18,8 @@ from barloom.storage import ensure_checkpoint_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from their own ``lang`` labels rejects.
 
-    Texts that are null or have no letter go, and so does everything if no document has a label. A null ``lang``
-    alone is no reason to go, and repeated rows share their fate.
+    Texts that are null or have no letter go; if no document has a label, only those do. A null ``lang`` is no reason
+    to go, and repeated rows share their fate.
     """
     model = language.train_language_model(docs)
     identified = language.identify_language(docs.select("text", F.struct("*").alias("document")), model)
