@@ -21,8 +21,8 @@ WINDOW, SUBSTITUTIONS, SHORTEST_ITEM = 13, 2, 8
 # A run of letters, marks and digits, or one kana or Han character, as those scripts have no spaces.
 TOKEN = r"[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 
-# The most rows that are broadcast. They have a fixed width: about 160 bytes for a seed and 90 for a finding.
-BROADCAST_ROWS = 200_000
+# The most bare seeds that are broadcast, at 8 bytes each, and the most windows or findings, at up to 200.
+BROADCAST_SEEDS, BROADCAST_ROWS = 4_000_000, 200_000
 
 
 def token_hashes(text: Column) -> Column:
@@ -57,7 +57,7 @@ def find_overlaps(
     window: int = WINDOW,
     substitutions: int = SUBSTITUTIONS,
     shortest_item: int = SHORTEST_ITEM,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_seeds: int = BROADCAST_SEEDS,
 ) -> DataFrame:
     """One row per ``doc_id``, token ``position`` and ``item_id`` at which a window matches, with its ``substitutions``.
 
@@ -90,8 +90,9 @@ def find_overlaps(
     seeds = tokenised.withColumn("position", F.explode(F.sequence(F.lit(0), F.size(tokens)))).withColumn(
         "seed", F.explode(F.array(*(seed_at(tokens, position, mask) for mask in shapes)))
     )
-    if index_rows <= broadcast_rows:
-        index, hits = F.broadcast(index), seeds.join(F.broadcast(index.select("seed")), "seed", "left_semi")
+    if index_rows <= broadcast_seeds:
+        hits = seeds.join(F.broadcast(index.select("seed")), "seed", "left_semi")
+        index = F.broadcast(index) if index_rows <= BROADCAST_ROWS else index
     else:
         # Bare seeds are shuffled, and only the documents that they hit get their tokens back.
         found = seeds.drop("tokens").join(index, "seed", "left_semi")

@@ -127,8 +127,8 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 5, 6, 7, 8, 9, 9, None, -5])
 
 
-@pytest.mark.parametrize("window, allowed, broadcast_rows", [(13, 2, 10_000), (13, 2, 0), (9, 1, 10_000)])
-def test_overlaps_equal_brute_force(spark, window, allowed, broadcast_rows):
+@pytest.mark.parametrize("window, allowed, broadcast_seeds", [(13, 2, 10_000), (13, 2, 0), (9, 1, 10_000)])
+def test_overlaps_equal_brute_force(spark, window, allowed, broadcast_seeds):
     draw = random.Random(window)
     items = [prose(n, size).split() for n, size in enumerate([30, 13, 20, 8, 7])]
     texts = []
@@ -148,7 +148,7 @@ def test_overlaps_equal_brute_force(spark, window, allowed, broadcast_rows):
 
     docs = documents(spark, [(n, ", ".join(words).upper()) for n, words in enumerate(texts)])
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id int, text string")
-    found = decontamination.find_overlaps(docs, benchmark, window, allowed, broadcast_rows=broadcast_rows)
+    found = decontamination.find_overlaps(docs, benchmark, window, allowed, broadcast_seeds=broadcast_seeds)
     assert sorted(map(tuple, found.collect())) == sorted(expected) and not uses_python(found)
     assert {row[3] for row in expected} == set(range(allowed + 1)) and {row[2] for row in expected} == {0, 1, 2, 3}
 
