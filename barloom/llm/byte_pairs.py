@@ -12,7 +12,7 @@ import base64
 import os
 import sys
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.llm.text_arrays import row_slices
+from barloom.llm.text_arrays import joined_bytes, row_slices
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that goes with that file. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes with which white space beyond ASCII can begin.
+WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 # A table of remembered results starts afresh at this size. That bounds a worker's memory and changes no result.
-CACHE_ENTRIES = 300_000
-DECODE_CHUNK = 65_536
+TABLE_BYTES = 32 << 20
+ID_BYTES, DECODE_CHUNK = 4, 65_536
 
 # Well-formed UTF-8, from the Unicode standard: per state, the ranges of bytes that it takes and where they lead.
 UTF8_STATES = {
@@ -69,75 +71,67 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
+class LazyTable(dict):
+    """Computes each entry when it is first asked for, and starts afresh once it holds ``TABLE_BYTES``."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute, self.size = compute, 0
+
+    def __missing__(self, key: bytes | str) -> bytes | int:
+        value = self.compute(key)
+        if self.size >= TABLE_BYTES:
+            self.clear()
+            self.size = 0
+        self[key] = value
+        self.size += sys.getsizeof(key) + sys.getsizeof(value)
+        return value
+
+
 class Transducer:
-    """Reads bytes and emits each token as soon as no later byte can change it."""
+    """Reads bytes and emits each token as soon as no later byte can change it. Tokens are packed 32-bit ids."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = ranks
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
-        self.transitions: dict[bytes, tuple[tuple[int, ...], bytes]] = {}
-        self.final_outputs: dict[bytes, tuple[int, ...]] = {}
-
-    def final_output(self, state: bytes) -> tuple[int, ...]:
-        """The tokens of the pending bytes if the input ends here: the lowest rank merges first, then the leftmost."""
-        tokens = self.final_outputs.get(state)
-        if tokens is None:
-            parts = [state[place : place + 1] for place in range(len(state))]
-            while len(parts) > 1:
-                merges = [self.ranks.get(left + right, sys.maxsize) for left, right in zip(parts, parts[1:])]
-                if (lowest := min(merges)) == sys.maxsize:
-                    break
-                place = merges.index(lowest)
-                parts[place] += parts.pop(place + 1)
-            if len(self.final_outputs) >= CACHE_ENTRIES:
-                self.final_outputs.clear()
-            tokens = self.final_outputs[state] = tuple(map(self.ranks.__getitem__, parts))
-        return tokens
-
-    def determinise(self, pending: bytes) -> tuple[tuple[int, ...], bytes]:
-        """The output and the next state of a transition, which is named by its state followed by its byte.
+        self.outputs, self.transitions = LazyTable(self.merge), LazyTable(self.determinise)
+
+    def merge(self, pending: bytes) -> bytes:
+        """The tokens of bytes that end at a boundary: the lowest rank merges first, then the leftmost."""
+        parts = [pending[place : place + 1] for place in range(len(pending))]
+        while len(parts) > 1:
+            merges = [self.ranks.get(left + right, sys.maxsize) for left, right in zip(parts, parts[1:])]
+            if (lowest := min(merges)) == sys.maxsize:
+                break
+            place = merges.index(lowest)
+            parts[place] += parts.pop(place + 1)
+        return array("i", map(self.ranks.__getitem__, parts)).tobytes()
+
+    def determinise(self, pending: bytes) -> int:
+        """For a state followed by a byte, how many of those bytes are emitted. The others are the next state.
 
         The last boundary so far is at the end, or wherever the rest could grow into a longer token. A
         non-deterministic machine would guess the place. This one emits what all the guesses agree on.
         """
-        guesses = [self.final_output(pending[:cut]) for cut in range(len(pending)) if pending[cut:] in self.unfinished]
-        certain = self.final_output(pending)
-        for guess in guesses:
-            while guess[: len(certain)] != certain:
-                certain = certain[:-1]
-        if len(self.transitions) >= CACHE_ENTRIES:
-            self.transitions.clear()
-        self.transitions[pending] = certain, pending[sum(map(self.lengths.__getitem__, certain)) :]
-        return self.transitions[pending]
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of one match of the split pattern, in time linear in its length. A whole token stands as it is."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        tokens, state, known = [], b"", self.transitions.get
-        for place in range(len(piece)):
-            pending = state + piece[place : place + 1]
-            emitted, state = known(pending) or self.determinise(pending)
-            tokens += emitted
-        tokens += self.final_output(state)
-        return tokens
-
-
-class EncodedPieces(dict):
-    """The packed token ids of recent pieces, so that a common word runs through the transducer only once."""
+        certain = self.outputs[pending]
+        for cut in range(len(pending)):
+            while pending[cut:] in self.unfinished and not self.outputs[pending[:cut]].startswith(certain):
+                certain = certain[:-ID_BYTES]
+        return sum(map(self.lengths.__getitem__, array("i", certain)))
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self.transducer = Transducer(ranks)
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self.transducer.encode(piece.encode())).tobytes()
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        if len(piece) <= 32:
-            self[piece] = packed
-        return packed
+    def encode(self, piece: str) -> bytes:
+        """The tokens of one match of the split pattern, in time linear in its length. A whole token stands as it is."""
+        data = piece.encode()
+        if data in self.ranks:
+            return self.ranks[data].to_bytes(ID_BYTES, sys.byteorder)
+        tokens, state, transitions, outputs = [], b"", self.transitions, self.outputs
+        for place in range(len(data)):
+            state += data[place : place + 1]
+            if emitted := transitions[state]:
+                tokens.append(outputs[state[:emitted]])
+                state = state[emitted:]
+        return b"".join(tokens) + outputs[state]
 
 
 class StreamDecoder:
@@ -150,12 +144,13 @@ class StreamDecoder:
         tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
         for token, rank in ranks.items():
             tokens[rank] = token
-        self.tokens = np.array(tokens, object)
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.held = b""
 
     def feed(self, ids: Sequence[int]) -> str:
         """The characters that these tokens complete."""
-        data = self.held + b"".join(self.tokens[np.asarray(ids, np.int64).clip(-1, len(self.tokens) - 1)].tolist())
+        known = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self.tokens) - 1)
+        data = self.held + joined_bytes(self.tokens.take(known))[0].tobytes()
         # An open character has at most three bytes, and its first byte restarts the machine whatever came before.
         state, complete = "ready", len(data)
         for place in range(max(len(data) - 3, 0), len(data)):
@@ -182,29 +177,53 @@ class StreamDecoder:
         return pa.array(texts, pa.string())
 
 
-def encode_texts(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, decode: bool = False
-) -> DataFrame:
+def encoded_words(ranks: Mapping[bytes, int]) -> LazyTable:
+    """The packed ids of any text, remembered, so that a common word runs through the transducer only once."""
+    encode, split = Transducer(ranks).encode, regex.compile(SPLIT_PATTERN).findall
+    return LazyTable(lambda word: b"".join(map(encode, split(word))))
+
+
+def encode_batch(texts: pa.Array, known: LazyTable) -> pa.Array:
+    """The token ids of each text, given ``encoded_words``.
+
+    Two bytes often show that a match of the split pattern begins: at a space before a character that is no white
+    space, and where ASCII letters or digits give way to other ASCII. Texts are cut into words there, and only the
+    distinct words are looked at one by one.
+    """
+    data, offsets = joined_bytes(texts.fill_null(""))
+    alphanumeric = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+    visible = (data > ord(" ")) & ~np.logical_or.reduce([data == lead for lead in WIDE_SPACE_LEADS])
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+    cuts[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
+    # What follows a text's last byte belongs to the next text, and says nothing about it.
+    cuts[offsets - 1] = False
+    cuts[offsets] = True
+
+    bounds = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    words = words.dictionary_encode()
+    packed = pa.array(list(map(known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
+    ids, ends = joined_bytes(packed.take(words.indices))
+    return pa.ListArray.from_arrays(ends[np.searchsorted(bounds, offsets)] // ID_BYTES, ids.view(np.int32))
+
+
+def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], decode: bool = False) -> DataFrame:
     """Add or replace ``token_ids``, the tokens of each whole ``text``, without special tokens. Nothing is shuffled.
 
     ``decode`` also adds what ``decode_tokens`` would, without a second Python worker. Every row stays, whatever its
     other columns hold. A null or empty text has no tokens.
     """
-    # A worker keeps a broadcast between tasks, and with it the transitions that it has worked out so far.
+    # A worker keeps a broadcast between tasks, and with it the transitions and words that it has worked out so far.
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "pieces" not in shared.value:
-            shared.value["pieces"] = EncodedPieces(shared.value["ranks"])
-        encode_piece, split = shared.value["pieces"].__getitem__, regex.compile(pattern).findall
+        if "words" not in shared.value:
+            shared.value["words"] = encoded_words(shared.value["ranks"])
         decoder = StreamDecoder(shared.value["ranks"])
         for batch in batches:
             for rows in row_slices(batch["text"]):
-                ids, offsets = array("i"), [0]
-                for text in batch["text"][rows].to_pylist():
-                    ids.frombytes(b"".join(map(encode_piece, split(text or "", concurrent=False))))
-                    offsets.append(len(ids))
-                lists = pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+                lists = encode_batch(batch["text"][rows], shared.value["words"])
                 encoded = batch[rows].append_column("token_ids", lists)
                 yield encoded.append_column("decoded", decoder.decode_lists(lists)) if decode else encoded
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+from array import array
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -36,14 +38,24 @@ def test_the_transducer_follows_any_order_of_merges(seed):
     transducer, expected = Transducer(ranks), library_encoder(ranks, ".+")
     for size in range(1, 80):
         piece = "".join(draw.choices("abc", k=size))
-        assert transducer.encode(piece.encode()) == expected(piece)
+        assert array("i", transducer.encode(piece)).tolist() == expected(piece)
+
+
+def test_cutting_texts_into_words_changes_no_token(ranks):
+    draw = random.Random(2)
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace()]
+    pieces = [*" " * 8, "\n", "'", "s", "ll", "the", "Z", "7", ".", "[", "`", "@", "é", "…", "\x7f"]
+    texts = ["".join(draw.choices([*pieces, draw.choice(spaces)], k=draw.randrange(9))) for _ in range(20_000)]
+    found = byte_pairs.encode_batch(pa.array(texts), byte_pairs.encoded_words(ranks))
+    assert found.to_pylist() == list(map(library_encoder(ranks), texts))
+    assert byte_pairs.encode_batch(pa.array([None, ""]), byte_pairs.encoded_words(ranks)).to_pylist() == [[], []]
 
 
 def test_lookahead_and_memory_stay_bounded(ranks, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "CACHE_ENTRIES", 500)
+    monkeypatch.setattr(byte_pairs, "TABLE_BYTES", 30_000)
     transducer, expected = Transducer(ranks), library_encoder(ranks)
     for piece in ("".join(random.Random(0).choices("etaoin", k=5_000)), "a" * 20_000, "." * 20_000):
-        assert transducer.encode(piece.encode()) == expected(piece)
+        assert array("i", transducer.encode(piece)).tolist() == expected(piece)
         assert len(transducer.transitions) <= 500 and max(map(len, transducer.transitions)) <= 64
 
 
