@@ -11,7 +11,7 @@ neighbouring windows, here called *segments*. Hashes only route; every match is
 3. The runs of all shards meet by anchor and are merged by binary search, which shows the repeats across shards.
 4. The repeated windows are cut out of their documents.
 
-Texts are shuffled once, for steps 2 and 4 together. A frequent anchor is spread over a *fanout* of buckets.
+Texts are shuffled once, for steps 2 and 4 together. A frequent anchor's windows are routed by their own hashes.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ from barloom.llm.text_arrays import concatenated_ranges, joined_bytes, row_slice
 from barloom.storage import ensure_checkpoint_dir
 
 MIN_BYTES = 100
-WINDOWS_PER_BUCKET = 8_192
+
+# How many windows of one anchor are merged together, and how many are sent towards one shard.
+WINDOWS_PER_BUCKET, WINDOWS_PER_SALT = 65_536, 8_192
 
 # The bytes that are hashed, sorted and merged at a time. Three ranks of a shard must fit in one 64-bit sort key.
 HASH_CHUNK, SHARD_BYTES, MERGE_BYTES, RANK_BITS = 1 << 16, 1 << 19, 1 << 18, 21
@@ -39,15 +41,16 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A document is named by its id and, should ids repeat, by a hash of its text.
 PLACE = ["id", "version", "start"]
-ANCHORS = "id bigint, anchor bigint, windows bigint, recurs boolean"
+ANCHORS = "anchor bigint, id bigint, windows bigint, recurs boolean"
 STRETCHES = (
     "id bigint, version bigint, start bigint, data binary, "
-    "segments array<struct<anchor: bigint, total: bigint, windows: bigint>>"
+    "anchors array<bigint>, totals array<bigint>, windows array<bigint>"
 )
 
 # A row is either a repeated span of ``length`` bytes, or a sorted run: the ``offsets`` of windows in its ``data``.
+# Runs are merged by ``bucket``, over so many ``salts`` that both levels of the merge have about the same work.
 FINDINGS = pa.schema(
-    [(name, pa.int64()) for name in (*PLACE, "length", "bucket", "fanout")]
+    [(name, pa.int64()) for name in (*PLACE, "length", "bucket", "salts")]
     + [("data", pa.binary()), ("offsets", pa.list_(pa.int8()))]
 )
 RUN_WINDOWS = 128
@@ -112,7 +115,8 @@ def find_segments(texts: pa.Array, min_bytes: int) -> Iterator[Segments]:
         recurs = np.zeros(len(bounds) - 1, bool)
         recurs[np.searchsorted(bounds, np.flatnonzero(hashes[: len(lowest) - 1] == lowest[1:]), "right") - 1] = True
 
-        starts, anchors = begin + bounds[:-1], (lowest[bounds[:-1]] >> 12).view(np.int64)
+        # Six bytes tell enough anchors apart, and the top bits of a minimum are mostly zero.
+        starts, anchors = begin + bounds[:-1], (lowest[bounds[:-1]] >> 10 << 16).view(np.int64)
         rows = np.searchsorted(offsets, starts, "right") - 1
         inside = starts + min_bytes <= offsets[rows + 1]
         yield Segments(*(each[inside] for each in (rows, starts - offsets[rows], np.diff(bounds), anchors, recurs)))
@@ -122,8 +126,8 @@ def list_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[
     """One row per segment of each document."""
     for batch in batches:
         for found in find_segments(batch["data"], min_bytes):
-            columns = [batch["id"].take(found.row), found.anchor, found.windows, found.recurs]
-            yield pa.record_batch(columns, ["id", "anchor", "windows", "recurs"])
+            columns = [found.anchor, batch["id"].take(found.row), found.windows, found.recurs]
+            yield pa.record_batch(columns, ["anchor", "id", "windows", "recurs"])
 
 
 def cut_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -138,14 +142,14 @@ def cut_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
             rows, starts, windows, anchors, _ = (each[wanted] for each in found)
             firsts, _ = group_bounds(rows, starts + windows - np.cumsum(windows))
             lengths = np.add.reduceat(windows, firsts) + min_bytes - 1
-            segments = pa.record_batch({"anchor": anchors, "total": totals[slots[wanted]], "windows": windows})
+            segments = {"anchors": anchors, "totals": totals[slots[wanted]], "windows": windows}
             yield pa.record_batch(
                 {
                     "id": batch["id"].take(rows[firsts]),
                     "version": batch["version"].take(rows[firsts]),
                     "start": starts[firsts],
                     "data": excerpts(data, offsets[rows[firsts]] + starts[firsts], lengths),
-                    "segments": pa.ListArray.from_arrays(np.append(firsts, len(rows)), segments.to_struct_array()),
+                    **{name: pa.ListArray.from_arrays([*firsts, len(rows)], each) for name, each in segments.items()},
                 }
             )
 
@@ -217,8 +221,8 @@ def search_shard(shard: pa.RecordBatch, min_bytes: int, bucket_windows: int) ->
     order = suffix_array(data, min_bytes)
     classes = np.cumsum(common_prefixes(data, order, min_bytes) < min_bytes)
 
-    anchors, totals, windows = (field.to_numpy() for field in shard["segments"].flatten().flatten())
-    owners = pc.list_parent_indices(shard["segments"]).to_numpy()
+    anchors, totals, windows = (shard[name].flatten().to_numpy() for name in ("anchors", "totals", "windows"))
+    owners = pc.list_parent_indices(shard["anchors"]).to_numpy()
     segment_starts = np.cumsum(windows) - windows + owners * (min_bytes - 1)
     segment_at = np.full(len(data), -1, np.int32)
     segment_at[concatenated_ranges(segment_starts, windows)] = np.repeat(np.arange(len(windows)), windows)
@@ -233,15 +237,17 @@ def search_shard(shard: pa.RecordBatch, min_bytes: int, bucket_windows: int) ->
     yield repeated_spans(shard, rows[later], (positions - offsets[rows])[later], min_bytes)
 
     # An anchor whose windows are all in this shard is settled.
-    numbers, fanouts = np.unique(anchors, return_inverse=True)[1], -(-totals // bucket_windows)
+    numbers = np.unique(anchors, return_inverse=True)[1]
     unsettled = ~later & (np.bincount(numbers, windows)[numbers] < totals)[segments]
     earliest = np.flatnonzero(unsettled)[group_bounds(classes[unsettled])[0]]
     positions, segments = positions[earliest], segments[earliest]
-    spread = np.flatnonzero(fanouts[segments] > 1)
+
+    # A window's bucket is its anchor, or a hash of all its bytes if the anchor has too many windows for one bucket.
+    spread = np.flatnonzero(totals[segments] > bucket_windows)
     words, hashes, buckets = eight_bytes(data), np.zeros(len(spread), np.uint64), anchors[segments]
-    for offset in range(0, min_bytes - 7, 8):
+    for offset in (*range(0, min_bytes - 8, 8), min_bytes - 8):
         hashes = (hashes ^ (hashes >> 32) ^ words[offset:][positions[spread]]) * HASH_MULTIPLIER
-    buckets[spread] += (hashes >> 32).view(np.int64) % fanouts[segments[spread]]
+    buckets[spread] = hashes.view(np.int64)
 
     # The sort is stable, so the windows of a run keep their order in the suffix array.
     pieces = positions - (positions - segment_starts[segments]) % RUN_WINDOWS
@@ -257,7 +263,7 @@ def search_shard(shard: pa.RecordBatch, min_bytes: int, bucket_windows: int) ->
         "start": shard["start"].to_numpy()[rows] + low - offsets[rows],
         "length": pa.nulls(len(rows), pa.int64()),
         "bucket": buckets[heads],
-        "fanout": fanouts[segments[heads]],
+        "salts": np.ceil(np.sqrt(totals[segments[heads]] / (16 * bucket_windows))).astype(np.int64),
         "data": excerpts(data, low, high - low + min_bytes),
         "offsets": pa.ListArray.from_arrays(np.append(firsts, len(within)), within),
     }
@@ -309,8 +315,8 @@ def merge_runs(runs: pa.RecordBatch, min_bytes: int) -> tuple[pa.RecordBatch, pa
 def merge_buckets(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Merge a task's runs, which come in bucket order, a block at a time. Spans found earlier pass through.
 
-    What is left of a block's last bucket is carried into the next block. What is left of a frequent anchor's bucket
-    is passed on, as other tasks may hold more of it.
+    What is left of a block's last bucket is carried into the next block. What is left of a salted bucket is
+    passed on, as other tasks may hold more of it.
     """
     carried = []
     for batch in batches:
@@ -321,9 +327,9 @@ def merge_buckets(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
             unfinished = survivors["bucket"].to_numpy() == survivors["bucket"][-1].as_py()
             carried = [survivors.filter(unfinished)]
             yield spans
-            yield survivors.filter(~unfinished & (survivors["fanout"].to_numpy() > 1))
+            yield survivors.filter(~unfinished & (survivors["salts"].to_numpy() > 1))
     for survivors in carried:
-        yield survivors.filter(survivors["fanout"].to_numpy() > 1)
+        yield survivors.filter(survivors["salts"].to_numpy() > 1)
 
 
 def cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -373,7 +379,7 @@ def remove_repeats(
     anchors = texts.mapInArrow(partial(list_anchors, min_bytes=min_bytes), ANCHORS)
     shared = (
         anchors.groupBy("anchor")
-        .agg(F.sum(1 + F.col("recurs").cast("int")).alias("places"), F.sum("windows").alias("total"))
+        .agg(F.sum("windows").alias("total"), F.sum(1 + F.col("recurs").cast("int")).alias("places"))
         .where(F.col("places") > 1)
         .drop("places")
     )
@@ -390,21 +396,22 @@ def remove_repeats(
             for rows in row_slices(batch["data"], shard_bytes):
                 yield from search_shard(batch[rows], min_bytes, bucket_windows)
 
-    # Copies of a stretch have the same smallest anchor, so most of them meet in a shard and go no further. The full
-    # sort order makes a retried task cut the same shards.
-    home = F.array_min("segments")
+    # Copies of a stretch have the same smallest anchor, so most of them meet in a shard and go no further. The sorts
+    # make a retried task cut the same stretches and shards.
+    home = F.array_min(F.arrays_zip("anchors", "totals"))
     findings = (
         texts.join(shared_by_doc, "id")
+        .sortWithinPartitions("id")
         .withColumn("version", F.xxhash64("data"))
         .mapInArrow(partial(cut_stretches, min_bytes=min_bytes), STRETCHES)
-        .withColumn("home", home["anchor"])
-        .repartition("home", F.pmod(F.hash(*PLACE), F.ceil(home["total"] / bucket_windows)))
+        .withColumn("home", home["anchors"])
+        .repartition("home", F.pmod(F.hash(*PLACE), F.ceil(home["totals"] / WINDOWS_PER_SALT)))
         .sortWithinPartitions("home", *PLACE)
         .mapInArrow(search_shards, from_arrow_schema(FINDINGS))
     )
 
     # A window that very many shards have is merged in two levels: under a salt first, and then once more.
-    for salt in (F.pmod(F.hash(*PLACE), F.ceil(F.sqrt("fanout"))), F.lit(0)):
+    for salt in (F.pmod(F.hash(*PLACE), F.col("salts")), F.lit(0)):
         findings = (
             findings.repartition(F.coalesce("bucket", F.xxhash64(*PLACE)), salt)
             .sortWithinPartitions("bucket", *PLACE)

@@ -52,7 +52,7 @@ def test_suffix_array_and_common_prefixes(depth):
         assert repeats.common_prefixes(data, order, depth).tolist() == expected
 
 
-@pytest.mark.parametrize("length, shard_bytes, per_bucket", [(100, 1 << 19, 8_192), (100, 1, 70), (20, 5_000, 100)])
+@pytest.mark.parametrize("length, shard_bytes, per_bucket", [(100, 1 << 19, 65_536), (100, 1, 40), (20, 300, 500)])
 def test_repeats_equal_brute_force_however_the_work_is_cut(spark, configure, length, shard_bytes, per_bucket):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     draw, passage = random.Random(length), prose(1, 60)
