@@ -125,8 +125,9 @@ def _newest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def _list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last parts of the paths that match, fetched from the JVM in one call however many there are."""
-    apache = spark._jvm.org.apache
-    path = apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found)) if found else "{}"
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    if not (found := path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return sorted(re.findall(r"/([^/,]+)[,}]", listed))
