@@ -32,8 +32,8 @@ from barloom.storage import ensure_checkpoint_dir
 
 MIN_BYTES = 100
 
-# How many windows of one anchor are merged together, and how many are sent towards one shard.
-WINDOWS_PER_BUCKET, WINDOWS_PER_SALT = 65_536, 8_192
+# How many windows of one anchor are merged together, and about how many of its stretches are sent to one task.
+WINDOWS_PER_BUCKET, STRETCHES_PER_SALT = 65_536, 256
 
 # The bytes that are hashed, sorted and merged at a time. Three ranks of a shard must fit in one 64-bit sort key.
 HASH_CHUNK, SHARD_BYTES, MERGE_BYTES, RANK_BITS = 1 << 16, 1 << 19, 1 << 18, 21
@@ -398,14 +398,15 @@ def remove_repeats(
 
     # Copies of a stretch have the same smallest anchor, so most of them meet in a shard and go no further. The sorts
     # make a retried task cut the same stretches and shards.
-    home = F.array_min(F.arrays_zip("anchors", "totals"))
+    home = F.array_min(F.arrays_zip("anchors", "totals", "windows"))
+    home_salts = F.ceil(home["totals"] / home["windows"] / STRETCHES_PER_SALT)
     findings = (
         texts.join(shared_by_doc, "id")
         .sortWithinPartitions("id")
         .withColumn("version", F.xxhash64("data"))
         .mapInArrow(partial(cut_stretches, min_bytes=min_bytes), STRETCHES)
         .withColumn("home", home["anchors"])
-        .repartition("home", F.pmod(F.hash(*PLACE), F.ceil(home["totals"] / WINDOWS_PER_SALT)))
+        .repartition("home", F.pmod(F.hash(*PLACE), home_salts))
         .sortWithinPartitions("home", *PLACE)
         .mapInArrow(search_shards, from_arrow_schema(FINDINGS))
     )
