@@ -84,10 +84,15 @@ def current_rows(
     in_months = F.col("month").isNull() | months
     rows = reader.parquet(loads[0]).where(in_months)
     if len(loads) > 1:
-        # The first load is most of the table, so it is not ranked. While changes are few it is not shuffled either.
+        # The first load is most of the table, so it is not ranked, and its months without a change are only scanned.
         changes = reader.parquet(*loads[1:]).where(in_months)
-        newest = _newest_per_key(changes, key) if len(loads) > 2 else changes
-        rows = newest.select(*names, "deleted").union(rows.join(changes, key, "left_anti").select(*names, "deleted"))
+        final = _newest_per_key(changes, key) if len(loads) > 2 else changes
+        changed = {name for load in loads[1:] for name in _list_names(spark, f"{load}/[^_.]*")}
+        quiet = [name.partition("=")[2] for name in _list_names(spark, f"{loads[0]}/month=*") if name not in changed]
+        if quiet and all(name.startswith("month=") for name in changed):
+            is_quiet = F.col("month").cast("string").isin(quiet).eqNullSafe(True)
+            final, rows = final.unionByName(rows.where(is_quiet)), rows.where(~is_quiet)
+        rows = final.unionByName(rows.join(changes, key, "left_anti"))
     return rows.where(~F.col("deleted").eqNullSafe(True)).select(*names)
 
 

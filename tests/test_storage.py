@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 from types import SimpleNamespace
 
 import duckdb
@@ -93,6 +94,34 @@ def test_many_changed_keys_are_handled_like_few(write, read, configure, broadcas
     assert content(read()) == {1: "a", 2: "c", 5: "d"}
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows the exchanges of an executed plan have written."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_only_the_months_with_a_change_are_shuffled(spark, table, read, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    stored, changes = dict.fromkeys(range(120), "old"), {3: "new", 4: "gone", 125: "new"}
+    month = F.add_months(F.lit(date(2023, 1, 1)), F.floor(F.col("id") / 10).cast("int"))
+    for labels in (stored, changes):
+        rows = spark.createDataFrame(list(labels.items()), LABELS)
+        rows = rows.withColumns({"deleted": F.col("label") == "gone", "month": month})
+        rows.write.partitionBy("month").parquet(load_folder(spark, table))
+    merged, expected = read(), {key: label for key, label in (stored | changes).items() if label != "gone"}
+    assert content(merged) == expected
+    assert shuffled_rows(merged._jdf.queryExecution().executedPlan()) == 10 + len(changes)
+
+
+def test_a_load_without_months_may_change_any_month(spark, table, write, read):
+    rows = spark.createDataFrame([(1, "a", date(2023, 1, 1)), (2, "b", date(2023, 2, 1))], f"{LABELS}, month date")
+    rows.write.partitionBy("month").parquet(load_folder(spark, table))
+    write({2: "c"})
+    assert content(read()) == {1: "a", 2: "c"}
+
+
 def test_a_reader_keeps_the_table_as_it_was(spark, table, write, read):
     write({1: "a", 2: "b"})
     before = read()
