@@ -2,7 +2,7 @@
 
 Each record is written as a gzip member of its own, so damage stays local. The reader checks every member and record.
 After a failed check it searches for the next member or version line that passes, goes on from there, and reports the
-bytes in between as a quarantined gap.
+bytes in between as a quarantined gap. Of an archive that was packed as one member, it keeps what precedes the damage.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 MEMBER_OR_VERSION_LINE = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 HEADER_LINE = re.compile(rb"([A-Za-z0-9_.-]+):([^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+)\r\n")
 REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 INFLATE_STEP = 1 << 14
 
 # A row is a record, or else a gap with its ``problem``. ``start`` and ``end`` are byte offsets in the archive.
@@ -131,14 +132,25 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
             raise OSError(f"could not rename {written}")
 
 
+class DamagedMember(ValueError):
+    """A gzip member that is cut off or corrupt, with as much of its ``content`` as could be unpacked."""
+
+    def __init__(self, problem: str, content: bytes):
+        super().__init__(problem)
+        self.content = content
+
+
 def inflate_member(data: bytes, start: int) -> tuple[bytes, int]:
     """The content and the end of the gzip member at ``start``. Raises if it is cut off or fails its checksum."""
     inflater, parts, end = zlib.decompressobj(wbits=31), [], start
     while not inflater.eof:
         step = data[end : end + INFLATE_STEP]
         if not step:
-            raise ValueError("member is cut off")
-        parts.append(inflater.decompress(step))
+            raise DamagedMember("member is cut off", b"".join(parts))
+        try:
+            parts.append(inflater.decompress(step))
+        except zlib.error as error:
+            raise DamagedMember("corrupt member", b"".join(parts)) from error
         end += len(step)
     return b"".join(parts), end - len(inflater.unused_data)
 
@@ -164,7 +176,7 @@ def parse_record(data: bytes, start: int) -> dict:
         raise ValueError("block does not end at its length")
     block = data[place + 2 : block_end]
     algorithm, _, stated = headers.get("warc-block-digest", "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm in DIGEST_ALGORITHMS:
         digest = hashlib.new(algorithm, block).digest()
         if stated.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
             raise ValueError("block digest differs")
@@ -176,12 +188,21 @@ def parse_record(data: bytes, start: int) -> dict:
     return record
 
 
+def proven_records(content: bytes) -> Iterator[dict]:
+    """The records of a damaged member that need no checksum: their block has its digest, and another record follows."""
+    for entry in salvage(content, in_member=True):
+        algorithm = entry.get("headers", {}).get("warc-block-digest", "").lower().partition(":")[0]
+        if algorithm in DIGEST_ALGORITHMS and VERSION_LINE.match(content, entry["end"]):
+            yield entry
+
+
 def salvage(data: bytes, in_member: bool = False) -> Iterator[dict]:
     """The sound records of an archive and the gaps between them, in order. A gap names its first failed check.
 
     Whatever lies in a sound gzip member gets the member's offsets; a gap there gives its inner ones in its problem.
+    A damaged member is quarantined whole, and its ``proven_records`` come just before that gap.
     """
-    place, gap = 0, None
+    place, gap, rescued = 0, None, set()
     while place < len(data):
         try:
             if not in_member and data.startswith(GZIP_MAGIC, place):
@@ -190,10 +211,17 @@ def salvage(data: bytes, in_member: bool = False) -> Iterator[dict]:
             else:
                 entries = [parse_record(data, place)]
                 end = entries[0]["end"]
-        except (ValueError, zlib.error) as error:
-            gap = gap or {"start": place, "problem": "corrupt member" if isinstance(error, zlib.error) else str(error)}
+                # A member may store its content uncompressed, and the search then meets its records once more.
+                if entries[0]["headers"]["warc-record-id"] in rescued:
+                    raise ValueError("record was already recovered")
+        except ValueError as error:
             restart = (VERSION_LINE if in_member else MEMBER_OR_VERSION_LINE).search(data, place + 1)
-            place = restart.start() if restart else len(data)
+            end = restart.start() if restart else len(data)
+            if isinstance(error, DamagedMember):
+                for entry in proven_records(error.content):
+                    rescued.add(entry["headers"]["warc-record-id"])
+                    yield entry | {"start": place, "end": end}
+            place, gap = end, gap or {"start": place, "problem": str(error)}
             continue
         if gap:
             yield gap | {"end": place}

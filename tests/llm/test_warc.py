@@ -73,6 +73,26 @@ def test_records_and_gaps_cover_a_randomly_damaged_archive(records):
         assert [0, *ends] == [*starts, sum(map(len, members))]
 
 
+def test_records_that_a_damaged_member_stores_uncompressed_come_once(records):
+    solid = gzip.compress(b"".join(records), compresslevel=0)
+    assert page_ids(warc.salvage(solid[: solid.index(records[3]) + 50])) == [0, 1, 2, None]
+
+
+def test_an_archive_of_one_member_keeps_the_records_before_its_cut(records):
+    solid, recovered = gzip.compress(b"".join(records)), set()
+    for kept in range(1, len(solid)):
+        *found, gap = warc.salvage(solid[:kept])
+        assert [entry["payload"].decode() for entry in found] == [prose(n) for n in range(len(found))]
+        assert "problem" in gap and (gap["start"], gap["end"]) == (0, kept)
+        recovered.add(len(found))
+    assert recovered == {0, 1, 2, 3, 4}
+
+
+def test_a_damaged_member_gives_no_record_without_a_digest(records):
+    unproven = [record.replace(b"WARC-Block-Digest", b"Comment") for record in records]
+    assert page_ids(warc.salvage(gzip.compress(b"".join(unproven))[:-3])) == [None]
+
+
 def test_the_reader_logs_gaps_and_recovers_later_records(spark, tmp_path, records):
     altered = records[1][:-10] + b"?" + records[1][-9:]
     (tmp_path / "plain.warc").write_bytes(b"junk" + records[0] + altered + records[2])
