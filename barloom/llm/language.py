@@ -32,13 +32,14 @@ MIN_STEPS = 2_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``bucket_logits`` is the softmax layer times the embeddings, one row per language.
+    """``embeddings`` has a column per bucket, and the softmax ``layer`` a row per language.
 
-    Both steps are linear, so averaging its columns gives the same logits as averaging the embeddings first.
+    The embeddings have at most ``DIMENSIONS`` rows, so they take at most 16 MiB however many languages there are.
     """
 
     languages: tuple[str, ...]
-    bucket_logits: np.ndarray
+    layer: np.ndarray
+    embeddings: np.ndarray
     temperature: float = 1.0
     threshold: float = 0.0
 
@@ -89,8 +90,8 @@ def subword_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_softmax(
     bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int, rate: float = 0.5
-) -> np.ndarray:
-    """Minimise the cross-entropy by stochastic gradient descent, a text at a time, and return the bucket logits.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the cross-entropy by stochastic gradient descent, a text at a time. Returns the layer and embeddings.
 
     Embeddings start at zero, so n-grams that were never seen are no evidence for any language. Each has its own
     AdaGrad step size, which lets rare but telling n-grams learn as fast as common ones.
@@ -112,25 +113,28 @@ def fit_softmax(
         layer -= step * np.outer(errors, mean) / (1 + mean @ mean)
         squared_gradients[buckets] += shares**2 * (gradient @ gradient)
         embeddings[buckets] = used - np.outer(step * shares / np.sqrt(squared_gradients[buckets]), gradient)
-    return layer @ embeddings.T
+    # The layer sees no more directions than there are languages, so the others are dropped and no logit changes.
+    layer, directions = np.linalg.qr(layer)
+    return layer, directions @ embeddings.T
 
 
 def text_logits(model: LanguageModel, text: Column) -> Column:
     """An array with each language's logit for the whole text; null if the text has no letter."""
-    tables = model.bucket_logits
+    layer, embeddings = model.layer, model.embeddings
 
     def average(texts: pa.Array) -> pa.Array:
-        logits = np.zeros((len(texts), len(tables)))
+        means = np.zeros((len(texts), len(embeddings)))
         for part in row_slices(texts):
             vocabulary, ids, rows = split_words(texts[part])
             buckets, owners = (column.astype(np.intp) for column in hash_subwords(vocabulary))
             size = part.stop - part.start
             counts = np.bincount(rows, np.bincount(owners, minlength=len(vocabulary))[ids], size)
-            for language, table in enumerate(tables):
-                word_sums = np.bincount(owners, table[buckets], len(vocabulary))
-                logits[part, language] = np.bincount(rows, word_sums[ids], size) / np.maximum(counts, 1)
+            for dimension, values in enumerate(embeddings):
+                word_sums = np.bincount(owners, values[buckets], len(vocabulary))
+                means[part, dimension] = np.bincount(rows, word_sums[ids], size) / np.maximum(counts, 1)
+        logits = np.einsum("td,ld->tl", means, layer)
         no_letter = pc.invert(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(tables)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(layer)
         return pa.ListArray.from_arrays(offsets, logits.ravel(), mask=no_letter)
 
     return F.arrow_udf(average, "array<double>")(text)
@@ -199,10 +203,10 @@ def train_language_model(
         .toArrow()
     )
     if not sample.num_rows:
-        return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << BUCKET_BITS), np.float32))
+        return LanguageModel((UNDETERMINED,), np.ones((1, 1)), np.zeros((1, 1 << BUCKET_BITS), np.float32))
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     bags = list(zip(sample["buckets"].to_numpy(), sample["shares"].to_numpy()))
-    model = LanguageModel(tuple(languages), fit_softmax(bags, labels, len(languages), epochs))
+    model = LanguageModel(tuple(languages), *fit_softmax(bags, labels, len(languages), epochs))
     return calibrate(model, labelled.where(calibrates), precision)
 
 

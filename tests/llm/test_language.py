@@ -54,6 +54,18 @@ def test_a_handful_of_documents_is_enough_to_keep_them(spark):
     assert all(row.kept and row.lang_pred == row.lang for row in found)
 
 
+def test_many_languages_share_embeddings_of_fixed_size(spark):
+    def spelt(text, number):
+        """A made-up language: the northern one with its letters moved to a range of Han characters."""
+        return "".join(char if char == " " else chr(0x4E00 + 256 * number + ord(char)) for char in text)
+
+    texts = [(n, spelt(prose(n, 20), n % 40), f"made-up-{n % 40}") for n in range(440)]
+    model = language.train_language_model(documents(spark, texts[:360]))
+    found = language.identify_language(documents(spark, texts[360:]), model).collect()
+    assert len(model.languages) == 40 and model.embeddings.nbytes <= 16 << 20
+    assert all(row.kept and row.lang_pred == row.lang for row in found)
+
+
 def test_calibration_rejects_the_scores_at_which_the_model_errs(spark, model):
     # Mostly northern texts that are labelled southern: the model is wrong on them, and less sure than on pure ones.
     mixed = [(n, prose(n, 240) + " " + prose(n, 160, "south"), "south") for n in range(20)]
