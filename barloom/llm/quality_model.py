@@ -27,8 +27,9 @@ SHAPE_MARKS = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "9
 # Shares of a text are small beside counts of its words, and this puts both on one scale for the penalty.
 SHARE_SCALE = 8.0
 
-# The grade of a document that is well written and not toxic. Each of the two faults costs one grade.
-CLEAN_GRADE = 2
+# A toxic document ranks lowest, however well it is written. In a middle grade, much abuse would push its score too
+# low, and the fit would answer by weighing each abusive word too lightly to catch a text that has few.
+TOXIC_GRADE, POOR_GRADE, CLEAN_GRADE = 0, 1, 2
 
 
 @dataclass(frozen=True)
@@ -184,6 +185,8 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-    ratings = labels.where(~held_out).select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    by_quality = F.when(F.col("quality") == 0, POOR_GRADE).when(F.col("quality") == 1, CLEAN_GRADE)
+    grade = F.when(F.col("toxic") == 1, TOXIC_GRADE).when(F.col("toxic") == 0, by_quality)
+    ratings = labels.where(~held_out).select("doc_id", grade.alias("grade"))
     graded = grade_documents(docs, train_quality_model(docs, ratings), CLEAN_GRADE)
     return graded.select("doc_id", "kept", "expected_grade", "tail_probability", "score", held_out.alias("held_out"))

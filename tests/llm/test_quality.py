@@ -107,4 +107,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rated = quality_model.document_grades(spark, folder).join(labels, "doc_id").toPandas()
     kept = rated[rated["held_out"]].groupby(["quality", "toxic"])["kept"].mean()
-    assert kept[1, 0] > 0.98 and kept[0, 0] < 0.05 and kept[1, 1] < 0.15
+    assert kept[1, 0] > 0.98 and kept[0, 0] < 0.05 and kept[1, 1] < 0.03
