@@ -210,9 +210,15 @@ def synthetic_annotations(spark: SparkSession, count: int = 6_000) -> DataFrame:
 
         kind = draw.choice(KINDS) if number % 2 else None
         ambiguous = kind is None and draw.random() < 0.2
+        announced = ambiguous or draw.random() < 0.6
         value = fill(draw.choice(AMBIGUOUS_SHAPES if ambiguous else SHAPES[kind]))
+        if kind == "card" or (kind is None and draw.random() < 0.15):
+            # A card has the right check digit unless it is announced and mistyped. Its look-alikes have a wrong one.
+            value, valid = fill(draw.choice(SHAPES["card"])), kind == "card" and not (announced and draw.random() < 0.4)
+            while passes_luhn(re.sub("[^0-9]", "", value)) != valid:
+                value = value[:-1] + draw.choice(string.digits)
         opening = fill(draw.choice(["", "& ", "& &. ", "&, & &\n", "& & & & "]))
-        if ambiguous or draw.random() < 0.6:
+        if announced:
             opening += draw.choice(CUES[kind]) + fill(draw.choice([" ", ": ", " & ", " & & ", ' = "', "="]))
         closing = fill(draw.choice(["", ".", " & &", ". & &", '" &', ", &", "\n&"]))
         spans = [Span(kind, len(opening), len(opening + value))] if kind else []

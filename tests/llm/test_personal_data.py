@@ -87,6 +87,18 @@ def test_format_and_context_select_the_redactions(spark, detector):
     assert {row.text: row.redacted for row in found.collect()} == expected
 
 
+def test_a_number_with_a_wrong_check_digit_is_a_card_only_if_called_one(spark, detector):
+    changed = {
+        "my card 4111 1111 1111 1112 is": "my card [CARD] is",
+        "and so 4111.1111.1111.1111 is": "and so [CARD] is",
+        "and so 3782 822463 10005 is": "and so [CARD] is",
+    }
+    harmless = ["and so 4111111111111112 is", "and so 5111 1111 1111 1112 is", "tracking 0919255729746466"]
+    expected = changed | {text: text for text in harmless}
+    found = find_personal_data(documents(spark, list(enumerate(expected))), detector)
+    assert {row.text: row.redacted for row in found.collect()} == expected
+
+
 def test_precision_and_recall_on_unseen_sentences(spark, detector):
     unseen = synthetic_annotations(spark, 8_000).exceptAll(synthetic_annotations(spark))
     right = found = wanted = 0
