@@ -206,18 +206,18 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radi
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep exactly one row of each of the ``simhash_components``, with all its columns: that with the smallest id.
 
-    Null ids come last, a hash of the text decides between equal ids, and of repeated rows one stays.
+    Null ids come last, a hash of the text decides between equal ids, and of repeated rows one stays. Texts are
+    shuffled once, by id, and sorted only if a row that stays is repeated.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(identity.alias("doc_id"), F.struct("*").alias("row"))
     components = simhash_components(rows.select("doc_id", "row.text"), shingle_words, radius)
-    firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return (
-        rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-        .where(F.col("copy") == 1)
-        .join(firsts, "doc_id", "left_semi")
-        .select("row.*")
-    )
+    firsts = components.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().checkpoint()
+    if not firsts.where(F.col("count") > 1).isEmpty():
+        copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+        rows = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    # The ids are distinct and small beside their texts, so a task holds its ids and streams its texts past them.
+    return rows.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
