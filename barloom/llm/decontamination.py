@@ -24,6 +24,9 @@ TOKEN = r"[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 # The most bare seeds that are broadcast, at 8 bytes each, and the most windows or findings, at up to 200.
 BROADCAST_SEEDS, BROADCAST_ROWS = 4_000_000, 200_000
 
+# More seeds than that are broadcast as a Bloom filter of so many 64-bit words, in one of which each sets a few bits.
+FILTER_WORDS, BITS_PER_SEED = 4_000_000, 4
+
 
 def token_hashes(text: Column) -> Column:
     """A text's tokens as 64-bit hashes. Case, punctuation and spacing make no difference."""
@@ -51,6 +54,21 @@ def seed_at(tokens: Column, position: Column, mask: Sequence[int]) -> Column:
     return F.xxhash64(F.lit(str(mask)), *(F.get(tokens, position + selected) for selected in mask))
 
 
+def likely_hits(seeds: DataFrame, index: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose ``seed`` the index has, and a few others, without shuffling them (Putze et al., 2007).
+
+    At most ``words`` rows are broadcast, however large the index is. With five of its seeds to a word, about one in
+    a hundred other seeds passes.
+    """
+    word, own_bits = F.pmod(F.shiftright("seed", 6 * BITS_PER_SEED), F.lit(words)), F.lit(0).cast("bigint")
+    for number in range(BITS_PER_SEED):
+        place = F.shiftright("seed", 6 * number).bitwiseAND(63).cast("int")
+        own_bits = own_bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bloom = index.groupBy(word.alias("word")).agg(F.bit_or(own_bits).alias("bits"))
+    all_set = (word == F.col("word")) & (F.bitwise_not("bits").bitwiseAND(own_bits) == 0)
+    return seeds.join(F.broadcast(bloom), all_set, "left_semi")
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -94,8 +112,8 @@ def find_overlaps(
         hits = seeds.join(F.broadcast(index.select("seed")), "seed", "left_semi")
         index = F.broadcast(index) if index_rows <= BROADCAST_ROWS else index
     else:
-        # Bare seeds are shuffled, and only the documents that they hit get their tokens back.
-        found = seeds.drop("tokens").join(index, "seed", "left_semi")
+        # The bare seeds that may hit are shuffled, and only the documents that they do hit get their tokens back.
+        found = likely_hits(seeds.drop("tokens"), index).join(index, "seed", "left_semi")
         found = found.groupBy("doc_id").agg(F.collect_set(F.struct("position", "seed")).alias("hits"))
         hits = tokenised.join(found, "doc_id").select("doc_id", "tokens", F.inline("hits"))
 
