@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barloom.llm import decontamination, repeats, simhash
 from tests.llm.corpus import ODD_TEXTS, documents, prose, uses_python
@@ -127,6 +128,20 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 5, 6, 7, 8, 9, 9, None, -5])
 
 
+def test_texts_are_not_sorted_unless_a_kept_row_repeats(spark):
+    docs = documents(spark, [(3, prose(1)), (3, prose(1)), (2, prose(1)), (None, prose(2)), (5, None), (6, "")])
+    kept = simhash.drop_near_duplicates(docs)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([2, None, 5]) and kept.columns == docs.columns
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_seed_filter_loses_no_hit_and_passes_few_others(spark):
+    seeds = spark.range(105_000).select("id", F.xxhash64("id").alias("seed"))
+    passed = decontamination.likely_hits(seeds, seeds.where(F.col("id") < 5_000), words=1_000)
+    hits, others = passed.agg(F.count_if(F.col("id") < 5_000), F.count_if(F.col("id") >= 5_000)).first()
+    assert hits == 5_000 and others < 1_200
+
+
 @pytest.mark.parametrize("window, allowed, broadcast_seeds", [(13, 2, 10_000), (13, 2, 0), (9, 1, 10_000)])
 def test_overlaps_equal_brute_force(spark, window, allowed, broadcast_seeds):
     draw = random.Random(window)
