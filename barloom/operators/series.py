@@ -178,7 +178,12 @@ def in_touched_bins(
 
 
 def join_skewed(
-    facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str = "epoch"
+    facts: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: str = "epoch",
+    stored: bool = False,
 ) -> DataFrame:
     """Join facts, of which one key may hold a large share, to a computed summary that has few rows per key.
 
@@ -186,11 +191,12 @@ def join_skewed(
     that plan whenever a later step groups by the same key, which leaves a busy key in one task. Here the summary
     is computed and measured first, and broadcast if it is small. Otherwise the facts are counted by key. Only keys
     with more than half a task's share are dealt over salts, by the ``salt_by`` column, and only their summary rows
-    are repeated. ``how`` is inner, left, left_semi or left_anti.
+    are repeated. ``how`` is inner, left, left_semi or left_anti. A summary that is read straight from files or from a
+    checkpoint is ``stored``, and is not written again.
     """
     spark, on = facts.sparkSession, list(on)
     ensure_checkpoint_dir(spark)
-    summary = summary.checkpoint()
+    summary = summary if stored else summary.checkpoint()
     varying = [F.col(name).cast("string") for name, kind in summary.dtypes if kind.startswith(VARYING_TYPES)]
     rows, size = summary.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *varying)))).first()
     if rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))) and (size or 0) <= BROADCAST_BYTES:
@@ -208,14 +214,6 @@ def join_skewed(
     return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def in_table_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the ``month`` that a table of bars is partitioned by, and sort each task's rows by it and by the key.
-
-    A read of one period then opens only its months, and Parquet's statistics skip other instruments within a file.
-    """
-    return rows.withColumn("month", F.trunc("epoch", "month")).sortWithinPartitions("month", *key)
-
-
 def arrival_batches(log: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
     """Cut a whole log into at most ``count`` consecutive ranges of its ``order`` column, of similar size."""
     shares = [part / count for part in range(1, count)]

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import bin_number, bin_start
-from barloom.operators.series import in_table_order, resample, resample_to_each, with_previous
+from barloom.operators.series import resample, resample_to_each, with_previous
 from barloom.parameters import RESOLUTIONS, resolution_seconds
 from barloom.sources.feed import current_bars
 from barloom.sources.history import read_history
 from barloom.sources.schemas import BAR_DOUBLES, BARS, BARS_KEY, FEED, NON_FINITE, PRICES, TICK_DOUBLES, TICKS
-from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir
+from barloom.tables import write_load
 
 # A gap is exploded in pieces of this many bins, so that one of years never has to fit into a single array.
 GAP_PIECE = 8_192
@@ -37,8 +38,7 @@ def bars_all_resolutions(
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/all-resolutions-{uuid4().hex}"
     history = read_history(spark, data_dir)
 
-    bars = in_table_order(resample_to_each(history, ["instrument"], resolutions), BARS_KEY)
-    bars.write.partitionBy("month").parquet(load_folder(spark, f"{out_dir}/bars"))
+    write_load(resample_to_each(history, ["instrument"], resolutions), f"{out_dir}/bars", BARS_KEY)
     return current_rows(spark, f"{out_dir}/bars", BARS, BARS_KEY)
 
 

@@ -8,7 +8,7 @@ depend on the order in which Spark adds.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTE, bin_number
 from barloom.operators.modes import TRAILING_MEASURES, trailing_modes
-from barloom.operators.series import in_table_order, join_skewed, number_rows, with_previous
-from barloom.sources.history import read_history
+from barloom.operators.series import join_skewed, number_rows, with_previous
+from barloom.sources.history import incremental_read, read_buckets, read_history, writable_buckets
 from barloom.sources.schemas import (
     BUCKET_SIZES,
     BUCKET_VALUES,
@@ -29,6 +29,7 @@ from barloom.sources.schemas import (
     TICKS,
 )
 from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.tables import write_load
 
 SERIES = ["instrument", "vpin"]
 EXACT_VOLUME = "decimal(38,6)"
@@ -70,12 +71,15 @@ def exact_sizes(sizes: DataFrame) -> DataFrame:
 def plan_series(totals: DataFrame, sizes: DataFrame, numbered: bool = True) -> DataFrame:
     """Each instrument's ``total`` volume with each of the ``exact_sizes``, and the ``reason`` if it cannot be cut.
 
-    A series that would overflow is set aside, so that it stops no other. ``numbered`` buckets must fit 64 bits.
+    A series that would overflow is set aside, so that it stops no other. ``numbered`` buckets must fit 64 bits. Totals
+    that name a ``vpin`` get only that size.
     """
     scaled_total = F.col("total") * F.col("scale").cast("double")
     reason = F.when(scaled_total.isNull() | (scaled_total >= LARGEST_VOLUME), "too_many_digits")
     if numbered:
         reason = reason.when(scaled_total / F.col("threshold").cast("double") >= 9e18, "too_many_buckets")
+    if "vpin" in totals.columns:
+        return totals.join(exact_sizes(sizes), "vpin").withColumn("reason", reason)
     all_sizes = exact_sizes(sizes).agg(F.collect_list(F.struct("vpin", "scale", "threshold"))).scalar()
     series = totals.withColumn("sizes", all_sizes).select("instrument", "total", F.inline("sizes"))
     return series.withColumn("reason", reason)
@@ -92,14 +96,14 @@ def whole_buckets(volume: Column, threshold: Column) -> Column:
     return F.when(edge < 10**14, beside_edge).otherwise(F.call_function("div", volume, threshold))
 
 
-def _lay_end_to_end(trades: DataFrame, order: str) -> DataFrame:
+def _lay_end_to_end(trades: DataFrame, order: str, keys: Sequence[str] = ("instrument",)) -> DataFrame:
     """Give rows with a ``block``, a ``price`` and an exact ``size`` their ``start`` volume and whether each ``buys``.
 
     A row buys if its price rose, sells if it fell and otherwise keeps the previous side; the first one buys. This
     is worked out along the rows of each block, and then along the blocks as if each were a single trade. Only rows
     whose price has not moved since their block began take their side from the blocks.
     """
-    price, block_key = F.col("price"), ["instrument", "block"]
+    price, block_key = F.col("price"), [*keys, "block"]
     in_block = Window.partitionBy(*block_key).orderBy(order)
     rows_so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     uptick = F.when(price != F.col("previous_price"), price > F.col("previous_price"))
@@ -109,7 +113,7 @@ def _lay_end_to_end(trades: DataFrame, order: str) -> DataFrame:
         .withColumn("buys", F.last(uptick, ignorenulls=True).over(rows_so_far))
     )
 
-    along_blocks = Window.partitionBy("instrument").orderBy("block")
+    along_blocks = Window.partitionBy(*keys).orderBy("block")
     earlier_blocks = along_blocks.rowsBetween(Window.unboundedPreceding, -1)
     opening_uptick = F.when(price != F.col("opening_price"), price > F.col("opening_price"))
     openings = (
@@ -136,47 +140,54 @@ def volume_bar_load(
     out_dir: str | None = None,
     instruments: Collection[int] | None = None,
     sizes: Mapping[int, float] | None = None,
+    bar_table: str | None = None,
+    bucket_table: str | None = None,
+    resume: bool = False,
+    run: str | None = None,
 ) -> DataFrame:
     """Cut stored bars into buckets of the given sizes, or of all listed ones, and add those not stored yet.
 
     A bar is never split: it goes to the bucket in which it starts. The ``vpin_ohlcv`` table begins as a copy of the
     stored buckets, and stored rows never change. Returns all of it, with ``inserted`` true on the added rows. A series
     whose volume no decimal can hold is reported in ``uncut_series``.
+
+    With ``resume``, only the series that have begun are continued, each from the bars after its newest bucket.
+    ``bar_table`` and ``bucket_table`` name other tables than the usual ones, and a named ``run`` adds buckets once.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/bucket-load-{uuid4().hex}"
-    history = read_history(spark, data_dir)
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
     listed_sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
     if sizes is not None:
         if not all(0 < threshold < math.inf for threshold in sizes.values()):
             raise ValueError(f"bucket sizes must be finite and positive: {dict(sizes)}")
         listed_sizes = spark.createDataFrame([(vpin, float(size)) for vpin, size in sizes.items()], BUCKET_SIZES)
+
+    table = writable_buckets(spark, data_dir, bucket_table or f"{out_dir}/vpin_ohlcv")
+    if resume:
+        history, keys = incremental_read(spark, data_dir, bar_table, table), SERIES
+    else:
+        history, keys = read_history(spark, data_dir, bar_table), ["instrument"]
     if instruments is not None:
         history = history.where(F.col("instrument").isin(list(instruments)))
 
-    table = f"{out_dir}/vpin_ohlcv"
-    if not finished_loads(spark, table):
-        copy = buckets.replace(NON_FINITE, None, BUCKET_VALUES).withColumn("inserted", F.lit(False))
-        in_table_order(copy, BUCKETS_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
-
     traded = history.dropna(subset=PRICES).where(F.col("volume") > 0)
-    totals = traded.groupBy("instrument").agg(F.sum("volume").alias("total"))
+    totals = traded.groupBy(*keys).agg(F.sum("volume").alias("total"))
     # A threshold of the smallest volume already gives each bar its own bucket, and so does any below it.
     listed_sizes = listed_sizes.where(F.col("threshold") > 0)
     listed_sizes = listed_sizes.withColumn("threshold", F.greatest("threshold", F.lit(SMALLEST_VOLUME)))
     planned = plan_series(totals, listed_sizes, numbered=False).checkpoint()
-    planned.where(F.col("reason").isNotNull()).write.parquet(load_folder(spark, f"{out_dir}/uncut_series"))
+    uncut = planned.where(F.col("reason").isNotNull())
+    uncut.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/uncut_series", run))
     series = planned.where(F.col("reason").isNull())
 
-    trades = join_skewed(traded, series.select("instrument").distinct(), ["instrument"], "left_semi").withColumns(
+    trades = join_skewed(traded, series, keys, "left_semi", stored=True).withColumns(
         {"block": F.to_date("epoch"), "price": F.col("close"), "size": F.col("volume").try_cast(EXACT_VOLUME)}
     )
     start, threshold = F.col("start") * F.col("scale"), F.col("threshold")
     countable = start.cast("double") / threshold.cast("double") < 1e18
     bucket_start = F.when(countable, whole_buckets(start, threshold) * threshold).otherwise(start - start % threshold)
     cut = (
-        join_skewed(_lay_end_to_end(trades, "epoch"), series, ["instrument"])
+        join_skewed(_lay_end_to_end(trades, "epoch", keys), series, keys, stored=True)
         .groupBy(*SERIES, bucket_start)
         .agg(
             F.min_by("open", "epoch").alias("open"),
@@ -192,8 +203,7 @@ def volume_bar_load(
         .select(*BUCKETS_KEY, *(F.col(name).cast("double") for name in BUCKET_VALUES))
     )
     absent = cut.join(current_rows(spark, table, BUCKETS, BUCKETS_KEY), BUCKETS_KEY, "left_anti")
-    added = in_table_order(absent.withColumn("inserted", F.lit(True)), BUCKETS_KEY)
-    added.write.partitionBy("month").parquet(load_folder(spark, table))
+    write_load(absent.withColumn("inserted", F.lit(True)), table, BUCKETS_KEY, run)
     return current_rows(spark, table, f"{BUCKETS}, inserted boolean", BUCKETS_KEY).fillna(False, "inserted")
 
 
@@ -268,10 +278,14 @@ def trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_series(
-    spark: SparkSession, data_dir: str, instrument: int | None = None, vpin: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    instrument: int | None = None,
+    vpin: int | None = None,
+    bucket_table: str | None = None,
 ) -> DataFrame:
     """The stored buckets of all series or of one, numbered as ``seq``, with the whole seconds each took to fill."""
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
+    buckets = read_buckets(spark, data_dir, bucket_table)
     sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
     if instrument is not None:
         buckets = buckets.where(F.col("instrument") == instrument)
@@ -279,7 +293,7 @@ def bucket_series(
         buckets = buckets.where(F.col("vpin") == vpin)
 
     # Only one day of a series is sorted at a time. It goes on from the count and the end of the days before it.
-    dated = buckets.replace(NON_FINITE, None, BUCKET_VALUES).withColumn("day", F.to_date("epoch"))
+    dated = buckets.withColumn("day", F.to_date("epoch"))
     across_days = Window.partitionBy(*SERIES).orderBy("day")
     day_openings = (
         dated.groupBy(*SERIES, "day")
@@ -304,7 +318,7 @@ def bucket_series(
 
 def order_flow_toxicity(spark: SparkSession, data_dir: str, span: int = 50) -> DataFrame:
     """The one-sided share of the volume in each series' last ``span`` buckets that have usable sides."""
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
+    buckets = read_buckets(spark, data_dir)
     buy, sell = F.col("buy_volume"), F.col("sell_volume")
     sided = buckets.where((buy >= 0) & (buy < math.inf) & (sell >= 0) & (sell < math.inf)).select(
         *BUCKETS_KEY, (buy - sell).alias("imbalance"), (buy + sell).alias("both_sides")
@@ -328,7 +342,7 @@ def bucket_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This as-of join merges ticks and buckets into one series, so the work is linear however old the match is.
     """
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
+    buckets = read_buckets(spark, data_dir)
     ticks = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet").replace(NON_FINITE, None, TICK_DOUBLES)
 
     ends = buckets.groupBy("instrument").agg(F.max("epoch").alias("last_epoch"))
@@ -357,7 +371,13 @@ def bucket_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.where(F.col("vpin").isNotNull()).select(*BUCKETS_KEY, *in_force)
 
 
-def bucket_mode_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bucket_mode_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bucket_table: str | None = None,
+    run: str | None = None,
+) -> DataFrame:
     """Extend ``bucket_modes`` with the newest mode values of each bucket's trailing closes, and return the table.
 
     A run resumes after each series' newest written row and gives what an unbroken one would. Buckets carry no
@@ -365,20 +385,19 @@ def bucket_mode_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/bucket-modes-{uuid4().hex}"
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
+    buckets = read_buckets(spark, data_dir, bucket_table)
     sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
 
     lag = F.when(F.col("threshold") == LARGE_BUCKET_VOLUME, LARGE_BUCKET_LAG).otherwise(DEFAULT_LAG)
     series = (
-        buckets.replace(NON_FINITE, None, BUCKET_VALUES)
-        .where(F.col("close").isNotNull())
+        buckets.where(F.col("close").isNotNull())
         .drop("buy_volume", "sell_volume")
         .join(sizes.select(F.col("id").alias("vpin"), lag.alias("lag")), "vpin")
     )
 
     table = f"{out_dir}/bucket_modes"
     if finished_loads(spark, table):
-        written = spark.read.schema(BUCKET_MODES).parquet(*finished_loads(spark, table))
+        written = spark.read.schema(BUCKET_MODES).parquet(*finished_loads(spark, table), recursiveFileLookup=True)
         marked = join_skewed(series, written.groupBy(*SERIES).agg(F.max("epoch").alias("done_until")), SERIES, "left")
         is_done = F.coalesce(F.col("epoch") <= F.col("done_until"), F.lit(False))
         # The first new windows reach back over the last lag - 1 rows that are done.
@@ -393,5 +412,5 @@ def bucket_mode_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         .fillna(0, ["volume", "trades"])
         .select(*BUCKETS_KEY, *BUCKET_MODE_VALUES)
     )
-    modes.write.option("parquet.enable.dictionary", False).parquet(load_folder(spark, table))
+    write_load(modes, table, BUCKETS_KEY, run)
     return current_rows(spark, table, BUCKET_MODES, BUCKETS_KEY)

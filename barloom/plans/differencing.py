@@ -21,8 +21,8 @@ from barloom.operators.fracdiff import apply_filters, difference_bars, weights
 from barloom.operators.series import join_skewed, number_rows, resample, resample_to_each, with_lags, with_previous
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, resolution_seconds
 from barloom.sources.feed import current_bars
-from barloom.sources.history import read_history
-from barloom.sources.schemas import BAR_DOUBLES, FDIM, FEED, FFD_KEY, INSTRUMENTS, NON_FINITE, VALUES
+from barloom.sources.history import read_catalog, read_history
+from barloom.sources.schemas import BAR_DOUBLES, FDIM, FEED, FFD_KEY, NON_FINITE, VALUES
 from barloom.storage import ensure_checkpoint_dir, load_folder
 
 COARSE_THRESH = 0.01
@@ -269,7 +269,7 @@ def ffd_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of each exchange: its instruments' hourly differenced closes, over their common hours."""
     ensure_checkpoint_dir(spark)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     priced = current_bars(feed, ["symbol"]).select("symbol", "epoch", "close").dropna()
     filters = {"value": ("close", weights(thresh=COARSE_THRESH))}

@@ -13,10 +13,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.series import in_table_order, join_skewed, with_id_blocks, with_previous
-from barloom.sources.history import read_history
-from barloom.sources.schemas import BAR_DOUBLES, EDITS, HISTORY, HISTORY_KEY, INSTRUMENTS, NON_FINITE, VALUES
-from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.operators.series import join_skewed, with_id_blocks, with_previous
+from barloom.sources.history import read_catalog, writable_history
+from barloom.sources.schemas import BAR_DOUBLES, EDITS, HISTORY, HISTORY_KEY, NON_FINITE, VALUES
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder, load_number
+from barloom.tables import load_of_run, published_loads, write_load
 
 EDITED_HISTORY = f"{HISTORY}, last_edit_id bigint"
 EDIT_OUTCOMES = f"edit_id bigint, op string, {HISTORY}, outcome string, stored_close double"
@@ -29,13 +30,10 @@ def insert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/insert-bars-{uuid4().hex}"
-    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
-    table = f"{out_dir}/ohlcvt"
-    if not finished_loads(spark, table):
-        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    table = writable_history(spark, data_dir, f"{out_dir}/ohlcvt")
     stored = current_rows(spark, table, HISTORY, HISTORY_KEY)
 
     listed = catalog.select(F.col("id").alias("instrument"), F.lit(True).alias("is_listed"))
@@ -63,7 +61,7 @@ def insert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     went_in = F.col("outcome") == "inserted"
     new_bars = judged.where(went_in).select(*HISTORY_KEY, *VALUES, F.col("edit_id").alias("last_edit_id"))
-    in_table_order(new_bars, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    write_load(new_bars, table, HISTORY_KEY)
     judged.where(~went_in).write.parquet(load_folder(spark, f"{out_dir}/refused_inserts"))
     return judged
 
@@ -75,12 +73,9 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/update-bars-{uuid4().hex}"
-    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
 
-    table = f"{out_dir}/ohlcvt"
-    if not finished_loads(spark, table):
-        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    table = writable_history(spark, data_dir, f"{out_dir}/ohlcvt")
     stored = current_rows(spark, table, HISTORY, HISTORY_KEY)
 
     updates = edits.where(F.col("op") == "update").select("edit_id", *HISTORY_KEY, *VALUES)
@@ -92,7 +87,7 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .checkpoint()
     )
     new_bars = changed.drop("old_close").withColumnRenamed("edit_id", "last_edit_id")
-    in_table_order(new_bars, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    write_load(new_bars, table, HISTORY_KEY)
 
     reason = (
         F.when(F.col("instrument").isNull() | F.col("epoch").isNull(), "missing_key")
@@ -112,17 +107,13 @@ def update_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def delete_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the stored bars that the deletes name, and return them, each with the first edit that named it."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/delete-bars-{uuid4().hex}"
-    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet")
 
-    table = f"{out_dir}/ohlcvt"
-    if not finished_loads(spark, table):
-        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    table = writable_history(spark, data_dir, f"{out_dir}/ohlcvt")
 
     named = edits.where(F.col("op") == "delete").groupBy(*HISTORY_KEY).agg(F.min("edit_id").alias("last_edit_id"))
     removed = current_rows(spark, table, HISTORY, HISTORY_KEY).join(named, HISTORY_KEY)
-    load_dir = load_folder(spark, table)
-    in_table_order(removed.withColumn("deleted", F.lit(True)), HISTORY_KEY).write.partitionBy("month").parquet(load_dir)
+    load_dir = write_load(removed.withColumn("deleted", F.lit(True)), table, HISTORY_KEY)
     deleted = spark.read.schema(EDITED_HISTORY).parquet(load_dir)
     return deleted.drop("month").withColumnRenamed("last_edit_id", "edit_id")
 
@@ -130,13 +121,10 @@ def delete_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def replay_bar_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the whole edit log in order, and return the table with the ``last_edit_id`` that changed each row."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-edits-{uuid4().hex}"
-    history = read_history(spark, data_dir)
     edits = spark.read.schema(EDITS).parquet(f"{data_dir}/bar_edits.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
-    table = f"{out_dir}/ohlcvt"
-    if not finished_loads(spark, table):
-        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    table = writable_history(spark, data_dir, f"{out_dir}/ohlcvt")
     apply_edits(edits, catalog, out_dir)
     return current_rows(spark, table, EDITED_HISTORY, HISTORY_KEY)
 
@@ -148,9 +136,10 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
     took effect. So the latest such edit says what the next one finds.
 
     Each edit's ``outcome`` is written to ``edit_outcomes`` before the table changes. A call that was stopped in between
-    is finished by the next one, and nothing is applied twice. Only the outcomes of the days on which these edits were
-    made are read, and only the months of the table that they name. Returns the name of this set of edits, which is the
-    same when the call is repeated, and their outcomes.
+    is finished by the next one, and nothing is applied twice, even after either table was compacted and its expired
+    loads were deleted. Only the outcomes of the days on which these edits were made are read, and only the months of
+    the table that they name. Returns the name of this set of edits, which is the same when the call is repeated, and
+    their outcomes.
     """
     spark, table, outcomes_table = catalog.sparkSession, f"{out_dir}/ohlcvt", f"{out_dir}/edit_outcomes"
     ensure_checkpoint_dir(spark)
@@ -162,8 +151,7 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
     run = f"{count}_edits_from_{first_id}_to_{last_id}"
 
     unseen = edits.select("edit_id", "op", *HISTORY_KEY, *VALUES, "day").distinct()
-    earlier_calls = finished_loads(spark, outcomes_table)
-    if earlier_calls:
+    if earlier_calls := published_loads(spark, outcomes_table):
         _carry_out(spark, earlier_calls[-1], table)
         seen = spark.read.schema(EDIT_OUTCOMES).parquet(*finished_loads(spark, outcomes_table, days))
         unseen = unseen.join(seen.where(F.col("edit_id").between(first_id, last_id)), "edit_id", "left_anti")
@@ -205,16 +193,22 @@ def apply_edits(edits: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[str
         .select("edit_id", "op", *HISTORY_KEY, *VALUES, "outcome", "stored_close", "day")
     )
     outcomes_dir = load_folder(spark, outcomes_table, run)
+    judged = judged.withColumn("call_no", F.lit(load_number(outcomes_dir)))
     judged.hint("rebalance", "day").write.mode("ignore").partitionBy("day").parquet(outcomes_dir)
-    _carry_out(spark, outcomes_dir, table)
+    _carry_out(spark, published_loads(spark, outcomes_table)[-1], table)
     return run, spark.read.schema(EDIT_OUTCOMES).parquet(outcomes_dir).drop("day")
 
 
 def _carry_out(spark: SparkSession, outcomes_dir: str, table: str) -> None:
-    """Write the state that one load of outcomes leaves each edited bar in, unless that has been done."""
-    outcomes = spark.read.schema(EDIT_OUTCOMES).parquet(outcomes_dir)
+    """Write the state that one call's outcomes leave each edited bar in, unless the table's log has that write."""
+    outcomes_table, _, run = outcomes_dir.rpartition("/load=")
+    if load_of_run(spark, table, run):
+        return
+    # The newest load is that call's own, or a snapshot that has taken it in.
     final_states = (
-        outcomes.where(F.col("outcome") == "applied")
+        spark.read.schema(f"{EDIT_OUTCOMES}, call_no int")
+        .parquet(finished_loads(spark, outcomes_table)[-1])
+        .where((F.col("call_no") == load_number(outcomes_dir)) & (F.col("outcome") == "applied"))
         .groupBy(*HISTORY_KEY)
         .agg(
             *(F.max_by(name, "edit_id").alias(name) for name in VALUES),
@@ -222,5 +216,4 @@ def _carry_out(spark: SparkSession, outcomes_dir: str, table: str) -> None:
             F.max_by(F.col("op") == "delete", "edit_id").alias("deleted"),
         )
     )
-    load_dir = load_folder(spark, table, run=outcomes_dir.rpartition("=")[2])
-    in_table_order(final_states, HISTORY_KEY).write.mode("ignore").partitionBy("month").parquet(load_dir)
+    write_load(final_states, table, HISTORY_KEY, run)

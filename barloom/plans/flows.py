@@ -6,11 +6,14 @@ Every job handles all its instruments in one run and upserts into these tables o
     ffd            by instrument, resolution, fdim, epoch    the same six, differenced
     emd            by instrument, resolution, fdim, epoch    16 modes of the differenced close, in 64 columns
     premium_index  by both legs, resolution, epoch           the future's close over the spot's, in percent
+
+A one-minute run from the feed also merges its bars into the history, where later runs and all readers find them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 from operator import and_
@@ -19,22 +22,28 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import resolution_lengths
+from barloom.files import list_names
+from barloom.functions.clock import MINUTE, resolution_lengths
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import decompose
 from barloom.operators.pairs import exact_pairs, pair_verdict, premiums
-from barloom.operators.series import in_table_order, join_skewed, number_rows, resample, resample_to_each
+from barloom.operators.series import join_skewed, number_rows, resample, resample_to_each
 from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
+from barloom.plans.buckets import bucket_mode_table, bucket_series, volume_bar_load
 from barloom.plans.edits import replay_bar_edits
 from barloom.plans.quality import check_result_tables
-from barloom.plans.upserts import upsert_bars
+from barloom.plans.upserts import MERGED_HISTORY, daily_bar_collect, merge_bars, upsert_bars
 from barloom.sources.csv_files import csv_bulk_load
 from barloom.sources.feed import newest_current_bars
-from barloom.sources.history import read_history
+from barloom.sources.feed_index import indexed_symbols, lookback_messages, update_feed_index
+from barloom.sources.history import read_catalog, read_history, writable_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BARS,
     BARS_KEY,
+    BUCKET_VALUES,
+    BUCKETS,
+    BUCKETS_KEY,
     EMD,
     FDIM,
     FEED,
@@ -44,7 +53,6 @@ from barloom.sources.schemas import (
     HISTORY,
     HISTORY_KEY,
     IMF_COLUMNS,
-    INSTRUMENTS,
     NON_FINITE,
     PAIR,
     PREMIUM,
@@ -53,6 +61,7 @@ from barloom.sources.schemas import (
     VALUES,
 )
 from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.tables import load_of_run, resumed_run, write_load
 
 BAR_SERIES = ["instrument", "resolution"]
 
@@ -68,13 +77,18 @@ def run_instruments(
     instruments: Collection[int] | DataFrame | None = None,
     bar_table: str | None = None,
     run: str | None = None,
+    catalog_table: str | None = None,
+    feed_index: str | None = None,
 ) -> DataFrame:
     """The main job: upsert ``ffd`` and ``emd``, and ``bars`` if the source is the feed. Returns the run's bars.
 
     ``instruments`` are ids, or a DataFrame of them in an ``instrument`` column; by default all run. What could not
     be processed is reported in ``short_series``, ``unlisted_symbols`` and, given ids, ``instruments_without_bars``.
-    ``bar_table`` is passed to ``read_history``. Started again under the same ``run`` name, the job skips the tables
-    that it had written.
+    Started again under the same ``run`` name, the job skips the tables that it had written.
+
+    ``bar_table`` and ``catalog_table`` name another history and catalog than the data folder's. A one-minute run from
+    the feed merges its bars into ``bar_table``, or else into the output folder's history, if that has one. Coarser
+    bars never enter a history. With a ``feed_index`` folder, the job reads only the days of its lookback.
     """
     ensure_checkpoint_dir(spark)
     if run is not None:
@@ -87,14 +101,23 @@ def run_instruments(
         return rows if instruments is None else rows.where(F.col("instrument").isin(list(instruments)))
 
     if from_feed:
-        feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
-        catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+        catalog = read_catalog(spark, data_dir, catalog_table)
         symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
-        unlisted = feed.join(symbols, "symbol", "left_anti").groupBy("symbol").agg(F.count("*").alias("messages"))
-        unlisted.write.parquet(load_folder(spark, f"{out_dir}/unlisted_symbols"))
+        if feed_index:
+            update_feed_index(spark, data_dir, feed_index)
+            feed = lookback_messages(of_chosen(symbols).withColumn("lookback_bars", F.lit(lookback)), feed_index)
+            unlisted = indexed_symbols(spark, feed_index).join(symbols, "symbol", "left_anti")
+        else:
+            feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
+            unlisted = feed.join(symbols, "symbol", "left_anti").groupBy("symbol").agg(F.count("*").alias("messages"))
+        unlisted.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/unlisted_symbols", run))
         bars = _fetch_bars(feed, of_chosen(symbols), parameters).checkpoint()
-        priced = in_table_order(bars.dropna(subset=PRICES), BARS_KEY)
-        priced.write.mode("ignore").partitionBy("month").parquet(load_folder(spark, f"{out_dir}/bars", run))
+        priced = bars.dropna(subset=PRICES)
+        write_load(priced, f"{out_dir}/bars", BARS_KEY, run)
+        history = bar_table or f"{out_dir}/ohlcvt"
+        has_history = bar_table or list_names(spark, f"{history}{{,.parquet}}")
+        if parameters.seconds == MINUTE and has_history and history.rstrip("/") != f"{out_dir}/bars":
+            merge_bars(priced, writable_history(spark, data_dir, history), run)
     else:
         minutes = of_chosen(read_history(spark, data_dir, bar_table))
         if lookback is not None:
@@ -132,16 +155,15 @@ def _store_differences_and_modes(
 ) -> DataFrame:
     """Upsert ``ffd``, then ``emd`` from the closes that were written, which are returned."""
     spark = differenced.sparkSession
-    # Differences and modes never repeat, so building Parquet dictionaries for them would only cost time.
-    plain = {"parquet.enable.dictionary": False}
-    ffd_load = load_folder(spark, f"{out_dir}/ffd", run)
-    in_table_order(differenced, FFD_KEY).write.mode("ignore").options(**plain).partitionBy("month").parquet(ffd_load)
-    closes = spark.read.schema(FFD).parquet(ffd_load).select(*FFD_KEY, "close")
-
-    emd_load = load_folder(spark, f"{out_dir}/emd", run)
-    if emd_load not in finished_loads(spark, f"{out_dir}/emd"):
+    ffd_load = write_load(differenced, f"{out_dir}/ffd", FFD_KEY, run)
+    # A run that is restarted late may find its load compacted and expired, and then works the closes out again.
+    if list_names(spark, ffd_load):
+        differenced = spark.read.schema(FFD).parquet(ffd_load)
+    closes = differenced.select(*FFD_KEY, "close")
+
+    if not load_of_run(spark, f"{out_dir}/emd", run):
         modes = decompose(closes, FFD_SERIES, max_modes, longest=longest).drop("close")
-        in_table_order(modes, FFD_KEY).write.mode("ignore").options(**plain).partitionBy("month").parquet(emd_load)
+        write_load(modes, f"{out_dir}/emd", FFD_KEY, run)
     return closes
 
 
@@ -161,6 +183,7 @@ def run_pairs(
     parameters: Parameters = Parameters(),
     pairs: DataFrame | None = None,
     bar_table: str | None = None,
+    feed_index: str | None = None,
 ) -> None:
     """The pair job: the main job for both legs of the given pairs of ids, and their ``premium_index``.
 
@@ -169,7 +192,7 @@ def run_pairs(
     reported in ``skipped_pairs``.
     """
     ensure_checkpoint_dir(spark)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     if pairs is None:
         checked = exact_pairs(catalog).withColumn("verdict", F.lit("valid"))
     else:
@@ -187,11 +210,10 @@ def run_pairs(
     checked = checked.select(*PAIR, "verdict").checkpoint()
 
     legs = checked.select(F.explode(F.array(*PAIR)).alias("instrument"))
-    bars = run_instruments(spark, data_dir, out_dir, parameters, legs, bar_table)
+    bars = run_instruments(spark, data_dir, out_dir, parameters, legs, bar_table, feed_index=feed_index)
 
     priced = premiums(bars, checked.where(F.col("verdict") == "valid")).select(*PREMIUM_KEY, "premium_index")
-    premium_load = load_folder(spark, f"{out_dir}/premium_index")
-    in_table_order(priced, PREMIUM_KEY).write.partitionBy("month").parquet(premium_load)
+    write_load(priced, f"{out_dir}/premium_index", PREMIUM_KEY)
 
     traded = bars.select("instrument", F.lit(True).alias("has_bars")).distinct()
     no_spot, no_futures = F.col("has_spot").isNull(), F.col("has_futures").isNull()
@@ -248,16 +270,17 @@ def history_instrument_flow(
 def bar_store_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str | None = None) -> DataFrame:
     """Bulk-load, edit and merge the feed into one ``ohlcvt`` table, then run the history flow on what it holds.
 
-    Each job sees the table as the one before left it. Started again under the same ``run`` name, the flow completes
-    what is missing and repeats no write. Returns each five-minute bin of the final table, with its bars counted by
-    their last writer, and its differenced close and mode totals.
+    Each job sees the table as the one before left it. After a stop, the next call completes what is missing and
+    repeats no write; so does any call under a ``run`` name that was used before. Returns each five-minute bin of the
+    final table, with its bars counted by their last writer, and its differenced close and mode totals.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-store-{uuid4().hex}"
     table = f"{out_dir}/ohlcvt"
-    csv_bulk_load(spark, data_dir, out_dir, run=run and f"{run}-files")
-    replay_bar_edits(spark, data_dir, out_dir)
-    upsert_bars(spark, data_dir, out_dir, run and f"{run}-feed")
-    differenced = history_instrument_flow(spark, data_dir, out_dir, table, run)
+    with resumed_run(spark, out_dir, "bar-store", run) as name:
+        csv_bulk_load(spark, data_dir, out_dir, run=f"{name}-files")
+        replay_bar_edits(spark, data_dir, out_dir)
+        upsert_bars(spark, data_dir, out_dir, f"{name}-feed")
+        differenced = history_instrument_flow(spark, data_dir, out_dir, table, name)
 
     # A write replaces whole rows, so only the last writer's own column is filled.
     marks = {"loaded_bars": "file_name", "edited_bars": "last_edit_id", "fed_bars": "outcome"}
@@ -272,12 +295,60 @@ def bar_store_flow(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def _mode_totals(modes: DataFrame) -> DataFrame:
+def feed_history_flow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Run the main job on the feed, which extends ``ohlcvt``, and then on all of that history, both at one minute.
+
+    The second run differences across the seam between old and new bars, and overwrites the first one's results.
+    Returns the bar table, with each row's ``outcome`` in the merge and the differenced close that is stored for it.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/feed-history-{uuid4().hex}"
+    table, parameters = f"{out_dir}/ohlcvt", Parameters()
+    with resumed_run(spark, out_dir, "feed-history", run) as name:
+        for source in (FEED_SOURCE, HISTORY_SOURCE):
+            of_source = replace(parameters, source=source)
+            run_instruments(spark, data_dir, out_dir, of_source, bar_table=table, run=f"{name}-{source}")
+
+    of_run = (F.col("resolution") == parameters.resolution) & (F.col("fdim") == F.lit(parameters.fdim).cast(FDIM))
+    differenced = current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY).where(of_run)
+    bars = current_rows(spark, table, MERGED_HISTORY, HISTORY_KEY).fillna("kept", "outcome")
+    return bars.join(differenced.select(*HISTORY_KEY, F.col("close").alias("ffd_close")), HISTORY_KEY, "left")
+
+
+def bucket_store_flow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Collect the last day's bars into ``ohlcvt``, continue ``vpin_ohlcv`` from there, and extend ``bucket_modes``.
+
+    After a stop, the next call completes what is missing and repeats no write. Returns every bucket with its place in
+    its series, whether a job has ``inserted`` it, and the number and the sum of its stored mode values.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bucket-store-{uuid4().hex}"
+    bar_table, bucket_table = f"{out_dir}/ohlcvt", f"{out_dir}/vpin_ohlcv"
+    with resumed_run(spark, out_dir, "bucket-store", run) as name:
+        if not load_of_run(spark, bucket_table, name):
+            daily_bar_collect(spark, data_dir, out_dir, bar_table=bar_table, run=name)
+            volume_bar_load(spark, data_dir, out_dir, bar_table=bar_table, resume=True, run=name)
+        modes = bucket_mode_table(spark, data_dir, out_dir, bucket_table, name)
+
+    marks = current_rows(spark, bucket_table, f"{BUCKETS}, inserted boolean", BUCKETS_KEY).drop(*BUCKET_VALUES)
+    mode_values = [name for name in modes.columns if name.startswith("imf_imf_")]
+    return (
+        bucket_series(spark, data_dir, bucket_table=bucket_table)
+        .drop("threshold")
+        .join(marks.where(F.col("inserted")), BUCKETS_KEY, "left")
+        .fillna(False, "inserted")
+        .join(_mode_totals(modes, BUCKETS_KEY, mode_values), BUCKETS_KEY, "left")
+    )
+
+
+def _mode_totals(modes: DataFrame, key: list[str] = FFD_KEY, values: list[str] = IMF_COLUMNS) -> DataFrame:
     """The number and the sum of each row's modes. Below the mode limit, the sum rebuilds the decomposed signal."""
     return modes.select(
-        *FFD_KEY,
-        sum(F.col(name).isNotNull().cast("int") for name in IMF_COLUMNS).alias("mode_count"),
-        sum(F.coalesce(name, F.lit(0.0)) for name in IMF_COLUMNS).alias("mode_sum"),
+        *key,
+        sum(F.col(name).isNotNull().cast("int") for name in values).alias("mode_count"),
+        sum(F.coalesce(name, F.lit(0.0)) for name in values).alias("mode_sum"),
     )
 
 
@@ -321,21 +392,20 @@ def universe_backfill(
     if run is not None:
         _register_run(spark, out_dir, run, f"{parameters} at {sorted(resolutions)}")
     history = read_history(spark, data_dir, bar_table)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     staged = load_folder(spark, f"{out_dir}/staged_bars", run)
     resample_to_each(history, ["instrument"], resolutions).write.mode("ignore").parquet(staged)
     bars = spark.read.schema(BARS).parquet(staged)
 
     priced = premiums(bars, exact_pairs(catalog)).select(*PREMIUM_KEY, "premium_index")
-    premium_load = load_folder(spark, f"{out_dir}/premium_index", run)
-    in_table_order(priced, PREMIUM_KEY).write.mode("ignore").partitionBy("month").parquet(premium_load)
+    write_load(priced, f"{out_dir}/premium_index", PREMIUM_KEY, run)
 
     seconds = resolution_lengths()[F.col("resolution")]
     differenced = difference_bars(bars, BAR_SERIES, seconds, [parameters.fdim], parameters.thresh)
     _store_differences_and_modes(differenced, out_dir, run, parameters.max_modes)
 
-    check_result_tables(spark, data_dir, out_dir)
+    check_result_tables(spark, data_dir, out_dir, newest_only=True)
 
     at_order = F.col("fdim") == F.lit(parameters.fdim).cast(FDIM)
     has_prices = reduce(and_, (F.col(name).isNotNull() for name in PRICES))
@@ -381,8 +451,7 @@ def refresh_bars(
         _fetch_bars(feed, symbols, parameters).write.parquet(staged)
 
     bars = spark.read.schema(BARS).parquet(staged)
-    priced = in_table_order(bars.dropna(subset=PRICES), BARS_KEY)
-    priced.write.mode("ignore").partitionBy("month").parquet(load_folder(spark, f"{out_dir}/bars", run))
+    write_load(bars.dropna(subset=PRICES), f"{out_dir}/bars", BARS_KEY, run)
     return bars
 
 
@@ -399,9 +468,7 @@ def refresh(
     bars = refresh_bars(feed, catalog, out_dir, run_no, parameters)
 
     differenced = difference_bars(bars, BAR_SERIES, parameters.seconds, [parameters.fdim], parameters.thresh)
-    ffd_load = load_folder(spark, f"{out_dir}/ffd", run)
-    numbered = in_table_order(differenced.withColumn("run_no", F.lit(run_no)), FFD_KEY)
-    numbered.write.mode("ignore").partitionBy("month").parquet(ffd_load)
+    ffd_load = write_load(differenced.withColumn("run_no", F.lit(run_no)), f"{out_dir}/ffd", FFD_KEY, run)
 
     written = spark.read.schema(FFD).parquet(ffd_load)
     record = written.select(
@@ -417,7 +484,7 @@ def scheduled_refresh_restart(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/refresh-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     parameters = Parameters(lookback=1_440)
 
     first_run_at = feed.agg(F.max("received_at") - timedelta(hours=12)).scalar()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import iso_text
 from barloom.operators.series import arrival_batches
-from barloom.sources.history import read_history
-from barloom.sources.schemas import BAR_DOUBLES, FEED, INSTRUMENTS, NON_FINITE, VALUE_FIELDS, VALUES
+from barloom.sources.history import read_catalog, read_history
+from barloom.sources.schemas import BAR_DOUBLES, FEED, NON_FINITE, VALUE_FIELDS, VALUES
 from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
 
 DOCUMENTS = f"instrument bigint, epoch_text string, {VALUE_FIELDS}"
@@ -77,7 +77,7 @@ def append_bar_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-documents-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     folder = f"{out_dir}/bar_documents"
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))

@@ -19,11 +19,12 @@ from pyspark.sql.types import ArrayType, DoubleType
 from barloom.functions.clock import HOUR, MINUTE, bin_number
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.modes import decompose, trailing_modes
-from barloom.operators.series import in_table_order, number_rows, resample, with_lags, with_previous
+from barloom.operators.series import number_rows, resample, with_lags, with_previous
 from barloom.parameters import MAX_MODES
 from barloom.sources.history import read_history
 from barloom.sources.schemas import EMD, FFD_KEY, IMF_COLUMNS, MODE_COLUMNS, PRICES
 from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
+from barloom.tables import write_load
 
 # Frequency bands by period in seconds, from the lower bound to below the upper.
 BANDS = {"energy_fast": (0, 900), "energy_medium": (900, 14_400), "energy_slow": (14_400, math.inf)}
@@ -127,8 +128,7 @@ def upsert_emd(
 
     table = f"{out_dir}/emd"
     for load_no, modes in enumerate(loads, start=1):
-        rows = in_table_order(modes.drop("close").withColumn("load_no", F.lit(load_no)), FFD_KEY)
-        rows.write.partitionBy("month").option("parquet.enable.dictionary", False).parquet(load_folder(spark, table))
+        write_load(modes.drop("close").withColumn("load_no", F.lit(load_no)), table, FFD_KEY, bulk=load_no == 1)
 
     return current_rows(spark, table, f"{EMD}, load_no int", FFD_KEY).select(
         *FFD_KEY,

@@ -398,6 +398,36 @@ DAILY_BAR_COLLECT = f"""
 SELECT instrument, epoch, open, high, low, close, volume, trades AS number, replaced
 FROM {_COMPLETE_FEED_BARS} WHERE epoch > (SELECT max(epoch) - INTERVAL 24 HOUR FROM feed_bars)"""
 
+FEED_HISTORY_FLOW = f"""
+WITH fed AS MATERIALIZED (SELECT instrument, epoch, {VALUES} FROM {resampled(_LAST_WEEK, 60)} WHERE {HAS_PRICES}),
+merged AS MATERIALIZED (
+    SELECT *, 'updated' AS outcome FROM fed SEMI JOIN ohlcvt USING (instrument, epoch)
+    UNION ALL SELECT *, 'inserted' FROM fed ANTI JOIN ohlcvt USING (instrument, epoch)
+    UNION ALL SELECT *, 'kept' FROM {HISTORY} ANTI JOIN fed USING (instrument, epoch))
+SELECT merged.*, coalesce(from_history.close, from_feed.close) AS ffd_close
+FROM merged
+LEFT JOIN {differenced("merged", 60, PRICE_NAMES)} from_history USING (instrument, epoch)
+LEFT JOIN {differenced(_LAST_WEEK, 60, PRICE_NAMES)} from_feed USING (instrument, epoch)"""
+
+CONTINUED_BUCKETS = f"""
+WITH collected AS (SELECT * EXCLUDE (replaced) FROM ({DAILY_BAR_COLLECT})),
+pending AS (
+    SELECT b.* REPLACE ({{'id': instrument, 'vpin': vpin}} AS instrument), micros
+    FROM {last_load("instrument, epoch", HISTORY, "collected")} b
+    JOIN (SELECT instrument, vpin, max(epoch) AS resume_epoch FROM vpin_ohlcv GROUP BY ALL) USING (instrument)
+    JOIN {SIZES} USING (vpin)
+    WHERE epoch > resume_epoch AND {HAS_PRICES} AND volume > 0),
+all_buckets AS (
+    SELECT *, false AS inserted FROM {BUCKETS}
+    UNION ALL
+    SELECT instrument.id, instrument.vpin, max(epoch), first(open ORDER BY epoch), max(high), min(low),
+           last(close ORDER BY epoch), sum(amount) / 1e6, sum(if(buys, amount, 0)) / 1e6,
+           sum(if(buys, 0, amount)) / 1e6, CAST(sum(trades) AS DOUBLE), true
+    FROM {_end_to_end("pending", "epoch", "close", "volume")} GROUP BY instrument, earlier // micros)
+SELECT * EXCLUDE (inserted), row_number() OVER series AS seq,
+       (epoch_us(epoch) - epoch_us(lag(epoch) OVER series)) // 1000000 AS fill_seconds, inserted
+FROM all_buckets WINDOW series AS (PARTITION BY instrument, vpin ORDER BY epoch)"""
+
 ROLLUP_REPAIR = f"""
 SELECT instrument, epoch, {VALUES}, old_close
 FROM {resampled(f"({UPSERT_BARS})", 3600)}

@@ -19,8 +19,8 @@ from barloom.functions.clock import MINUTE, bin_number
 from barloom.operators.pairs import FUTURES_SUFFIX, exact_pairs, premiums
 from barloom.operators.series import join_skewed, number_rows, with_lags, with_previous
 from barloom.parameters import RESOLUTIONS
-from barloom.sources.history import read_history
-from barloom.sources.schemas import INSTRUMENTS, PAIR, PREMIUM_KEY
+from barloom.sources.history import read_catalog, read_history
+from barloom.sources.schemas import PAIR, PREMIUM_KEY
 from barloom.storage import ensure_checkpoint_dir, load_folder
 
 TRAIN_PERCENT = 80
@@ -35,7 +35,7 @@ def pair_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     them. The prefix test becomes an equality: a futures name is cut at each length that some name has.
     """
     ensure_checkpoint_dir(spark)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     history = read_history(spark, data_dir)
 
     prefixes = (
@@ -72,7 +72,7 @@ def pair_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_index(spark: SparkSession, data_dir: str, resolutions: Collection[str] = tuple(RESOLUTIONS)) -> DataFrame:
     """Every future's premium over its spot, in percent, from the stored history at each of the resolutions."""
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     return premiums(history, exact_pairs(catalog), resolutions).select(*PREMIUM_KEY, "premium_index")
 
@@ -90,7 +90,7 @@ def _minute_premiums(history: DataFrame, catalog: DataFrame) -> DataFrame:
 def premium_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's day: the premium's range and mean, and for how long the future traded at a discount."""
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     pair_day = [*PAIR, "bar_date"]
     day_so_far = Window.partitionBy(*pair_day).orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
@@ -119,7 +119,7 @@ def premium_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's usual premium and its two tails, from a sketch that merges across tasks."""
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     quantiles = F.percentile_approx("premium_index", [0.01, 0.5, 0.99], 10_000)
     found = F.col("found")
@@ -134,7 +134,7 @@ def premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_zscore(spark: SparkSession, data_dir: str, span: int = 1_440, min_count: int = 30) -> DataFrame:
     """How unusual each minute's premium is against the pair's premiums of the ``span`` minutes before it."""
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     return _zscores(_minute_premiums(history, catalog), span, min_count).drop("spot_close", "futures_close")
 
 
@@ -189,7 +189,7 @@ def premium_backtest(
     """
     ensure_checkpoint_dir(spark)
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     def side_after(side: Column, minute: Column) -> Column:
         opened = F.when(minute.signal > threshold, -1).when(minute.signal < -threshold, 1).otherwise(0)
@@ -253,7 +253,7 @@ def premium_backtest(
 def premium_reversion_fit(spark: SparkSession, data_dir: str, min_examples: int = 20) -> DataFrame:
     """Per pair, the line that predicts a premium from the one a minute earlier, and the half-life that it implies."""
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     later, earlier = "premium_index", "premium_index_1"
     # Unlike a variance, this test for a constant premium is free of float noise.
@@ -282,7 +282,7 @@ def direction_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/direction-{uuid4().hex}"
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     # An example is seen from the minute after it: lag 1 is its own minute and lag 2 the one before.
     closes = ["spot_close", "futures_close"]

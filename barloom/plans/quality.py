@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 from uuid import uuid4
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import DAY, MINUTE, bin_number, bin_start
 from barloom.parameters import RESOLUTIONS
 from barloom.sources.feed import current_bars
-from barloom.sources.history import read_history
+from barloom.sources.history import read_as_stored, read_catalog, read_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BUCKET_SIZES,
@@ -33,11 +34,28 @@ from barloom.sources.schemas import (
     PREMIUM_KEY,
     TICKS,
     VALUES,
+    WRITABLE_INPUTS,
 )
 from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
 
 
-def key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked_tables(
+    spark: SparkSession, data_dir: str, bar_table: str | None, bucket_table: str | None
+) -> Callable[[str, str], DataFrame]:
+    """A reader of inputs by name and schema that cleans nothing, and takes a written table in place of its input."""
+    locations = {"ohlcvt": bar_table, "vpin_ohlcv": bucket_table}
+
+    def read(table: str, schema: str) -> DataFrame:
+        if table in WRITABLE_INPUTS:
+            return read_as_stored(spark, data_dir, table, locations.get(table))
+        return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+
+    return read
+
+
+def key_repeats(
+    spark: SparkSession, data_dir: str, bar_table: str | None = None, bucket_table: str | None = None
+) -> DataFrame:
     """How far each key is from being unique: the declared ones, and those that the logs would have without repeats."""
     keys = [
         ("exchanges", EXCHANGES, ["id"]),
@@ -48,9 +66,9 @@ def key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         ("feed_bars", FEED, ["symbol", "epoch"]),
         ("ticks", TICKS, ["tick_id"]),
     ]
-    findings = []
+    read, findings = _checked_tables(spark, data_dir, bar_table, bucket_table), []
     for table, schema, key in keys:
-        rows_per_key = spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet").groupBy(*key).count()
+        rows_per_key = read(table, schema).groupBy(*key).count()
         findings.append(
             rows_per_key.select(
                 F.lit(table).alias("table_name"),
@@ -64,12 +82,14 @@ def key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(
+    spark: SparkSession, data_dir: str, bar_table: str | None = None, bucket_table: str | None = None
+) -> DataFrame:
     """The exchanges, instruments, symbols and bucket sizes that rows refer to but that do not exist.
 
     Rows are counted per value first, so a busy instrument reaches the join as a single row.
     """
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     exchanges = spark.read.schema(EXCHANGES).parquet(f"{data_dir}/exchanges.parquet")
     sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{data_dir}/vpin_sizes.parquet")
     foreign_keys = [
@@ -81,9 +101,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         ("bar_edits", EDITS, "instrument", catalog.select("id")),
         ("feed_bars", FEED, "symbol", catalog.select("name")),
     ]
-    findings = []
+    read, findings = _checked_tables(spark, data_dir, bar_table, bucket_table), []
     for table, schema, column, known in foreign_keys:
-        rows = spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet").where(F.col(column).isNotNull())
+        rows = read(table, schema).where(F.col(column).isNotNull())
         orphans = rows.groupBy(column).count().join(known.toDF(column), column, "left_anti")
         findings.append(
             orphans.select(
@@ -96,7 +116,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
 
 
-def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_values(
+    spark: SparkSession, data_dir: str, bar_table: str | None = None, bucket_table: str | None = None
+) -> DataFrame:
     """Per bar table and value: the nulls that a not-null rule stops, and the NaN, infinities and zeros that pass it."""
     counts = [
         F.struct(
@@ -108,21 +130,22 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in VALUES
     ]
-    findings = []
+    read, findings = _checked_tables(spark, data_dir, bar_table, bucket_table), []
     for table, schema in [("feed_bars", FEED), ("ohlcvt", HISTORY), ("vpin_ohlcv", BUCKETS)]:
-        rows = spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+        rows = read(table, schema)
         per_column = rows.agg(F.array(*counts).alias("counts"))
         findings.append(per_column.select(F.lit(table).alias("table_name"), F.inline("counts")))
     return reduce(DataFrame.unionByName, findings)
 
 
-def check_result_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def check_result_tables(spark: SparkSession, data_dir: str, out_dir: str, newest_only: bool = False) -> DataFrame:
     """Count what breaks the constraints of ``ffd``, ``emd`` and ``premium_index``, into ``constraint_violations``.
 
     Each load is checked as it was written, since merging the loads would hide a repeated key. Repeated or unfilled
     keys and unknown resolutions are errors. Unlisted instruments are only reported, as the history may hold them.
+    A job that checks its own work passes ``newest_only``, so that the cost does not grow with earlier runs.
     """
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     tables = [("ffd", FFD, FFD_KEY), ("emd", EMD, FFD_KEY), ("premium_index", PREMIUM, PREMIUM_KEY)]
     checks = []
@@ -133,6 +156,7 @@ def check_result_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         is_unknown = F.col("resolution").isNull() | ~F.col("resolution").isin(*RESOLUTIONS)
 
         loads, reader = finished_loads(spark, f"{out_dir}/{table}"), spark.read.schema(f"{schema}, load string")
+        loads = loads[-1:] if newest_only else loads
         written = reader.option("basePath", f"{out_dir}/{table}").parquet(*loads) if loads else reader.parquet()
         rows_per_key = written.groupBy("load", *key).count()
         for name in instrument_columns:
@@ -168,7 +192,7 @@ def bar_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-quarantine-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     listed = catalog.select(F.col("name").alias("symbol"), F.lit(True).alias("is_listed")).distinct()
     faults = {
@@ -197,7 +221,7 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of minutes without a stored close between two with one, and how many of them the feed could fill."""
     history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     messages = feed.join(catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol")), "symbol")
     day, minute = bin_number(F.col("epoch"), DAY).alias("day"), bin_number(F.col("epoch"), MINUTE).alias("minute")
@@ -244,7 +268,7 @@ def feed_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument and day, how many bars only the history or only the feed has, and how many of the rest agree."""
     history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
     fetched = current_bars(feed.join(symbols, "symbol"), ["instrument"])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import DAY, HOUR, MINUTE
 from barloom.operators.series import resample
 from barloom.sources.feed import current_bars
-from barloom.sources.history import read_history
-from barloom.sources.schemas import BAR_DOUBLES, EXCHANGES, FEED, INSTRUMENTS, NON_FINITE, PRICES, VALUES
+from barloom.sources.history import read_catalog, read_history
+from barloom.sources.schemas import BAR_DOUBLES, EXCHANGES, FEED, NON_FINITE, PRICES, VALUES
 from barloom.storage import ensure_checkpoint_dir, load_folder
 
 REGIME_MEASURES = ["log_return", "log_range"]
@@ -31,7 +31,7 @@ def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Only bars with four positive prices count, since returns mean nothing for the others.
     """
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     exchanges = spark.read.schema(EXCHANGES).parquet(f"{data_dir}/exchanges.parquet")
 
     within_day = Window.partitionBy("instrument", "bar_date").orderBy("epoch")
@@ -60,7 +60,7 @@ def cross_exchange_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     Instruments are named ``EXCHANGE_MARKET``, so the market is what follows the first underscore.
     """
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     listings = catalog.where(F.col("name").contains("_")).select(
         F.col("id").alias("instrument"),

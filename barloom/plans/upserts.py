@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from datetime import timedelta
 from functools import reduce
-from operator import or_
 from typing import Any
 from uuid import uuid4
 
@@ -21,11 +20,11 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import MINUTE
 from barloom.operators.fracdiff import difference_bars
 from barloom.operators.pairs import exact_pairs, premiums
-from barloom.operators.series import in_table_order, in_touched_bins, resample
+from barloom.operators.series import in_touched_bins, resample
 from barloom.parameters import resolution_seconds
 from barloom.plans.messages import KEEP_NULLS, message_members
 from barloom.sources.feed import current_bars
-from barloom.sources.history import canonical_bars, read_history
+from barloom.sources.history import canonical_bars, read_catalog, read_history, writable_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BARS,
@@ -37,7 +36,6 @@ from barloom.sources.schemas import (
     FFD_KEY,
     HISTORY,
     HISTORY_KEY,
-    INSTRUMENTS,
     NON_FINITE,
     PREMIUM,
     PREMIUM_KEY,
@@ -45,7 +43,10 @@ from barloom.sources.schemas import (
     STORED_TABLES,
     VALUES,
 )
-from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder, load_number
+from barloom.tables import any_null, write_load
+
+MERGED_HISTORY = f"{HISTORY}, outcome string"
 
 # The layout that older consumers read, in which the trade count is called number.
 LEGACY_BARS = f"instrument bigint, epoch timestamp_ntz, {PRICE_FIELDS}, volume double, number bigint"
@@ -55,6 +56,32 @@ LEGACY_VALUES = [*BAR_DOUBLES, "number"]
 PARAMETERS_PER_STATEMENT = 30_000
 
 
+def judged_bars(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The feed's current bars, once per ``instrument`` of their symbol, with the ``reason`` if one cannot be stored."""
+    symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
+    reason = F.when(F.col("instrument").isNull(), "unlisted_symbol").when(any_null(VALUES), "missing_value")
+    return current_bars(feed, ["symbol"]).join(symbols, "symbol", "left").withColumn("reason", reason)
+
+
+def merge_bars(bars: DataFrame, table: str, run: str | None = None) -> None:
+    """Upsert minute bars into a bar table, each with the ``outcome`` that it was ``inserted`` or ``updated``.
+
+    Only the months of these bars are read. A bar that an earlier merge left with the same values is not written
+    again, so a repeated merge changes nothing and overlapping lookbacks cost only what is new in them.
+    """
+    months = bars.agg(F.collect_set(F.trunc("epoch", "month").cast("string"))).first()[0]
+    stored = current_rows(bars.sparkSession, table, MERGED_HISTORY, HISTORY_KEY, F.col("month").isin(months))
+    merged_values = F.when(F.col("outcome").isNotNull(), F.struct(*VALUES)).alias("merged_values")
+    changed = (
+        bars.select(*HISTORY_KEY, *VALUES)
+        .join(stored.select(*HISTORY_KEY, merged_values, F.lit("updated").alias("outcome")), HISTORY_KEY, "left")
+        .where(~F.struct(*VALUES).eqNullSafe(F.col("merged_values")))
+        .drop("merged_values")
+        .fillna("inserted", "outcome")
+    )
+    write_load(changed, table, HISTORY_KEY, run)
+
+
 def upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str | None = None) -> DataFrame:
     """Merge the feed's current bars into ``ohlcvt``; incomplete and unlisted ones go to ``rejected_bars``.
 
@@ -63,70 +90,57 @@ def upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/upsert-bars-{uuid4().hex}"
-    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
-
-    table = f"{out_dir}/ohlcvt"
-    if not finished_loads(spark, table):
-        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    catalog = read_catalog(spark, data_dir)
 
-    symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
-    lacks_value = reduce(or_, (F.col(name).isNull() for name in VALUES))
-    reason = F.when(F.col("instrument").isNull(), "unlisted_symbol").when(lacks_value, "missing_value")
-    bars = current_bars(feed, ["symbol"]).join(symbols, "symbol", "left").withColumn("reason", reason).checkpoint()
+    table = writable_history(spark, data_dir, f"{out_dir}/ohlcvt")
+    bars = judged_bars(feed, catalog).checkpoint()
     rejected = bars.where(F.col("reason").isNotNull())
     rejected.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/rejected_bars", run))
 
-    stored = current_rows(spark, table, HISTORY, HISTORY_KEY).select(*HISTORY_KEY, F.lit("updated").alias("outcome"))
-    accepted = (
-        bars.where(F.col("reason").isNull())
-        .select(*HISTORY_KEY, *VALUES)
-        .join(stored, HISTORY_KEY, "left")
-        .fillna("inserted", "outcome")
-    )
-    load_dir = load_folder(spark, table, run)
-    in_table_order(accepted, HISTORY_KEY).write.mode("ignore").partitionBy("month").parquet(load_dir)
-    return current_rows(spark, table, f"{HISTORY}, outcome string", HISTORY_KEY).fillna("kept", "outcome")
+    merge_bars(bars.where(F.col("reason").isNull()), table, run)
+    return current_rows(spark, table, MERGED_HISTORY, HISTORY_KEY).fillna("kept", "outcome")
 
 
-def daily_bar_collect(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 1) -> DataFrame:
+def daily_bar_collect(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: int = 1,
+    bar_table: str | None = None,
+    run: str | None = None,
+) -> DataFrame:
     """Upsert the feed's last ``days`` into ``legacy_bars``, and announce each bar as JSON on ``legacy_bar_channel``.
 
-    Bars that cannot be stored go to ``skipped_bars``. Returns the written bars, with ``replaced`` true where the table
-    already had the key.
+    Given a ``bar_table`` that other jobs share, the bars go there instead, in its current layout. Bars that cannot be
+    stored go to ``skipped_bars``. Returns the written bars, with ``replaced`` true where the table already had the
+    key. Started again under the same ``run`` name, the job skips the writes that had finished.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/daily-collect-{uuid4().hex}"
-    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
 
-    table = f"{out_dir}/legacy_bars"
-    if not finished_loads(spark, table):
-        history.withColumnRenamed("trades", "number").write.parquet(load_folder(spark, table))
-    is_recent = F.col("epoch") > feed.agg(F.max("epoch") - timedelta(days=days)).scalar()
-    stored_before = current_rows(spark, table, LEGACY_BARS, HISTORY_KEY).where(is_recent)
+    if bar_table:
+        table, schema, count_name = writable_history(spark, data_dir, bar_table), HISTORY, "trades"
+    else:
+        table, schema, count_name = f"{out_dir}/legacy_bars", LEGACY_BARS, "number"
+        if not finished_loads(spark, table):
+            copy = read_history(spark, data_dir).withColumnRenamed("trades", count_name)
+            write_load(copy, table, HISTORY_KEY, bulk=True)
 
-    symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
-    lacks_value = reduce(or_, (F.col(name).isNull() for name in VALUES))
-    reason = F.when(F.col("instrument").isNull(), "unlisted_symbol").when(lacks_value, "missing_value")
-    bars = (
-        current_bars(feed.where(is_recent), ["symbol"])
-        .join(symbols, "symbol", "left")
-        .withColumn("reason", reason)
-        .withColumnRenamed("trades", "number")
-        .checkpoint()
-    )
-    bars.where(F.col("reason").isNotNull()).write.parquet(load_folder(spark, f"{out_dir}/skipped_bars"))
+    is_recent = F.col("epoch") > feed.agg(F.max("epoch") - timedelta(days=days)).scalar()
+    bars = judged_bars(feed.where(is_recent), read_catalog(spark, data_dir)).checkpoint()
+    skipped = bars.where(F.col("reason").isNotNull()).withColumnRenamed("trades", "number")
+    skipped.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/skipped_bars", run))
 
-    load_dir = load_folder(spark, table)
-    bars.where(F.col("reason").isNull()).select(*HISTORY_KEY, *LEGACY_VALUES).write.parquet(load_dir)
-    written = spark.read.schema(LEGACY_BARS).parquet(load_dir)
+    taken = bars.where(F.col("reason").isNull()).select(*HISTORY_KEY, *VALUES)
+    load_dir = write_load(taken.withColumnRenamed("trades", count_name), table, HISTORY_KEY, run)
+    written = spark.read.schema(schema).parquet(load_dir).drop("month").withColumnRenamed(count_name, "number")
 
     announcements = written.orderBy(*HISTORY_KEY).select(F.to_json(message_members(LEGACY_VALUES), KEEP_NULLS))
-    announcements.write.text(load_folder(spark, f"{out_dir}/legacy_bar_channel"))
+    announcements.write.mode("ignore").text(load_folder(spark, f"{out_dir}/legacy_bar_channel", run))
 
+    stored_before = current_rows(spark, table, schema, HISTORY_KEY, before=load_number(load_dir)).where(is_recent)
     replaced = stored_before.select(*HISTORY_KEY, F.lit(True).alias("replaced"))
     return written.join(replaced, HISTORY_KEY, "left").fillna(False, "replaced")
 
@@ -137,31 +151,25 @@ def rollup_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The result equals a full rebuild. Returns the rebuilt bars, each with the ``old_close`` that it had before.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/rollup-repair-{uuid4().hex}"
-    history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     seconds = resolution_seconds(resolution)
 
-    minute_table, rollup_table = f"{out_dir}/ohlcvt", f"{out_dir}/bars"
+    minute_table, rollup_table = writable_history(spark, data_dir, f"{out_dir}/ohlcvt"), f"{out_dir}/bars"
     at_resolution = F.col("resolution") == resolution
-    if not finished_loads(spark, minute_table):
-        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, minute_table))
     if current_rows(spark, rollup_table, BARS, BARS_KEY).where(at_resolution).isEmpty():
         first_rollup = resample(current_rows(spark, minute_table, HISTORY, HISTORY_KEY), ["instrument"], seconds)
-        first_rollup = in_table_order(first_rollup.withColumn("resolution", F.lit(resolution)), BARS_KEY)
-        first_rollup.write.partitionBy("month").parquet(load_folder(spark, rollup_table))
+        write_load(first_rollup.withColumn("resolution", F.lit(resolution)), rollup_table, BARS_KEY, bulk=True)
     rollup_before = current_rows(spark, rollup_table, BARS, BARS_KEY).where(at_resolution)
 
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
-    merge_dir = load_folder(spark, minute_table)
     complete = current_bars(feed.join(symbols, "symbol"), ["instrument"]).drop("msg_id").dropna()
-    in_table_order(complete, HISTORY_KEY).write.partitionBy("month").parquet(merge_dir)
+    merge_dir = write_load(complete, minute_table, HISTORY_KEY)
 
     merged = spark.read.schema(HISTORY).parquet(merge_dir)
     minutes = in_touched_bins(current_rows(spark, minute_table, HISTORY, HISTORY_KEY), merged, ["instrument"], seconds)
-    repair_dir = load_folder(spark, rollup_table)
     rebuilt = resample(minutes, ["instrument"], seconds).withColumn("resolution", F.lit(resolution))
-    in_table_order(rebuilt, BARS_KEY).write.partitionBy("month").parquet(repair_dir)
+    repair_dir = write_load(rebuilt, rollup_table, BARS_KEY)
 
     repaired = spark.read.schema(BARS).parquet(repair_dir).drop("resolution", "month")
     return repaired.join(rollup_before.select(*HISTORY_KEY, F.col("close").alias("old_close")), HISTORY_KEY, "left")
@@ -181,7 +189,7 @@ def upsert_ffd(
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/upsert-ffd-{uuid4().hex}"
     history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
     fetched = current_bars(feed.join(symbols, "symbol"), ["instrument"])
@@ -191,7 +199,7 @@ def upsert_ffd(
         bars = resample(minutes, ["instrument"], 5 * MINUTE)
         differenced = difference_bars(bars, ["instrument"], 5 * MINUTE, load_orders)
         rows = differenced.withColumns({"resolution": F.lit("5Min"), "load_no": F.lit(load_no)})
-        in_table_order(rows, FFD_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+        write_load(rows, table, FFD_KEY, bulk=load_no == 1)
 
     return current_rows(spark, table, f"{FFD}, load_no int", FFD_KEY).select(*FFD_KEY, "close", "load_no")
 
@@ -204,7 +212,7 @@ def upsert_premium(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/upsert-premium-{uuid4().hex}"
     history = read_history(spark, data_dir)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
     fetched = current_bars(feed.join(symbols, "symbol"), ["instrument"])
@@ -214,7 +222,7 @@ def upsert_premium(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for load_no, minutes in enumerate([history, fetched], start=1):
         priced = premiums(minutes, pairs, ["1Min"])
         rows = priced.select(*PREMIUM_KEY, "premium_index", F.lit(load_no).alias("load_no"))
-        in_table_order(rows, PREMIUM_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+        write_load(rows, table, PREMIUM_KEY, bulk=load_no == 1)
 
     return current_rows(spark, table, f"{PREMIUM}, load_no int", PREMIUM_KEY)
 
@@ -231,8 +239,7 @@ def migrate_older_tables(
     listed = catalog.select(F.col("id").alias("instrument"), F.lit(True).alias("is_listed"))
     known_sizes = sizes.select(F.col("id").alias("vpin"), F.lit(True).alias("is_known_size"))
 
-    lacks_value = reduce(or_, (F.col(name).isNull() for name in VALUES))
-    bars = canonical_bars(older_bars).withColumn("reason", F.when(lacks_value, "missing_value"))
+    bars = canonical_bars(older_bars).withColumn("reason", F.when(any_null(VALUES), "missing_value"))
     buckets = canonical_bars(older_buckets, BUCKETS).join(known_sizes, "vpin", "left")
     buckets = buckets.withColumn("reason", F.when(F.col("is_known_size").isNull(), "unknown_size"))
     reason = (
@@ -247,8 +254,8 @@ def migrate_older_tables(
         judged = rows.join(listed, "instrument", "left").select(*key, *values, reason.alias("reason"))
         rejected_dir = load_folder(spark, f"{out_dir}/unmigrated_{table}")
         judged.where(F.col("reason").isNotNull()).write.parquet(rejected_dir)
-        accepted, load_dir = judged.where(F.col("reason").isNull()), load_folder(spark, f"{out_dir}/{table}")
-        in_table_order(accepted.drop("reason"), key).write.partitionBy("month").parquet(load_dir)
+        accepted = judged.where(F.col("reason").isNull()).drop("reason")
+        load_dir = write_load(accepted, f"{out_dir}/{table}", key, bulk=True)
 
         migrated = spark.read.schema(schema).parquet(load_dir).select(*HISTORY_KEY, *VALUES)
         rejected = spark.read.schema("instrument bigint, reason string").parquet(rejected_dir)

@@ -21,9 +21,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.series import in_table_order, join_skewed
+from barloom.files import list_names
+from barloom.operators.series import join_skewed
 from barloom.sources.feed import current_bars
-from barloom.sources.history import read_history
+from barloom.sources.history import read_buckets, read_catalog, writable_history
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     BUCKET_VALUES,
@@ -32,15 +33,16 @@ from barloom.sources.schemas import (
     FEED,
     HISTORY,
     HISTORY_KEY,
-    INSTRUMENTS,
     LINES,
     NON_FINITE,
     VALUES,
 )
-from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
+from barloom.tables import write_load
 
 BAR_COLUMNS = [*HISTORY_KEY, *VALUES]
 LINE_KEY = ["file_name", "line_no"]
+LOADED_FILES, FILE_KEY = "file_name string, checksum bigint", ["file_name", "checksum"]
 
 # What a field must look like. A cast alone is too lenient: it trims, and takes "Infinity", "1d" or half a date.
 INTEGER = r"\A[+-]?[0-9]+\z"
@@ -84,7 +86,7 @@ def csv_convert(
     has_all_columns = reduce(and_, (F.col(place).isNotNull() for place in places))
 
     texts = {name: F.try_element_at("fields", F.col(f"{name}_at")) for name in BAR_COLUMNS}
-    count, magnitude = F.col("trades"), F.abs(_finite_decimal(F.col("trades")))
+    count, magnitude = F.col("trades"), F.abs(finite_decimal(F.col("trades")))
     # A count is cut as text, with its point moved by the exponent. A double or a decimal would round it first.
     mantissa = F.regexp_extract(count, r"([0-9.]+)", 1)
     digits = F.regexp_replace(mantissa, r"\A[0.]+|\.", "")
@@ -95,7 +97,7 @@ def csv_convert(
     values = {
         "instrument": F.when(F.col("instrument").rlike(INTEGER), F.col("instrument").try_cast("bigint")),
         "epoch": F.when(F.col("epoch").rlike(ZONED_TIME), F.substring("epoch", 1, 19).try_cast("timestamp_ntz")),
-        **{name: _finite_decimal(F.col(name)) for name in BAR_DOUBLES},
+        **{name: finite_decimal(F.col(name)) for name in BAR_DOUBLES},
         "trades": whole_count,
     }
     fault = (
@@ -170,19 +172,19 @@ def csv_bulk_load(
     A file goes in wholly or not at all: every line must be well-formed, name a listed instrument and have a key that
     is neither stored nor on any other line. The others' ``faulty_lines`` are kept with the reason. All files are
     added in one write. Started again under the same ``run`` name, a load adds nothing twice and reports the same.
+
+    ``loaded_files`` remembers each loaded file by its name and a checksum. Offered again, all its lines clash, so it
+    cannot bring back bars that were deleted since.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     out_dir = out_dir or f"{shared_dir}/csv-load-{uuid4().hex}"
-    history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     if csv_dir:
         lines = read_lines(spark, csv_dir)
     else:
         lines = spark.read.schema(LINES).parquet(f"{data_dir}/load_lines.parquet")
 
-    table = f"{out_dir}/ohlcvt"
-    if not finished_loads(spark, table):
-        in_table_order(history, HISTORY_KEY).write.partitionBy("month").parquet(load_folder(spark, table))
+    table = writable_history(spark, data_dir, f"{out_dir}/ohlcvt")
     stored = current_rows(spark, table, HISTORY, HISTORY_KEY)
 
     texts = {name: F.get("fields", place) for place, name in enumerate(BAR_COLUMNS)}
@@ -195,7 +197,7 @@ def csv_bulk_load(
             "*",
             F.when(texts["instrument"].rlike(INTEGER), texts["instrument"].try_cast("bigint")).alias("instrument"),
             F.when(texts["epoch"].rlike(PLAIN_TIME), texts["epoch"].try_cast("timestamp_ntz")).alias("epoch"),
-            *(_finite_decimal(texts[name]).alias(name) for name in BAR_DOUBLES),
+            *(finite_decimal(texts[name]).alias(name) for name in BAR_DOUBLES),
             F.when(texts["trades"].rlike(INTEGER), texts["trades"].try_cast("bigint")).alias("trades"),
         )
         .select(*LINE_KEY, "line", *BAR_COLUMNS, fault.alias("fault"))
@@ -204,12 +206,16 @@ def csv_bulk_load(
 
     # Only keys that stand on a single line are joined back, and by line: a much repeated key makes no hot spot.
     well_formed = F.col("fault").isNull()
+    checksum = F.bit_xor(F.xxhash64("line_no", "line")).alias("checksum")
+    remembered = current_rows(spark, f"{out_dir}/loaded_files", LOADED_FILES, FILE_KEY)
+    loaded_before = parsed.groupBy("file_name").agg(checksum).join(remembered, FILE_KEY, "left_semi")
     free_lines = (
         parsed.where(well_formed)
         .groupBy(*HISTORY_KEY)
         .agg(F.count("*").alias("uses"), F.max("file_name").alias("file_name"), F.max("line_no").alias("line_no"))
         .where(F.col("uses") == 1)
         .join(stored, HISTORY_KEY, "left_anti")
+        .join(loaded_before, "file_name", "left_anti")
         .select(*LINE_KEY, F.lit(True).alias("is_free"))
     )
     listed = catalog.select(F.col("id").alias("instrument"), F.lit(True).alias("is_listed"))
@@ -235,21 +241,20 @@ def csv_bulk_load(
         F.count_if("unknown_instrument").alias("unknown_instruments"),
         F.count_if("key_clash").alias("key_clashes"),
         (F.count("reason") == 0).alias("loaded"),
+        checksum,
     )
     faulty = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
     faulty.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/faulty_lines", run))
     loadable = join_skewed(checked, files.where(F.col("loaded")), ["file_name"], "left_semi", salt_by="line_no")
-    load_dir = load_folder(spark, table, run)
-    new_bars = in_table_order(loadable.select(*BAR_COLUMNS, "file_name"), HISTORY_KEY)
-    new_bars.write.mode("ignore").partitionBy("month").parquet(load_dir)
-
-    added = (
-        spark.read.schema("volume double, file_name string")
-        .parquet(load_dir)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("rows_added"), F.sum("volume").alias("volume_added"))
-    )
-    return files.join(added, "file_name", "left").fillna(0, ["rows_added", "volume_added"])
+    load_dir = write_load(loadable.select(*BAR_COLUMNS, "file_name"), table, HISTORY_KEY, run)
+    loaded_now = files.where(F.col("loaded")).select(*FILE_KEY)
+    loaded_now.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/loaded_files", run))
+
+    # A run that is restarted late may find its load compacted and expired. Its verdicts still tell what that held.
+    if list_names(spark, load_dir):
+        loadable = spark.read.schema("volume double, file_name string").parquet(load_dir)
+    added = loadable.groupBy("file_name").agg(F.count("*").alias("rows_added"), F.sum("volume").alias("volume_added"))
+    return files.drop("checksum").join(added, "file_name", "left").fillna(0, ["rows_added", "volume_added"])
 
 
 def bar_dump_export(
@@ -261,7 +266,7 @@ def bar_dump_export(
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-export-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet").replace(NON_FINITE, None, BAR_DOUBLES)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     if drop_earliest:
         starts = feed.groupBy("symbol").agg(F.min("epoch").alias("earliest"))
@@ -285,13 +290,12 @@ def bar_dump_export(
 def bucket_dump_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each series of volume buckets, with zeros for missing values. Counts keep their fractions."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bucket-export-{uuid4().hex}"
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
+    buckets = read_buckets(spark, data_dir)
 
     folders = ["of_instrument", "of_vpin"]
     export_dir = load_folder(spark, f"{out_dir}/bucket_export")
     (
-        buckets.replace(NON_FINITE, 0.0, BUCKET_VALUES)
-        .fillna(0.0, BUCKET_VALUES)
+        buckets.fillna(0.0, BUCKET_VALUES)
         .withColumns({"of_instrument": F.col("instrument"), "of_vpin": F.col("vpin")})
         .orderBy(*folders, "epoch")
         .withColumn("epoch", F.col("epoch").cast("string"))
@@ -313,7 +317,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _finite_decimal(text: Column) -> Column:
+def finite_decimal(text: Column) -> Column:
     """A decimal number, with or without an exponent, that fits a double; null for any other text."""
     number = text.try_cast("double")
     return F.when(text.rlike(DECIMAL) & (F.abs(number) < math.inf), number)

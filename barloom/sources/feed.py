@@ -66,7 +66,7 @@ def newest_current_bars(messages: DataFrame, keys: Sequence[str], limit: Column
         in_group = F.col(keys[0]).isin([row[0] for row in furthest[rank:next_rank]]) if next_rank else F.lit(True)
         in_reach |= in_group & (epoch >= F.lit(furthest[rank]["first_day"]).cast("timestamp_ntz"))
 
-    reached = join_skewed(dated.where(in_reach), starts, keys, salt_by="msg_id")
+    reached = join_skewed(dated.where(in_reach), starts, keys, salt_by="msg_id", stored=True)
     place_in_day = F.row_number().over(Window.partitionBy(*series_day).orderBy(F.desc("epoch")))
     return (
         current_bars(reached.where(F.col("day") >= F.col("first_day")), series_day)

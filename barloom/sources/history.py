@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import datetime
+import math
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.bucketing import monthly_counts
+from barloom.files import list_names
 from barloom.operators.series import join_skewed, number_rows
 from barloom.sources.schemas import (
     BUCKETS,
+    BUCKETS_KEY,
     EXCHANGES,
     FEED,
     HISTORY,
     HISTORY_KEY,
-    INSTRUMENTS,
     NON_FINITE,
     STORED_TABLES,
     VALUES,
+    WRITABLE_INPUTS,
 )
-from barloom.storage import current_rows, finished_loads
+from barloom.storage import current_rows, finished_loads, load_number
+from barloom.tables import write_load
 
 # What earlier generations of the tables called some columns.
 OLDER_NAMES = {"number": "trades", "buyvolume": "buy_volume", "sellvolume": "sell_volume"}
 
+# Up to so many instruments of a month are named in its scan, so that Parquet skips the others.
+FEW_INSTRUMENTS = 32
+
 
 def canonical_bars(rows: DataFrame, schema: str = HISTORY) -> DataFrame:
     """Give bars from another store, such as ``spark.read.jdbc(...)``, the names, order and types of a current table.
@@ -48,17 +56,124 @@ def canonical_bars(rows: DataFrame, schema: str = HISTORY) -> DataFrame:
     return typed.replace(NON_FINITE, None, [name for name, kind in typed.dtypes if kind == "double"])
 
 
+def keyed_table(spark: SparkSession, data_dir: str, name: str, location: str | None = None) -> str | None:
+    """The folder of the written table that stands in for an input, or None if the input is plain Parquet.
+
+    A given ``location`` is a written table as soon as a load was begun in it. Without one, the data folder's table
+    ``name`` takes the place of ``<name>.parquet`` once a load has finished. So what a job writes with the data folder
+    as its output, all later jobs see.
+    """
+    if location:
+        return location if list_names(spark, f"{location}/load=*") else None
+    return f"{data_dir}/{name}" if finished_loads(spark, f"{data_dir}/{name}") else None
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str, location: str | None = None) -> DataFrame:
+    """The current rows of one of the ``WRITABLE_INPUTS``, with NaN and repeated keys left as they are."""
+    schema, key = WRITABLE_INPUTS[name]
+    if not (table := keyed_table(spark, data_dir, name, location)):
+        return spark.read.schema(schema).parquet(location or f"{data_dir}/{name}.parquet")
+    return _minute_bars(spark, table) if name == "ohlcvt" else current_rows(spark, table, schema, key)
+
+
+def read_catalog(spark: SparkSession, data_dir: str, catalog_table: str | None = None) -> DataFrame:
+    """The instruments, with those that were registered since. ``catalog_table`` is found by ``keyed_table``."""
+    return read_as_stored(spark, data_dir, "instruments", catalog_table)
+
+
 def read_history(spark: SparkSession, data_dir: str, bar_table: str | None = None) -> DataFrame:
     """The current one-minute bars, in the current layout and with null for every missing number.
 
-    ``bar_table`` is a keyed table that jobs have written, or plain Parquet in any layout that ``canonical_bars``
-    takes. It defaults to the data folder's keyed table ``ohlcvt`` once there is one, and to its ``ohlcvt.parquet``
-    until then. So what a job loads, edits or merges with the data folder as its output, all later jobs see.
+    ``bar_table`` is a ``keyed_table``, or plain Parquet in any layout that ``canonical_bars`` takes. Of a table with
+    several resolutions, only the one-minute bars are read.
     """
-    keyed_table = bar_table or f"{data_dir}/ohlcvt"
-    if finished_loads(spark, keyed_table):
-        return current_rows(spark, keyed_table, HISTORY, HISTORY_KEY)
-    return canonical_bars(spark.read.parquet(bar_table or f"{data_dir}/ohlcvt.parquet"))
+    if table := keyed_table(spark, data_dir, "ohlcvt", bar_table):
+        return canonical_bars(_minute_bars(spark, table))
+    rows = spark.read.parquet(bar_table or f"{data_dir}/ohlcvt.parquet")
+    return canonical_bars(rows.where(_is_minute_bar()) if "resolution" in rows.columns else rows)
+
+
+def read_buckets(spark: SparkSession, data_dir: str, bucket_table: str | None = None) -> DataFrame:
+    """The current volume buckets, with null for every missing number. ``bucket_table`` is found by ``keyed_table``."""
+    return canonical_bars(read_as_stored(spark, data_dir, "vpin_ohlcv", bucket_table), BUCKETS)
+
+
+def writable_history(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Make a folder a keyed table of one-minute bars, from a copy of the history if it is none yet, and return it."""
+    if not finished_loads(spark, table):
+        _start_table(read_history(spark, data_dir), table, HISTORY_KEY)
+    return table
+
+
+def writable_buckets(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The same for a table of volume buckets."""
+    if not finished_loads(spark, table):
+        _start_table(read_buckets(spark, data_dir), table, BUCKETS_KEY)
+    return table
+
+
+def _start_table(rows: DataFrame, table: str, key: list[str]) -> None:
+    if list_names(rows.sparkSession, f"{table}/*.parquet"):
+        raise ValueError(f"{table} holds plain Parquet, which jobs only read; name a new folder or a written table")
+    write_load(rows, table, key, bulk=True)
+
+
+def _is_minute_bar() -> Column:
+    return F.col("resolution").isNull() | (F.col("resolution") == "1Min")
+
+
+def _minute_bars(spark: SparkSession, table: str, months: Column | bool = True, before: float = math.inf) -> DataFrame:
+    rows = current_rows(spark, table, f"{HISTORY}, resolution string", HISTORY_KEY, months, _is_minute_bar(), before)
+    return rows.drop("resolution")
+
+
+def read_end(
+    spark: SparkSession, data_dir: str, limit: int, newest: bool, series: Sequence[str], bar_table: str | None = None
+) -> DataFrame:
+    """Bars that include the ``limit`` newest, or oldest, of every ``series``: of each instrument, or of all together.
+
+    A written table is walked from that end, month by month, on its counts of rows. The walk ends for a series once it
+    is sure to have enough, whatever later loads have deleted, and no further month is opened for it. A month that only
+    a few thin or retired instruments reach is read for them alone. Any other table is read whole.
+    """
+    table = keyed_table(spark, data_dir, "ohlcvt", bar_table)
+    loads = finished_loads(spark, table) if table else []
+    if not loads or not (in_base := monthly_counts(spark, loads[0], "instrument bigint, resolution string")):
+        return read_history(spark, data_dir, bar_table)
+
+    month, is_deleted = F.trunc("epoch", "month").alias("month"), F.col("deleted").eqNullSafe(True)
+    changes = (
+        spark.read.schema("instrument bigint, epoch timestamp_ntz, resolution string, deleted boolean")
+        .parquet(*loads[1:], recursiveFileLookup=True)
+        .where(_is_minute_bar())
+        .groupBy(*HISTORY_KEY)
+        .agg(F.bool_or(is_deleted).alias("deleted"))
+        .groupBy("instrument", month)
+        .agg(F.count_if(~is_deleted).alias("written"), F.count_if(is_deleted).alias("removed"))
+    )
+    walked = Window.partitionBy(*series).orderBy(F.desc("month") if newest else "month")
+    reached = (
+        in_base.where(_is_minute_bar())
+        .join(changes, ["instrument", "month"], "full")
+        .fillna(0)
+        .groupBy(*series, "month")
+        .agg(F.sum(F.greatest(F.col("count") - F.col("removed"), "written")).alias("sure"))
+        .withColumn("found_before", F.sum("sure").over(walked) - F.col("sure"))
+        .where(F.col("found_before") < limit)
+    )
+
+    def of_months(months: list[date]) -> DataFrame:
+        return canonical_bars(_minute_bars(spark, table, F.col("month").isin(months), load_number(loads[-1]) + 1))
+
+    if not series:
+        return of_months(reached.agg(F.collect_set("month")).first()[0])
+    place = F.row_number().over(Window.partitionBy("month").orderBy("instrument"))
+    first_few = reached.withColumn("place", place).where(F.col("place") <= FEW_INSTRUMENTS + 1)
+    instruments = dict(first_few.groupBy("month").agg(F.collect_list("instrument")).collect())
+    sparse = {month: ids for month, ids in instruments.items() if len(ids) <= FEW_INSTRUMENTS}
+    is_thin = F.col("instrument").isin(sorted(set().union(*sparse.values())))
+    crowded = [month for month in instruments if month not in sparse]
+    return of_months(list(instruments)).where(is_thin).unionByName(of_months(crowded).where(~is_thin))
 
 
 def instrument_history(
@@ -69,7 +184,7 @@ def instrument_history(
     The instrument's and the exchange's names are null where the catalog does not list them.
     """
     history = read_history(spark, data_dir, bar_table)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     exchanges = spark.read.schema(EXCHANGES).parquet(f"{data_dir}/exchanges.parquet")
     if instruments is not None:
         history = history.where(F.col("instrument").isin(list(instruments)))
@@ -107,20 +222,20 @@ def history_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def oldest_bars(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
+def oldest_bars(spark: SparkSession, data_dir: str, limit: int = 10_000, bar_table: str | None = None) -> DataFrame:
     """The first ``limit`` bars of the replay order. Each task keeps only its own first ones, so nothing is sorted."""
-    history = read_history(spark, data_dir)
+    history = read_end(spark, data_dir, limit, newest=False, series=[], bar_table=bar_table)
     seq = F.row_number().over(Window.orderBy("epoch", "instrument")).cast("bigint")
     return history.orderBy("epoch", "instrument").limit(limit).select(seq.alias("seq"), "instrument", "epoch", *VALUES)
 
 
-def newest_bars(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+def newest_bars(spark: SparkSession, data_dir: str, limit: int = 100, bar_table: str | None = None) -> DataFrame:
     """Each instrument's ``limit`` newest bars, numbered from the newest as ``recency``.
 
     Up to a threshold, Spark makes each task pass on only its own newest bars, so next to nothing is shuffled. Beyond
     it a window would send whole instruments to single tasks, so the bars are numbered day by day.
     """
-    history = read_history(spark, data_dir)
+    history = read_end(spark, data_dir, limit, newest=True, series=["instrument"], bar_table=bar_table)
     if limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         seq = F.row_number().over(Window.partitionBy("instrument").orderBy(F.desc("epoch")))
         newest = history.withColumn("seq", seq).where(F.col("seq") <= limit)
@@ -129,13 +244,15 @@ def newest_bars(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFra
     return newest.select("instrument", F.col("seq").cast("int").alias("recency"), "epoch", *VALUES)
 
 
-def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_read(
+    spark: SparkSession, data_dir: str, bar_table: str | None = None, bucket_table: str | None = None
+) -> DataFrame:
     """The bars that each series of volume buckets still has to process: those after its newest bucket.
 
     A series that has not begun gives no rows, rather than its instrument's whole history.
     """
-    history = read_history(spark, data_dir)
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
+    history = read_history(spark, data_dir, bar_table)
+    buckets = read_buckets(spark, data_dir, bucket_table)
 
     resume_points = buckets.groupBy("instrument", "vpin").agg(F.max("epoch").alias("resume_epoch"))
     return (
@@ -145,15 +262,17 @@ def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_epochs(
+    spark: SparkSession, data_dir: str, bar_table: str | None = None, bucket_table: str | None = None
+) -> DataFrame:
     """Where a restart must resume: per listed instrument, the end of its history, its feed and its buckets.
 
     ``pending_bars`` counts the feed's bars beyond the history, and ``table_epoch`` is the end of all history.
     """
-    history = read_history(spark, data_dir)
+    history = read_end(spark, data_dir, 1, newest=True, series=["instrument"], bar_table=bar_table)
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
-    buckets = spark.read.schema(BUCKETS).parquet(f"{data_dir}/vpin_ohlcv.parquet")
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    buckets = read_buckets(spark, data_dir, bucket_table)
+    catalog = read_catalog(spark, data_dir)
 
     stored_ends = history.groupBy("instrument").agg(F.max("epoch").alias("stored_epoch"))
     bucket_ends = buckets.groupBy("instrument").agg(F.max("epoch").alias("bucket_epoch"))
@@ -184,7 +303,7 @@ def latest_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exchange with how many instruments it lists, and how much history is stored of them."""
     history = read_history(spark, data_dir)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
     exchanges = spark.read.schema(EXCHANGES).parquet(f"{data_dir}/exchanges.parquet")
 
     per_instrument = history.groupBy(F.col("instrument").alias("id")).agg(

@@ -11,6 +11,8 @@ USING (symbol, epoch)"""
 
 LOOKBACK_BARS = f"SELECT symbol, epoch, recency, {VALUES} FROM {newest(CURRENT, 'symbol', 10_080)}"
 
+INDEXED_LOOKBACK_BARS = LOOKBACK_BARS
+
 FEED_LATENESS = """
 WITH sent AS (
     SELECT *, (epoch_us(received_at) - epoch_us(epoch) - 60000000) / 1e6 AS delay,

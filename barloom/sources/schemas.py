@@ -69,3 +69,10 @@ STORED_TABLES = {
     "emd": (EMD, FFD_KEY),
     "premium_index": (PREMIUM, PREMIUM_KEY),
 }
+
+# The inputs that jobs also write to, with their columns and keys.
+WRITABLE_INPUTS = {
+    "instruments": (INSTRUMENTS, ["id"]),
+    "ohlcvt": (HISTORY, HISTORY_KEY),
+    "vpin_ohlcv": (BUCKETS, BUCKETS_KEY),
+}

@@ -2,9 +2,9 @@
 
 A table is a folder with one subfolder per *load*. A job upserts by writing its rows as the next load, and readers
 take the newest row of each key. So a write costs what it changes, however large the table is. A load counts only
-once Spark has marked it with ``_SUCCESS``, so readers see all of it or nothing. The rows of one load are unique by
-key, a table has one writer at a time, and no file is ever overwritten or removed. Inside a load, Spark partitions
-tables of bars by ``month`` and the tables in which streams look things up by ``day``.
+once it is marked with ``_SUCCESS``, so readers see all of it or nothing. The rows of one load are unique by key, a
+table has one writer at a time, and no file is ever overwritten or removed. Inside a load, Spark partitions tables of
+bars by ``month`` and the tables in which streams look things up by ``day``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.bucketing import MARK_SUCCESS, read_bucketed, write_base
+from barloom.files import leave_marker, list_names
+
 # A load is named by its number and its run. A snapshot has the numbers of the last and the first load in it.
 LOAD_NAME = re.compile(r"load=(?P<number>\d{10})(-(?P<run>[\w-]+)|_snapshot_((?P<first>\d{10})_)?\w+)")
 LOADS_PER_SNAPSHOT = 8
@@ -46,49 +49,67 @@ def load_folder(spark: SparkSession, table: str, run: str | None = None) -> str:
     ``mode("ignore")`` is how a restarted run skips what it had done.
     """
     # Some clusters turn the marker off, and a load without one would never be read.
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    spark.conf.set(MARK_SUCCESS, "true")
     if run is not None and not re.fullmatch(r"[\w-]+", run, re.ASCII):
         raise ValueError(f"a run's name may hold only letters, digits, '-' and '_', not {run!r}")
-    begun = list(filter(None, map(LOAD_NAME.fullmatch, _list_names(spark, f"{table}/load=*"))))
+    begun = list(filter(None, map(LOAD_NAME.fullmatch, list_names(spark, f"{table}/load=*"))))
     for load in begun:
-        if run and load["run"] == run and _list_names(spark, f"{table}/{load[0]}/_SUCCESS"):
+        if run and load["run"] == run and list_names(spark, f"{table}/{load[0]}/_SUCCESS"):
             return f"{table}/{load[0]}"
     return f"{table}/load={int(begun[-1]['number']) + 1 if begun else 1:010d}-{run or uuid4().hex[:8]}"
 
 
-def finished_loads(spark: SparkSession, table: str, days: Collection[date] | None = None) -> list[str]:
-    """The loads that no later snapshot holds, oldest first. With ``days``, only those partitions of them."""
+def load_number(folder: str) -> int:
+    """The number of a load, or of the last load in a snapshot."""
+    return int(LOAD_NAME.fullmatch(folder.rpartition("/")[2])["number"])
+
+
+def finished_loads(
+    spark: SparkSession, table: str, days: Collection[date] | None = None, before: float = math.inf
+) -> list[str]:
+    """The loads that no later snapshot holds, oldest first: all, or those that made the table ``before`` a number.
+
+    With ``days``, only those partitions of them.
+    """
     folders, covered_from = [], math.inf
-    for load in filter(None, map(LOAD_NAME.fullmatch, reversed(_list_names(spark, f"{table}/load=*")))):
+    for load in filter(None, map(LOAD_NAME.fullmatch, reversed(list_names(spark, f"{table}/load=*")))):
         first = int(load["number"] if load["run"] else load["first"] or 1)
-        if first < covered_from and _list_names(spark, f"{table}/{load[0]}/_SUCCESS"):
+        if first < covered_from and int(load["number"]) < before and list_names(spark, f"{table}/{load[0]}/_SUCCESS"):
             folders, covered_from = [f"{table}/{load[0]}", *folders], first
     if days is None:
         return folders
     wanted = {f"day={day}" for day in days}
-    return [f"{load}/{name}" for load in folders for name in _list_names(spark, f"{load}/day=*") if name in wanted]
+    return [f"{load}/{name}" for load in folders for name in list_names(spark, f"{load}/day=*") if name in wanted]
 
 
 def current_rows(
-    spark: SparkSession, table: str, schema: str, key: list[str], months: Column | bool = True
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    key: list[str],
+    months: Column | bool = True,
+    where: Column | bool = True,
+    before: float = math.inf,
 ) -> DataFrame:
-    """Merge a table's loads: the newest row of each key, unless that row's ``deleted`` column is true.
+    """Merge a table's loads, or those ``before`` a number: the newest row of each key, unless that is ``deleted``.
 
     Later writes do not change the returned DataFrame. Filters on key columns reach the scans, and ``months``, a
-    condition on the ``month`` partition, keeps them from opening other files at all.
+    condition on the ``month`` partition, keeps them from opening other files at all. Rows that fail ``where`` are
+    ignored as if they had never been written.
     """
-    loads, names = finished_loads(spark, table), StructType.fromDDL(schema).names
+    loads, names = finished_loads(spark, table, before=before), StructType.fromDDL(schema).names
     if not loads:
         return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(f"{schema}, deleted boolean, load string, month date").option("basePath", table)
-    in_months = F.col("month").isNull() | months
-    rows = reader.parquet(loads[0]).where(in_months)
+    fields = StructType.fromDDL(f"{schema}, deleted boolean, load string, month date")
+    reader = spark.read.schema(fields).option("basePath", table)
+    wanted = (F.col("month").isNull() | months) & where
+    rows = (read_bucketed(spark, loads[0], fields) or reader.parquet(loads[0])).where(wanted)
     if len(loads) > 1:
         # The first load is most of the table, so it is not ranked, and its months without a change are only scanned.
-        changes = reader.parquet(*loads[1:]).where(in_months)
+        changes = reader.parquet(*loads[1:]).where(wanted)
         final = _newest_per_key(changes, key) if len(loads) > 2 else changes
-        changed = {name for load in loads[1:] for name in _list_names(spark, f"{load}/[^_.]*")}
-        quiet = [name.partition("=")[2] for name in _list_names(spark, f"{loads[0]}/month=*") if name not in changed]
+        changed = {name for load in loads[1:] for name in list_names(spark, f"{load}/[^_.]*")}
+        quiet = [name.partition("=")[2] for name in list_names(spark, f"{loads[0]}/month=*") if name not in changed]
         if quiet and all(name.startswith("month=") for name in changed):
             is_quiet = F.col("month").cast("string").isin(quiet).eqNullSafe(True)
             final, rows = final.unionByName(rows.where(is_quiet)), rows.where(~is_quiet)
@@ -103,12 +124,10 @@ def compact(spark: SparkSession, table: str, key: list[str], if_due: bool = Fals
     writes as the oldest of them, and never the newest load. Both the number of loads and how often a row is rewritten
     then grow with the logarithm of the stream's age. The ``spare`` oldest loads, such as a bulk copy, are left alone.
 
-    The table's writer may go on meanwhile. Returns the folders that new readers no longer need, for the owner's
-    retention policy. A folder is also the record of its run, so keep those of runs that may yet be restarted.
+    The table's writer may go on meanwhile. Returns those of the merged folders that are now ``expired_loads``.
     """
     loads = finished_loads(spark, table)[: -1 if if_due else None]
-    ends = [0, *(int(LOAD_NAME.fullmatch(load.rpartition("/")[2])["number"]) for load in loads)]
-    loads, ends = loads[spare:], ends[spare:]
+    loads, ends = loads[spare:], [0, *map(load_number, loads)][spare:]
     while if_due and loads and ends[-1] - ends[0] < LOADS_PER_SNAPSHOT * (ends[1] - ends[0]):
         loads, ends = loads[1:], ends[1:]
     listed = spark.read.schema("load string").option("basePath", table).parquet(*loads) if len(loads) > 1 else None
@@ -117,22 +136,27 @@ def compact(spark: SparkSession, table: str, key: list[str], if_due: bool = Fals
     rows = _newest_per_key(spark.read.options(basePath=table, mergeSchema=True).parquet(*loads), key).drop("load")
     if ends[0] == 0 and "deleted" in rows.columns:
         rows = rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
-    partitions, name = listed.drop("load").columns, f"{ends[-1]:010d}_snapshot_{ends[0] + 1:010d}_{uuid4().hex[:8]}"
-    rows.orderBy(*partitions, *key).write.partitionBy(*partitions).parquet(f"{table}/load={name}")
-    return loads
+    partitions = listed.drop("load").columns
+    folder = f"{table}/load={ends[-1]:010d}_snapshot_{ends[0] + 1:010d}_{uuid4().hex[:8]}"
+    if ends[0] == 0 and partitions == ["month"]:
+        write_base(rows.repartition(*key), folder, key)
+        leave_marker(spark, f"{folder}/_SUCCESS")
+    else:
+        rows.orderBy(*partitions, *key).write.partitionBy(*partitions).parquet(folder)
+    return [load for load in expired_loads(spark, table) if load in loads]
+
+
+def expired_loads(spark: SparkSession, table: str) -> list[str]:
+    """The folders that no new reader and no subscriber needs any more, for the owner's retention policy."""
+    subscribers = [f"{table}/subscribers/{name}" for name in list_names(spark, f"{table}/subscribers/*")]
+    positions = [max(map(int, list_names(spark, f"{folder}/notified/[0-9]*")), default=0) for folder in subscribers]
+    needed = finished_loads(spark, table, before=min(positions, default=math.inf) + 1)
+    begun = [f"{table}/{name}" for name in list_names(spark, f"{table}/load=*")]
+    older = [load for load in begun if needed and load_number(load) <= load_number(needed[-1]) and load not in needed]
+    return [load for load in older if list_names(spark, f"{load}/_SUCCESS")]
 
 
 def _newest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
     # Spark sorts fastest by a first column that seldom repeats, and keys end with their finest one.
-    next_load = F.lead("load").over(Window.partitionBy(*reversed(key)).orderBy("load"))
-    return rows.withColumn("next_load", next_load).where(F.col("next_load").isNull()).drop("next_load")
-
-
-def _list_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted last parts of the paths that match, fetched from the JVM in one call however many there are."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    if not (found := path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)):
-        return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(re.findall(r"/([^/,]+)[,}]", listed))
+    newest_load = F.max("load").over(Window.partitionBy(*reversed(key)))
+    return rows.withColumn("newest_load", newest_load).where(F.col("load") == F.col("newest_load")).drop("newest_load")

@@ -29,9 +29,10 @@ from barloom.functions.clock import DAY, MINUTE, floor_time
 from barloom.operators.fracdiff import apply_filters, difference_bars, weights
 from barloom.operators.modes import decompose
 from barloom.operators.pairs import exact_pairs
-from barloom.operators.series import arrival_batches, in_table_order, in_touched_bins, resample, resample_to_each
+from barloom.operators.series import arrival_batches, in_touched_bins, resample, resample_to_each
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, FEED_SOURCE, RESOLUTIONS, Parameters, resolution_seconds
 from barloom.sources.feed import current_bars, newest_current_bars
+from barloom.sources.history import read_catalog
 from barloom.sources.schemas import (
     BAR_DOUBLES,
     EMD,
@@ -39,7 +40,6 @@ from barloom.sources.schemas import (
     FEED,
     FFD_KEY,
     HISTORY_KEY,
-    INSTRUMENTS,
     NON_FINITE,
     PAIR,
     PAIR_FIELDS,
@@ -48,6 +48,7 @@ from barloom.sources.schemas import (
 )
 from barloom.storage import compact, current_rows, ensure_checkpoint_dir, finished_loads, load_folder
 from barloom.streaming.state import remember
+from barloom.tables import write_load
 
 SYMBOL_KEY = ["symbol", "epoch"]
 VERSION_KEY = [*SYMBOL_KEY, "msg_id"]
@@ -100,7 +101,7 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the stored feed through ``keep_current_bars``, and return the table that it ends with."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-bars-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     for delivery in arrival_batches(feed, "msg_id"):
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
@@ -226,7 +227,7 @@ def keep_differenced_closes(
 
     A batch rewrites just the rows that its minutes enter, which end one filter length after the next close, and
     deletes those whose close was withdrawn. The small table ``priced_days`` tells across which gaps a close is
-    carried, and so which days have to be read.
+    carried, and so which days have to be read. Only the days of the batch's own symbols are merged and sorted.
     """
     spark, taps = messages.sparkSession, weights(fdim, thresh)
     ensure_checkpoint_dir(spark)
@@ -255,7 +256,12 @@ def keep_differenced_closes(
             F.sequence("carried_to", F.date_add("carried_to", reach)),
         )
         needed = (
-            current_rows(spark, days_table, PRICED_DAYS, symbol_day)
+            spark.read.schema(f"{PRICED_DAYS}, load string")
+            .option("basePath", days_table)
+            .parquet(*finished_loads(spark, days_table))
+            .join(touched.select("symbol").distinct(), "symbol", "left_semi")
+            .groupBy(*symbol_day)
+            .agg(F.max_by("is_priced", "load").alias("is_priced"))
             .withColumn("carried_from", F.max(priced_day).over(out_of_reach))
             .withColumn("carried_to", F.min(priced_day).over(later))
             .join(touched, symbol_day)
@@ -332,7 +338,7 @@ def stream_premium(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Stream the stored feed through ``keep_premiums``, and return the table that it ends with."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-premium-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     for delivery in arrival_batches(feed, "msg_id"):
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
@@ -388,8 +394,7 @@ def keep_modes(
         changes = modes.unionByName(withdrawn, allowMissingColumns=True).withColumns(
             {"resolution": F.lit(parameters.resolution), "fdim": F.lit(parameters.fdim).cast(FDIM)}
         )
-        writer = in_table_order(changes, FFD_KEY).write.option("parquet.enable.dictionary", False)
-        writer.partitionBy("month").parquet(load_folder(spark, table))
+        write_load(changes, table, FFD_KEY)
         compact(spark, table, FFD_KEY, if_due=True, spare=1)
 
         extent = F.min("full_from").alias("full_from"), F.collect_set("day").alias("days")
@@ -404,7 +409,7 @@ def stream_mode_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream the stored feed through ``keep_modes``, and return the table that it ends with."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-modes-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     for delivery in arrival_batches(feed, "msg_id"):
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")

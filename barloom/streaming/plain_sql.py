@@ -4,6 +4,7 @@ from barloom.operators.plain_sql import (
     APPLIED_EDITS,
     CURRENT,
     FEED,
+    HAS_VALUES,
     LISTED,
     PAIR,
     SIZES,
@@ -12,6 +13,7 @@ from barloom.operators.plain_sql import (
     at_all_resolutions,
     current,
     differenced,
+    listed,
     micros,
     paired,
     resampled,
@@ -63,3 +65,10 @@ FROM laid, {SIZES} WHERE traded >= (earlier // micros + 1) * micros GROUP BY ALL
 
 STREAM_EDIT_SUBSCRIPTION = f"""
 SELECT edit_id, op, instrument, epoch, old_close, if(op = 'delete', NULL, close) AS new_close FROM {APPLIED_EDITS}"""
+
+STREAM_CHANNEL_BOARD = f"""
+SELECT instrument, symbol AS channel, count(*) OVER own AS message_count,
+       count(*) FILTER (NOT ({HAS_VALUES})) OVER own AS incomplete_count, epoch, msg_id, {VALUES}
+FROM (SELECT DISTINCT * REPLACE (time_bucket(INTERVAL 1 SECOND, epoch) AS epoch) FROM {listed(FEED)})
+WINDOW own AS (PARTITION BY instrument)
+QUALIFY row_number() OVER (PARTITION BY instrument ORDER BY epoch DESC, msg_id DESC) = 1"""

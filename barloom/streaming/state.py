@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.files import list_names
 from barloom.storage import compact, load_folder
 
 
@@ -22,5 +23,18 @@ def remember(rows: DataFrame, table: str, key: list[str], time: str = "epoch") -
     dated.hint("rebalance", "day").sortWithinPartitions("day", *key).write.partitionBy("day").parquet(folder)
     compact(spark, table, key, if_due=True)
 
-    written = spark.read.schema(dated.schema).parquet(folder)
-    return written.drop("day"), written.agg(F.collect_set("day")).first()[0]
+    days = [date.fromisoformat(name.removeprefix("day=")) for name in list_names(spark, f"{folder}/day=[0-9]*")]
+    return spark.read.schema(dated.schema).parquet(folder).drop("day"), days
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings for a stream that uses Spark's state store, but one state partition per core.
+
+    Every batch commits every state partition, and their number is fixed for good when the stream first starts.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if name.startswith("spark.barloom.") or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session

@@ -1,8 +1,8 @@
-"""Streams that pass each feed message, or each change of the stored bars, on to subscribers exactly once.
+"""Streams that pass each feed message, or each edit of the stored bars, on to subscribers exactly once.
 
-``relay_messages`` and ``notify_of_edits`` take a streaming DataFrame and return a writer, to be started under any
-trigger. The ``stream_*`` function beside each catches up on a stored log: it delivers the log to an inbox in several
-batches, and the stream stops after each one and resumes from its saved progress.
+``relay_messages``, ``keep_board`` and ``notify_of_edits`` take a streaming DataFrame and return a writer, to be started
+under any trigger. The ``stream_*`` function beside each catches up on a stored log: it delivers the log to an inbox in
+several batches, and the stream stops after each one and resumes from its saved progress.
 """
 
 from __future__ import annotations
@@ -14,61 +14,138 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barloom.files import list_names
 from barloom.functions.clock import iso_text
-from barloom.operators.series import arrival_batches, in_table_order, with_id_blocks, with_previous
+from barloom.operators.series import arrival_batches, with_id_blocks, with_previous
 from barloom.plans.edits import apply_edits
 from barloom.plans.messages import KEEP_NULLS, message_members
-from barloom.sources.history import read_history
-from barloom.sources.schemas import BAR_DOUBLES, EDITS, FEED, HISTORY_KEY, INSTRUMENTS, NON_FINITE
-from barloom.storage import compact, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.sources.history import read_catalog, writable_history
+from barloom.sources.schemas import BAR_DOUBLES, EDITS, FEED, HISTORY, HISTORY_KEY, NON_FINITE, VALUE_FIELDS, VALUES
+from barloom.storage import compact, current_rows, ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.streaming.state import stateful_session
+from barloom.tables import any_null, published_loads
 
 RELAYED = "msg_id bigint, instrument bigint, channel string, epoch_text string, payload string"
+OUTBOX, MESSAGE_KEY = f"msg_id bigint, symbol string, {HISTORY}", ["msg_id", "instrument"]
+
+# What a subscriber reads of a published message, and the members of its payload.
+CHANNEL = "channel string, msg_id bigint, payload string"
+PAYLOAD = (
+    "Instrument bigint, Epoch string, Open double, High double, Low double, Close double, Volume double, Trades bigint"
+)
+BOARD = (
+    "instrument bigint, channel string, message_count bigint, incomplete_count bigint, "
+    f"epoch timestamp_ntz, msg_id bigint, {VALUE_FIELDS}"
+)
+
 NOTIFICATIONS = "edit_id bigint, op string, instrument bigint, epoch timestamp_ntz, old_close double, new_close double"
 
 
 def relay_messages(messages: DataFrame, catalog: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Append every version of every listed bar to ``relayed_messages`` as JSON, on the ``channel`` of its symbol.
+    """Publish every version of every listed bar in ``relayed_messages`` as JSON, on the ``channel`` of its symbol.
 
-    That folder is also the record of what was sent. So one write both publishes a batch and keeps its messages from
-    being sent again, whether the feed repeats them or Spark hands the batch over a second time. It is partitioned by
-    the day of arrival, which a repeat shares. Subscribers that follow the loads skip the snapshots among them.
+    That folder is written by Spark's streaming file sink. Its commit log lets any plain reader, streaming or not, see
+    each message exactly once. The feed may repeat a message after any delay, which no watermark could bound. So a
+    batch first puts what is new into an outbox, a table by day of arrival, and the sink then drains the outbox.
     """
-    spark, table = messages.sparkSession, f"{out_dir}/relayed_messages"
+    spark, outbox = messages.sparkSession, f"{out_dir}/relay_outbox"
     symbols = catalog.select(F.col("id").alias("instrument"), F.col("name").alias("symbol"))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        unsent = batch.drop("received_at").distinct()
-        if finished_loads(spark, table):
+        unsent = batch.drop("received_at").distinct().join(symbols, "symbol")
+        if finished_loads(spark, outbox):
             first_id, last_id, days = batch.agg(F.min("msg_id"), F.max("msg_id"), F.collect_set("day")).first()
-            sent = spark.read.schema(RELAYED).parquet(*finished_loads(spark, table, days))
-            unsent = unsent.join(sent.where(F.col("msg_id").between(first_id, last_id)), "msg_id", "left_anti")
-        relayed = unsent.join(symbols, "symbol").select(
-            "msg_id",
-            "instrument",
+            sent = spark.read.schema(OUTBOX).parquet(*finished_loads(spark, outbox, days))
+            unsent = unsent.join(sent.where(F.col("msg_id").between(first_id, last_id)), MESSAGE_KEY, "left_anti")
+        unsent.hint("rebalance", "day").write.partitionBy("day").parquet(load_folder(spark, outbox))
+        _drain_outbox(spark, outbox, out_dir)
+        compact(spark, outbox, MESSAGE_KEY, if_due=True)
+
+    stream = messages.replace(NON_FINITE, None, BAR_DOUBLES).withColumn("day", F.to_date("received_at"))
+    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out_dir}/progress/relay")
+
+
+def _drain_outbox(spark: SparkSession, outbox: str, out_dir: str) -> None:
+    """Pass the outbox's new files to the sink. Only the outbox's writer calls this, so an unfinished load is dead."""
+    finished = {load.rpartition("/")[2] for load in published_loads(spark, outbox)}
+    dead = [name for name in list_names(spark, f"{outbox}/load=*-*") if name not in finished]
+    relayed = (
+        spark.readStream.schema(OUTBOX)
+        .parquet(f"{outbox}/load=*-*", recursiveFileLookup=True)
+        .where(~F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).isin(dead))
+        .select(
+            *MESSAGE_KEY,
             F.col("symbol").alias("channel"),
             iso_text(F.col("epoch")).alias("epoch_text"),
             F.to_json(message_members(), KEEP_NULLS).alias("payload"),
-            "day",
         )
-        relayed.hint("rebalance", "day").write.partitionBy("day").parquet(load_folder(spark, table))
-        compact(spark, table, ["msg_id", "instrument"], if_due=True)
-
-    stream = messages.replace(NON_FINITE, None, BAR_DOUBLES).withColumn("day", F.to_date("received_at"))
-    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out_dir}/progress/relay")
+    )
+    sink = relayed.writeStream.option("checkpointLocation", f"{out_dir}/progress/relay_sink").trigger(availableNow=True)
+    sink.start(f"{out_dir}/relayed_messages", "parquet").awaitTermination()
 
 
 def stream_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored feed through ``relay_messages``, and return everything that was published."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-relay-{uuid4().hex}"
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
+    catalog = read_catalog(spark, data_dir)
 
     for delivery in arrival_batches(feed, "msg_id"):
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
         messages = spark.readStream.schema(FEED).parquet(f"{out_dir}/feed_inbox")
         relay_messages(messages, catalog, out_dir).trigger(availableNow=True).start().awaitTermination()
-    published = finished_loads(spark, f"{out_dir}/relayed_messages")
-    return spark.read.schema(RELAYED).parquet(*published, recursiveFileLookup=True)
+    return spark.read.schema(RELAYED).parquet(f"{out_dir}/relayed_messages")
+
+
+def keep_board(channel: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Follow published messages, and keep each instrument's latest bar and its counts of messages in ``board``.
+
+    Only a message's ``channel``, ``msg_id`` and ``payload`` are used. The latest bar is the highest message of the
+    latest epoch, nulls included, so a late message for an older bar changes only the counts. Spark's state store
+    holds one row per instrument and combines a busy one's messages before the shuffle. A batch that is handed over
+    again starts from the same state and upserts the same rows. A payload that names no instrument is passed over.
+    """
+    spark, table = channel.sparkSession, f"{out_dir}/board"
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        counts = ["message_count", "incomplete_count"]
+        bar = (f"latest.{name}" for name in ("epoch", "msg_id", *VALUES))
+        batch.select("instrument", "latest.channel", *counts, *bar).write.parquet(load_folder(spark, table))
+        compact(spark, table, ["instrument"], if_due=True)
+
+    return (
+        channel.select("channel", "msg_id", F.inline(F.array(F.from_json("payload", PAYLOAD))))
+        .toDF("channel", "msg_id", *HISTORY_KEY, *VALUES)
+        .where(F.col("instrument").isNotNull())
+        .withColumn("epoch", F.substring("epoch", 1, 19).try_cast("timestamp_ntz"))
+        .groupBy("instrument")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(any_null(VALUES)).alias("incomplete_count"),
+            F.max(F.struct("epoch", "msg_id", "channel", *VALUES)).alias("latest"),
+        )
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", f"{out_dir}/progress/board")
+    )
+
+
+def stream_channel_board(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 8) -> DataFrame:
+    """Publish the stored feed in ``batches`` while ``keep_board`` follows at its own pace, and return the board."""
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-board-{uuid4().hex}"
+    feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
+    catalog = read_catalog(spark, data_dir)
+    subscriber_session = stateful_session(spark)
+
+    deliveries = arrival_batches(feed, "msg_id", batches)
+    for number, delivery in enumerate(deliveries, start=1):
+        delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
+        messages = spark.readStream.schema(FEED).parquet(f"{out_dir}/feed_inbox")
+        relay_messages(messages, catalog, out_dir).trigger(availableNow=True).start().awaitTermination()
+        if number % 3 == 0 or number == len(deliveries):
+            channel = subscriber_session.readStream.schema(CHANNEL).parquet(f"{out_dir}/relayed_messages")
+            keep_board(channel, out_dir).trigger(availableNow=True).start().awaitTermination()
+    return current_rows(spark, f"{out_dir}/board", BOARD, ["instrument"])
 
 
 def notify_of_edits(
@@ -97,11 +174,9 @@ def notify_of_edits(
 
 def record_edits(edits: DataFrame, data_dir: str, out_dir: str) -> DataStreamWriter:
     """``notify_of_edits`` on a copy of the history, with a subscriber that stores its ``notifications``."""
-    spark, table = edits.sparkSession, f"{out_dir}/ohlcvt"
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{data_dir}/instruments.parquet")
-    if not finished_loads(spark, table):
-        history = in_table_order(read_history(spark, data_dir), HISTORY_KEY)
-        history.write.partitionBy("month").parquet(load_folder(spark, table))
+    spark = edits.sparkSession
+    catalog = read_catalog(spark, data_dir)
+    writable_history(spark, data_dir, f"{out_dir}/ohlcvt")
 
     def store(notifications: DataFrame, run: str) -> None:
         notifications.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/notifications", run))

@@ -30,7 +30,7 @@ from barloom.sources.schemas import (
     VALUES,
 )
 from barloom.storage import compact, current_rows, ensure_checkpoint_dir, finished_loads, load_folder
-from barloom.streaming.state import remember
+from barloom.streaming.state import remember, stateful_session
 
 LATENESS = 10 * MINUTE
 
@@ -156,12 +156,7 @@ def stream_watermarked_tick_bars(
     """Stream the stored tape through ``keep_watermarked_tick_bars``, repair the result, and return it."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/stream-watermarked-{uuid4().hex}"
     tape = spark.read.schema(TICKS).parquet(f"{data_dir}/ticks.parquet")
-
-    # Every batch commits every state partition, and their number is fixed for good: one per core is enough.
-    stream_session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - stream_session.conf.getAll.items():
-        stream_session.conf.set(name, value)
-    stream_session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    stream_session = stateful_session(spark)
 
     for delivery in arrival_batches(tape, "tick_id"):
         delivery.write.mode("append").parquet(f"{out_dir}/tick_inbox")

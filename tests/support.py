@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barloom import tables
 from barloom.sources import schemas
-from barloom.storage import finished_loads
+from barloom.storage import compact, expired_loads, finished_loads
 
 INPUT_TABLES = {
     "exchanges": schemas.EXCHANGES,
@@ -81,6 +83,52 @@ def stopped_before_writing(table: str, load: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_after_write(number: int) -> Iterator[None]:
+    """Expect the job inside to be stopped as soon as it has made so many writes to the bar and result tables."""
+    mark, finished = tables.leave_marker, []
+
+    def mark_or_stop(spark: SparkSession, location: str, *text: str) -> None:
+        mark(spark, location, *text)
+        finished.extend([location] * location.endswith("_SUCCESS"))
+        if len(finished) == number:
+            raise InterruptedError("stopped")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(tables, "leave_marker", mark_or_stop)
+        yield
+
+
+def apply_retention(spark: SparkSession, table: str, key: list[str]) -> list[str]:
+    """Compact a table that the test has made, and delete the loads that have expired. Returns them."""
+    compact(spark, table, key)
+    expired = expired_loads(spark, table)
+    for load in expired:
+        shutil.rmtree(load)
+    return expired
+
+
+def plan_metric(frame: DataFrame, node: str, metric: str) -> int:
+    """The sum of a metric over the named nodes of a frame's plan, once that has run without adaptive execution."""
+
+    def total(plan) -> int:
+        own, children = plan.metrics().get(metric), plan.children()
+        below = sum(total(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if plan.nodeName().startswith(node) and own.isDefined() else 0)
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
+def bar(instrument: int | None, at: float, value: float | None = 1.0) -> tuple:
+    """A stored bar that starts so many minutes after ``START``, with one value for its prices and its volume."""
+    return (instrument, minute(at), *[value] * 5, 1)
+
+
+def message(msg_id: int, symbol: str, at: float, value: float | None = 1.0) -> tuple:
+    """A feed message of such a bar, received as the bar ends."""
+    return (msg_id, symbol, *bar(None, at, value)[1:], minute(at + 1))
+
+
 def sql_rows(folder: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over a market folder."""
     with duckdb.connect() as connection:

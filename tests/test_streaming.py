@@ -8,7 +8,7 @@ import json
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,7 +22,8 @@ from barloom.storage import current_rows
 from barloom.streaming import feed as feed_streams
 from barloom.streaming import plain_sql, subscriptions
 from barloom.streaming import ticks as tick_streams
-from tests.support import assert_same_rows, latest_load, message_members, minute, sql_rows, write_market
+from barloom.streaming.state import stateful_session
+from tests.support import assert_same_rows, latest_load, message, message_members, minute, sql_rows, write_market
 
 
 def shuffled(log, order):
@@ -48,7 +49,9 @@ def with_failures(spark, odd_folder, out_dir, monkeypatch):
             written.add(table)
             raise RuntimeError("died after a write")
 
-    def start_until_done(writer):
+    def start_until_done(writer, *sink):
+        if sink:
+            return start(writer, *sink)
         started.append(writer)
         query = start(writer)
         try:
@@ -116,6 +119,34 @@ def test_every_message_is_relayed_exactly_once(spark, odd_folder, with_failures)
     assert_same_rows(subscriptions.stream_publish(spark, odd_folder), relayed)
 
 
+def test_a_plain_reader_of_the_channel_gets_each_message_once_over_twenty_batches(spark, out_dir, tmp_path):
+    catalog, received = spark.createDataFrame([(1, "A", 1)], INSTRUMENTS).checkpoint(), []
+    for batch in range(20):
+        feed = [message(msg_id, "A", 700 * msg_id) for msg_id in (batch, batch // 2, 0)]
+        write_market(tmp_path / f"in/{batch}", feed_bars=feed)
+        if batch == 5:
+            # A publisher died here with its files in place, just before it finished the load.
+            unfinished = spark.createDataFrame([(5, "A", *bar(1, 3_500))], subscriptions.OUTBOX)
+            unfinished.write.parquet(storage.load_folder(spark, f"{out_dir}/relay_outbox") + "/day=2024-03-12")
+        if batch in (4, 11, 19):
+            log = spark.readStream.schema(FEED).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in/*/feed_bars*")
+            subscriptions.relay_messages(log, catalog, out_dir).trigger(availableNow=True).start().awaitTermination()
+            channel = spark.readStream.schema(subscriptions.CHANNEL).parquet(f"{out_dir}/relayed_messages")
+            reader = channel.writeStream.foreachBatch(lambda rows, _: received.extend(rows.collect()))
+            reader.trigger(availableNow=True).start(checkpointLocation=f"{out_dir}/reader").awaitTermination()
+            assert sorted(row.msg_id for row in received) == list(range(batch + 1))
+    assert len(storage.finished_loads(spark, f"{out_dir}/relay_outbox")) < 10
+
+
+def test_a_stateful_stream_gets_the_sessions_settings_but_not_those_fixed_at_launch(spark, configure):
+    SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    configure("spark.barloom.joins.broadcastRows", "7")
+    configure("spark.sql.autoBroadcastJoinThreshold", "8")
+    settings = stateful_session(spark).conf
+    assert settings.get("spark.barloom.joins.broadcastRows") == "7"
+    assert settings.get("spark.sql.autoBroadcastJoinThreshold") == "8"
+
+
 def test_the_watermark_frees_old_bars_and_keeps_later_ticks_for_the_repair(spark, out_dir, tmp_path):
     inbox = str(tmp_path / "inbox")
     for delivery in ([(1, 0), (2, 150)], [(3, 148), (4, 0.5), (1, 0)]):
