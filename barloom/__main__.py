@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
+from barloom.plans.constraints import offer_load, retry_load
 from barloom.plans.flows import refresh, run_instruments, run_pairs, universe_backfill
 from barloom.plans.requests import request_batch_run
 from barloom.plans.upserts import migrate_older_tables
 from barloom.sources.csv_files import csv_bulk_load, csv_convert
-from barloom.sources.schemas import BUCKET_SIZES, EDITS, FEED, INSTRUMENTS, PAIR_FIELDS, REQUESTS, TICKS
+from barloom.sources.history import read_catalog
+from barloom.sources.quoted_csv import load_quoted_csv
+from barloom.sources.schemas import BUCKET_SIZES, EDITS, FEED, PAIR_FIELDS, REQUESTS, TICKS
 from barloom.storage import compact
 from barloom.streaming import feed as feed_streams
 from barloom.streaming import subscriptions
 from barloom.streaming import ticks as tick_streams
+from barloom.streaming.changes import record_changes
 from barloom.streaming.requests import serve_requests
 
 # Per stream: the schema of its log, and the options that it takes.
@@ -31,6 +35,7 @@ STREAMS = {
     "premiums": (FEED, []),
     "modes": (FEED, ["resolution", "lookback", "fdim", "thresh", "max-modes"]),
     "relay": (FEED, []),
+    "board": (subscriptions.CHANNEL, []),
     "tick-bars": (TICKS, []),
     "watermarked-tick-bars": (TICKS, ["lateness"]),
     "buckets": (TICKS, []),
@@ -42,6 +47,8 @@ OPTIONS = {
     "data": {"required": True, "help": "folder of the input tables"},
     "out": {"required": True, "help": "folder of the written tables and reports"},
     "bar-table": {"help": "the stored bars, if they are not the data folder's"},
+    "feed-index": {"help": "folder of an index of the feed, kept current so that only the lookback's days are read"},
+    "every": {"help": "such as '1 minute'; by default the stream catches up and then stops"},
     "resolution": {"choices": RESOLUTIONS},
     "resolutions": {"nargs": "+", "choices": RESOLUTIONS, "default": list(RESOLUTIONS)},
     "source": {"choices": (FEED_SOURCE, HISTORY_SOURCE), "help": "the feed, or stored history"},
@@ -70,10 +77,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = None
     match options.command:
         case "run":
-            run_instruments(spark, options.data, options.out, parameters, options.instruments, options.bar_table)
+            tables = {"bar_table": options.bar_table, "feed_index": options.feed_index}
+            run_instruments(spark, options.data, options.out, parameters, options.instruments, **tables)
         case "pairs":
             pairs = spark.createDataFrame(options.pair, PAIR_FIELDS) if options.pair else None
-            run_pairs(spark, options.data, options.out, parameters, pairs, options.bar_table)
+            run_pairs(spark, options.data, options.out, parameters, pairs, options.bar_table, options.feed_index)
         case "requests":
             result = request_batch_run(spark, options.data, options.out)
         case "backfill":
@@ -82,17 +90,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
             )
         case "refresh":
             feed = spark.read.schema(FEED).parquet(f"{options.data}/feed_bars.parquet")
-            catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
+            catalog = read_catalog(spark, options.data)
             refresh(feed, catalog, options.out, options.run_no, parameters)
         case "convert":
             result = csv_convert(spark, options.data, options.out, options.csv).groupBy("file_name").count()
         case "load":
             result = csv_bulk_load(spark, options.data, options.out, options.csv, options.run)
+        case "load-quoted":
+            result = load_quoted_csv(spark, options.csv, options.out).groupBy("instrument").count()
+        case "offer":
+            offer = spark.read.parquet(options.rows), read_catalog(spark, options.data), options.table
+            print(verdict := offer_load(*offer))
+            if not verdict.accepted and not options.retry:
+                raise SystemExit(f"the load was refused; see {options.table}_quarantine")
+            if not verdict.accepted:
+                print(retry_load(*offer))
         case "migrate":
-            catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
+            catalog = read_catalog(spark, options.data)
             sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{options.data}/vpin_sizes.parquet")
             result = migrate_older_tables(*map(spark.read.parquet, options.older_tables), catalog, sizes, options.out)
-        case "stream":
+        case "stream" | "follow":
             trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
             chosen_stream(spark, options, parameters).trigger(**trigger).start().awaitTermination()
         case "repair":
@@ -112,9 +129,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def chosen_stream(spark: SparkSession, options: argparse.Namespace, parameters: Parameters) -> DataStreamWriter:
-    """The stream that the options name, over the Parquet files that arrive in their inbox."""
+    """The stream that the options name: of a table's changes, or over the Parquet files that arrive in an inbox."""
+    if options.command == "follow":
+        return record_changes(spark, options.table, options.out, options.name)
     log = spark.readStream.schema(STREAMS[options.stream][0]).parquet(options.inbox)
-    catalog = spark.read.schema(INSTRUMENTS).parquet(f"{options.data}/instruments.parquet")
+    catalog = read_catalog(spark, options.data)
     match options.stream:
         case "bars":
             return feed_streams.keep_current_bars(log, catalog, options.out)
@@ -131,6 +150,8 @@ def chosen_stream(spark: SparkSession, options: argparse.Namespace, parameters:
             return feed_streams.keep_modes(log, catalog, options.out, parameters)
         case "relay":
             return subscriptions.relay_messages(log, catalog, options.out)
+        case "board":
+            return subscriptions.keep_board(log, options.out)
         case "tick-bars":
             return tick_streams.keep_tick_bars(log, options.out)
         case "watermarked-tick-bars":
@@ -166,7 +187,8 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         return [shared]
 
     folders = taking("data", "out")
-    flow = folders + taking("bar-table", "resolution", "source", "lookback", "fdim", "thresh", "max-modes")
+    sources = taking("bar-table", "feed-index", "source")
+    flow = folders + sources + taking("resolution", "lookback", "fdim", "thresh", "max-modes")
     run = commands.add_parser("run", parents=flow, help="resample, difference and decompose")
     run.add_argument("--instruments", type=int, nargs="+", help="ids; all instruments by default")
 
@@ -190,15 +212,26 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     load.add_argument("run", help="a name; give it again to finish a stopped load")
     load.add_argument("--csv", help="folder of the files; by default the table load_lines is read")
 
+    quoted = commands.add_parser("load-quoted", parents=taking("out"), help="load CSV files with quoted fields")
+    quoted.add_argument("csv", help="folder of the files")
+
+    offer = commands.add_parser("offer", parents=taking("data"), help="upsert rows if they meet a table's constraints")
+    offer.add_argument("rows", help="the rows, as Parquet")
+    offer.add_argument("table", help="the table's folder")
+    offer.add_argument("--retry", action="store_true", help="if the load is refused, upsert its faultless rows")
+
+    follow = commands.add_parser("follow", parents=taking("out", "every"), help="record every change of a table")
+    follow.add_argument("table", help="the table's folder")
+    follow.add_argument("name", help="of the subscription, and of the table of its changes")
+
     migrate = commands.add_parser("migrate", parents=folders, help="bring an older database's tables up to date")
     migrate.add_argument("older_tables", nargs=2, metavar="TABLE", help="its bars and its buckets, as Parquet")
 
     streaming = commands.add_parser("stream", help="keep a table current from a log")
     streams = streaming.add_subparsers(dest="stream", required=True)
     for name, (_, own_options) in STREAMS.items():
-        stream = streams.add_parser(name, parents=folders + taking(*own_options))
+        stream = streams.add_parser(name, parents=folders + taking("every", *own_options))
         stream.add_argument("inbox", help="folder in which the log's Parquet files arrive")
-        stream.add_argument("--every", help="such as '1 minute'; by default the stream catches up and then stops")
 
     served = taking("out", "resolution")
     commands.add_parser("repair", parents=served, help="bring late messages into a stopped 'served' stream's bars")

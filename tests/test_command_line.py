@@ -9,7 +9,7 @@ from barloom.operators.series import arrival_batches
 from barloom.storage import current_rows, finished_loads
 from barloom.streaming.feed import RESAMPLED_BARS
 from barloom.streaming.plain_sql import STREAM_LATE_REPAIR, STREAM_RESAMPLE
-from tests.support import assert_same_rows, latest_load, minute, sql_rows, write_market
+from tests.support import assert_same_rows, bar, latest_load, minute, sql_rows, write_market
 
 
 def test_pairs_and_parameters_reach_the_pair_job(spark, odd_folder, out_dir):
@@ -66,3 +66,14 @@ def test_parameters_reach_a_stream(spark, out_dir, tmp_path):
 def test_an_option_that_would_be_ignored_is_refused(command):
     with pytest.raises(SystemExit):
         main(f"{command} --data data --out out".split())
+
+
+def test_an_offered_load_reaches_a_follower_only_once_it_is_accepted(spark, odd_folder, out_dir, tmp_path):
+    rows, table = write_market(tmp_path, ohlcvt=[bar(1, 0), bar(404, 0)]) + "/ohlcvt.parquet", f"{out_dir}/ohlcvt"
+    follow, offer = ["follow", table, "audit", "--out", out_dir], ["offer", rows, table, "--data", odd_folder]
+    main(follow)
+    with pytest.raises(SystemExit, match="refused"):
+        main(offer)
+    main([*offer, "--retry"])
+    main(follow)
+    assert [row[:4] for row in latest_load(spark, f"{out_dir}/audit").collect()] == [(1, 1, minute(0), "insert")]
