@@ -31,3 +31,9 @@ def leave_marker(spark: SparkSession, location: str, text: str = "") -> None:
         stream.writeBytes(text)
     if text and not files.rename(draft, path) and not files.exists(path):
         raise OSError(f"could not create {location}")
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of intermediate results that the running job has named and written itself."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -277,9 +277,11 @@ def bar_store_flow(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/bar-store-{uuid4().hex}"
     table = f"{out_dir}/ohlcvt"
     with resumed_run(spark, out_dir, "bar-store", run) as name:
-        csv_bulk_load(spark, data_dir, out_dir, run=f"{name}-files")
-        replay_bar_edits(spark, data_dir, out_dir)
-        upsert_bars(spark, data_dir, out_dir, f"{name}-feed")
+        if not load_of_run(spark, f"{out_dir}/loaded_files", f"{name}-files"):
+            csv_bulk_load(spark, data_dir, out_dir, run=f"{name}-files")
+        if not load_of_run(spark, table, f"{name}-feed"):
+            replay_bar_edits(spark, data_dir, out_dir)
+            upsert_bars(spark, data_dir, out_dir, f"{name}-feed")
         differenced = history_instrument_flow(spark, data_dir, out_dir, table, name)
 
     # A write replaces whole rows, so only the last writer's own column is filled.

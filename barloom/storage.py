@@ -14,6 +14,7 @@ import re
 import tempfile
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -106,11 +107,14 @@ def current_rows(
     rows = (read_bucketed(spark, loads[0], fields) or reader.parquet(loads[0])).where(wanted)
     if len(loads) > 1:
         # The first load is most of the table, so it is not ranked, and its months without a change are only scanned.
-        changes = reader.parquet(*loads[1:]).where(wanted)
+        partitions = {load: list_names(spark, f"{load}/[^_.]*") for load in loads[1:]}
+        undated = [load for load in loads[1:] if not all(name.startswith("month=") for name in partitions[load])]
+        layouts = filter(None, (undated, [load for load in loads[1:] if load not in undated]))
+        changes = reduce(DataFrame.unionByName, (reader.parquet(*alike) for alike in layouts)).where(wanted)
         final = _newest_per_key(changes, key) if len(loads) > 2 else changes
-        changed = {name for load in loads[1:] for name in list_names(spark, f"{load}/[^_.]*")}
+        changed = set().union(*partitions.values())
         quiet = [name.partition("=")[2] for name in list_names(spark, f"{loads[0]}/month=*") if name not in changed]
-        if quiet and all(name.startswith("month=") for name in changed):
+        if quiet and not undated:
             is_quiet = F.col("month").cast("string").isin(quiet).eqNullSafe(True)
             final, rows = final.unionByName(rows.where(is_quiet)), rows.where(~is_quiet)
         rows = final.unionByName(rows.join(changes, key, "left_anti"))
