@@ -2,13 +2,17 @@
 
 The character n-grams of each word are hashed into a fixed table of embeddings. A text is the mean of its n-grams'
 embeddings, and a linear softmax over that mean names the language. The model is fitted in numpy on a bounded sample.
-Its temperature and rejection threshold are then set by Spark from all labelled documents of a separate fold.
+
+A softmax must choose among the languages that it knows, and is often sure of a wrong one. So a text is also rejected
+if too few of its n-grams are typical of the chosen language. The temperature and both kinds of threshold are set by
+Spark from all labelled documents of a separate fold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.text_arrays import concatenated_ranges, row_slices, split_words
 from barloom.operators.series import join_skewed
+from barloom.storage import ensure_checkpoint_dir
 
 BUCKET_BITS, DIMENSIONS, LONGEST_SUBWORD = 18, 16, 4
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -26,6 +31,12 @@ UNDETERMINED = "und"
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 4.0, 6.0, 8.0)
 SCORE_BINS = 200
 
+# A language's typical n-grams are the commonest that make up this share of its texts.
+TYPICAL_SHARE = 0.98
+
+# The share of a language's own texts that may be lost for being unfamiliar.
+MAX_UNFAMILIAR = 0.005
+
 # A small sample is gone through more often, or the model would be too unsure to accept anything.
 MIN_STEPS = 2_000
 
@@ -35,11 +46,14 @@ class LanguageModel:
     """``embeddings`` has a column per bucket, and the softmax ``layer`` a row per language.
 
     The embeddings have at most ``DIMENSIONS`` rows, so they take at most 16 MiB however many languages there are.
+    ``typical`` has a row of one bit per bucket for each language, and ``min_familiarity`` a share for each.
     """
 
     languages: tuple[str, ...]
     layer: np.ndarray
     embeddings: np.ndarray
+    typical: np.ndarray
+    min_familiarity: tuple[float, ...]
     temperature: float = 1.0
     threshold: float = 0.0
 
@@ -118,26 +132,44 @@ def fit_softmax(
     return layer, directions @ embeddings.T
 
 
-def text_logits(model: LanguageModel, text: Column) -> Column:
-    """An array with each language's logit for the whole text; null if the text has no letter."""
-    layer, embeddings = model.layer, model.embeddings
+def typical_subwords(bags: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A packed bit per bucket, set for the commonest ones that together make up ``TYPICAL_SHARE`` of some texts."""
+    mass = np.zeros(1 << BUCKET_BITS)
+    for buckets, shares in bags:
+        mass[buckets] += shares
+    rising = np.sort(mass)
+    return np.packbits(mass >= rising[np.searchsorted(np.cumsum(rising), (1 - TYPICAL_SHARE) * len(bags))])
+
+
+def text_evidence(model: LanguageModel, text: Column, candidates: int = 1) -> Column:
+    """A whole text's ``logits``, one per language, and its ``familiarity`` under the likeliest ``candidates``.
+
+    That is the share of its n-grams that are typical of a language. The result is null if the text has no letter.
+    """
+    layer, embeddings, typical = model.layer, model.embeddings, model.typical
 
     def average(texts: pa.Array) -> pa.Array:
-        means = np.zeros((len(texts), len(embeddings)))
+        logits, familiarity = np.zeros((len(texts), len(layer))), np.zeros((len(texts), candidates))
         for part in row_slices(texts):
             vocabulary, ids, rows = split_words(texts[part])
             buckets, owners = (column.astype(np.intp) for column in hash_subwords(vocabulary))
             size = part.stop - part.start
-            counts = np.bincount(rows, np.bincount(owners, minlength=len(vocabulary))[ids], size)
-            for dimension, values in enumerate(embeddings):
-                word_sums = np.bincount(owners, values[buckets], len(vocabulary))
-                means[part, dimension] = np.bincount(rows, word_sums[ids], size) / np.maximum(counts, 1)
-        logits = np.einsum("td,ld->tl", means, layer)
+            counts = np.maximum(np.bincount(rows, np.bincount(owners, minlength=len(vocabulary))[ids], size), 1)
+
+            def mean(values: np.ndarray) -> np.ndarray:
+                return np.bincount(rows, np.bincount(owners, values[buckets], len(vocabulary))[ids], size) / counts
+
+            logits[part] = np.einsum("dt,ld->tl", np.array(list(map(mean, embeddings))), layer)
+            likeliest = np.argsort(-logits[part], axis=1, kind="stable")[:, :candidates]
+            for language in np.unique(likeliest):
+                chosen, ranks = np.nonzero(likeliest == language)
+                familiarity[part.start + chosen, ranks] = mean(np.unpackbits(typical[language]))[chosen]
         no_letter = pc.invert(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(layer)
-        return pa.ListArray.from_arrays(offsets, logits.ravel(), mask=no_letter)
+        starts = np.arange(len(texts) + 1, dtype=np.int32)
+        fields = [pa.ListArray.from_arrays(starts * each.shape[1], each.ravel()) for each in (logits, familiarity)]
+        return pa.StructArray.from_arrays(fields, ["logits", "familiarity"], mask=no_letter)
 
-    return F.arrow_udf(average, "array<double>")(text)
+    return F.arrow_udf(average, "struct<logits: array<double>, familiarity: array<double>>")(text)
 
 
 def top_probability(logits: Column, temperature: Column | float) -> Column:
@@ -146,34 +178,77 @@ def top_probability(logits: Column, temperature: Column | float) -> Column:
 
 
 def calibrate(model: LanguageModel, labelled: DataFrame, precision: float) -> LanguageModel:
-    """Set the temperature with the best Brier score, then the lowest threshold at which ``precision`` is reached.
+    """Set the temperature with the best Brier score, the score that reaches ``precision``, and ``min_familiarity``.
 
-    The threshold is at least halfway from chance to certainty. Labelled data cannot show what an unknown language
-    looks like, and its texts score near chance. Only a histogram of fixed size leaves the executors.
+    Only histograms of fixed size leave the executors.
     """
-    logits, score = F.col("logits"), F.col("score")
-    predicted = F.get(F.lit(list(model.languages)), (F.array_position(logits, F.array_max(logits)) - 1).cast("int"))
+    ensure_checkpoint_dir(labelled.sparkSession)
+    logits, score = F.col("evidence.logits"), F.col("score")
+    ranking = F.sort_array(F.transform(logits, lambda logit, number: F.struct(-logit, number.alias("number"))))
+    judged = (
+        labelled.select("lang", text_evidence(model, F.col("text"), candidates=2).alias("evidence"))
+        .checkpoint()
+        .where(logits.isNotNull())
+        .withColumn("ranking", ranking["number"])
+        .withColumn("right", (F.get(F.lit(list(model.languages)), F.col("ranking")[0]) == F.col("lang")).cast("int"))
+    )
     histogram = (
-        labelled.select("lang", text_logits(model, F.col("text")).alias("logits"))
-        .withColumn("right", (predicted == F.col("lang")).cast("int"))
-        .withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
+        judged.withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
         .withColumn("score", top_probability(logits, F.col("temperature")))
         .groupBy("temperature", F.floor(score * SCORE_BINS).alias("bin"))
         .agg(F.count("*").alias("n"), F.sum("right").alias("right"), F.sum((score - F.col("right")) ** 2).alias("loss"))
         .toPandas()
-        .dropna()
     )
-    lowest = (1 + 1 / len(model.languages)) / 2
+    chance = 1 / len(model.languages)
     if histogram.empty:
-        return replace(model, threshold=lowest)
+        return replace(model, threshold=(chance + 1) / 2)
     temperature = float(histogram.groupby("temperature")["loss"].sum().round(9).idxmin())
     bins = histogram[histogram["temperature"] == temperature].sort_values("bin", ascending=False)
-    # Mistakes count only beyond what chance would explain, so one wrong label cannot raise a small fold's threshold.
-    allowed = (1 - precision) * bins["n"].cumsum()
-    precise = bins["bin"][(bins["n"] - bins["right"]).cumsum() <= allowed + 2 * np.sqrt(allowed + 1)]
-    # Where wrong labels put the precision out of reach, no threshold would help and no bin is refused.
-    refused = bins["bin"][bins["bin"] < precise.min()]
-    return replace(model, temperature=temperature, threshold=max([lowest, *((refused + 1) / SCORE_BINS)]))
+    threshold = score_threshold(*bins[["bin", "n", "right"]].to_numpy().T, precision, chance)
+    min_familiarity = familiarity_thresholds(judged.where(F.col("right") == 1), len(model.languages))
+    return replace(model, temperature=temperature, threshold=threshold, min_familiarity=min_familiarity)
+
+
+def score_threshold(bins: np.ndarray, counts: np.ndarray, right: np.ndarray, precision: float, chance: float) -> float:
+    """The lowest score from which the model's own mistakes leave ``precision``, from its bins in falling order.
+
+    Wrong labels look like mistakes at every score. Their rate is taken from the surer half of the texts and allowed
+    for, so only low scores that err significantly more than high ones are refused. The threshold is at least halfway
+    from chance to the most that such labels let a score be.
+    """
+    seen, wrong = np.cumsum(counts), np.cumsum(counts - right)
+    half = np.searchsorted(seen, seen[-1] / 2)
+    noise = wrong[half] / seen[half]
+    allowed = (noise + 1 - precision) * seen
+    last_precise = np.flatnonzero(wrong <= allowed + 4 * np.sqrt(allowed + 1))[-1]
+    if last_precise == len(bins) - 1:
+        return float(chance + 1 - noise) / 2
+    # The excess is real, so the allowance for chance no longer applies.
+    last_precise = np.flatnonzero(wrong[: last_precise + 1] <= np.ceil(allowed[: last_precise + 1] - 0.5))[-1]
+    return float(max((chance + 1 - noise) / 2, (bins[last_precise + 1] + 1) / SCORE_BINS))
+
+
+def familiarity_thresholds(judged: DataFrame, languages: int) -> tuple[float, ...]:
+    """For each language, the familiarity halfway between its own texts' median and that of a left-out language.
+
+    Were a text's own language unknown, the runner-up would be chosen. So the texts for which a language comes second
+    show how familiar an unknown language is to it. No threshold loses more than ``MAX_UNFAMILIAR`` of the own texts.
+    """
+    histogram = np.zeros((2, languages, SCORE_BINS + 1))
+    places = judged.select("ranking", F.posexplode("evidence.familiarity").alias("rank", "share"))
+    counted = places.groupBy("rank", F.get("ranking", "rank"), F.floor(F.col("share") * SCORE_BINS)).count()
+    for rank, language, share_bin, count in counted.collect():
+        if language is not None:
+            histogram[rank, language, share_bin] = count
+
+    def quantile(counts: np.ndarray, share: float) -> float:
+        return float(np.searchsorted(np.cumsum(counts), share * counts.sum()) / SCORE_BINS)
+
+    pooled = quantile(histogram[1].sum(axis=0), 0.5)
+    return tuple(
+        min((quantile(own, 0.5) + max(quantile(others, 0.5), pooled)) / 2, quantile(own, MAX_UNFAMILIAR))
+        for own, others in zip(*histogram)
+    )
 
 
 def train_language_model(
@@ -203,10 +278,15 @@ def train_language_model(
         .toArrow()
     )
     if not sample.num_rows:
-        return LanguageModel((UNDETERMINED,), np.ones((1, 1)), np.zeros((1, 1 << BUCKET_BITS), np.float32))
+        embeddings = np.zeros((1, 1 << BUCKET_BITS), np.float32)
+        return LanguageModel((UNDETERMINED,), np.ones((1, 1)), embeddings, np.array([typical_subwords([])]), (0.0,))
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     bags = list(zip(sample["buckets"].to_numpy(), sample["shares"].to_numpy()))
-    model = LanguageModel(tuple(languages), *fit_softmax(bags, labels, len(languages), epochs))
+    layer, embeddings = fit_softmax(bags, labels, len(languages), epochs)
+    # A text that the model places elsewhere is probably mislabelled, and would make foreign n-grams typical.
+    agreed = np.array([np.argmax(layer @ (embeddings[:, buckets] @ shares)) for buckets, shares in bags]) == labels
+    typical = [typical_subwords(list(compress(bags, agreed & (labels == own)))) for own in range(len(languages))]
+    model = LanguageModel(tuple(languages), layer, embeddings, np.array(typical), (0.0,) * len(languages))
     return calibrate(model, labelled.where(calibrates), precision)
 
 
@@ -214,16 +294,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated ``score`` and whether the text is ``kept`` or rejected. Nothing is shuffled.
 
     Only ``text`` is read, whole, and every row stays. A text that is null or has no letter is ``und`` with score 0,
-    and is rejected. A tie goes to the first language in alphabetical order. Columns of these names are replaced.
+    and is rejected. A tie goes to the first language in alphabetical order. Columns of these names are replaced, and
+    an empty table gives no rows.
     """
-    # The logits are held under a name that is replaced anyway, so no column of the caller can clash with them.
-    logits = F.col("lang_pred")
-    best = F.get(F.lit(list(model.languages)), (F.array_position(logits, F.array_max(logits)) - 1).cast("int"))
+    # The evidence is held under a name that is replaced anyway, so no column of the caller can clash with it.
+    logits = F.col("lang_pred.logits")
+    number = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
+    best = F.get(F.lit(list(model.languages)), number)
+    is_familiar = F.col("lang_pred.familiarity")[0] >= F.get(F.lit(list(model.min_familiarity)), number)
     score = F.when(best != UNDETERMINED, top_probability(logits, model.temperature)).otherwise(0.0)
     return (
-        docs.withColumn("lang_pred", text_logits(model, F.col("text")))
+        docs.withColumn("lang_pred", text_evidence(model, F.col("text")))
         .withColumn("score", score)
-        .withColumn("kept", logits.isNotNull() & (F.col("score") >= model.threshold))
+        .withColumn("kept", logits.isNotNull() & (F.col("score") >= model.threshold) & is_familiar)
         .withColumn("lang_pred", F.coalesce(best, F.lit(UNDETERMINED)))
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,3 +88,43 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, tmp_path
     docs.assign(lang=docs["lang"].mask(found["held_out"], "secret")).to_parquet(tmp_path / "documents.parquet")
     again = docs.merge(language.document_languages(spark, str(tmp_path)).toPandas())
     assert again["lang_pred"].equals(found["lang_pred"]) and np.allclose(again["score"], found["score"])
+
+
+@pytest.mark.parametrize("noise", [0, 0.03, 0.05, 0.1, 0.3])
+def test_wrong_labels_do_not_raise_the_threshold(noise):
+    rng, bins = np.random.default_rng(1), np.arange(199, 139, -1)
+    for _ in range(200):
+        counts = rng.poisson(np.geomspace(150, 1, len(bins))) + 1
+        assert language.score_threshold(bins, counts, rng.binomial(counts, 1 - noise), 0.98, 0.25) <= 0.625
+
+
+def test_with_wrong_labels_known_languages_stay_and_a_left_out_one_goes(spark):
+    docs = spark.read.parquet(f"{sample_tables('sf0.01')}/documents.parquet")
+    wrong = F.when(F.col("lang") == "en", "de").when(F.col("lang") == "de", "fr").otherwise("en")
+    label = F.when(F.pmod(F.hash("doc_id"), F.lit(20)) == 0, wrong).otherwise(F.col("lang"))
+    model = language.train_language_model(docs.where(F.col("lang") != "es").withColumn("lang", label))
+    kept = language.identify_language(docs, model).toPandas().groupby("lang")["kept"].mean()
+    assert kept["es"] < 0.1 and kept.drop("es").min() >= 0.98
+
+
+def test_predictions_equal_averaging_each_subword_by_hand(spark, model):
+    texts = [prose(5, 9), f"{prose(6, 4, 'south')} skar,vin 12".upper()]
+    for row in language.identify_language(documents(spark, list(enumerate(texts))), model).collect():
+        buckets = []
+        for word in (f" {' '.join(re.findall(r'[^\W\d_]+', word))} " for word in row.text.lower().split()):
+            grams = (word[at : at + size] for size in range(1, 5) for at in range(len(word) - size + 1))
+            for gram in filter(str.strip, grams):
+                value = 0
+                for char in gram:
+                    value = (value ^ value >> 15 ^ ord(char)) * int(language.HASH_MULTIPLIER) % 2**32
+                buckets.append(value >> 32 - language.BUCKET_BITS)
+        odds = np.exp(model.layer @ model.embeddings[:, buckets].mean(axis=1, dtype=float) / model.temperature)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert 1 - row.score == pytest.approx(1 - odds.max() / odds.sum(), rel=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language_and_an_empty_table_gives_no_rows(spark, model):
+    undecided = replace(model, layer=np.zeros_like(model.layer))
+    tied = language.identify_language(documents(spark, [(1, prose(1, 9, "south"))]), undecided).first()
+    assert (tied.lang_pred, tied.score, tied.kept) == ("north", 0.5, False)
+    assert language.identify_language(documents(spark, []), model).collect() == []
