@@ -49,8 +49,13 @@ LOOSE_PATTERNS = {
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}", re.ASCII),
 }
-# A text with none of these is not searched.
-TRIGGER = r"[0-9@]|(?i:[\[(]at[\])]|[\[( ]dot[\]) ])"
+# Every match of every pattern holds one of these, so a text without them needs no search.
+TRIGGER = r"(?i)[0-9@]|:[a-f]*:|[\[(]at[\])]| at [^ .]+(?:\.[^ ]| ?[\[(]dot| dot )"
+
+# Numbers that stand side by side make one run. Any few of its space-separated parts may be a value of these kinds.
+NUMBER_RUN = re.compile(r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){7,}+")
+NUMBER_PART = re.compile(r"[+(]?[0-9](?:[()./-]{0,2}[0-9])*+")
+NUMERIC_KINDS, MOST_PARTS, FEWEST_DIGITS = ("card", "phone", "national_id"), 6, 7
 
 # Words that announce a value of each kind, and words that announce a harmless look-alike.
 CUES = {
@@ -61,7 +66,10 @@ CUES = {
     "national_id": ("ssn", "social", "security", "taxpayer"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
     "secret": ("token", "secret", "key", "password", "bearer", "apikey"),
-    None: ("order", "invoice", "isbn", "serial", "tracking", "version", "commit", "checksum", "date", "total"),
+    None: (
+        *("order", "invoice", "isbn", "serial", "tracking", "version", "date", "total"),
+        *("commit", "checksum", "digest", "hash", "sha", "md", "uuid"),
+    ),
 }
 CONTEXT_CHARS = 40
 DATE = re.compile(r"(?:19|20)[0-9]{2}[./-](?:[01][0-9][./-]|19|20)|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)")
@@ -79,6 +87,7 @@ SHAPES = {
         *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##-1#-0# 1#:3#:0#", "1#:2#:4#", "#.##.####.##"),
         *("#.########", "### ### ###", "#" * 7, "#" * 9, "1" + "#" * 12, "978-#-###-#####-#", "## ## # ### ##"),
         *("& at &.com", "& at &.&", "&-&-&-&-20##", "&/&/&/&#", "&_&_&_v#", "^^## #### ####"),
+        "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~",
     ),
 }
 # Shapes that only their context tells apart, and so get a harmless cue whenever they are harmless.
@@ -154,10 +163,19 @@ def certain_spans(text: str) -> Iterator[Span]:
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
-    """Everything that the loose patterns propose. Candidates of different kinds may overlap."""
-    for kind, pattern in LOOSE_PATTERNS.items():
-        for match in pattern.finditer(text):
-            yield Span(kind, *match.span())
+    """Everything that the loose patterns propose, each once. Candidates overlap, also those of one kind."""
+    leftmost = [Span(kind, *match.span()) for kind in KINDS for match in LOOSE_PATTERNS[kind].finditer(text)]
+    return iter(dict.fromkeys([*leftmost, *_spans_within_runs(text)]))
+
+
+def _spans_within_runs(text: str) -> Iterator[Span]:
+    for run in NUMBER_RUN.finditer(text):
+        parts = [part.span() for part in NUMBER_PART.finditer(text, *run.span())]
+        for first, (start, _) in enumerate(parts):
+            for spaces, (_, end) in enumerate(parts[first : first + MOST_PARTS]):
+                for kind in NUMERIC_KINDS if end - start - spaces >= FEWEST_DIGITS else ():
+                    if LOOSE_PATTERNS[kind].fullmatch(text, start, end):
+                        yield Span(kind, start, end)
 
 
 def describe(text: str, span: Span) -> list[float]:
@@ -181,6 +199,8 @@ def describe(text: str, span: Span) -> list[float]:
         DATE.match(value) is not None,
         re.search(r"\w[./-]?\Z", before[-2:]) is not None,
         re.match(r"[./:-]?\w", after) is not None,
+        re.search(r"[0-9)] \Z", before[-2:]) is not None,
+        re.match(r" [0-9(]", after) is not None,
         *(
             next((place for place, word in enumerate(nearest_words[:4]) if word in CUES[kind]), 4)
             for kind in (span.kind, None)
@@ -191,7 +211,8 @@ def describe(text: str, span: Span) -> list[float]:
 def synthetic_annotations(spark: SparkSession, count: int = 6_000) -> DataFrame:
     """Made-up sentences with their ``spans``, to train on where there are no annotated documents.
 
-    Half hold one personal value and half a harmless look-alike. A row depends only on its number.
+    Half hold a personal value, or two numbers side by side, and half a harmless look-alike. A row depends only on its
+    number.
     """
     alphabets = {
         "#": string.digits,
@@ -222,6 +243,9 @@ def synthetic_annotations(spark: SparkSession, count: int = 6_000) -> DataFrame:
             opening += draw.choice(CUES[kind]) + fill(draw.choice([" ", ": ", " & ", " & & ", ' = "', "="]))
         closing = fill(draw.choice(["", ".", " & &", ". & &", '" &', ", &", "\n&"]))
         spans = [Span(kind, len(opening), len(opening + value))] if kind else []
+        if kind in ("phone", "national_id") and draw.random() < 0.3:
+            value += " " + fill(draw.choice(SHAPES[kind]))
+            spans.append(Span(kind, spans[0].end + 1, len(opening + value)))
         return {"text": opening + value + closing, "spans": spans}
 
     def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,7 +360,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, whether it is ``certain``, and a
     ``score``. Spans are ordered by kind as in ``KINDS``, then by start. In ``redacted``, each span or group of
     overlapping spans is one placeholder such as ``[EMAIL]``, named after the first and then the longest. A null
-    or empty text has no spans and stays as it is.
+    or empty text has no spans and stays as it is. Overlapping candidates with equal scores go by kind and place, the
+    last first. Repeated rows get the same spans, and an empty table gives no rows.
     """
     span_type = pa.struct([*SPAN_FIELDS, ("certain", pa.bool_()), ("score", pa.float64())])
     result_type = pa.struct([("spans", pa.list_(span_type)), ("redacted", pa.string())])

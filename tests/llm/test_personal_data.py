@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,14 @@ def test_long_runs_take_linear_time(unit):
     assert time.process_time() - started < 5
 
 
+def test_the_screen_passes_every_text_that_has_a_candidate():
+    draw = random.Random(2)
+    pieces = ["kim", "é", "Beef", " ", ".", ":", " at ", " AT ", "(at)", " dot ", "[dot]", " (DOT) ", "-", "\n"]
+    texts = ["".join(draw.choices(pieces, k=6)) for _ in range(40_000)]
+    proposing = [text for text in texts if any(candidate_spans(text))]
+    assert len(proposing) > 200 and pc.all(pc.match_substring_regex(proposing, personal_data.TRIGGER)).as_py()
+
+
 def test_trees_learn_an_interaction():
     inputs = np.random.default_rng(0).random((3_000, 3))
     labels = (inputs[:, 0] > 0.3) ^ (inputs[:, 1] > 0.6)
@@ -80,8 +89,12 @@ def test_format_and_context_select_the_redactions(spark, detector):
         "from 2001:db8:85a3::8a2": "from [IP]",
         f'token = "{digest}"': 'token = "[SECRET]"',
         "+1 555 010 0000 4111@example.org": "[PHONE]",
+        "call 415-555-0134 415-555-0199 now": "call [PHONE] [PHONE] now",
+        "email kim at example.com now": "email [EMAIL] now",
+        "server dead:beef::cafe is up": "server [IP] is up",
     }
     harmless = [f"commit {digest}", "order 415-555-0134", "on 2021-03-14 at 12:30:45", "pi is 3.14159265", "1914-2018"]
+    harmless += [f"the file's SHA-1 is {digest}", "request 123e4567-e89b-12d3-a456-42661417400f failed"]
     expected = changed | {text: text for text in harmless}
     found = find_personal_data(documents(spark, list(enumerate(expected))), detector)
     assert {row.text: row.redacted for row in found.collect()} == expected
