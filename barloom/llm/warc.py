@@ -3,6 +3,7 @@
 Each record is written as a gzip member of its own, so damage stays local. The reader checks every member and record.
 After a failed check it searches for the next member or version line that passes, goes on from there, and reports the
 bytes in between as a quarantined gap. Of an archive that was packed as one member, it keeps what precedes the damage.
+Archives are read and unpacked as streams, so a task's memory depends on the largest record and not on the archive.
 """
 
 from __future__ import annotations
@@ -12,11 +13,16 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -35,7 +41,16 @@ MEMBER_OR_VERSION_LINE = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.
 HEADER_LINE = re.compile(rb"([A-Za-z0-9_.-]+):([^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+)\r\n")
 REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-INFLATE_STEP = 1 << 14
+INFLATE_STEP, SEARCH_STEP = 1 << 14, 1 << 16
+
+# A longer header is malformed. A longer block is quarantined unread, as a damaged length could claim any size.
+MAX_HEADER_BYTES, MAX_BLOCK_BYTES = 1 << 20, 1 << 30
+
+# So much of a gzip member waits for the member's checksum, and can be searched again if that fails.
+HELD_BYTES = 16 << 20
+
+# Spark names the part files that it writes, and ends them in the last of these.
+ARCHIVE_ENDINGS = {".warc": "*.warc", ".gz": "*.warc.gz", ".txt": "part-*.txt"}
 
 # A row is a record, or else a gap with its ``problem``. ``start`` and ``end`` are byte offsets in the archive.
 ENTRIES = pa.schema(
@@ -106,10 +121,11 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
 
 
 def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write records to a new folder as ``.warc.gz`` files, each of about ``archive_bytes`` at most when unpacked.
+    """Write records to a new folder as gzipped archives, each of about ``archive_bytes`` at most when unpacked.
 
-    The files go through Spark's own writer, so any file system works and a failed task leaves nothing behind. That
-    writer ends each row with a separator. A gzip member under 16 MB ends in a zero byte, so zero is the separator.
+    The files go through Spark's own writer, so any file system works and one commit publishes them all. They keep its
+    names, ``part-*.txt``, since renaming would copy each on an object store. That writer ends each row with a
+    separator. A gzip member under 16 MB ends in a zero byte, so zero is the separator.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,138 +139,195 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
     members = records.mapInArrow(compress, "members binary").select(F.col("members").cast("string"))
     members.write.options(maxRecordsPerFile=max(archive_bytes // SLICE_BYTES, 1)).text(folder, "none", lineSep="\0")
 
-    spark = records.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in files.globStatus(path(folder, "part-*.txt")):
-        written = status.getPath().toString()
-        if not files.rename(path(written), path(written.removesuffix(".txt") + ".warc.gz")):
-            raise OSError(f"could not rename {written}")
-
-
-class DamagedMember(ValueError):
-    """A gzip member that is cut off or corrupt, with as much of its ``content`` as could be unpacked."""
 
-    def __init__(self, problem: str, content: bytes):
-        super().__init__(problem)
-        self.content = content
-
-
-def inflate_member(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content and the end of the gzip member at ``start``. Raises if it is cut off or fails its checksum."""
-    inflater, parts, end = zlib.decompressobj(wbits=31), [], start
-    while not inflater.eof:
-        step = data[end : end + INFLATE_STEP]
-        if not step:
-            raise DamagedMember("member is cut off", b"".join(parts))
-        try:
-            parts.append(inflater.decompress(step))
-        except zlib.error as error:
-            raise DamagedMember("corrupt member", b"".join(parts)) from error
-        end += len(step)
-    return b"".join(parts), end - len(inflater.unused_data)
+class ByteStream:
+    """Bytes that arrive in chunks, addressed by their offsets. Only those from ``base`` on are still ``held``."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.chunks, self.base, self.held = iter(chunks), 0, bytearray()
+
+    def reaches(self, end: int) -> bool:
+        """Take in chunks up to an offset, and tell whether the stream is that long."""
+        while self.base + len(self.held) < end and (chunk := next(self.chunks, None)) is not None:
+            self.held += chunk
+        return self.base + len(self.held) >= end
+
+    def read(self, start: int, size: int) -> bytes:
+        """So many bytes from an offset, or fewer at the end of the stream."""
+        self.reaches(start + size)
+        return bytes(memoryview(self.held)[start - self.base : start + size - self.base])
+
+    def forget_before(self, offset: int) -> None:
+        """Let go of the earlier bytes."""
+        if offset > self.base:
+            del self.held[: offset - self.base]
+            self.base = offset
+
+    def skip_to(self, pattern: re.Pattern, start: int) -> int:
+        """The offset of a short pattern's next match, or else of the end. What is passed over is forgotten."""
+        while True:
+            self.forget_before(start)
+            has_more = self.reaches(self.base + 2 * SEARCH_STEP)
+            if found := pattern.search(self.held, 0, 2 * SEARCH_STEP):
+                return self.base + found.start()
+            if not has_more:
+                return self.base + len(self.held)
+            start = self.base + SEARCH_STEP
+
+
+class Member:
+    """The gzip member at an offset, unpacked in steps. ``end`` is how far it was read, and ``problem`` why it broke."""
+
+    def __init__(self, stream: ByteStream, start: int):
+        self.stream, self.end, self.problem = stream, start, None
+
+    def __iter__(self) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(wbits=31)
+        while not inflater.eof:
+            self.stream.forget_before(self.end - HELD_BYTES)
+            step = self.stream.read(self.end, INFLATE_STEP)
+            try:
+                content = inflater.decompress(step)
+            except zlib.error:
+                self.problem = "corrupt member"
+                return
+            if not step:
+                self.problem = "member is cut off"
+                return
+            self.end += len(step) - len(inflater.unused_data)
+            yield content
+
+    def entries(self) -> Iterator[dict]:
+        """The records and gaps inside. Of a damaged member, only the records that need no checksum.
+
+        Those have a block that matches its digest, and another record after them. In a member too large to hold, the
+        records before the last ``HELD_BYTES`` are passed on after their own checks.
+        """
+        content, held = ByteStream(self), deque()
+        for entry in _scan(content, in_member=True):
+            algorithm = entry.get("headers", {}).get("warc-block-digest", "").lower().partition(":")[0]
+            held.append((entry, algorithm in DIGEST_ALGORITHMS and VERSION_LINE.match(content.read(entry["end"], 16))))
+            if "problem" in entry:
+                entry["problem"] += f" at bytes {entry['start']} to {entry['end']} of the member"
+            while entry["end"] - held[0][0]["end"] > HELD_BYTES:
+                yield held.popleft()[0]
+        yield from (entry for entry, is_proven in held if is_proven or not self.problem)
 
 
-def parse_record(data: bytes, start: int) -> dict:
+def parse_record(stream: ByteStream, start: int) -> dict:
     """The record at ``start``, with header names in lower case. Raises ``ValueError`` at the first failed check."""
-    line, headers = VERSION_LINE.match(data, start), {}
+    stream.forget_before(start)
+    stream.reaches(start + MAX_HEADER_BYTES)
+    line, headers = VERSION_LINE.match(stream.held), {}
     if not line:
         raise ValueError("no version line")
-    place = line.end()
-    while line := HEADER_LINE.match(data, place):
-        name, place = line[1].decode().lower(), line.end()
+    size = line.end()
+    while line := HEADER_LINE.match(stream.held, size, MAX_HEADER_BYTES):
+        name, size = line[1].decode().lower(), line.end()
         if name in headers and name in REQUIRED_HEADERS:
             raise ValueError("repeated header")
         headers[name] = b" ".join(line[2].split()).decode(errors="replace")
-    if not data.startswith(b"\r\n", place) or any(name not in headers for name in REQUIRED_HEADERS):
+    if stream.read(start + size, 2) != b"\r\n" or any(name not in headers for name in REQUIRED_HEADERS):
         raise ValueError("malformed header")
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise ValueError("malformed length")
 
-    block_end = place + 2 + int(headers["content-length"])
-    if not data.startswith(BLANK_LINE, block_end):
+    block_start, length = start + size + 2, int(headers["content-length"])
+    if length > MAX_BLOCK_BYTES:
+        raise ValueError("block is too large for a row")
+    if stream.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise ValueError("block does not end at its length")
-    block = data[place + 2 : block_end]
+    block = stream.read(block_start, length)
     algorithm, _, stated = headers.get("warc-block-digest", "").lower().partition(":")
     if algorithm in DIGEST_ALGORITHMS:
         digest = hashlib.new(algorithm, block).digest()
         if stated.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
             raise ValueError("block digest differs")
 
-    record = {"start": start, "end": block_end + len(BLANK_LINE), "headers": headers, "payload": block}
+    record = {"start": start, "end": block_start + length + len(BLANK_LINE), "headers": headers, "payload": block}
     if headers.get("content-type", "").startswith("application/http"):
         http_headers, _, record["payload"] = block.partition(BLANK_LINE)
         record["http_headers"] = http_headers.decode("latin-1")
     return record
 
 
-def proven_records(content: bytes) -> Iterator[dict]:
-    """The records of a damaged member that need no checksum: their block has its digest, and another record follows."""
-    for entry in salvage(content, in_member=True):
-        algorithm = entry.get("headers", {}).get("warc-block-digest", "").lower().partition(":")[0]
-        if algorithm in DIGEST_ALGORITHMS and VERSION_LINE.match(content, entry["end"]):
-            yield entry
+def salvage(data: bytes | Iterable[bytes]) -> Iterator[dict]:
+    """The sound records of an archive, given whole or in chunks, and the gaps between them, in order.
 
+    A gap names its first failed check. Whatever lies in a gzip member gets the member's start and how far it had been
+    read; a gap there gives its inner offsets in its problem. A damaged member is quarantined whole, and the records
+    that were rescued from it come just before that gap.
+    """
+    return _scan(ByteStream([data] if isinstance(data, bytes) else data), in_member=False)
 
-def salvage(data: bytes, in_member: bool = False) -> Iterator[dict]:
-    """The sound records of an archive and the gaps between them, in order. A gap names its first failed check.
 
-    Whatever lies in a sound gzip member gets the member's offsets; a gap there gives its inner ones in its problem.
-    A damaged member is quarantined whole, and its ``proven_records`` come just before that gap.
-    """
+def _scan(stream: ByteStream, in_member: bool) -> Iterator[dict]:
     place, gap, rescued = 0, None, set()
-    while place < len(data):
+    while opening := stream.read(place, len(GZIP_MAGIC)):
+        stream.forget_before(place)
+        member, problem = Member(stream, place) if opening == GZIP_MAGIC and not in_member else None, None
         try:
-            if not in_member and data.startswith(GZIP_MAGIC, place):
-                content, end = inflate_member(data, place)
-                entries = salvage(content, in_member=True)
-            else:
-                entries = [parse_record(data, place)]
-                end = entries[0]["end"]
-                # A member may store its content uncompressed, and the search then meets its records once more.
-                if entries[0]["headers"]["warc-record-id"] in rescued:
-                    raise ValueError("record was already recovered")
+            entries = member.entries() if member else [parse_record(stream, place)]
+            # A member may store its content uncompressed, and the search then meets its records once more.
+            if not member and entries[0]["headers"]["warc-record-id"] in rescued:
+                raise ValueError("record was already recovered")
         except ValueError as error:
-            restart = (VERSION_LINE if in_member else MEMBER_OR_VERSION_LINE).search(data, place + 1)
-            end = restart.start() if restart else len(data)
-            if isinstance(error, DamagedMember):
-                for entry in proven_records(error.content):
-                    rescued.add(entry["headers"]["warc-record-id"])
-                    yield entry | {"start": place, "end": end}
-            place, gap = end, gap or {"start": place, "problem": str(error)}
-            continue
-        if gap:
-            yield gap | {"end": place}
+            entries, problem = [], str(error)
+
         for entry in entries:
-            if "problem" in entry:
-                entry["problem"] += f" at bytes {entry['start']} to {entry['end']} of the member"
-            yield entry | {"start": place, "end": end}
-        place, gap = end, None
+            if member and member.problem:
+                rescued.add(entry.get("headers", {}).get("warc-record-id"))
+            elif gap:
+                yield gap | {"end": place}
+                gap = None
+            yield entry | {"start": place, "end": member.end} if member else entry
+
+        if problem := member.problem if member else problem:
+            gap = gap or {"start": place, "problem": problem}
+            place = stream.skip_to(VERSION_LINE if in_member else MEMBER_OR_VERSION_LINE, place + 1)
+        else:
+            place = member.end if member else entry["end"]
     if gap:
         yield gap | {"end": place}
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records and gaps of all ``.warc`` and ``.warc.gz`` files in a folder, as ``ENTRIES``.
+    """The records and gaps of a folder's ``.warc`` and ``.warc.gz`` files and of ``write_archives``, as ``ENTRIES``.
 
-    Damage never fails the job. An empty file or folder gives no rows. A task holds an archive in memory while it
-    reads it, and Spark refuses one above 2 GB.
+    Damage never fails the job, and an empty file or folder gives no rows. An archive of any size passes through one
+    task as a stream. Spark's line reader delivers it from any file system, and Hadoop's pass-through codec keeps that
+    reader from unpacking or splitting it.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        unread = {}
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                entries, size = [], 0
-                for entry in salvage(content.as_py()):
-                    entries.append(entry | {"archive": path})
-                    size += len(entry.get("payload", b""))
-                    if size >= SLICE_BYTES or len(entries) >= 2_000:
-                        yield pa.RecordBatch.from_pylist(entries, ENTRIES)
-                        entries, size = [], 0
-                yield pa.RecordBatch.from_pylist(entries, ENTRIES)
-
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return archives.select("path", "content").mapInArrow(read, from_arrow_schema(ENTRIES))
+            files = pc.run_end_encode(batch["file_path"])
+            for path, (first, last) in zip(files.values.to_pylist(), pairwise([0, *files.run_ends.to_pylist()])):
+                # The last line may have had no line feed, which only the file's size tells.
+                size = unread.get(path, batch["file_size"][first].as_py())
+                chunk = b"\n".join([*batch["line"][first:last].to_numpy(zero_copy_only=False), b""])[:size]
+                unread = {path: size - len(chunk)}
+                yield path, chunk
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, own_chunks in groupby(chunks(batches), itemgetter(0)):
+            entries, size = [], 0
+            for entry in salvage(map(itemgetter(1), own_chunks)):
+                entries.append(entry | {"archive": path})
+                size += len(entry.get("payload", b""))
+                if size >= SLICE_BYTES or len(entries) >= 2_000:
+                    yield pa.RecordBatch.from_pylist(entries, ENTRIES)
+                    entries, size = [], 0
+            yield pa.RecordBatch.from_pylist(entries, ENTRIES)
+
+    codec, scans = getattr(spark._jvm, "org.apache.hadoop.io.compress.PassthroughCodec"), []
+    for ending, names in ARCHIVE_ENDINGS.items():
+        reader = spark.read.options(**{"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: ending})
+        lines = reader.text(folder, lineSep="\n", pathGlobFilter=names)
+        lines = lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary").alias("line"))
+        scans.append(lines.mapInArrow(read, from_arrow_schema(ENTRIES)))
+    return reduce(DataFrame.union, scans)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import random
+import tracemalloc
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm import warc
 from tests.llm.corpus import CLASHING_NAMES, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_tables
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -41,7 +44,7 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, out_dir):
     assert [row["refers_to"] for row in expected].count(2) == 3
     assert_same_rows(warc.archive_pages(spark, str(tmp_path), out_dir), expected)
 
-    unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in Path(out_dir, "archives").glob("*.warc.gz"))
+    unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in Path(out_dir, "archives").glob("part-*"))
     assert unpacked.count(b"\r\nWARC-Type: revisit") == 3 and unpacked.count(("é" * 500).encode()) == 2
     assert spark.read.parquet(f"{out_dir}/quarantine").count() == 0
 
@@ -104,3 +107,35 @@ def test_the_reader_logs_gaps_and_recovers_later_records(spark, tmp_path, record
     inner = f"no version line at bytes {len(records[3])} to {len(records[3]) + 4} of the member"
     problems = {row.problem for row in entries if row.problem}
     assert problems == {"no version line", "block digest differs", "member is cut off", inner}
+
+
+@pytest.mark.parametrize("packing", ["none", "by record", "as one member"])
+def test_a_large_damaged_archive_is_read_in_bounded_memory(monkeypatch, packing):
+    monkeypatch.setattr(warc, "HELD_BYTES", 1 << 20)
+    head = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: %d\r\nWARC-Date: x\r\nContent-Length: 100000\r\n\r\n"
+    packer, block = zlib.compressobj(0, wbits=31), b"x" * 100_000
+    pack = {"none": bytes, "by record": lambda data: gzip.compress(data, 0), "as one member": packer.compress}[packing]
+
+    def chunks():
+        for number in range(1_000):
+            record = block if 400 <= number < 600 else head % number + block + warc.BLANK_LINE
+            yield pack(record)
+        yield packer.flush() if packing == "as one member" else b""
+
+    tracemalloc.start()
+    found = [int(entry["headers"]["warc-record-id"]) for entry in warc.salvage(chunks()) if "problem" not in entry]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [*range(400), *range(600, 1_000)] and peak < 10 << 20
+
+
+def test_the_sample_pages_equal_a_plain_version_although_archives_exceed_a_split(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    folder = sample_tables("sf0.001")
+    payloads = {row.page_id: row.html.encode() for row in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+    originals, expected = {payloads[page_id]: page_id for page_id in sorted(payloads)}, []
+    for page_id, payload in sorted(payloads.items()):
+        revisits = len(payload) >= 1_000 and originals[payload] != page_id
+        kind = ("revisit", originals[payload]) if revisits else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert sorted(warc.archive_pages(spark, folder).collect()) == expected
