@@ -3,12 +3,15 @@
 A text gets one score, a weighted sum over its hashed words, stems and word shapes. All grades share the weights and
 differ only in their ordered thresholds: ``P(grade >= g) = sigmoid(score - threshold of g)``. So their probabilities
 never contradict each other. The model is fitted in numpy on a bounded sample, and applied without a shuffle.
+
+Words that the ratings never showed have no weight, so gibberish would get the grade of an average text. The model
+therefore also knows the rated texts' vocabulary, and selects no text that is much less familiar than they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -34,15 +37,27 @@ TOXIC_GRADE, POOR_GRADE, CLEAN_GRADE = 0, 1, 2
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """``thresholds[i]`` is the score at which ``grades[i + 1]`` or better becomes as likely as not."""
+    """``thresholds[i]`` is the score at which ``grades[i + 1]`` or better becomes as likely as not.
+
+    ``known_words`` are the hashes of the words that several rated texts have.
+    """
 
     grades: tuple[float, ...]
     thresholds: tuple[float, ...]
     weights: np.ndarray
+    known_words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    min_familiarity: float = 0.0
 
 
-def hashed_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as a sparse matrix: its rows, buckets and values, by row.
+def familiarity(words: pa.Array, known_words: np.ndarray) -> np.ndarray:
+    """The share of each text's distinct words that are known; NaN for a text without words."""
+    is_known = pc.is_in(pc.list_flatten(words), pa.array(known_words)).to_numpy(zero_copy_only=False)
+    sizes = pc.list_value_length(words).to_numpy()
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), is_known, len(sizes)) / np.where(sizes, sizes, np.nan)
+
+
+def hashed_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The texts as a sparse matrix: its rows, buckets and values, by row. Then each text's distinct words as hashes.
 
     A word without case and punctuation, and its stem, count by the logarithm of their number. The shape of a word,
     and its being the same as the word before, count by their share of the text.
@@ -56,26 +71,32 @@ def hashed_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     # Words and stems take the odd buckets, shapes the even ones, and a repeated word bucket zero.
     cells = [BUCKETS * rows[1:][(ids[1:] == ids[:-1]) & (rows[1:] == rows[:-1])]]
-    for names, first in ((plain, 1), (stems, 1), (shapes, 2)):
-        hashes = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False) % (BUCKETS // 2 - 1)
-        cells.append(BUCKETS * rows + (2 * hashes.astype(np.int64) + first)[ids])
+    for names, first in ((shapes, 2), (stems, 1), (plain, 1)):
+        hashes = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False)
+        cells.append(BUCKETS * rows + (2 * (hashes % (BUCKETS // 2 - 1)).astype(np.int64) + first)[ids])
+    is_word = pc.binary_length(plain).to_numpy()[ids] > 0
+    distinct = pd.unique((rows.astype(np.int64) << 32 | (hashes >> 33).astype(np.int64)[ids])[is_word])
+    starts = np.searchsorted(distinct >> 32, np.arange(len(texts) + 1))
+    words = pa.ListArray.from_arrays(starts, distinct.astype(np.int32))
+
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners, buckets = np.divmod(cells, BUCKETS)
     shares = counts / np.bincount(rows, minlength=len(texts))[owners]
-    return owners, buckets, np.where(buckets % 2, np.log1p(counts), SHARE_SCALE * shares)
+    return owners, buckets, np.where(buckets % 2, np.log1p(counts), SHARE_SCALE * shares), words
 
 
 def input_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its ``buckets`` and ``values``, whose number the hash table bounds."""
+    """Replace each text by its ``buckets`` and ``values``, whose number the hash table bounds, and its ``words``."""
     for batch in batches:
         for part in row_slices(batch["text"]):
-            rows, buckets, values = hashed_inputs(batch["text"][part])
+            rows, buckets, values, words = hashed_inputs(batch["text"][part])
             offsets = np.searchsorted(rows, np.arange(part.stop - part.start + 1))
             yield (
                 batch[part]
                 .drop_columns("text")
                 .append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.astype(np.int32)))
                 .append_column("values", pa.ListArray.from_arrays(offsets, values.astype(np.float32)))
+                .append_column("words", words)
             )
 
 
@@ -143,27 +164,35 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int =
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select(F.xxhash64("doc_id", "text").alias("draw"), "grade", "text")
-        .mapInArrow(input_rows, "draw bigint, grade double, buckets array<int>, values array<float>")
+        .mapInArrow(input_rows, "draw bigint, grade double, buckets array<int>, values array<float>, words array<int>")
         .orderBy("draw")
         .limit(max_examples)
+        .toArrow()
     )
-    return fit_cumulative_link(sample.toArrow())
+    if not sample.num_rows:
+        return fit_cumulative_link(sample)
+    words, texts_with_word = np.unique(pc.list_flatten(sample["words"]).to_numpy(), return_counts=True)
+    known_words = words[texts_with_word > 1]
+    usual = np.median(np.nan_to_num(familiarity(sample["words"].combine_chunks(), known_words)))
+    return replace(fit_cumulative_link(sample), known_words=known_words, min_familiarity=float(usual) / 3)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
     """Add or replace ``score``, ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``kept``.
 
     Only ``text`` is read, whole, and every row stays. A null or empty text scores zero. A document is kept from
-    ``min_probability`` on, ties included. A model without grades gives null for both estimates and keeps all.
+    ``min_probability`` on, ties included, unless it has no word or under a third of the rated texts' usual share of
+    known words. A model without grades gives null for both estimates and keeps all texts that have a word.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.known_words))
 
     def weigh(texts: pa.Array) -> pa.Array:
-        scores = np.zeros(len(texts))
+        (weights, known_words), (scores, shares) = shared.value, np.zeros((2, len(texts)))
         for part in row_slices(texts):
-            rows, buckets, values = hashed_inputs(texts[part])
-            scores[part] = np.bincount(rows, weights.value[buckets] * values, part.stop - part.start)
-        return pa.array(scores)
+            rows, buckets, values, words = hashed_inputs(texts[part])
+            scores[part] = np.bincount(rows, weights[buckets] * values, part.stop - part.start)
+            shares[part] = familiarity(words, known_words)
+        return pa.StructArray.from_arrays([scores, np.nan_to_num(shares, nan=-1)], ["score", "familiarity"])
 
     at_least = [F.lit(1.0), *(1 / (1 + F.exp(threshold - F.col("score"))) for threshold in model.thresholds)]
     expected = tail = F.lit(None).cast("double")
@@ -171,9 +200,11 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
         expected = sum(chance * float(rise) for chance, rise in zip(at_least, np.diff(model.grades, prepend=0)))
         tail = next((chance for chance, grade in zip(at_least, model.grades) if grade >= min_grade), F.lit(0.0))
     return (
-        docs.withColumn("score", F.arrow_udf(weigh, "double")("text"))
+        docs.withColumn("score", F.arrow_udf(weigh, "struct<score: double, familiarity: double>")("text"))
+        .withColumn("kept", F.col("score.familiarity") >= model.min_familiarity)
+        .withColumn("score", F.col("score.score"))
         .withColumns({"expected_grade": expected, "tail_probability": tail})
-        .withColumn("kept", F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True)))
+        .withColumn("kept", F.col("kept") & F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True)))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -91,14 +92,24 @@ def test_ordinal_model_recovers_held_out_grades(spark):
         if row["doc_id"] in range(420, 500):
             assert row["expected_grade"] == pytest.approx(grades[row["doc_id"]], abs=0.5)
             assert row["kept"] == (grades[row["doc_id"]] >= 3)
+        at_least = [1, *(1 / (1 + math.exp(min(cut - row["score"], 500))) for cut in model.thresholds), 0]
+        chances = [at_least[place] - at_least[place + 1] for place in range(4)]
+        assert row["expected_grade"] == pytest.approx(math.sumprod(chances, model.grades))
+        assert row["tail_probability"] == pytest.approx(sum(chances[2:]), abs=1e-12)
+
+    # Made-up junk, which is not selected even if any grade would do.
+    consonants = " ".join("".join(random.Random(n).choices("bcdfghjklmnpqrstvwxz", k=6)) for n in range(200))
+    junk = documents(spark, list(enumerate([None, " ", "?!", "x", "a" * 5_000, consonants])))
+    assert not any(row.kept for row in quality_model.grade_documents(junk, model, min_grade=1).collect())
 
 
 @pytest.mark.parametrize("ratings, expected", [([], (None, None, True)), ([(8, 1)], (1, 0, False))])
 def test_too_few_grades_give_a_defined_result(spark, ratings, expected):
     docs = documents(spark, ODD_TEXTS)
     model = quality_model.train_quality_model(docs, spark.createDataFrame(ratings, "doc_id bigint, grade int"))
-    graded = quality_model.grade_documents(docs, model, 2).select("expected_grade", "tail_probability", "kept")
-    assert set(map(tuple, graded.collect())) == {expected}
+    for row in quality_model.grade_documents(docs, model, 2).collect():
+        assert (row.expected_grade, row.tail_probability) == expected[:2]
+        assert row.kept == (expected[2] and row.doc_id not in (1, 2, 3))
     assert quality_model.grade_documents(documents(spark, []), model, 2).collect() == []
 
 
