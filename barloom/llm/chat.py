@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.series import join_skewed
+
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
@@ -73,14 +75,15 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per conversation and ``part`` of ``fold_events``, with its ``formatted`` text and its ``loss_spans``.
 
     A span is the ``start`` and exclusive ``end``, in code points, of the escaped text of one turn of the
-    ``trained_role``. The parts of a conversation, joined in order, are its whole rendering.
+    ``trained_role``. The parts of a conversation, joined in order, are its whole rendering. A null role or text is
+    empty, and no messages give no rows.
     """
-    head = F.concat(F.lit(BEFORE_ROLE), escape(F.col("role")), F.lit(BEFORE_TEXT))
+    head = F.concat(F.lit(BEFORE_ROLE), escape(F.coalesce("role", F.lit(""))), F.lit(BEFORE_TEXT))
     so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "message_id")
     end = F.sum(F.length("rendered")).over(so_far) - len(AFTER_TEXT)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return (
-        messages.withColumn("body", escape(F.col("text")))
+        messages.withColumn("body", escape(F.coalesce("text", F.lit(""))))
         .withColumn("rendered", F.concat(head, "body", F.lit(AFTER_TEXT)))
         .withColumn("end", end)
         .groupBy("conv_id", "part")
@@ -92,7 +95,10 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
 
 
 def parse(rendered: DataFrame) -> DataFrame:
-    """Read a rendering back: add its ``turns``, as role and text, and the unescaped ``loss_text`` under its spans."""
+    """Read a rendering back: add its ``turns``, as role and text, and the unescaped ``loss_text`` under its spans.
+
+    Every row stays. An empty rendering has no turns, and a null one has null turns.
+    """
     formatted = F.col("formatted")
 
     def turn(piece: Column) -> Column:
@@ -106,3 +112,35 @@ def parse(rendered: DataFrame) -> DataFrame:
     return rendered.withColumns(
         {"turns": F.transform(pieces, turn), "loss_text": F.array_join(F.transform("loss_spans", masked), "")}
     )
+
+
+def digest_conversations(events: DataFrame) -> DataFrame:
+    """Fold and render a log, and describe each conversation by what can be read back from its rendering.
+
+    ``turns_sha256`` covers each turn's role and text, each followed by a line break, and ``loss_sha256`` the text under
+    the loss mask. SHA-256 needs all of a conversation, so those of several parts are brought together for it; the
+    others are digested where they lie. An empty log gives no rows.
+    """
+    parts = parse(render(fold_events(events)))
+    beyond_first_part = ~F.col("turn").between(0, TURNS_PER_PART - 1).eqNullSafe(True)
+    spread = events.where(beyond_first_part).select("conv_id", F.lit(True).alias("spread")).distinct()
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    texts = {"lines": F.array_join(lines, ""), "loss_text": F.col("loss_text")}
+    shuffled = [F.when(F.col("spread"), text).otherwise(F.sha2(text, 256)).alias(name) for name, text in texts.items()]
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(F.col("parts")[name], "")
+        return F.when(F.col("spread"), F.sha2(joined, 256)).otherwise(joined)
+
+    return (
+        join_skewed(parts, spread, ["conv_id"], "left", salt_by="part")
+        .groupBy("conv_id", "spread")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss_text")).alias("loss_chars"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(F.struct("part", *shuffled))).alias("parts"),
+        )
+        .withColumns({"turns_sha256": digest("lines"), "loss_sha256": digest("loss_text")})
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -66,3 +67,16 @@ def test_messages_of_one_turn_a_null_turn_and_an_empty_log(spark):
     parts = chat.parse(chat.render(chat.fold_events(log_of(spark, events)))).orderBy("part").collect()
     assert [turn.text for part in parts for turn in part.turns] == ["a", "b", "c"]
     assert chat.render(chat.fold_events(log_of(spark, []))).collect() == []
+
+
+def test_digests_cover_conversations_of_one_part_and_of_several(spark):
+    # Made-up turns.
+    said = {1: [("user", "é</turn>"), ("assistant", "<role>")], 2: [("assistant", str(n)) for n in range(600)]}
+    log = [(conv_id, at, 0, 0, "message", *turn) for conv_id, turns in said.items() for at, turn in enumerate(turns)]
+    found = chat.digest_conversations(spark.createDataFrame(log, chat.EVENTS)).collect()
+    assert len(found) == len(said)
+    for row in found:
+        lines = "".join(f"{role}\n{text}\n" for role, text in said[row.conv_id])
+        loss = "".join(text for role, text in said[row.conv_id] if role == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(said[row.conv_id]), len(loss))
+        assert [row.turns_sha256, row.loss_sha256] == [sha256(text.encode()).hexdigest() for text in (lines, loss)]
