@@ -4,19 +4,29 @@ A document is contaminated if it has a window of tokens that equals one of a ben
 substitutions. A hash of the whole window would miss such a copy. A *seed* hashes only the positions that a fixed mask
 selects, and the masks are made so that one of them always avoids the substitutions. Seeds of both sides are joined,
 and the tokens around each hit are then compared one by one.
+
+Items often share a prompt. So a match names a *class*, a set of items that all match there, and a second table lists
+each class's members. Windows that crowd under one seed are looked up by a second set of masks, which ignore just the
+substituted positions. A hit then costs the same however many items share it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.operators.series import join_skewed
 from barloom.storage import ensure_checkpoint_dir
 
-WINDOW, SUBSTITUTIONS, SHORTEST_ITEM = 13, 2, 8
+WINDOW, SUBSTITUTIONS, SHORTEST_ITEM = 13, 2, 5
+
+# A seed of more windows than this, or a class of more items, is a crowd, and is never expanded per document.
+CROWD = 16
 
 # A run of letters, marks and digits, or one kana or Han character, as those scripts have no spaces.
 TOKEN = r"[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
@@ -69,6 +79,29 @@ def likely_hits(seeds: DataFrame, index: DataFrame, words: int = FILTER_WORDS) -
     return seeds.join(F.broadcast(bloom), all_set, "left_semi")
 
 
+class Overlaps(NamedTuple):
+    """The ``matches`` in the documents, and the ``members`` of their classes as ``class_id`` and ``item_id``."""
+
+    matches: DataFrame
+    members: DataFrame
+
+
+def item_searches(
+    benchmark: DataFrame, window: int = WINDOW, substitutions: int = SUBSTITUTIONS, shortest_item: int = SHORTEST_ITEM
+) -> DataFrame:
+    """How each item is sought: its ``tokens``, the ``substitutions`` that a match may have, and the ``search``.
+
+    A long item is sought by its ``windows``. A shorter one is sought ``whole``, with proportionally fewer
+    substitutions. Ordinary prose holds any few words by chance, so an item of under ``shortest_item`` tokens matches
+    only ``as_document``: a document of just those tokens. An item with ``no_tokens`` is the only kind not sought.
+    """
+    size = F.size("tokens")
+    search = F.when(size == 0, "no_tokens").when(size < shortest_item, "as_document").when(size < window, "whole")
+    allowed = F.when(size < shortest_item, 0).otherwise(F.floor(F.least(size, F.lit(window)) * substitutions / window))
+    tokenised = benchmark.select("item_id", token_hashes(F.coalesce("text", F.lit(""))).alias("tokens"))
+    return tokenised.withColumns({"substitutions": allowed, "search": search.otherwise("windows")})
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -76,34 +109,103 @@ def find_overlaps(
     substitutions: int = SUBSTITUTIONS,
     shortest_item: int = SHORTEST_ITEM,
     broadcast_seeds: int = BROADCAST_SEEDS,
-) -> DataFrame:
-    """One row per ``doc_id``, token ``position`` and ``item_id`` at which a window matches, with its ``substitutions``.
+) -> Overlaps:
+    """Match documents with items as ``item_searches`` says. No match is missed.
 
-    No match is missed. An item shorter than the window must appear whole and unchanged, and one shorter than
-    ``shortest_item`` never matches, as ordinary prose would hold it by chance. A window that several items share
-    is reported under the smallest id.
+    A match has its ``doc_id``, its token ``position`` and a ``class_id`` with that class's ``n_items`` and smallest
+    ``item_id``. Every member matches there with at most the row's ``substitutions``, and the least such number over
+    an item's classes is its exact one.
     """
+    if not 2 <= shortest_item <= window:
+        raise ValueError("the shortest item must have from two tokens to a whole window")
     ensure_checkpoint_dir(docs.sparkSession)
-    tokens, wanted, position = F.col("tokens"), F.col("wanted"), F.col("position")
-    spaced, solid = spaced_masks(window, substitutions), [(0, tuple(range(min(shortest_item, window))))]
-
-    def window_seeds(masks: list[tuple[int, tuple[int, ...]]]) -> Column:
-        offsets = [(F.lit(offset), mask) for offset, mask in masks]
-        return F.array(*(F.struct(at.alias("offset"), seed_at(wanted, at, mask).alias("seed")) for at, mask in offsets))
-
-    is_short = F.size(wanted) < window
-    index = (
-        benchmark.select("item_id", token_hashes(F.col("text")).alias("tokens"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size(tokens) - window, F.lit(0)))))
-        .groupBy(F.slice(tokens, position + 1, window).alias("wanted"))
-        .agg(F.min("item_id").alias("item_id"))
-        .where(F.size(wanted) >= min(shortest_item, window))
-        .select("*", F.inline(F.when(is_short, window_seeds(solid)).otherwise(window_seeds(spaced))))
+    tokens, wanted, position, length = F.col("tokens"), F.col("wanted"), F.col("position"), F.col("length")
+    items = item_searches(benchmark, window, substitutions, shortest_item).where(F.size(tokens) > 0)
+    windows = (
+        items.withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size(tokens) - window, F.lit(0)))))
+        .select("item_id", F.slice(tokens, position + 1, window).alias("wanted"), "substitutions")
+        .withColumn("length", F.size(wanted))
+        .distinct()
         .checkpoint()
     )
-    index_rows, short_items = index.agg(F.count("*"), F.count_if(is_short)).first()
+    allowed = {window: substitutions} | dict(windows.select("length", "substitutions").distinct().collect())
+    # Positions beyond the end add nothing to a seed, so the solid mask finds a tiny item at the end of a document.
+    solid = [(0, tuple(range(shortest_item)))]
+    masks = {size: solid if size < shortest_item else spaced_masks(size, count) for size, count in allowed.items()}
+
+    def seeds_of(size: int) -> Column:
+        seeds = (F.struct(F.lit(at), seed_at(wanted, F.lit(at), mask)) for at, mask in masks[size])
+        return F.when(length == size, F.array(*seeds).cast("array<struct<offset: int, seed: bigint>>"))
+
+    seeded = windows.drop("item_id").distinct().select("*", F.inline(F.coalesce(*map(seeds_of, masks))))
+    crowded_seeds = seeded.groupBy("seed").count().where(F.col("count") > CROWD)
+    crowded = seeded.join(crowded_seeds, "seed").select("wanted", F.lit(True).alias("crowded")).distinct().checkpoint()
+    has_crowds = not crowded.isEmpty()
+
+    # A pattern is a window, or a crowded window with some tokens blanked. Patterns with the same items are a class.
+    blanks = F.when(F.col("crowded"), _blank_choices(allowed)).otherwise(F.array(F.lit(0)))
+    patterns = (
+        windows.join(crowded, "wanted", "left")
+        .withColumn("blanks", F.explode(blanks))
+        .select("item_id", _blanked(wanted).alias("pattern"))
+        .distinct()
+    )
+    classes = patterns.groupBy("pattern").agg(
+        F.bit_xor(F.xxhash64("item_id")).alias("class_id"),
+        F.count("item_id").alias("n_items"),
+        F.min("item_id").alias("item_id"),
+    )
+    classes = classes.checkpoint()
+    members = patterns.join(classes.select("pattern", "class_id"), "pattern").select("class_id", "item_id").distinct()
+
+    # Under a crowd's seeds the index holds no tokens, so the crowd is a single row there.
+    index = seeded.join(crowded, "wanted", "left").withColumn("wanted", F.when(F.col("crowded").isNull(), wanted))
+    shapes = sorted({mask for of_size in masks.values() for _, mask in of_size})
+    hits = _aligned_hits(docs, index.distinct().checkpoint(), shapes, window, substitutions, broadcast_seeds)
+
+    differences = F.size(F.array_remove(F.zip_with("aligned", wanted, lambda left, right: left == right), True))
+    verified = hits.withColumns({"differences": differences, "pattern": wanted})
+    if has_crowds:
+        verified = verified.withColumn("blanks", F.explode(blanks)).withColumns(
+            {
+                "differences": F.when(F.col("crowded"), F.bit_count("blanks")).otherwise(F.col("differences")),
+                "pattern": F.coalesce(wanted, _blanked(F.col("aligned"))),
+            }
+        )
+    found = (
+        verified.where(F.col("differences") <= F.col("substitutions"))
+        .where((length >= shortest_item) | (position == 0))
+        .select("doc_id", "position", "pattern", "differences")
+        .distinct()
+    )
+    matches = (
+        join_skewed(found, classes, ["pattern"], salt_by="doc_id", stored=True)
+        .groupBy("doc_id", "position", "class_id", "n_items", "item_id")
+        .agg(F.min("differences").alias("substitutions"))
+    )
+    return Overlaps(matches, members)
+
+
+def _blank_choices(allowed: dict[int, int]) -> Column:
+    """For a window's ``length``, each set of at most the allowed number of its positions, as bits."""
+
+    def choices(size: int) -> list[int]:
+        bits = [1 << place for place in range(size)]
+        return [sum(chosen) for count in range(allowed[size] + 1) for chosen in combinations(bits, count)]
 
-    shapes = sorted({mask for _, mask in (spaced + solid if short_items else spaced)})
+    by_length = F.from_json(F.lit(json.dumps({size: choices(size) for size in allowed})), "map<string, array<bigint>>")
+    return by_length[F.col("length").cast("string")]
+
+
+def _blanked(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token, place: token * (1 - F.getbit("blanks", place % 64)))
+
+
+def _aligned_hits(
+    docs: DataFrame, index: DataFrame, shapes: list, window: int, substitutions: int, broadcast_seeds: int
+) -> DataFrame:
+    """The index rows whose seed a document has, with the ``position`` and the ``aligned`` tokens of their window."""
+    tokens, position, index_rows = F.col("tokens"), F.col("position"), index.count()
     tokenised = docs.select("doc_id", token_hashes(F.col("text")).alias("tokens"))
     seeds = tokenised.withColumn("position", F.explode(F.sequence(F.lit(0), F.size(tokens)))).withColumn(
         "seed", F.explode(F.array(*(seed_at(tokens, position, mask) for mask in shapes)))
@@ -117,20 +219,36 @@ def find_overlaps(
         found = found.groupBy("doc_id").agg(F.collect_set(F.struct("position", "seed")).alias("hits"))
         hits = tokenised.join(found, "doc_id").select("doc_id", "tokens", F.inline("hits"))
 
-    start = position - F.col("offset")
-    aligned = F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.size(wanted))
-    differences = F.size(F.array_remove(F.zip_with("aligned", wanted, lambda left, right: left == right), True))
     return (
         hits.withColumn("first", F.greatest(position - substitutions, F.lit(0)))
         .withColumn("around", F.slice(tokens, F.col("first") + 1, window + substitutions))
         .drop("tokens")
         .join(index, "seed")
-        .withColumn("aligned", aligned)
-        .where((start >= 0) & (F.size("aligned") == F.size(wanted)))
-        .where(differences <= F.when(is_short, 0).otherwise(substitutions))
-        .groupBy("doc_id", start.alias("position"), "item_id")
-        .agg(F.min(differences).alias("substitutions"))
+        .withColumn("position", position - F.col("offset"))
+        .withColumn("aligned", F.slice("around", F.greatest(position - F.col("first"), F.lit(0)) + 1, F.col("length")))
+        .where((position >= 0) & (F.size("aligned") == F.col("length")))
+    )
+
+
+def _count_items(findings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each finding's ``n_items``: the distinct members of its small ``classes`` and its ``crowds`` together.
+
+    Documents that hold the same prompt have the same crowds, whose members are listed once for all of them.
+    """
+    members = members.dropna()
+    crowd_sets = findings.select("crowds", F.xxhash64("crowds").alias("crowd_set")).distinct()
+    in_crowds = crowd_sets.withColumn("class_id", F.explode("crowds")).join(members, "class_id")
+    in_crowds = in_crowds.select("crowd_set", "item_id").distinct()
+    named = findings.select("doc_id", "classes", F.xxhash64("crowds").alias("crowd_set"))
+    others = (
+        named.withColumn("class_id", F.explode("classes"))
+        .join(members, "class_id")
+        .join(in_crowds, ["crowd_set", "item_id"], "left_anti")
+        .groupBy("doc_id")
+        .agg(F.count_distinct("item_id").alias("count"))
     )
+    shared = join_skewed(named, in_crowds.groupBy("crowd_set").count(), ["crowd_set"], salt_by="doc_id")
+    return others.union(shared.select("doc_id", "count")).groupBy("doc_id").agg(F.sum("count").alias("n_items"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: int) -> DataFrame:
@@ -142,14 +260,17 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: int) ->
     """
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(identity.alias("doc_id"), F.struct("*").alias("row"))
+    matches, members = find_overlaps(rows.select("doc_id", "row.text"), benchmark, **matching)
+    is_crowd = F.col("n_items") > CROWD
+    findings = matches.groupBy("doc_id").agg(
+        F.size(F.collect_set("position")).cast("bigint").alias("n_windows"),
+        F.collect_set(F.when(~is_crowd, F.col("class_id"))).alias("classes"),
+        F.sort_array(F.collect_set(F.when(is_crowd, F.col("class_id")))).alias("crowds"),
+        F.min(F.struct("substitutions", "item_id"))["item_id"].alias("item_id"),
+    )
+    findings = findings.checkpoint()
     findings = (
-        find_overlaps(rows.select("doc_id", "row.text"), benchmark, **matching)
-        .groupBy("doc_id")
-        .agg(
-            F.count("*").alias("n_windows"),
-            F.count_distinct("item_id").alias("n_items"),
-            F.min(F.struct("substitutions", "item_id"))["item_id"].alias("item_id"),
-        )
+        findings.join(_count_items(findings, members), "doc_id", "left")
         .select("doc_id", F.struct("n_windows", "n_items", "item_id").alias("finding"))
         .checkpoint()
     )

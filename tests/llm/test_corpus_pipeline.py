@@ -48,3 +48,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, out_dir):
 def test_an_empty_corpus(spark, tmp_path):
     write_inputs(spark, tmp_path, documents(spark, [], clashing=False))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_later_stages_take_null_and_empty_texts_on_their_own(spark, tmp_path):
+    docs = documents(spark, [(1, None), (2, ""), (3, prose(3))])
+    write_inputs(spark, tmp_path, docs)
+    results = [stage(spark, docs, str(tmp_path)).orderBy("doc_id").collect() for _, stage in corpus_pipeline.STAGES[1:]]
+    assert [row.doc_id for row in results[0]] == [1, 3] and results[1] == results[2] == docs.collect()
+    assert [(row.token_ids, row.round_trip) for row in results[3][:2]] == [([], True)] * 2

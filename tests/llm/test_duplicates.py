@@ -6,7 +6,8 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -142,30 +143,59 @@ def test_the_seed_filter_loses_no_hit_and_passes_few_others(spark):
     assert hits == 5_000 and others < 1_200
 
 
+def plain_overlaps(texts: list[list[str]], items: list[list[str]], window: int = 13, allowed: int = 2) -> dict:
+    """The fewest substitutions of each document, position and item that match."""
+    found = {}
+    for (doc_id, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        size = min(window, len(item))
+        if size < decontamination.SHORTEST_ITEM:
+            found |= {(doc_id, 0, item_id): 0} if item and words == item else {}
+            continue
+        for start, position in product(range(len(item) - size + 1), range(len(words) - size + 1)):
+            differing = sum(left != right for left, right in zip(words[position:], item[start : start + size]))
+            if differing <= found.get((doc_id, position, item_id), size * allowed // window):
+                found[doc_id, position, item_id] = differing
+    return found
+
+
+def as_benchmark(spark, items: list[list[str]]):
+    return spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id int, text string")
+
+
 @pytest.mark.parametrize("window, allowed, broadcast_seeds", [(13, 2, 10_000), (13, 2, 0), (9, 1, 10_000)])
 def test_overlaps_equal_brute_force(spark, window, allowed, broadcast_seeds):
     draw = random.Random(window)
-    items = [prose(n, size).split() for n, size in enumerate([30, 13, 20, 8, 7])]
-    texts = []
-    for n in range(150):
-        passage = [word if draw.random() < 0.85 else "other" for word in items[n % 5]]
-        texts.append([*prose(100 + n, n % 3).split(), *passage, *prose(300 + n, n % 4).split()])
-
-    expected = set()
-    for item_id, item in enumerate(items[:4]):
-        size = min(window, len(item))
-        for wanted in (item[start : start + size] for start in range(len(item) - size + 1)):
-            for doc_id, words in enumerate(texts):
-                for position in range(len(words) - size + 1):
-                    differing = sum(left != right for left, right in zip(words[position:], wanted))
-                    if differing <= (allowed if size == window else 0):
-                        expected.add((doc_id, position, item_id, differing))
+    items = [prose(n, size).split() for n, size in enumerate([30, 13, 20, 12, 8, 7, 5, 2, 0])]
+    items += [items[0][4:20], *(f"{prose(50, window - 2)} {prose(60 + n, 4)}".split() for n in range(20))]
+    texts = list(items)
+    for n in range(168):
+        passage = [word if draw.random() < 0.85 else "other" for word in items[n // 12]]
+        texts.append([*prose(100 + n, n % 3).split(), *passage, *prose(300 + n, n % 2).split()])
+    expected = plain_overlaps(texts, items, window, allowed)
 
     docs = documents(spark, [(n, ", ".join(words).upper()) for n, words in enumerate(texts)])
-    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id int, text string")
-    found = decontamination.find_overlaps(docs, benchmark, window, allowed, broadcast_seeds=broadcast_seeds)
-    assert sorted(map(tuple, found.collect())) == sorted(expected) and not uses_python(found)
-    assert {row[3] for row in expected} == set(range(allowed + 1)) and {row[2] for row in expected} == {0, 1, 2, 3}
+    settings = {"window": window, "substitutions": allowed, "broadcast_seeds": broadcast_seeds}
+    matches, members = decontamination.find_overlaps(docs, as_benchmark(spark, items), **settings)
+    links = matches.drop("item_id").join(members, "class_id").groupBy("doc_id", "position", "item_id")
+    assert {row[:3]: row[3] for row in links.min("substitutions").collect()} == expected and not uses_python(matches)
+    assert set(expected.values()) == set(range(allowed + 1)) and {key[2] for key in expected} == set(range(30)) - {8}
+
+
+def test_a_shared_prompt_gives_few_rows_and_exact_counts(spark, tmp_path):
+    items = [f"{prose(1, 11)} {prose(100 + n, 3, 'south')}".split() for n in range(150)] + [prose(2, 13).split()]
+    texts = [*items[:75], *(f"{prose(1, 11)} {prose(500 + n, 2)} {prose(2, 13)}".split() for n in range(75)), []]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    assert decontamination.find_overlaps(docs, as_benchmark(spark, items)).matches.count() < 10 * len(texts)
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    as_benchmark(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    links = defaultdict(list)
+    for (doc_id, position, item_id), differing in plain_overlaps(texts, items).items():
+        links[doc_id].append((differing, item_id, position))
+    for row in decontamination.benchmark_contamination(spark, str(tmp_path)).collect():
+        own = links[row.doc_id]
+        counts = len({link[2] for link in own}), len({link[1] for link in own})
+        assert row[1:] == (bool(own), *counts, min(own)[1] if own else None)
 
 
 def test_each_row_is_flagged_by_its_own_text(spark):
