@@ -231,5 +231,6 @@ def test_a_resumed_run_of_bucket_modes_equals_an_unbroken_one(spark, odd_folder,
     assert 0 < early < len(bucket_modes)
 
     assert_same_rows(bucket_mode_table(spark, odd_folder, out_dir), bucket_modes, tolerance=1e-12)
-    written = spark.read.schema(BUCKET_MODES).parquet(*finished_loads(spark, f"{out_dir}/bucket_modes"))
+    loads = finished_loads(spark, f"{out_dir}/bucket_modes")
+    written = spark.read.schema(BUCKET_MODES).parquet(*loads, recursiveFileLookup=True)
     assert written.count() == len(bucket_modes)

@@ -126,7 +126,7 @@ def test_a_plain_reader_of_the_channel_gets_each_message_once_over_twenty_batche
         write_market(tmp_path / f"in/{batch}", feed_bars=feed)
         if batch == 5:
             # A publisher died here with its files in place, just before it finished the load.
-            unfinished = spark.createDataFrame([(5, "A", *bar(1, 3_500))], subscriptions.OUTBOX)
+            unfinished = spark.createDataFrame([(5, "A", 1, *feed[0][2:-1])], subscriptions.OUTBOX)
             unfinished.write.parquet(storage.load_folder(spark, f"{out_dir}/relay_outbox") + "/day=2024-03-12")
         if batch in (4, 11, 19):
             log = spark.readStream.schema(FEED).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in/*/feed_bars*")
