@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from barloom.files import remove_scratch
 from barloom.llm.text_arrays import joined_bytes, row_slices
 from barloom.operators.series import join_skewed
 from barloom.storage import ensure_checkpoint_dir
@@ -44,6 +45,9 @@ SLICE_BYTES, BUCKET_BYTES, ROW_PHRASES = 4 << 20, 12 << 20, 8_192
 BYTES_PER_SLOT, MAX_SLOTS, NEVER = 32, 1 << 28, 254
 BITMAP_BITS = 32_768
 
+# A task that ranks phrases gets the best of so many groups.
+RANKING_FAN_IN = 32
+
 # The counters of a *cohort* began at the same step, and so end together.
 COHORT = ["lang", "length", "start"]
 TALLIES = pa.schema(
@@ -191,18 +195,29 @@ def frequent_phrases(
 
     buckets = max(math.ceil(size / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
     reached = np.full(min(2 << (size // BYTES_PER_SLOT).bit_length(), max_slots), NEVER, np.uint8)
-    reader, steps, last_start = spark.read.schema(from_arrow_schema(TALLIES)), [], 0
-    while (step := len(steps)) < min(last_start + shards, longest * shards):
-        table = spark.sparkContext.broadcast(reached)
-        shard, running = corpus.where(F.col("shard") == step % shards), reader.parquet(*steps[-1:])
-        steps.append(f"{work_dir}/step-{step}")
-        totals = _count_shard(shard, running, table, range(max(step - shards + 1, 0), step + 1), longest, buckets)
-        _added_up(totals, step - shards + 1, min_count, longest, len(reached)).write.parquet(steps[-1])
+    reader, found, last_start = spark.read.schema(from_arrow_schema(TALLIES).add("running", "string")), [], 0
+    tallies = reader.parquet()
+    while (step := len(found)) < min(last_start + shards, longest * shards):
+        table, starts = spark.sparkContext.broadcast(reached), range(max(step - shards + 1, 0), step + 1)
+        shard, running = corpus.where(F.col("shard") == step % shards), tallies.where(F.col("running") == "true")
+        counters = _count_shard(shard, running.drop("running"), table, starts, longest, buckets)
+        totals = _added_up(counters, step - shards + 1, min_count, longest, len(reached)).coalesce(buckets)
+        writer = totals.withColumn("running", F.col("bucket").isNotNull()).write.partitionBy("running")
+        writer.parquet(f"{work_dir}/step-{step}")
         table.unpersist()
-        if _mark_reached(reached, reader.parquet(steps[-1]), step):
+        # Running counters are by far the largest part, and this step's have now taken the place of the last one's.
+        remove_scratch(spark, f"{work_dir}/step-{step - 1}/running=true")
+
+        tallies = reader.parquet(f"{work_dir}/step-{step}")
+        found.append(tallies.where(F.col("running") == "false"))
+        if step < (longest - 1) * shards and _mark_reached(reached, found[-1], step):
             last_start = step + 1
-    counted = reader.parquet(*steps).where(F.col("count").isNotNull())
-    return counted.select("lang", F.col("phrase").cast("string"), "length", "count")
+
+    counted = reduce(DataFrame.union, found).where(F.col("count").isNotNull())
+    frequent = counted.select("lang", F.col("phrase").cast("string"), "length", "count").coalesce(buckets)
+    frequent.write.parquet(f"{work_dir}-frequent")
+    remove_scratch(spark, work_dir)
+    return spark.read.schema(frequent.schema).parquet(f"{work_dir}-frequent")
 
 
 def _count_shard(
@@ -250,15 +265,16 @@ def score_phrases(frequent: DataFrame, absorbed_percent: int = 50) -> DataFrame:
     ``a * a / (l * r)``, rounded down exactly. The weakest cut counts, and the leftmost of equals. ``n`` is the number
     of words in the language. A phrase is dropped if one longer phrase accounts for ``absorbed_percent`` of its count.
     """
-    ensure_checkpoint_dir(frequent.sparkSession)
     words, length, k = F.split("phrase", " "), F.col("length"), F.col("k")
 
     def part(first: Column | int, size: Column) -> Column:
         return F.array_join(F.slice(words, first, size), " ")
 
-    def with_count(rows: DataFrame, of: Column, name: str, parts: DataFrame) -> DataFrame:
-        counts = parts.select("lang", F.col("phrase").alias("part"), F.col("count").alias(name))
-        return join_skewed(rows.withColumn("part", of), counts, ["lang", "part"], salt_by="phrase", stored=True)
+    # A common word is a part of very many phrases. Spark splits the skewed partitions of such a join as it runs.
+    def with_count(rows: DataFrame, of: Column, name: str) -> DataFrame:
+        counts = frequent.select("lang", "phrase", "count").toDF("part_lang", "part", name)
+        is_part = (F.col("lang") == F.col("part_lang")) & (of == F.col("part"))
+        return rows.join(counts, is_part).drop("part_lang", "part")
 
     candidates = frequent.where(length >= 2).withColumnRenamed("count", "a")
     # A phrase is at least as frequent as any that holds it, so it is enough to look one word further.
@@ -272,34 +288,29 @@ def score_phrases(frequent: DataFrame, absorbed_percent: int = 50) -> DataFrame:
     cuts = (
         candidates.join(extensions, ["lang", "phrase"], "left")
         .where(longer.isNull() | (longer * 100 < a * absorbed_percent))
-        .select("lang", "phrase", "length", "a", F.explode(F.sequence(F.lit(1), length - 1)).alias("k"))
-        .withColumn("is_left", F.explode(F.lit([True, False])))
-        .checkpoint()
+        .select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), length - 1)).alias("k"))
     )
-    side = F.when(F.col("is_left"), part(1, k)).otherwise(part(k + 1, length - k))
     score = F.call_function("div", a * a * 1_000_000, left * right).alias("score")
     scored = (
-        with_count(cuts, side, "found", frequent)
-        .repartition("lang", "phrase")
-        .groupBy("lang", "phrase", "a", "k")
-        .agg(F.max_by("found", "is_left").alias("l"), F.min_by("found", "is_left").alias("r"))
+        with_count(with_count(cuts, part(1, k), "l"), part(k + 1, F.size(words)), "r")
         .groupBy("lang", "phrase", "a")
         .agg(F.min(F.struct(score, "k", "l", "r")).alias("cut"))
     )
-    totalled = with_count(scored, F.lit(""), "n", frequent.where(length == 0))
+    totals = frequent.where(length == 0).select("lang", F.col("count").alias("n"))
+    totalled = join_skewed(scored, totals, ["lang"], salt_by="phrase", stored=True)
     return totalled.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def best_phrases(scored: DataFrame, limit: int) -> DataFrame:
     """Each language's first phrases by falling score, falling count and rising UTF-8 bytes, with their ``rank``.
 
-    A language's phrases are ranked in salted groups first, so that only the best of each group meet in one task.
+    A language's phrases are ranked in salted groups, and then again in ever fewer groups of the best ones.
     """
     order = F.desc("score"), F.desc("a"), "phrase"
-    salt = F.pmod(F.xxhash64("phrase"), F.lit(int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    for group in (["lang", salt], ["lang"]):
-        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        scored = scored.where(F.col("rank") <= limit)
+    tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for power in range(math.ceil(math.log(tasks, RANKING_FAN_IN)), -1, -1):
+        group = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_FAN_IN**power)))
+        scored = scored.withColumn("rank", F.row_number().over(group.orderBy(*order))).where(F.col("rank") <= limit)
     return scored.select("lang", F.col("rank").cast("bigint"), *scored.drop("lang", "rank").columns)
 
 
