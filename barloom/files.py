@@ -1,4 +1,4 @@
-"""List names and leave markers on any file system that Spark can reach."""
+"""List names, measure folders and leave markers on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(re.findall(r"/([^/,]+)[,}]", listed))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def leave_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small file unless it exists. Any ``text`` is written under a hidden name first, so it appears whole."""
     as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -12,9 +12,9 @@ from __future__ import annotations
 import math
 import re
 import tempfile
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
-from functools import reduce
+from functools import cache, partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.bucketing import MARK_SUCCESS, read_bucketed, write_base
-from barloom.files import leave_marker, list_names
+from barloom.files import folder_bytes, leave_marker, list_names
 
 # A load is named by its number and its run. A snapshot has the numbers of the last and the first load in it.
 LOAD_NAME = re.compile(r"load=(?P<number>\d{10})(-(?P<run>[\w-]+)|_snapshot_((?P<first>\d{10})_)?\w+)")
-LOADS_PER_SNAPSHOT = 8
+LOADS_PER_SNAPSHOT, LARGE_LOAD_BYTES = 8, 64 << 20
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -127,12 +127,14 @@ def compact(spark: SparkSession, table: str, key: list[str], if_due: bool = Fals
     Streams pass ``if_due`` after each write. That merges only loads which hold ``LOADS_PER_SNAPSHOT`` times as many
     writes as the oldest of them, and never the newest load. Both the number of loads and how often a row is rewritten
     then grow with the logarithm of the stream's age. The ``spare`` oldest loads, such as a bulk copy, are left alone.
+    So is a large load, such as a catch-up, until those that it would be merged with are as large together.
 
     The table's writer may go on meanwhile. Returns those of the merged folders that are now ``expired_loads``.
     """
     loads = finished_loads(spark, table)[: -1 if if_due else None]
     loads, ends = loads[spare:], [0, *map(load_number, loads)][spare:]
-    while if_due and loads and ends[-1] - ends[0] < LOADS_PER_SNAPSHOT * (ends[1] - ends[0]):
+    size = cache(partial(folder_bytes, spark))
+    while if_due and loads and not _is_due(ends, map(size, loads)):
         loads, ends = loads[1:], ends[1:]
     listed = spark.read.schema("load string").option("basePath", table).parquet(*loads) if len(loads) > 1 else None
     if listed is None or not listed.inputFiles():
@@ -160,6 +162,13 @@ def expired_loads(spark: SparkSession, table: str) -> list[str]:
     return [load for load in older if list_names(spark, f"{load}/_SUCCESS")]
 
 
+def _is_due(ends: list[int], sizes: Iterable[int]) -> bool:
+    if ends[-1] - ends[0] < LOADS_PER_SNAPSHOT * (ends[1] - ends[0]):
+        return False
+    *others, largest = sorted(sizes)
+    return largest <= max(sum(others), LARGE_LOAD_BYTES)
+
+
 def _newest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
     # Spark sorts fastest by a first column that seldom repeats, and keys end with their finest one.
     newest_load = F.max("load").over(Window.partitionBy(*reversed(key)))

@@ -191,6 +191,25 @@ def test_compaction_when_due_keeps_few_loads_and_all_deletions(spark, table, wri
     assert load_counts == counts
 
 
+def test_small_batches_do_not_rewrite_a_large_load(spark, table, write, read, monkeypatch):
+    monkeypatch.setattr(storage, "LOADS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(storage, "LARGE_LOAD_BYTES", 20_000)
+    rng, expected = random.Random(3), {}
+
+    def batch(*labels):
+        for label in labels:
+            expected[len(expected)] = label
+            write({len(expected) - 1: label})
+            compact(spark, table, ["id"], if_due=True)
+        return finished_loads(spark, table)
+
+    catch_up = batch("small", rng.randbytes(50_000).hex())[-1]
+    loads = batch(*["small"] * 3)
+    assert catch_up in loads and len(loads) == 4
+    assert catch_up not in batch(rng.randbytes(30_000).hex(), rng.randbytes(30_000).hex(), "small")
+    assert content(read()) == expected
+
+
 def test_a_load_that_is_written_during_compaction_is_kept(spark, table, write, read, monkeypatch):
     write({1: "a"})
     write({2: "b"})
