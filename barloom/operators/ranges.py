@@ -11,29 +11,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import MINUTE, bin_number
+from barloom.functions.clock import MINUTE, bin_number, bin_start
 from barloom.operators.series import join_skewed, merged_values
-from barloom.sources.schemas import VALUES
+from barloom.sources.schemas import VALUE_FIELDS, VALUES
 
 # The bins of the top level cover the years 1 to 9999 together.
 LEVEL_BITS, TOP_LEVEL = 3, 10
 
+# After a change, the bins up to this level are made again from minutes, and the higher ones from stored bins.
+BLOCK_LEVEL = 3
+
+PARTIAL_BARS = (
+    "instrument bigint, level int, bin bigint, bar_count bigint, "
+    f"epoch timestamp_ntz, last_epoch timestamp_ntz, {VALUE_FIELDS}"
+)
+PARTIAL_KEY = ["instrument", "level", "bin"]
 SIBLINGS = ["instrument", "level", "parent"]
 
 
-def partial_bars(minutes: DataFrame) -> DataFrame:
+def partial_bars(minutes: DataFrame, top_level: int = TOP_LEVEL) -> DataFrame:
     """Per ``instrument``, ``level`` from 1 and ``bin``: the merged values, ``bar_count``, and first and last epoch.
 
     The upper levels all roll up from the second, so rows are multiplied only after most have been merged away.
     """
+    first = _roll_up(_level_zero(minutes), [1])
+    return first.unionByName(_roll_up(_roll_up(first, [1]), range(top_level - 1)))
+
+
+def stale_bins(changed: DataFrame) -> DataFrame:
+    """The ``PARTIAL_KEY`` of every bin that holds one of the given ``instrument`` and ``epoch``."""
+    lowest = changed.select("instrument", _ancestor(bin_number(F.col("epoch"), MINUTE), 1).alias("bin")).distinct()
+    at_each_level = lowest.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(TOP_LEVEL))))
+    return at_each_level.withColumn("bin", _ancestor(F.col("bin"), F.col("level") - 1)).select(*PARTIAL_KEY).distinct()
+
+
+def block_edges(stale: DataFrame) -> DataFrame:
+    """The first and the last minute, as ``epoch``, of each block that ``renewed_bars`` makes again from minutes."""
+    size = 1 << BLOCK_LEVEL * LEVEL_BITS
+    edges = F.array(*(bin_start(F.col("bin") * size + offset, MINUTE) for offset in (0, size - 1)))
+    return stale.where(F.col("level") == BLOCK_LEVEL).select(F.explode(edges).alias("epoch"))
 
-    def roll_up(bins: DataFrame, steps: Sequence[int]) -> DataFrame:
-        level, bin_no = F.col("level") + F.col("step"), _ancestor(F.col("bin"), F.col("step"))
-        stepped = bins.withColumn("step", F.explode(F.lit(list(steps))))
-        return stepped.groupBy("instrument", level.alias("level"), bin_no.alias("bin")).agg(*_merged())
 
-    first = roll_up(_level_zero(minutes), [1])
-    return first.unionByName(roll_up(roll_up(first, [1]), range(TOP_LEVEL - 1)))
+def renewed_bars(stale: DataFrame, minutes: DataFrame, partials: DataFrame) -> DataFrame:
+    """The ``stale_bins`` of stored ``partials`` with their values now; all null for a bin that has lost its last bar.
+
+    ``minutes`` must hold the current bars between the ``block_edges``. A higher bin consists of the stale blocks in it
+    and of the largest bins in it that are not stale, so all higher levels take one aggregation together.
+    """
+    level, bin_no = F.col("level"), F.col("bin")
+    blocks = stale.where(level == BLOCK_LEVEL).select("instrument", bin_no.alias("block"))
+    in_blocks = minutes.withColumn("block", _ancestor(bin_number(F.col("epoch"), MINUTE), BLOCK_LEVEL))
+    lower = partial_bars(in_blocks.join(blocks, ["instrument", "block"], "left_semi"), BLOCK_LEVEL)
+
+    stale_parents = stale.where(level > BLOCK_LEVEL).select("instrument", level - 1, bin_no).toDF(*SIBLINGS)
+    unchanged = (
+        partials.where(level >= BLOCK_LEVEL)
+        .withColumn("parent", _ancestor(bin_no, 1))
+        .join(stale_parents, SIBLINGS, "left_semi")
+        .join(stale, PARTIAL_KEY, "left_anti")
+        .drop("parent")
+    )
+    upper = _roll_up(lower.where(level == BLOCK_LEVEL).unionByName(unchanged), range(1, TOP_LEVEL - BLOCK_LEVEL + 1))
+    return stale.join(lower.unionByName(upper), PARTIAL_KEY, "left")
 
 
 def range_pieces(ranges: DataFrame, keys: Sequence[str], minutes: DataFrame, partials: DataFrame) -> DataFrame:
@@ -84,6 +123,12 @@ def _level_zero(minutes: DataFrame) -> DataFrame:
     return minutes.withColumns(extent)
 
 
+def _roll_up(bins: DataFrame, steps: Sequence[int]) -> DataFrame:
+    level, bin_no = F.col("level") + F.col("step"), _ancestor(F.col("bin"), F.col("step"))
+    stepped = bins.withColumn("step", F.explode(F.lit(list(steps)))).where(level <= TOP_LEVEL)
+    return stepped.groupBy("instrument", level.alias("level"), bin_no.alias("bin")).agg(*_merged())
+
+
 def _ancestor(bin_no: Column, steps: Column | int) -> Column:
     return F.call_function("shiftright", bin_no, F.lit(steps * LEVEL_BITS))
 

@@ -88,11 +88,16 @@ def read_history(spark: SparkSession, data_dir: str, bar_table: str | None = Non
     several resolutions, only the one-minute bars are read.
     """
     if table := keyed_table(spark, data_dir, "ohlcvt", bar_table):
-        return canonical_bars(_minute_bars(spark, table))
+        return read_minutes(spark, table)
     rows = spark.read.parquet(bar_table or f"{data_dir}/ohlcvt.parquet")
     return canonical_bars(rows.where(_is_minute_bar()) if "resolution" in rows.columns else rows)
 
 
+def read_minutes(spark: SparkSession, table: str, months: Column | bool = True, as_of: float = math.inf) -> DataFrame:
+    """The one-minute bars of a written table in the chosen ``month`` partitions, ``as_of`` the load of that number."""
+    return canonical_bars(_minute_bars(spark, table, months, as_of + 1))
+
+
 def read_buckets(spark: SparkSession, data_dir: str, bucket_table: str | None = None) -> DataFrame:
     """The current volume buckets, with null for every missing number. ``bucket_table`` is found by ``keyed_table``."""
     return canonical_bars(read_as_stored(spark, data_dir, "vpin_ohlcv", bucket_table), BUCKETS)
@@ -163,7 +168,7 @@ def read_end(
     )
 
     def of_months(months: list[date]) -> DataFrame:
-        return canonical_bars(_minute_bars(spark, table, F.col("month").isin(months), load_number(loads[-1]) + 1))
+        return read_minutes(spark, table, F.col("month").isin(months), load_number(loads[-1]))
 
     if not series:
         return of_months(reached.agg(F.collect_set("month")).first()[0])

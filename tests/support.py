@@ -63,6 +63,14 @@ def write_market(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def spoil(folder: str, *patterns: str) -> None:
+    """Overwrite the matching files on purpose, so that a read which opens one of them fails."""
+    paths = [path for pattern in patterns for path in Path(folder).glob(pattern)]
+    assert paths
+    for path in paths:
+        path.write_bytes(b"spoilt")
+
+
 def latest_load(spark: SparkSession, table: str) -> DataFrame:
     """What the newest run wrote to a table, such as its report."""
     return spark.read.parquet(finished_loads(spark, table)[-1])

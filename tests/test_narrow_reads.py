@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,19 +15,11 @@ from barloom.sources import feed_index, history
 from barloom.sources.schemas import HISTORY, HISTORY_KEY, REQUESTS
 from barloom.streaming.requests import serve_requests
 from barloom.tables import write_load
-from tests.support import assert_same_rows, bar, latest_load, message, minute, write_market
+from tests.support import assert_same_rows, bar, latest_load, message, minute, spoil, write_market
 
 DAY = 1_440
 
 
-def spoil(folder: str, *patterns: str) -> None:
-    """Overwrite the matching files on purpose, so that a read which opens one of them fails."""
-    paths = [path for pattern in patterns for path in Path(folder).glob(pattern)]
-    assert paths
-    for path in paths:
-        path.write_bytes(b"spoilt")
-
-
 def test_a_lookback_reads_the_same_rows_from_a_feed_ten_times_as_old(spark, tmp_path, monkeypatch):
     read_days, opened = feed_index._read_days, []
 
