@@ -3,8 +3,11 @@
 The trie is built by van Emde Boas's recursion on its height. Every sequence of turns is cut at half depth, and the
 prefix above each cut gets a name. The upper halves make the upper trie, and the lower halves a forest that hangs from
 those names. Both are half as high and neither needs the other, so one recursive call builds them together. The totals
-of each lower tree are then grafted onto the trie above it. The number of Spark jobs grows with the logarithm of the
-longest conversation, and the rows that they handle together with the number of turns.
+of each lower tree are then grafted onto the trie above it.
+
+The recursion's topmost cuts lie at the depths 1, 2, 4 and so on. Where a conversation is alone at one of them, the
+lower tree is a bare path, which is grafted as it is; only the *head* above goes through the recursion. So the number of
+Spark jobs grows with the logarithm of the longest shared opening, and their rows with the number of turns.
 
 No row holds a conversation. A *span* is an aligned run of turns, known by its digest and its ``place`` among the spans
 of its height. A *piece* is a span that hangs from a named ``root``. Equal pieces are merged after each cut, so an
@@ -96,14 +99,15 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Trie:
     """
     ensure_checkpoint_dir(turns.sparkSession)
     turns = turns.select("conv_id", "depth", "digest", "size").checkpoint()
-    depths = turns.select("conv_id", "depth")
-    if conv_ids is not None:
-        depths = depths.union(conv_ids.select("conv_id", F.lit(0)).dropna())
-    lengths = depths.groupBy("conv_id").agg(F.max("depth").alias("length")).checkpoint()
-    halves = _pair_spans(turns, lengths.agg(F.max("length")).first()[0] or 1)
+    lengths, has_path = _lengths(turns, conv_ids), F.col("head") < F.col("length")
+    measured = join_skewed(turns, lengths, ["conv_id"], salt_by="depth", stored=True)
+    halves = _pair_spans(measured.where(F.col("depth") <= F.col("head")), lengths.agg(F.max("head")).first()[0] or 1)
 
     forests = _build(_merged(_whole_conversations(halves[-1])), halves[:-1])
-    below = _totals_below(forests).withColumnRenamed("root", "node")
+    heads = _head_ends(lengths, halves).checkpoint()
+    # A bare path gives the node above it a child, but adds no leaf and saves nothing.
+    below_heads = heads.where(has_path).select("node", F.lit(1), F.lit(0), F.lit(0))
+    below = _totals_below(forests).withColumnRenamed("root", "node").union(below_heads)
 
     top = lengths.groupBy(F.lit(ROOT).alias("name")).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
     nodes = forests[0].pieces.unionByName(top, allowMissingColumns=True)
@@ -121,7 +125,57 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Trie:
         (F.col("forks") + 1).alias("n_leaves"),
         (F.col("saved") + (F.col("n") - 1) * F.col("size")).alias("saved_tokens"),
     )
-    return Trie(described, _end_nodes(lengths, halves))
+    ends = heads.select("conv_id", _path_node(F.col("length")).alias("node"))
+    return Trie(described.unionByName(_bare_paths(turns, heads.where(has_path))), ends)
+
+
+def _lengths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    """Each conversation's ``length``, and that of its ``head``: to the first power of two at which it is alone, or all.
+
+    Prefixes are compared by a checksum that combines before the shuffle. A collision only makes a head longer.
+    """
+    depth = F.col("depth")
+    doublings = F.when(depth > 1, F.length(F.bin(depth - 1))).otherwise(0)
+    alone = (
+        turns.groupBy("conv_id", doublings)
+        .agg(F.max(depth).alias("head"), F.bit_xor(F.xxhash64(depth, "digest")).alias("checksum"))
+        .withColumn("checksum", F.bit_xor("checksum").over(Window.partitionBy("conv_id").orderBy("head")))
+        .groupBy("head", "checksum")
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
+        .where(F.col("n") == 1)
+    )
+    depths = turns.select("conv_id", "depth")
+    if conv_ids is not None:
+        depths = depths.union(conv_ids.select("conv_id", F.lit(0)).dropna())
+    return (
+        depths.unionByName(alone.select("conv_id", "head"), allowMissingColumns=True)
+        .groupBy("conv_id")
+        .agg(F.max(depth).alias("length"), F.coalesce(F.min("head"), F.max(depth)).alias("head"))
+        .checkpoint()
+    )
+
+
+def _path_node(depth: Column) -> Column:
+    """The name of the node at a depth of the bare path that starts in ``node``, the end of a ``head``."""
+    below_head = _digest(b"path", "node", depth.cast("string").cast("binary"))
+    return F.when(depth > F.col("head"), below_head).otherwise(F.col("node"))
+
+
+def _bare_paths(turns: DataFrame, heads: DataFrame) -> DataFrame:
+    """The nodes below the given heads, each of which has that conversation as its only member."""
+    depth = F.col("depth")
+    below = join_skewed(turns, heads, ["conv_id"], salt_by="depth", stored=True).where(depth > F.col("head"))
+    return below.select(
+        _path_node(depth).alias("node"),
+        _path_node(depth - 1).alias("parent"),
+        "conv_id",
+        depth,
+        F.col("conv_id").alias("parent_conv_id"),
+        F.lit(1).alias("n_convs"),
+        (depth < F.col("length")).cast("int").alias("n_children"),
+        F.lit(1).alias("n_leaves"),
+        F.lit(0).alias("saved_tokens"),
+    )
 
 
 def _pair_spans(turns: DataFrame, longest: int) -> list[DataFrame]:
@@ -204,19 +258,19 @@ def _totals_below(forests: list[_Forest]) -> DataFrame:
     return complete.drop("place")
 
 
-def _end_nodes(lengths: DataFrame, halves: list[DataFrame]) -> DataFrame:
-    """The node at which each conversation ends. It is reached by one cut for each bit that is set in its length."""
+def _head_ends(lengths: DataFrame, halves: list[DataFrame]) -> DataFrame:
+    """Add the ``node`` at which each head ends. It is reached by one cut for each bit that is set in its length."""
     bit = F.col("bit")
     cuts = (
         lengths.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(len(halves) - 1))))
-        .where(F.getbit("length", bit) == 1)
-        .select("conv_id", "bit", F.call_function("shiftright", F.col("length"), bit + 1).alias("place"))
+        .where(F.getbit("head", bit) == 1)
+        .withColumn("place", F.call_function("shiftright", F.col("head"), bit + 1))
     )
     spans = reduce(DataFrame.union, (table.withColumn("bit", F.lit(number)) for number, table in enumerate(halves)))
     from_top = F.sort_array(F.collect_list(F.struct("bit", "upper.digest")), asc=False)["digest"]
     node = F.aggregate(from_top, F.lit(ROOT), lambda root, span: _digest(b"node", root, span))
-    reached = cuts.join(spans, ["conv_id", "bit", "place"]).groupBy("conv_id").agg(node.alias("node"))
-    return reached.union(lengths.where(F.col("length") == 0).select("conv_id", F.lit(ROOT)))
+    reached = cuts.join(spans, ["conv_id", "bit", "place"]).groupBy(*lengths.columns).agg(node.alias("node"))
+    return reached.union(lengths.where(F.col("length") == 0).withColumn("node", F.lit(ROOT)))
 
 
 def summarise_trie(trie: Trie) -> DataFrame:

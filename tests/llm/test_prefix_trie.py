@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from barloom.llm import prefix_trie
 from barloom.llm.prefix_trie import build_trie, number_turns, summarise_trie
 from tests.llm.plain_trie import plain_conversations, plain_trie
 
@@ -32,6 +33,26 @@ def test_branching_conversations_with_odd_rows_and_a_popular_one(spark, configur
     assert sorted(summarise_trie(trie).collect()) == expected
 
 
+def test_a_long_unshared_conversation_adds_no_level_to_the_recursion(spark, monkeypatch):
+    pair_spans, heights = prefix_trie._pair_spans, []
+
+    def recording(turns, longest):
+        heights.append(longest)
+        return pair_spans(turns, longest)
+
+    monkeypatch.setattr(prefix_trie, "_pair_spans", recording)
+    said = ["abc" + "x" * 600, "abcy" + "x" * 20, "abc", "ab", "ba", "bacd", "z", "yx" * 9]
+    rows = [(conv_id, at, "user", text) for conv_id, texts in enumerate(said) for at, text in enumerate(texts)]
+    trie = build_trie(number_turns(spark.createDataFrame(rows, TURNS)))
+    assert heights == [4]
+    assert sorted(summarise_trie(trie).collect()) == plain_trie(plain_conversations(rows))
+
+    nodes = trie.nodes.collect()
+    places = {node.node: (node.conv_id, node.depth) for node in nodes}
+    assert len(places) == len(nodes)
+    assert all(places[node.parent] == (node.parent_conv_id, node.depth - 1) for node in nodes if node.depth)
+
+
 def test_one_conversation_is_numbered_across_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     turn = F.col("id").cast("int")
