@@ -3,7 +3,7 @@
 The trie is built by van Emde Boas's recursion on its height. Every sequence of turns is cut at half depth, and the
 prefix above each cut gets a name. The upper halves make the upper trie, and the lower halves a forest that hangs from
 those names. Both are half as high and neither needs the other, so one recursive call builds them together. The totals
-of each lower tree are then grafted onto the trie above it.
+of each lower tree are then grafted onto the trie above it. Pieces remember their cuts, so that takes sums and no join.
 
 The recursion's topmost cuts lie at the depths 1, 2, 4 and so on. Where a conversation is alone at one of them, the
 lower tree is a bare path, which is grafted as it is; only the *head* above goes through the recursion. So the number of
@@ -32,6 +32,9 @@ from barloom.storage import ensure_checkpoint_dir
 
 ROOT = bytes(16)
 
+# A piece knows the cuts ``above`` its root, and the ``tops`` of the lower trees at whose bottom it ends.
+PIECE = ["name", "root", "place", "size", "above", "tops"]
+
 # What is summed over the nodes below a root: its own children, the branches beyond each node's first, the saved bytes.
 TOTALS = ["children", "forks", "saved"]
 
@@ -46,13 +49,6 @@ class Trie(NamedTuple):
     ends: DataFrame
 
 
-class _Forest(NamedTuple):
-    """The pieces of one height, and the ``TOTALS`` of the tree that they make below each root."""
-
-    pieces: DataFrame
-    totals: DataFrame
-
-
 def _digest(kind: bytes, *parts: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(F.lit(kind), *parts), 256), 1, 2 * len(ROOT)))
 
@@ -103,18 +99,13 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Trie:
     measured = join_skewed(turns, lengths, ["conv_id"], salt_by="depth", stored=True)
     halves = _pair_spans(measured.where(F.col("depth") <= F.col("head")), lengths.agg(F.max("head")).first()[0] or 1)
 
-    forests = _build(_merged(_whole_conversations(halves[-1])), halves[:-1])
+    single_turns = _build(_merged(_whole_conversations(halves[-1])), halves[:-1]).checkpoint()
     heads = _head_ends(lengths, halves).checkpoint()
-    # A bare path gives the node above it a child, but adds no leaf and saves nothing.
-    below_heads = heads.where(has_path).select("node", F.lit(1), F.lit(0), F.lit(0))
-    below = _totals_below(forests).withColumnRenamed("root", "node").union(below_heads)
+    grafted = _graft(_own_trees(single_turns, heads).checkpoint(), len(halves) - 1)
+    nodes = grafted.select("node", "about.*", *TOTALS).drop("tops").checkpoint()
 
-    top = lengths.groupBy(F.lit(ROOT).alias("name")).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
-    nodes = forests[0].pieces.unionByName(top, allowMissingColumns=True)
-    nodes = nodes.withColumnsRenamed({"name": "node", "root": "parent"}).fillna({"place": -1, "size": 0})
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    described = join_skewed(nodes, parents, ["parent"], "left", "node", stored=True).join(below, "node", "left")
-    described = described.fillna(0, TOTALS).select(
+    described = join_skewed(nodes, parents, ["parent"], "left", "node", stored=True).select(
         "node",
         "parent",
         "conv_id",
@@ -204,73 +195,97 @@ def _is_whole() -> Column:
 def _whole_conversations(halves: DataFrame) -> DataFrame:
     """The conversations that fit into an upper half, each as one piece below the root of the trie."""
     name = _digest(b"node", F.lit(ROOT), "upper.digest").alias("name")
-    pieces = halves.where(_is_whole())
-    return pieces.select(name, F.lit(ROOT).alias("root"), "place", "upper.size", "conv_id", F.lit(1).alias("n"))
+    uncut = [F.array().cast("array<binary>").alias(cuts) for cuts in ("above", "tops")]
+    return halves.where(_is_whole()).select(
+        name, F.lit(ROOT).alias("root"), "place", "upper.size", *uncut, "conv_id", F.lit(1).alias("n")
+    )
 
 
 def _merged(pieces: DataFrame) -> DataFrame:
     """Equal pieces as one, with their smallest ``conv_id`` and their number ``n`` of conversations."""
-    merged = pieces.groupBy("name", "root", "place", "size")
-    return merged.agg(F.min("conv_id").alias("conv_id"), F.sum("n").alias("n")).checkpoint()
+    return pieces.groupBy(*PIECE).agg(F.min("conv_id").alias("conv_id"), F.sum("n").alias("n"))
 
 
-def _build(pieces: DataFrame, halves: list[DataFrame]) -> list[_Forest]:
-    """The forest of some pieces, after those of half the height and so on down to single turns, which come first."""
+def _build(pieces: DataFrame, halves: list[DataFrame]) -> DataFrame:
+    """Cut pieces at half their height and build upper and lower halves together, until each piece is one turn."""
     if not halves:
-        saved = F.sum((F.col("n") - 1) * F.col("size"))
-        totals = pieces.groupBy("root", "place").agg(F.count("*"), F.count("*") - 1, saved)
-        return [_Forest(pieces, totals.toDF("root", "place", *TOTALS).checkpoint())]
+        return pieces
+
+    def piece(*values: Column) -> Column:
+        return F.struct(*(value.alias(field) for value, field in zip(values, PIECE)))
 
+    name, root, cut, place, above, tops = map(F.col, ("name", "root", "cut", "place", "above", "tops"))
+    upper = piece(cut, root, 2 * place, F.col("upper.size"), above, F.slice(tops, 1, 0))
+    lower = piece(name, cut, 2 * place + 1, F.col("lower.size"), F.array_append(above, root), F.array_append(tops, cut))
     # A piece is cut along the spans of its smallest member, so a popular one is still a single row in this join.
-    cut, place, is_upper = F.col("cut"), F.col("place"), F.col("place") % 2 == 0
-    upper = F.struct(cut.alias("name"), "root", (2 * place).alias("place"), "upper.size")
-    lower = F.struct("name", cut.alias("root"), (2 * place + 1).alias("place"), "lower.size")
     smaller = (
         pieces.join(halves[-1], ["conv_id", "place"])
         .withColumn("cut", _digest(b"node", "root", "upper.digest"))
         .select(F.inline(F.array(upper, lower)), "conv_id", "n")
         .where(F.col("size").isNotNull())
     )
-    forests = _build(_merged(smaller.union(_whole_conversations(halves[-1]))), halves[:-1])
+    return _build(_merged(smaller.union(_whole_conversations(halves[-1]))), halves[:-1])
 
-    half_high = forests[-1]
-    grafted = _graft(half_high.totals.where(~is_upper), half_high.pieces, half_high.totals, is_upper)
-    return [*forests, _Forest(pieces, grafted.withColumn("place", F.shiftright("place", 1)))]
 
+def _own_trees(single_turns: DataFrame, heads: DataFrame) -> DataFrame:
+    """Every ``node``, what is known ``about`` it, and the ``TOTALS`` of the lower tree that was cut off below it.
 
-def _graft(hanging: DataFrame, pieces: DataFrame, totals: DataFrame, onto: Column) -> DataFrame:
-    """The totals of the chosen trees, each with the totals that are ``hanging`` from the ends of its pieces."""
-    ends = hanging.select(F.col("root").alias("name"), F.lit(0).alias("children"), "forks", "saved")
-    lifted = pieces.where(onto).join(ends, "name").select(*totals.columns)
-    summed = totals.where(onto).union(lifted).groupBy("root", "place")
-    return summed.agg(*(F.sum(name).alias(name) for name in TOTALS)).checkpoint()
+    The root of the trie lies above all cuts, so its totals are complete already.
+    """
+    conv_id, n, place = F.col("conv_id"), F.col("n"), F.col("place")
+    about = F.struct(F.col("root").alias("parent"), conv_id, place, n, "size", "tops").alias("about")
+    families = single_turns.groupBy(F.col("root").alias("node"), "above").agg(
+        F.count("*").alias("children"), (F.count("*") - 1).alias("forks"), F.sum((n - 1) * F.col("size")).alias("saved")
+    )
+    top = heads.groupBy(F.lit(ROOT).alias("name")).agg(F.min(conv_id).alias("conv_id"), F.count("*").alias("n"))
+    nodes = single_turns.unionByName(top, allowMissingColumns=True).fillna({"place": -1, "size": 0})
+    parts = [
+        _lifted(families.withColumn("about", F.lit(None)), F.col("above")),
+        nodes.select(F.col("name").alias("node"), about),
+        # A bare path gives the node above it a child, but adds no leaf and saves nothing.
+        heads.where(F.col("head") < F.col("length")).select("node", F.lit(1).alias("children")),
+    ]
+    return _summed(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
+
+
+def _graft(own_trees: DataFrame, halvings: int) -> DataFrame:
+    """Complete each node's totals by those that hang from the bottom of its own tree.
+
+    The cuts at a tree's bottom were made at greater heights than the one at its top, so those are grafted first.
+    A node takes part only from the height on whose cuts can reach it, so one deep branch does not shuffle all others.
+    """
+    depth, nodes, waiting = F.col("about.place") + 1, own_trees.limit(0), own_trees
+    for height in (2**power for power in range(halvings - 1, 0, -1)):
+        takes_part = depth >= height // 2 if height > 2 else F.lit(True)
+        nodes, waiting = nodes.union(waiting.where(takes_part)), waiting.where(~takes_part)
+        tops = F.when(depth % (2 * height) == height, F.col("about.tops")).otherwise(F.array())
+        nodes = _summed(_lifted(nodes, tops))
+    return nodes.union(waiting)
 
 
-def _totals_below(forests: list[_Forest]) -> DataFrame:
-    """The totals of everything below each node that has children.
+def _lifted(nodes: DataFrame, ancestors: Column) -> DataFrame:
+    """Each row as it is, and once more for each of the ``ancestors``, with just its forks and saved bytes."""
+    is_own = F.col("step") == 0
+    receivers = F.posexplode(F.array_prepend(ancestors, F.col("node"))).alias("step", "node")
+    kept = (F.when(is_own, F.col(name)).alias(name) for name in ("about", "children"))
+    return nodes.select(receivers, "about", *TOTALS).select("node", *kept, "forks", "saved")
 
-    The recursion leaves them complete for the top root. Every other node is the root of a lower tree at one height,
-    and lacks only what hangs from that tree's bottom. Those cuts were made at greater heights, so they come first.
-    """
-    complete = forests[-1].totals
-    for forest in reversed(forests[:-1]):
-        complete = complete.union(_graft(complete, *forest, F.col("place") % 2 == 1))
-    return complete.drop("place")
+
+def _summed(rows: DataFrame) -> DataFrame:
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS)
+    return rows.groupBy("node").agg(F.first("about", ignorenulls=True).alias("about"), *totals)
 
 
 def _head_ends(lengths: DataFrame, halves: list[DataFrame]) -> DataFrame:
     """Add the ``node`` at which each head ends. It is reached by one cut for each bit that is set in its length."""
-    bit = F.col("bit")
-    cuts = (
-        lengths.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(len(halves) - 1))))
-        .where(F.getbit("head", bit) == 1)
-        .withColumn("place", F.call_function("shiftright", F.col("head"), bit + 1))
-    )
+    bit, head = F.col("bit"), F.col("head")
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(len(halves) - 1)), lambda number: F.getbit(head, number) == 1)
+    cuts = lengths.withColumn("bit", F.explode_outer(set_bits))
+    cuts = cuts.withColumn("place", F.call_function("shiftright", head, bit + 1))
     spans = reduce(DataFrame.union, (table.withColumn("bit", F.lit(number)) for number, table in enumerate(halves)))
-    from_top = F.sort_array(F.collect_list(F.struct("bit", "upper.digest")), asc=False)["digest"]
+    from_top = F.sort_array(F.collect_list(F.when(head > 0, F.struct("bit", "upper.digest"))), asc=False)["digest"]
     node = F.aggregate(from_top, F.lit(ROOT), lambda root, span: _digest(b"node", root, span))
-    reached = cuts.join(spans, ["conv_id", "bit", "place"]).groupBy(*lengths.columns).agg(node.alias("node"))
-    return reached.union(lengths.where(F.col("length") == 0).withColumn("node", F.lit(ROOT)))
+    return cuts.join(spans, ["conv_id", "bit", "place"], "left").groupBy(*lengths.columns).agg(node.alias("node"))
 
 
 def summarise_trie(trie: Trie) -> DataFrame:
