@@ -5,13 +5,14 @@ prefix above each cut gets a name. The upper halves make the upper trie, and the
 those names. Both are half as high and neither needs the other, so one recursive call builds them together. The totals
 of each lower tree are then grafted onto the trie above it. Pieces remember their cuts, so that takes sums and no join.
 
-The recursion's topmost cuts lie at the depths 1, 2, 4 and so on. Where a conversation is alone at one of them, the
-lower tree is a bare path, which is grafted as it is; only the *head* above goes through the recursion. So the number of
-Spark jobs grows with the logarithm of the longest shared opening, and their rows with the number of turns.
-
-No row holds a conversation. A *span* is an aligned run of turns, known by its digest and its ``place`` among the spans
-of its height. A *piece* is a span that hangs from a named ``root``. Equal pieces are merged after each cut, so an
-opening that most conversations share is soon a single row. Names and digests are 128 bits of SHA-256.
+No row holds more of a conversation than a *block* of a few turns. A *span* is an aligned run of turns, known by its
+``place`` among the spans of its height, and a *piece* is a span that hangs from a named ``root``. A piece of up to one
+block carries its turns, so it is cut where it lies, and most conversations reach their nodes in a single shuffle.
+
+Higher pieces look up the digests of their halves, and equal ones are merged after each cut. The topmost cuts lie after
+1, 2, 4 and more blocks. Where a conversation is alone at one of them, the lower tree is a bare path, which is grafted
+as it is; only the *head* above goes through the recursion. So the number of Spark jobs grows with the logarithm of the
+longest shared opening, and their rows with the number of turns. Names and digests are 128 bits of SHA-256.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ from barloom.storage import ensure_checkpoint_dir
 ROOT = bytes(16)
 
 # A piece knows the cuts ``above`` its root, and the ``tops`` of the lower trees at whose bottom it ends.
-PIECE = ["name", "root", "place", "size", "above", "tops"]
+PIECE = ["name", "root", "place", "above", "tops"]
+
+# A block's ``content`` has each turn's digest, followed by its size in eight bytes.
+BLOCK_TURNS, TURN_BYTES = 16, len(ROOT) + 8
 
 # What is summed over the nodes below a root: its own children, the branches beyond each node's first, the saved bytes.
 TOTALS = ["children", "forks", "saved"]
@@ -85,23 +89,33 @@ def number_turns(conversations: DataFrame) -> DataFrame:
     return ranked.join(shifts, ["conv_id", "part"]).select("conv_id", depth, "digest", "size")
 
 
-def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Trie:
+def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, block_turns: int = BLOCK_TURNS) -> Trie:
     """The trie of conversations as ``number_turns`` gives them. ``conv_ids`` may add some that have no turn.
 
     Each distinct sequence of first turns is a node, down from the root at ``depth`` 0, and the conversations that
     start with it are its members. A node has its name ``node``, its ``parent``, its smallest member ``conv_id`` and
     that of its parent, ``n_convs`` members and ``n_children``. Over its subtree, itself included, it has ``n_leaves``
     and ``saved_tokens``: the bytes of text that all members but one need not repeat. No conversations give no nodes.
+    ``block_turns``, a power of two, bounds the turns in one row and changes nothing but the names of nodes.
     """
+    if block_turns < 1 or block_turns.bit_count() != 1:
+        raise ValueError(f"block_turns must be a power of two, not {block_turns}")
     ensure_checkpoint_dir(turns.sparkSession)
-    turns = turns.select("conv_id", "depth", "digest", "size").checkpoint()
-    lengths, has_path = _lengths(turns, conv_ids), F.col("head") < F.col("length")
-    measured = join_skewed(turns, lengths, ["conv_id"], salt_by="depth", stored=True)
-    halves = _pair_spans(measured.where(F.col("depth") <= F.col("head")), lengths.agg(F.max("head")).first()[0] or 1)
-
-    single_turns = _build(_merged(_whole_conversations(halves[-1])), halves[:-1]).checkpoint()
-    heads = _head_ends(lengths, halves).checkpoint()
-    grafted = _graft(_own_trees(single_turns, heads).checkpoint(), len(halves) - 1)
+    blocks, depth = _blocks(turns, conv_ids, block_turns).checkpoint(), F.col("depth")
+    short, long = blocks.where(depth < block_turns), blocks.where(depth >= block_turns)
+    height = blocks.agg(F.max(depth)).first()[0] or 0
+
+    pieces, end = _below_root(short.where(depth > 0)), _block_end(F.lit(ROOT), block_turns)
+    heads = short.select("conv_id", depth.alias("length"), depth.alias("head"), end.alias("node"))
+    above_paths = heads.limit(0)
+    if height >= block_turns:
+        long_pieces, long_heads, height = _cut_to_blocks(long, block_turns)
+        pieces, heads = pieces.unionByName(long_pieces), heads.unionByName(long_heads)
+        above_paths = long_heads.where(F.col("head") < F.col("length"))
+
+    halvings = max(height - 1, 0).bit_length()
+    single_turns = _merged(_cut_to_turns(pieces, min(2**halvings, block_turns)), "size").checkpoint()
+    grafted = _graft(_own_trees(single_turns, heads, above_paths).checkpoint(), halvings)
     nodes = grafted.select("node", "about.*", *TOTALS).drop("tops").checkpoint()
 
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
@@ -117,32 +131,57 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Trie:
         (F.col("saved") + (F.col("n") - 1) * F.col("size")).alias("saved_tokens"),
     )
     ends = heads.select("conv_id", _path_node(F.col("length")).alias("node"))
-    return Trie(described.unionByName(_bare_paths(turns, heads.where(has_path))), ends)
+    return Trie(described.unionByName(_bare_paths(long, above_paths, block_turns)), ends)
+
+
+def _blocks(turns: DataFrame, conv_ids: DataFrame | None, block_turns: int) -> DataFrame:
+    """Each block's ``content`` and the ``depth`` of its last turn. A turnless conversation is one empty block."""
+
+    def pack(content: Column, turn: Column) -> Column:
+        return F.concat(content, turn["digest"], F.unhex(F.lpad(F.hex(turn["size"]), 16, "0")))
+
+    depth, turns = F.col("depth"), turns.select("conv_id", "depth", "digest", "size")
+    if conv_ids is not None:
+        turnless = conv_ids.select("conv_id", F.lit(0).alias("depth")).dropna()
+        turns = turns.unionByName(turnless, allowMissingColumns=True)
+    place = F.shiftright(F.greatest(depth - 1, F.lit(0)), block_turns.bit_length() - 1)
+    in_order = F.sort_array(F.collect_list(F.when(depth > 0, F.struct(depth, "digest", "size"))))
+    return turns.groupBy("conv_id", place.alias("place")).agg(
+        F.max(depth).alias("depth"), F.aggregate(in_order, F.lit(b""), pack).alias("content")
+    )
+
+
+def _cut_to_blocks(blocks: DataFrame, block_turns: int) -> tuple[DataFrame, DataFrame, int]:
+    """The recursion above the blocks: its pieces, the ends of the heads, and the turns of the longest head."""
+    lengths = _lengths(blocks).checkpoint()
+    longest = lengths.agg(F.max("head")).first()[0]
+    measured = join_skewed(blocks, lengths, ["conv_id"], salt_by="depth", stored=True)
+    halves = _pair_spans(measured.where(F.col("depth") <= F.col("head")), -(-longest // block_turns))
+    pieces = _build(_merged(_whole_conversations(halves[-1])), halves[:-1])
+    heads = _head_ends(lengths, halves, blocks, block_turns).checkpoint()
+    return pieces.join(blocks.drop("depth"), ["conv_id", "place"]), heads, longest
 
 
-def _lengths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``length``, and that of its ``head``: to the first power of two at which it is alone, or all.
+def _lengths(blocks: DataFrame) -> DataFrame:
+    """Each conversation's ``length``, and that of its ``head``: to the first topmost cut at which it is alone, or all.
 
     Prefixes are compared by a checksum that combines before the shuffle. A collision only makes a head longer.
     """
-    depth = F.col("depth")
-    doublings = F.when(depth > 1, F.length(F.bin(depth - 1))).otherwise(0)
+    depth, place = F.col("depth"), F.col("place")
+    doublings = F.when(place > 0, F.length(F.bin(place))).otherwise(0)
     alone = (
-        turns.groupBy("conv_id", doublings)
-        .agg(F.max(depth).alias("head"), F.bit_xor(F.xxhash64(depth, "digest")).alias("checksum"))
+        blocks.groupBy("conv_id", doublings)
+        .agg(F.max(depth).alias("head"), F.bit_xor(F.xxhash64(depth, "content")).alias("checksum"))
         .withColumn("checksum", F.bit_xor("checksum").over(Window.partitionBy("conv_id").orderBy("head")))
         .groupBy("head", "checksum")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
         .where(F.col("n") == 1)
     )
-    depths = turns.select("conv_id", "depth")
-    if conv_ids is not None:
-        depths = depths.union(conv_ids.select("conv_id", F.lit(0)).dropna())
     return (
-        depths.unionByName(alone.select("conv_id", "head"), allowMissingColumns=True)
+        blocks.select("conv_id", depth)
+        .unionByName(alone.select("conv_id", "head"), allowMissingColumns=True)
         .groupBy("conv_id")
         .agg(F.max(depth).alias("length"), F.coalesce(F.min("head"), F.max(depth)).alias("head"))
-        .checkpoint()
     )
 
 
@@ -152,11 +191,11 @@ def _path_node(depth: Column) -> Column:
     return F.when(depth > F.col("head"), below_head).otherwise(F.col("node"))
 
 
-def _bare_paths(turns: DataFrame, heads: DataFrame) -> DataFrame:
+def _bare_paths(blocks: DataFrame, heads: DataFrame, block_turns: int) -> DataFrame:
     """The nodes below the given heads, each of which has that conversation as its only member."""
     depth = F.col("depth")
-    below = join_skewed(turns, heads, ["conv_id"], salt_by="depth", stored=True).where(depth > F.col("head"))
-    return below.select(
+    below = join_skewed(blocks, heads, ["conv_id"], salt_by="depth", stored=True).where(depth > F.col("head"))
+    return below.withColumn("depth", F.explode(F.sequence(F.col("place") * block_turns + 1, depth))).select(
         _path_node(depth).alias("node"),
         _path_node(depth - 1).alias("parent"),
         "conv_id",
@@ -169,22 +208,22 @@ def _bare_paths(turns: DataFrame, heads: DataFrame) -> DataFrame:
     )
 
 
-def _pair_spans(turns: DataFrame, longest: int) -> list[DataFrame]:
-    """For the heights 2, 4 and so on, the digests of each span's ``upper`` and ``lower`` half, and their sizes.
+def _pair_spans(blocks: DataFrame, longest: int) -> list[DataFrame]:
+    """For the heights of 2, 4 and more blocks, the digests of each span's ``upper`` and ``lower`` half.
 
     A conversation is left out from the height on that it fits into twice, so all the tables together are about as
-    long as the turns. In the last table, every conversation is an upper half alone.
+    long as the blocks. In the last table, even the ``longest`` conversation is an upper half alone.
     """
-    spans, is_upper, tables = turns.withColumn("place", F.col("depth") - 1), F.col("place") % 2 == 0, []
+    spans = blocks.select("conv_id", "place", _digest(b"block", "content").alias("digest"))
+    is_upper, tables = F.col("place") % 2 == 0, []
     for _ in range((longest - 1).bit_length() + 1):
         paired = spans.groupBy("conv_id", F.shiftright("place", 1).alias("place")).agg(
-            F.max(F.when(is_upper, F.struct("digest", "size"))).alias("upper"),
-            F.max(F.when(~is_upper, F.struct("digest", "size"))).alias("lower"),
+            F.max(F.when(is_upper, F.col("digest"))).alias("upper"),
+            F.max(F.when(~is_upper, F.col("digest"))).alias("lower"),
         )
         tables.append(paired.checkpoint())
-        digest = _digest(b"span", "upper.digest", F.coalesce("lower.digest", F.lit(b"")))
-        size = F.col("upper.size") + F.zeroifnull("lower.size")
-        spans = tables[-1].where(~_is_whole()).select("conv_id", "place", digest.alias("digest"), size.alias("size"))
+        digest = _digest(b"span", "upper", F.coalesce("lower", F.lit(b"")))
+        spans = tables[-1].where(~_is_whole()).select("conv_id", "place", digest.alias("digest"))
     return tables
 
 
@@ -192,42 +231,60 @@ def _is_whole() -> Column:
     return (F.col("place") == 0) & F.col("lower").isNull()
 
 
-def _whole_conversations(halves: DataFrame) -> DataFrame:
-    """The conversations that fit into an upper half, each as one piece below the root of the trie."""
-    name = _digest(b"node", F.lit(ROOT), "upper.digest").alias("name")
+def _below_root(conversations: DataFrame) -> DataFrame:
+    """Conversations that are known by one ``content``, each as one piece below the root of the trie."""
+    name = _digest(b"node", F.lit(ROOT), "content").alias("name")
     uncut = [F.array().cast("array<binary>").alias(cuts) for cuts in ("above", "tops")]
-    return halves.where(_is_whole()).select(
-        name, F.lit(ROOT).alias("root"), "place", "upper.size", *uncut, "conv_id", F.lit(1).alias("n")
-    )
+    root, n = F.lit(ROOT).alias("root"), F.lit(1).alias("n")
+    return conversations.select(name, root, "place", *uncut, "content", "conv_id", n)
 
 
-def _merged(pieces: DataFrame) -> DataFrame:
+def _whole_conversations(halves: DataFrame) -> DataFrame:
+    """The conversations that fit into an upper half, as pieces."""
+    return _below_root(halves.where(_is_whole()).withColumnRenamed("upper", "content"))
+
+
+def _merged(pieces: DataFrame, *kept: str) -> DataFrame:
     """Equal pieces as one, with their smallest ``conv_id`` and their number ``n`` of conversations."""
-    return pieces.groupBy(*PIECE).agg(F.min("conv_id").alias("conv_id"), F.sum("n").alias("n"))
+    return pieces.groupBy(*PIECE, *kept).agg(F.min("conv_id").alias("conv_id"), F.sum("n").alias("n"))
 
 
-def _build(pieces: DataFrame, halves: list[DataFrame]) -> DataFrame:
-    """Cut pieces at half their height and build upper and lower halves together, until each piece is one turn."""
-    if not halves:
-        return pieces
+def _halved(pieces: DataFrame) -> DataFrame:
+    """Name each piece's cut after its ``upper`` half, and hang its ``lower`` half, if it has one, from that name."""
 
-    def piece(*values: Column) -> Column:
-        return F.struct(*(value.alias(field) for value, field in zip(values, PIECE)))
+    def piece(*values: Column, content: str) -> Column:
+        return F.struct(*(value.alias(field) for value, field in zip(values, PIECE)), F.col(content).alias("content"))
 
     name, root, cut, place, above, tops = map(F.col, ("name", "root", "cut", "place", "above", "tops"))
-    upper = piece(cut, root, 2 * place, F.col("upper.size"), above, F.slice(tops, 1, 0))
-    lower = piece(name, cut, 2 * place + 1, F.col("lower.size"), F.array_append(above, root), F.array_append(tops, cut))
-    # A piece is cut along the spans of its smallest member, so a popular one is still a single row in this join.
-    smaller = (
-        pieces.join(halves[-1], ["conv_id", "place"])
-        .withColumn("cut", _digest(b"node", "root", "upper.digest"))
+    upper = piece(cut, root, 2 * place, above, F.slice(tops, 1, 0), content="upper")
+    lower = piece(name, cut, 2 * place + 1, F.array_append(above, root), F.array_append(tops, cut), content="lower")
+    return (
+        pieces.withColumn("cut", _digest(b"node", root, "upper"))
         .select(F.inline(F.array(upper, lower)), "conv_id", "n")
-        .where(F.col("size").isNotNull())
+        .where(F.length("content") > 0)
     )
-    return _build(_merged(smaller.union(_whole_conversations(halves[-1]))), halves[:-1])
 
 
-def _own_trees(single_turns: DataFrame, heads: DataFrame) -> DataFrame:
+def _build(pieces: DataFrame, halves: list[DataFrame]) -> DataFrame:
+    """Cut pieces at half their height and build upper and lower halves together, until each piece is one block."""
+    if not halves:
+        return pieces
+    # A piece is cut along the spans of its smallest member, so a popular one is still a single row in this join.
+    smaller = _halved(pieces.join(halves[-1], ["conv_id", "place"]))
+    return _build(_merged(smaller.unionByName(_whole_conversations(halves[-1]))), halves[:-1])
+
+
+def _cut_to_turns(pieces: DataFrame, height: int) -> DataFrame:
+    """Go on with pieces that carry their turns, at most ``height`` of them, until each is one turn of some ``size``."""
+    if height == 1:
+        size = F.conv(F.hex(F.substring("content", len(ROOT) + 1, 8)), 16, 10)
+        return pieces.withColumn("size", size.cast("bigint"))
+    half = height // 2 * TURN_BYTES
+    halves = {"upper": F.substring("content", 1, half), "lower": F.substring("content", half + 1, half)}
+    return _cut_to_turns(_halved(pieces.withColumns(halves)), height // 2)
+
+
+def _own_trees(single_turns: DataFrame, heads: DataFrame, above_paths: DataFrame) -> DataFrame:
     """Every ``node``, what is known ``about`` it, and the ``TOTALS`` of the lower tree that was cut off below it.
 
     The root of the trie lies above all cuts, so its totals are complete already.
@@ -237,13 +294,13 @@ def _own_trees(single_turns: DataFrame, heads: DataFrame) -> DataFrame:
     families = single_turns.groupBy(F.col("root").alias("node"), "above").agg(
         F.count("*").alias("children"), (F.count("*") - 1).alias("forks"), F.sum((n - 1) * F.col("size")).alias("saved")
     )
-    top = heads.groupBy(F.lit(ROOT).alias("name")).agg(F.min(conv_id).alias("conv_id"), F.count("*").alias("n"))
+    top = heads.agg(F.lit(ROOT).alias("name"), F.min(conv_id).alias("conv_id"), F.count("*").alias("n")).where(n > 0)
     nodes = single_turns.unionByName(top, allowMissingColumns=True).fillna({"place": -1, "size": 0})
     parts = [
         _lifted(families.withColumn("about", F.lit(None)), F.col("above")),
         nodes.select(F.col("name").alias("node"), about),
         # A bare path gives the node above it a child, but adds no leaf and saves nothing.
-        heads.where(F.col("head") < F.col("length")).select("node", F.lit(1).alias("children")),
+        above_paths.select("node", F.lit(1).alias("children")),
     ]
     return _summed(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
 
@@ -276,16 +333,42 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("node").agg(F.first("about", ignorenulls=True).alias("about"), *totals)
 
 
-def _head_ends(lengths: DataFrame, halves: list[DataFrame]) -> DataFrame:
-    """Add the ``node`` at which each head ends. It is reached by one cut for each bit that is set in its length."""
+def _head_ends(lengths: DataFrame, halves: list[DataFrame], blocks: DataFrame, block_turns: int) -> DataFrame:
+    """Add the ``node`` at which each head ends. It is reached by one cut for each bit that is set in its length.
+
+    The bits of the number of full blocks lead through the ``halves``, and the bit -1 stands for a last, partial block.
+    """
     bit, head = F.col("bit"), F.col("head")
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(len(halves) - 1)), lambda number: F.getbit(head, number) == 1)
-    cuts = lengths.withColumn("bit", F.explode_outer(set_bits))
-    cuts = cuts.withColumn("place", F.call_function("shiftright", head, bit + 1))
-    spans = reduce(DataFrame.union, (table.withColumn("bit", F.lit(number)) for number, table in enumerate(halves)))
-    from_top = F.sort_array(F.collect_list(F.when(head > 0, F.struct("bit", "upper.digest"))), asc=False)["digest"]
-    node = F.aggregate(from_top, F.lit(ROOT), lambda root, span: _digest(b"node", root, span))
-    return cuts.join(spans, ["conv_id", "bit", "place"], "left").groupBy(*lengths.columns).agg(node.alias("node"))
+    full = F.shiftright(head, block_turns.bit_length() - 1)
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(len(halves) - 1)), lambda number: F.getbit(full, number) == 1)
+    steps = F.when(head % block_turns > 0, F.array_append(set_bits, -1)).otherwise(set_bits)
+    cuts = lengths.withColumn("bit", F.explode(steps)).withColumn("place", F.call_function("shiftright", full, bit + 1))
+    spans = blocks.where(F.col("depth") % block_turns > 0).select("conv_id", F.lit(-1).alias("bit"), "place", "content")
+    for number, table in enumerate(halves):
+        spans = spans.union(table.select("conv_id", F.lit(number), "place", "upper"))
+
+    from_top = F.sort_array(F.collect_list(F.when(bit >= 0, F.struct(bit, "content"))), asc=False)["content"]
+    root = F.aggregate(from_top, F.lit(ROOT), lambda node, span: _digest(b"node", node, span))
+    rest = F.coalesce(F.max(F.when(bit < 0, F.col("content"))), F.lit(b""))
+    return (
+        cuts.join(spans, ["conv_id", "bit", "place"])
+        .groupBy(*lengths.columns)
+        .agg(root.alias("root"), rest.alias("content"))
+        .select(*lengths.columns, _block_end(F.col("root"), block_turns).alias("node"))
+    )
+
+
+def _block_end(root: Column, block_turns: int) -> Column:
+    """The node in which the ``content`` of a partial block ends, if it hangs from the given root."""
+    content = F.col("content")
+    length = (F.length(content) / TURN_BYTES).cast("int")
+    heights = F.lit([block_turns >> halvings for halvings in range(block_turns.bit_length())])
+
+    def descend(node: Column, height: Column) -> Column:
+        start = (length - length % (2 * height)) * TURN_BYTES
+        return _digest(b"node", node, content.substr(start + 1, height * TURN_BYTES))
+
+    return F.aggregate(F.filter(heights, lambda height: length.bitwiseAND(height) > 0), root, descend)
 
 
 def summarise_trie(trie: Trie) -> DataFrame:

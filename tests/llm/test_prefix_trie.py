@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import prefix_trie
@@ -13,7 +14,8 @@ from tests.llm.plain_trie import plain_conversations, plain_trie
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
-def test_branching_conversations_with_odd_rows_and_a_popular_one(spark, configure):
+@pytest.mark.parametrize("block_turns", [4, 16, 32])
+def test_branching_conversations_with_odd_rows_and_a_popular_one(spark, configure, block_turns):
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "20k")
     configure("spark.barloom.joins.broadcastRows", "0")
     rng, said = random.Random(4), [["a"] * 16]
@@ -27,13 +29,14 @@ def test_branching_conversations_with_odd_rows_and_a_popular_one(spark, configur
 
     clashing = {name: F.lit("extra") for name in ("depth", "digest", "size", "part", "rank")}
     turns = number_turns(spark.createDataFrame(rng.sample(rows, len(rows)), TURNS).withColumns(clashing))
-    trie = build_trie(turns, spark.createDataFrame([(-900,), (1,), (None,)], "conv_id bigint"))
+    trie = build_trie(turns, spark.createDataFrame([(-900,), (1,), (None,)], "conv_id bigint"), block_turns)
     expected = plain_trie(plain_conversations(rows) | {-900: []})
     assert max(row[1] for row in expected) == 16
     assert sorted(summarise_trie(trie).collect()) == expected
 
 
-def test_a_long_unshared_conversation_adds_no_level_to_the_recursion(spark, monkeypatch):
+@pytest.mark.parametrize(("block_turns", "head_blocks"), [(1, 4), (16, 1)])
+def test_a_long_unshared_conversation_adds_no_level_to_the_recursion(spark, monkeypatch, block_turns, head_blocks):
     pair_spans, heights = prefix_trie._pair_spans, []
 
     def recording(turns, longest):
@@ -43,8 +46,8 @@ def test_a_long_unshared_conversation_adds_no_level_to_the_recursion(spark, monk
     monkeypatch.setattr(prefix_trie, "_pair_spans", recording)
     said = ["abc" + "x" * 600, "abcy" + "x" * 20, "abc", "ab", "ba", "bacd", "z", "yx" * 9]
     rows = [(conv_id, at, "user", text) for conv_id, texts in enumerate(said) for at, text in enumerate(texts)]
-    trie = build_trie(number_turns(spark.createDataFrame(rows, TURNS)))
-    assert heights == [4]
+    trie = build_trie(number_turns(spark.createDataFrame(rows, TURNS)), block_turns=block_turns)
+    assert heights == [head_blocks]
     assert sorted(summarise_trie(trie).collect()) == plain_trie(plain_conversations(rows))
 
     nodes = trie.nodes.collect()
@@ -63,3 +66,9 @@ def test_one_conversation_is_numbered_across_tasks(spark, configure):
 
 def test_no_conversations_give_no_nodes(spark):
     assert summarise_trie(build_trie(number_turns(spark.createDataFrame([], TURNS)))).collect() == []
+
+
+@pytest.mark.parametrize("block_turns", [0, -4, 12])
+def test_blocks_that_cannot_be_halved_are_refused(spark, block_turns):
+    with pytest.raises(ValueError, match="power of two"):
+        build_trie(spark.range(0), block_turns=block_turns)
