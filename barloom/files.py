@@ -25,6 +25,13 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
 
 
+def first_bytes(spark: SparkSession, location: str, count: int) -> bytes:
+    """The start of a file as it is stored, up to ``count`` bytes."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def leave_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small file unless it exists. Any ``text`` is written under a hidden name first, so it appears whole."""
     as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

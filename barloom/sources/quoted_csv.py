@@ -2,8 +2,8 @@
 
 A quoted field may hold commas, doubled quotes and line breaks. Backslashes are ordinary characters and nothing is
 trimmed. Spark's own reader does the parsing, and hands over the text of each record that has the wrong number of
-fields. A line break may be data, so a file is read from its start by one task, as a stream; all later work is spread
-by key. Deliver a large export as many files. A file's own line ending, quoted, is read as a line feed.
+fields. A line break may be data, so that reader gives a whole file to one task. A file that is too large for that is
+first cut into records by many tasks, in ``csv_splits``. A file's own line ending, quoted, is read as a line feed.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.files import first_bytes
 from barloom.operators.series import join_skewed
 from barloom.sources.csv_files import BAR_COLUMNS, INTEGER, finite_decimal
+from barloom.sources.csv_splits import read_split_records
 from barloom.sources.history import OLDER_NAMES
 from barloom.sources.schemas import BAR_DOUBLES, HISTORY_KEY, VALUE_FIELDS, VALUES
 from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
@@ -28,9 +30,11 @@ NOTED_COLUMNS = [*HISTORY_KEY, "note", *VALUES]
 TEXT_RECORDS = ", ".join(f"{name} string" for name in ("file", "text", "reason", *NOTED_COLUMNS))
 
 # With the quote as its own escape, the reader gives no other character a meaning.
-RFC_4180 = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+RFC_4180 = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 EXACT_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
 
+SPLIT_BYTES_SETTING, SPLIT_BYTES = "spark.barloom.csv.splitBytes", 256 << 20
+
 
 def read_quoted_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record below a folder: its ``file``, its ``text``, its fields as text, and the ``reason`` if it is broken.
@@ -38,21 +42,31 @@ def read_quoted_records(spark: SparkSession, folder: str) -> DataFrame:
     Each file's first line names its columns, in any order and case. ``note`` may be absent, and further columns are
     ignored. A record whose number of fields is not the header's has the ``wrong_field_count``, and harms no other. A
     file whose header lacks a column is reported line by line. Empty lines and empty files hold no record.
+
+    A file is split if it is uncompressed and larger than both ``spark.barloom.csv.splitBytes`` and a task's share of
+    the folder. There, a record of over 64 MB, such as an unclosed quote makes, is reported as ``record_too_long``.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
     headers = (
-        lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        lines.select("value", "_metadata.file_path", "_metadata.file_size")
+        .withColumn("place", F.monotonically_increasing_id())
         .where(F.col("value") != "")
-        .groupBy("file_path")
+        .groupBy("file_path", "file_size")
         .agg(F.min_by(F.when(F.length("value") <= csv.field_size_limit(), F.col("value")).otherwise(""), "place"))
+        .collect()
     )
+    # Fewer files than there are tasks can exceed a task's share, which bounds how many are opened from here.
+    share = sum(size for _, size, _ in headers) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split_above = max(share, int(spark.conf.get(SPLIT_BYTES_SETTING, str(SPLIT_BYTES))))
+
     # Files that have their columns in the same places share a scan. Spark plans any scan from such a list of files.
-    files_by_layout = defaultdict(list)
-    for path, header in headers.collect():
-        files_by_layout[_layout(header)].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)))
+    files_by_scan = defaultdict(list)
+    for path, size, header in headers:
+        ending = _line_ending(spark, unquote(path), header) if size > split_above else None
+        files_by_scan[_layout(header), ending].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)))
     records = spark.createDataFrame([], TEXT_RECORDS).limit(0)
-    for layout, paths in files_by_layout.items():
-        records = records.unionByName(_scan(spark, paths, layout), allowMissingColumns=True)
+    for (layout, ending), paths in files_by_scan.items():
+        records = records.unionByName(_scan(spark, paths, layout, ending), allowMissingColumns=True)
     # The reader counts a record's fields only if all of them are asked for, so they are fixed before any is dropped.
     ensure_checkpoint_dir(spark)
     return records.hint("rebalance").checkpoint()
@@ -67,18 +81,35 @@ def _layout(header: str) -> tuple[str, ...] | None:
     return tuple(needed.get(place, f"field_{place}") for place in range(len(names)))
 
 
-def _scan(spark: SparkSession, paths: list[str], layout: tuple[str, ...] | None) -> DataFrame:
+def _line_ending(spark: SparkSession, path: str, header: str) -> str | None:
+    """What ends a file's header. None if the stored bytes do not show the header, as those of a compressed file."""
+    start = first_bytes(spark, path, csv.field_size_limit()).decode("utf-8-sig", "replace").lstrip("\r\n")
+    return next((ending for ending in ("\r\n", "\n", "\r") if start.startswith(header + ending)), None)
+
+
+def _scan(spark: SparkSession, paths: list[str], layout: tuple[str, ...] | None, ending: str | None) -> DataFrame:
+    """The records of files with one layout. The files are split if their line ``ending`` is given."""
     file = F.col("_metadata.file_path").alias("file")
     if layout is None:
         lines = spark.read.text(paths).select(file, F.col("value").alias("text"))
         return lines.withColumn("reason", F.lit("file_lacks_column"))
-    schema = ", ".join(f"{name} string" for name in (*layout, "broken"))
-    records = spark.read.schema(schema).options(**RFC_4180).csv(paths, header=True, columnNameOfCorruptRecord="broken")
+    schema, too_long = ", ".join(f"{name} string" for name in (*layout, "broken")), F.col("too_long")
+    options = {**RFC_4180, "columnNameOfCorruptRecord": "broken"}
+    if ending:
+        records = (
+            read_split_records(spark, paths, ending)
+            .withColumn("fields", F.from_csv(F.when(~too_long, F.col("text")), schema, options))
+            .select("file", "text", too_long, "fields.*")
+            .withColumn("broken", F.when(too_long | F.col("broken").isNotNull(), F.col("text")))
+        )
+    else:
+        records = spark.read.schema(schema).options(**options).csv(paths, header=True, multiLine=True)
+        records = records.select(file, F.lit(False).alias("too_long"), "*")
     as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return records.select(
-        file,
+        "file",
         F.coalesce("broken", F.to_csv(F.struct(*layout), as_written)).alias("text"),
-        F.when(F.col("broken").isNotNull(), "wrong_field_count").alias("reason"),
+        F.when(too_long, "record_too_long").when(F.col("broken").isNotNull(), "wrong_field_count").alias("reason"),
         *(name for name in layout if name in NOTED_COLUMNS),
     )
 

@@ -3,14 +3,29 @@
 from __future__ import annotations
 
 import csv
+import gzip
+import io
 import random
 
-from barloom.sources.quoted_csv import load_quoted_csv
+import pytest
+
+from barloom.sources import quoted_csv
+from barloom.sources.csv_splits import read_split_records
+from barloom.sources.quoted_csv import SPLIT_BYTES_SETTING, load_quoted_csv, read_quoted_records
 from tests.support import latest_load, minute
 
 HEADER = "instrument,epoch,note,open,high,low,close,volume,number"
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def either_reader(request, configure):
+    """Files are read whole, and then in splits of a few kilobytes."""
+    if request.param == "split files":
+        configure(SPLIT_BYTES_SETTING, "0")
+        configure("spark.sql.files.maxPartitionBytes", "30011")
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_any_note_survives_whatever_the_quoting_column_order_and_line_ending(spark, tmp_path, out_dir):
     rng, names, expected = random.Random(1), HEADER.split(","), []
     (tmp_path / "in/deeper").mkdir(parents=True)
@@ -30,6 +45,7 @@ def test_any_note_survives_whatever_the_quoting_column_order_and_line_ending(spa
     assert latest_load(spark, f"{out_dir}/rejected_records").isEmpty()
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_broken_records_are_set_aside_without_harming_their_neighbours(spark, tmp_path, out_dir):
     records = {
         '1,2024-03-10 00:00:00,"a,\nb",1,1,1,1,1,1,x': "wrong_field_count",
@@ -50,3 +66,46 @@ def test_broken_records_are_set_aside_without_harming_their_neighbours(spark, tm
     expected = [("a.csv", text, reason) for text, reason in records.items() if reason]
     expected.append(("b.csv", "instrument,epoch", "file_lacks_column"))
     assert sorted((row.file[-5:], row.text, row.reason) for row in rejected) == sorted(expected)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_splits_of_random_text_give_the_records_of_a_sequential_reader(spark, tmp_path, configure, ending):
+    configure("spark.sql.files.maxPartitionBytes", "97")
+    pieces = ['"', '"', '""', ',"', ",", "\n", "\n", "é", "x"]
+    text = "".join(random.Random(ending).choices(pieces, k=3_000))
+    (tmp_path / "a.csv").write_bytes(f"\nheader\n{text}x".replace("\n", ending).encode())
+
+    found = read_split_records(spark, [str(tmp_path / "a.csv")], ending).collect()
+    expected = [[fields] for fields in csv.reader(io.StringIO(f"{text}x")) if fields]
+    assert len(expected) > 100 and not any(row.too_long for row in found)
+    assert sorted(list(csv.reader(io.StringIO(row.text))) for row in found) == sorted(expected)
+
+
+def test_a_record_may_cover_many_splits_but_an_endless_one_stays_in_pieces(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    long, unclosed = '1,"' + "a,b\n" * 100 + '"', ['2,"never closed', *map(str, range(400))]
+    (tmp_path / "a.csv").write_text("\n".join(["header", '0,5" stray', long, *unclosed]))
+
+    found = read_split_records(spark, [str(tmp_path / "a.csv")], max_record_bytes=len(long)).collect()
+    assert sorted(row.text for row in found if not row.too_long) == ['0,5" stray', long]
+    pieces = [row.text for row in found if row.too_long]
+    assert max(map(len, pieces)) < 120 and sorted("\n".join(pieces).split("\n")) == sorted(unclosed)
+
+
+def test_only_large_uncompressed_files_are_split(spark, tmp_path, configure, monkeypatch):
+    configure(SPLIT_BYTES_SETTING, "0")
+    split = []
+
+    def recording(session, paths, ending):
+        split.extend(path.rpartition("/")[2] for path in paths)
+        return read_split_records(session, paths, ending, max_record_bytes=100)
+
+    monkeypatch.setattr(quoted_csv, "read_split_records", recording)
+    lines = [HEADER, *(f'{number},2024-03-10 00:00:00,"a\nb",1,1,1,1,1,1' for number in range(300))]
+    (tmp_path / "large.csv").write_text("\n".join([*lines, '"' + "x" * 200]))
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode(), compresslevel=0))
+    (tmp_path / "small.csv").write_text("\n".join(lines[:3]))
+
+    counts = read_quoted_records(spark, str(tmp_path)).groupBy("reason", "note").count().collect()
+    assert set(counts) == {(None, "a\nb", 602), ("record_too_long", None, 1)}
+    assert split == ["large.csv"]
