@@ -24,6 +24,7 @@ from barloom.streaming import feed as feed_streams
 from barloom.streaming import subscriptions
 from barloom.streaming import ticks as tick_streams
 from barloom.streaming.changes import record_changes
+from barloom.streaming.replicas import keep_replica
 from barloom.streaming.requests import serve_requests
 
 # Per stream: the schema of its log, and the options that it takes.
@@ -109,7 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             catalog = read_catalog(spark, options.data)
             sizes = spark.read.schema(BUCKET_SIZES).parquet(f"{options.data}/vpin_sizes.parquet")
             result = migrate_older_tables(*map(spark.read.parquet, options.older_tables), catalog, sizes, options.out)
-        case "stream" | "follow":
+        case "stream" | "follow" | "replicate":
             trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
             chosen_stream(spark, options, parameters).trigger(**trigger).start().awaitTermination()
         case "repair":
@@ -132,6 +133,8 @@ def chosen_stream(spark: SparkSession, options: argparse.Namespace, parameters:
     """The stream that the options name: of a table's changes, or over the Parquet files that arrive in an inbox."""
     if options.command == "follow":
         return record_changes(spark, options.table, options.out, options.name)
+    if options.command == "replicate":
+        return keep_replica(spark, options.table, options.replica, options.name)
     log = spark.readStream.schema(STREAMS[options.stream][0]).parquet(options.inbox)
     catalog = read_catalog(spark, options.data)
     match options.stream:
@@ -224,6 +227,11 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     follow.add_argument("table", help="the table's folder")
     follow.add_argument("name", help="of the subscription, and of the table of its changes")
 
+    replicate = commands.add_parser("replicate", parents=taking("every"), help="keep a copy of a table current")
+    replicate.add_argument("table", help="the table's folder")
+    replicate.add_argument("replica", help="the copy's folder")
+    replicate.add_argument("--name", default="replica", help="of the subscription; each copy needs its own")
+
     migrate = commands.add_parser("migrate", parents=folders, help="bring an older database's tables up to date")
     migrate.add_argument("older_tables", nargs=2, metavar="TABLE", help="its bars and its buckets, as Parquet")
 

@@ -36,6 +36,9 @@ from barloom.tables import Layout, layout_of, published_loads, resumed_run
 
 BAR_CHANGES = f"write_no int, instrument bigint, epoch timestamp_ntz, change string, {VALUE_FIELDS}"
 
+# The name of the batch that holds a table as it was when the subscription was opened.
+OPENING_ROWS = "opening-rows"
+
 
 def table_changes(spark: SparkSession, table: str, first: int, last: int, layout: Layout | None = None) -> DataFrame:
     """What the loads numbered ``first`` to ``last`` changed: ``load_no``, the key, the ``change`` and the values.
@@ -51,15 +54,12 @@ def table_changes(spark: SparkSession, table: str, first: int, last: int, layout
     months = [name.removeprefix("month=") for name in partitions if name.startswith("month=")]
     in_months = F.col("month").cast("string").isin(months) if len(months) == len(partitions) else True
 
-    def finite(rows: DataFrame) -> DataFrame:
-        return rows.replace(NON_FINITE, None, [name for name, kind in rows.dtypes if kind == "double"])
-
-    written = finite(spark.read.schema(f"{schema}, deleted boolean").parquet(*loads, recursiveFileLookup=True)).select(
+    written = _finite(spark.read.schema(f"{schema}, deleted boolean").parquet(*loads, recursiveFileLookup=True)).select(
         F.regexp_extract("_metadata.file_path", r".*/load=(\d+)", 1).cast("int").alias("load_no"),
         *key,
         F.when(~F.col("deleted").eqNullSafe(True), F.struct(*values)).alias("new"),
     )
-    stored = finite(current_rows(spark, table, schema, key, in_months, before=first))
+    stored = _finite(current_rows(spark, table, schema, key, in_months, before=first))
     versions = written.join(stored.select(*key, F.struct(*values).alias("old")), key, "left")
 
     old, new = F.col("old"), F.col("new")
@@ -74,6 +74,21 @@ def table_changes(spark: SparkSession, table: str, first: int, last: int, layout
     )
 
 
+def opening_rows(spark: SparkSession, table: str, last: int, layout: Layout | None = None) -> DataFrame:
+    """The table as its loads up to the number ``last`` made it, each row an ``insert`` with the ``write_no`` 0.
+
+    Unlike the changes of those loads, this needs none of them that has expired.
+    """
+    schema, key = layout or layout_of(table)
+    _loads_to_compare(spark, table, last + 1, last)
+    rows = _finite(current_rows(spark, table, schema, key, before=last + 1))
+    return rows.select(F.lit(0).alias("write_no"), *key, F.lit("insert").alias("change"), *rows.drop(*key).columns)
+
+
+def _finite(rows: DataFrame) -> DataFrame:
+    return rows.replace(NON_FINITE, None, [name for name, kind in rows.dtypes if kind == "double"])
+
+
 def _loads_to_compare(spark: SparkSession, table: str, first: int, last: int) -> list[str]:
     """The published loads in a range of numbers, once it is certain that they and all earlier rows still exist."""
     published = [load for load in published_loads(spark, table) if load_number(load) <= last]
@@ -94,6 +109,7 @@ def subscribe(
     subscriber: Callable[[DataFrame, str], None],
     layout: Layout | None = None,
     from_start: bool = False,
+    with_opening_rows: bool = False,
 ) -> DataStreamWriter:
     """Open, or take up again, the subscription of that ``name``. Returns a writer, to be started under any trigger.
 
@@ -101,6 +117,9 @@ def subscribe(
     gets each batch's ``table_changes``, with the writes counted from 1 as ``write_no``, and the batch's name. After a
     failure it may get the same batch again, under the same name. ``layout`` gives the columns and the key of a table
     whose folder is not named after one of the ``STORED_TABLES``.
+
+    An old table's first writes have expired. A subscriber that needs all of it starts ``with_opening_rows`` instead,
+    which come in a batch of their own before any change.
     """
     if not re.fullmatch(r"[\w-]+", name, re.ASCII):
         raise ValueError(f"a subscription's name may hold only letters, digits, '-' and '_', not {name!r}")
@@ -113,6 +132,9 @@ def subscribe(
     def notify(batch: DataFrame, _batch_id: int) -> None:
         # A batch takes every write since the last one, so their order holds even if a listing skipped an entry.
         notified = int(list_names(spark, f"{own_dir}/notified/[0-9]*")[-1])
+        if with_opening_rows and 0 < opened_after == notified and not list_names(spark, f"{own_dir}/{OPENING_ROWS}"):
+            subscriber(opening_rows(spark, table, opened_after, layout), OPENING_ROWS)
+            leave_marker(spark, f"{own_dir}/{OPENING_ROWS}")
         announced = batch.agg(F.max(F.substring("value", 1, 10).cast("int"))).first()[0] or 0
         covered = [number for number in map(load_number, published_loads(spark, table)) if number > opened_after]
         if not (numbers := [number for number in covered if notified < number <= announced]):
@@ -128,6 +150,12 @@ def subscribe(
     return log.writeStream.foreachBatch(notify).option("checkpointLocation", f"{own_dir}/progress")
 
 
+def has_notified(spark: SparkSession, table: str, name: str) -> bool:
+    """Whether the subscription of that name has finished a batch, which it will not hand over again."""
+    own_dir = f"{table}/subscribers/{name}"
+    return OPENING_ROWS in list_names(spark, f"{own_dir}/*") or len(list_names(spark, f"{own_dir}/notified/[0-9]*")) > 1
+
+
 def record_changes(
     spark: SparkSession, table: str, out_dir: str, name: str = "changes", layout: Layout | None = None
 ) -> DataStreamWriter:

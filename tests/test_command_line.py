@@ -6,6 +6,7 @@ import pytest
 
 from barloom.__main__ import main
 from barloom.operators.series import arrival_batches
+from barloom.sources.schemas import HISTORY, HISTORY_KEY
 from barloom.storage import current_rows, finished_loads
 from barloom.streaming.feed import RESAMPLED_BARS
 from barloom.streaming.plain_sql import STREAM_LATE_REPAIR, STREAM_RESAMPLE
@@ -77,3 +78,6 @@ def test_an_offered_load_reaches_a_follower_only_once_it_is_accepted(spark, odd_
     main([*offer, "--retry"])
     main(follow)
     assert [row[:4] for row in latest_load(spark, f"{out_dir}/audit").collect()] == [(1, 1, minute(0), "insert")]
+
+    main(["replicate", table, f"{out_dir}/copy"])
+    assert current_rows(spark, f"{out_dir}/copy", HISTORY, HISTORY_KEY).collect() == [bar(1, 0)]
