@@ -28,6 +28,9 @@ from barloom.files import folder_bytes, leave_marker, list_names
 LOAD_NAME = re.compile(r"load=(?P<number>\d{10})(-(?P<run>[\w-]+)|_snapshot_((?P<first>\d{10})_)?\w+)")
 LOADS_PER_SNAPSHOT, LARGE_LOAD_BYTES = 8, 64 << 20
 
+# Overwritten rows are marked in broadcast bitmaps for up to so many rows. That takes at most about 70 MB.
+MARKED_ROWS = 250_000_000
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
@@ -91,12 +94,14 @@ def current_rows(
     months: Column | bool = True,
     where: Column | bool = True,
     before: float = math.inf,
+    whole: bool = False,
 ) -> DataFrame:
     """Merge a table's loads, or those ``before`` a number: the newest row of each key, unless that is ``deleted``.
 
     Later writes do not change the returned DataFrame. Filters on key columns reach the scans, and ``months``, a
     condition on the ``month`` partition, keeps them from opening other files at all. Rows that fail ``where`` are
-    ignored as if they had never been written.
+    ignored as if they had never been written. A reader of all rows and columns passes ``whole``: the keys are then
+    compared at once, and no other column is shuffled.
     """
     loads, names = finished_loads(spark, table, before=before), StructType.fromDDL(schema).names
     if not loads:
@@ -169,6 +174,35 @@ def _is_due(ends: list[int], sizes: Iterable[int]) -> bool:
     return largest <= max(sum(others), LARGE_LOAD_BYTES)
 
 
+def _without_overwritten(loads: list[DataFrame], key: list[str], names: list[str]) -> DataFrame:
+    """The rows of Parquet scans, oldest first, whose key is in no later one.
+
+    Overwritten rows are found from the keys, and noted by their place in their file: 64 to a word, 64 words to a page.
+    """
+    ensure_checkpoint_dir(loads[0].sparkSession)
+    place = F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")
+    *older, newest = (load.select(*names, F.lit(age).alias("_load"), *place) for age, load in enumerate(loads))
+    older = reduce(DataFrame.union, older)
+    files = older.select("_path").distinct().withColumn("_file", F.monotonically_increasing_id()).checkpoint()
+    older = older.join(F.broadcast(files), "_path")
+
+    word, page = F.shiftright("_row", 6), F.shiftright("_row", 12)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("_row") % 64).cast("int"))
+    keys = older.select(*key, "_load", "_file", "_row").unionByName(newest.select(*key, "_load"), True)
+    marks = (
+        keys.withColumn("_newest", F.max("_load").over(Window.partitionBy(*reversed(key))))
+        .where(F.col("_load") < F.col("_newest"))
+        .groupBy("_file", page.alias("_page"), word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"))
+        .groupBy("_file", "_page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+        .checkpoint()
+    )
+    marked = older.withColumn("_page", page).join(F.broadcast(marks), ["_file", "_page"], "left")
+    kept = marked.where(F.zeroifnull(F.try_element_at("_words", word)).bitwiseAND(bit) == 0)
+    return newest.select(*names).union(kept.select(*names))
+
+
 def _newest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
     # Spark sorts fastest by a first column that seldom repeats, and keys end with their finest one.
     newest_load = F.max("load").over(Window.partitionBy(*reversed(key)))

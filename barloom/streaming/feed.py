@@ -415,4 +415,4 @@ def stream_mode_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
         messages = spark.readStream.schema(FEED).parquet(f"{out_dir}/feed_inbox")
         keep_modes(messages, catalog, out_dir).trigger(availableNow=True).start().awaitTermination()
-    return current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY)
+    return current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY, whole=True)
