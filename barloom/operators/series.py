@@ -30,10 +30,21 @@ BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 32 << 20
 BROADCAST_ROWS_SETTING = "spark.barloom.joins.broadcastRows"
 VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
+# Steps that hold their rows in a task's memory get a task for every so many rows.
+ROWS_PER_TASK = 200_000
+ROWS_PER_TASK_SETTING = "spark.barloom.tasks.rows"
+
 # Salts are hashed to tasks, and spread evenly only if each is a small part of a task.
 SALTS_PER_SHARE = 4
 
 
+def task_count(rows: DataFrame, fan_out: int = 1) -> int:
+    """One task per core, or as many more as keep a task small if each of the rows becomes ``fan_out`` rows."""
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() * fan_out / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK))))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def merged_values(names: Sequence[str]) -> list[Column]:
     """The aggregates that merge bars into a longer one, skipping nulls, for those of the six values that are named."""
     rules = {

@@ -29,7 +29,7 @@ from barloom.functions.clock import DAY, MINUTE, floor_time
 from barloom.operators.fracdiff import apply_filters, difference_bars, weights
 from barloom.operators.modes import decompose
 from barloom.operators.pairs import exact_pairs
-from barloom.operators.series import arrival_batches, in_touched_bins, resample, resample_to_each
+from barloom.operators.series import arrival_batches, in_touched_bins, resample, resample_to_each, task_count
 from barloom.parameters import DEFAULT_FDIM, DEFAULT_THRESH, FEED_SOURCE, RESOLUTIONS, Parameters, resolution_seconds
 from barloom.sources.feed import current_bars, newest_current_bars
 from barloom.sources.history import read_catalog
@@ -51,6 +51,7 @@ from barloom.streaming.state import remember
 from barloom.tables import write_load
 
 SYMBOL_KEY = ["symbol", "epoch"]
+SYMBOL_DAY = ["symbol", "day"]
 VERSION_KEY = [*SYMBOL_KEY, "msg_id"]
 RESAMPLED_KEY = ["symbol", "resolution", "epoch"]
 SYMBOL_FIELDS = "symbol string, epoch timestamp_ntz"
@@ -124,8 +125,10 @@ def keep_resampled_bars(
         arrived, days = remember(current_bars(batch, ["symbol"]), versions_table, VERSION_KEY)
         versions = spark.read.schema(arrived.schema).parquet(*finished_loads(spark, versions_table, days))
 
-        minutes = current_bars(in_touched_bins(versions, arrived, ["symbol"], longest_bin), ["symbol"])
-        bars = resample_to_each(minutes, ["symbol"], resolutions, F.max("msg_id").alias("msg_id"))
+        # Every bin lies within a day, so one shuffle by day serves the choice of versions and all resolutions.
+        touched = in_touched_bins(versions, arrived, ["symbol"], longest_bin).withColumn("day", F.to_date("epoch"))
+        minutes = current_bars(touched.repartition(task_count(versions), *SYMBOL_DAY), SYMBOL_DAY)
+        bars = resample_to_each(minutes, SYMBOL_DAY, resolutions, F.max("msg_id").alias("msg_id")).drop("day")
         # A bin whose messages are all older than the batch has not changed.
         changed = bars.where(F.col("msg_id") >= arrived.agg(F.min("msg_id")).scalar()).drop("msg_id")
         changed.write.parquet(load_folder(spark, f"{out_dir}/resampled_bars"))
@@ -144,7 +147,7 @@ def stream_resample(spark: SparkSession, data_dir: str, out_dir: str | None = No
         delivery.write.mode("append").parquet(f"{out_dir}/feed_inbox")
         messages = spark.readStream.schema(FEED).parquet(f"{out_dir}/feed_inbox")
         keep_resampled_bars(messages, out_dir).trigger(availableNow=True).start().awaitTermination()
-    return current_rows(spark, f"{out_dir}/resampled_bars", RESAMPLED_BARS, RESAMPLED_KEY)
+    return current_rows(spark, f"{out_dir}/resampled_bars", RESAMPLED_BARS, RESAMPLED_KEY, whole=True)
 
 
 def keep_served_bars(
