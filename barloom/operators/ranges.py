@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTE, bin_number, bin_start
-from barloom.operators.series import join_skewed, merged_values
+from barloom.operators.series import join_skewed, merged_values, task_count
 from barloom.sources.schemas import VALUE_FIELDS, VALUES
 
 # The bins of the top level cover the years 1 to 9999 together.
@@ -28,14 +28,19 @@ PARTIAL_BARS = (
 PARTIAL_KEY = ["instrument", "level", "bin"]
 SIBLINGS = ["instrument", "level", "parent"]
 
+# A range is at most two runs of sibling bins per level.
+RUNS_PER_RANGE = 2 * (TOP_LEVEL + 1)
+
 
 def partial_bars(minutes: DataFrame, top_level: int = TOP_LEVEL) -> DataFrame:
     """Per ``instrument``, ``level`` from 1 and ``bin``: the merged values, ``bar_count``, and first and last epoch.
 
     The upper levels all roll up from the second, so rows are multiplied only after most have been merged away.
+    The first two are made within blocks, after one shuffle into as many tasks as the minutes need.
     """
-    first = _roll_up(_level_zero(minutes), [1])
-    return first.unionByName(_roll_up(_roll_up(first, [1]), range(top_level - 1)))
+    in_blocks = _level_zero(minutes).withColumn("block", _ancestor(F.col("bin"), BLOCK_LEVEL))
+    first = _roll_up(in_blocks.repartition(task_count(minutes), "instrument", "block"), [1], "block")
+    return first.drop("block").unionByName(_roll_up(_roll_up(first, [1], "block"), range(top_level - 1)))
 
 
 def stale_bins(changed: DataFrame) -> DataFrame:
@@ -79,8 +84,10 @@ def range_pieces(ranges: DataFrame, keys: Sequence[str], minutes: DataFrame, par
     """The partial bars and single bars that make up each range of an ``instrument``, from ``start`` to before ``end``.
 
     A range has at most two runs of sibling bins per level. Its own first and last minute are always taken bar by bar,
-    as neither the range nor a bar has to start on the minute.
+    as neither the range nor a bar has to start on the minute. Tasks are counted from the runs and the minutes, as
+    the bytes of the ranges say little about how many rows they become.
     """
+    tasks = max(task_count(ranges, RUNS_PER_RANGE), task_count(minutes))
     level, first, last, bin_no = F.col("level"), F.col("first_bin"), F.col("last_bin"), F.col("bin")
 
     def bins_within(at_level: Column) -> tuple[Column, Column]:
@@ -88,7 +95,9 @@ def range_pieces(ranges: DataFrame, keys: Sequence[str], minutes: DataFrame, par
         return _ancestor(F.col("first_minute"), at_level) + edge, _ancestor(F.col("last_minute"), at_level) - edge
 
     runs = (
-        ranges.withColumn("first_minute", F.greatest(bin_number(F.col("start"), MINUTE), F.lit(0)))
+        ranges.select(*keys, "instrument", "start", "end")
+        .repartition(tasks, *keys)
+        .withColumn("first_minute", F.greatest(bin_number(F.col("start"), MINUTE), F.lit(0)))
         .withColumn("last_minute", bin_number(F.col("end"), MINUTE))
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
         .withColumns(dict(zip(("first_bin", "last_bin"), bins_within(level))))
@@ -98,9 +107,12 @@ def range_pieces(ranges: DataFrame, keys: Sequence[str], minutes: DataFrame, par
         .select(F.struct(*keys).alias("range"), *SIBLINGS, "first_bin", "last_bin", "start", "end")
     )
     parent, in_range = _ancestor(bin_no, 1), (F.col("epoch") >= F.col("start")) & (F.col("epoch") < F.col("end"))
-    single = runs.where(level == 0).join(_level_zero(minutes).withColumn("parent", parent), SIBLINGS).where(in_range)
+    edges, bars = runs.where(level == 0).drop("level"), _level_zero(minutes).withColumn("parent", parent)
+    edges, bars = (side.repartition(tasks, "instrument", "parent").hint("merge") for side in (edges, bars))
+    single = edges.join(bars, ["instrument", "parent"]).where(in_range)
     # All long ranges of a busy instrument meet in its few top bins.
-    merged = join_skewed(runs.where(level > 0), partials.withColumn("parent", parent), SIBLINGS, "inner", "range", True)
+    bins = partials.withColumn("parent", parent)
+    merged = join_skewed(runs.where(level > 0), bins, SIBLINGS, salt_by="range", stored=True, tasks=tasks)
     return single.unionByName(merged).where(bin_no.between(first, last)).select("range.*", *partials.columns)
 
 
@@ -123,10 +135,10 @@ def _level_zero(minutes: DataFrame) -> DataFrame:
     return minutes.withColumns(extent)
 
 
-def _roll_up(bins: DataFrame, steps: Sequence[int]) -> DataFrame:
+def _roll_up(bins: DataFrame, steps: Sequence[int], *within: str) -> DataFrame:
     level, bin_no = F.col("level") + F.col("step"), _ancestor(F.col("bin"), F.col("step"))
     stepped = bins.withColumn("step", F.explode(F.lit(list(steps)))).where(level <= TOP_LEVEL)
-    return stepped.groupBy("instrument", level.alias("level"), bin_no.alias("bin")).agg(*_merged())
+    return stepped.groupBy("instrument", *within, level.alias("level"), bin_no.alias("bin")).agg(*_merged())
 
 
 def _ancestor(bin_no: Column, steps: Column | int) -> Column:

@@ -195,6 +195,7 @@ def join_skewed(
     how: str = "inner",
     salt_by: str = "epoch",
     stored: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join facts, of which one key may hold a large share, to a computed summary that has few rows per key.
 
@@ -203,7 +204,7 @@ def join_skewed(
     is computed and measured first, and broadcast if it is small. Otherwise the facts are counted by key. Only keys
     with more than half a task's share are dealt over salts, by the ``salt_by`` column, and only their summary rows
     are repeated. ``how`` is inner, left, left_semi or left_anti. A summary that is read straight from files or from a
-    checkpoint is ``stored``, and is not written again.
+    checkpoint is ``stored``, and is not written again. A shuffled join runs in the given number of ``tasks``, if any.
     """
     spark, on = facts.sparkSession, list(on)
     ensure_checkpoint_dir(spark)
@@ -222,7 +223,10 @@ def join_skewed(
     salted = facts.join(F.broadcast(busy), on, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     repeated = summary.join(F.broadcast(busy), on, "left").withColumn("_salt", each_salt)
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    salted, repeated = salted.drop("_salts"), repeated.drop("_salts")
+    if tasks:
+        salted, repeated = (side.repartition(tasks, *on, "_salt").hint("merge") for side in (salted, repeated))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def arrival_batches(log: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
