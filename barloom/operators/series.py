@@ -113,13 +113,13 @@ def number_rows(
     return numbered if limit is None else numbered.where(F.col("seq") <= limit)
 
 
-def with_id_blocks(log: DataFrame, id_column: str) -> DataFrame:
+def with_id_blocks(log: DataFrame, id_column: str, tasks: int | None = None) -> DataFrame:
     """Add a ``block`` that rises with a log's id, for work that must follow the order of arrival.
 
     Ids may be dense, sparse or bunched, so no fixed width would do. Blocks are cut at quantiles instead: each holds
-    about the same share of the log, and a shuffle task gets several.
+    about the same share of the log, and each of the ``tasks``, by default the shuffle partitions, gets several.
     """
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(tasks * ID_BLOCKS_PER_TASK, MAX_ID_BLOCKS)
     cuts = log.approxQuantile(id_column, [block / count for block in range(1, count)], 0.5 / count)
     splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]

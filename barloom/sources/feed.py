@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import HOUR, MINUTE
-from barloom.operators.series import join_skewed, with_id_blocks
+from barloom.operators.series import join_skewed, task_count, with_id_blocks
 from barloom.parameters import DEFAULT_LOOKBACK, Parameters
 from barloom.sources.schemas import BAR_DOUBLES, FEED, NON_FINITE, VALUES
 from barloom.storage import ensure_checkpoint_dir
@@ -104,30 +104,38 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = spark.read.schema(FEED).parquet(f"{data_dir}/feed_bars.parquet")
 
+    # Nearly every message and bar is a group of its own, so the number of tasks follows the log's rows.
+    tasks = task_count(feed)
+
     # The running maximum is taken within blocks of ids, starting from that of the symbol's earlier blocks.
-    blocked = with_id_blocks(feed, "msg_id")
+    blocked = with_id_blocks(feed, "msg_id", tasks).withColumn("block", F.col("block").cast("int"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         blocked.groupBy("symbol", "block")
         .agg(F.max("epoch").alias("newest"))
         .withColumn("before_block", F.max("newest").over(earlier.partitionBy("symbol").orderBy("block")))
+        .repartition(tasks, "symbol", "block")
     )
     in_block = F.max("epoch").over(earlier.partitionBy("symbol", "block").orderBy("msg_id"))
     messages = (
-        blocked.groupBy("symbol", "block", "msg_id", "epoch", "received_at")
+        blocked.repartition(tasks, "symbol", "block")
+        .groupBy("symbol", "block", "msg_id", "epoch", "received_at")
         .agg(F.count("*").alias("copies"))
-        .join(openings, ["symbol", "block"])
+        .join(openings.hint("merge"), ["symbol", "block"])
         .withColumn("newest_before", F.greatest("before_block", in_block))
         .withColumn("delay", (F.col("received_at") - F.col("epoch")).cast("decimal(18,6)") - MINUTE)
     )
 
-    bars = messages.groupBy("symbol", "epoch").agg(
+    in_blocks = messages.groupBy("symbol", "block", "epoch").agg(
         F.count("*").alias("versions"),
         F.sum("copies").alias("copies"),
         F.count_if(F.col("epoch") < F.col("newest_before")).alias("out_of_order"),
         F.count_if(F.col("delay") > HOUR).alias("over_hour"),
         F.max("delay").alias("delay"),
     )
+    counts = (F.sum(name).alias(name) for name in ("versions", "copies", "out_of_order", "over_hour"))
+    by_bar = in_blocks.repartition(tasks, "symbol", "epoch").groupBy("symbol", "epoch")
+    bars = by_bar.agg(*counts, F.max("delay").alias("delay"))
     return bars.groupBy("symbol").agg(
         F.sum("versions").alias("messages"),
         F.sum(F.col("copies") - F.col("versions")).alias("redelivered"),
