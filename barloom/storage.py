@@ -109,13 +109,17 @@ def current_rows(
     fields = StructType.fromDDL(f"{schema}, deleted boolean, load string, month date")
     reader = spark.read.schema(fields).option("basePath", table)
     wanted = (F.col("month").isNull() | months) & where
-    rows = (read_bucketed(spark, loads[0], fields) or reader.parquet(loads[0])).where(wanted)
+    if whole and len(loads) > 1 and sum(reader.parquet(load).count() for load in loads[:-1]) <= MARKED_ROWS:
+        rows = _without_overwritten([reader.parquet(load).where(wanted) for load in loads], key, [*names, "deleted"])
+        return rows.where(~F.col("deleted").eqNullSafe(True)).select(*names)
+    rows = (read_bucketed(spark, loads[0], fields) or reader.parquet(loads[0]).select(*fields.names)).where(wanted)
     if len(loads) > 1:
         # The first load is most of the table, so it is not ranked, and its months without a change are only scanned.
         partitions = {load: list_names(spark, f"{load}/[^_.]*") for load in loads[1:]}
         undated = [load for load in loads[1:] if not all(name.startswith("month=") for name in partitions[load])]
         layouts = filter(None, (undated, [load for load in loads[1:] if load not in undated]))
-        changes = reduce(DataFrame.unionByName, (reader.parquet(*alike) for alike in layouts)).where(wanted)
+        scans = (reader.parquet(*alike).select(*fields.names) for alike in layouts)
+        changes = reduce(DataFrame.unionByName, scans).where(wanted)
         final = _newest_per_key(changes, key) if len(loads) > 2 else changes
         changed = set().union(*partitions.values())
         quiet = [name.partition("=")[2] for name in list_names(spark, f"{loads[0]}/month=*") if name not in changed]
