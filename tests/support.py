@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import shutil
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -127,6 +129,24 @@ def plan_metric(frame: DataFrame, node: str, metric: str) -> int:
     return total(frame._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, holds how many rows its jobs have ``read`` from files and ``shuffled``."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+
+    def stages_newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in stages_newest_first()), -1)
+    yield totals
+    for stage in takewhile(lambda stage: stage.stageId() > last_before, stages_newest_first()):
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def bar(instrument: int | None, at: float, value: float | None = 1.0) -> tuple:
     """A stored bar that starts so many minutes after ``START``, with one value for its prices and its volume."""
     return (instrument, minute(at), *[value] * 5, 1)
