@@ -31,7 +31,7 @@ from barloom.operators.series import join_skewed, number_rows, resample, resampl
 from barloom.parameters import FEED_SOURCE, HISTORY_SOURCE, RESOLUTIONS, Parameters
 from barloom.plans.buckets import bucket_mode_table, bucket_series, volume_bar_load
 from barloom.plans.edits import replay_bar_edits
-from barloom.plans.quality import check_result_tables
+from barloom.plans.quality import RESULT_TABLES, check_result_tables, summarise_loads
 from barloom.plans.upserts import MERGED_HISTORY, daily_bar_collect, merge_bars, upsert_bars
 from barloom.sources.csv_files import csv_bulk_load
 from barloom.sources.feed import newest_current_bars
@@ -60,8 +60,8 @@ from barloom.sources.schemas import (
     PRICES,
     VALUES,
 )
-from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder
-from barloom.tables import load_of_run, resumed_run, write_load
+from barloom.storage import current_rows, ensure_checkpoint_dir, finished_loads, load_folder, load_number
+from barloom.tables import layout_of, load_of_run, resumed_run, write_load
 
 BAR_SERIES = ["instrument", "resolution"]
 
@@ -390,7 +390,8 @@ def universe_backfill(
     skips the writes that had finished and does the rest from the same bars; it refuses other parameters. Without a
     name, every call is a new backfill.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/backfill-{uuid4().hex}"
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/backfill-{uuid4().hex}"
     if run is not None:
         _register_run(spark, out_dir, run, f"{parameters} at {sorted(resolutions)}")
     history = read_history(spark, data_dir, bar_table)
@@ -403,42 +404,58 @@ def universe_backfill(
     priced = premiums(bars, exact_pairs(catalog)).select(*PREMIUM_KEY, "premium_index")
     write_load(priced, f"{out_dir}/premium_index", PREMIUM_KEY, run)
 
+    # Only a bar with all prices gives a differenced row, so these counts also bound the series to decompose.
+    has_prices = reduce(and_, (F.col(name).isNotNull() for name in PRICES))
+    bar_counts = bars.groupBy(*BAR_SERIES).agg(F.count_if(has_prices).alias("bar_rows")).checkpoint()
+    longest = bar_counts.agg(F.max("bar_rows")).first()[0]
+
     seconds = resolution_lengths()[F.col("resolution")]
     differenced = difference_bars(bars, BAR_SERIES, seconds, [parameters.fdim], parameters.thresh)
-    _store_differences_and_modes(differenced, out_dir, run, parameters.max_modes)
+    _store_differences_and_modes(differenced, out_dir, run, parameters.max_modes, longest)
 
-    check_result_tables(spark, data_dir, out_dir, newest_only=True)
+    summaries, stored = {}, {}
+    for name in RESULT_TABLES:
+        table = f"{out_dir}/{name}"
+        loads = finished_loads(spark, table)
+        summaries[name] = summarise_loads(spark, table, loads[-1:]).checkpoint()
+        stored[name] = _with_earlier_rows(summaries[name], table, loads)
+    check_result_tables(spark, data_dir, out_dir, summaries=summaries)
 
     at_order = F.col("fdim") == F.lit(parameters.fdim).cast(FDIM)
-    has_prices = reduce(and_, (F.col(name).isNotNull() for name in PRICES))
-    span_seconds = (F.max("epoch") - F.min("epoch")).cast("bigint")
-    ffd_counts = (
-        current_rows(spark, f"{out_dir}/ffd", FFD, FFD_KEY)
-        .where(at_order)
-        .groupBy(*BAR_SERIES)
-        .agg(F.count("*").alias("ffd_rows"))
-    )
+    rows, span_seconds = F.sum("live_rows"), (F.max("last_epoch") - F.min("first_epoch")).cast("bigint")
+    ffd_counts = stored["ffd"].where(at_order).groupBy(*BAR_SERIES).agg(rows.alias("ffd_rows"))
     emd_counts = (
-        current_rows(spark, f"{out_dir}/emd", EMD, FFD_KEY)
+        stored["emd"]
         .where(at_order)
         .groupBy(*BAR_SERIES)
-        .agg(F.count("*").alias("emd_rows"), F.try_divide(F.count("*"), span_seconds).alias("sample_rate"))
+        .agg(rows.alias("emd_rows"), F.try_divide(rows, span_seconds).alias("sample_rate"))
     )
     premium_counts = (
-        current_rows(spark, f"{out_dir}/premium_index", PREMIUM, PREMIUM_KEY)
+        stored["premium_index"]
         .groupBy(F.col("futures_instrument").alias("instrument"), "resolution")
-        .agg(F.count("*").alias("premium_rows"))
+        .agg(rows.alias("premium_rows"))
     )
     return (
-        bars.groupBy(*BAR_SERIES)
-        .agg(F.count_if(has_prices).alias("bar_rows"))
-        .join(ffd_counts, BAR_SERIES, "left")
+        bar_counts.join(ffd_counts, BAR_SERIES, "left")
         .join(emd_counts, BAR_SERIES, "left")
         .join(premium_counts, BAR_SERIES, "left")
         .fillna(0, ["ffd_rows", "emd_rows", "premium_rows"])
     )
 
 
+def _with_earlier_rows(summary: DataFrame, table: str, loads: list[str]) -> DataFrame:
+    """Extend the summary of the newest of a table's ``loads`` by each earlier row that this load leaves in place."""
+    spark, (schema, key) = summary.sparkSession, layout_of(table)
+    *earlier, newest = loads
+    kept = (
+        current_rows(spark, table, schema, key, before=max(map(load_number, earlier), default=0) + 1)
+        .join(spark.read.schema(schema).parquet(newest), key, "left_anti")
+        .withColumns({"live_rows": F.lit(1), "first_epoch": F.col("epoch"), "last_epoch": F.col("epoch")})
+    )
+    columns = [*key[:-1], "live_rows", "first_epoch", "last_epoch"]
+    return summary.select(*columns).unionByName(kept.select(*columns))
+
+
 def refresh_bars(
     feed: DataFrame, catalog: DataFrame, out_dir: str, run_no: int, parameters: Parameters = Parameters()
 ) -> DataFrame:

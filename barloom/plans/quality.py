@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 from uuid import uuid4
@@ -21,22 +21,20 @@ from barloom.sources.schemas import (
     BUCKETS,
     BUCKETS_KEY,
     EDITS,
-    EMD,
     EXCHANGES,
     FEED,
-    FFD,
-    FFD_KEY,
     HISTORY,
     HISTORY_KEY,
     INSTRUMENTS,
     NON_FINITE,
-    PREMIUM,
-    PREMIUM_KEY,
     TICKS,
     VALUES,
     WRITABLE_INPUTS,
 )
 from barloom.storage import ensure_checkpoint_dir, finished_loads, load_folder
+from barloom.tables import any_null, layout_of
+
+RESULT_TABLES = ["ffd", "emd", "premium_index"]
 
 
 def _checked_tables(
@@ -138,38 +136,67 @@ def missing_values(
     return reduce(DataFrame.unionByName, findings)
 
 
-def check_result_tables(spark: SparkSession, data_dir: str, out_dir: str, newest_only: bool = False) -> DataFrame:
+def summarise_loads(spark: SparkSession, table: str, loads: list[str]) -> DataFrame:
+    """One row per series, a key less its epoch, from a single scan of some loads of a result table.
+
+    ``row_count``, ``repeated_keys`` and ``unfilled_keys`` count each load as it was written. ``live_rows``,
+    ``first_epoch`` and ``last_epoch`` leave out the rows that are marked as ``deleted``.
+    """
+    schema, key = layout_of(table)
+    reader = spark.read.schema(f"{schema}, deleted boolean, load string")
+    written = reader.option("basePath", table).parquet(*loads) if loads else reader.parquet()
+    load_no, live_epoch = F.substring("load", 1, 10).cast("bigint"), F.when(F.col("live") > 0, F.col("epoch"))
+    return (
+        written.groupBy(load_no, *key)
+        .agg(F.count("*").alias("count"), F.count_if(~F.col("deleted").eqNullSafe(True)).alias("live"))
+        .groupBy(*key[:-1])
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count_if(F.col("count") > 1).alias("repeated_keys"),
+            F.sum(F.when(any_null(key), F.col("count"))).alias("unfilled_keys"),
+            F.sum("live").alias("live_rows"),
+            F.min(live_epoch).alias("first_epoch"),
+            F.max(live_epoch).alias("last_epoch"),
+        )
+    )
+
+
+def check_result_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    newest_only: bool = False,
+    summaries: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Count what breaks the constraints of ``ffd``, ``emd`` and ``premium_index``, into ``constraint_violations``.
 
     Each load is checked as it was written, since merging the loads would hide a repeated key. Repeated or unfilled
     keys and unknown resolutions are errors. Unlisted instruments are only reported, as the history may hold them.
-    A job that checks its own work passes ``newest_only``, so that the cost does not grow with earlier runs.
+    A job that checks its own work passes ``newest_only``, so that the cost does not grow with earlier runs. One that
+    has run ``summarise_loads`` already passes those ``summaries`` by table name, and the tables are not read again.
     """
     catalog = read_catalog(spark, data_dir)
 
-    tables = [("ffd", FFD, FFD_KEY), ("emd", EMD, FFD_KEY), ("premium_index", PREMIUM, PREMIUM_KEY)]
     checks = []
-    for table, schema, key in tables:
-        instrument_columns = [name for name in key if name.endswith("instrument")]
-        is_unfilled = reduce(or_, (F.col(name).isNull() for name in key))
-        is_unlisted = reduce(or_, (F.col(f"listed_{name}").isNull() for name in instrument_columns))
+    for table in RESULT_TABLES:
+        if summaries:
+            series = summaries[table]
+        else:
+            loads = finished_loads(spark, f"{out_dir}/{table}")
+            series = summarise_loads(spark, f"{out_dir}/{table}", loads[-1:] if newest_only else loads)
+        instrument_columns = [name for name in series.columns if name.endswith("instrument")]
+        is_unlisted = any_null([f"listed_{name}" for name in instrument_columns])
         is_unknown = F.col("resolution").isNull() | ~F.col("resolution").isin(*RESOLUTIONS)
 
-        loads, reader = finished_loads(spark, f"{out_dir}/{table}"), spark.read.schema(f"{schema}, load string")
-        loads = loads[-1:] if newest_only else loads
-        written = reader.option("basePath", f"{out_dir}/{table}").parquet(*loads) if loads else reader.parquet()
-        rows_per_key = written.groupBy("load", *key).count()
         for name in instrument_columns:
             listed = catalog.select(F.col("id").alias(f"listed_{name}"))
-            rows_per_key = rows_per_key.join(listed, F.col(name) == F.col(f"listed_{name}"), "left")
+            series = series.join(listed, F.col(name) == F.col(f"listed_{name}"), "left")
         checks.append(
-            rows_per_key.select(
+            series.select(
                 F.lit(table).alias("table_name"),
-                F.sum("count").alias("row_count"),
-                F.count_if(F.col("count") > 1).alias("repeated_keys"),
-                F.sum(F.when(is_unfilled, F.col("count"))).alias("unfilled_keys"),
-                F.sum(F.when(is_unlisted, F.col("count"))).alias("unlisted_instruments"),
-                F.sum(F.when(is_unknown, F.col("count"))).alias("unknown_resolutions"),
+                *(F.sum(name).alias(name) for name in ("row_count", "repeated_keys", "unfilled_keys")),
+                F.sum(F.when(is_unlisted, F.col("row_count"))).alias("unlisted_instruments"),
+                F.sum(F.when(is_unknown, F.col("row_count"))).alias("unknown_resolutions"),
             )
         )
     findings = reduce(DataFrame.unionByName, checks).fillna(0)
