@@ -32,7 +32,7 @@ from barloom.storage import (
     load_folder,
     load_number,
 )
-from barloom.tables import Layout, layout_of, published_loads, resumed_run
+from barloom.tables import Layout, any_null, layout_of, published_loads, resumed_run
 
 BAR_CHANGES = f"write_no int, instrument bigint, epoch timestamp_ntz, change string, {VALUE_FIELDS}"
 
@@ -50,17 +50,7 @@ def table_changes(spark: SparkSession, table: str, first: int, last: int, layout
     schema, key = layout or layout_of(table)
     values = [name for name in StructType.fromDDL(schema).names if name not in key]
     loads = _loads_to_compare(spark, table, first, last)
-    partitions = {name for load in loads for name in list_names(spark, f"{load}/[^_.]*")}
-    months = [name.removeprefix("month=") for name in partitions if name.startswith("month=")]
-    in_months = F.col("month").cast("string").isin(months) if len(months) == len(partitions) else True
-
-    written = _finite(spark.read.schema(f"{schema}, deleted boolean").parquet(*loads, recursiveFileLookup=True)).select(
-        F.regexp_extract("_metadata.file_path", r".*/load=(\d+)", 1).cast("int").alias("load_no"),
-        *key,
-        F.when(~F.col("deleted").eqNullSafe(True), F.struct(*values)).alias("new"),
-    )
-    stored = _finite(current_rows(spark, table, schema, key, in_months, before=first))
-    versions = written.join(stored.select(*key, F.struct(*values).alias("old")), key, "left")
+    versions = _versions(spark, table, loads, finished_loads(spark, table, before=first), (schema, key))
 
     old, new = F.col("old"), F.col("new")
     if len(loads) > 1:
@@ -74,6 +64,58 @@ def table_changes(spark: SparkSession, table: str, first: int, last: int, layout
     )
 
 
+def _versions(spark: SparkSession, table: str, loads: list[str], earlier: list[str], layout: Layout) -> DataFrame:
+    """Each row of the ``loads``: its ``load_no``, key and ``new`` values, and its ``old`` ones in ``earlier`` loads.
+
+    The earlier loads are not merged first, which would scan the corrections twice and shuffle the bucketed base.
+    """
+    schema, key = layout
+    values = F.struct(*(name for name in StructType.fromDDL(schema).names if name not in key))
+    new = F.when(~F.col("deleted").eqNullSafe(True), values).alias("new")
+    partitions = {name for load in loads for name in list_names(spark, f"{load}/[^_.]*")}
+    months = [name.removeprefix("month=") for name in partitions if name.startswith("month=")]
+    by_month = len(months) == len(partitions)
+    in_months = F.col("month").cast("string").isin(months) if by_month else True
+
+    written = _written_rows(spark, loads, schema)
+    after_base = load_number(earlier[0]) + 1 if earlier else 0
+    base = _finite(current_rows(spark, table, schema, key, in_months, before=after_base))
+    correction_paths = [
+        f"{load}/{name}"
+        for load in earlier[1:]
+        for name in list_names(spark, f"{load}/[^_.]*")
+        if name in partitions or not (by_month and name.startswith("month="))
+    ]
+    if not correction_paths:
+        return written.select("load_no", *key, new).join(base.select(*key, values.alias("old")), key, "left")
+
+    of_key, load_no = Window.partitionBy(*key), F.col("load_no")
+    corrections = _written_rows(spark, correction_paths, schema).where(~any_null(key))
+    if len(earlier) > 2:
+        corrections = corrections.withColumn("newest", F.max(load_no).over(of_key)).where(load_no == F.col("newest"))
+
+    # Corrections share the written rows' shuffle and sort. Joining them would hold a third sort in the same task.
+    corrected = (
+        written.unionByName(corrections.select(*key, F.struct(new).alias("correction")), allowMissingColumns=True)
+        .withColumn("corrections", F.collect_list("correction").over(of_key))
+        .where(load_no.isNotNull())
+        .select("load_no", *key, new, "corrections")
+    )
+    left_in_place = [F.size("corrections") == 0, *(corrected[name] == base[name] for name in key)]
+    old = F.when(base[key[0]].isNotNull(), values).otherwise(F.col("correction.new"))
+    return (
+        corrected.join(base, left_in_place, "left")
+        .withColumn("correction", F.explode_outer("corrections"))
+        .select("load_no", *(corrected[name] for name in key), "new", old.alias("old"))
+    )
+
+
+def _written_rows(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The rows of loads, or of parts of them, with their ``load_no`` and whether they are ``deleted``."""
+    rows = _finite(spark.read.schema(f"{schema}, deleted boolean").parquet(*paths, recursiveFileLookup=True))
+    return rows.withColumn("load_no", F.regexp_extract("_metadata.file_path", r".*/load=(\d+)", 1).cast("int"))
+
+
 def opening_rows(spark: SparkSession, table: str, last: int, layout: Layout | None = None) -> DataFrame:
     """The table as its loads up to the number ``last`` made it, each row an ``insert`` with the ``write_no`` 0.
 

@@ -18,7 +18,7 @@ from barloom.sources.schemas import FFD, FFD_KEY, HISTORY, HISTORY_KEY
 from barloom.storage import compact, load_folder
 from barloom.streaming.changes import stream_table_subscription, subscribe, table_changes
 from barloom.tables import ConstraintViolation, write_load
-from tests.support import apply_retention, bar, minute, stopped_after_write
+from tests.support import apply_retention, bar, minute, rows_moved, stopped_after_write
 
 
 def differences(write_no: int, before: dict, after: dict) -> list[tuple]:
@@ -127,3 +127,35 @@ def test_a_load_that_was_deleted_too_early_is_an_error_and_not_a_wrong_answer(sp
     shutil.rmtree(first)
     with pytest.raises(FileNotFoundError, match="load 1 "):
         table_changes(spark, table, 2, 2)
+
+
+def test_earlier_loads_are_read_once_and_the_base_is_not_shuffled(spark, table, write, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    write_load(spark.createDataFrame([bar(1, at) for at in range(1_000)], HISTORY), table, HISTORY_KEY, bulk=True)
+    write(*(bar(1, at, 2.0) for at in range(100)), bar(1, 100_000))
+    write(bar(1, 0, 2.0), bar(1, 1), bar(1, 501, -1.0), *(bar(1, at) for at in range(800, 1_000)))
+
+    changes = table_changes(spark, table, 3, 3)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
+    with rows_moved(spark) as rows:
+        found = changes.collect()
+
+    assert sorted(row[2:5] for row in found) == [(minute(1), "update", 1), (minute(501), "delete", 1)]
+    assert rows == {"read": 1_000 + 100 + 203, "shuffled": 100 + 203}
+
+
+def test_null_keys_match_no_earlier_row_and_repeated_keys_match_each(spark, table, write):
+    def write_unchecked(*bars):
+        spark.createDataFrame(list(bars), HISTORY).coalesce(1).write.parquet(load_folder(spark, table))
+
+    # Made up for the test: loads that break the table's constraints, as only another program could write them.
+    write_unchecked(bar(None, 0), *[bar(1, 1), bar(1, 2)] * 2, bar(1, 4), bar(1, 5))
+    write_unchecked(bar(None, 0, 2.0), bar(1, 2, 2.0), *[bar(1, 3, 2.0)] * 2, bar(1, 4, 2.0), bar(1, 5, math.inf))
+    write(bar(1, 4, -1.0))
+    write()
+    write_unchecked(bar(None, 0, 2.0), *(bar(1, at, 3.0) for at in (1, 2, 3, 4, 6, 6)), bar(1, 5, None))
+
+    found = table_changes(spark, table, 5, 5).select("epoch", "change").collect()
+    expected = [(minute(at), "insert") for at in (0, 4, 6, 6)] + [(minute(at), "update") for at in (1, 1, 2, 3, 3)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert table_changes(spark, table, 4, 4).isEmpty()
