@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.files import list_names
+from barloom.files import leave_marker, list_names
 from barloom.operators.series import join_skewed
 from barloom.sources.feed import current_bars
 from barloom.sources.history import read_buckets, read_catalog, writable_history
@@ -38,7 +38,7 @@ from barloom.sources.schemas import (
     VALUES,
 )
 from barloom.storage import current_rows, ensure_checkpoint_dir, load_folder
-from barloom.tables import write_load
+from barloom.tables import ONLY_NEW_KEYS, load_of_run, write_load
 
 BAR_COLUMNS = [*HISTORY_KEY, *VALUES]
 LINE_KEY = ["file_name", "line_no"]
@@ -232,6 +232,7 @@ def csv_bulk_load(
     )
     # The verdicts are fixed before the table changes. A restart would otherwise find its own rows clashing.
     checked_dir = load_folder(spark, f"{out_dir}/checked_lines", run)
+    is_restart = list_names(spark, checked_dir) or load_of_run(spark, table, run)
     checked.write.mode("ignore").parquet(checked_dir)
     checked = spark.read.schema(checked.schema).parquet(checked_dir)
 
@@ -247,6 +248,9 @@ def csv_bulk_load(
     faulty.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/faulty_lines", run))
     loadable = join_skewed(checked, files.where(F.col("loaded")), ["file_name"], "left_semi", salt_by="line_no")
     load_dir = write_load(loadable.select(*BAR_COLUMNS, "file_name"), table, HISTORY_KEY, run)
+    # Another job may have written while this one was stopped, so only fresh verdicts prove that the keys are new.
+    if not is_restart:
+        leave_marker(spark, f"{load_dir}/{ONLY_NEW_KEYS}")
     loaded_now = files.where(F.col("loaded")).select(*FILE_KEY)
     loaded_now.write.mode("ignore").parquet(load_folder(spark, f"{out_dir}/loaded_files", run))
 

@@ -32,7 +32,7 @@ from barloom.storage import (
     load_folder,
     load_number,
 )
-from barloom.tables import Layout, any_null, layout_of, published_loads, resumed_run
+from barloom.tables import ONLY_NEW_KEYS, Layout, any_null, layout_of, published_loads, resumed_run
 
 BAR_CHANGES = f"write_no int, instrument bigint, epoch timestamp_ntz, change string, {VALUE_FIELDS}"
 
@@ -45,12 +45,15 @@ def table_changes(spark: SparkSession, table: str, first: int, last: int, layout
 
     The change is an ``insert``, an ``update`` or a ``delete``, and a delete has the values that the row had. Writing
     equal values, or deleting an absent key, is no change. Non-finite numbers are null, and null equals null. Of the
-    earlier table only the touched months are read. Raises ``FileNotFoundError`` if a load that this needs is gone.
+    earlier table only the touched months are read, and nothing if the loads have ``ONLY_NEW_KEYS``. Raises
+    ``FileNotFoundError`` if a load that this needs is gone.
     """
     schema, key = layout or layout_of(table)
     values = [name for name in StructType.fromDDL(schema).names if name not in key]
     loads = _loads_to_compare(spark, table, first, last)
-    versions = _versions(spark, table, loads, finished_loads(spark, table, before=first), (schema, key))
+    only_new_keys = all(list_names(spark, f"{load}/{ONLY_NEW_KEYS}") for load in loads)
+    earlier = [] if only_new_keys else finished_loads(spark, table, before=first)
+    versions = _versions(spark, table, loads, earlier, (schema, key))
 
     old, new = F.col("old"), F.col("new")
     if len(loads) > 1:

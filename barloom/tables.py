@@ -27,6 +27,9 @@ Layout = tuple[str, list[str]]
 # Loads are mostly doubles that seldom repeat. Snappy leaves those at full size, and a dictionary makes them larger.
 LOAD_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": False}
 
+# A writer that has made sure that the table had none of a load's keys may leave this marker in the load.
+ONLY_NEW_KEYS = "_ONLY_NEW_KEYS"
+
 
 class ConstraintViolation(ValueError):
     """A load was refused. ``findings`` counts the rows that were ``offered``, and those with each fault."""

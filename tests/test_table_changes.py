@@ -18,7 +18,15 @@ from barloom.sources.schemas import FFD, FFD_KEY, HISTORY, HISTORY_KEY
 from barloom.storage import compact, load_folder
 from barloom.streaming.changes import stream_table_subscription, subscribe, table_changes
 from barloom.tables import ConstraintViolation, write_load
-from tests.support import apply_retention, bar, minute, rows_moved, stopped_after_write
+from tests.support import (
+    apply_retention,
+    bar,
+    minute,
+    rows_moved,
+    stopped_after_write,
+    stopped_before_writing,
+    write_market,
+)
 
 
 def differences(write_no: int, before: dict, after: dict) -> list[tuple]:
@@ -159,3 +167,32 @@ def test_null_keys_match_no_earlier_row_and_repeated_keys_match_each(spark, tabl
     expected = [(minute(at), "insert") for at in (0, 4, 6, 6)] + [(minute(at), "update") for at in (1, 1, 2, 3, 3)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert table_changes(spark, table, 4, 4).isEmpty()
+
+
+@pytest.fixture
+def one_new_line(tmp_path):
+    """A market of a thousand stored bars, and a file with the bar after them."""
+    lines = [("new.csv", 1, f"1,{minute(1_000)},2,2,2,2,2,1")]
+    stored = [bar(1, at) for at in range(1_000)]
+    return write_market(tmp_path / "market", instruments=[(1, "A", 1)], ohlcvt=stored, load_lines=lines)
+
+
+def test_a_bulk_load_is_notified_without_reading_the_table(spark, one_new_line, out_dir, table, write):
+    csv_bulk_load(spark, one_new_line, out_dir)
+    with rows_moved(spark) as rows:
+        assert [row[:5] for row in table_changes(spark, table, 2, 2).collect()] == [(2, 1, minute(1_000), "insert", 2)]
+    assert rows["read"] == 1
+
+    write(bar(1, 0, 3.0))
+    assert sorted((row.load_no, row.change) for row in table_changes(spark, table, 2, 3).collect()) == [
+        (2, "insert"),
+        (3, "update"),
+    ]
+
+
+def test_a_restarted_bulk_load_is_compared_with_what_was_written_meanwhile(spark, one_new_line, out_dir, table, write):
+    with stopped_before_writing("ohlcvt", load=2):
+        csv_bulk_load(spark, one_new_line, out_dir, run="files")
+    write(bar(1, 1_000))
+    csv_bulk_load(spark, one_new_line, out_dir, run="files")
+    assert [row[:5] for row in table_changes(spark, table, 3, 3).collect()] == [(3, 1, minute(1_000), "update", 2)]
